@@ -1,0 +1,56 @@
+"""Intermediate tables, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tablehaul.errors import StorageError
+from tablehaul.frames import fits_broadcast
+from tablehaul.sources.storage import Folder, unique_name
+
+SET_ASIDE = "set_aside"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """Name a new folder below ``spark.checkpoint.dir``.
+
+    A cluster must set it. Only a local session, whose executors share this machine's disk, falls
+    back to a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.split("[")[0] != "local":
+            raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="tablehaul-")
+        context.setCheckpointDir(root)
+    return Folder(spark, root) / unique_name(f"tablehaul-{purpose}")
+
+
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Write the rows to a new Parquet folder and read them from there, which cuts their lineage."""
+    spark = rows.sparkSession
+    folder = folder or scratch_folder(spark, "table")
+    rows.write.parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """Materialize a summary of a large table, so that joins are planned by its real size."""
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
+def set_aside(rows: DataFrame, condition: Column, folder: Folder) -> DataFrame:
+    """Leave the rows that meet the condition in ``<folder>/set_aside=true`` and return the others.
+
+    Both kinds are written in one pass, so a costly test runs only once per row.
+    """
+    rows.withColumn(SET_ASIDE, condition.eqNullSafe(True)).write.partitionBy(SET_ASIDE).parquet(folder.uri)
+    return read_set_aside(folder, rows.schema, aside=False)
+
+
+def read_set_aside(folder: Folder, schema: StructType, aside: bool = True) -> DataFrame:
+    """Read the rows that ``set_aside`` left in a folder, or else those that it let through."""
+    stored = folder.spark.read.schema(StructType(list(schema)).add(SET_ASIDE, "boolean")).parquet(folder.uri)
+    return stored.where(f"{SET_ASIDE} = {aside}").drop(SET_ASIDE)

@@ -1,0 +1,118 @@
+"""Folders on any Hadoop file system, and the small records that say what is finished in them.
+
+Nothing here deletes or overwrites. Data goes to a new folder and counts once a record names it, so a
+job that dies at any point leaves the previous state readable.
+"""
+
+from __future__ import annotations
+
+import copy
+import json
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from tablehaul.errors import StorageError
+
+
+def unique_name(prefix: str) -> str:
+    """A folder name that no other attempt will choose."""
+    return f"{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def is_hidden(name: str) -> bool:
+    """Tell markers, checksum files and work folders from data."""
+    return name.startswith(("_", "."))
+
+
+class Folder:
+    """A path such as ``file:/…``, ``hdfs://…`` or ``s3a://…``, reached with a session's credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.uri: str = self._fs.makeQualified(given).toString().rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        child = copy.copy(self)
+        child.uri = f"{self.uri}/{name}".rstrip("/")
+        return child
+
+    def __str__(self) -> str:
+        return self.uri
+
+    @property
+    def name(self) -> str:
+        return self.uri.rsplit("/", 1)[-1]
+
+    @property
+    def _path(self):
+        return self._new_path(self.uri)
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes of all files at any depth."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def files(self) -> list[str]:
+        """The names of the files directly in the folder, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
+
+    def folders(self) -> list[str]:
+        """The names of the direct subfolders, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
+
+    def _entries(self) -> list:
+        return list(self._fs.listStatus(self._path)) if self.exists() else []
+
+    def rename(self, new: Folder) -> None:
+        """Give the path another name, which must be free."""
+        if new.exists() or not self._fs.rename(self._path, new._path):
+            raise StorageError(f"cannot create {new}: it exists already, or another job is writing there")
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def touch(self, name: str) -> None:
+        """Add an empty marker file."""
+        self._fs.createNewFile((self / name)._path)
+
+    def read_json(self, name: str) -> dict:
+        stream = self._fs.open((self / name)._path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, name: str, content: dict) -> None:
+        """Add a small file. It appears whole or not at all, and never replaces another."""
+        draft = self / unique_name(".draft")
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(json.dumps(content, indent=1).encode())
+        finally:
+            stream.close()
+        draft.rename(self / name)
+
+
+@dataclass(frozen=True)
+class Journal:
+    """The state of an export, a table or a job, as numbered JSON files of which the last counts."""
+
+    folder: Folder
+
+    def latest(self) -> tuple[int, dict | None]:
+        """The number and content of the last record, or ``(0, None)`` if there is none."""
+        names = [name for name in self.folder.files() if not is_hidden(name)]
+        if not names:
+            return 0, None
+        return int(names[-1].removesuffix(".json")), self.folder.read_json(names[-1])
+
+    def record(self, number: int, state: dict) -> None:
+        """Add a record. This fails if another writer has taken the number in the meantime."""
+        self.folder.create_json(f"{number:08d}.json", state)
