@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tablehaul.functions.periods import PERIOD_UNITS, period_name, utc_date
 from tablehaul.functions.rows import quote, quoted, row_hash
+from tablehaul.operators.skew import lookup
+from tablehaul.sources.scratch import materialize
 
 
 def digests(rows: DataFrame, groups: Sequence[Column | str] = ()) -> DataFrame:
@@ -37,6 +39,16 @@ def same_rows(source: DataFrame, target: DataFrame) -> bool:
     return compare_digests(digests(source), digests(target)).first().in_sync
 
 
+def differing_partitions(
+    source: DataFrame, target: DataFrame, partition_key: Sequence[str], spread_by: Sequence[str]
+) -> list[DataFrame]:
+    """Cut both sides down to the store partitions whose digests differ."""
+    summaries = [digests(side, quoted(partition_key)) for side in (source, target)]
+    verdicts = compare_digests(*summaries, on=partition_key)
+    differing = materialize(verdicts.where("NOT in_sync").select(quoted(partition_key)))
+    return [lookup(side, differing, partition_key, spread_by, "left_semi") for side in (source, target)]
+
+
 def drill_down(source: DataFrame, target: DataFrame, time_column: str) -> DataFrame:
     """Narrow differences down by UTC period: all years, months of differing years, days of differing months.
 

@@ -11,8 +11,10 @@ from tablehaul.errors import JobFileError, TransferError
 from tablehaul.functions.rows import quote
 from tablehaul.plans.spec import JobSpec, TableSpec, ViewSpec
 from tablehaul.session import job_session
+from tablehaul.sources.keyed_table import KeyedTable
+from tablehaul.sources.pacing import WriteTuning
 from tablehaul.sources.storage import Folder, Journal, unique_name
-from tablehaul.sources.stores import Store
+from tablehaul.sources.stores import KEYED_PARQUET, Store
 from tablehaul.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -63,8 +65,8 @@ class Progress:
         """What was recorded about a step, with the ``attempt`` that recorded it; empty if nothing."""
         return self._steps.get(step, {})
 
-    def record(self, step: str, **facts: object) -> None:
-        self._steps[step] = {"attempt": self.attempt, **facts}
+    def record(self, *steps: str, **facts: object) -> None:
+        self._steps |= dict.fromkeys(steps, {"attempt": self.attempt, **facts})
         self._save()
 
     def _save(self) -> None:
@@ -87,11 +89,21 @@ class JobContext:
     def target(self, spec: TableSpec | ViewSpec) -> Table:
         return self._table(self.job.target, "target", spec)
 
+    def keyed_target(self, spec: TableSpec) -> KeyedTable:
+        """The target, for steps that create tables or delete rows, which Spark's data sources cannot."""
+        if not isinstance(target := self.target(spec), KeyedTable):
+            raise TransferError(f"this step needs a target of the format {KEYED_PARQUET}")
+        return target
+
     def _table(self, store: Store | None, side: str, spec: TableSpec | ViewSpec) -> Table:
         if store is None:
             raise JobFileError([f"job: this step needs a {side} or a host"])
         return store.table(self.spark, spec.keyspace, spec.table)
 
+    def tuning(self, spec: TableSpec) -> WriteTuning | None:
+        """The limits on writing a table, or None if the target is not throttled."""
+        return spec.tuning if self.job.target.throttled else None
+
     def view(self, spec: TableSpec | ViewSpec) -> DataFrame:
         """Make the whole table available under its view name, and return it."""
         table = self.target(spec) if isinstance(spec, ViewSpec) and spec.in_target else self.source(spec)

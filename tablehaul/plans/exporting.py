@@ -6,6 +6,7 @@ with no shuffle.
 
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,11 +78,11 @@ class TableExport:
         self._context = context
         self._spec = spec
         self._progress = progress
-        self._slices = slices
-        definition = (spec.view, spec.filter, spec.columns, spec.query, spec.slicing, slices, context.job.files)
+        self._slices = None if slices is None else sorted(slices)
+        definition = (spec.view, spec.filter, spec.columns, spec.query, spec.slicing, self._slices, context.job.files)
         self._step = Progress.step(spec, *definition)
         # Also for a finished table, because the filters of later tables may refer to its view.
-        self.rows = chosen_rows(context, spec)
+        self.rows = chosen_rows(context, replace(spec, columns=()))
 
     def run(self, clock: Callable[[], int] = now_ms) -> tuple[str, list[str]]:
         """Write whatever earlier attempts left undone; return the status and the export's folder."""
@@ -89,10 +90,11 @@ class TableExport:
             return SKIPPED, [earlier["folder"]]
         if self._spec.slicing is None:
             export = open_export(self._context, self._spec, clock)
-            stage_whole(self._context, self._spec, self.rows, export)
+            stage_whole(self._context, self._spec, select_rows(self.rows, columns=self._spec.columns), export)
         elif self._slices is not None:
             export = open_export(self._context, self._spec, clock)
-            self._write(export, self._slices, replacing=self._slices)
+            # On a volume, the chosen slices are a finished run of their own.
+            self._write(export, self._slices, replacing=self._slices, complete=not self._context.job.shared_storage)
         else:
             export = self.begin(clock)
             self._write_remaining(export)
@@ -133,10 +135,11 @@ class TableExport:
     def _write(
         self, export: Export, names: Sequence[str] | None, replacing: Sequence[str] | None, complete: bool = False
     ) -> None:
-        slicing = self._spec.slicing
+        slicing, columns = self._spec.slicing, self._spec.columns
         rows = self.rows if names is None else self.rows.where(in_slices(slicing, names))
+        rows = select_rows(rows.withColumn(SLICE, slicing.name_of_row()), columns=columns and (*columns, SLICE))
         export.write_slices(
-            rows.withColumn(SLICE, slicing.name_of_row()),
+            rows,
             self._context.job.files,
             slicing=repr(slicing),
             replacing=replacing,

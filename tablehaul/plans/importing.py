@@ -6,6 +6,7 @@ a scan and a write, with no shuffle.
 """
 
 from collections.abc import Sequence
+from itertools import dropwhile, filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from tablehaul.operators.merge import ABSENT, OUTDATED, conform, fill_from_targe
 from tablehaul.plans.context import DONE, SKIPPED, JobContext, Progress, TableResult
 from tablehaul.plans.spec import JobSpec, TableSpec
 from tablehaul.sources.exports import Export
-from tablehaul.sources.formats import CSV
 from tablehaul.sources.raw_csv import read_records
 from tablehaul.sources.runs import StagedRun, finished_run, local_runs, shared_folder
 from tablehaul.sources.scratch import materialize, set_aside
@@ -44,15 +44,24 @@ def import_tables(
     return context.run_in_order(lambda spec: TableImport(context, spec, slices).run(progress))
 
 
+def staged_runs(context: JobContext, spec: TableSpec, any_slices: bool = False) -> list[StagedRun]:
+    """A table's finished exports, oldest first. With ``any_slices``, a shared one may lack some slices."""
+    if not context.job.shared_storage:
+        return local_runs(context.staging, spec.export_id)
+    folder = shared_folder(context.staging, spec.keyspace, spec.table)
+    if (run := finished_run(folder, any_slices=any_slices)) is None:
+        raise StorageError(f"{folder} holds no finished export; if only some slices are staged, name them")
+    return [run]
+
+
 class TableImport:
     """The import of one listed table. Opening it refuses a target that is missing or keyed otherwise."""
 
     def __init__(self, context: JobContext, spec: TableSpec, slices: Sequence[str] | None = None):
         self._context = context
         self._spec = spec
-        self._slices = slices
+        self._slices = None if slices is None else sorted(slices)
         self.target = context.target(spec)
-        self.tuning = spec.tuning if context.job.target.throttled else None
         self.schema = self.target.read().schema
         self.key = self._target_key()
 
@@ -66,36 +75,30 @@ class TableImport:
         return key
 
     def run(self, progress: Progress) -> tuple[str, list[str]]:
-        """Do the loads that no attempt has recorded; return the status and their work folders."""
-        planned = self.planned_loads()
-        folders = [self.load_and_record(runs, progress).uri for runs in planned if not progress.get(self._step(runs))]
-        return SKIPPED if planned and not folders else DONE, folders
-
-    def staged_runs(self) -> list[StagedRun]:
-        """The table's finished exports, oldest first."""
-        spec, staging, any_slices = self._spec, self._context.staging, self._slices is not None
-        if not self._context.job.shared_storage:
-            return local_runs(staging, spec.export_id, any_slices)
-        folder = shared_folder(staging, spec.keyspace, spec.table)
-        if (run := finished_run(folder, any_slices=any_slices)) is None:
-            raise StorageError(f"{folder} holds no finished export")
-        return [run]
-
-    def planned_loads(self) -> list[list[StagedRun]]:
-        """The runs of each load. A store whose key is not known gets them one by one, so the newest still wins."""
-        runs = self.staged_runs()
+        """Do the loads that are outstanding; return the status and their work folders."""
+        folders = [self.load_and_record(runs, progress).uri for runs in self.outstanding_loads(progress)]
+        return DONE if folders else SKIPPED, folders
+
+    def outstanding_loads(self, progress: Progress) -> list[list[StagedRun]]:
+        """The runs that no attempt has recorded, grouped into loads.
+
+        A keyed target also gets every newer run again, so that an old run that came late cannot win.
+        If its key is not known, it gets the runs one by one for the same reason.
+        """
+        runs = staged_runs(self._context, self._spec, any_slices=self._slices is not None)
+        skip = dropwhile if self.target.upserts else filterfalse
+        runs = list(skip(lambda run: progress.get(self._step(run)), runs))
         one_by_one = self._spec.run_by_run or (self.target.upserts and not self.key)
         return [[run] for run in runs] if one_by_one or not runs else [runs]
 
-    def _step(self, runs: Sequence[StagedRun]) -> str:
-        """Name a load for the job's progress. The tuning is no part of it and may be lowered between attempts."""
-        versions = [(run.folder.name, Export(run.folder).version()) for run in runs]
-        return Progress.step(self._spec, versions, self._slices)
+    def _step(self, run: StagedRun) -> str:
+        """Name a run for the job's progress. The tuning is no part of it and may be lowered between attempts."""
+        return Progress.step(self._spec, run.folder.name, run.state and Export(run.folder).version(), self._slices)
 
     def load_and_record(self, runs: Sequence[StagedRun], progress: Progress) -> Folder:
         """Load the runs, and only then record that they are loaded."""
-        step, work = self._step(runs), self.load(runs)
-        progress.record(step, folder=work.uri)
+        steps, work = [self._step(run) for run in runs], self.load(runs)
+        progress.record(*steps, folder=work.uri)
         return work
 
     def load(self, runs: Sequence[StagedRun]) -> Folder:
@@ -108,7 +111,7 @@ class TableImport:
         if spec.undo_log:
             rows = materialize(rows)
             undo_log(rows, self.target.read(), self.key).write.parquet((work / UNDO_LOG).uri)
-        self.target.write(rows, self.tuning, label=work.name)
+        self.target.write(rows, self._context.tuning(spec), label=work.name)
         return work
 
     def candidates(self, runs: Sequence[StagedRun], work: Folder) -> DataFrame:
@@ -117,8 +120,7 @@ class TableImport:
         if len(runs) == 1 and state is not None and self.key and set(state.source_key) == set(self.key):
             return conform(runs[0].read(self._slices), self.schema, self.key)
 
-        is_csv = self._context.job.files.name == CSV
-        raw = [run for run in runs if is_csv and run.state is None]
+        raw = [run for run in runs if self._is_raw_csv(run)]
         typed = [run for run in runs if run not in raw]
         parts = [self._csv_rows(raw, work)] if raw else []
         if typed:
@@ -130,6 +132,9 @@ class TableImport:
         rows = winners(rows, self.key, newest_by=[*self._spec.newest_by, *order]).drop(*order)
         return fill_from_target(rows, self.target.read(), self.key) if ABSENT in rows.columns else rows
 
+    def _is_raw_csv(self, run: StagedRun) -> bool:
+        return run.state is None and (self._context.job.files.name == CSV or run.folder.has_files("*.csv"))
+
     def _typed_rows(self, runs: Sequence[StagedRun], work: Folder, beside: Sequence[str]) -> DataFrame:
         """Rows of runs that have a schema. Each lists the columns it lacks of the other runs' and ``beside``."""
         frames = [conform(run.read(self._slices), self.schema, self.key) for run in runs]
@@ -148,6 +153,8 @@ class TableImport:
 
     def _csv_rows(self, runs: Sequence[StagedRun], work: Folder) -> DataFrame:
         """Rows of raw CSV runs, typed by the target's schema and not by guessing."""
+        if self._slices is not None:
+            raise StorageError(f"{runs[0].folder} was not exported in slices")
         checked = check_records(read_records(runs), self.schema, self.key)
         checked = checked.withColumn("record_text", F.expr("if(reason IS NULL, NULL, record_text)"))
         accepted = set_aside(checked, F.expr("reason IS NOT NULL"), work / CSV_RECORDS)

@@ -7,14 +7,13 @@ from pyspark.sql import SparkSession
 
 from tablehaul.errors import TransferError
 from tablehaul.operators.catch_up import latest_marks, rows_after_marks
-from tablehaul.operators.digests import same_rows
+from tablehaul.operators.digests import differing_partitions, same_rows
 from tablehaul.operators.merge import change_set, conform
 from tablehaul.plans.context import JobContext, TableResult
 from tablehaul.plans.exporting import chosen_rows, export_tables, open_export, stage_whole
 from tablehaul.plans.importing import UNDO_LOG, TableImport, import_tables
 from tablehaul.plans.spec import JobSpec, TableSpec
 from tablehaul.sources.exports import Export
-from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.sources.runs import finished_run
 from tablehaul.sources.scratch import materialize
 
@@ -54,22 +53,27 @@ def catch_up(spark: SparkSession, job: JobSpec, spec: TableSpec, partition_key:
     return CatchUp(export.folder.uri, marks_folder.uri)
 
 
-def sync(spark: SparkSession, job: JobSpec, spec: TableSpec) -> str:
+def sync(spark: SparkSession, job: JobSpec, spec: TableSpec, partition_key: Sequence[str] = ()) -> str:
     """Make the target equal to the source by staging and applying only the differences, deletions included.
 
-    Afterwards both sides are digested, and the job fails if they still differ. Returns the folder of the
-    staged change set.
+    Given a ``partition_key``, store partitions whose digests agree are left out of the comparison; when few
+    differ, that trades the shuffle of both tables for one more scan. Afterwards both sides are digested,
+    and the job fails if they still differ. Returns the folder of the staged change set.
     """
     if spec.filter or spec.columns or spec.query:
         raise TransferError(f"{spec.name} is moved in part; a sync would delete the rest of the target")
     context = JobContext(spark, job)
-    table = TableImport(context, spec)
-    target = _deletable(table)
+    table, target = TableImport(context, spec), context.keyed_target(spec)
+    if set(spec.source_key) != set(table.key) or set(partition_key) - set(table.key):
+        raise TransferError(f"a sync needs the sourceKey {table.key}, and a partition key that is part of it")
     source = conform(context.source(spec).read(), table.schema, table.schema.names)
 
+    sides = [source, target.read()]
+    if partition_key:
+        sides = differing_partitions(*sides, partition_key, spread_by=table.key)
     changes = Export(context.new_work_folder(spec, "changes"))
-    changes.create(change_set(source, target.read(), table.key), job.files)
-    target.apply(changes.read(), table.tuning, label=changes.folder.name)
+    changes.create(change_set(*sides, table.key), job.files)
+    target.apply(changes.read(), context.tuning(spec), label=changes.folder.name)
     if not same_rows(source, target.read()):
         raise TransferError(f"{spec.name} still differs after the sync; one side is being written to")
     return changes.folder.uri
@@ -78,11 +82,5 @@ def sync(spark: SparkSession, job: JobSpec, spec: TableSpec) -> str:
 def undo_load(spark: SparkSession, job: JobSpec, spec: TableSpec, work_folder: str) -> None:
     """Take back a load that kept an undo log in its work folder. Nothing but that log is read."""
     context = JobContext(spark, job)
-    table = TableImport(context, spec)
-    _deletable(table).apply(context.spark.read.parquet(f"{work_folder}/{UNDO_LOG}"), table.tuning, label="undo")
-
-
-def _deletable(table: TableImport) -> KeyedTable:
-    if not isinstance(table.target, KeyedTable):
-        raise TransferError("this step deletes rows, which Spark's data sources cannot; it needs a keyed-parquet target")
-    return table.target
+    log = context.spark.read.parquet(f"{work_folder}/{UNDO_LOG}")
+    context.keyed_target(spec).apply(log, context.tuning(spec), label="undo")

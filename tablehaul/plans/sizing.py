@@ -1,19 +1,21 @@
 """Predicting the size of an export from a small trial export."""
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.functions.rows import in_sample, raw_bytes
 from tablehaul.sources.formats import FILE_FORMATS, FileFormat
 from tablehaul.sources.scratch import materialize, scratch_folder
 
-# Rows are sampled by size class, each class 16 times as large as the one before.
-_CLASS_RATIO = 16
+# Rows up to 4 KiB are the first size class, and each further class is 16 times as large.
 _SMALLEST_CLASS_BYTES = 4096
+_CLASS_RATIO = 16.0
+_CLASS = "size_class"
+
+_STRETCH_ROWS = 256
 _FEWEST_ROWS = 32
 
 
@@ -28,45 +30,52 @@ class SizeEstimate:
     estimated_bytes: int
 
 
+class _Amount(NamedTuple):
+    rows: int
+    raw_bytes: int
+
+
 def estimate_export_size(
-    rows: DataFrame, key: Sequence[str], share: float = 0.1, trial_bytes: tuple[int, int] = (1 << 20, 1 << 30)
+    rows: DataFrame, share: float = 0.1, least_bytes: int = 1 << 20, most_bytes: int = 1 << 30
 ) -> list[SizeEstimate]:
     """Export a sample in every format and scale what it took by the table's exact uncompressed size.
 
-    A few huge rows can outweigh all others and compress differently, and a plain sample would hit or
-    miss them by luck. So each size class is sampled and scaled by itself. Its trial takes ``share`` of
-    it, but no less and no more than the two ``trial_bytes`` uncompressed: tiny files are mostly footer,
-    and more rows would not improve the ratio.
+    Neighbouring rows compress well together, so the sample is made of stretches of consecutive rows. A
+    few huge rows can outweigh all others, and a plain sample would hit or miss them by luck, so each
+    size class is sampled and scaled by itself. Its trial takes ``share`` of it, kept between
+    ``least_bytes``, below which files are mostly footer, and ``most_bytes``, above which nothing is learnt.
     """
     size = raw_bytes(rows.schema)
-    size_class = F.greatest(F.ceil(F.log(float(_CLASS_RATIO), size / _SMALLEST_CLASS_BYTES)), F.lit(0))
-    classed = rows.withColumn("size_class", size_class)
-
-    def class_sizes(part: DataFrame) -> dict[int, tuple[int, int]]:
-        totals = part.groupBy("size_class").agg(F.count("*"), F.sum(size)).collect()
-        return {number: (count, total) for number, count, total in totals}
+    classed = rows.withColumn(_CLASS, F.greatest(F.ceil(F.log(_CLASS_RATIO, size / _SMALLEST_CLASS_BYTES)), F.lit(0)))
+    whole = _amounts(classed, size)
 
-    whole = class_sizes(classed)
-    least, most = trial_bytes
     chance = F.lit(0.0)
-    for number, (count, total) in whole.items():
-        wanted = min(max(share * total, least), most) / total
-        chance = F.when(F.col("size_class") == number, max(wanted, _FEWEST_ROWS / count)).otherwise(chance)
-    sample = materialize(classed.where(in_sample(key, chance)).hint("rebalance", "size_class"))
-    drawn = class_sizes(sample)
-
-    estimates = []
-    for name in FILE_FORMATS:
-        folder = scratch_folder(rows.sparkSession, "trial")
-        FileFormat(name).write(sample, folder, partition_by=["size_class"])
-        written = {number: (folder / f"size_class={number}").size() for number in drawn}
-        estimates.append(
-            SizeEstimate(
-                file_format=name,
-                source_rows=sum(count for count, _ in whole.values()),
-                trial_rows=sum(count for count, _ in drawn.values()),
-                trial_bytes=sum(written.values()),
-                estimated_bytes=math.ceil(sum(written[n] * whole[n][1] / drawn[n][1] for n in drawn)),
-            )
-        )
-    return estimates
+    for number, amount in whole.items():
+        wanted = min(max(share * amount.raw_bytes, least_bytes), most_bytes) / amount.raw_bytes
+        chance = F.when(F.col(_CLASS) == number, max(wanted, _FEWEST_ROWS / amount.rows)).otherwise(chance)
+    stretches = classed.withColumn("_stretch", F.expr(f"monotonically_increasing_id() DIV {_STRETCH_ROWS}"))
+    sample = materialize(stretches.where(in_sample(["_stretch"], chance)).drop("_stretch").hint("rebalance", _CLASS))
+    drawn = _amounts(sample, size)
+    return [_scaled_trial(sample, FileFormat(name), drawn, whole) for name in FILE_FORMATS]
+
+
+def _amounts(classed: DataFrame, size: Column) -> dict[int, _Amount]:
+    totals = classed.groupBy(_CLASS).agg(F.count("*"), F.sum(size))
+    return {number: _Amount(*amount) for number, *amount in totals.collect()}
+
+
+def _scaled_trial(
+    sample: DataFrame, files: FileFormat, drawn: dict[int, _Amount], whole: dict[int, _Amount]
+) -> SizeEstimate:
+    """Write the sample and scale it class by class. A class that the sample missed counts uncompressed."""
+    folder = scratch_folder(sample.sparkSession, "trial")
+    files.write(sample, folder, partition_by=[_CLASS])
+    written = {number: (folder / f"{_CLASS}={number}").size() for number in drawn}
+    ratios = {number: written[number] / amount.raw_bytes for number, amount in drawn.items()}
+    return SizeEstimate(
+        file_format=files.name,
+        source_rows=sum(amount.rows for amount in whole.values()),
+        trial_rows=sum(amount.rows for amount in drawn.values()),
+        trial_bytes=sum(written.values()),
+        estimated_bytes=round(sum(amount.raw_bytes * ratios.get(number, 1) for number, amount in whole.items())),
+    )

@@ -78,22 +78,13 @@ def _measure(receipts: DataFrame, tuning: WriteTuning, capacity: TargetCapacity)
 
 
 def _lowered(trial: Trial, capacity: TargetCapacity) -> WriteTuning:
-    """Shrink the batches first, since that also lowers the bytes in flight, and only then the writers."""
-    tuning, exceeded = trial.tuning, trial.exceeded
-    if "batch_rows" in exceeded or "batch_bytes" in exceeded:
-        return replace(
-            tuning,
-            batch_rows=min(tuning.batch_rows, capacity.batch_rows),
-            batch_bytes=min(tuning.batch_bytes, capacity.batch_bytes),
-        )
-    if "bytes_in_flight" in exceeded:
-        share = min(0.5, capacity.bytes_in_flight / trial.peak_bytes_in_flight)
-        return replace(tuning, concurrent_writes=max(1, int(tuning.concurrent_writes * share)))
-    if "batch_seconds" in exceeded:
-        return WriteTuning(
-            tuning.consistency,
-            batch_rows=max(1, trial.peak_batch_rows // 2),
-            batch_bytes=max(1, trial.peak_batch_bytes // 2),
-            concurrent_writes=max(1, tuning.concurrent_writes // 2),
-        )
-    return tuning
+    tuning = trial.tuning
+    if not trial.exceeded:
+        return tuning
+    rows, size = min(tuning.batch_rows, capacity.batch_rows), min(tuning.batch_bytes, capacity.batch_bytes)
+    writers = tuning.concurrent_writes
+    if "batch_seconds" in trial.exceeded:
+        rows, size, writers = min(rows, trial.peak_batch_rows // 2), min(size, trial.peak_batch_bytes // 2), writers // 2
+    elif "bytes_in_flight" in trial.exceeded:
+        writers = min(writers // 2, capacity.bytes_in_flight // size)
+    return WriteTuning(tuning.consistency, max(1, rows), max(1, size), max(1, writers))

@@ -135,18 +135,21 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_HAZARDS_SQL = r"""
-WITH texts AS (
-    SELECT file_id, unnest(['build_code', 'note']) AS column_name, unnest([build_code, note]) AS text FROM file_meta
+WITH meta AS (
+    -- The row of nulls keeps all twelve groups when the table is empty.
+    SELECT * FROM file_meta UNION ALL BY NAME SELECT NULL AS file_id
+), texts AS (
+    SELECT file_id, unnest(['build_code', 'note']) AS column_name, unnest([build_code, note]) AS text FROM meta
 ), tested (file_id, column_name, hazard, affected) AS (
     SELECT file_id, column_name, 'empty', text = '' FROM texts
     UNION ALL SELECT file_id, column_name, 'outer_blank', regexp_matches(text, '^[\x00-\x20]|[\x00-\x20]$') FROM texts
     UNION ALL SELECT file_id, column_name, 'line_break', regexp_matches(text, '[\r\n]') FROM texts
     UNION ALL SELECT file_id, column_name, 'leading_zero', regexp_full_match(text, '0[0-9]+') FROM texts
-    UNION ALL SELECT file_id, 'scanned_at', 'sub_millisecond', epoch_us(scanned_at) % 1000 <> 0 FROM file_meta
-    UNION ALL SELECT file_id, 'built_local', 'sub_millisecond', epoch_us(built_local) % 1000 <> 0 FROM file_meta
+    UNION ALL SELECT file_id, 'scanned_at', 'sub_millisecond', epoch_us(scanned_at) % 1000 <> 0 FROM meta
+    UNION ALL SELECT file_id, 'built_local', 'sub_millisecond', epoch_us(built_local) % 1000 <> 0 FROM meta
     UNION ALL SELECT file_id, 'storage_cost', 'many_digits',
-                     length(trim(replace(storage_cost::VARCHAR, '.', ''), '-0')) > 15 FROM file_meta
-    UNION ALL SELECT file_id, 'signature', 'raw_bytes', octet_length(signature) >= 0 FROM file_meta
+                     length(trim(replace(storage_cost::VARCHAR, '.', ''), '-0')) > 15 FROM meta
+    UNION ALL SELECT file_id, 'signature', 'raw_bytes', octet_length(signature) >= 0 FROM meta
 )
 SELECT column_name, hazard, count(affected) AS checked_values, count(*) FILTER (affected) AS affected_values,
        min(file_id) FILTER (affected) AS first_file_id

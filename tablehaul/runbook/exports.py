@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablehaul.frames import row_counts, small_table, union_all
 from tablehaul.operators.closure import reachable
 from tablehaul.operators.skew import lookup
+from tablehaul.plans.checks import check_exports
 from tablehaul.plans.context import JobContext
 from tablehaul.plans.exporting import chosen_rows, export_tables, open_export, stage_whole
 from tablehaul.runbook.store import IS_RECENT_SQL, open_job, read_table, run_export, with_header_entries
@@ -75,6 +76,19 @@ def export_listed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, report, columns)
 
 
+INTACT_EXPORTS_SQL = f"""
+SELECT spec_no, table_name, 'csv' AS file_format, staged_rows AS source_rows, staged_rows, true AS ok
+FROM ({SELECTION_COUNTS_SQL})
+"""
+
+
+def check_staged_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export four tables as CSV and prove by digests, before the hand-over, that the files hold the selected rows."""
+    job = open_job(spark, data_dir, "store_selection_csv")
+    export_tables(spark, job)
+    return check_exports(spark, job)
+
+
 LARGE_FILE_NAMES_SQL = "SELECT file_system, parent_path, file_name, creation FROM path_map WHERE size_bytes > 1048576"
 
 

@@ -8,9 +8,11 @@ from tablehaul.frames import small_table
 from tablehaul.operators.catch_up import MARK
 from tablehaul.operators.merge import ACTION
 from tablehaul.operators.skew import lookup
+from tablehaul.plans.checks import check_arrival
+from tablehaul.plans.housekeeping import compact_targets, create_targets
 from tablehaul.plans.job_file import load_job
 from tablehaul.plans.migrating import catch_up, migrate, migrate_slice_by_slice, sync
-from tablehaul.plans.reports import arrival_report, load_history, row_origins
+from tablehaul.plans.reports import load_history, row_origins
 from tablehaul.runbook.store import (
     IS_RECENT_SQL,
     JOBS,
@@ -18,7 +20,6 @@ from tablehaul.runbook.store import (
     PATH_KEY,
     UTC_CREATION_SQL,
     VALUES_SQL,
-    empty_target,
     open_job,
     path_map_target,
 )
@@ -90,10 +91,9 @@ def migrate_live_store(spark: SparkSession, data_dir: str, clusters: Mapping[str
         job = load_job(JOBS / "large_tables_live.yaml", clusters)
     else:
         job = open_job(spark, data_dir, "large_tables")
-        for spec in job.tables:
-            empty_target(spark, job, spec)
+        create_targets(spark, job)
     migrate(spark, job)
-    return arrival_report(spark, job)
+    return check_arrival(spark, job)
 
 
 PATHS_AFTER_MARKS_SQL = """
@@ -125,3 +125,14 @@ def sync_target(spark: SparkSession, data_dir: str) -> DataFrame:
     path_map_target(spark, data_dir, job)
     changes = sync(spark, job, job.table())
     return Export(Folder(spark, changes)).read().withColumnRenamed(ACTION, "action")
+
+
+ALL_PATHS_SQL = "SELECT * FROM path_map"
+
+
+def cut_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair just the file systems whose digests differ, fold the target into plain Parquet, and return those files."""
+    job = open_job(spark, data_dir, "all_paths")
+    path_map_target(spark, data_dir, job)
+    sync(spark, job, job.table(), partition_key=["file_system"])
+    return spark.read.parquet(*compact_targets(spark, job))

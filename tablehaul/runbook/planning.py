@@ -15,7 +15,7 @@ from tablehaul.operators.selection import dry_run, preview
 from tablehaul.plans.context import JobContext
 from tablehaul.plans.sizing import estimate_export_size
 from tablehaul.plans.spec_audit import audit_specs
-from tablehaul.runbook.store import IS_RECENT_SQL, KEY_SQL, PATH_KEY, TRACK_KEY, UTC_CREATION_SQL, open_job, read_table
+from tablehaul.runbook.store import IS_RECENT_SQL, KEY_SQL, PATH_KEY, UTC_CREATION_SQL, open_job, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -158,11 +158,10 @@ def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from trial exports how many bytes the three large tables will take as Parquet and as CSV."""
-    keys = {"path_map": PATH_KEY, "track_records": TRACK_KEY, "file_meta": ["file_id"]}
     report = [
         (table, *astuple(estimate))
-        for table, key in keys.items()
-        for estimate in estimate_export_size(read_table(spark, data_dir, table), key)
+        for table in ("path_map", "track_records", "file_meta")
+        for estimate in estimate_export_size(read_table(spark, data_dir, table))
     ]
     columns = """table_name string, file_format string, source_rows bigint, trial_rows bigint,
         trial_bytes bigint, estimated_bytes bigint"""

@@ -6,7 +6,9 @@ from tablehaul.functions.rows import has_null
 from tablehaul.operators.listing import copy_check, inventory, run_status
 from tablehaul.operators.sketches import distinct_estimates
 from tablehaul.plans.compacting import compact_runs
-from tablehaul.runbook.store import HAS_KEY_SQL, KEY_SQL, PATH_KEY, VALUES_SQL, read_table
+from tablehaul.plans.exporting import export_tables
+from tablehaul.runbook.store import HAS_KEY_SQL, KEY_SQL, PATH_KEY, VALUES_SQL, open_job, read_table
+from tablehaul.sources.file_listing import list_files
 from tablehaul.sources.scratch import scratch_folder
 
 FILES_PER_PREFIX_SQL = """
@@ -48,6 +50,15 @@ def staged_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_status(read_table(spark, data_dir, "staged_objects"))
 
 
+def list_written_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export three runs to the volume, list the files that really lie there, and give the status of each run."""
+    work = scratch_folder(spark, "volume")
+    jobs = [open_job(spark, data_dir, name, work) for name in ("all_paths_local", "recent_paths_local", "tracks_local")]
+    for job in jobs:
+        export_tables(spark, job)
+    return run_status(list_files(spark, {"source_volume": jobs[0].staging_root}))
+
+
 COPY_FAULTS_SQL = """
 SELECT object_path, regexp_extract(object_path, '^([^/]*)/', 1) AS folder,
        CASE WHEN target_bytes IS NULL THEN 'missing' WHEN source_bytes IS NULL THEN 'extra' ELSE 'size' END AS problem,

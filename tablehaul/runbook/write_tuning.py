@@ -25,10 +25,11 @@ def _import_tracks(tracks: DataFrame, tuning: WriteTuning) -> DataFrame:
     return load_in_batches(target, tracks, track_bytes(), tuning)
 
 
-BATCH_NEEDS_SQL = """
+TUNINGS_SQL = "unnest([2000, 500, 500]) AS batch_rows, unnest([10485760, 1048576, 524288]) AS batch_bytes"
+
+BATCH_NEEDS_SQL = f"""
 WITH sized AS (
-    SELECT tracking_id, 64 + strlen(concat(store_key, artifact_path, effect, origin_url, detail)) AS size,
-           unnest([2000, 500, 500]) AS batch_rows, unnest([10485760, 1048576, 524288]) AS batch_bytes
+    SELECT tracking_id, 64 + strlen(concat(store_key, artifact_path, effect, origin_url, detail)) AS size, {TUNINGS_SQL}
     FROM track_records
 ), needs AS (
     SELECT batch_rows, batch_bytes, count(*) FILTER (size > batch_bytes) AS oversize,
@@ -36,10 +37,10 @@ WITH sized AS (
            ceil(sum(if(size <= batch_bytes, size, 0)) / batch_bytes) AS by_bytes
     FROM sized GROUP BY batch_rows, batch_bytes, tracking_id
 )
-SELECT batch_rows, batch_bytes, sum(oversize)::BIGINT AS oversize_rows,
+SELECT batch_rows, batch_bytes, coalesce(sum(oversize), 0)::BIGINT AS oversize_rows,
        count(*) FILTER (by_bytes > by_rows) AS byte_bound_ids,
-       sum(oversize + greatest(by_rows, by_bytes))::BIGINT AS min_batches
-FROM needs GROUP BY ALL
+       coalesce(sum(oversize + greatest(by_rows, by_bytes)), 0)::BIGINT AS min_batches
+FROM (SELECT {TUNINGS_SQL}) LEFT JOIN needs USING (batch_rows, batch_bytes) GROUP BY ALL
 """
 
 

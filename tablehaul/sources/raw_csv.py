@@ -34,7 +34,7 @@ def read_records(runs: Sequence[StagedRun]) -> DataFrame:
     frames = []
     for run in runs:
         spark = run.folder.spark
-        if any(name.endswith(".parquet") for name in run.folder.files()):
+        if run.folder.has_files("*.parquet"):
             records = spark.read.schema(ARCHIVE_SCHEMA).parquet(run.folder.uri)
         else:
             records = read_text_records(spark, [run.folder.uri])

@@ -59,7 +59,7 @@ def finished_run(folder: Folder, run_ms: int = 0, any_slices: bool = False) -> S
     return StagedRun(folder, run_ms, state) if state.complete or (any_slices and state.slicing) else None
 
 
-def local_runs(root: Folder, export_id: str, any_slices: bool = False) -> list[StagedRun]:
+def local_runs(root: Folder, export_id: str) -> list[StagedRun]:
     """The finished runs of an id on a volume, oldest first. Unfinished folders are logged and left out.
 
     Files that lie directly in ``<root>/<id>``, and folders there without a time, count as oldest.
@@ -70,9 +70,10 @@ def local_runs(root: Folder, export_id: str, any_slices: bool = False) -> list[S
     if not found and not gathered.exists():
         raise StorageError(f"nothing is staged for the id {export_id} in {root}")
 
-    if Export(gathered).state() or any(not is_hidden(name) for name in gathered.files()):
+    is_one_export = Export(gathered).state() is not None
+    if is_one_export or any(not is_hidden(name) for name in gathered.files()):
         found.append((0, gathered))
-    if not Export(gathered).state():
+    if not is_one_export:
         for name in gathered.folders():
             if not is_hidden(name):
                 match = _RUN_TIME.fullmatch(name)
@@ -81,7 +82,7 @@ def local_runs(root: Folder, export_id: str, any_slices: bool = False) -> list[S
     # A run that was copied to <root>/<id>/ and still lies where it was written counts once.
     runs = {}
     for run_ms, folder in sorted(found, key=lambda entry: (entry[0], entry[1].name)):
-        if run := finished_run(folder, run_ms, any_slices):
+        if run := finished_run(folder, run_ms):
             runs.setdefault(folder.name, run)
         else:
             logger.warning("%s is not a finished export and is left out", folder)

@@ -55,6 +55,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def size(self) -> int:
         """The bytes of all files at any depth."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -67,6 +70,10 @@ class Folder:
         """The names of the direct subfolders, sorted."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
+    def has_files(self, pattern: str) -> bool:
+        """Tell whether any name directly in the folder matches a pattern such as ``*.csv``."""
+        return bool(self._fs.globStatus((self / pattern)._path))
+
     def _entries(self) -> list:
         return list(self._fs.listStatus(self._path)) if self.exists() else []
 

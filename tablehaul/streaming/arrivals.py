@@ -24,9 +24,9 @@ def arriving_rows(spark: SparkSession, path: str, schema: StructType | str, file
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    place = Folder(spark, path)
     # The file source insists on a folder unless it is given a pattern.
-    parent, name = Folder(spark, path).uri.rsplit("/", 1)
-    return reader.parquet(f"{parent}/{{{name}}}")
+    return reader.parquet(place.uri.removesuffix(place.name) + "{" + place.name + "}" if place.is_file() else place.uri)
 
 
 def start(writer: DataStreamWriter, checkpoint: Folder, every: str | None = None) -> StreamingQuery:

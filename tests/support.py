@@ -62,8 +62,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path, digits
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows as tuples, in a fixed order."""
-    return sorted(map(tuple, frame.collect()), key=repr)
+    """The rows as tuples, sorted by their text. Instants are in UTC."""
+    return sorted((tuple(row.values()) for row in frame.toArrow().to_pylist()), key=repr)
 
 
 def local_path(uri: object) -> Path:
