@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablehaul.functions.rows import quoted
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Build a table from a few report rows. Arrow keeps Python workers out of its plan."""
@@ -18,7 +20,21 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """Build a table without rows, in a form that the optimizer knows to be empty."""
-    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.range(1).select().to(schema.toNullable()).limit(0)
+
+
+def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give the rows exactly these columns, matched by name: null if missing, cast if of another type."""
+    given = dict(rows.dtypes)
+    if all(given.get(field.name) == field.dataType.simpleString() for field in schema):
+        # DataFrame.to would rebuild every list, map and struct, although nothing in them changes.
+        return rows if rows.columns == schema.names else rows.select(quoted(schema.names))
+    return rows.to(schema.toNullable())
+
+
+def labelled(rows: DataFrame, **labels: object) -> DataFrame:
+    """Put constant columns in front, to tell the rows apart from those they will be stacked with."""
+    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -34,6 +50,11 @@ def report_rows(rows: DataFrame, lines: Sequence[Column]) -> DataFrame:
     return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates that add up the named counts, and give 0 where there is nothing to add."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in quoted(names)]
+
+
 def row_counts(frames: Sequence[DataFrame]) -> list[int]:
     """Count the rows of several tables side by side, in one query."""
     if not frames:
@@ -41,21 +62,3 @@ def row_counts(frames: Sequence[DataFrame]) -> list[int]:
     tagged = union_all([frame.select(F.lit(place).alias("place")) for place, frame in enumerate(frames)])
     counts = dict(tagged.groupBy("place").count().collect())
     return [counts.get(place, 0) for place in range(len(frames))]
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """Return the size of everything ``rows`` is read from. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether the whole input of ``rows`` is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
-
-
-def fits_tasks(rows: DataFrame, tasks: int) -> bool:
-    """Tell whether the whole input of ``rows`` is no more than that many ordinary tasks would read."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return input_bytes(rows) <= tasks * limit

@@ -9,16 +9,7 @@ The files are RFC 4180 with a header line. What CSV itself cannot say is spelled
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from tablehaul.functions.rows import EXACT_JSON, EXACT_TIMES, quote
 

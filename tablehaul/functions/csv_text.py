@@ -62,9 +62,14 @@ def raw_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
 
 
+def sound_fields(record: Column) -> Column:
+    """The raw fields of a record, or null if its quoting is broken."""
+    return F.when(is_sound(record), raw_fields(record))
+
+
 def field_text(raw: Column) -> Column:
     """The text that a raw field stands for."""
-    unquoted = F.regexp_replace(F.substr(raw, F.lit(2), F.length(raw) - 2), r'\\(["\\])', "$1")
+    unquoted = F.regexp_replace(raw, r'\A"|"\z|\\(["\\])', "$1")
     return F.when(raw.startswith('"'), unquoted).when(raw != "", raw)
 
 

@@ -21,12 +21,13 @@ def latest_marks(target: DataFrame, partition_key: Sequence[str], time_column: s
 def rows_after_marks(
     source: DataFrame, marks: DataFrame, partition_key: Sequence[str], time_column: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """The rows strictly later than their partition's mark, and all rows of partitions without one."""
-    marked = lookup(source, marks, partition_key, spread_by)
-    return marked.where(f"{MARK} IS NULL OR {quote(time_column)} > {MARK}").select(quoted(source.columns))
+    """The rows strictly later than their partition's ``MARK``, with it, and all rows of partitions without one."""
+    return lookup(source, marks, partition_key, spread_by).where(f"{MARK} IS NULL OR {quote(time_column)} > {MARK}")
 
 
-def cutoff_misses(source: DataFrame, target: DataFrame, key: Sequence[str], time_column: str, cutoff: Column) -> DataFrame:
+def cutoff_misses(
+    source: DataFrame, target: DataFrame, key: Sequence[str], time_column: str, cutoff: Column
+) -> DataFrame:
     """The keys that would still disagree after moving the source rows strictly later than ``cutoff``.
 
     ``problem`` is 'missing', 'stale' or 'extra'. ``cause`` says why the filter does not reach the key:
@@ -41,4 +42,5 @@ def cutoff_misses(source: DataFrame, target: DataFrame, key: Sequence[str], time
         .when(time < cutoff, "older")
     )
     differing = pair_rows(source, target, key, "full").where("NOT _same")
-    return differing.select(*quoted(key), F.expr(f"{problem} AS problem"), cause.alias("cause")).where("cause IS NOT NULL")
+    misses = differing.select(*quoted(key), F.expr(f"{problem} AS problem"), cause.alias("cause"))
+    return misses.where("cause IS NOT NULL")

@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.sources.scratch import materialize, scratch_folder
+from tablehaul.frames import empty_table
+from tablehaul.storage.scratch import materialize, scratch_folder
 
 
 def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
@@ -16,17 +17,20 @@ def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
     never a list of them. Each level is written once to shared storage and never rewritten, so plans stay
     short and a lost executor costs one level at most.
     """
-    spark, folder = roots.sparkSession, scratch_folder(roots.sparkSession, "levels")
+    spark, levels = roots.sparkSession, scratch_folder(roots.sparkSession, "levels")
     # The shuffle also spreads the members of one huge group over many files.
     edges = materialize(edges.select("node", "member").distinct())
-    frontier = materialize(roots.selectExpr("node", "0 AS depth", "node AS nearest_root").distinct(), folder / "0")
-    for depth in count(1):
-        reached = spark.read.schema(frontier.schema).option("recursiveFileLookup", "true").parquet(folder.uri)
-        if frontier.isEmpty():
-            return reached
-        found = (
-            edges.join(frontier, "node")
+    frontier = roots.selectExpr("node", "node AS nearest_root", "0 AS depth").distinct()
+    schema = frontier.schema
+    reached = empty_table(spark, schema)
+    for depth in count():
+        frontier.write.mode("append").partitionBy("depth").parquet(levels.uri)
+        if not (levels / f"depth={depth}").exists():
+            return reached.select("node", "depth", "nearest_root")
+        reached = spark.read.schema(schema).parquet(levels.uri)
+        frontier = (
+            edges.join(reached.where(f"depth = {depth}"), "node")
             .groupBy(F.col("member").alias("node"))
-            .agg(F.lit(depth).alias("depth"), F.min("nearest_root").alias("nearest_root"))
+            .agg(F.min("nearest_root").alias("nearest_root"), (F.min("depth") + 1).alias("depth"))
+            .join(reached.select("node"), "node", "left_anti")
         )
-        frontier = materialize(found.join(reached, "node", "left_anti"), folder / str(depth))

@@ -8,77 +8,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    IntegerType,
-    LongType,
-    NumericType,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
-
-from tablehaul.functions.csv_text import BOOLEAN, NUMBER, field_text, is_sound, matches, raw_fields, typed_value
+from pyspark.sql.types import DataType, DateType, NumericType, StructType, TimestampNTZType, TimestampType
+
+from tablehaul.functions.csv_text import field_text, is_sound, raw_fields, sound_fields, typed_value
 from tablehaul.functions.rows import quote
 from tablehaul.operators.skew import lookup
-from tablehaul.sources.scratch import measured
+from tablehaul.storage.scratch import measured
 
 _VALUE_REASONS = ("bad_number", "bad_time", "bad_value")
 
 
-def _fields() -> Column:
-    """The raw fields of a record, or null if its quoting is broken."""
-    record = F.col("record_text")
-    return F.when(is_sound(record), raw_fields(record))
-
-
-def _headers(records: DataFrame) -> DataFrame:
+def headers(records: DataFrame) -> DataFrame:
     """``csv_id``, ``run_ms`` and the field ``names`` of every file with a soundly quoted header."""
     header = F.col("record_text")
     sound = records.where("record_no = 0").where(is_sound(header))
     return sound.select("csv_id", "run_ms", F.transform(raw_fields(header), field_text).alias("names"))
 
 
-def _value_reason(data_type: DataType) -> str:
-    if isinstance(data_type, NumericType):
-        return "bad_number"
-    return "bad_time" if isinstance(data_type, TimestampType | TimestampNTZType | DateType) else "bad_value"
-
-
 def check_records(records: DataFrame, schema: StructType, key: Sequence[str]) -> DataFrame:
     """Judge every data record against a table's schema. Fields that the table lacks are ignored.
 
     Adds ``row``, the typed values as a struct; ``absent``, the columns that the header does not name;
     and ``reason``, null for a good record or else the first of no_header, quoting, field_count,
     null_key, bad_number, bad_time and bad_value that applies.
+
+    Each column of the table gets its own ``_text_<n>`` and ``_value_<n>`` on the way. A function over
+    the whole list of fields would be shorter, but Spark generates no code for those.
     """
-    wanted = F.array(*map(F.lit, schema.names))
-    layouts = _headers(records).select(
-        "csv_id",
-        F.size("names").alias("_width"),
-        F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias("_places"),
-        F.array_except(wanted, "names").alias("absent"),
-    )
-    texts = F.col("_texts")
-    typed = (
-        lookup(records.where("record_no <> 0"), measured(layouts), ["csv_id"], spread_by=["record_no"])
-        .withColumn("_fields", _fields())
-        .withColumn("_texts", F.transform("_places", lambda place: field_text(F.get("_fields", place))))
-        .withColumn("row", F.struct(*(typed_value(texts[i], f.dataType).alias(f.name) for i, f in enumerate(schema))))
+    texts = {f"_text_{n}": field_text(F.expr(f"get(_fields, _places[{n}])")) for n in range(len(schema))}
+    values = {f"_value_{n}": typed_value(F.col(f"_text_{n}"), field.dataType) for n, field in enumerate(schema)}
+    row = ", ".join(f"_value_{n} AS {quote(name)}" for n, name in enumerate(schema.names))
+    return (
+        lookup(records.where("record_no <> 0"), _layouts(records, schema), ["csv_id"], spread_by=["record_no"])
+        .withColumn("_fields", sound_fields(F.col("record_text")))
+        .withColumns(texts)
+        .withColumns(values)
+        .select(*records.columns, _first_reason(schema, key), F.expr(f"struct({row}) AS `row`"), "absent")
     )
 
-    tests = [("_width IS NULL", "no_header"), ("_fields IS NULL", "quoting"), ("size(_fields) <> _width", "field_count")]
-    tests += [(f"_texts[{schema.names.index(name)}] IS NULL", "null_key") for name in key]
-    tests += [
-        (f"_texts[{place}] IS NOT NULL AND `row`.{quote(field.name)} IS NULL", reason)
-        for reason in _VALUE_REASONS
-        for place, field in enumerate(schema)
-        if _value_reason(field.dataType) == reason
-    ]
-    first_reason = "CASE {} END AS reason".format(" ".join(f"WHEN {test} THEN '{reason}'" for test, reason in tests))
-    return typed.selectExpr(*records.columns, first_reason, "`row`", "absent")
-
 
 def rejected_records(records: DataFrame, schema: StructType, key: Sequence[str]) -> DataFrame:
     """The records that cannot be loaded, each with its ``reason``."""
@@ -87,47 +54,34 @@ def rejected_records(records: DataFrame, schema: StructType, key: Sequence[str])
     return check_records(records, schema, key).selectExpr(*records.columns, reason_if_any)
 
 
-def _type_tests(text: Column) -> dict[str, Column]:
-    """For each type that can be inferred, narrowest first, whether the text fits it."""
-    is_date = typed_value(text, DateType()).isNotNull()
-    return {
-        "int": typed_value(text, IntegerType()).isNotNull(),
-        "bigint": typed_value(text, LongType()).isNotNull(),
-        "decimal": matches(text, r"-?(?=[0-9])0*+[0-9]{0,38}"),
-        "double": matches(text, NUMBER),
-        "date": is_date,
-        "timestamp": is_date | typed_value(text, TimestampType()).isNotNull(),
-        "boolean": matches(text, BOOLEAN),
-    }
+def _layouts(records: DataFrame, schema: StructType) -> DataFrame:
+    """Per file: its number of fields, the place of each of the table's columns (or -1), and those it lacks."""
+    wanted = F.lit(schema.names)
+    return measured(
+        headers(records).select(
+            "csv_id",
+            F.size("names").alias("_width"),
+            F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias("_places"),
+            F.array_except(wanted, "names").alias("absent"),
+        )
+    )
 
 
-def infer_types(records: DataFrame) -> DataFrame:
-    """Infer column types per run from all well-formed records, not from a sample.
+def _first_reason(schema: StructType, key: Sequence[str]) -> Column:
+    tests = [
+        ("_width IS NULL", "no_header"),
+        ("_fields IS NULL", "quoting"),
+        ("size(_fields) <> _width", "field_count"),
+        *((f"_text_{schema.names.index(name)} IS NULL", "null_key") for name in key),
+    ]
+    for reason in _VALUE_REASONS:
+        places = [n for n, field in enumerate(schema) if _value_reason(field.dataType) == reason]
+        tests += [(f"_text_{n} IS NOT NULL AND _value_{n} IS NULL", reason) for n in places]
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for test, reason in tests)
+    return F.expr(f"CASE {cases} END AS reason")
 
-    Returns ``run_ms``, ``column_name``, ``inferred_type`` and ``value_count`` (non-empty values).
-    Values are summed up by file and place first, so only summaries meet the headers.
-    """
-    tests = _type_tests(F.col("text"))
-    values = (
-        records.where("record_no <> 0")
-        .select("csv_id", _fields().alias("fields"))
-        .select("csv_id", F.size("fields").alias("width"), F.posexplode("fields").alias("place", "raw"))
-        .withColumn("text", field_text(F.col("raw")))
-        .where("text <> ''")
-    )
-    seen = values.groupBy("csv_id", "width", "place").agg(
-        F.count("*").alias("value_count"), *(F.bool_and(fits).alias(f"fits_{name}") for name, fits in tests.items())
-    )
-    columns = _headers(records).select(
-        "csv_id", "run_ms", F.size("names").alias("width"), F.posexplode("names").alias("place", "column_name")
-    )
-    narrowest = " ".join(f"WHEN bool_and(fits_{name}) THEN '{name}'" for name in tests)
-    return (
-        columns.where("column_name <> ''")
-        .join(seen, ["csv_id", "width", "place"], "left")
-        .groupBy("run_ms", "column_name")
-        .agg(
-            F.expr(f"CASE {narrowest} ELSE 'string' END AS inferred_type"),
-            F.expr("coalesce(sum(value_count), 0) AS value_count"),
-        )
-    )
+
+def _value_reason(data_type: DataType) -> str:
+    if isinstance(data_type, NumericType):
+        return "bad_number"
+    return "bad_time" if isinstance(data_type, TimestampType | TimestampNTZType | DateType) else "bad_value"

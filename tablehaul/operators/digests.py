@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablehaul.functions.periods import PERIOD_UNITS, period_name, utc_date
 from tablehaul.functions.rows import quote, quoted, row_hash
 from tablehaul.operators.skew import lookup
-from tablehaul.sources.scratch import materialize
+from tablehaul.storage.scratch import materialize
 
 
 def digests(rows: DataFrame, groups: Sequence[Column | str] = ()) -> DataFrame:

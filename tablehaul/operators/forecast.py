@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.functions.rows import quoted
-from tablehaul.sources.scratch import measured
+from tablehaul.storage.scratch import measured
 
 
 def linear_forecast(monthly: DataFrame, group: Sequence[str], history: int = 24, horizon: int = 3) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.operators.skew import lookup
-from tablehaul.sources.runs import SUCCESS_MARKER
-from tablehaul.sources.scratch import measured
+from tablehaul.storage.folders import SUCCESS_MARKER
+from tablehaul.storage.scratch import measured
 
 # A run folder is <id>_<epoch milliseconds>, and the time has 13 digits.
 _RUN_PATH = r"(?s)\A([^/]+)_([0-9]{13})/(.*)"

@@ -3,13 +3,14 @@
 Every join here is between tables that hold each key once, so no key can be hot in it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 from tablehaul.errors import SchemaError
+from tablehaul.frames import with_schema
 from tablehaul.functions.periods import epoch_micros
 from tablehaul.functions.rows import comparable, is_comparable, other_columns, quote, quoted, row_hash
 
@@ -26,7 +27,7 @@ def conform(rows: DataFrame, target: StructType, key: Sequence[str]) -> DataFram
         raise SchemaError(f"the target has no columns {unknown}")
     if lacking := [name for name in key if name not in rows.columns]:
         raise SchemaError(f"the export lacks the key columns {lacking}")
-    return rows.to(StructType([field for field in target if field.name in rows.columns]).toNullable())
+    return with_schema(rows, StructType([field for field in target if field.name in rows.columns]))
 
 
 def winners(
@@ -38,14 +39,25 @@ def winners(
     of the input never matters. ``totals`` adds aggregates over all rows of the key. This is an
     aggregate and not a window: every task reduces a hot key to one row before the shuffle.
     """
-    totals = totals or {}
     values = other_columns(rows, key)
     row = F.struct(*quoted(values)).alias("row")
     age = [part for name in newest_by for part in _greatest_first(name, rows.schema[name].dataType)]
     if is_comparable(rows.schema):
-        best = F.min(F.struct(*age, row))["row"]
-    else:
-        best = F.min_by(row, F.struct(*age, row_hash(rows, values)))
+        return _one_per_key(rows, key, F.min(F.struct(*age, row))["row"], totals)
+    return _one_per_key(rows, key, F.min_by(row, F.struct(*age, row_hash(rows, values))), totals)
+
+
+def last_versions(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Like ``winners``, but cheaper, for rows of which no two different ones share the key and the ``order``."""
+    row = F.struct(*quoted(other_columns(rows, key)))
+    return _one_per_key(rows, key, F.max_by(row, F.struct(*quoted(order))), totals)
+
+
+def _one_per_key(rows: DataFrame, key: Sequence[str], best: Column, totals: Mapping[str, Column] | None) -> DataFrame:
+    """Aggregate by key and unpack ``best``, a struct of the other columns, so the table keeps its column order."""
+    totals = totals or {}
     grouped = rows.groupBy(quoted(key)).agg(best.alias("_best"), *(total.alias(name) for name, total in totals.items()))
     return grouped.select(*(quote(name) if name in key else f"_best.{quote(name)}" for name in rows.columns), *totals)
 
@@ -61,14 +73,23 @@ def _greatest_first(name: str, data_type: DataType) -> list[Column]:
     return [F.expr(f"{quote(name)} IS NULL"), F.expr(f"~{number}")]
 
 
-def fill_from_target(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+def absent_columns(rows: DataFrame) -> list[str]:
+    """The columns that the ``ABSENT`` list of any row names, if the rows have such a list."""
+    if ABSENT not in rows.columns:
+        return []
+    return sorted(name for (name,) in rows.select(F.explode(ABSENT)).distinct().collect())
+
+
+def fill_from_target(
+    rows: DataFrame, target: DataFrame, key: Sequence[str], partly_absent: Collection[str] = ()
+) -> DataFrame:
     """Complete partial rows with the target's values, or with null for new keys.
 
-    A column is filled if ``rows`` lacks it, or in those rows whose optional ``ABSENT`` list names it.
-    A null that was staged is a value and stays.
+    A column that ``rows`` lacks is filled throughout. One that is ``partly_absent`` is filled in the
+    rows whose ``ABSENT`` list names it. A null that was staged is a value and stays. Only the columns
+    to be filled are read from the target.
     """
-    by_row = ABSENT in rows.columns
-    needed = other_columns(target, key if by_row else rows.columns)
+    needed = [name for name in other_columns(target, key) if name in partly_absent or name not in rows.columns]
     if not needed:
         return rows.select(quoted(target.columns))
     stored = target.select(*quoted(key), F.struct(*quoted(needed)).alias("_stored"))

@@ -1,40 +1,65 @@
 """Measuring a table before it is moved: its columns, its store partitions and its keys."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DecimalType, StringType, StructField, TimestampNTZType, TimestampType
-
-from tablehaul.frames import report_rows
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    DecimalType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from tablehaul.frames import report_rows, union_all
 from tablehaul.functions.periods import epoch_micros
 from tablehaul.functions.rows import comparable, has_null, other_columns, quote, quoted, row_image
 from tablehaul.operators.ranking import rank_by_size
-from tablehaul.sources.scratch import materialize
+from tablehaul.storage.scratch import materialize
 
 # A double keeps 15 significant decimal digits.
 _DOUBLE_DIGITS = 15
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """One row per column: ``row_count``, ``null_count`` and the exact ``distinct_count``, from one scan.
+    """One row per column: ``row_count``, ``null_count`` and the exact ``distinct_count``.
 
     Text columns also get ``empty_count`` and ``max_bytes``, the UTF-8 length of the longest value.
+
+    Several distinct counts in one aggregate would copy each row once per column, at the table's full
+    width. Here the columns of one type are stacked into a single one, and each is read just once.
     """
+    by_type = defaultdict(list)
+    for field in rows.schema:
+        by_type[field.dataType].append(field.name)
+    return union_all([_profile_alike(rows, names, data_type) for data_type, names in by_type.items()])
+
 
-    def profile(field: StructField) -> Column:
-        name, is_text = quote(field.name), isinstance(field.dataType, StringType)
-        empty, longest = (f"count_if({name} = '')", f"max(octet_length({name}))") if is_text else ("NULL", "NULL")
+def _profile_alike(rows: DataFrame, names: Sequence[str], data_type: DataType) -> DataFrame:
+    cells = F.array(*(comparable(F.col(name), data_type) for name in quoted(names)))
+    values = rows.select(F.posexplode(cells).alias("place", "value")).groupBy("place", "value").count()
+
+    def profile(place: int, name: str) -> Column:
+        def rows_where(test: str) -> str:
+            return f"coalesce(sum(count) FILTER (WHERE place = {place} AND {test}), 0)"
+
+        empty = longest = "NULL"
+        if isinstance(data_type, StringType):
+            empty, longest = rows_where("value = ''"), f"max(octet_length(value)) FILTER (WHERE place = {place})"
         return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count({name}) AS null_count"),
-            F.count_distinct(comparable(F.col(name), field.dataType)).alias("distinct_count"),
+            F.lit(name).alias("column_name"),
+            F.expr(f"{rows_where('true')} AS row_count"),
+            F.expr(f"{rows_where('value IS NULL')} AS null_count"),
+            F.expr(f"count(value) FILTER (WHERE place = {place}) AS distinct_count"),
             F.expr(f"bigint({empty}) AS empty_count"),
             F.expr(f"bigint({longest}) AS max_bytes"),
         )
 
-    return report_rows(rows, [profile(field) for field in rows.schema])
+    return report_rows(values, [profile(place, name) for place, name in enumerate(names)])
 
 
 def partition_sizes(rows: DataFrame, partition_key: Sequence[str], row_bytes: Column, distinct: str) -> DataFrame:

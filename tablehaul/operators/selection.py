@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tablehaul.errors import SchemaError
-from tablehaul.frames import input_bytes, report_rows
+from tablehaul.frames import report_rows
 from tablehaul.functions.rows import quoted
+from tablehaul.input_size import input_bytes
 
 
 def condition(filter_text: str | None) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.functions.rows import has_null, quote, quoted
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
 
 # 2**14 registers give a standard error of 0.8 percent.
 _HLL_LOG_REGISTERS = 14

@@ -6,15 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.frames import fits_broadcast
 from tablehaul.functions.rows import quoted
+from tablehaul.input_size import fits_broadcast
 
 _SAMPLE_SHARE = 0.02
 _HOT_KEYS = 100
 _SALTS_PER_TASK = 2
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. ``how`` is left, inner, left_semi or left_anti.
 
     A table that is read from less than the session's broadcast limit is broadcast. Otherwise the join
@@ -26,8 +28,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequ
         return rows.join(F.broadcast(table), list(on), how)
 
     key_hash = f"xxhash64({', '.join(quoted(on))})"
-    cases = " ".join(f"WHEN {value}L THEN {count}" for value, count in _parts_of_hot_keys(rows, key_hash).items())
-    parts = f"CASE {key_hash} {cases} ELSE 1 END" if cases else "1"
+    if not (hot_keys := _parts_of_hot_keys(rows, key_hash)):
+        return rows.join(table, list(on), how)
+    cases = " ".join(f"WHEN {value}L THEN {count}" for value, count in hot_keys.items())
+    parts = f"CASE {key_hash} {cases} ELSE 1 END"
     salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({', '.join(quoted(spread_by))}), {parts}))"))
     copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {parts} - 1))"))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

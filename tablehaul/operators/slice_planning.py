@@ -9,7 +9,7 @@ from tablehaul.frames import small_table
 from tablehaul.functions.periods import utc_date
 from tablehaul.functions.rows import quote
 from tablehaul.operators.selection import condition
-from tablehaul.sources.scratch import materialize
+from tablehaul.storage.scratch import materialize
 
 _RANGES_SCHEMA = "first int, last int, depth int, row_count bigint"
 

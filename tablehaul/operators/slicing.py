@@ -15,7 +15,11 @@ from tablehaul.errors import TransferError
 from tablehaul.functions.periods import UNDATED, period_name
 from tablehaul.functions.rows import quote, quoted
 
-_PERIOD_NAMES = {"year": r"[+-]?\d{4,}", "month": r"[+-]?\d{4,}-\d\d", "day": r"[+-]?\d{4,}-\d\d-\d\d"}
+_YEAR = r"(?:[0-9]{4}|\+[1-9][0-9]{4,}|-[0-9]{4,})"
+_PERIOD_NAMES = {"year": _YEAR, "month": _YEAR + "-[0-9]{2}", "day": _YEAR + "-[0-9]{2}-[0-9]{2}"}
+
+# Beyond this, testing a row against every slice's range costs more than skipping the other slices saves.
+_MOST_PUSHED_CONDITIONS = 100
 
 
 class Slicing(Protocol):
@@ -30,7 +34,10 @@ class Slicing(Protocol):
 
 def in_slices(slicing: Slicing, names: Collection[str]) -> Column:
     """True for the rows of the named slices."""
-    return F.expr(" OR ".join(f"({slicing.condition(name)})" for name in names) or "false")
+    conditions = [f"({slicing.condition(name)})" for name in names]
+    if len(conditions) > _MOST_PUSHED_CONDITIONS:
+        return slicing.name_of_row().isin(list(names))
+    return F.expr(" OR ".join(conditions) or "false")
 
 
 @dataclass(frozen=True)
@@ -67,7 +74,8 @@ class RangeSlices:
         return [str(number) for number in range(1, len(self.limits) + 3)]
 
     def name_of_row(self) -> Column:
-        return F.expr("CASE {} END".format(" ".join(f"WHEN {self.condition(name)} THEN '{name}'" for name in self.names)))
+        cases = " ".join(f"WHEN {self.condition(name)} THEN '{name}'" for name in self.names)
+        return F.expr(f"CASE {cases} END")
 
     def condition(self, name: str) -> str:
         if name not in self.names:

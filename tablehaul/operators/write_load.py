@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from tablehaul.frames import report_rows
 from tablehaul.functions.rows import quoted
-from tablehaul.sources.pacing import WriteTuning
 
 
-def batch_needs(rows: DataFrame, partition_key: Sequence[str], row_bytes: Column, tunings: Sequence[WriteTuning]) -> DataFrame:
-    """For each tuning, the fewest batches that an import needs if batches never mix store partitions.
+def batch_needs(
+    rows: DataFrame, partition_key: Sequence[str], row_bytes: Column, limits: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """For each limit of rows and bytes per batch, the fewest batches needed if none mixes store partitions.
 
     Returns ``batch_rows``, ``batch_bytes``, ``oversize_rows`` (each a batch by itself), ``byte_bound_partitions``
-    (where the byte limit needs more batches than the row limit) and ``min_batches``. One scan rates all tunings.
+    (where the byte limit needs more batches than the row limit) and ``min_batches``. One scan rates all limits.
     """
     needs, lines = [], []
-    for place, tuning in enumerate(tunings):
-        most_rows, most_bytes = tuning.batch_rows, tuning.batch_bytes
+    for place, (most_rows, most_bytes) in enumerate(limits):
         needs += [
             f"count_if(_bytes > {most_bytes}) AS oversize_{place}",
             f"(count_if(_bytes <= {most_bytes}) + {most_rows - 1}) DIV {most_rows} AS by_rows_{place}",

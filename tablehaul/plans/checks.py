@@ -1,43 +1,42 @@
-"""Checking a whole job: before the export, after the export and after the import. Nothing is changed."""
+"""Checking a whole job: before the export, after the export and after the import. No table is changed."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.errors import SchemaError
-from tablehaul.frames import small_table
+from tablehaul.frames import labelled, small_table, union_all
 from tablehaul.operators.digests import compare_digests, digests
 from tablehaul.operators.merge import conform, pair_rows
+from tablehaul.operators.reconcile import row_differences
 from tablehaul.operators.selection import dry_run
 from tablehaul.plans.context import JobContext
 from tablehaul.plans.exporting import chosen_rows
 from tablehaul.plans.importing import TableImport, staged_runs
-from tablehaul.plans.spec import JobSpec
-
-
-def _context(spark: SparkSession, job: JobSpec) -> JobContext:
-    context = JobContext(spark, job)
-    context.register_views()
-    return context
+from tablehaul.plans.spec import JobSpec, TableSpec
 
 
 def check_selection(spark: SparkSession, job: JobSpec) -> DataFrame:
     """For each listed table, count the ``selected_rows``, or give the ``reason`` why its filter is not ``ok``."""
-    context, report = _context(spark, job), []
-    for number, spec in enumerate(job.tables, 1):
-        verdict = dry_run(chosen_rows(context, spec) if spec.query else context.view(spec), [spec.filter]).first()
-        report.append((number, spec.table, verdict.selected_rows, verdict.reason, verdict.reason is None))
-    return small_table(spark, report, "spec_no int, table_name string, selected_rows bigint, reason string, ok boolean")
+
+    def check(context: JobContext, spec: TableSpec) -> DataFrame:
+        verdict = dry_run(chosen_rows(context, spec) if spec.query else context.view(spec), [spec.filter])
+        return verdict.selectExpr("selected_rows", "reason", "reason IS NULL AS ok")
+
+    return _check_each_table(spark, job, check)
 
 
 def check_exports(spark: SparkSession, job: JobSpec) -> DataFrame:
     """For each listed table, compare the digest of its latest export with that of the rows it selects now."""
-    context, report = _context(spark, job), []
-    for number, spec in enumerate(job.tables, 1):
+
+    def check(context: JobContext, spec: TableSpec) -> DataFrame:
         rows, runs = chosen_rows(context, spec), staged_runs(context, spec)
-        verdict = compare_digests(digests(rows), digests(runs[-1].read() if runs else rows.limit(0))).first()
-        report.append((number, spec.table, job.files.name, verdict.source_rows, verdict.target_rows, verdict.in_sync))
-    columns = "spec_no int, table_name string, file_format string, source_rows bigint, staged_rows bigint, ok boolean"
-    return small_table(spark, report, columns)
+        verdict = compare_digests(digests(rows), digests(runs[-1].read() if runs else rows.limit(0)))
+        counts = verdict.selectExpr("source_rows", "target_rows AS staged_rows", "in_sync AS ok")
+        return labelled(counts, file_format=job.files.name)
+
+    return _check_each_table(spark, job, check)
 
 
 def check_arrival(spark: SparkSession, job: JobSpec) -> DataFrame:
@@ -46,17 +45,44 @@ def check_arrival(spark: SparkSession, job: JobSpec) -> DataFrame:
     Returns the kinds of store, the write ``consistency``, ``source_rows``, ``missing_rows``,
     ``differing_rows`` and ``ok``. Rows that only the target has are no fault of a move.
     """
-    context, report = _context(spark, job), []
-    for number, spec in enumerate(job.tables, 1):
-        table = TableImport(context, spec)
-        if not table.key:
-            raise SchemaError(f"{spec.name} cannot be checked without a key")
-        rows = conform(chosen_rows(context, spec), table.schema, table.key)
-        counts = pair_rows(rows, table.target.read(), table.key, "left").selectExpr(
-            "count(*)", "count_if(_target IS NULL)", "count_if(_target IS NOT NULL AND NOT _same)"
+
+    def check(context: JobContext, spec: TableSpec) -> DataFrame:
+        counts = pair_rows(*_both_sides(context, spec), "left").selectExpr(
+            "count(*) AS source_rows",
+            "count_if(_target IS NULL) AS missing_rows",
+            "count_if(_target IS NOT NULL AND NOT _same) AS differing_rows",
+        )
+        verdict = counts.withColumn("ok", F.expr("missing_rows + differing_rows = 0"))
+        return labelled(
+            verdict, source_store=job.source.format, target_store=job.target.format, consistency=spec.tuning.consistency
         )
-        stores = (job.source.format, job.target.format)
-        report.append((number, spec.table, *stores, spec.tuning.consistency, *counts.first()))
-    columns = """spec_no int, table_name string, source_store string, target_store string, consistency string,
-        source_rows bigint, missing_rows bigint, differing_rows bigint"""
-    return small_table(spark, report, columns).withColumn("ok", F.expr("missing_rows + differing_rows = 0"))
+
+    return _check_each_table(spark, job, check)
+
+
+def write_differences(spark: SparkSession, job: JobSpec, spec: TableSpec) -> str:
+    """Store every key on which a table's selected rows and its target disagree, and return the folder."""
+    context = JobContext(spark, job)
+    context.register_views(before=spec)
+    folder = context.new_work_folder(spec, "differences")
+    row_differences(*_both_sides(context, spec)).write.parquet(folder.uri)
+    return folder.uri
+
+
+def _both_sides(context: JobContext, spec: TableSpec) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The selected rows in the target's types, the target's rows, and the key that pairs them."""
+    table = TableImport(context, spec)
+    if not table.key:
+        raise SchemaError(f"{spec.name} cannot be checked without a key")
+    return conform(chosen_rows(context, spec), table.schema, table.key), table.target.read(), table.key
+
+
+def _check_each_table(
+    spark: SparkSession, job: JobSpec, check: Callable[[JobContext, TableSpec], DataFrame]
+) -> DataFrame:
+    """Run a check that gives one row on all listed tables in one query, and keep the verdicts as they are now."""
+    context = JobContext(spark, job)
+    context.register_views()
+    checks = [labelled(check(context, spec), spec_no=n, table_name=spec.table) for n, spec in enumerate(job.tables, 1)]
+    verdicts = union_all(checks)
+    return small_table(spark, verdicts.collect(), verdicts.schema)

@@ -9,7 +9,7 @@ from tablehaul.functions.rows import has_null, other_columns, quoted
 from tablehaul.operators.merge import winners
 from tablehaul.sources.exports import Export
 from tablehaul.sources.formats import FileFormat
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
 
 
 def compact_runs(staged: DataFrame, key: Sequence[str], merged: Folder, null_keys: Folder) -> Export:

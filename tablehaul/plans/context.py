@@ -13,9 +13,9 @@ from tablehaul.plans.spec import JobSpec, TableSpec, ViewSpec
 from tablehaul.session import job_session
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.sources.pacing import WriteTuning
-from tablehaul.sources.storage import Folder, Journal, unique_name
 from tablehaul.sources.stores import KEYED_PARQUET, Store
 from tablehaul.sources.tables import Table
+from tablehaul.storage.folders import Folder, Journal, unique_name
 
 logger = logging.getLogger(__name__)
 
@@ -82,6 +82,7 @@ class JobContext:
         self.spark = job_session(spark, job.session_settings)
         self.staging = Folder(self.spark, job.staging_root)
         self.work = (Folder(self.spark, job.work_root) if job.work_root else self.staging / "_jobs") / job.name
+        self._views: set[str] = set()
 
     def source(self, spec: TableSpec | ViewSpec) -> Table:
         return self._table(self.job.source, "source", spec)
@@ -105,14 +106,17 @@ class JobContext:
         return spec.tuning if self.job.target.throttled else None
 
     def view(self, spec: TableSpec | ViewSpec) -> DataFrame:
-        """Make the whole table available under its view name, and return it."""
-        table = self.target(spec) if isinstance(spec, ViewSpec) and spec.in_target else self.source(spec)
-        table.read().createOrReplaceTempView(quote(spec.view))
+        """Make the whole table available under its view name, unless it is already, and return it."""
+        if spec.view not in self._views:
+            table = self.target(spec) if isinstance(spec, ViewSpec) and spec.in_target else self.source(spec)
+            table.read().createOrReplaceTempView(quote(spec.view))
+            self._views.add(spec.view)
         return self.spark.table(quote(spec.view))
 
-    def register_views(self) -> None:
-        """Make the tables available that the job lists only as views."""
-        for view in self.job.views:
+    def register_views(self, before: TableSpec | None = None) -> None:
+        """Make the tables available that the job lists only as views, and those that it lists ``before`` one."""
+        earlier = self.job.tables[: self.job.tables.index(before)] if before else ()
+        for view in (*self.job.views, *earlier):
             self.view(view)
 
     def progress(self, phase: str, resume: bool) -> Progress:

@@ -1,7 +1,7 @@
 """The export job: every listed table goes from the source to a staged folder.
 
-Unless a filter joins views or the table is sliced, an export is a scan, a filter and a write,
-with no shuffle.
+Unless a filter joins views or several slices are written at once, an export is a scan, a filter and
+a write, with no shuffle.
 """
 
 import time
@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablehaul.errors import TransferError
 from tablehaul.operators.selection import run_statement, select_rows
@@ -17,7 +18,7 @@ from tablehaul.plans.context import DONE, SKIPPED, JobContext, Progress, TableRe
 from tablehaul.plans.spec import JobSpec, TableSpec
 from tablehaul.sources.exports import SLICE, Export
 from tablehaul.sources.runs import run_folder, shared_folder
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
 
 
 def now_ms() -> int:
@@ -58,10 +59,12 @@ def chosen_rows(context: JobContext, spec: TableSpec) -> DataFrame:
     return run_statement(context.spark, spec.query) if spec.query else select_rows(source, spec.filter, spec.columns)
 
 
-def stage_whole(context: JobContext, spec: TableSpec, rows: DataFrame, export: Export) -> None:
-    """Make the rows the whole of an export."""
+def stage_whole(
+    context: JobContext, spec: TableSpec, rows: DataFrame, export: Export, annotations: Sequence[str] = ()
+) -> None:
+    """Make the rows the whole of an export. ``annotations`` are columns that an import leaves out."""
     write = export.replace if context.job.shared_storage else export.create
-    write(rows, context.job.files, _source_key(spec, rows))
+    write(rows, context.job.files, _source_key(spec, rows), annotations)
 
 
 def _source_key(spec: TableSpec, rows: DataFrame) -> Sequence[str]:
@@ -135,15 +138,22 @@ class TableExport:
     def _write(
         self, export: Export, names: Sequence[str] | None, replacing: Sequence[str] | None, complete: bool = False
     ) -> None:
-        slicing, columns = self._spec.slicing, self._spec.columns
-        rows = self.rows if names is None else self.rows.where(in_slices(slicing, names))
-        rows = select_rows(rows.withColumn(SLICE, slicing.name_of_row()), columns=columns and (*columns, SLICE))
+        rows = self._sliced_rows(names)
         export.write_slices(
             rows,
             self._context.job.files,
-            slicing=repr(slicing),
+            slicing=repr(self._spec.slicing),
             replacing=replacing,
             complete=complete,
             attempt=self._progress.attempt,
             source_key=_source_key(self._spec, rows),
         )
+
+    def _sliced_rows(self, names: Sequence[str] | None) -> DataFrame:
+        """The exported columns and the ``SLICE`` of the rows in the named slices, or in all."""
+        slicing, columns = self._spec.slicing, self._spec.columns and (*self._spec.columns, SLICE)
+        rows = self.rows if names is None else self.rows.where(in_slices(slicing, names))
+        if names is not None and len(names) == 1:
+            return select_rows(rows.withColumn(SLICE, F.lit(names[0])), columns=columns)
+        # Rebalancing gives every slice full-sized files, and still spreads a huge slice over many tasks.
+        return select_rows(rows.withColumn(SLICE, slicing.name_of_row()), columns=columns).hint("rebalance", SLICE)

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from tablehaul.plans.context import JobContext
-from tablehaul.plans.spec import JobSpec
+from tablehaul.plans.spec import JobSpec, TableSpec
+from tablehaul.session import side_by_side
 from tablehaul.sources.exports import Export
 from tablehaul.sources.runs import shared_folder
 from tablehaul.sources.stores import KEYED_PARQUET
@@ -11,17 +12,19 @@ from tablehaul.sources.stores import KEYED_PARQUET
 
 def create_targets(spark: SparkSession, job: JobSpec) -> list[str]:
     """Create the job's missing keyed-parquet targets, empty and with the source's columns; return their folders."""
-    context, created = JobContext(spark, job), []
-    for spec in job.tables:
-        if not (target := context.keyed_target(spec)).exists():
-            created.append(target.create(context.source(spec).read().schema, spec.key or spec.source_key).folder.uri)
-    return created
+    context = JobContext(spark, job)
+
+    def create(spec: TableSpec) -> str:
+        return context.keyed_target(spec).create(context.source(spec).schema, spec.key or spec.source_key).folder.uri
+
+    missing = [spec for spec in _each_table_once(job) if not context.keyed_target(spec).exists()]
+    return side_by_side(context.spark, create, missing)
 
 
 def compact_targets(spark: SparkSession, job: JobSpec) -> list[str]:
     """Fold the loads of the job's keyed-parquet targets into plain Parquet; return the folders that hold it."""
     context = JobContext(spark, job)
-    return [context.keyed_target(spec).compact().uri for spec in {spec.name: spec for spec in job.tables}.values()]
+    return [context.keyed_target(spec).compact().uri for spec in _each_table_once(job)]
 
 
 def superseded_paths(spark: SparkSession, job: JobSpec) -> list[str]:
@@ -30,9 +33,14 @@ def superseded_paths(spark: SparkSession, job: JobSpec) -> list[str]:
     The library deletes nothing. While no job is running, the owner of the storage may remove these.
     """
     context, paths = JobContext(spark, job), []
-    for spec in job.tables:
+    for spec in _each_table_once(job):
         if job.shared_storage:
             paths += Export(shared_folder(context.staging, spec.keyspace, spec.table)).superseded()
         if job.target and job.target.format == KEYED_PARQUET and (target := context.keyed_target(spec)).exists():
             paths += target.superseded()
-    return sorted(set(paths))
+    return sorted(paths)
+
+
+def _each_table_once(job: JobSpec) -> list[TableSpec]:
+    """On a volume, a job may list a table several times, with different filters."""
+    return list({spec.name: spec for spec in job.tables}.values())

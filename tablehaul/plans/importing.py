@@ -10,26 +10,36 @@ from itertools import dropwhile, filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tablehaul.errors import SchemaError, StorageError
 from tablehaul.frames import union_all
 from tablehaul.functions.rows import has_null
 from tablehaul.operators.csv_records import check_records
-from tablehaul.operators.merge import ABSENT, OUTDATED, conform, fill_from_target, flag_outdated, undo_log, winners
+from tablehaul.operators.merge import (
+    ABSENT,
+    OUTDATED,
+    absent_columns,
+    conform,
+    fill_from_target,
+    flag_outdated,
+    undo_log,
+    winners,
+)
 from tablehaul.plans.context import DONE, SKIPPED, JobContext, Progress, TableResult
 from tablehaul.plans.spec import JobSpec, TableSpec
-from tablehaul.sources.exports import Export
 from tablehaul.sources.formats import CSV
+from tablehaul.sources.pacing import Rescan
 from tablehaul.sources.raw_csv import read_records
-from tablehaul.sources.runs import StagedRun, finished_run, local_runs, shared_folder
-from tablehaul.sources.scratch import materialize, set_aside
-from tablehaul.sources.storage import Folder
+from tablehaul.sources.runs import StagedRun, finished_run, local_runs, scan_runs, shared_folder
+from tablehaul.storage.folders import Folder
+from tablehaul.storage.scratch import materialize, set_aside
 
 # Subfolders of a load's work folder.
 NULL_KEYS, CSV_RECORDS, CANDIDATES, UNDO_LOG = "null_keys", "csv_records", "candidates", "undo_log"
 
 # Of a key's staged rows, the last one by run, CSV file and record wins.
-_RUN, _FILE, _RECORD = _STAGING_ORDER = "_run_ms", "_csv_id", "_record_no"
+RUN_TIME, _FILE, _RECORD = _STAGING_ORDER = "_run_ms", "_csv_id", "_record_no"
 
 
 def import_tables(
@@ -63,7 +73,7 @@ class TableImport:
         self._spec = spec
         self._slices = None if slices is None else sorted(slices)
         self.target = context.target(spec)
-        self.schema = self.target.read().schema
+        self.schema = self.target.schema
         self.key = self._target_key()
 
     def _target_key(self) -> list[str]:
@@ -93,8 +103,8 @@ class TableImport:
         return [[run] for run in runs] if one_by_one or not runs else [runs]
 
     def _step(self, run: StagedRun) -> str:
-        """Name a run for the job's progress. The tuning is no part of it and may be lowered between attempts."""
-        return Progress.step(self._spec, run.folder.name, run.state and Export(run.folder).version(), self._slices)
+        """Name a run by the files that are read. The tuning is no part of it and may be lowered between attempts."""
+        return Progress.step(self._spec, run.folder.name, self._slices, run.state and run.state.writes(self._slices))
 
     def load_and_record(self, runs: Sequence[StagedRun], progress: Progress) -> Folder:
         """Load the runs, and only then record that they are loaded."""
@@ -110,43 +120,60 @@ class TableImport:
             judged = flag_outdated(rows, self.target.read(), self.key, spec.keep_newer_by)
             rows = set_aside(judged, F.col(OUTDATED), work / CANDIDATES).drop(OUTDATED)
         if spec.undo_log:
-            rows = materialize(rows)
+            rows = rows if spec.keep_newer_by or self._is_ready(runs) else materialize(rows)
             undo_log(rows, self.target.read(), self.key).write.parquet((work / UNDO_LOG).uri)
-        self.target.write(rows, self._context.tuning(spec), label=work.name)
+        self.target.write(rows, self._context.tuning(spec), work.name, self._rescan(runs))
         return work
 
     def candidates(self, runs: Sequence[StagedRun], work: Folder) -> DataFrame:
         """The rows of the runs that are to be written, one per key. What cannot be loaded goes to ``work``."""
-        state = runs[0].state
-        if len(runs) == 1 and state is not None and self.key and set(state.source_key) == set(self.key):
+        if self._is_ready(runs):
             return conform(runs[0].read(self._slices), self.schema, self.key)
 
         raw = [run for run in runs if self._is_raw_csv(run)]
-        typed = [run for run in runs if run not in raw]
+        typed = [run for run in runs if not self._is_raw_csv(run)]
         parts = [self._csv_rows(raw, work)] if raw else []
         if typed:
             parts.append(self._typed_rows(typed, work, beside=self.schema.names if raw else ()))
-        rows = union_all(parts)
+        staged = union_all(parts)
         if not self.key:
-            return rows.drop(ABSENT, *_STAGING_ORDER)
-        order = [name for name in _STAGING_ORDER if name in rows.columns]
-        rows = winners(rows, self.key, newest_by=[*self._spec.newest_by, *order]).drop(*order)
-        return fill_from_target(rows, self.target.read(), self.key) if ABSENT in rows.columns else rows
+            if self.target.upserts and (partly_absent := absent_columns(staged)):
+                raise SchemaError(f"{self._spec.name} needs a key, or files without {partly_absent} would blank them")
+            return staged.drop(ABSENT, *_STAGING_ORDER)
+
+        order = [name for name in _STAGING_ORDER if name in staged.columns]
+        rows = winners(staged, self.key, newest_by=[*self._spec.newest_by, *order]).drop(*order)
+        if partly_absent := absent_columns(staged):
+            return fill_from_target(rows, self.target.read(), self.key, partly_absent)
+        return rows.drop(ABSENT)
+
+    def _is_ready(self, runs: Sequence[StagedRun]) -> bool:
+        """Tell whether this is one run that can be written as it is: typed, and with no key to check."""
+        run, *others = runs
+        if others or self._is_raw_csv(run):
+            return False
+        return not self.key or (run.state is not None and set(run.state.source_key) == set(self.key))
+
+    def _rescan(self, runs: Sequence[StagedRun]) -> Rescan | None:
+        """Let a throttled write take a ready run file by file, so that it needs no copy of the rows."""
+        if self._spec.keep_newer_by or not self._is_ready(runs):
+            return None
+        return lambda files: conform(runs[0].read_files(files), self.schema, self.key)
 
     def _is_raw_csv(self, run: StagedRun) -> bool:
-        return run.state is None and (self._context.job.files.name == CSV or run.folder.has_files("*.csv"))
+        return run.state is None and (self._context.job.files.name == CSV or run.folder.count("*.csv") > 0)
 
     def _typed_rows(self, runs: Sequence[StagedRun], work: Folder, beside: Sequence[str]) -> DataFrame:
         """Rows of runs that have a schema. Each lists the columns it lacks of the other runs' and ``beside``."""
-        frames = [conform(run.read(self._slices), self.schema, self.key) for run in runs]
-        staged_columns = set(beside).union(*(frame.columns for frame in frames))
-        marked = []
-        for run, frame in zip(runs, frames, strict=True):
-            marks = {_RUN: F.lit(run.run_ms).cast("long")}
-            if lacking := sorted(staged_columns.difference(frame.columns)):
-                marks[ABSENT] = F.lit(lacking)
-            marked.append(frame.withColumns(marks))
-        rows = union_all(marked)
+        schema = StructType([*self.schema, StructField(RUN_TIME, LongType())])
+        scans = [conform(scan, schema, self.key) for scan in scan_runs(runs, RUN_TIME, self._slices)]
+        staged_columns = set(beside).union(*(scan.columns for scan in scans))
+
+        def with_absent(scan: DataFrame) -> DataFrame:
+            lacking = sorted(staged_columns.difference(scan.columns))
+            return scan.withColumn(ABSENT, F.lit(lacking)) if lacking else scan
+
+        rows = union_all([with_absent(scan) for scan in scans])
         if not self.key:
             return rows
         rows.where(has_null(self.key)).write.parquet((work / NULL_KEYS).uri)
@@ -160,5 +187,5 @@ class TableImport:
         checked = checked.withColumn("record_text", F.expr("if(reason IS NULL, NULL, record_text)"))
         accepted = set_aside(checked, F.expr("reason IS NOT NULL"), work / CSV_RECORDS)
         return accepted.selectExpr(
-            "`row`.*", f"absent AS {ABSENT}", f"run_ms AS {_RUN}", f"csv_id AS {_FILE}", f"record_no AS {_RECORD}"
+            "`row`.*", f"absent AS {ABSENT}", f"run_ms AS {RUN_TIME}", f"csv_id AS {_FILE}", f"record_no AS {_RECORD}"
         )

@@ -1,56 +1,72 @@
 """Moves that are made of an export and an import: whole, in slices, catching up, syncing and undoing."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from tablehaul.errors import TransferError
-from tablehaul.operators.catch_up import latest_marks, rows_after_marks
+from tablehaul.functions.rows import quoted
+from tablehaul.operators.catch_up import MARK, latest_marks, rows_after_marks
 from tablehaul.operators.digests import differing_partitions, same_rows
 from tablehaul.operators.merge import change_set, conform
 from tablehaul.plans.context import JobContext, TableResult
-from tablehaul.plans.exporting import chosen_rows, export_tables, open_export, stage_whole
-from tablehaul.plans.importing import UNDO_LOG, TableImport, import_tables
+from tablehaul.plans.exporting import TableExport, chosen_rows, open_export, stage_whole
+from tablehaul.plans.importing import UNDO_LOG, TableImport
 from tablehaul.plans.spec import JobSpec, TableSpec
 from tablehaul.sources.exports import Export
 from tablehaul.sources.runs import finished_run
-from tablehaul.sources.scratch import materialize
+from tablehaul.storage.scratch import measured
 
 
-def migrate(spark: SparkSession, job: JobSpec, resume: bool = False, slices: Sequence[str] | None = None) -> list[TableResult]:
+def migrate(
+    spark: SparkSession, job: JobSpec, resume: bool = False, slices: Sequence[str] | None = None
+) -> list[TableResult]:
     """Export the job's tables and then import them. Returns the results of the import."""
-    export_tables(spark, job, resume, slices)
-    return import_tables(spark, job, resume, slices)
+    return _Migration(spark, job, resume).move(slices)
 
 
-def migrate_slice_by_slice(spark: SparkSession, job: JobSpec, slices: Sequence[str], resume: bool = False) -> None:
-    """Export and import each slice in turn, so the target fills step by step and a stop loses one slice at most."""
-    for place, name in enumerate(slices):
-        migrate(spark, job, resume=resume or place > 0, slices=[name])
+def migrate_slice_by_slice(
+    spark: SparkSession, job: JobSpec, slices: Sequence[str], resume: bool = False
+) -> list[TableResult]:
+    """Export and import each slice in turn, so the target fills step by step and a stop loses one slice at most.
 
+    Returns the results of all the imports, in order.
+    """
+    migration = _Migration(spark, job, resume)
+    return [result for name in slices for result in migration.move([name])]
+
+
+class _Migration:
+    """One attempt at a job's export and import."""
 
-@dataclass(frozen=True)
-class CatchUp:
-    """Where a catch-up left the rows that it moved, and the marks that chose them."""
+    def __init__(self, spark: SparkSession, job: JobSpec, resume: bool):
+        self._context = JobContext(spark, job)
+        self._context.register_views()
+        self._exported = self._context.progress("export", resume)
+        self._imported = self._context.progress("import", resume)
 
-    export: str
-    marks: str
+    def move(self, slices: Sequence[str] | None) -> list[TableResult]:
+        context = self._context
+        context.run_in_order(lambda spec: TableExport(context, spec, self._exported, slices).run())
+        return context.run_in_order(lambda spec: TableImport(context, spec, slices).run(self._imported))
 
 
-def catch_up(spark: SparkSession, job: JobSpec, spec: TableSpec, partition_key: Sequence[str], time_column: str) -> CatchUp:
-    """Move only the rows that are later than the latest one the target holds in their store partition."""
+def catch_up(spark: SparkSession, job: JobSpec, spec: TableSpec, partition_key: Sequence[str], time_column: str) -> str:
+    """Move only the rows that are later than the latest one the target holds in their store partition.
+
+    Returns the folder of their export, in which each row is annotated with the ``MARK`` that chose it.
+    """
     context = JobContext(spark, job)
+    context.register_views(before=spec)
     table = TableImport(context, spec)
-    marks_folder = context.new_work_folder(spec, "marks")
-    marks = materialize(latest_marks(table.target.read(), partition_key, time_column), marks_folder)
+    marks = measured(latest_marks(table.target.read(), partition_key, time_column))
 
     source = chosen_rows(context, spec)
     new_rows = rows_after_marks(source, marks, partition_key, time_column, spread_by=table.key or [time_column])
     export = open_export(context, spec)
-    stage_whole(context, spec, new_rows, export)
+    stage_whole(context, spec, new_rows.select(*quoted(source.columns), MARK), export, annotations=[MARK])
     table.load([finished_run(export.folder)])
-    return CatchUp(export.folder.uri, marks_folder.uri)
+    return export.folder.uri
 
 
 def sync(spark: SparkSession, job: JobSpec, spec: TableSpec, partition_key: Sequence[str] = ()) -> str:

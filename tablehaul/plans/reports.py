@@ -1,68 +1,91 @@
 """Reports that are measured on what a job really left on storage."""
 
-from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablehaul.frames import labelled, small_table, sums, union_all
 from tablehaul.functions.rows import other_columns, quoted, row_image
-from tablehaul.operators.history import step_effects
-from tablehaul.operators.merge import winners
+from tablehaul.operators.history import EFFECTS, step_effects
+from tablehaul.operators.merge import last_versions
+from tablehaul.plans.context import TableResult
+from tablehaul.plans.spec import JobSpec
+from tablehaul.session import side_by_side
 from tablehaul.sources.exports import SLICE, Export
 from tablehaul.sources.formats import SOURCE_FILE
 from tablehaul.sources.keyed_table import DELETED, LOAD_NO, KeyedTable
-from tablehaul.sources.scratch import materialize
-from tablehaul.sources.storage import unique_name
-
-
-@dataclass(frozen=True)
-class LoadEffect:
-    """What one load did to a keyed table. ``target_rows`` is the table's size right after it."""
-
-    label: str
-    inserted_rows: int
-    changed_rows: int
-    unchanged_rows: int
-    deleted_rows: int
-    surviving_rows: int
-    target_rows: int
-
-    @property
-    def replaced_rows(self) -> int:
-        return self.changed_rows + self.unchanged_rows
-
-    @property
-    def written_rows(self) -> int:
-        return self.inserted_rows + self.replaced_rows
-
-
-def load_history(table: KeyedTable) -> list[LoadEffect]:
-    """The effect of every load since the table was created or compacted, oldest first, in one pass."""
-    versions, key = table.versions(), table.key
-    image = row_image(versions, other_columns(versions, [*key, LOAD_NO, DELETED]))
-    steps = versions.select(
-        F.struct(*quoted(key)).alias("row_key"),
-        F.col(LOAD_NO).alias("step"),
-        F.when(~F.col(DELETED), image).alias("image"),
-        F.lit(1).alias("copies"),
+from tablehaul.storage.folders import Folder, unique_name
+from tablehaul.storage.scratch import materialize
+
+
+def export_report(spark: SparkSession, job: JobSpec, results: Sequence[TableResult]) -> DataFrame:
+    """Per exported table: its ``status``, the ``source_rows``, and the ``staged_rows`` and ``column_count`` on storage.
+
+    The source is counted apart from the export, because counting ahead of a filter would keep the source
+    from applying that filter itself.
+    """
+
+    def report(result: TableResult) -> DataFrame:
+        source = job.source.table(spark, result.spec.keyspace, result.spec.table).read()
+        staged = Export(Folder(spark, result.folders[0])).read()
+        sides = source.selectExpr("false AS is_staged").union(staged.selectExpr("true AS is_staged"))
+        counts = sides.selectExpr("count_if(NOT is_staged) AS source_rows", "count_if(is_staged) AS staged_rows")
+        counts = counts.withColumn("column_count", F.lit(len(staged.columns)))
+        return labelled(counts, spec_no=result.spec_no, table_name=result.spec.table, status=result.status)
+
+    return union_all(side_by_side(spark, report, results))
+
+
+def import_report(spark: SparkSession, job: JobSpec, results: Sequence[TableResult]) -> DataFrame:
+    """Per load of an import into keyed Parquet tables: the table, the write tuning in force and the load's effects."""
+
+    def report(result: TableResult) -> DataFrame:
+        spec, labels = result.spec, [Folder(spark, work).name for work in result.folders]
+        loads = load_history(job.target.table(spark, spec.keyspace, spec.table)).where(F.col("label").isin(labels))
+        return labelled(loads, spec_no=result.spec_no, table_name=spec.table, **asdict(spec.tuning))
+
+    return union_all(side_by_side(spark, report, results))
+
+
+def load_history(table: KeyedTable) -> DataFrame:
+    """One row for every load since the table was created or compacted.
+
+    Returns ``load_no``, ``label``, the counts that ``EFFECTS`` names and ``target_rows``, the table's size right
+    after the load. The last steps run in one task; they see two rows per load.
+    """
+    loads = small_table(table.folder.spark, table.load_labels().items(), "step int, label string")
+    loads = loads.withColumns(dict.fromkeys(EFFECTS, F.lit(0).cast("long")))
+    size = F.sum(F.expr("inserted_rows - deleted_rows")).over(Window.orderBy("load_no"))
+    return (
+        union_all([loads, _load_effects(table)])
+        .repartition(1)
+        .groupBy(F.col("step").alias("load_no"))
+        .agg(F.max("label").alias("label"), *sums(*EFFECTS))
+        .withColumn("target_rows", size)
+        .where("load_no > 0")
     )
-    effects = {row.step: Counter(row.asDict()) for row in step_effects(steps).collect()}
 
-    history, size = [], effects.get(0, Counter())["inserted_rows"]
-    for number, label in table.load_labels().items():
-        counts = effects.get(number, Counter())
-        size += counts["inserted_rows"] - counts["deleted_rows"]
-        kinds = ("inserted_rows", "changed_rows", "unchanged_rows", "deleted_rows", "surviving_rows")
-        history.append(LoadEffect(label, *(counts[kind] for kind in kinds), size))
-    return history
+
+def _load_effects(table: KeyedTable) -> DataFrame:
+    state, versions = table.state(), table.versions()
+    step = F.col(LOAD_NO).alias("step")
+    if state.base is None and len(state.loads) == 1:
+        # The only load of a table that began empty has nothing to be compared with.
+        counts = [F.count("*").alias(name) for name in ("written_rows", "inserted_rows", "surviving_rows")]
+        return versions.where(f"NOT {DELETED}").groupBy(step).agg(*counts)
+    row_key = F.struct(*quoted(state.key)).alias("row_key")
+    image = row_image(versions, other_columns(versions, [*state.key, LOAD_NO, DELETED])).alias("image")
+    return step_effects(versions.select(row_key, step, F.expr(f"NOT {DELETED} AS is_there"), image))
 
 
 def row_origins(table: KeyedTable) -> DataFrame:
     """The current rows with their ``origin``: 'kept' from the start, or 'inserted' or 'replaced' by a load."""
-    latest = winners(table.versions(), table.key, newest_by=[LOAD_NO], totals={"_first_load": F.min(LOAD_NO)})
+    state = table.state()
+    latest = last_versions(table.versions(), state.key, state.order, totals={"_first_load": F.min(LOAD_NO)})
     origin = f"CASE WHEN {LOAD_NO} = 0 THEN 'kept' WHEN _first_load = 0 THEN 'replaced' ELSE 'inserted' END"
-    return latest.where(f"NOT {DELETED}").withColumn("origin", F.expr(origin)).drop(LOAD_NO, DELETED, "_first_load")
+    return latest.where(f"NOT {DELETED}").selectExpr(*quoted(state.schema.names), f"{origin} AS origin")
 
 
 def write_manifest(export: Export) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablehaul.functions.rows import in_sample, raw_bytes
 from tablehaul.sources.formats import FILE_FORMATS, FileFormat
-from tablehaul.sources.scratch import materialize, scratch_folder
+from tablehaul.storage.scratch import materialize, scratch_folder
 
 # Rows up to 4 KiB are the first size class, and each further class is 16 times as large.
 _SMALLEST_CLASS_BYTES = 4096

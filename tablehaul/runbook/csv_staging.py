@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablehaul.operators.csv_records import infer_types, rejected_records
+from tablehaul.operators.csv_records import rejected_records
+from tablehaul.operators.csv_types import infer_types
 from tablehaul.operators.profiling import csv_hazards
 from tablehaul.plans.importing import import_tables
 from tablehaul.plans.migrating import migrate
@@ -16,7 +17,7 @@ from tablehaul.runbook.store import (
     path_map_target,
     read_table,
 )
-from tablehaul.sources.scratch import materialize, scratch_folder
+from tablehaul.storage.scratch import materialize, scratch_folder
 
 SPLIT_RECORDS_SQL = r"""
 SELECT *, CASE WHEN regexp_full_match(record_text || ',', '(?s)(("([^"\\]|\\.)*"|[^",][^,]*|),)*') THEN [

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehaul.frames import row_counts, small_table, union_all
+from tablehaul.frames import labelled, union_all
 from tablehaul.operators.closure import reachable
 from tablehaul.operators.skew import lookup
 from tablehaul.plans.checks import check_exports
 from tablehaul.plans.context import JobContext
 from tablehaul.plans.exporting import chosen_rows, export_tables, open_export, stage_whole
+from tablehaul.plans.reports import export_report
 from tablehaul.runbook.store import IS_RECENT_SQL, open_job, read_table, run_export, with_header_entries
-from tablehaul.sources.exports import Export
-from tablehaul.sources.scratch import scratch_folder
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.scratch import scratch_folder
 
 RECENT_PATHS_SQL = f"SELECT * FROM path_map WHERE {IS_RECENT_SQL}"
 
@@ -51,7 +50,7 @@ def export_local_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the recent entries and then all entries as CSV under one id; each run gets a folder of its own."""
     work = scratch_folder(spark, "local-export")
     exports = [run_export(spark, data_dir, job, work) for job in ("recent_paths_local_csv", "all_paths_local_csv")]
-    return union_all([export.read().select(F.lit(n).alias("export_no"), "*") for n, export in enumerate(exports, 1)])
+    return union_all([labelled(export.read(), export_no=number) for number, export in enumerate(exports, 1)])
 
 
 SELECTION_COUNTS_SQL = f"""
@@ -65,15 +64,8 @@ UNION ALL SELECT 4, 'file_meta', 'done', count(*), count(*), 13 FROM file_meta
 
 def export_listed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export four tables from one job file, each with its own filter, and report what each folder holds."""
-    results = export_tables(spark, open_job(spark, data_dir, "store_selection"))
-    staged = [Export(Folder(spark, result.folders[0])).read() for result in results]
-    source_counts = row_counts([read_table(spark, data_dir, result.spec.table) for result in results])
-    report = [
-        (result.spec_no, result.spec.table, result.status, source_rows, staged_rows, len(rows.columns))
-        for result, rows, source_rows, staged_rows in zip(results, staged, source_counts, row_counts(staged), strict=True)
-    ]
-    columns = "spec_no int, table_name string, status string, source_rows bigint, staged_rows bigint, column_count int"
-    return small_table(spark, report, columns)
+    job = open_job(spark, data_dir, "store_selection")
+    return export_report(spark, job, export_tables(spark, job))
 
 
 INTACT_EXPORTS_SQL = f"""

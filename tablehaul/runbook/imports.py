@@ -1,22 +1,21 @@
 """Imports of staged exports into the target, under each of the rules for rows that are there already."""
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehaul.frames import small_table
 from tablehaul.operators.history import change_preview
 from tablehaul.operators.merge import ACTION
 from tablehaul.plans.exporting import export_tables
+from tablehaul.plans.housekeeping import create_targets
 from tablehaul.plans.importing import CANDIDATES, UNDO_LOG, import_tables
 from tablehaul.plans.migrating import migrate, undo_load
-from tablehaul.plans.reports import load_history, row_origins
+from tablehaul.plans.reports import import_report, row_origins
 from tablehaul.runbook.store import (
     HAS_KEY_SQL,
     KEY_SQL,
     PATH_KEY,
     PATH_SCHEMA,
+    PATH_VALUES,
     VALUES_SQL,
     empty_target,
     gather_runs,
@@ -26,8 +25,8 @@ from tablehaul.runbook.store import (
     with_header_entries,
 )
 from tablehaul.sources.exports import Export
-from tablehaul.sources.scratch import read_set_aside
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
+from tablehaul.storage.scratch import read_set_aside
 
 LATEST_STAGED_SQL = f"""
 SELECT * FROM path_map_staged WHERE {HAS_KEY_SQL}
@@ -91,18 +90,11 @@ FROM counted
 def import_listed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import four tables from one job file, each with its own write tuning, and report what each load did."""
     job = open_job(spark, data_dir, "whole_store")
-    targets = [
-        path_map_target(spark, data_dir, job) if spec.table == "path_map" else empty_target(spark, job, spec)
-        for spec in job.tables
-    ]
-    report = []
-    for result, target in zip(migrate(spark, job), targets, strict=True):
-        (load,) = load_history(target)
-        counts = (load.written_rows, load.inserted_rows, load.replaced_rows, load.target_rows)
-        report.append((result.spec_no, result.spec.table, *astuple(result.spec.tuning), *counts))
-    columns = """spec_no int, table_name string, consistency string, batch_rows int, batch_bytes int,
-        concurrent_writes int, staged_rows bigint, inserted_rows bigint, replaced_rows bigint, target_rows bigint"""
-    return small_table(spark, report, columns)
+    path_map_target(spark, data_dir, job)
+    create_targets(spark, job)
+    tuning = ["consistency", "batch_rows", "batch_bytes", "concurrent_writes"]
+    counts = ["written_rows AS staged_rows", "inserted_rows", "replaced_rows", "target_rows"]
+    return import_report(spark, job, migrate(spark, job)).selectExpr("spec_no", "table_name", *tuning, *counts)
 
 
 TARGET_WITH_APPENDED_RUNS_SQL = "SELECT * FROM path_map_target UNION ALL SELECT * EXCLUDE (run_ms) FROM path_map_staged"
@@ -155,8 +147,9 @@ def import_keep_newer(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = row_origins(target).withColumnRenamed("origin", "outcome")
     for work in result.folders:
-        lost = read_set_aside(Folder(spark, work) / CANDIDATES, PATH_SCHEMA).selectExpr(*PATH_KEY, "'protected' AS ruling")
-        rows = rows.join(lost, PATH_KEY, "left").withColumn("outcome", F.coalesce("ruling", "outcome")).drop("ruling")
+        outdated = read_set_aside(Folder(spark, work) / CANDIDATES, PATH_SCHEMA)
+        rows = rows.join(outdated.selectExpr(*PATH_KEY, "'protected' AS ruling"), PATH_KEY, "left")
+        rows = rows.withColumn("outcome", F.coalesce("ruling", "outcome")).drop("ruling")
     return rows
 
 
@@ -222,5 +215,6 @@ def import_undo(spark: SparkSession, data_dir: str) -> DataFrame:
     for work in result.folders:
         undo_load(spark, job, result.spec, work)
 
-    log = spark.read.schema(target.read().schema.add(ACTION, "string")).parquet(*(f"{w}/{UNDO_LOG}" for w in result.folders))
-    return log.select(*PATH_KEY, F.col(ACTION).alias("action"), *PATH_SCHEMA.names[len(PATH_KEY) :])
+    logs = [f"{work}/{UNDO_LOG}" for work in result.folders]
+    log = spark.read.schema(target.schema.add(ACTION, "string")).parquet(*logs)
+    return log.select(*PATH_KEY, F.col(ACTION).alias("action"), *PATH_VALUES)

@@ -4,10 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablehaul.frames import small_table
 from tablehaul.operators.catch_up import MARK
 from tablehaul.operators.merge import ACTION
-from tablehaul.operators.skew import lookup
 from tablehaul.plans.checks import check_arrival
 from tablehaul.plans.housekeeping import compact_targets, create_targets
 from tablehaul.plans.job_file import load_job
@@ -17,14 +15,13 @@ from tablehaul.runbook.store import (
     IS_RECENT_SQL,
     JOBS,
     KEY_SQL,
-    PATH_KEY,
     UTC_CREATION_SQL,
     VALUES_SQL,
     open_job,
     path_map_target,
 )
 from tablehaul.sources.exports import Export
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
 
 PAIRED_PATHS_SQL = f"""
 SELECT {KEY_SQL}, s.entry AS ours, t.entry AS theirs
@@ -71,13 +68,8 @@ def migrate_in_date_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     job = open_job(spark, data_dir, "paths_in_date_ranges")
     target = path_map_target(spark, data_dir, job)
     migrate_slice_by_slice(spark, job, job.table().slicing.names)
-    report = [
-        (number, load.written_rows, load.inserted_rows, load.changed_rows, load.unchanged_rows, load.target_rows)
-        for number, load in enumerate(load_history(target), 1)
-    ]
-    columns = """slice_no int, staged_rows bigint, inserted_rows bigint, changed_rows bigint,
-        unchanged_rows bigint, target_rows bigint"""
-    return small_table(spark, report, columns)
+    counts = ["written_rows AS staged_rows", "inserted_rows", "changed_rows", "unchanged_rows", "target_rows"]
+    return load_history(target).selectExpr("load_no AS slice_no", *counts)
 
 
 def migrate_live_store(spark: SparkSession, data_dir: str, clusters: Mapping[str, str] | None = None) -> DataFrame:
@@ -107,9 +99,8 @@ def migrate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the entries later than the target's latest of their file system; return them with that mark."""
     job = open_job(spark, data_dir, "all_paths")
     path_map_target(spark, data_dir, job)
-    done = catch_up(spark, job, job.table(), partition_key=["file_system"], time_column="creation")
-    moved, marks = Export(Folder(spark, done.export)).read(), spark.read.parquet(done.marks)
-    return lookup(moved, marks, ["file_system"], spread_by=PATH_KEY).withColumnRenamed(MARK, "mark")
+    moved = catch_up(spark, job, job.table(), partition_key=["file_system"], time_column="creation")
+    return Export(Folder(spark, moved)).read().withColumnRenamed(MARK, "mark")
 
 
 CHANGE_SET_SQL = f"""

@@ -16,6 +16,7 @@ from tablehaul.plans.context import JobContext
 from tablehaul.plans.sizing import estimate_export_size
 from tablehaul.plans.spec_audit import audit_specs
 from tablehaul.runbook.store import IS_RECENT_SQL, KEY_SQL, PATH_KEY, UTC_CREATION_SQL, open_job, read_table
+from tablehaul.session import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -158,11 +159,9 @@ def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from trial exports how many bytes the three large tables will take as Parquet and as CSV."""
-    report = [
-        (table, *astuple(estimate))
-        for table in ("path_map", "track_records", "file_meta")
-        for estimate in estimate_export_size(read_table(spark, data_dir, table))
-    ]
+    tables = ["path_map", "track_records", "file_meta"]
+    estimates = side_by_side(spark, lambda table: estimate_export_size(read_table(spark, data_dir, table)), tables)
+    report = [(table, *astuple(size)) for table, sizes in zip(tables, estimates, strict=True) for size in sizes]
     columns = """table_name string, file_format string, source_rows bigint, trial_rows bigint,
         trial_bytes bigint, estimated_bytes bigint"""
     return small_table(spark, report, columns)

@@ -8,8 +8,9 @@ from tablehaul.operators.slice_planning import bisect_dates, coverage_audit, eve
 from tablehaul.plans.exporting import export_tables
 from tablehaul.plans.reports import manifest_totals, write_manifest
 from tablehaul.runbook.store import MONTH_SQL, UTC_CREATION_SQL, open_job, read_table, run_export
+from tablehaul.session import side_by_side
 from tablehaul.sources.exports import SLICE
-from tablehaul.sources.scratch import scratch_folder
+from tablehaul.storage.scratch import scratch_folder
 
 PATHS_BY_MONTH_SQL = f"SELECT *, {MONTH_SQL} AS slice FROM path_map"
 
@@ -44,8 +45,9 @@ def export_split_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the path map by year in both formats, list the files really written, and sum them up per slice."""
-    exports = [run_export(spark, data_dir, job) for job in ("paths_by_year", "paths_by_year_csv")]
-    return manifest_totals(union_all([write_manifest(export) for export in exports]))
+    jobs = ["paths_by_year", "paths_by_year_csv"]
+    manifests = side_by_side(spark, lambda job: write_manifest(run_export(spark, data_dir, job)), jobs)
+    return manifest_totals(union_all(manifests))
 
 
 HAND_WRITTEN_SLICES = (

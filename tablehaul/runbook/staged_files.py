@@ -9,7 +9,7 @@ from tablehaul.plans.compacting import compact_runs
 from tablehaul.plans.exporting import export_tables
 from tablehaul.runbook.store import HAS_KEY_SQL, KEY_SQL, PATH_KEY, VALUES_SQL, open_job, read_table
 from tablehaul.sources.file_listing import list_files
-from tablehaul.sources.scratch import scratch_folder
+from tablehaul.storage.scratch import scratch_folder
 
 FILES_PER_PREFIX_SQL = """
 WITH files AS (

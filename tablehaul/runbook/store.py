@@ -13,12 +13,13 @@ from tablehaul.plans.spec import JobSpec, TableSpec
 from tablehaul.sources.exports import Export
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.sources.runs import restore_runs
-from tablehaul.sources.scratch import scratch_folder
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
+from tablehaul.storage.scratch import scratch_folder
 
 JOBS = Path(__file__).parent / "jobs"
 
 PATH_KEY = ["file_system", "parent_path", "file_name"]
+PATH_VALUES = ["file_id", "size_bytes", "checksum", "creation", "expiration"]
 TRACK_KEY = ["tracking_id", "store_key", "artifact_path", "effect"]
 
 PATH_SCHEMA = (
@@ -36,7 +37,7 @@ PATH_SCHEMA = (
 # Pieces that the SQL statements of several steps share.
 KEY_SQL = ", ".join(PATH_KEY)
 HAS_KEY_SQL = " AND ".join(f"{name} IS NOT NULL" for name in PATH_KEY)
-VALUES_SQL = "file_id, size_bytes, checksum, creation, expiration"
+VALUES_SQL = ", ".join(PATH_VALUES)
 IS_RECENT_SQL = "creation > TIMESTAMPTZ '2023-08-08 00:00:00+00'"
 UTC_CREATION_SQL = "(creation AT TIME ZONE 'UTC')"
 MONTH_SQL = f"coalesce(strftime({UTC_CREATION_SQL}, '%Y-%m'), 'undated')"
@@ -69,7 +70,7 @@ def run_export(spark: SparkSession, data_dir: str, name: str, work: Folder | Non
 
 def empty_target(spark: SparkSession, job: JobSpec, spec: TableSpec) -> KeyedTable:
     """Create a listed table's target with the source's columns and no rows."""
-    schema = job.source.table(spark, spec.keyspace, spec.table).read().schema
+    schema = job.source.table(spark, spec.keyspace, spec.table).schema
     return job.target.table(spark, spec.keyspace, spec.table).create(schema, spec.key or spec.source_key)
 
 

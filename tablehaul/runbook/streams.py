@@ -9,7 +9,7 @@ from tablehaul.runbook.imports import LATEST_STAGED_SQL
 from tablehaul.runbook.store import IS_RECENT_SQL, KEY_SQL, MONTH_SQL, PATH_KEY, PATH_SCHEMA, VALUES_SQL, table_path
 from tablehaul.sources.exports import SLICE, Export
 from tablehaul.sources.keyed_table import KeyedTable
-from tablehaul.sources.scratch import scratch_folder
+from tablehaul.storage.scratch import scratch_folder
 from tablehaul.streaming.arrivals import arriving_rows, stream_session
 from tablehaul.streaming.loading import append_once, import_continuously
 from tablehaul.streaming.progress import storage_used, track_landed_files
@@ -41,10 +41,11 @@ def stream_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import staged rows as they arrive; a late row of an older run never overwrites a newer run's."""
     work = scratch_folder(spark, "stream-import")
     schema = StructType([*PATH_SCHEMA, StructField("loaded_run_ms", LongType())])
-    target = KeyedTable(work / "target").create(schema, PATH_KEY, table_path(data_dir, "path_map_target"))
+    starting_rows = table_path(data_dir, "path_map_target")
+    target = KeyedTable(work / "target").create(schema, PATH_KEY, starting_rows, version="loaded_run_ms")
     staged = _arrivals(spark, data_dir, "path_map_staged", STAGED_SCHEMA).withColumnRenamed("run_ms", "loaded_run_ms")
-    query = import_continuously(staged, target, PATH_KEY, "loaded_run_ms", Export(work / "null_keys"), work / "checkpoint")
-    query.awaitTermination()
+    rejected = Export(work / "null_keys")
+    import_continuously(staged, target, PATH_KEY, "loaded_run_ms", rejected, work / "checkpoint").awaitTermination()
     return target.read()
 
 
@@ -55,9 +56,10 @@ def stream_export_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export entries created after the cut-off into monthly folders as they arrive, each exactly once."""
     work = scratch_folder(spark, "stream-export")
     source, months = _arrivals(spark, data_dir, "path_map", PATH_SCHEMA), CalendarSlices("creation", "month")
-    export_continuously(source, "creation > '2023-08-08'", months, work / "staged", work / "checkpoint").awaitTermination()
-    staged = spark.read.schema(StructType([*PATH_SCHEMA, StructField(SLICE, StringType())])).parquet((work / "staged").uri)
-    return staged.withColumnRenamed(SLICE, "slice")
+    query = export_continuously(source, "creation > '2023-08-08'", months, work / "staged", work / "checkpoint")
+    query.awaitTermination()
+    schema = StructType([*PATH_SCHEMA, StructField(SLICE, StringType())])
+    return spark.read.schema(schema).parquet((work / "staged").uri).withColumnRenamed(SLICE, "slice")
 
 
 TYPED_RECORDS_SQL = f"""
@@ -71,9 +73,9 @@ def stream_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     A batch takes everything that has landed, so that the records of a CSV file stay together.
     """
     work = scratch_folder(spark, "stream-csv")
-    records, typed = _arrivals(spark, data_dir, "path_map_csv", RECORDS_SCHEMA, files_per_batch=None), Export(work / "typed")
-    query = convert_csv_continuously(records, PATH_SCHEMA, PATH_KEY, typed, Export(work / "rejected"), work / "checkpoint")
-    query.awaitTermination()
+    records = _arrivals(spark, data_dir, "path_map_csv", RECORDS_SCHEMA, files_per_batch=None)
+    typed, rejected = Export(work / "typed"), Export(work / "rejected")
+    convert_csv_continuously(records, PATH_SCHEMA, PATH_KEY, typed, rejected, work / "checkpoint").awaitTermination()
     return typed.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehaul.frames import union_all
+from tablehaul.frames import labelled, union_all
 from tablehaul.functions.periods import utc_period
 from tablehaul.operators import profiling, reconcile
 from tablehaul.operators.catch_up import cutoff_misses
@@ -11,7 +11,8 @@ from tablehaul.operators.digests import compare_digests, digests, drill_down
 from tablehaul.operators.sketches import KeySummary
 from tablehaul.runbook.migrations import PAIRED_PATHS_SQL
 from tablehaul.runbook.store import KEY_SQL, MONTH_SQL, PATH_KEY, UTC_CREATION_SQL, both_sides, read_table
-from tablehaul.sources.scratch import materialize, scratch_folder
+from tablehaul.session import side_by_side
+from tablehaul.storage.scratch import materialize, scratch_folder
 
 ROW_SIDES_SQL = """
 SELECT * EXCLUDE (ours), max(ours) AS ours, max(1 - ours) AS theirs
@@ -78,8 +79,8 @@ def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare clusters that cannot see each other: each writes one digest per file system, and only those meet."""
-    summaries = [materialize(digests(side, ["file_system"])) for side in both_sides(spark, data_dir)]
-    return compare_digests(*summaries, on=["file_system"])
+    summaries = [digests(side, ["file_system"]) for side in both_sides(spark, data_dir)]
+    return compare_digests(*side_by_side(spark, materialize, summaries), on=["file_system"])
 
 
 DIFFERING_PERIODS_SQL = f"""
@@ -164,7 +165,7 @@ FROM wanted LEFT JOIN cells USING (side, place) GROUP BY side, wanted.place, col
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column on both sides, for a quick comparison of nulls, distinct values and lengths."""
     sides = zip(("source", "target"), both_sides(spark, data_dir), strict=True)
-    return union_all([profiling.column_profile(rows).select(F.lit(side).alias("side"), "*") for side, rows in sides])
+    return union_all([labelled(profiling.column_profile(rows), side=side) for side, rows in sides])
 
 
 def approx_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tablehaul.runbook.store import TRACK_KEY, read_table, track_bytes
 from tablehaul.sources.batches import load_in_batches
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.sources.pacing import WriteTuning
-from tablehaul.sources.scratch import scratch_folder
+from tablehaul.storage.scratch import scratch_folder
 
 MODERATE = WriteTuning("QUORUM", batch_rows=500, batch_bytes=1048576, concurrent_writes=5)
 GENTLE = WriteTuning("ONE", batch_rows=500, batch_bytes=524288, concurrent_writes=5)
@@ -47,7 +47,8 @@ FROM (SELECT {TUNINGS_SQL}) LEFT JOIN needs USING (batch_rows, batch_bytes) GROU
 def write_load_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare three tunings by the batches they need at least and the rows that exceed their byte limit."""
     tracks = read_table(spark, data_dir, "track_records")
-    needs = batch_needs(tracks, ["tracking_id"], track_bytes(), [WriteTuning(), MODERATE, GENTLE])
+    limits = [(tuning.batch_rows, tuning.batch_bytes) for tuning in (WriteTuning(), MODERATE, GENTLE)]
+    needs = batch_needs(tracks, ["tracking_id"], track_bytes(), limits)
     return needs.withColumnRenamed("byte_bound_partitions", "byte_bound_ids")
 
 

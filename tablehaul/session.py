@@ -1,7 +1,10 @@
-"""The Spark session that a job runs in."""
+"""The Spark session that a job runs in, and running independent steps in it at the same time."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 JOB_SETTINGS = {
@@ -9,16 +12,25 @@ JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A malformed literal fails the job instead of producing an empty export.
     "spark.sql.ansi.enabled": "true",
+    # A source file that is damaged or gone fails the job instead of shortening the export.
+    "spark.sql.files.ignoreCorruptFiles": "false",
+    "spark.sql.files.ignoreMissingFiles": "false",
     # Unlike the default INT96, this type has statistics, so date filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Filters may join views on hot keys, and one slice may hold much of a table.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Wide tables give generated methods that are too long for the JVM to compile; those are split instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON allows a member to come twice, so try_parse_json in a filter must not reject that.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_STEPS_AT_ONCE = 8
+
+Item, Result = TypeVar("Item"), TypeVar("Result")
+
 
 def job_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a sibling of ``spark`` with its configuration, the job settings and no views.
@@ -31,3 +43,12 @@ def job_session(spark: SparkSession, settings: Mapping[str, str] | None = None)
         if session.conf.get(name, None) != value:
             session.conf.set(name, value)
     return session
+
+
+def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run a step on each item, several at a time, so that one step's last tasks do not leave the cluster idle."""
+    if len(items) < 2:
+        return [step(item) for item in items]
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        return [future.result() for future in running]

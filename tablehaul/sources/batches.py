@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablehaul.frames import with_schema
 from tablehaul.functions.rows import quoted
 from tablehaul.sources.arrow_tasks import BatchSink, BatchWriter, ParquetRowGroups
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.sources.pacing import WriteTuning, in_waves
-from tablehaul.sources.scratch import materialize, scratch_folder
+from tablehaul.storage.scratch import materialize, scratch_folder
 
 
 def write_in_batches(rows: DataFrame, key: Sequence[str], row_bytes: Column, tuning: WriteTuning, sink: BatchSink) -> DataFrame:
@@ -49,4 +50,5 @@ def load_in_batches(table: KeyedTable, rows: DataFrame, row_bytes: Column, tunin
     """Upsert whole rows into a keyed table, each batch as one Parquet row group, and return the receipts."""
     with table.new_load(label) as folder:
         folder.create()
-        return write_in_batches(rows.to(table.read().schema), table.key, row_bytes, tuning, ParquetRowGroups(folder.uri))
+        sink = ParquetRowGroups(folder.uri)
+        return write_in_batches(with_schema(rows, table.schema), table.key, row_bytes, tuning, sink)

@@ -18,6 +18,7 @@ import dataclasses
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
@@ -25,7 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tablehaul.errors import SchemaError, StorageError
 from tablehaul.frames import empty_table, union_all
 from tablehaul.sources.formats import SOURCE_FILE, FileFormat
-from tablehaul.sources.storage import Folder, Journal, is_hidden, unique_name
+from tablehaul.storage.folders import Folder, Journal, is_hidden, unique_name
 
 SLICE = "export_slice"
 
@@ -45,17 +46,24 @@ class ExportState:
 
     file_format: str
     columns: dict
+    source_key: Sequence[str] = ()
+    annotations: Sequence[str] = ()
     complete: bool = False
     data: str | None = None
     slicing: str | None = None
     slices: dict[str, dict] = field(default_factory=dict)
-    source_key: Sequence[str] = ()
-    annotations: Sequence[str] = ()
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
+    def writes(self, slices: Collection[str] | None = None) -> list[tuple[str, str]]:
+        """Which write holds each of the named slices, or the whole. It changes exactly when they are exported again."""
+        if self.slicing is None:
+            return [("", self.data)]
+        chosen = self.slices.keys() if slices is None else self.slices.keys() & set(slices)
+        return [(name, self.slices[name]["folder"]) for name in sorted(chosen)]
+
 
 class Export:
     """A staged export, whole or in slices."""
@@ -70,7 +78,7 @@ class Export:
 
     def version(self) -> int:
         """A number that grows whenever the export changes."""
-        return self._latest()[0]
+        return self._journal.last_number()
 
     def _latest(self) -> tuple[int, ExportState | None]:
         version, content = self._journal.latest()
@@ -89,16 +97,18 @@ class Export:
     ) -> None:
         """Write the rows straight into the folder, which must be new."""
         self.refuse_existing()
-        state = ExportState(files.name, rows.schema.jsonValue(), data="", source_key=source_key, annotations=annotations)
+        state = ExportState(files.name, rows.schema.jsonValue(), source_key, annotations, data="")
         self._record(1, state)
         files.write(rows, self.folder)
         self._record(2, dataclasses.replace(state, complete=True))
 
-    def replace(self, rows: DataFrame, files: FileFormat, source_key: Sequence[str] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, files: FileFormat, source_key: Sequence[str] = (), annotations: Sequence[str] = ()
+    ) -> None:
         """Make the rows the whole export, in place of whatever it held."""
         version, data = self.version(), unique_name("write")
         files.write(rows, self.folder / data)
-        state = ExportState(files.name, rows.schema.jsonValue(), complete=True, data=data, source_key=source_key)
+        state = ExportState(files.name, rows.schema.jsonValue(), source_key, annotations, complete=True, data=data)
         self._record(version + 1, state)
 
     def write_slices(
@@ -117,16 +127,16 @@ class Export:
         every earlier slice is dropped. ``complete`` declares that no slice is outstanding afterwards.
         """
         version, before = self._latest()
-        state = ExportState(files.name, rows.drop(SLICE).schema.jsonValue(), complete, slicing=slicing, source_key=source_key)
+        columns = rows.drop(SLICE).schema.jsonValue()
+        state = ExportState(files.name, columns, source_key, complete=complete, slicing=slicing)
         kept = {}
         if before and replacing is not None:
             self._refuse_mixing(before, state)
             kept = {name: place for name, place in before.slices.items() if name not in replacing}
             state = dataclasses.replace(state, complete=complete or before.complete)
 
-        # Rebalancing gives full-sized files, and still spreads a huge slice over many tasks.
         data = self.folder / unique_name("write")
-        files.write(rows.hint("rebalance", SLICE), data, partition_by=[SLICE])
+        files.write(rows, data, partition_by=[SLICE])
         written = {
             name.removeprefix(f"{SLICE}="): {"folder": data.name, "attempt": attempt}
             for name in data.folders()
@@ -141,7 +151,9 @@ class Export:
         if layout(before) != layout(after):
             raise SchemaError(f"{self.folder} holds {layout(before)}; slices of {layout(after)} cannot be mixed in")
 
-    def read(self, slices: Collection[str] | None = None, with_slice: bool = False, with_file: bool = False) -> DataFrame:
+    def read(
+        self, slices: Collection[str] | None = None, with_slice: bool = False, with_file: bool = False
+    ) -> DataFrame:
         """Read the finished export, or only some slices of it, optionally with each row's slice and file."""
         state = self.state()
         if state is None or (slices is None and not state.complete):
@@ -153,19 +165,15 @@ class Export:
             return files.read(spark, [self.folder / state.data], state.schema, with_file)
 
         by_write = defaultdict(list)
-        for name, place in state.slices.items():
-            if slices is None or name in slices:
-                by_write[place["folder"]].append(self.folder / place["folder"] / f"{SLICE}={name}")
+        for name, write in state.writes(slices):
+            by_write[(self.folder / write).uri].append(self.folder / write / f"{SLICE}={name}")
         schema = StructType([*state.schema, _SLICE_FIELD]) if with_slice else state.schema
         if not by_write:
             return empty_table(spark, StructType([*schema, _FILE_FIELD]) if with_file else schema)
         if not with_slice:
-            return files.read(spark, [folder for folders in by_write.values() for folder in folders], schema, with_file)
+            return files.read(spark, list(chain.from_iterable(by_write.values())), schema, with_file)
         return union_all(
-            [
-                files.read(spark, folders, schema, with_file, basePath=(self.folder / write).uri)
-                for write, folders in by_write.items()
-            ]
+            [files.read(spark, folders, schema, with_file, basePath=write) for write, folders in by_write.items()]
         )
 
     def superseded(self) -> list[str]:

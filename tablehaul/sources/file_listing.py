@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablehaul.frames import small_table, union_all
 from tablehaul.sources.arrow_tasks import list_folders
-from tablehaul.sources.scratch import materialize, scratch_folder
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
+from tablehaul.storage.scratch import materialize, scratch_folder
 
 _ENTRY_SCHEMA = "site string, root string, object_path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablehaul.functions import csv_codec
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
 
 PARQUET = "parquet"
 CSV = "csv"
@@ -16,10 +16,13 @@ FILE_FORMATS = (PARQUET, CSV)
 
 SOURCE_FILE = "_source_file"
 
+# CSV with line breaks in its values is read by one task per file, so such a file must not grow without bound.
+_ROWS_PER_CSV_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A staging format with its file size limit; 0 rows per file means no limit."""
+    """A staging format with its file size limit; 0 rows per file leaves the limit to the format."""
 
     name: str = PARQUET
     max_rows_per_file: int = 0
@@ -28,21 +31,26 @@ class FileFormat:
         """Add the rows to the folder as new files."""
         if self.name == CSV:
             writer = csv_codec.encode(rows).write.options(**csv_codec.WRITE_OPTIONS)
+            writer = writer.option("maxRecordsPerFile", self.max_rows_per_file or _ROWS_PER_CSV_FILE)
         else:
-            writer = rows.write
-        writer = writer.option("maxRecordsPerFile", self.max_rows_per_file)
+            writer = rows.write.option("maxRecordsPerFile", self.max_rows_per_file)
         writer.save(folder.uri, format=self.name, mode="append", partitionBy=list(partition_by) or None)
 
     def read(
-        self, spark: SparkSession, folders: Sequence[Folder], schema: StructType, with_file: bool = False, **options: str
+        self,
+        spark: SparkSession,
+        paths: Sequence[Folder | str],
+        schema: StructType,
+        with_file: bool = False,
+        **options: str,
     ) -> DataFrame:
-        """Read folders in one scan. ``with_file`` adds each row's file path and size as ``SOURCE_FILE``."""
+        """Read folders or files in one scan. ``with_file`` adds each row's file path and size as ``SOURCE_FILE``."""
         reader = spark.read.options(**options)
         if self.name == CSV:
             reader = reader.options(**csv_codec.READ_OPTIONS).schema(csv_codec.encoded_schema(schema))
         else:
             reader = reader.schema(schema)
-        rows = reader.load([folder.uri for folder in folders], format=self.name)
+        rows = reader.load([str(path) for path in paths], format=self.name)
         if with_file:
             rows = rows.withColumn(SOURCE_FILE, F.struct("_metadata.file_path", "_metadata.file_size"))
         return csv_codec.decode(rows, schema) if self.name == CSV else rows

@@ -7,7 +7,7 @@ latest load win for each key. ``compact`` folds the loads into plain Parquet fil
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablehaul.errors import SchemaError, StorageError
-from tablehaul.frames import empty_table, union_all
+from tablehaul.errors import SchemaError, StorageError, TransferError
+from tablehaul.frames import empty_table, with_schema
 from tablehaul.functions.rows import quoted
-from tablehaul.operators.merge import ACTION, DELETE, fill_from_target, winners
-from tablehaul.sources.pacing import WriteTuning
-from tablehaul.sources.storage import Folder, Journal, unique_name
+from tablehaul.operators.merge import ACTION, DELETE, fill_from_target, last_versions
+from tablehaul.sources.pacing import Rescan, WriteTuning, paced
 from tablehaul.sources.tables import PlainTable
+from tablehaul.storage.folders import Folder, Journal, unique_name
 
 LOAD_NO = "_load_no"
 DELETED = "_deleted"
@@ -30,19 +30,29 @@ _LOAD_FOLDER = "table_load"
 
 
 @dataclass(frozen=True)
-class _State:
-    """``base`` holds the starting rows, with ``base_columns``; each load has a ``folder`` and a ``label``."""
+class TableState:
+    """What a keyed table consists of.
+
+    ``base`` is the path of the starting rows. Each of the ``loads`` has a ``number``, a ``folder`` and a
+    ``label``. ``version`` is a column whose greatest value wins over the order of the loads.
+    """
 
     columns: dict
     key: list[str]
+    version: str | None = None
     base: str | None = None
-    base_columns: list[str] = field(default_factory=list)
+    base_has_versions: bool = False
     loads: list[dict] = field(default_factory=list)
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
+    @property
+    def order(self) -> list[str]:
+        """The columns by which the last of a key's stored rows is the current one."""
+        return [self.version, LOAD_NO] if self.version else [LOAD_NO]
+
 
 class KeyedTable:
     """A keyed table in a folder. A DataFrame read from it stays valid, and the same, after later loads."""
@@ -51,109 +61,137 @@ class KeyedTable:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._spark = folder.spark
         self._journal = Journal(folder / "_journal")
 
-    def create(self, schema: StructType, key: Sequence[str], starting_rows: str | None = None) -> KeyedTable:
+    def create(
+        self, schema: StructType, key: Sequence[str], starting_rows: str | None = None, version: str | None = None
+    ) -> KeyedTable:
         """Make the table, empty or starting as existing Parquet files that hold each key once.
 
-        Those files are neither copied nor changed. Columns that they lack start as null.
+        Those files are neither copied nor changed. Columns that they lack start as null. With a
+        ``version`` column, a written row only replaces one whose version is null or not greater.
         """
         if not key or set(key) - set(schema.names):
             raise SchemaError(f"the key {list(key)} must be one or more of the columns {schema.names}")
-        state = _State(schema.toNullable().jsonValue(), list(key))
+        if version and (version in key or version not in schema.names):
+            raise SchemaError(f"the version {version} must be a column outside the key")
+        state = TableState(schema.toNullable().jsonValue(), list(key), version)
         if starting_rows is not None:
-            base = Folder(self.folder.spark, starting_rows).uri
-            state = replace(state, base=base, base_columns=self.folder.spark.read.parquet(base).columns)
+            if not (base := Folder(self._spark, starting_rows)).exists():
+                raise StorageError(f"there are no starting rows at {base}")
+            has_versions = bool(version) and version in self._spark.read.parquet(base.uri).columns
+            state = replace(state, base=base.uri, base_has_versions=has_versions)
         self._journal.record(1, asdict(state))
         return self
 
     def exists(self) -> bool:
-        return self._journal.latest()[1] is not None
+        return self._journal.last_number() > 0
 
-    def _latest(self) -> tuple[int, _State]:
-        version, content = self._journal.latest()
-        if content is None:
-            raise StorageError(f"there is no table at {self.folder}")
-        return version, _State(**content)
+    def state(self) -> TableState:
+        return self._latest()[1]
+
+    @property
+    def schema(self) -> StructType:
+        return self.state().schema
 
     @property
     def key(self) -> list[str]:
-        return self._latest()[1].key
+        return self.state().key
+
+    @property
+    def version(self) -> str | None:
+        return self.state().version
 
     def load_labels(self) -> dict[int, str]:
         """The label of each load since the last compaction, by load number, oldest first."""
-        return {load["number"]: load["label"] for load in self._latest()[1].loads}
+        return {load["number"]: load["label"] for load in self.state().loads}
 
     def read(self) -> DataFrame:
-        """The current rows. Starting rows are only tested against the keys that loads have touched."""
-        _, state = self._latest()
-        rows = self._base(state)
-        if state.loads:
-            loaded = self._loads(state)
-            latest = loaded if len(state.loads) == 1 else winners(loaded, state.key, newest_by=[LOAD_NO])
-            untouched = rows.join(loaded.select(quoted(state.key)), state.key, "left_anti")
-            rows = union_all([untouched, latest.where(f"NOT {DELETED}")])
-        return rows.select(quoted(state.schema.names))
+        """The current rows. Starting rows without versions only need testing against the loaded keys."""
+        state = self.state()
+        if not state.loads:
+            return self._base(state)
+        rivals = self._versions(state) if state.base_has_versions else self._loads(state)
+        is_contested = state.base_has_versions or len(state.loads) > 1
+        latest = last_versions(rivals, state.key, state.order) if is_contested else rivals
+        rows = latest.where(f"NOT {DELETED}").select(quoted(state.schema.names))
+        if state.base is None or state.base_has_versions:
+            return rows
+        return rows.unionByName(self._base(state).join(rivals.select(quoted(state.key)), state.key, "left_anti"))
 
     def versions(self) -> DataFrame:
         """Every stored version of every row, with ``LOAD_NO`` (0 for starting rows) and ``DELETED``."""
-        _, state = self._latest()
-        base = self._base(state).withColumns({LOAD_NO: F.lit(0), DELETED: F.lit(False)})
-        return base.unionByName(self._loads(state)) if state.loads else base
-
-    def _base(self, state: _State) -> DataFrame:
-        spark = self.folder.spark
-        if state.base is None:
-            return empty_table(spark, state.schema)
-        stored = StructType([column for column in state.schema if column.name in state.base_columns])
-        added = {column.name: F.lit(None).cast(column.dataType) for column in state.schema if column not in stored}
-        return spark.read.schema(stored).parquet(state.base).withColumns(added)
-
-    def _loads(self, state: _State) -> DataFrame:
-        schema = state.schema.add(DELETED, "boolean").add(_LOAD_FOLDER, "string")
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.uri)
-        rows = reader.parquet(*[(self.folder / load["folder"]).uri for load in state.loads])
-        return rows.selectExpr(
-            *quoted(state.schema.names),
-            f"int(substring_index({_LOAD_FOLDER}, '-', 1)) AS {LOAD_NO}",
-            f"{DELETED} IS TRUE AS {DELETED}",
-        )
-
-    @contextmanager
-    def new_load(self, label: str = "") -> Iterator[Folder]:
-        """Yield a folder for Parquet files of whole rows, each key once. They count when the block ends."""
-        version, state = self._latest()
-        folder = self.folder / unique_name(f"{_LOAD_FOLDER}={version}")
-        yield folder
-        load = {"number": version, "folder": folder.name, "label": label}
-        self._journal.record(version + 1, asdict(replace(state, loads=[*state.loads, load])))
+        return self._versions(self.state())
 
-    def write(self, rows: DataFrame, tuning: WriteTuning | None = None, label: str = "") -> None:
+    def write(
+        self, rows: DataFrame, tuning: WriteTuning | None = None, label: str = "", rescan: Rescan | None = None
+    ) -> None:
         """Add or replace rows, each key once. Columns that ``rows`` lacks keep their stored values."""
-        _, state = self._latest()
+        state = self.state()
         if set(state.schema.names) - set(rows.columns):
-            rows = fill_from_target(rows, self.read(), state.key)
-        self._load(rows.to(state.schema), tuning, label)
+            rows, rescan = fill_from_target(rows, self.read(), state.key), None
+        self._load(paced(rows, tuning, rescan), state.schema, tuning, label)
 
     def apply(self, changes: DataFrame, tuning: WriteTuning | None = None, label: str = "") -> None:
         """Apply whole rows with an ``ACTION`` in one step: deletions remove their key, the rest is written."""
-        schema = self._latest()[1].schema.add(DELETED, "boolean")
-        self._load(changes.withColumn(DELETED, F.col(ACTION) == DELETE).to(schema), tuning, label)
+        state = self.state()
+        if state.version:
+            raise TransferError(f"{self.folder} only moves forward by {state.version}; it takes no change sets")
+        rows = changes.withColumn(DELETED, F.col(ACTION) == DELETE)
+        self._load(paced(rows, tuning), state.schema.add(DELETED, "boolean"), tuning, label)
 
-    def _load(self, rows: DataFrame, tuning: WriteTuning | None, label: str) -> None:
-        with self.new_load(label) as folder:
-            PlainTable(rows.sparkSession, "parquet", {"path": folder.uri}).append(rows, tuning)
+    @contextmanager
+    def new_load(self, label: str = "") -> Iterator[Folder]:
+        """Yield a folder for Parquet files of whole rows, each key once. They count when the block ends."""
+        number, state = self._latest()
+        folder = self.folder / unique_name(f"{_LOAD_FOLDER}={number}")
+        yield folder
+        load = {"number": number, "folder": folder.name, "label": label}
+        self._journal.record(number + 1, asdict(replace(state, loads=[*state.loads, load])))
 
     def compact(self) -> Folder:
         """Write the current rows as one plain Parquet folder, which the table then starts from."""
-        version, state = self._latest()
+        number, state = self._latest()
         folder = self.folder / unique_name("base")
         self.read().write.parquet(folder.uri)
-        self._journal.record(version + 1, asdict(_State(state.columns, state.key, folder.uri, state.schema.names)))
+        compacted = replace(state, base=folder.uri, base_has_versions=bool(state.version), loads=[])
+        self._journal.record(number + 1, asdict(compacted))
         return folder
 
     def superseded(self) -> list[str]:
         """Paths in the folder that no longer count, for the owner of the storage to remove."""
-        _, state = self._latest()
+        state = self.state()
         live = {state.base, self._journal.folder.uri, *((self.folder / load["folder"]).uri for load in state.loads)}
         return [uri for name in self.folder.folders() if (uri := (self.folder / name).uri) not in live]
+
+    def _latest(self) -> tuple[int, TableState]:
+        number, content = self._journal.latest()
+        if content is None:
+            raise StorageError(f"there is no table at {self.folder}")
+        return number, TableState(**content)
+
+    def _base(self, state: TableState) -> DataFrame:
+        if state.base is None:
+            return empty_table(self._spark, state.schema)
+        return self._spark.read.schema(state.schema).parquet(state.base)
+
+    def _loads(self, state: TableState) -> DataFrame:
+        schema = state.schema.add(DELETED, "boolean").add(_LOAD_FOLDER, "string")
+        reader = self._spark.read.schema(schema).option("basePath", self.folder.uri)
+        rows = reader.parquet(*[(self.folder / load["folder"]).uri for load in state.loads])
+        return rows.selectExpr(
+            *quoted(state.schema.names),
+            f"int(substring_index({_LOAD_FOLDER}, '-', 1)) AS {LOAD_NO}",
+            f"{DELETED} IS TRUE AS {DELETED}",
+        )
+
+    def _versions(self, state: TableState) -> DataFrame:
+        base = self._base(state).selectExpr("*", f"0 AS {LOAD_NO}", f"false AS {DELETED}")
+        return base.unionByName(self._loads(state)) if state.loads else base
+
+    def _load(self, waves: Iterable[DataFrame], schema: StructType, tuning: WriteTuning | None, label: str) -> None:
+        with self.new_load(label) as folder:
+            files = PlainTable(self._spark, "parquet", {"path": folder.uri})
+            for wave in waves:
+                files.append(with_schema(wave, schema), tuning)

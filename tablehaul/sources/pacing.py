@@ -1,12 +1,17 @@
 """Limits on the pressure that an import puts on its target."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from tablehaul.frames import fits_tasks
-from tablehaul.sources.scratch import materialize
+from tablehaul.input_size import tasks_to_read
+from tablehaul.storage.scratch import materialize
+
+Rescan = Callable[[Sequence[str]], DataFrame]
+"""For rows that come straight from files: reads the rows of just some of those files."""
 
 
 @dataclass(frozen=True)
@@ -23,16 +28,29 @@ class WriteTuning:
     concurrent_writes: int = 50
 
 
-def in_waves(rows: DataFrame, writers: int) -> Iterator[DataFrame]:
+def in_waves(rows: DataFrame, writers: int, rescan: Rescan | None = None) -> Iterator[DataFrame]:
     """Cut the rows into consecutive parts that ``writers`` tasks of ordinary size can write.
 
-    Squeezing a large table into a few tasks would also squeeze the joins and aggregates before the
-    write, and a lost executor would redo a large share of it. So large input is prepared by the
-    whole cluster first, and only the hand-over is narrow.
+    If a large table were squeezed into a few tasks, a lost executor would redo a large share of it, and
+    the joins and aggregates before the write would be squeezed too. So a wave is a share of the files
+    that the rows lie in. Rows without a ``rescan`` are first worked out and stored by the whole cluster.
     """
-    if fits_tasks(rows, writers):
+    if tasks_to_read(rows) <= writers:
+        yield rows
+        return
+    if rescan is None:
+        rows = materialize(rows)
+        rescan = rows.sparkSession.read.format("parquet").schema(rows.schema).load
+    files = sorted(unquote(uri) for uri in rows.inputFiles())
+    files_per_wave = writers * math.ceil(len(files) / tasks_to_read(rows))
+    for start in range(0, len(files), files_per_wave):
+        yield rescan(files[start : start + files_per_wave])
+
+
+def paced(rows: DataFrame, tuning: WriteTuning | None, rescan: Rescan | None = None) -> Iterator[DataFrame]:
+    """The parts to write one after the other, each in no more tasks than the tuning allows; without one, all rows."""
+    if tuning is None:
         yield rows
         return
-    files = sorted(materialize(rows).inputFiles())
-    for start in range(0, len(files), writers):
-        yield rows.sparkSession.read.schema(rows.schema).parquet(*files[start : start + writers])
+    for wave in in_waves(rows, tuning.concurrent_writes, rescan):
+        yield wave.coalesce(tuning.concurrent_writes)

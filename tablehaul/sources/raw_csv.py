@@ -5,8 +5,8 @@ A record has ``csv_id`` (its file), ``record_no`` (its place there, 0 for the he
 
 Whether a line break ends a record depends on every quote before it, which is why Spark reads a
 multi-line CSV file in a single task. Here files are read in blocks like any text. Each block works out
-what it does to the state "inside quotes"; the states are chained over the few blocks of a file; and
-then every line knows which record it belongs to.
+what it does to the state "inside quotes", and the states are chained over the few blocks of a file.
+That takes only a few flags of the lines that hold a quote; their text is not shuffled for it.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tablehaul.frames import union_all
 from tablehaul.functions.csv_text import FIELD, QUOTED_TEXT, matches
-from tablehaul.sources.runs import StagedRun
-from tablehaul.sources.scratch import materialize, measured
+from tablehaul.sources.runs import StagedRun, group_runs, run_time
+from tablehaul.storage.scratch import materialize
 
 ARCHIVE_SCHEMA = "csv_id bigint, record_no bigint, record_text string"
 
@@ -27,19 +27,24 @@ _CONTINUES = rf'{QUOTED_TEXT}(?:",{_OPENS})?'
 _CLOSES = rf'{QUOTED_TEXT}"(?:,{FIELD})*+\r?'
 
 _BLOCK = ["csv_file", "block"]
+_LINE = ["csv_file", "line_no"]
 
 
 def read_records(runs: Sequence[StagedRun]) -> DataFrame:
     """The records of all CSV files of one or more runs."""
-    frames = []
-    for run in runs:
-        spark = run.folder.spark
-        if run.folder.has_files("*.parquet"):
-            records = spark.read.schema(ARCHIVE_SCHEMA).parquet(run.folder.uri)
+    spark, scans = runs[0].folder.spark, []
+    for group in group_runs(runs, _is_archived):
+        paths = [run.folder.uri for run in group]
+        if _is_archived(group[0]):
+            records = spark.read.schema(ARCHIVE_SCHEMA).parquet(*paths)
+            scans.append(records.withColumn("run_ms", run_time(group, "_metadata.file_path")))
         else:
-            records = read_text_records(spark, [run.folder.uri])
-        frames.append(records.withColumn("run_ms", F.lit(run.run_ms).cast("long")))
-    return union_all(frames)
+            scans.append(read_text_records(spark, paths).withColumn("run_ms", run_time(group, "csv_file")))
+    return union_all(scans)
+
+
+def _is_archived(run: StagedRun) -> bool:
+    return run.folder.count("*.parquet") > 0
 
 
 def read_text_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -48,43 +53,60 @@ def read_text_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     ``record_no`` is the line on which a record starts, counted from 0. A quote that is never closed
     does not swallow the lines after it: each of them stays a record of its own.
     """
-    lines = _placed_lines(materialize(_lines_in_blocks(spark, paths)))
-    whole = lines.where("starts AND NOT opens").selectExpr("csv_file", "line_no AS record_no", "text")
-
-    pieces = lines.where("opens OR NOT starts")
-    closed = lines.where("closes AND NOT starts").selectExpr("csv_file", "first_line", "true AS closed")
-    joined = (
-        pieces.join(closed, ["csv_file", "first_line"], "left")
-        .groupBy("csv_file", F.expr("if(closed, first_line, line_no) AS record_no"))
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n").alias("text"))
-    )
+    lines = _numbered_lines(spark, paths)
+    pieces = materialize(_multi_line_records(lines))
+    whole = lines.join(pieces, _LINE, "left_anti").selectExpr("csv_file", "line_no AS record_no", "text")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    joined = lines.join(pieces, _LINE).groupBy("csv_file", "record_no").agg(F.array_join(in_order, "\n").alias("text"))
     return materialize(
         whole.unionByName(joined).select(
             F.xxhash64(F.substring_index("csv_file", "/", -2)).alias("csv_id"),
             "csv_file",
             "record_no",
-            F.regexp_replace("text", r"\r\z", "").alias("record_text"),
+            F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text"),
         )
     )
 
 
-def _lines_in_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Classify every line and follow the quotes through each block, as if it began outside quotes."""
-    text = F.col("value")
-    has_quote = text.contains('"')
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("csv_file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        text.alias("text"),
-        (has_quote & matches(text, _OPENS)).alias("opens"),
-        (~has_quote | matches(text, _CONTINUES)).alias("continues"),
-        (has_quote & matches(text, _CLOSES)).alias("closes"),
+def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``csv_file``, ``block``, ``line_no`` and ``text`` of every line. Storing them fixes the order of reading."""
+    lines = materialize(
+        spark.read.text(list(paths), lineSep="\n").selectExpr(
+            "_metadata.file_path AS csv_file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS read_order",
+            "value AS text",
+        )
+    )
+    blocks = lines.groupBy(_BLOCK).agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
+    lines_before = F.sum("lines").over(Window.partitionBy("csv_file").orderBy("block")) - F.col("lines")
+    shifts = materialize(blocks.select(*_BLOCK, (lines_before - F.col("first_read")).alias("shift")))
+    return lines.join(shifts, _BLOCK).selectExpr(*_BLOCK, "read_order + shift AS line_no", "text")
+
+
+def _multi_line_records(lines: DataFrame) -> DataFrame:
+    """``csv_file``, ``record_no`` and ``line_no`` of every line that is part of a record of several lines."""
+    text = F.col("text")
+    quoting = lines.where(text.contains('"')).select(
+        *_BLOCK,
+        "line_no",
+        matches(text, _OPENS).alias("opens"),
+        matches(text, _CONTINUES).alias("continues"),
+        matches(text, _CLOSES).alias("closes"),
     )
     # A line that can neither continue nor close a quoted field starts a record in any case.
-    lines = lines.withColumn("settles", F.expr("opens = (continues OR (opens AND NOT closes))"))
-    in_block = Window.partitionBy(_BLOCK).orderBy("read_order")
-    return _follow_quotes(lines.withColumn("line", F.row_number().over(in_block) - 1), in_block)
+    quoting = quoting.withColumn("settles", F.expr("opens = (continues OR (opens AND NOT closes))"))
+    in_block = Window.partitionBy(_BLOCK).orderBy("line_no")
+    quoting = materialize(_follow_quotes(quoting, in_block))
+
+    last_start = F.coalesce(F.max(F.expr("if(starts, line_no, NULL)")).over(in_block), "start_before")
+    return (
+        quoting.join(_block_entries(quoting), _BLOCK)
+        .withColumn("starts", F.expr(_starts_record("entered_inside")))
+        .withColumn("record_no", last_start)
+        .where("closes AND NOT starts")
+        .selectExpr("csv_file", "record_no", "explode(sequence(record_no, line_no)) AS line_no")
+    )
 
 
 def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -102,31 +124,22 @@ def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
-def _placed_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``line_no`` in its file, whether it ``starts`` a record, and that record's ``first_line``."""
+def _starts_record(entered_inside: str) -> str:
+    """SQL text for whether a line starts a record, given whether its block was entered inside quotes."""
+    return f"(NOT (continues OR closes) OR inside = ({entered_inside} AND NOT settled))"
 
-    def starts(entered_inside: str) -> str:
-        return f"(NOT (continues OR closes) OR inside = ({entered_inside} AND NOT settled))"
 
-    blocks = lines.groupBy(_BLOCK).agg(
-        F.expr("count(*) AS lines"),
+def _block_entries(quoting: DataFrame) -> DataFrame:
+    """Per block: whether it is ``entered_inside`` quotes, and ``start_before``, the line on which that record began."""
+    blocks = quoting.groupBy(_BLOCK).agg(
         F.expr("(count_if(opens) - coalesce(max(openings) FILTER (WHERE settles), 0)) % 2 = 1 AS opens"),
         F.expr("bool_or(settles) AS settles"),
-        F.expr(f"max(line) FILTER (WHERE {starts('true')}) AS last_start_from_inside"),
-        F.expr(f"max(line) FILTER (WHERE {starts('false')}) AS last_start_from_outside"),
+        F.expr(f"max(line_no) FILTER (WHERE {_starts_record('true')}) AS last_start_from_inside"),
+        F.expr(f"max(line_no) FILTER (WHERE {_starts_record('false')}) AS last_start_from_outside"),
     )
     in_file = Window.partitionBy("csv_file").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    last_start = F.expr("lines_before + if(inside, last_start_from_inside, last_start_from_outside)")
-    entries = (
-        _follow_quotes(blocks, in_file)
-        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
-        .withColumn("start_before", F.max(last_start).over(earlier))
-        .selectExpr(*_BLOCK, "inside AS entered_inside", "lines_before", "start_before")
-    )
-    own_start = F.max(F.when(F.col("starts"), F.col("line_no"))).over(Window.partitionBy(_BLOCK).orderBy("line"))
-    return (
-        lines.join(measured(entries), _BLOCK)
-        .withColumns({"line_no": F.expr("lines_before + line"), "starts": F.expr(starts("entered_inside"))})
-        .withColumn("first_line", F.coalesce(own_start, "start_before"))
+    last_start = F.expr("if(inside, last_start_from_inside, last_start_from_outside)")
+    start_before = F.max(last_start).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    return _follow_quotes(blocks, in_file).select(
+        *_BLOCK, F.col("inside").alias("entered_inside"), start_before.alias("start_before")
     )

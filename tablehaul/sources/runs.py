@@ -6,24 +6,39 @@ its own, ``<root>/<id>_<epoch ms>``, and runs that were handed over lie under ``
 
 import logging
 import re
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Hashable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablehaul.errors import SchemaError, StorageError
 from tablehaul.frames import union_all
+from tablehaul.session import side_by_side
 from tablehaul.sources.exports import Export, ExportState
-from tablehaul.sources.storage import Folder, is_hidden, unique_name
+from tablehaul.sources.formats import PARQUET, SOURCE_FILE, FileFormat
+from tablehaul.storage.folders import SUCCESS_MARKER, Folder, is_hidden, unique_name
 
 logger = logging.getLogger(__name__)
 
-SUCCESS_MARKER = "_SUCCESS"
-
 _RUN_TIME = re.compile(r".+_(-?[0-9]+)")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What it takes to read a run's files: their format, their columns, and those that are no part of the table."""
+
+    files: FileFormat
+    schema: StructType
+    annotations: tuple[str, ...] = ()
+
+    def read(self, spark: SparkSession, paths: Sequence[str], with_file: bool = False, **options: str) -> DataFrame:
+        return self.files.read(spark, paths, self.schema, with_file, **options).drop(*self.annotations)
+
+
 @dataclass(frozen=True)
 class StagedRun:
     """A finished export folder. It has no ``state`` if another tool wrote it."""
@@ -32,13 +47,29 @@ class StagedRun:
     run_ms: int = 0
     state: ExportState | None = None
 
+    @cached_property
+    def layout(self) -> Layout:
+        """The layout that was recorded, or else that of the folder's Parquet files."""
+        if self.state is None:
+            return Layout(FileFormat(PARQUET), self.folder.spark.read.parquet(self.folder.uri).schema)
+        return Layout(FileFormat(self.state.file_format), self.state.schema, tuple(self.state.annotations))
+
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
-        """Read a recorded export, or else Parquet files, with the folder's own schema."""
+        """Read the run, or only some slices of it, with its own schema."""
         if self.state is not None:
             return Export(self.folder).read(slices).drop(*self.state.annotations)
         if slices is not None:
             raise StorageError(f"{self.folder} was not exported in slices")
-        return self.folder.spark.read.parquet(self.folder.uri)
+        return self.read_files([self.folder.uri])
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """Read some of the run's files. In another tool's folder, subfolder names may stand for columns."""
+        return self.layout.read(self.folder.spark, paths, **({} if self.state else {"basePath": self.folder.uri}))
+
+    def is_dated_by_path(self) -> bool:
+        """Tell whether every data file lies directly in a folder whose name ends in the run's time."""
+        is_flat = self.state.data == "" if self.state else not self.folder.count("*=*")
+        return is_flat and self.folder.name.endswith(f"_{self.run_ms}")
 
 
 def shared_folder(root: Folder, keyspace: str, table: str) -> Folder:
@@ -89,26 +120,62 @@ def local_runs(root: Folder, export_id: str) -> list[StagedRun]:
     return list(runs.values())
 
 
+def group_runs(runs: Sequence[StagedRun], kind: Callable[[StagedRun], Hashable]) -> list[list[StagedRun]]:
+    """Group the runs that one scan can read: those of one ``kind`` whose files tell their run by their path."""
+
+    def scan_of(run: StagedRun) -> Hashable:
+        return kind(run) if run.is_dated_by_path() else run.folder.uri
+
+    groups = defaultdict(list)
+    for run, scan in zip(runs, side_by_side(runs[0].folder.spark, scan_of, runs), strict=True):
+        groups[scan].append(run)
+    return list(groups.values())
+
+
+def run_time(group: Sequence[StagedRun], file_path: str) -> Column:
+    """The time of a row's run, given one of ``group_runs`` and the column that holds the path of the row's file."""
+    if len(group) == 1:
+        return F.lit(group[0].run_ms).cast("long")
+    folder = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
+    return F.substring_index(folder, "_", -1).cast("long")
+
+
+def scan_runs(runs: Sequence[StagedRun], run_column: str, slices: Collection[str] | None = None) -> list[DataFrame]:
+    """Read each run by its own schema, with its time as ``run_column``.
+
+    Runs of the same layout share a DataFrame, so thousands of run folders are still only a few scans.
+    """
+    groups = group_runs(runs, lambda run: run.layout) if slices is None else [[run] for run in runs]
+    spark, scans = runs[0].folder.spark, []
+    for group in groups:
+        if len(group) == 1:
+            rows = group[0].read(slices)
+        else:
+            rows = group[0].layout.read(spark, [run.folder.uri for run in group], with_file=True)
+        scans.append(rows.select(run_time(group, f"{SOURCE_FILE}.file_path").alias(run_column), "*").drop(SOURCE_FILE))
+    return scans
+
+
 def read_runs(runs: Sequence[StagedRun], run_column: str = "run_ms") -> DataFrame:
-    """Read one or more runs as one table, each by its own schema, with columns matched by name.
+    """Read one or more runs as one table, with columns matched by name.
 
     A column that a run lacks is null in its rows. Runs that give a column different types are refused.
     """
-    frames = [run.read() for run in runs]
+    scans = scan_runs(runs, run_column)
     types: dict[str, str] = {}
-    for run, frame in zip(runs, frames, strict=True):
-        for name, given in frame.dtypes:
-            if types.setdefault(name, given) != given:
-                raise SchemaError(f"{name} is {given} in {run.folder} but {types[name]} in another run")
-    stamps = [F.lit(run.run_ms).cast("long").alias(run_column) for run in runs]
-    return union_all([frame.select(stamp, "*") for stamp, frame in zip(stamps, frames, strict=True)])
+    for run in runs:
+        for field in run.layout.schema:
+            given = field.dataType.simpleString()
+            if types.setdefault(field.name, given) != given:
+                raise SchemaError(f"{field.name} is {given} in {run.folder} but {types[field.name]} in another run")
+    return union_all(scans)
 
 
 def restore_runs(archive: DataFrame, root: Folder, export_id: str, run_column: str = "run_ms") -> None:
     """Unpack a table that holds the rows of many runs into Parquet run folders under ``<root>/<id>/``."""
     gathered = root / export_id
     unpacked = gathered / unique_name("_restore")
-    archive.hint("rebalance", run_column).write.partitionBy(run_column).parquet(unpacked.uri)
+    archive.write.partitionBy(run_column).parquet(unpacked.uri)
     for name in unpacked.folders():
         folder = run_folder(gathered, export_id, int(name.removeprefix(f"{run_column}=")))
         (unpacked / name).rename(folder)

@@ -6,9 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from tablehaul.sources.keyed_table import KeyedTable
-from tablehaul.sources.storage import Folder
 from tablehaul.sources.tables import PlainTable, Table
 from tablehaul.sources.wide_column import WideColumnTable
+from tablehaul.storage.folders import Folder
 
 WIDE_COLUMN = "wide-column"
 KEYED_PARQUET = "keyed-parquet"

@@ -1,12 +1,14 @@
 """Tables that are reached through a Spark data source."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tablehaul.frames import empty_table
-from tablehaul.sources.pacing import WriteTuning, in_waves
+from tablehaul.frames import with_schema
+from tablehaul.sources.pacing import Rescan, WriteTuning, paced
 
 
 class Table(Protocol):
@@ -15,14 +17,24 @@ class Table(Protocol):
     upserts: bool
     """Whether a written row replaces the stored row of the same key."""
 
+    @property
+    def schema(self) -> StructType:
+        """The table's columns. Fails if the table does not exist."""
+
     @property
     def key(self) -> Sequence[str]:
         """The key columns, if the table itself can tell them."""
 
+    @property
+    def version(self) -> str | None:
+        """The column by which the table itself keeps a newer row from being replaced by an older one, if any."""
+
     def read(self) -> DataFrame:
-        """All rows, with the table's own schema. Fails if the table does not exist."""
+        """All rows."""
 
-    def write(self, rows: DataFrame, tuning: WriteTuning | None = None, label: str = "") -> None:
+    def write(
+        self, rows: DataFrame, tuning: WriteTuning | None = None, label: str = "", rescan: Rescan | None = None
+    ) -> None:
         """Add rows that have some or all of the table's columns, at full speed or within ``tuning``."""
 
 
@@ -31,29 +43,30 @@ class PlainTable:
 
     upserts = False
     key: Sequence[str] = ()
+    version = None
 
     def __init__(self, spark: SparkSession, source_format: str, options: Mapping[str, str]):
         self._spark = spark
         self._format = source_format
         self._options = dict(options)
 
+    @cached_property
+    def schema(self) -> StructType:
+        return self.read().schema
+
     def read(self) -> DataFrame:
         return self._spark.read.format(self._format).options(**self._options).load()
 
-    def write(self, rows: DataFrame, tuning: WriteTuning | None = None, label: str = "") -> None:
-        layout = empty_table(rows.sparkSession, self.read().schema)
-        self.append(layout.unionByName(rows, allowMissingColumns=True), tuning)
+    def write(
+        self, rows: DataFrame, tuning: WriteTuning | None = None, label: str = "", rescan: Rescan | None = None
+    ) -> None:
+        for wave in paced(rows, tuning, rescan):
+            self.append(with_schema(wave, self.schema), tuning)
 
     def append(self, rows: DataFrame, tuning: WriteTuning | None = None) -> None:
-        """Hand the rows to the data source as they are."""
-        if tuning is None:
-            self._save(rows, {})
-            return
-        for wave in in_waves(rows, tuning.concurrent_writes):
-            self._save(wave.coalesce(tuning.concurrent_writes), self._tuning_options(tuning))
-
-    def _save(self, rows: DataFrame, options: Mapping[str, object]) -> None:
-        rows.write.format(self._format).options(**{**self._options, **options}).mode("append").save()
+        """Hand the rows to the data source as they are, in one write."""
+        options = self._options | (self._tuning_options(tuning) if tuning else {})
+        rows.write.format(self._format).options(**options).mode("append").save()
 
     def _tuning_options(self, tuning: WriteTuning) -> dict[str, object]:
         """Say the batch limits in the format's own words. A Parquet batch is a row group."""

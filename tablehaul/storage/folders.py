@@ -1,8 +1,4 @@
-"""Folders on any Hadoop file system, and the small records that say what is finished in them.
-
-Nothing here deletes or overwrites. Data goes to a new folder and counts once a record names it, so a
-job that dies at any point leaves the previous state readable.
-"""
+"""Folders on any Hadoop file system, and the small records that say what is finished in them."""
 
 from __future__ import annotations
 
@@ -15,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from tablehaul.errors import StorageError
 
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def unique_name(prefix: str) -> str:
     """A folder name that no other attempt will choose."""
@@ -70,9 +68,9 @@ class Folder:
         """The names of the direct subfolders, sorted."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
-    def has_files(self, pattern: str) -> bool:
-        """Tell whether any name directly in the folder matches a pattern such as ``*.csv``."""
-        return bool(self._fs.globStatus((self / pattern)._path))
+    def count(self, pattern: str) -> int:
+        """The number of names directly in the folder that match a pattern such as ``*.csv``."""
+        return len(self._fs.globStatus((self / pattern)._path) or ())
 
     def _entries(self) -> list:
         return list(self._fs.listStatus(self._path)) if self.exists() else []
@@ -109,16 +107,18 @@ class Folder:
 
 @dataclass(frozen=True)
 class Journal:
-    """The state of an export, a table or a job, as numbered JSON files of which the last counts."""
+    """The state of an export, a table or a job, as JSON files numbered from 1, of which the last counts."""
 
     folder: Folder
 
+    def last_number(self) -> int:
+        """The number of the last record, or 0 if there is none."""
+        return self.folder.count("[0-9]*.json")
+
     def latest(self) -> tuple[int, dict | None]:
         """The number and content of the last record, or ``(0, None)`` if there is none."""
-        names = [name for name in self.folder.files() if not is_hidden(name)]
-        if not names:
-            return 0, None
-        return int(names[-1].removesuffix(".json")), self.folder.read_json(names[-1])
+        number = self.last_number()
+        return number, self.folder.read_json(f"{number:08d}.json") if number else None
 
     def record(self, number: int, state: dict) -> None:
         """Add a record. This fails if another writer has taken the number in the meantime."""

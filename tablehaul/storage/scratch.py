@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablehaul.errors import StorageError
-from tablehaul.frames import fits_broadcast
-from tablehaul.sources.storage import Folder, unique_name
+from tablehaul.input_size import fits_broadcast
+from tablehaul.storage.folders import Folder, unique_name
 
 SET_ASIDE = "set_aside"
 

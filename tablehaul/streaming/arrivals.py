@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablehaul.session import job_session
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
 
 # State can outgrow the executors' memory, so it is kept in RocksDB, and only its changes are uploaded.
 _STREAM_SETTINGS = {

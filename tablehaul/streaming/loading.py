@@ -9,8 +9,8 @@ from tablehaul.functions.rows import has_null
 from tablehaul.operators.merge import OUTDATED, conform, flag_outdated, winners
 from tablehaul.sources.exports import Export
 from tablehaul.sources.pacing import WriteTuning
-from tablehaul.sources.storage import Folder
 from tablehaul.sources.tables import Table
+from tablehaul.storage.folders import Folder
 from tablehaul.streaming.arrivals import start
 from tablehaul.streaming.staging import stage_batch
 
@@ -27,16 +27,19 @@ def import_continuously(
 ) -> StreamingQuery:
     """Upsert arriving rows so that, for each key, the row with the greatest ``version`` ends up in the target.
 
-    The target stores that column too and is the only state: a late row is compared with what is there.
-    So neither the order of arrival nor a repeated batch changes the result.
+    The target stores that column too and is the only state, so neither the order of arrival nor a repeated
+    batch changes the result. A target that was created with this ``version`` lets the greatest win by itself,
+    and a batch then costs only its own rows. Any other target is read, to compare late rows with what is there.
     """
+    schema, resolves_versions = target.schema, target.version == version
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        stored = target.read()
-        rows = conform(batch, stored.schema, key)
+        rows = conform(batch, schema, key)
         stage_batch(rows.where(has_null(key)), rejected, batch_id)
-        judged = flag_outdated(winners(rows.where(~has_null(key)), key, newest_by=[version]), stored, key, version)
-        target.write(judged.where(f"NOT {OUTDATED}").drop(OUTDATED), tuning, label=f"batch-{batch_id}")
+        rows = winners(rows.where(~has_null(key)), key, newest_by=[version])
+        if not resolves_versions:
+            rows = flag_outdated(rows, target.read(), key, version).where(f"NOT {OUTDATED}").drop(OUTDATED)
+        target.write(rows, tuning, label=f"batch-{batch_id}")
 
     return start(staged.writeStream.foreachBatch(load), checkpoint, every)
 

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablehaul.functions.periods import utc_date
 from tablehaul.sources.keyed_table import KeyedTable
-from tablehaul.sources.runs import SUCCESS_MARKER
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import SUCCESS_MARKER, Folder
 from tablehaul.streaming.arrivals import start
 
 

@@ -12,7 +12,7 @@ from tablehaul.operators.selection import select_rows
 from tablehaul.operators.slicing import Slicing
 from tablehaul.sources.exports import SLICE, Export
 from tablehaul.sources.formats import FileFormat
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
 from tablehaul.streaming.arrivals import start
 
 

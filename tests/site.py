@@ -10,7 +10,7 @@ from tablehaul import JobSpec, parse_job
 from tablehaul.frames import small_table
 from tablehaul.sources.exports import Export
 from tablehaul.sources.keyed_table import KeyedTable
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
 
 ITEM_SCHEMA = "id bigint, name string, made timestamp"
 

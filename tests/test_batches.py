@@ -17,7 +17,7 @@ from tablehaul.sources.arrow_tasks import batch_ends
 from tablehaul.sources.batches import load_in_batches, write_in_batches
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.sources.pacing import WriteTuning, in_waves
-from tablehaul.sources.scratch import materialize
+from tablehaul.storage.scratch import materialize
 from tests.support import assert_same, local_path
 
 TUNING = WriteTuning(batch_rows=40, batch_bytes=3000, concurrent_writes=3)

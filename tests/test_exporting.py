@@ -6,7 +6,7 @@ from tablehaul import JobFailed, StorageError, export_tables
 from tablehaul.plans.housekeeping import superseded_paths
 from tablehaul.plans.reports import write_manifest
 from tablehaul.sources.exports import SLICE, Export
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
 from tests.site import at, entry
 from tests.support import files_below, local_path, rows_of
 

@@ -13,7 +13,7 @@ from tablehaul.plans.importing import CANDIDATES, CSV_RECORDS, NULL_KEYS
 from tablehaul.plans.migrating import migrate_slice_by_slice
 from tablehaul.sources.exports import Export
 from tablehaul.sources.runs import local_runs, read_runs
-from tablehaul.sources.storage import Folder
+from tablehaul.storage.folders import Folder
 from tests.site import at, entry
 from tests.support import files_below, local_path, rows_of
 
@@ -226,8 +226,8 @@ def test_a_second_catch_up_moves_no_dated_row(spark, site):
     site.put_target([(9, "a", FEB)])
     job = site.job()
     for expected in ([2, 4, 5], [5]):
-        done = catch_up(spark, job, job.table(), ["name"], "made")
-        assert [row[0] for row in rows_of(Export(Folder(spark, done.export)).read())] == expected
+        moved = catch_up(spark, job, job.table(), ["name"], "made")
+        assert [row[0] for row in rows_of(Export(Folder(spark, moved)).read())] == expected
 
 
 def test_sync_handles_maps_and_finds_nothing_the_second_time(spark, site):

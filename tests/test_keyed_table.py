@@ -31,7 +31,7 @@ def test_random_upserts_and_deletes_give_what_a_dictionary_gives(spark, site):
 
     assert expected_history == [
         (load.inserted_rows, load.changed_rows, load.unchanged_rows, load.deleted_rows, load.target_rows)
-        for load in load_history(table)
+        for load in load_history(table).orderBy("load_no").collect()
     ]
     plain = table.compact()
     assert rows_of(spark.read.parquet(plain.uri)) == rows_of(table.read()) == sorted(model.values(), key=repr)

@@ -14,7 +14,7 @@ from tablehaul.plans.context import JobContext
 from tablehaul.plans.exporting import chosen_rows
 from tablehaul.plans.importing import TableImport, staged_runs
 from tablehaul.runbook.store import open_job, path_map_target
-from tablehaul.sources.scratch import scratch_folder
+from tablehaul.storage.scratch import scratch_folder
 from tests.support import assert_same, plan_of
 
 
