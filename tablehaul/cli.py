@@ -1,25 +1,29 @@
-"""The command line: ``tablehaul <command> <job file> [options]``.
+"""The command line: ``tablehaul <command> [job file] [options]``.
 
 The exit status is 0 on success, 1 if a table failed or a check found a fault, and 2 for a bad job file.
 """
 
-import argparse
 import logging
 import os
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablehaul.errors import JobFileError
-from tablehaul.operators.listing import inventory
+from tablehaul.errors import JobFileError, TransferError
+from tablehaul.operators.listing import copy_check, inventory, run_status
+from tablehaul.operators.profiling import column_profile
 from tablehaul.operators.selection import preview
-from tablehaul.plans.checks import check_arrival, check_exports, check_selection
+from tablehaul.operators.slice_planning import even_limits
+from tablehaul.plans.checks import check_arrival, check_exports, check_selection, write_differences
 from tablehaul.plans.context import JobContext, JobFailed, TableResult
-from tablehaul.plans.exporting import export_tables
+from tablehaul.plans.exporting import chosen_rows, export_tables
 from tablehaul.plans.housekeeping import compact_targets, create_targets, superseded_paths
 from tablehaul.plans.importing import import_tables
-from tablehaul.plans.job_file import load_job
-from tablehaul.plans.migrating import catch_up, migrate, sync, undo_load
+from tablehaul.plans.job_file import DEFAULT_JOB_FILE, load_job
+from tablehaul.plans.migrating import catch_up, migrate, migrate_slice_by_slice, sync, undo_load
+from tablehaul.plans.sizing import estimate_export_size
 from tablehaul.plans.spec import JobSpec
 from tablehaul.sources.file_listing import list_files
 
@@ -27,51 +31,29 @@ logger = logging.getLogger("tablehaul")
 
 SUCCESS, FAILURE, BAD_JOB_FILE = 0, 1, 2
 
-_MOVES: dict[str, tuple[Callable, str]] = {
-    "export": (export_tables, "stage every listed table"),
-    "import": (import_tables, "load every listed table from its staged files"),
-    "migrate": (migrate, "export, then import"),
-}
-_CHECKS: dict[str, tuple[Callable, str]] = {
-    "dry-run": (check_selection, "validate the filters and count the rows that they select"),
-    "check-exports": (check_exports, "compare the staged files with the source"),
-    "check-arrival": (check_arrival, "look the selected rows up in the target"),
-}
-_CHORES: dict[str, tuple[Callable, str]] = {
-    "create-targets": (create_targets, "create missing keyed-parquet targets"),
-    "compact": (compact_targets, "fold keyed-parquet targets into plain Parquet"),
-    "superseded": (superseded_paths, "list replaced and unfinished files that may be removed"),
+_OPTIONS = {
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a job file variable"},
+    "--table": {"help": "the view or table name, if the job lists several"},
+    "--resume": {"action": "store_true", "help": "skip what earlier attempts finished"},
+    "--slices": {"nargs": "+", "metavar": "SLICE", "help": "only these slices"},
+    "--rows": {"type": int, "help": "how many rows to show"},
+    "--count": {"type": int, "default": 16, "help": "how many slices to plan"},
+    "--partition-key": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "the columns of a store partition"},
+    "--time-column": {"required": True, "metavar": "COLUMN", "help": "the column that dates a row"},
+    "work_folder": {"help": "the folder that the import printed"},
+    "copy_root": {"help": "where the staging root was copied to"},
 }
+_PREVIEW_ROWS, _REPORT_ROWS = 10, 200
 
+Handler = Callable[[SparkSession, JobSpec, Namespace], None]
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tablehaul", description="Move tables between stores through staged files.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, purpose: str, one_table: bool = False) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=purpose, description=purpose)
-        options.add_argument("job_file")
-        options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job file variable")
-        if one_table:
-            options.add_argument("--table", help="the view or table name, if the job lists several")
-        return options
-
-    for name, (_, purpose) in _MOVES.items():
-        options = command(name, purpose)
-        options.add_argument("--resume", action="store_true", help="skip what earlier attempts finished")
-        options.add_argument("--slices", nargs="+", metavar="SLICE", help="only these slices")
-    for name, (_, purpose) in (_CHECKS | _CHORES).items():
-        command(name, purpose)
-
-    options = command("catch-up", "move the rows later than the target's latest", one_table=True)
-    options.add_argument("--partition-key", nargs="+", required=True, metavar="COLUMN")
-    options.add_argument("--time-column", required=True, metavar="COLUMN")
-    options = command("sync", "make the target equal to the source, deletions included", one_table=True)
-    options.add_argument("--partition-key", nargs="+", default=[], metavar="COLUMN", help="skip equal partitions")
-    command("undo", "take back a load that kept an undo log", one_table=True).add_argument("work_folder")
-    command("preview", "show a source table's first rows", one_table=True).add_argument("--rows", type=int, default=10)
-    command("inventory", "show files and bytes below the staging root").add_argument("--rows", type=int, default=200)
-    return parser
+
+class _Command(NamedTuple):
+    run: Handler
+    options: tuple[str, ...]
+
+
+_COMMANDS: dict[str, _Command] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -88,37 +70,180 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tablehaul {args.command} {job.name}").getOrCreate()
     try:
-        return _run(spark, job, args)
+        _COMMANDS[args.command].run(spark, job, args)
     except Exception as error:
+        # Only the message is logged: a traceback could show a password, and cannot be redacted.
         if isinstance(error, JobFailed):
             _print_results(error.results)
         logger.error("%s", job.redact(str(error)))
         return FAILURE
+    return SUCCESS
 
 
-def _run(spark: SparkSession, job: JobSpec, args: argparse.Namespace) -> int:
-    match args.command:
-        case name if name in _MOVES:
-            _print_results(_MOVES[name][0](spark, job, args.resume, args.slices))
-        case name if name in _CHECKS:
-            return _print_check(_CHECKS[name][0](spark, job))
-        case name if name in _CHORES:
-            _print_lines(_CHORES[name][0](spark, job))
-        case "catch-up":
-            print(catch_up(spark, job, job.table(args.table), args.partition_key, args.time_column).export)
-        case "sync":
-            print(sync(spark, job, job.table(args.table), args.partition_key))
-        case "undo":
-            undo_load(spark, job, job.table(args.table), args.work_folder)
-        case "preview":
-            spec = job.table(args.table)
-            rows = preview(JobContext(spark, job).source(spec).read(), spec.source_key, args.rows)
-            rows.printSchema()
-            rows.show(args.rows, truncate=False)
-        case "inventory":
-            listing = list_files(JobContext(spark, job).spark, {"staging": job.staging_root})
-            inventory(listing).drop("site").orderBy("prefix").show(args.rows, truncate=False)
-    return SUCCESS
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tablehaul", description="Move tables between stores through staged files.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, command in _COMMANDS.items():
+        arguments = commands.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
+        arguments.add_argument("job_file", nargs="?", default=DEFAULT_JOB_FILE, help="default: %(default)s")
+        for option in ("--set", *command.options):
+            arguments.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
+    """Register a function as a command. Its docstring is the command's help text."""
+
+    def register(run: Handler) -> Handler:
+        _COMMANDS[name] = _Command(run, options)
+        return run
+
+    return register
+
+
+@_command("preview", "--table", "--rows")
+def _preview(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Show a source table's columns and first rows."""
+    spec, count = job.table(args.table), args.rows or _PREVIEW_ROWS
+    rows = preview(JobContext(spark, job).source(spec).read(), spec.source_key, count)
+    rows.printSchema()
+    rows.show(count, truncate=False)
+
+
+@_command("dry-run")
+def _dry_run(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Validate the filters and count the rows that they select."""
+    _print_check(check_selection(spark, job))
+
+
+@_command("profile", "--table")
+def _profile(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Count the nulls, empty and distinct values of each selected column."""
+    rows = _selected_rows(spark, job, args)
+    column_profile(rows).show(len(rows.columns), truncate=False)
+
+
+@_command("estimate-size", "--table")
+def _estimate_size(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Predict the bytes of a table's export in each format."""
+    estimates = estimate_export_size(_selected_rows(spark, job, args))
+    _print_lines(f"{estimate.file_format}\t{estimate.estimated_bytes}" for estimate in estimates)
+
+
+@_command("plan-slices", "--table", "--time-column", "--count")
+def _plan_slices(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Suggest the limits of date slices of about equal size."""
+    cuts = even_limits(_selected_rows(spark, job, args), args.time_column, args.count)
+    limits = cuts.select("cut_at").distinct().orderBy("cut_at").selectExpr("string(cut_at)").collect()
+    print(f"limits: [{', '.join(limit for (limit,) in limits)}]")
+
+
+@_command("create-targets")
+def _create_targets(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Create missing keyed-parquet targets."""
+    _print_lines(create_targets(spark, job))
+
+
+@_command("export", "--resume", "--slices")
+def _export(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Stage every listed table."""
+    _print_results(export_tables(spark, job, args.resume, args.slices))
+
+
+@_command("check-exports")
+def _check_exports(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Compare the staged files with the source."""
+    _print_check(check_exports(spark, job))
+
+
+@_command("inventory", "--rows")
+def _inventory(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Show the files and bytes under each folder of the staging root."""
+    folders = inventory(_listing(spark, job)).drop("site").orderBy("prefix")
+    folders.show(args.rows or _REPORT_ROWS, truncate=False)
+
+
+@_command("runs", "--rows")
+def _runs(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Tell finished run folders on the volume from broken ones."""
+    runs = run_status(_listing(spark, job)).drop("site").orderBy("export_id", "run_ms")
+    runs.show(args.rows or _REPORT_ROWS, truncate=False)
+
+
+@_command("check-copy", "copy_root", "--rows")
+def _check_copy(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """List the files that a copy of the staging root lacks, adds or has at another size."""
+    faults = copy_check(_listing(spark, job, copy=args.copy_root), "staging", "copy")
+    if count := faults.count():
+        faults.orderBy("object_path").show(args.rows or _REPORT_ROWS, truncate=False)
+        raise TransferError(f"{count} files differ between the staging root and its copy")
+
+
+@_command("import", "--resume", "--slices")
+def _import(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Load every listed table from its staged files."""
+    _print_results(import_tables(spark, job, args.resume, args.slices))
+
+
+@_command("migrate", "--resume", "--slices")
+def _migrate(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Export and then import; named slices are moved one after the other."""
+    if args.slices:
+        _print_results(migrate_slice_by_slice(spark, job, args.slices, args.resume))
+    else:
+        _print_results(migrate(spark, job, args.resume))
+
+
+@_command("check-arrival")
+def _check_arrival(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Look the selected rows up in the target."""
+    _print_check(check_arrival(spark, job))
+
+
+@_command("differences", "--table")
+def _differences(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Store every key on which the selected rows and the target disagree."""
+    print(write_differences(spark, job, job.table(args.table)))
+
+
+@_command("catch-up", "--table", "--partition-key", "--time-column")
+def _catch_up(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Move the rows that are later than the target's latest of their store partition."""
+    print(catch_up(spark, job, job.table(args.table), args.partition_key, args.time_column))
+
+
+@_command("sync", "--table", "--partition-key")
+def _sync(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Make the target equal to the source, deletions included."""
+    print(sync(spark, job, job.table(args.table), args.partition_key))
+
+
+@_command("undo", "work_folder", "--table")
+def _undo(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Take back a load that kept an undo log."""
+    undo_load(spark, job, job.table(args.table), args.work_folder)
+
+
+@_command("compact")
+def _compact(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Fold keyed-parquet targets into plain Parquet."""
+    _print_lines(compact_targets(spark, job))
+
+
+@_command("superseded")
+def _superseded(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """List the replaced and unfinished files that may be removed."""
+    _print_lines(superseded_paths(spark, job))
+
+
+def _selected_rows(spark: SparkSession, job: JobSpec, args: Namespace) -> DataFrame:
+    context, spec = JobContext(spark, job), job.table(args.table)
+    context.register_views(before=spec)
+    return chosen_rows(context, spec)
+
+
+def _listing(spark: SparkSession, job: JobSpec, **other_sites: str) -> DataFrame:
+    return list_files(JobContext(spark, job).spark, {"staging": job.staging_root, **other_sites})
 
 
 def _print_lines(lines: Iterable[str]) -> None:
@@ -130,6 +255,7 @@ def _print_results(results: Sequence[TableResult]) -> None:
     _print_lines("\t".join([result.spec.name, result.status, *result.folders]) for result in results)
 
 
-def _print_check(report: DataFrame) -> int:
-    report.show(report.count(), truncate=False)
-    return SUCCESS if report.where("NOT ok").isEmpty() else FAILURE
+def _print_check(verdicts: DataFrame) -> None:
+    verdicts.show(verdicts.count(), truncate=False)
+    if faulty := [verdict.table_name for verdict in verdicts.collect() if not verdict.ok]:
+        raise TransferError(f"the check found a fault in {', '.join(faulty)}")

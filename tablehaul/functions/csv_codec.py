@@ -17,6 +17,8 @@ _DIALECT = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    # This defaults to NUL, which the reader would then drop from text.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -43,9 +45,8 @@ def decode(rows: DataFrame, schema: StructType) -> DataFrame:
 def encoded_schema(schema: StructType) -> StructType:
     """The types of a table's columns in its CSV files."""
     as_text = _NESTED | BinaryType | VariantType
-    return StructType(
-        [StructField(field.name, StringType() if isinstance(field.dataType, as_text) else field.dataType) for field in schema]
-    )
+    types = {field.name: StringType() if isinstance(field.dataType, as_text) else field.dataType for field in schema}
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
 def _encoded(field: StructField) -> Column | str:

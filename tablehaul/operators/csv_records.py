@@ -19,10 +19,10 @@ _VALUE_REASONS = ("bad_number", "bad_time", "bad_value")
 
 
 def headers(records: DataFrame) -> DataFrame:
-    """``csv_id``, ``run_ms`` and the field ``names`` of every file with a soundly quoted header."""
+    """The soundly quoted header records, each with its field ``names``."""
     header = F.col("record_text")
     sound = records.where("record_no = 0").where(is_sound(header))
-    return sound.select("csv_id", "run_ms", F.transform(raw_fields(header), field_text).alias("names"))
+    return sound.withColumn("names", F.transform(raw_fields(header), field_text))
 
 
 def check_records(records: DataFrame, schema: StructType, key: Sequence[str]) -> DataFrame:

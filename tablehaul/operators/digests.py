@@ -21,7 +21,8 @@ def digests(rows: DataFrame, groups: Sequence[Column | str] = ()) -> DataFrame:
     columns = sorted(rows.columns)
     sums = [F.sum(row_hash(rows, columns, seed).cast("decimal(28,0)")) for seed in (1, 2)]
     count = F.count("*")
-    return rows.groupBy(*groups).agg(count.alias("row_count"), F.sha2(F.concat_ws(":", count, *sums), 256).alias("digest"))
+    digest = F.sha2(F.concat_ws(":", count, *sums), 256)
+    return rows.groupBy(*groups).agg(count.alias("row_count"), digest.alias("digest"))
 
 
 def compare_digests(source: DataFrame, target: DataFrame, on: Sequence[str] = ()) -> DataFrame:

@@ -37,7 +37,8 @@ def inventory(listing: DataFrame) -> DataFrame:
 
     depth = F.explode(F.sequence(F.lit(0), F.regexp_count("prefix", F.lit("/"))))
     ancestor = F.expr("if(depth = 0, '', substring_index(prefix, '/', depth) || '/') AS prefix")
-    return files.groupBy("site", "prefix").agg(*totals).withColumn("depth", depth).groupBy("site", ancestor).agg(*totals)
+    folders = files.groupBy("site", "prefix").agg(*totals)
+    return folders.withColumn("depth", depth).groupBy("site", ancestor).agg(*totals)
 
 
 def run_status(listing: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def copy_check(listing: DataFrame, source_site: str, target_site: str) -> DataFr
     return pairs.where("NOT source_bytes <=> target_bytes").selectExpr(
         "object_path",
         "if(contains(object_path, '/'), substring_index(object_path, '/', 1), '') AS folder",
-        "CASE WHEN target_bytes IS NULL THEN 'missing' WHEN source_bytes IS NULL THEN 'extra' ELSE 'size' END AS problem",
+        "if(target_bytes IS NULL, 'missing', if(source_bytes IS NULL, 'extra', 'size')) AS problem",
         "source_bytes",
         "target_bytes",
     )

@@ -30,5 +30,6 @@ def rank_by_size(rows: DataFrame, size: str, rank: str, spread_by: Sequence[str]
     bands = sizes.groupBy("_band").agg(F.sum("_ties").alias("_ties"))
     band_starts = bands.select("_band", rows_above(Window.orderBy(F.desc("_band"))).alias("_above_band"))
     in_band = rows_above(Window.partitionBy("_band").orderBy(F.desc(quote(size))))
-    ranks = sizes.join(F.broadcast(band_starts), "_band").select(quote(size), (F.col("_above_band") + in_band + 1).alias(rank))
+    place = (F.col("_above_band") + in_band + 1).alias(rank)
+    ranks = sizes.join(F.broadcast(band_starts), "_band").select(quote(size), place)
     return lookup(rows, ranks, [size], spread_by).select(*quoted(rows.columns), rank)

@@ -18,7 +18,8 @@ _DAMAGE = ("equal", "lost", "gained", "truncated", "changed")
 
 def _comparable_pairs(source: DataFrame, target: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     pairs = pair_rows(source, target, key, how)
-    return pairs.withColumns({side: comparable(F.col(side), pairs.schema[side].dataType) for side in ("_source", "_target")})
+    sides = {side: comparable(F.col(side), pairs.schema[side].dataType) for side in ("_source", "_target")}
+    return pairs.withColumns(sides)
 
 
 def row_differences(source: DataFrame, target: DataFrame, key: Sequence[str], newer_by: str | None = None) -> DataFrame:
@@ -27,13 +28,13 @@ def row_differences(source: DataFrame, target: DataFrame, key: Sequence[str], ne
     With ``newer_by``, ``newer_side`` names the side whose value in that column is greater, if any.
     """
     unequal = [
-        F.when(F.expr(f"NOT _source.{quote(name)} <=> _target.{quote(name)}"), name) for name in other_columns(source, key)
-    ]
-    paired = F.expr("_source IS NOT NULL AND _target IS NOT NULL")
-    report = [
-        F.expr("CASE WHEN _target IS NULL THEN 'missing' WHEN _source IS NULL THEN 'extra' ELSE 'different' END AS problem"),
-        F.array_compact(F.when(paired, F.array(*unequal)).otherwise(F.array())).cast("array<string>").alias("differing_columns"),
+        F.when(F.expr(f"NOT _source.{quote(name)} <=> _target.{quote(name)}"), name)
+        for name in other_columns(source, key)
     ]
+    is_paired = F.expr("_source IS NOT NULL AND _target IS NOT NULL")
+    differing = F.when(is_paired, F.array_compact(F.array(*unequal))).otherwise(F.array()).cast("array<string>")
+    problem = F.when(F.isnull("_target"), "missing").when(F.isnull("_source"), "extra").otherwise("different")
+    report = [problem.alias("problem"), differing.alias("differing_columns")]
     if newer_by:
         ours, theirs = F.col("_source")[newer_by], F.col("_target")[newer_by]
         report.append(F.when(ours > theirs, "source").when(ours < theirs, "target").alias("newer_side"))
@@ -70,7 +71,8 @@ def slice_counts(source: DataFrame, target: DataFrame, slice_name: Column) -> Da
     """Per slice, each side's rows and how many of them have no equal row on the other side."""
 
     def side(rows: DataFrame, ours: int) -> DataFrame:
-        return rows.select(slice_name.alias("slice"), row_image(rows, source.columns).alias("image"), F.lit(ours).alias("ours"))
+        image = row_image(rows, source.columns)
+        return rows.select(slice_name.alias("slice"), image.alias("image"), F.lit(ours).alias("ours"))
 
     copies = (
         side(source, 1)

@@ -62,7 +62,8 @@ def dry_run(source: DataFrame, filter_texts: Sequence[str | None], partition_key
     refusals = {number: filter_refusal(source, text) for number, text in enumerate(filter_texts, 1)}
     valid = [number for number, reason in refusals.items() if reason is None]
     passes = source.select(*quoted(partition_key), *(condition(filter_texts[n - 1]).alias(f"_{n}") for n in valid))
-    per_partition = passes.groupBy(quoted(partition_key)).agg(F.count("*"), *(F.expr(f"count_if(_{n}) AS _{n}") for n in valid))
+    counts = [F.expr(f"count_if(_{number}) AS _{number}") for number in valid]
+    per_partition = passes.groupBy(quoted(partition_key)).agg(F.count("*"), *counts)
 
     def report(number: int, reason: str | None) -> Column:
         rows, partitions = ("NULL", "NULL") if reason else (f"coalesce(sum(_{number}), 0)", f"count_if(_{number} > 0)")

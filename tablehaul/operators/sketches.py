@@ -66,7 +66,8 @@ class KeySummary:
     @staticmethod
     def _addressed(rows: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:
         columns = ", ".join(quoted(key))
-        return rows.selectExpr("*", f"pmod(xxhash64(1, {columns}), {blocks}) AS _block", f"xxhash64(2, {columns}) AS _bits")
+        block, bits = f"pmod(xxhash64(1, {columns}), {blocks})", f"xxhash64(2, {columns})"
+        return rows.selectExpr("*", f"{block} AS _block", f"{bits} AS _bits")
 
     @classmethod
     def _bits(cls) -> list[str]:

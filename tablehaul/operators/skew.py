@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.functions.rows import quoted
+from tablehaul.functions.rows import quote, quoted
 from tablehaul.input_size import fits_broadcast
 
 _SAMPLE_SHARE = 0.02
@@ -27,7 +27,9 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
 
-    key_hash = f"xxhash64({', '.join(quoted(on))})"
+    # Equal values of different types hash differently, so both sides are hashed in the types of the rows.
+    typed_key = (f"try_cast({quote(name)} AS {rows.schema[name].dataType.simpleString()})" for name in on)
+    key_hash = f"xxhash64({', '.join(typed_key)})"
     if not (hot_keys := _parts_of_hot_keys(rows, key_hash)):
         return rows.join(table, list(on), how)
     cases = " ".join(f"WHEN {value}L THEN {count}" for value, count in hot_keys.items())

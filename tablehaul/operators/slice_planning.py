@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.frames import small_table
-from tablehaul.functions.periods import utc_date
+from tablehaul.functions.periods import epoch_micros, utc_date
 from tablehaul.functions.rows import quote
 from tablehaul.operators.selection import condition
 from tablehaul.storage.scratch import materialize
@@ -26,7 +26,8 @@ def coverage_audit(rows: DataFrame, filter_texts: Sequence[str], time_column: st
         F.count("*").alias("row_count"), F.min("at").alias("first_time"), F.max("at").alias("last_time")
     )
     verdict = "CASE size(passed) WHEN 0 THEN 'missed' WHEN 1 THEN 'once' ELSE 'repeated' END AS verdict"
-    return groups.selectExpr("array_join(passed, ',') AS matched", "undated", verdict, "row_count", "first_time", "last_time")
+    matched = "array_join(passed, ',') AS matched"
+    return groups.selectExpr(matched, "undated", verdict, "row_count", "first_time", "last_time")
 
 
 def bisect_dates(rows: DataFrame, time_column: str, parts: int) -> DataFrame:
@@ -88,7 +89,7 @@ def even_limits(rows: DataFrame, time_column: str, slices: int, accuracy: int =
 
     Each cut is a time that occurs, and its rank is off by at most 1/``accuracy`` of the rows.
     """
-    times = rows.select(F.unix_micros(quote(time_column)).alias("micros")).dropna()
+    times = rows.selectExpr(f"{epoch_micros(quote(time_column), rows.schema[time_column].dataType)} AS micros").dropna()
     shares = [number / slices for number in range(1, slices)]
     cuts, total = times.agg(F.percentile_approx("micros", shares, accuracy), F.count("*")).first()
     cuts = cuts or []

@@ -26,5 +26,6 @@ def compact_runs(staged: DataFrame, key: Sequence[str], merged: Folder, null_key
     export = Export(merged)
     export.refuse_existing()
     staged.where(has_null(key)).write.parquet(null_keys.uri)
-    export.create(newest.select(*quoted(other_columns(newest, annotations)), *annotations), FileFormat(), key, annotations)
+    columns = quoted([*other_columns(newest, annotations), *annotations])
+    export.create(newest.select(columns), FileFormat(), key, annotations)
     return export

@@ -18,7 +18,8 @@ from tablehaul.sources.pacing import WriteTuning
 from tablehaul.sources.stores import KEYED_PARQUET, WIDE_COLUMN, Store
 from tablehaul.sources.wide_column import CONNECTION_OPTIONS, CONSISTENCY_LEVELS
 
-# Where workers mount their volume, unless a job names another staging root.
+# Where a worker keeps its job file and mounts its volume, unless others are named.
+DEFAULT_JOB_FILE = "/opt/spark/conf/config.yaml"
 DEFAULT_VOLUME = "/opt/spark/storage"
 
 # Job file settings for an S3 bucket, with the Hadoop options that they become.
@@ -57,7 +58,7 @@ def parse_job(document: Mapping, variables: Mapping[str, str] | None = None) ->
         files=FileFormat(settings.choice("fileFormat", FILE_FORMATS, PARQUET), settings.number("maxRowsPerFile", 0)),
         views=tuple(_view(entry) for entry in settings.sections("views")),
         work_root=settings.text("workRoot"),
-        session_settings=_bucket_settings(settings, bucket),
+        session_settings=_bucket_settings(settings, bucket) | settings.options("sessionSettings"),
         secrets=tuple(_secrets(document)),
     )
     settings.refuse_unread()

@@ -56,6 +56,8 @@ def catch_up(spark: SparkSession, job: JobSpec, spec: TableSpec, partition_key:
 
     Returns the folder of their export, in which each row is annotated with the ``MARK`` that chose it.
     """
+    if not partition_key:
+        raise TransferError(f"a catch-up needs the partition key of {spec.name}")
     context = JobContext(spark, job)
     context.register_views(before=spec)
     table = TableImport(context, spec)

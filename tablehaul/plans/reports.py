@@ -13,7 +13,7 @@ from tablehaul.operators.merge import last_versions
 from tablehaul.plans.context import TableResult
 from tablehaul.plans.spec import JobSpec
 from tablehaul.session import side_by_side
-from tablehaul.sources.exports import SLICE, Export
+from tablehaul.sources.exports import SLICE, Export, read_export
 from tablehaul.sources.formats import SOURCE_FILE
 from tablehaul.sources.keyed_table import DELETED, LOAD_NO, KeyedTable
 from tablehaul.storage.folders import Folder, unique_name
@@ -29,7 +29,7 @@ def export_report(spark: SparkSession, job: JobSpec, results: Sequence[TableResu
 
     def report(result: TableResult) -> DataFrame:
         source = job.source.table(spark, result.spec.keyspace, result.spec.table).read()
-        staged = Export(Folder(spark, result.folders[0])).read()
+        staged = read_export(spark, result.folders[0])
         sides = source.selectExpr("false AS is_staged").union(staged.selectExpr("true AS is_staged"))
         counts = sides.selectExpr("count_if(NOT is_staged) AS source_rows", "count_if(is_staged) AS staged_rows")
         counts = counts.withColumn("column_count", F.lit(len(staged.columns)))

@@ -62,7 +62,9 @@ class Settings:
             return self.refuse(f"{name} must be a positive number of at most nine digits, not {value!r}")
         return int(value)
 
-    def choice(self, name: str, choices: Sequence[str], default: str | None = None, required: bool = False) -> str | None:
+    def choice(
+        self, name: str, choices: Sequence[str], default: str | None = None, required: bool = False
+    ) -> str | None:
         """One of ``choices``, in any case."""
         value = self.text(name, required)
         if value is None:

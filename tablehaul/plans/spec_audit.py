@@ -38,12 +38,12 @@ def audit_specs(specs: DataFrame) -> DataFrame:
         "concurrent_writes": _number("output_concurrent_writes", WriteTuning.concurrent_writes),
     }
     needed_names = "array(keyspace, table_name, temp_view, if(NOT shared_storage, export_id, 'not needed'))"
-    shared_folder = "if(shared_storage AND keyspace IS NOT NULL AND table_name IS NOT NULL, (keyspace, table_name), NULL)"
+    has_shared_folder = F.expr("shared_storage AND keyspace IS NOT NULL AND table_name IS NOT NULL")
     problems = {
         "bad_tuning": F.expr(" OR ".join(f"{name} IS NULL" for name in tuning)),
         "missing_name": F.expr(f"exists({needed_names}, name -> name IS NULL OR name = '')"),
         "no_storage": F.isnull("shared_storage"),
-        "overwrites": _listed_earlier(F.expr(shared_folder)),
+        "overwrites": _listed_earlier(F.when(has_shared_folder, F.struct("keyspace", "table_name"))),
         "repeated_view": _listed_earlier(_ascii_lower("temp_view")),
         "unknown_format": ~file_format.isin(*FILE_FORMATS),
     }

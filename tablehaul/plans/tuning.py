@@ -84,7 +84,8 @@ def _lowered(trial: Trial, capacity: TargetCapacity) -> WriteTuning:
     rows, size = min(tuning.batch_rows, capacity.batch_rows), min(tuning.batch_bytes, capacity.batch_bytes)
     writers = tuning.concurrent_writes
     if "batch_seconds" in trial.exceeded:
-        rows, size, writers = min(rows, trial.peak_batch_rows // 2), min(size, trial.peak_batch_bytes // 2), writers // 2
+        rows, size = min(rows, trial.peak_batch_rows // 2), min(size, trial.peak_batch_bytes // 2)
+        writers //= 2
     elif "bytes_in_flight" in trial.exceeded:
         writers = min(writers // 2, capacity.bytes_in_flight // size)
     return WriteTuning(tuning.consistency, max(1, rows), max(1, size), max(1, writers))

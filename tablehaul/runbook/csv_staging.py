@@ -31,7 +31,8 @@ TIME_SHAPE_SQL = r"'\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}Z'"
 CHECKED_RECORDS_SQL = f"""
 WITH split AS ({SPLIT_RECORDS_SQL}), named AS (
     SELECT r.*, h.fields AS names,
-           [r.fields[list_position(h.fields, name)] FOR name IN ['file_system', 'parent_path', 'file_name']] AS key_texts,
+           [r.fields[list_position(h.fields, name)]
+            FOR name IN ['file_system', 'parent_path', 'file_name']] AS key_texts,
            [r.fields[list_position(h.fields, name)] FOR name IN ['file_id', 'size_bytes']] AS number_texts,
            [r.fields[list_position(h.fields, name)] FOR name IN ['creation', 'expiration']] AS time_texts
     FROM split r LEFT JOIN split h ON h.csv_id = r.csv_id AND h.record_no = 0
@@ -160,4 +161,5 @@ FROM tested GROUP BY ALL
 
 def csv_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the scan results that plain CSV with inferred types would damage, before choosing a format."""
-    return csv_hazards(read_table(spark, data_dir, "file_meta"), "file_id").withColumnRenamed("first_id", "first_file_id")
+    hazards = csv_hazards(read_table(spark, data_dir, "file_meta"), "file_id")
+    return hazards.withColumnRenamed("first_id", "first_file_id")

@@ -24,7 +24,7 @@ from tablehaul.runbook.store import (
     read_table,
     with_header_entries,
 )
-from tablehaul.sources.exports import Export
+from tablehaul.sources.exports import read_export
 from tablehaul.storage.folders import Folder
 from tablehaul.storage.scratch import read_set_aside
 
@@ -71,11 +71,13 @@ def import_shared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WHOLE_STORE_IMPORT_SQL = f"""
-WITH counted (spec_no, table_name, consistency, batch_rows, batch_bytes, concurrent_writes, staged_rows, known, held) AS (
+WITH counted (spec_no, table_name, consistency, batch_rows, batch_bytes, concurrent_writes,
+              staged_rows, known, held) AS (
     SELECT 1, 'file_systems', 'QUORUM', 2000, 10485760, 50, count(*), 0, 0 FROM file_systems
     UNION ALL
     SELECT 2, 'path_map', 'QUORUM', 500, 1048576, 5, (SELECT count(*) FROM path_map),
-           (SELECT count(*) FROM path_map JOIN path_map_target USING ({KEY_SQL})), (SELECT count(*) FROM path_map_target)
+           (SELECT count(*) FROM path_map JOIN path_map_target USING ({KEY_SQL})),
+           (SELECT count(*) FROM path_map_target)
     UNION ALL
     SELECT 3, 'track_records', 'ONE', 500, 524288, 5, count(*), 0, 0 FROM track_records
     UNION ALL
@@ -166,7 +168,7 @@ def import_new_key(spark: SparkSession, data_dir: str) -> DataFrame:
     (exported,) = export_tables(spark, job)
     import_tables(spark, job)
 
-    staged = Export(Folder(spark, exported.folders[0])).read()
+    staged = read_export(spark, exported.folders[0])
     copies = staged.groupBy("file_id").agg(F.count("*").alias("source_rows"))
     return target.read().join(copies, "file_id").select(*PATH_SCHEMA.names, "source_rows")
 

@@ -20,8 +20,7 @@ from tablehaul.runbook.store import (
     open_job,
     path_map_target,
 )
-from tablehaul.sources.exports import Export
-from tablehaul.storage.folders import Folder
+from tablehaul.sources.exports import read_export
 
 PAIRED_PATHS_SQL = f"""
 SELECT {KEY_SQL}, s.entry AS ours, t.entry AS theirs
@@ -50,7 +49,8 @@ WITH moved AS (
     SELECT CASE WHEN creation IS NULL THEN 5 WHEN {UTC_CREATION_SQL} < '2023-01-01' THEN 1
                 WHEN {UTC_CREATION_SQL} < '2023-08-08' THEN 2 WHEN {UTC_CREATION_SQL} < '2024-01-01' THEN 3
                 ELSE 4 END AS slice_no,
-           CASE WHEN theirs IS NULL THEN 'new' WHEN ours IS DISTINCT FROM theirs THEN 'changed' ELSE 'same' END AS effect
+           CASE WHEN theirs IS NULL THEN 'new' WHEN ours IS DISTINCT FROM theirs THEN 'changed'
+                ELSE 'same' END AS effect
     FROM (SELECT *, ours.creation AS creation FROM ({PAIRED_PATHS_SQL}) WHERE ours IS NOT NULL)
 ), counted AS (
     SELECT slice_no, count(effect) AS staged_rows, count(*) FILTER (effect = 'new') AS inserted_rows,
@@ -100,7 +100,7 @@ def migrate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     job = open_job(spark, data_dir, "all_paths")
     path_map_target(spark, data_dir, job)
     moved = catch_up(spark, job, job.table(), partition_key=["file_system"], time_column="creation")
-    return Export(Folder(spark, moved)).read().withColumnRenamed(MARK, "mark")
+    return read_export(spark, moved).withColumnRenamed(MARK, "mark")
 
 
 CHANGE_SET_SQL = f"""
@@ -115,7 +115,7 @@ def sync_target(spark: SparkSession, data_dir: str) -> DataFrame:
     job = open_job(spark, data_dir, "all_paths")
     path_map_target(spark, data_dir, job)
     changes = sync(spark, job, job.table())
-    return Export(Folder(spark, changes)).read().withColumnRenamed(ACTION, "action")
+    return read_export(spark, changes).withColumnRenamed(ACTION, "action")
 
 
 ALL_PATHS_SQL = "SELECT * FROM path_map"

@@ -46,7 +46,8 @@ SELECT job_name, spec_no, if(lower(s.file_format) = 'csv', 'csv', 'parquet') AS
               OR (NOT shared_storage AND concat(export_id) = ''), 'missing_name', NULL),
            if(shared_storage IS NULL, 'no_storage', NULL),
            if(EXISTS (FROM table_specs e WHERE e.job_name = s.job_name AND e.spec_no < s.spec_no AND e.shared_storage
-                      AND s.shared_storage AND e.keyspace = s.keyspace AND e.table_name = s.table_name), 'overwrites', NULL),
+                      AND s.shared_storage AND e.keyspace = s.keyspace AND e.table_name = s.table_name),
+              'overwrites', NULL),
            if(EXISTS (FROM table_specs e WHERE e.job_name = s.job_name AND e.spec_no < s.spec_no
                       AND lower(e.temp_view) = lower(s.temp_view)), 'repeated_view', NULL),
            if(lower(s.file_format) NOT IN ('csv', 'parquet'), 'unknown_format', NULL)

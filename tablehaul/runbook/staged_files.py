@@ -41,7 +41,8 @@ WITH files AS (
            count(*) FILTER (starts_with(rest, '_temporary/')) AS leftover_files, bool_or(rest = '_SUCCESS') AS finished
     FROM files GROUP BY ALL
 )
-SELECT *, finished AND run_ms = max(if(finished, run_ms, NULL)) OVER (PARTITION BY site, export_id) AS is_latest FROM runs
+SELECT *, finished AND run_ms = max(if(finished, run_ms, NULL)) OVER (PARTITION BY site, export_id) AS is_latest
+FROM runs
 """
 
 
@@ -86,7 +87,8 @@ FROM path_map_staged WHERE {HAS_KEY_SQL} GROUP BY {KEY_SQL}
 def compact_staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the overlapping runs into one new export with a row per key, and return it."""
     work = scratch_folder(spark, "compaction")
-    return compact_runs(read_table(spark, data_dir, "path_map_staged"), PATH_KEY, work / "merged", work / "null_keys").read()
+    staged = read_table(spark, data_dir, "path_map_staged")
+    return compact_runs(staged, PATH_KEY, work / "merged", work / "null_keys").read()
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

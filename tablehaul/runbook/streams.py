@@ -24,7 +24,11 @@ FILES_PER_BATCH = 8000
 
 
 def _arrivals(
-    spark: SparkSession, data_dir: str, table: str, schema: StructType | str, files_per_batch: int | None = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    schema: StructType | str,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     return arriving_rows(stream_session(spark), table_path(data_dir, table), schema, files_per_batch)
 
@@ -94,7 +98,8 @@ DAILY_LANDINGS_SQL = """
 SELECT *, (sum(total_bytes) OVER (PARTITION BY site ORDER BY day))::BIGINT AS bytes_so_far
 FROM (
     SELECT site, (modified_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS file_count,
-           sum(size_bytes)::BIGINT AS total_bytes, count(*) FILTER (ends_with(object_path, '/_SUCCESS')) AS finished_exports
+           sum(size_bytes)::BIGINT AS total_bytes,
+           count(*) FILTER (ends_with(object_path, '/_SUCCESS')) AS finished_exports
     FROM staged_objects GROUP BY ALL)
 """
 

@@ -33,7 +33,8 @@ def reconcile_slice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DIFFERING_KEYS_SQL = f"""
-SELECT {KEY_SQL}, CASE WHEN theirs IS NULL THEN 'missing' WHEN ours IS NULL THEN 'extra' ELSE 'different' END AS problem,
+SELECT {KEY_SQL},
+       CASE WHEN theirs IS NULL THEN 'missing' WHEN ours IS NULL THEN 'extra' ELSE 'different' END AS problem,
        if(problem = 'different', list_where(['file_id', 'size_bytes', 'checksum', 'creation', 'expiration'], [
            ours.file_id IS DISTINCT FROM theirs.file_id, ours.size_bytes IS DISTINCT FROM theirs.size_bytes,
            ours.checksum IS DISTINCT FROM theirs.checksum, ours.creation IS DISTINCT FROM theirs.creation,
@@ -124,7 +125,8 @@ TRACK_LINKS_SQL = """
 WITH resolved AS (
     SELECT tracking_id,
            EXISTS (FROM path_map WHERE file_system = store_key AND parent_path || file_name = artifact_path) AS ours,
-           EXISTS (FROM path_map_target WHERE file_system = store_key AND parent_path || file_name = artifact_path) AS theirs
+           EXISTS (FROM path_map_target
+                   WHERE file_system = store_key AND parent_path || file_name = artifact_path) AS theirs
     FROM track_records
 )
 SELECT tracking_id, count(*) AS record_count, count(*) FILTER (ours AND theirs) AS intact_rows,
@@ -186,6 +188,7 @@ def approx_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much arrived intact by looking up a repeatable tenth of the source's keys, which are kept."""
     source, target = both_sides(spark, data_dir)
-    checked = materialize(reconcile.spot_check(source, target, PATH_KEY, share=0.1), scratch_folder(spark, "spot-check"))
+    sample = reconcile.spot_check(source, target, PATH_KEY, share=0.1)
+    checked = materialize(sample, scratch_folder(spark, "spot-check"))
     source_rows = source.agg(F.count("*")).scalar().alias("source_rows")
     return reconcile.outcome_shares(checked).select("outcome", source_rows, "sampled_rows", "share")

@@ -10,7 +10,7 @@ from tablehaul.plans.tuning import TargetCapacity, tune_writes
 from tablehaul.runbook.store import TRACK_KEY, read_table, track_bytes
 from tablehaul.sources.batches import load_in_batches
 from tablehaul.sources.keyed_table import KeyedTable
-from tablehaul.sources.pacing import WriteTuning
+from tablehaul.sources.pacing import WriteTuning, parquet_rescan
 from tablehaul.storage.scratch import scratch_folder
 
 MODERATE = WriteTuning("QUORUM", batch_rows=500, batch_bytes=1048576, concurrent_writes=5)
@@ -22,7 +22,7 @@ SMALL_TARGET = TargetCapacity(batch_rows=500, batch_bytes=524288, bytes_in_fligh
 def _import_tracks(tracks: DataFrame, tuning: WriteTuning) -> DataFrame:
     """Load the track records into a new, empty target and return the receipts."""
     target = KeyedTable(scratch_folder(tracks.sparkSession, "track-records")).create(tracks.schema, TRACK_KEY)
-    return load_in_batches(target, tracks, track_bytes(), tuning)
+    return load_in_batches(target, tracks, track_bytes(), tuning, parquet_rescan(tracks))
 
 
 TUNINGS_SQL = "unnest([2000, 500, 500]) AS batch_rows, unnest([10485760, 1048576, 524288]) AS batch_bytes"
@@ -61,7 +61,8 @@ def tune_write_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower the default tuning over trial imports until a small target keeps up; return one row per trial."""
     tracks = read_table(spark, data_dir, "track_records")
     trials = tune_writes(lambda tuning: _import_tracks(tracks, tuning), SMALL_TARGET)
-    columns = """trial_no int, tuning struct<consistency string, batch_rows int, batch_bytes int, concurrent_writes int>,
+    columns = """trial_no int,
+        tuning struct<consistency string, batch_rows int, batch_bytes int, concurrent_writes int>,
         written_rows bigint, batches bigint, peak_batch_rows bigint, peak_batch_bytes bigint,
         peak_bytes_in_flight bigint, slow_batches bigint, exceeded array<string>"""
     report = small_table(spark, [(number, *astuple(trial)) for number, trial in enumerate(trials, 1)], columns)

@@ -113,6 +113,7 @@ def list_folders(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks:
         for place in chunk.to_pylist():
             files, root = _file_system(place["root"])
+            folder = fs.FileSelector(f"{root}/{place['object_path']}", allow_not_found=True)
             entries = [
                 {
                     **place,
@@ -121,6 +122,6 @@ def list_folders(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "size_bytes": entry.size,
                     "modified_at": entry.mtime,
                 }
-                for entry in files.get_file_info(fs.FileSelector(f"{root}/{place['object_path']}", allow_not_found=True))
+                for entry in files.get_file_info(folder)
             ]
             yield pa.RecordBatch.from_pylist(entries, chunk.schema)

@@ -9,15 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.frames import with_schema
+from tablehaul.errors import SchemaError
 from tablehaul.functions.rows import quoted
 from tablehaul.sources.arrow_tasks import BatchSink, BatchWriter, ParquetRowGroups
 from tablehaul.sources.keyed_table import KeyedTable
-from tablehaul.sources.pacing import WriteTuning, in_waves
+from tablehaul.sources.pacing import Rescan, WriteTuning, in_waves
 from tablehaul.storage.scratch import materialize, scratch_folder
 
 
-def write_in_batches(rows: DataFrame, key: Sequence[str], row_bytes: Column, tuning: WriteTuning, sink: BatchSink) -> DataFrame:
+def write_in_batches(
+    rows: DataFrame,
+    key: Sequence[str],
+    row_bytes: Column,
+    tuning: WriteTuning,
+    sink: BatchSink,
+    rescan: Rescan | None = None,
+) -> DataFrame:
     """Hand rows, each key once, to ``sink`` from at most ``concurrent_writes`` writers at a time.
 
     Every batch keeps both limits, unless it is one oversize row, and no two consecutive batches of a
@@ -26,17 +33,8 @@ def write_in_batches(rows: DataFrame, key: Sequence[str], row_bytes: Column, tun
     ``batch_no`` (from 1 for each writer) and the ``seconds`` that the sink took over its batch.
     """
     writers, receipts = tuning.concurrent_writes, scratch_folder(rows.sparkSession, "receipts")
-    parcels = rows.select(
-        F.struct(*quoted(key)).alias("row_key"),
-        row_bytes.cast("long").alias("row_bytes"),
-        F.pmod(F.xxhash64(*quoted(key)), F.lit(writers)).cast("int").alias("writer_no"),
-        F.expr("bigint(NULL) AS batch_no"),
-        F.expr("double(NULL) AS seconds"),
-        F.struct("*").alias("row"),
-    )
-    schema = parcels.schema.toNullable()
-    waves = list(in_waves(parcels, writers))
-    held_back = None
+    waves = [_parcels(wave, key, row_bytes, writers) for wave in in_waves(rows, writers, rescan)]
+    schema, held_back = waves[0].schema.toNullable(), None
     for number, wave in enumerate(waves, 1):
         queue = (wave if held_back is None else wave.unionByName(held_back)).repartitionById(writers, "writer_no")
         write = BatchWriter(sink, tuning.batch_rows, tuning.batch_bytes, number, is_last_wave=number == len(waves))
@@ -46,9 +44,24 @@ def write_in_batches(rows: DataFrame, key: Sequence[str], row_bytes: Column, tun
     return stored.where("seconds IS NOT NULL").select("row_key.*", "row_bytes", "writer_no", "batch_no", "seconds")
 
 
-def load_in_batches(table: KeyedTable, rows: DataFrame, row_bytes: Column, tuning: WriteTuning, label: str = "") -> DataFrame:
-    """Upsert whole rows into a keyed table, each batch as one Parquet row group, and return the receipts."""
-    with table.new_load(label) as folder:
+def load_in_batches(
+    table: KeyedTable, rows: DataFrame, row_bytes: Column, tuning: WriteTuning, rescan: Rescan | None = None
+) -> DataFrame:
+    """Upsert rows with just the table's columns, each batch as one Parquet row group, and return the receipts."""
+    if rows.schema.simpleString() != table.schema.simpleString():
+        raise SchemaError(f"{table.folder} takes {table.schema.simpleString()}, not {rows.schema.simpleString()}")
+    with table.new_load() as folder:
         folder.create()
-        sink = ParquetRowGroups(folder.uri)
-        return write_in_batches(with_schema(rows, table.schema), table.key, row_bytes, tuning, sink)
+        return write_in_batches(rows, table.key, row_bytes, tuning, ParquetRowGroups(folder.uri), rescan)
+
+
+def _parcels(rows: DataFrame, key: Sequence[str], row_bytes: Column, writers: int) -> DataFrame:
+    """Wrap each row in what a ``BatchWriter`` needs to know of it."""
+    return rows.select(
+        F.struct(*quoted(key)).alias("row_key"),
+        row_bytes.cast("long").alias("row_bytes"),
+        F.pmod(F.xxhash64(*quoted(key)), F.lit(writers)).cast("int").alias("writer_no"),
+        F.expr("bigint(NULL) AS batch_no"),
+        F.expr("double(NULL) AS seconds"),
+        F.struct("*").alias("row"),
+    )

@@ -20,7 +20,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablehaul.errors import SchemaError, StorageError
@@ -191,3 +191,8 @@ class Export:
         for write in sorted(live_writes):
             names += sorted({f"{write}/{name}" for name in (self.folder / write).folders()} - live_slices)
         return [(self.folder / name).uri for name in names]
+
+
+def read_export(spark: SparkSession, path: str, slices: Collection[str] | None = None) -> DataFrame:
+    """Read the export at a path, or some slices of it, in the types that it was written from."""
+    return Export(Folder(spark, path)).read(slices)

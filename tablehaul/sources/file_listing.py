@@ -10,7 +10,9 @@ from tablehaul.sources.arrow_tasks import list_folders
 from tablehaul.storage.folders import Folder
 from tablehaul.storage.scratch import materialize, scratch_folder
 
-_ENTRY_SCHEMA = "site string, root string, object_path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
+_ENTRY_SCHEMA = (
+    "site string, root string, object_path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
+)
 
 
 def list_files(spark: SparkSession, sites: Mapping[str, str]) -> DataFrame:

@@ -28,6 +28,11 @@ class WriteTuning:
     concurrent_writes: int = 50
 
 
+def parquet_rescan(rows: DataFrame) -> Rescan:
+    """The ``Rescan`` for rows that are read from Parquet files just as they lie there."""
+    return lambda files: rows.sparkSession.read.schema(rows.schema).parquet(*files)
+
+
 def in_waves(rows: DataFrame, writers: int, rescan: Rescan | None = None) -> Iterator[DataFrame]:
     """Cut the rows into consecutive parts that ``writers`` tasks of ordinary size can write.
 
@@ -40,7 +45,7 @@ def in_waves(rows: DataFrame, writers: int, rescan: Rescan | None = None) -> Ite
         return
     if rescan is None:
         rows = materialize(rows)
-        rescan = rows.sparkSession.read.format("parquet").schema(rows.schema).load
+        rescan = parquet_rescan(rows)
     files = sorted(unquote(uri) for uri in rows.inputFiles())
     files_per_wave = writers * math.ceil(len(files) / tasks_to_read(rows))
     for start in range(0, len(files), files_per_wave):

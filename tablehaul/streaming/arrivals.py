@@ -9,7 +9,9 @@ from tablehaul.storage.folders import Folder
 
 # State can outgrow the executors' memory, so it is kept in RocksDB, and only its changes are uploaded.
 _STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -19,7 +21,9 @@ def stream_session(spark: SparkSession) -> SparkSession:
     return job_session(spark, _STREAM_SETTINGS)
 
 
-def arriving_rows(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the rows of the Parquet files that land at ``path``, a folder or a single file."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:

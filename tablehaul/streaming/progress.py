@@ -10,7 +10,9 @@ from tablehaul.storage.folders import SUCCESS_MARKER, Folder
 from tablehaul.streaming.arrivals import start
 
 
-def track_landed_files(listing: DataFrame, totals: KeyedTable, checkpoint: Folder, every: str | None = None) -> StreamingQuery:
+def track_landed_files(
+    listing: DataFrame, totals: KeyedTable, checkpoint: Folder, every: str | None = None
+) -> StreamingQuery:
     """Keep a table of ``file_count``, ``total_bytes`` and ``finished_exports`` per site and UTC day up to date.
 
     The table is created if it does not exist. No file is too late, and the state is one row per site and

@@ -23,7 +23,12 @@ def stage_batch(rows: DataFrame, export: Export, batch_id: int) -> None:
 
 
 def export_continuously(
-    source: DataFrame, filter_text: str | None, slicing: Slicing, folder: Folder, checkpoint: Folder, every: str | None = None
+    source: DataFrame,
+    filter_text: str | None,
+    slicing: Slicing,
+    folder: Folder,
+    checkpoint: Folder,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Add each passing row to the Parquet folder of its slice, however late it comes.
 

@@ -54,7 +54,8 @@ BAD_NUMBERS = ['""', "+1", " 1", "1.0", "1\n", "-", "١", "9223372036854775808",
 BAD_TIMES = ['""', "2023-02-29T00:00:00.000Z", "2023-01-01T24:00:00.000Z", "2023-01-01T23:59:60.000Z", "2023-01-01"]
 NUMBER_FIELDS = ["", "007", '"12"', "-0", "-9223372036854775808", "0" * 30 + "5"] * 8 + BAD_NUMBERS
 TIME_FIELDS = ["", "2024-02-29T01:02:03.456Z", '"1582-10-10T00:00:00.000Z"', "9999-12-31T23:59:59.999Z"] * 8 + BAD_TIMES
-TEXT_FIELDS = ['""', "a", " a ", 'a"b', "a\\", r'"a\\"', r'"\"\n"', '"a,\r\nb"', "a\nb", "\\N"] * 4 + ["", '"a', '"a"b', r'"a\"']
+GOOD_TEXTS = ['""', "a", " a ", 'a"b', "a\\", r'"a\\"', r'"\"\n"', '"a,\r\nb"', "a\nb", "\\N"]
+TEXT_FIELDS = GOOD_TEXTS * 4 + ["", '"a', '"a"b', r'"a\"']
 FIELDS = {
     "file_system": [HOT_SYSTEM, "a"],
     "parent_path": ["/", '"/a/"'],
@@ -121,7 +122,8 @@ class _Maker(random.Random):
 
     def tracks(self, paths: list[tuple]) -> list[tuple]:
         targets = [(system, folder + name) for system, folder, name, *_ in paths] + [("nowhere", "/x")]
-        keys = {(self.hot(16, range(0, 400, 16)), *self.choice(targets), self.choice(["UPLOAD", "upload"])) for _ in range(500)}
+        builds, effects = range(0, 400, 16), ["UPLOAD", "upload"]
+        keys = {(self.hot(16, builds), *self.choice(targets), self.choice(effects)) for _ in range(500)}
         return [
             (
                 *key,
@@ -139,7 +141,8 @@ class _Maker(random.Random):
     def file_meta(self) -> list[tuple]:
         costs = ["0", "1E-18", "-" + "9" * 20 + "." + "9" * 18, "123456789012345000", "1234567.890123456"]
         specials = [None, 0.0, -0.0, float("nan"), float("inf"), float("-inf"), 0.1]
-        local_times = [None, datetime(2023, 3, 12, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 1), datetime.min, datetime.max]
+        local_times = [None, datetime(2023, 3, 12, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 1)]
+        local_times += [datetime.min, datetime.max]
         return [
             (
                 file_id,
@@ -176,7 +179,8 @@ class _Maker(random.Random):
     def staged_objects(self) -> list[tuple]:
         folders = [f"{name}_{run:013d}" for name in ("a", "a_b", "_", "", "a\nb", ".a") for run in (1, 2, 3)]
         folders += ["a_123", "a_00000000000001", "a_0000000000001\n", "", "ks/table", "\U0001f600"]
-        files = ["_SUCCESS", "part-0", ".part-0.crc", "_temporary/0/part", "_temporary", "sub/_SUCCESS", "", "/x", "a\n_b"]
+        files = ["_SUCCESS", "part-0", ".part-0.crc", "_temporary/0/part", "_temporary", "sub/_SUCCESS"]
+        files += ["", "/x", "a\n_b"]
         paths = files + [f"{folder}/{file}" for folder in folders for file in files]
         sites = ("bucket", "source_volume", "target_volume", "Bucket")
         return [
@@ -205,8 +209,9 @@ class _Maker(random.Random):
 
     def order_lines(self) -> list[tuple]:
         quantities = [None, 0.0, -0.0, float("nan")]
+        same_in_all = (1.0, 0.0, 0.0, "A", None, None)
         return [
-            (self.hot(1, range(40)), 1, 1, self.choice([None, 1, 2]), self.choice(quantities), 1.0, 0.0, 0.0, "A", None, None)
+            (self.hot(1, range(40)), 1, 1, self.choice([None, 1, 2]), self.choice(quantities), *same_in_all)
             for _ in range(300)
         ]
 

@@ -52,11 +52,13 @@ class Site:
             (folder / f"part-{number}.csv").write_bytes(text.encode())
         (folder / "_SUCCESS").touch()
 
-    def put_target(self, rows: Iterable[Sequence] = (), table: str = "items", schema: str = ITEM_SCHEMA) -> KeyedTable:
+    def put_target(
+        self, rows: Iterable[Sequence] = (), table: str = "items", schema: str = ITEM_SCHEMA, version: str | None = None
+    ) -> KeyedTable:
         """Create a target that is keyed by its first column."""
         start, files = self.frame(rows, schema), str(self.root / "starting_rows" / table)
         start.write.parquet(files)
-        return self.target(table).create(start.schema, start.columns[:1], files)
+        return self.target(table).create(start.schema, start.columns[:1], files, version)
 
     def target(self, table: str = "items") -> KeyedTable:
         return KeyedTable(self.folder("target") / table)

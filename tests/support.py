@@ -33,8 +33,8 @@ def _plain(value: object, digits: int) -> object:
 def bag(table: pa.Table | DataFrame, digits: int = 17) -> Counter:
     """The rows of a table, order ignored. Times are microseconds, and floats have ``digits`` digits."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    columns = [(column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist() for column in table]
-    return Counter(_plain(row, digits) for row in zip(*columns, strict=True))
+    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table]
+    return Counter(_plain(row, digits) for row in zip(*(column.to_pylist() for column in columns), strict=True))
 
 
 def _type_name(data_type: pa.DataType) -> str:
@@ -53,7 +53,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, di
     got, wanted = bag(actual, digits), bag(expected, digits)
     surplus, lacking = got - wanted, wanted - got
     assert not surplus and not lacking, (
-        f"{surplus.total()} unexpected, such as {list(surplus)[:3]}; {lacking.total()} missing, such as {list(lacking)[:3]}"
+        f"{surplus.total()} unexpected, such as {list(surplus)[:3]}; "
+        f"{lacking.total()} missing, such as {list(lacking)[:3]}"
     )
 
 
@@ -72,7 +73,8 @@ def local_path(uri: object) -> Path:
 
 def files_below(folder: object) -> dict[Path, tuple[int, int]]:
     """Size and modification time of every file, to show that a step left them alone."""
-    return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in local_path(folder).rglob("*") if path.is_file()}
+    files = [path for path in local_path(folder).rglob("*") if path.is_file()]
+    return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in files}
 
 
 def plan_of(frame: DataFrame) -> str:

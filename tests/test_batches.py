@@ -26,7 +26,8 @@ TUNING = WriteTuning(batch_rows=40, batch_bytes=3000, concurrent_writes=3)
 def assert_lawful_batches(receipts, tuning):
     """Batches keep both limits, are numbered without gaps, and no two neighbours would fit into one."""
     writers = defaultdict(dict)
-    for writer, batch, rows, size in receipts.groupBy("writer_no", "batch_no").agg(F.count("*"), F.sum("row_bytes")).collect():
+    totals = receipts.groupBy("writer_no", "batch_no").agg(F.count("*"), F.sum("row_bytes"))
+    for writer, batch, rows, size in totals.collect():
         assert rows <= tuning.batch_rows and (size <= tuning.batch_bytes or rows == 1)
         writers[writer][batch] = rows, size
     assert set(writers) <= set(range(tuning.concurrent_writes))

@@ -1,5 +1,8 @@
 """A move from start to finish on the command line. The password is made up for the test."""
 
+import re
+import shutil
+
 import pytest
 import yaml
 
@@ -40,6 +43,32 @@ def test_a_whole_move(spark, site, command):
     assert "table_load=1-" in command("superseded")[1]
 
 
+def test_planning_a_move_and_making_it_in_slices(spark, site, command):
+    site.put_source(ITEMS)
+    site.put_target([(2, "old", None), (3, "gone", None)])
+    assert re.search(r"\|name +\|2 +\|0 +\|2 +\|0 +\|3 +\|", command("profile")[1])
+    assert command("estimate-size")[1].split()[::2] == ["parquet", "csv"]
+
+    planned = yaml.safe_load(command("plan-slices", "--time-column", "made", "--count", "4")[1])
+    assert [limit.month for limit in planned["limits"]] == [1, 2]
+    sliced = entry(slices={"column": "made", **planned})
+    assert command("migrate", "--slices", "1", "2", tables=[sliced])[0] == 0
+    differences = spark.read.parquet(command("differences")[1].strip())
+    assert rows_of(differences) == [(2, "different", ["name", "made"]), (3, "extra", [])]
+
+
+def test_checking_the_hand_over_between_volumes(site, command):
+    site.put_source(ITEMS)
+    command("export", sharedStorage=False)
+    assert re.search(r"\|items .*\|true +\|true +\|", command("runs")[1])
+
+    copy = shutil.copytree(site.root / "staging", site.root / "copy")
+    assert command("check-copy", str(copy))[0] == 0
+    next(copy.rglob("part-*")).write_bytes(b"cut short")
+    status, report = command("check-copy", str(copy))
+    assert status == 1 and "|size" in report
+
+
 def test_a_failed_table_gives_a_failure_status_and_no_password(site, command, caplog):
     site.put_source(ITEMS)
     tables = [entry(filter="raise_error('login with ${SECRET} refused') IS NULL"), entry("other")]

@@ -112,7 +112,8 @@ def test_a_filter_can_look_at_the_target(spark, site):
     site.put_source(ITEMS)
     site.put_target(ITEMS[:2])
     held = {"keyspace": "shop", "table": "items", "tempView": "held", "store": "target"}
-    export_tables(spark, site.job(entry(filter="NOT EXISTS (SELECT 1 FROM held WHERE held.id = items.id)"), views=[held]))
+    not_held = "NOT EXISTS (SELECT 1 FROM held WHERE held.id = items.id)"
+    export_tables(spark, site.job(entry(filter=not_held), views=[held]))
     assert ids(site.shared_export().read()) == [3, 4]
 
 

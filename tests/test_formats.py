@@ -22,7 +22,8 @@ EVERY_TYPE = [
     "INTERVAL '-1 02:03:04.000005' DAY TO SECOND AS span",
     "X'000A0D22FF' AS `odd, \"name\"`",
     "map(1, map(DATE '2024-02-29', array(X'00', X'', NULL)), 2, map(), 3, NULL) AS keyed_by_number",
-    "map('', struct(TIMESTAMP '1969-12-31 23:59:59.999999Z' AS t, TIMESTAMP_NTZ '2000-01-01 00:00:00.000001' AS n)) AS m",
+    """map('', struct(TIMESTAMP '1969-12-31 23:59:59.999999Z' AS t,
+                      TIMESTAMP_NTZ '2000-01-01 00:00:00.000001' AS n)) AS m""",
     "array(struct(string(NULL) AS a, map(struct(1 AS k), 'v') AS b), NULL) AS structs",
     "struct(struct(int(NULL) AS inner) AS all_null) AS nested",
 ]
@@ -37,7 +38,8 @@ def round_trip(site, rows, file_format="csv"):
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_every_type_and_its_null_come_back(spark, site, configure, file_format):
     filled = spark.range(1).selectExpr(*EVERY_TYPE)
-    rows = filled.unionByName(spark.range(1).select(), allowMissingColumns=True)
+    # Arrow cannot convert a null struct whose fields are declared as never null.
+    rows = filled.unionByName(spark.range(1).select().to(filled.schema.toNullable()))
     round_trip(site, rows, file_format)
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     back = Export(site.folder("export")).read()
@@ -58,6 +60,14 @@ def test_random_text_survives_csv(site, columns):
     assert_same(round_trip(site, rows), rows)
 
 
+def test_control_characters_survive_csv_wherever_the_readers_buffer_ends(site):
+    make = random.Random(4)
+    alphabet = [*map(chr, range(33)), '"', ",", "\\", "\ufeff", "\uffff"]
+    texts = ["".join(make.choices(make.sample(alphabet, 3), k=make.randrange(400))) for _ in range(30_000)]
+    rows = site.frame(zip(texts[::2], texts[1::2], strict=True), "one string, other string")
+    assert_same(round_trip(site, rows), rows)
+
+
 def test_text_inside_nested_values_survives_csv(site):
     rows = site.frame([([text], [(text, text)]) for text in TEXTS], "list array<string>, pairs map<string,string>")
     assert_same(round_trip(site, rows), rows)

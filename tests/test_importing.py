@@ -183,6 +183,29 @@ def test_resuming_an_append_adds_only_the_new_runs(spark, site):
     assert rows_of(spark.read.parquet(folder)) == [(1, "x", None), (2, "x", None)]
 
 
+def test_resuming_a_sliced_append_does_not_repeat_earlier_slices(spark, site):
+    folder = str(site.root / "plain")
+    site.frame([]).write.parquet(folder)
+    site.put_source(HELD)
+    job = site.job(entry(slices={"column": "made", "limits": ["2024-03-01"]}), target={"path": folder})
+    migrate_slice_by_slice(spark, job, ["1", "2"])
+    results = migrate_slice_by_slice(spark, job, ["1", "2", "3"], resume=True)
+    assert [result.status for result in results] == ["skipped", "skipped", "done"]
+    assert rows_of(spark.read.parquet(folder)) == HELD
+
+
+def test_another_tools_partitioned_folder_keeps_its_partition_column(spark, site, configure):
+    folder = str(site.root / "plain")
+    site.frame([]).write.parquet(folder)
+    for run in (1, 2):
+        site.frame(HELD).write.partitionBy("id").parquet((site.staging / f"items/items_{run}").uri)
+    configure("spark.sql.files.maxPartitionBytes", "1k")
+    for run_by_run in (False, True):
+        table = entry(runByRun=run_by_run, outputConcurrentWrites=1)
+        import_tables(spark, site.job(table, sharedStorage=False, target={"path": folder}))
+    assert rows_of(spark.read.parquet(folder)) == sorted(HELD * 4)
+
+
 def test_newer_rows_are_protected_and_the_losers_are_kept(spark, site):
     target = site.put_target(HELD)
     site.put_run("shop/items", [(1, "late", FEB), (2, "same time", JAN), (3, "both undated", None)])

@@ -29,6 +29,8 @@ awsSecretAccessKey: made-up-secret
 bucketRegion:
 bucketName: moves
 bucketPrefix: /spring/
+sessionSettings:
+  fs.s3a.multipart.size: 10485760
 """
 
 
@@ -50,6 +52,7 @@ def test_a_job_for_one_cluster_and_a_bucket(tmp_path):
     assert loaded.session_settings == {
         "fs.s3a.bucket.moves.access.key": "made-up-key-id",
         "fs.s3a.bucket.moves.secret.key": "made-up-secret",
+        "fs.s3a.multipart.size": "10485760",
     }
 
 

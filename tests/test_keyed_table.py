@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tablehaul import SchemaError, StorageError
+from tablehaul import SchemaError, StorageError, TransferError
 from tablehaul.operators.merge import ACTION
 from tablehaul.plans.reports import load_history
 from tests.site import ITEM_SCHEMA
@@ -23,7 +23,8 @@ def test_random_upserts_and_deletes_give_what_a_dictionary_gives(spark, site):
         changes = [(*row, "update") for row in written] + [(*row, "delete") for row in deleted]
         table.apply(site.frame(changes, f"{ITEM_SCHEMA}, {ACTION} string"))
 
-        inserted, unchanged = sum(row[0] not in model for row in written), sum(model.get(row[0]) == row for row in written)
+        inserted = sum(row[0] not in model for row in written)
+        unchanged = sum(model.get(row[0]) == row for row in written)
         removed = sum(model.pop(row[0], None) is not None for row in deleted)
         model |= {row[0]: row for row in written}
         expected_history.append((inserted, 14 - inserted - unchanged, unchanged, removed, len(model)))
@@ -69,3 +70,30 @@ def test_a_table_is_created_once_and_with_a_key_of_its_own_columns(site):
         site.target().create(schema, ["id"])
     with pytest.raises(SchemaError):
         site.target("other").create(schema, ["shelf"])
+
+
+@pytest.mark.parametrize("compact_between", [False, True])
+def test_the_greatest_version_wins_whatever_the_order_of_loads(site, compact_between):
+    schema = "id bigint, name string, run bigint"
+    start = site.frame([(1, "held", 5), (2, "held", None), (3, "held", 1)], schema)
+    start.write.parquet(site.folder("start").uri)
+    table = site.target().create(start.schema, ["id"], site.folder("start").uri, version="run")
+
+    table.write(site.frame([(1, "late", 4), (2, "first", -1), (4, "first", 2)], schema))
+    if compact_between:
+        table.compact()
+    table.write(site.frame([(2, "undated", None), (3, "tie", 1), (4, "late", 1)], schema))
+    assert rows_of(table.read()) == [(1, "held", 5), (2, "first", -1), (3, "tie", 1), (4, "first", 2)]
+    with pytest.raises(TransferError, match="takes no change sets"):
+        table.apply(start.selectExpr("*", f"'delete' AS {ACTION}"))
+
+
+def test_the_history_of_a_table_that_began_empty_lists_empty_loads_too(site):
+    table = site.target().create(site.frame([]).schema, ["id"])
+    counts = ["label", "inserted_rows", "replaced_rows", "surviving_rows", "target_rows"]
+    table.write(site.frame([(1, "a", None), (2, "a", None)]), label="first")
+    assert rows_of(load_history(table).select(counts)) == [("first", 2, 0, 2, 2)]
+    table.write(site.frame([]), label="nothing")
+    table.write(site.frame([(2, "b", None)]), label="third")
+    expected = [("first", 2, 0, 1, 2), ("nothing", 0, 0, 0, 2), ("third", 0, 1, 1, 2)]
+    assert rows_of(load_history(table).select(counts)) == expected

@@ -24,7 +24,8 @@ from tests.support import rows_of
 
 def test_winners_do_not_depend_on_the_order_of_rows(site):
     schema = "id int, day date, name string, tags map<string,int>"
-    rows = [(1, None, "a", None), (1, date(1960, 1, 1), "b", []), (2, None, "c", [("x", 1)]), (2, None, "c", [("x", 2)])]
+    rows = [(1, None, "a", None), (1, date(1960, 1, 1), "b", [])]
+    rows += [(2, None, "c", [("x", 1)]), (2, None, "c", [("x", 2)])]
     chosen = [rows_of(winners(site.frame(order, schema), ["id"], ["day"])) for order in (rows, rows[::-1])]
     assert chosen[0] == chosen[1]
     assert chosen[0][0] == rows[1]

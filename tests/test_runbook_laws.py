@@ -53,7 +53,8 @@ def test_slice_bounds_occur_and_are_near_their_quantiles(spark, store):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, store):
-    exact = f"""SELECT run_ms, count(*), count(DISTINCT ({KEY_SQL})), count(DISTINCT file_system), count(DISTINCT file_id)
+    exact = f"""SELECT run_ms, count(*), count(DISTINCT ({KEY_SQL})),
+        count(DISTINCT file_system), count(DISTINCT file_id)
         FROM path_map_staged WHERE {HAS_KEY_SQL} GROUP BY ROLLUP (run_ms)"""
     truths = {run: counts for run, *counts in ask(store, exact)}
     estimates = {run: counts for run, *counts in staged_files.approx_distinct_keys(spark, store).collect()}
@@ -125,7 +126,8 @@ def test_size_estimates_predict_the_full_exports(spark, large_store, site):
 
 
 def test_size_estimates_of_tiny_tables_come_from_all_their_rows(spark, awkward_store, empty_store):
-    assert all(row.trial_rows == row.source_rows for row in planning.staging_size_estimate(spark, awkward_store).collect())
+    estimates = planning.staging_size_estimate(spark, awkward_store).collect()
+    assert all(row.trial_rows == row.source_rows for row in estimates)
     assert {row.estimated_bytes for row in planning.staging_size_estimate(spark, empty_store).collect()} == {0}
 
 

@@ -6,16 +6,19 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tablehaul import StorageError, export_tables
+from tablehaul import StorageError, export_tables, import_tables
 from tablehaul.operators.merge import winners
 from tablehaul.operators.skew import lookup
 from tablehaul.operators.slicing import in_slices
 from tablehaul.plans.context import JobContext
 from tablehaul.plans.exporting import chosen_rows
 from tablehaul.plans.importing import TableImport, staged_runs
+from tablehaul.plans.reports import load_history
 from tablehaul.runbook.store import open_job, path_map_target
+from tablehaul.sources.runs import local_runs, read_runs
 from tablehaul.storage.scratch import scratch_folder
-from tests.support import assert_same, plan_of
+from tests.site import entry
+from tests.support import assert_same, local_path, plan_of
 
 
 @pytest.fixture
@@ -58,8 +61,42 @@ def test_importing_one_export_with_the_targets_key_needs_no_shuffle(spark, small
     assert "Exchange" not in plan_of(rows)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_throttled_import_goes_in_waves_without_copying_the_export(spark, site, configure, monkeypatch, file_format):
+    rows = spark.range(0, 6000, 1, 6).selectExpr("id", "md5(string(id)) AS name")
+    rows.write.parquet(str(site.root / "source" / "items"))
+    target = site.put_target(schema="id bigint, name string")
+    table = entry(sourceKey="id", outputConcurrentWrites=2, slices={"column": "id", "count": 6})
+    job = site.job(table, fileFormat=file_format, stagingRoot=str(site.root / "with a blank"))
+    export_tables(spark, job)
+
+    configure("spark.sql.files.maxPartitionBytes", "32k")
+    monkeypatch.delattr("tablehaul.sources.pacing.materialize")
+    import_tables(spark, job)
+    assert_same(target.read(), rows)
+    files_per_wave = Counter(path.name.split("-", 2)[2] for path in local_path(target.folder).rglob("part-*"))
+    assert len(files_per_wave) == 3 and max(files_per_wave.values()) <= 2
+
+
+def test_runs_of_one_layout_share_a_scan(site):
+    for run in range(-2, 10):
+        site.put_run(f"items/items_{run}", [(run,)], "id bigint" if run % 2 else "other bigint")
+    site.put_run("items/copied_007", [(7,)], "id bigint")
+    rows = read_runs(local_runs(site.staging, "items"))
+    assert plan_of(rows).count("FileScan") == 3
+    assert rows.where("run_ms = coalesce(id, other)").count() == rows.count() == 13
+
+
+def test_counting_new_and_known_keys_reads_no_other_column(site):
+    table = site.put_target([(1, "held", None)])
+    table.write(site.frame([(1, "new", None)]))
+    assert "name#" not in plan_of(load_history(table).select("inserted_rows", "replaced_rows", "target_rows"))
+
+
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("job_name", ["unsigned_paths", "paths_of_active_systems", "paths_above_average", "monthly_totals"])
+@pytest.mark.parametrize(
+    "job_name", ["unsigned_paths", "paths_of_active_systems", "paths_above_average", "monthly_totals"]
+)
 def test_filters_over_views_never_depend_on_a_broadcast(spark, small_store, job_name):
     assert not re.search("Broadcast|Cartesian", plan_of(selection(spark, small_store, job_name)[0]))
 

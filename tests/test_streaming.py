@@ -33,15 +33,20 @@ def deliver(spark, site, configure):
     return run
 
 
-def test_a_late_row_of_an_older_run_never_wins(site, deliver):
-    target = site.put_target([(1, "held", None), (9, "held", None)], schema=VERSIONED)
+@pytest.mark.parametrize("version", [None, "run"], ids=["compared with the target", "resolved by the target"])
+def test_a_late_row_of_an_older_run_never_wins(site, deliver, version):
+    target = site.put_target([(1, "held", None), (9, "held", None)], schema=VERSIONED, version=version)
     rejected = Export(site.folder("rejected"))
     deliveries = [
         [(1, "b", 2), (1, "a", 1), (None, "keyless", 1)],
         [(1, "a", 1), (2, "a", 1), (3, "a", 1)],
         [(2, None, 3), (1, "b", 2)],
     ]
-    deliver(VERSIONED, deliveries, lambda rows, state: import_continuously(rows, target, ["id"], "run", rejected, state))
+    deliver(
+        VERSIONED,
+        deliveries,
+        lambda rows, checkpoint: import_continuously(rows, target, ["id"], "run", rejected, checkpoint),
+    )
     assert rows_of(target.read()) == [(1, "b", 2), (2, None, 3), (3, "a", 1), (9, "held", None)]
     assert rows_of(rejected.read()) == [(None, "keyless", 1)]
 
@@ -64,19 +69,22 @@ def test_late_rows_go_to_their_own_month_once(spark, site, deliver):
         deliveries,
         lambda rows, checkpoint: export_continuously(rows, "made > '2024-01-01'", months, staged, checkpoint),
     )
-    assert rows_of(spark.read.parquet(staged.uri).selectExpr("id", f"left({SLICE}, 7)")) == [(1, "2024-03"), (4, "2024-01")]
+    placed = spark.read.parquet(staged.uri).selectExpr("id", f"left({SLICE}, 7)")
+    assert rows_of(placed) == [(1, "2024-03"), (4, "2024-01")]
 
 
 def test_each_csv_file_is_converted_once_by_its_own_header(site, deliver):
     # The damaged records are made up for the test.
     files = [["id,name", "1,a", "1,a", "x,b"], ["name,extra,id", '"",,2', '"open,,3']]
-    typed, rejected, schema = Export(site.folder("typed")), Export(site.folder("rejected")), StructType.fromDDL(ITEM_SCHEMA)
+    typed, rejected = Export(site.folder("typed")), Export(site.folder("rejected"))
+    schema = StructType.fromDDL(ITEM_SCHEMA)
     deliver(
         "csv_id bigint, run_ms bigint, record_no bigint, record_text string",
         [[(csv_id, 1, *record) for record in enumerate(lines)] for csv_id, lines in enumerate(files)],
         lambda records, checkpoint: convert_csv_continuously(records, schema, ["id"], typed, rejected, checkpoint),
     )
-    assert rows_of(typed.read().select("csv_id", "record_no", "id", "name")) == [(0, 1, 1, "a"), (0, 2, 1, "a"), (1, 1, 2, "")]
+    converted = typed.read().select("csv_id", "record_no", "id", "name")
+    assert rows_of(converted) == [(0, 1, 1, "a"), (0, 2, 1, "a"), (1, 1, 2, "")]
     assert rows_of(rejected.read().select("reason", "record_text")) == [("bad_number", "x,b"), ("quoting", '"open,,3')]
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
-from tablehaul import import_tables, migrate
+from tablehaul import JobFailed, import_tables, migrate
 from tablehaul.sources.wide_column import CONNECTOR_FORMAT
 from tests.site import entry
 
@@ -20,7 +20,7 @@ NEW = {"host": "new.example", "port": 9142, "user": "writer", "password": "made-
 
 
 @pytest.fixture
-def calls(tmp_path, monkeypatch):
+def calls(spark, tmp_path, monkeypatch):
     notes = tmp_path / "calls"
     notes.mkdir()
 
@@ -57,13 +57,23 @@ def calls(tmp_path, monkeypatch):
 
     new_session = SparkSession.newSession
 
-    def session_with_stand_in(spark):
-        session = new_session(spark)
+    def activate(session):
+        spark._jvm.SparkSession.setActiveSession(session._jsparkSession)
+
+    def session_with_stand_in(parent):
+        # Unlike a connector's jar, a Python data source is only found for writing in the active session.
+        activate(session := new_session(parent))
         session.dataSource.register(StandIn)
         return session
 
     monkeypatch.setattr(SparkSession, "newSession", session_with_stand_in)
-    return lambda kind: [call for path in sorted(notes.iterdir()) if (call := json.loads(path.read_text()))["kind"] == kind]
+
+    def calls_of(kind):
+        noted = [json.loads(path.read_text()) for path in sorted(notes.iterdir())]
+        return [call for call in noted if call["kind"] == kind]
+
+    yield calls_of
+    activate(spark)
 
 
 def test_each_cluster_and_table_gets_its_own_options(spark, site, calls):
@@ -78,14 +88,16 @@ def test_each_cluster_and_table_gets_its_own_options(spark, site, calls):
     migrate(spark, site.job(gentle, entry("other"), source=OLD, target=NEW))
 
     for read in calls("read"):
-        assert (read["connection.host"], read["auth.password"], read["keyspace"]) == ("old.example", "made-up-1", "shop")
+        assert (read["connection.host"], read["auth.password"]) == ("old.example", "made-up-1")
+        assert read["keyspace"] == "shop"
         assert read["input.consistency.level"] == "QUORUM"
     tuning = ("consistency.level", "batch.size.rows", "batch.size.bytes", "concurrent.writes")
-    assert [(write["table"], write["rows"], *(write[f"output.{name}"] for name in tuning)) for write in calls("write")] == [
+    writes = calls("write")
+    assert [(write["table"], write["rows"], *(write[f"output.{name}"] for name in tuning)) for write in writes] == [
         ("items", [{"id": 2}], "ONE", "500", "524288", "5"),
         ("other", [{"id": 1, "name": "one"}, {"id": 2, "name": "two"}], "QUORUM", "2000", "10485760", "50"),
     ]
-    assert {(write["connection.host"], write["connection.port"]) for write in calls("write")} == {("new.example", "9142")}
+    assert {(write["connection.host"], write["connection.port"]) for write in writes} == {("new.example", "9142")}
 
 
 def test_tasks_share_the_limit_and_runs_go_in_order_if_the_key_is_unknown(spark, site, calls):
@@ -94,3 +106,10 @@ def test_tasks_share_the_limit_and_runs_go_in_order_if_the_key_is_unknown(spark,
     import_tables(spark, site.job(entry(outputConcurrentWrites=3), sharedStorage=False, target=NEW))
     writes = [(write["rows"][0]["name"], write["output.concurrent.writes"]) for write in calls("write")]
     assert writes == [("older", "1")] * 3 + [("newer", "3")]
+
+
+def test_csv_that_lacks_a_column_is_refused_if_the_key_is_unknown(spark, site, calls):
+    site.put_csv_run("items/items_1", "id\n1\n")
+    with pytest.raises(JobFailed, match="needs a key"):
+        import_tables(spark, site.job(sharedStorage=False, target=NEW))
+    assert not calls("write")
