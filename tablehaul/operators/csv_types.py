@@ -8,8 +8,20 @@ from enum import IntFlag, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
-
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from tablehaul.frames import sums
 from tablehaul.functions.csv_text import BOOLEAN, NUMBER, field_text, matches, sound_fields, typed_value
 from tablehaul.operators.csv_records import headers
 
@@ -26,15 +38,43 @@ class _Type(IntFlag):
     BOOLEAN = auto()
 
 
+_SPARK_TYPES = {
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "decimal": DecimalType(38, 0),
+    "double": DoubleType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+    "boolean": BooleanType(),
+    "string": StringType(),
+}
+
 _UP_TO_38_DIGITS = r"-?(?=[0-9])0*+[0-9]{0,38}"
 
 
 def infer_types(records: DataFrame) -> DataFrame:
-    """Return ``run_ms``, ``column_name``, ``inferred_type`` and ``value_count`` (the non-empty values).
+    """Per run and column: ``run_ms``, ``column_name``, ``inferred_type`` and ``value_count`` (non-empty values).
 
-    Records that do not match their header are ignored. Values are summed up by file and place first,
-    so only summaries meet the headers.
+    Records that do not match their header are ignored.
     """
+    return _file_columns(records).groupBy("run_ms", "column_name").agg(_narrowest_type(), *sums("value_count"))
+
+
+def infer_schema(records: DataFrame) -> StructType:
+    """One schema that fits the records of all runs, with every column that any header names, in header order."""
+    columns = _file_columns(records).groupBy("column_name").agg(_narrowest_type(), F.min("place").alias("place"))
+    in_order = sorted(columns.collect(), key=lambda column: (column.place, column.column_name))
+    return StructType([StructField(column.column_name, _SPARK_TYPES[column.inferred_type]) for column in in_order])
+
+
+def _narrowest_type() -> Column:
+    """An aggregate over ``_file_columns``: the first type that all their values fit."""
+    candidates = [F.when(F.bit_and("types").bitwiseAND(kind.value) > 0, kind.name.lower()) for kind in _Type]
+    return F.coalesce(*candidates, F.lit("string")).alias("inferred_type")
+
+
+def _file_columns(records: DataFrame) -> DataFrame:
+    """One row per named column of a file, with the ``types`` that fit it. Only summaries meet the headers."""
     values = (
         records.where("record_no <> 0")
         .select("csv_id", sound_fields(F.col("record_text")).alias("fields"))
@@ -48,16 +88,7 @@ def infer_types(records: DataFrame) -> DataFrame:
     columns = headers(records).select(
         "csv_id", "run_ms", F.size("names").alias("width"), F.posexplode_outer("names").alias("place", "column_name")
     )
-    candidates = [F.when(F.bit_and("types").bitwiseAND(kind.value) > 0, kind.name.lower()) for kind in _Type]
-    return (
-        columns.where("column_name <> ''")
-        .join(seen, ["csv_id", "width", "place"], "left")
-        .groupBy("run_ms", "column_name")
-        .agg(
-            F.coalesce(*candidates, F.lit("string")).alias("inferred_type"),
-            F.coalesce(F.sum("value_count"), F.lit(0)).alias("value_count"),
-        )
-    )
+    return columns.where("column_name <> ''").join(seen, ["csv_id", "width", "place"], "left")
 
 
 def _fitting_types(text: Column) -> Column:

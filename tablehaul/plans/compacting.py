@@ -19,7 +19,8 @@ def compact_runs(staged: DataFrame, key: Sequence[str], merged: Folder, null_key
     with its ``run_ms``, the ``run_count`` that held its key and its ``copy_count``; an import leaves these
     out. Rows with a null key column are set aside in ``null_keys``.
     """
-    totals = {"run_count": F.count_distinct("run_ms"), "copy_count": F.count("*")}
+    # A distinct count would shuffle the rows twice. The set is never larger than the number of runs.
+    totals = {"run_count": F.size(F.collect_set("run_ms")).cast("long"), "copy_count": F.count("*")}
     annotations = ["run_ms", *totals]
     newest = winners(staged.where(~has_null(key)), key, newest_by=["run_ms"], totals=totals)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablehaul.errors import JobFileError, TransferError
 from tablehaul.functions.rows import quote
-from tablehaul.plans.spec import JobSpec, TableSpec, ViewSpec
+from tablehaul.plans.spec import JobSpec, TableSpec, ViewSpec, is_secret
 from tablehaul.session import job_session
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.sources.pacing import WriteTuning
@@ -123,6 +123,14 @@ class JobContext:
         """Begin an attempt at the job's export or import, anew or after the earlier attempts."""
         return Progress(self.work / "_progress" / phase, resume)
 
+    def route(self, store: Store) -> str:
+        """Describe a store and the staging place, so that work done for others is not taken as done.
+
+        Passwords are left out, since they may change between attempts.
+        """
+        options = {name: value for name, value in store.options.items() if not is_secret(name)}
+        return repr((store.format, store.path, sorted(options.items()), self.staging.uri, self.job.shared_storage))
+
     def new_work_folder(self, spec: TableSpec, purpose: str) -> Folder:
         """Name a new folder for the by-products of one step on one table."""
         return self.work / spec.keyspace / spec.table / unique_name(purpose)
@@ -134,8 +142,10 @@ class JobContext:
             try:
                 status, folders = step(spec)
             except Exception as error:
-                results[place] = TableResult(place + 1, spec, FAILED, error=self.job.redact(str(error)))
-                raise JobFailed(results[place], results) from error
+                message = self.job.redact(str(error))
+                results[place] = TableResult(place + 1, spec, FAILED, error=message)
+                # A traceback prints the cause, so one that shows a password is left out.
+                raise JobFailed(results[place], results) from (error if message == str(error) else None)
             results[place] = TableResult(place + 1, spec, status, tuple(folders))
             logger.info("%s: %s %s", self.job.name, spec.name, status)
         return results

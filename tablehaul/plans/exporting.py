@@ -82,10 +82,11 @@ class TableExport:
         self._spec = spec
         self._progress = progress
         self._slices = None if slices is None else sorted(slices)
-        definition = (spec.view, spec.filter, spec.columns, spec.query, spec.slicing, self._slices, context.job.files)
-        self._step = Progress.step(spec, *definition)
         # Also for a finished table, because the filters of later tables may refer to its view.
         self.rows = chosen_rows(context, replace(spec, columns=()))
+        selection = (spec.view, spec.filter, spec.columns, spec.query, spec.slicing, self._slices)
+        destination = (context.route(context.job.source), spec.export_id, context.job.files)
+        self._step = Progress.step(spec, selection, destination)
 
     def run(self, clock: Callable[[], int] = now_ms) -> tuple[str, list[str]]:
         """Write whatever earlier attempts left undone; return the status and the export's folder."""

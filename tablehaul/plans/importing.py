@@ -104,7 +104,8 @@ class TableImport:
 
     def _step(self, run: StagedRun) -> str:
         """Name a run by the files that are read. The tuning is no part of it and may be lowered between attempts."""
-        return Progress.step(self._spec, run.folder.name, self._slices, run.state and run.state.writes(self._slices))
+        files = (run.folder.name, self._slices, run.state and run.state.writes(self._slices))
+        return Progress.step(self._spec, files, self._context.route(self._context.job.target))
 
     def load_and_record(self, runs: Sequence[StagedRun], progress: Progress) -> Folder:
         """Load the runs, and only then record that they are loaded."""

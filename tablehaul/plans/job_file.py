@@ -12,7 +12,7 @@ from tablehaul.errors import JobFileError
 from tablehaul.functions.periods import PERIOD_UNITS
 from tablehaul.operators.slicing import CalendarSlices, HashSlices, RangeSlices, Slicing
 from tablehaul.plans.settings import Settings
-from tablehaul.plans.spec import JobSpec, TableSpec, ViewSpec
+from tablehaul.plans.spec import JobSpec, TableSpec, ViewSpec, is_secret
 from tablehaul.sources.formats import FILE_FORMATS, PARQUET, FileFormat
 from tablehaul.sources.pacing import WriteTuning
 from tablehaul.sources.stores import KEYED_PARQUET, WIDE_COLUMN, Store
@@ -30,7 +30,7 @@ _BUCKET_OPTIONS = {
 }
 
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
-_SECRET_NAME = re.compile(r"password|secret|token|access.?key", re.IGNORECASE)
+_PASSWORD_IN_URL = re.compile(r"password=([^;&\s]+)|://[^/:@\s]+:([^/@\s]+)@", re.IGNORECASE)
 
 
 def load_job(path: str | Path, variables: Mapping[str, str] | None = None) -> JobSpec:
@@ -103,8 +103,10 @@ def _secrets(document: Mapping) -> list[str]:
     for name, value in document.items():
         if isinstance(value, Mapping):
             found += _secrets(value)
-        elif value and _SECRET_NAME.search(name):
+        elif value and is_secret(name):
             found.append(str(value))
+        elif isinstance(value, str):
+            found += [match[match.lastindex] for match in _PASSWORD_IN_URL.finditer(value)]
     return found
 
 
@@ -209,4 +211,11 @@ def _conflicts(job: JobSpec) -> list[str]:
             for table, count in tables.items()
             if count > 1
         ]
+    else:
+        owners = Counter(export_id for export_id, _ in {(spec.export_id, spec.name) for spec in job.tables})
+        problems += [
+            f"different tables have the id {export_id}, and each would import the other's rows"
+            for export_id, count in owners.items()
+            if export_id and count > 1
+        ]
     return problems

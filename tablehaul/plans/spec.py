@@ -1,5 +1,6 @@
 """What a job is asked to do."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -9,6 +10,13 @@ from tablehaul.sources.formats import FileFormat
 from tablehaul.sources.pacing import WriteTuning
 from tablehaul.sources.stores import Store
 
+_SECRET_NAME = re.compile(r"password|secret|token|(access|account).?key", re.IGNORECASE)
+
+
+def is_secret(setting: str) -> bool:
+    """Tell by its name whether a setting or option holds a password or key."""
+    return bool(_SECRET_NAME.search(setting))
+
 
 @dataclass(frozen=True)
 class TableSpec:

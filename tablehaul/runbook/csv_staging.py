@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablehaul.operators.csv_records import rejected_records
 from tablehaul.operators.csv_types import infer_types
 from tablehaul.operators.profiling import csv_hazards
+from tablehaul.plans.converting import convert_with_inferred_types
 from tablehaul.plans.importing import import_tables
 from tablehaul.plans.migrating import migrate
 from tablehaul.runbook.store import (
@@ -17,6 +18,7 @@ from tablehaul.runbook.store import (
     path_map_target,
     read_table,
 )
+from tablehaul.session import job_session
 from tablehaul.storage.scratch import materialize, scratch_folder
 
 SPLIT_RECORDS_SQL = r"""
@@ -136,6 +138,13 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(read_table(spark, data_dir, "path_map_csv"))
 
 
+def csv_to_inferred_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the raw CSV runs to one Parquet export with inferred types, extra columns included, and return it."""
+    work = scratch_folder(spark, "inferred")
+    records = read_table(job_session(spark), data_dir, "path_map_csv")
+    return convert_with_inferred_types(records, work / "converted", work / "rejected").read()
+
+
 CSV_HAZARDS_SQL = r"""
 WITH meta AS (
     -- The row of nulls keeps all twelve groups when the table is empty.

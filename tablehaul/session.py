@@ -21,12 +21,19 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Wide tables give generated methods that are too long for the JVM to compile; those are split instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON allows a member to come twice, so try_parse_json in a filter must not reject that.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# These only affect speed, so they give way to what the cluster has set.
+TUNING_DEFAULTS = {
+    # Split a join's partition once it is twice the usual size, not five times.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Wide tables give generated methods that are too long for the JVM to compile; those are split instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 _STEPS_AT_ONCE = 8
 
 Item, Result = TypeVar("Item"), TypeVar("Result")
@@ -39,7 +46,7 @@ def job_session(spark: SparkSession, settings: Mapping[str, str] | None = None)
     view names never leak into the caller's session or into a job that runs beside it.
     """
     session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **JOB_SETTINGS, **(settings or {})}.items():
+    for name, value in {**TUNING_DEFAULTS, **spark.conf.getAll, **JOB_SETTINGS, **(settings or {})}.items():
         if session.conf.get(name, None) != value:
             session.conf.set(name, value)
     return session

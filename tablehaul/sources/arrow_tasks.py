@@ -1,4 +1,4 @@
-"""The little Python that runs inside tasks: cutting write batches, and listing folders.
+"""The little Python that runs inside tasks: cutting write batches, thinning out repeats, listing folders.
 
 It imports nothing else of the library and travels with the tasks, so executors need no copy of it.
 """
@@ -6,7 +6,7 @@ It imports nothing else of the library and travels with the tasks, so executors
 import sys
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
@@ -108,6 +108,15 @@ def _with_value(table: pa.Table, name: str, value: object) -> pa.Table:
     return table.set_column(table.schema.get_field_index(name), field, values)
 
 
+def drop_nearby_repeats(chunks: Iterable[pa.RecordBatch], identity: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Keep, within each chunk, only the first row of each identity. Null equals null."""
+    names = [str(number) for number in range(len(identity))]
+    for chunk in chunks:
+        rows = pa.table([*chunk.select(identity).columns, np.arange(len(chunk))], names=[*names, "place"])
+        firsts = rows.group_by(names, use_threads=False).aggregate([("place", "min")])["place_min"]
+        yield chunk if len(firsts) == len(chunk) else chunk.take(np.sort(firsts.to_numpy()))
+
+
 def list_folders(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows of ``site``, ``root`` and ``object_path``, give a row for everything directly in that folder."""
     for chunk in chunks:

@@ -117,6 +117,8 @@ def local_runs(root: Folder, export_id: str) -> list[StagedRun]:
             runs.setdefault(folder.name, run)
         else:
             logger.warning("%s is not a finished export and is left out", folder)
+    if found and not runs:
+        raise StorageError(f"no export of the id {export_id} in {root} is finished")
     return list(runs.values())
 
 

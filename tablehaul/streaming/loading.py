@@ -1,12 +1,14 @@
 """Streams that fill target tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tablehaul.functions.rows import has_null
 from tablehaul.operators.merge import OUTDATED, conform, flag_outdated, winners
+from tablehaul.sources.arrow_tasks import drop_nearby_repeats
 from tablehaul.sources.exports import Export
 from tablehaul.sources.pacing import WriteTuning
 from tablehaul.sources.tables import Table
@@ -51,6 +53,10 @@ def append_once(
 
     A repeat may come at any distance, so there is no watermark: the state keeps every identity, and
     nothing else of the row. Run it in a ``stream_session``, which keeps that state on disk.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to the one task that holds its state. So
+    copies that arrive close together are dropped first, where they are read.
     """
-    first_deliveries = rows.dropDuplicates(list(identity))
+    thinned = rows.mapInArrow(partial(drop_nearby_repeats, identity=list(identity)), rows.schema)
+    first_deliveries = thinned.dropDuplicates(list(identity))
     return start(first_deliveries.writeStream.format("parquet").option("path", folder.uri), checkpoint, every)

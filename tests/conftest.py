@@ -13,9 +13,9 @@ from tests.site import Site
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """Its time zone is not UTC on purpose: no result may depend on it."""
+    """Its time zone is not UTC on purpose: no result may depend on it. A failed task gets a second attempt."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")

@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablehaul.plans.tuning import TargetCapacity, tune_writes
-from tablehaul.sources.arrow_tasks import batch_ends
+from tablehaul.sources.arrow_tasks import ParquetRowGroups, batch_ends
 from tablehaul.sources.batches import load_in_batches, write_in_batches
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.sources.pacing import WriteTuning, in_waves
@@ -88,6 +89,26 @@ def test_no_more_writers_are_open_at_once_than_allowed(uneven_rows, configure, t
     assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= TUNING.concurrent_writes
 
 
+def test_a_writer_that_dies_halfway_is_retried_without_losing_or_doubling_rows(spark, uneven_rows, tmp_path):
+    row_groups = ParquetRowGroups(f"file:{tmp_path}")
+
+    @contextmanager
+    def dies_on_its_first_attempt(name, schema):
+        with row_groups(name, schema) as send:
+
+            def send_and_die(batch):
+                send(batch)
+                if TaskContext.get().attemptNumber() == 0:
+                    raise OSError("lost")
+
+            yield send_and_die
+
+    receipts = write_in_batches(uneven_rows, ["id"], F.octet_length("text"), TUNING, dies_on_its_first_attempt)
+    assert len(list(tmp_path.glob(".draft-*"))) == TUNING.concurrent_writes
+    assert_same(spark.read.parquet(str(tmp_path)), uneven_rows)
+    assert_same(receipts.select("id"), uneven_rows.select("id"))
+
+
 def test_waves_hold_every_row_once(uneven_rows, configure):
     assert len(list(in_waves(uneven_rows, writers=2))) == 1
     configure("spark.sql.files.maxPartitionBytes", "4k")

@@ -115,6 +115,9 @@ def test_a_missing_target_or_export_is_refused(spark, site):
         import_tables(spark, site.job())
     with pytest.raises(JobFailed, match="nothing is staged"):
         import_tables(spark, site.job(sharedStorage=False))
+    (site.staging / "items_1700000000003" / "_temporary").create()
+    with pytest.raises(JobFailed, match="no export of the id items .* is finished"):
+        import_tables(spark, site.job(sharedStorage=False))
 
 
 def test_each_table_is_written_within_its_own_tuning(spark, site):
@@ -173,6 +176,15 @@ def test_an_older_run_that_arrives_after_a_stop_does_not_win(spark, site):
     assert rows_of(target.read()) == [(1, "newer", None), (2, "older", None)]
 
 
+def test_resuming_into_another_target_does_not_count_what_the_first_one_got(spark, site):
+    site.put_source(HELD)
+    site.put_target()
+    migrate(spark, site.job())
+    other = site.put_target(table="other")
+    migrate(spark, site.job(target={"format": "keyed-parquet", "path": other.folder.uri}), resume=True)
+    assert rows_of(other.read()) == HELD
+
+
 def test_resuming_an_append_adds_only_the_new_runs(spark, site):
     folder = str(site.root / "plain")
     site.frame([]).write.parquet(folder)

@@ -65,6 +65,12 @@ def test_credentials_are_never_shown(tmp_path):
     assert "hidden" not in str(refusal.value)
 
 
+@pytest.mark.parametrize("url", ["jdbc:db://db.example/shop?password=made-up&ssl=1", "db://mover:made-up@db.example"])
+def test_a_password_inside_an_address_is_hidden_too(url):
+    loaded = job(source={"format": "jdbc", "options": {"url": url}})
+    assert loaded.redact(url) == url.replace("made-up", "***")
+
+
 def test_defaults():
     plain = job()
     assert (plain.files.name, plain.staging_root) == ("parquet", "/opt/spark/storage")
@@ -113,6 +119,7 @@ def test_slicing_rules(slices, rule):
         ([entry(slices={"column": "made", "limits": ["2024-01-01", "2023-01-01"]})], {}, "must be ascending"),
         ([entry(), entry("other", tempView="ITEMS")], {}, "the view items is listed more than once"),
         ([entry(), entry(tempView="again")], {"sharedStorage": True, "bucketName": "b"}, "would replace its own"),
+        ([entry(), entry("other", id="items")], {}, "different tables have the id items"),
         (["items"], {}, "tables has the wrong form"),
     ],
 )

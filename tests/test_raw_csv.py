@@ -6,9 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablehaul.frames import small_table
 from tablehaul.functions.csv_text import field_text, is_sound, raw_fields
 from tablehaul.operators.csv_records import check_records
+from tablehaul.plans.converting import convert_with_inferred_types
+from tablehaul.runbook.csv_staging import csv_to_inferred_parquet
+from tablehaul.runbook.store import read_table
+from tablehaul.session import job_session
 from tablehaul.sources.raw_csv import read_text_records
+from tests.site import at
+from tests.support import rows_of
 
 UNCLOSED, BROKEN = "unclosed", "broken"
 
@@ -110,3 +117,41 @@ def test_values_are_typed_by_the_schema_or_the_record_is_rejected(site):
     assert dict(checked.select("record_text", "reason").collect()) == expected
     good = checked.where("reason IS NULL").selectExpr("string(`row`)")
     assert good.first()[0] == "{007, -128, 1.25, NaN, true, 2024-02-29}"
+
+
+def test_conversion_infers_one_schema_over_files_with_different_headers(spark, site):
+    files = [
+        ["code,when,flag,run_ms,huge", "007,2024-02-29,TRUE,1," + "9" * 38, '"",,"",2.5,', "too,few"],
+        ["Code,when,code", '"",2024-02-29T01:02:03.456Z,2147483648', '"open,,'],
+    ]
+    rows = [(csv_id, 1, *record) for csv_id, lines in enumerate(files) for record in enumerate(lines)]
+    records = small_table(job_session(spark), rows, "csv_id long, run_ms long, record_no long, record_text string")
+    converted = convert_with_inferred_types(records, site.folder("typed"), site.folder("rejected")).read()
+
+    table = converted.drop("csv_id", "record_no", "run_ms")
+    assert table.schema == StructType.fromDDL(
+        "Code string, code_ bigint, when timestamp, flag boolean, run_ms_ double, huge decimal(38,0)"
+    )
+    assert rows_of(table) == [
+        ("", 2**31, at("2024-02-29 01:02:03.456"), None, None, None),
+        (None, 7, at("2024-02-29"), True, 1.0, 10**38 - 1),
+        (None, None, None, None, 2.5, None),
+    ]
+    reasons = spark.read.parquet(site.folder("rejected").uri).select("reason")
+    assert rows_of(reasons) == [("field_count",), ("quoting",)]
+
+
+@pytest.mark.parametrize("store", ["small_store", "awkward_store"])
+def test_conversion_keeps_every_record_that_matches_its_header(spark, request, store):
+    folder = request.getfixturevalue(store)
+    records = read_table(spark, folder, "path_map_csv").collect()
+    fields = {(record.csv_id, record.record_no): read_fields(record.record_text) for record in records}
+    sound = {place: values for place, values in fields.items() if isinstance(values, list)}
+    expected = {
+        (csv_id, record_no): dict(zip(sound[csv_id, 0], values, strict=True)).get("file_name")
+        for (csv_id, record_no), values in sound.items()
+        if record_no != 0 and len(values) == len(sound.get((csv_id, 0), ()))
+    }
+    converted = csv_to_inferred_parquet(spark, folder).select("csv_id", "record_no", "file_name").collect()
+    assert len(converted) == len(expected)
+    assert {(row.csv_id, row.record_no): row.file_name for row in converted} == expected

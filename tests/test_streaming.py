@@ -11,7 +11,7 @@ from tablehaul.streaming.loading import append_once, import_continuously
 from tablehaul.streaming.progress import storage_used, track_landed_files
 from tablehaul.streaming.staging import convert_csv_continuously, export_continuously
 from tests.site import ITEM_SCHEMA, at
-from tests.support import rows_of
+from tests.support import assert_same, rows_of
 
 VERSIONED = "id bigint, name string, run bigint"
 
@@ -97,3 +97,14 @@ def test_no_landed_file_is_counted_twice(site, deliver):
     schema = "object_path string, site string, size_bytes bigint, modified_at timestamp"
     deliver(schema, deliveries, lambda listing, checkpoint: track_landed_files(listing, totals, checkpoint))
     assert [row[2:] for row in rows_of(storage_used(totals.read()))] == [(1, 5, 0, 5), (2, 10, 1, 15)]
+
+
+def test_a_row_that_is_delivered_very_often_reaches_its_state_only_a_few_times(spark, site):
+    landing, history = site.folder("landing").uri, site.folder("history")
+    rows = spark.range(0, 90_000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS id", "'a' AS name", "1L AS run")
+    rows.write.parquet(landing)
+    arrivals = arriving_rows(stream_session(spark), landing, VERSIONED)
+    query = append_once(arrivals, ["id", "run"], history, site.folder("checkpoint"))
+    query.awaitTermination()
+    assert_same(spark.read.parquet(history.uri), rows.distinct())
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20
