@@ -53,12 +53,3 @@ def report_rows(rows: DataFrame, lines: Sequence[Column]) -> DataFrame:
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up the named counts, and give 0 where there is nothing to add."""
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in quoted(names)]
-
-
-def row_counts(frames: Sequence[DataFrame]) -> list[int]:
-    """Count the rows of several tables side by side, in one query."""
-    if not frames:
-        return []
-    tagged = union_all([frame.select(F.lit(place).alias("place")) for place, frame in enumerate(frames)])
-    counts = dict(tagged.groupBy("place").count().collect())
-    return [counts.get(place, 0) for place in range(len(frames))]

@@ -1,10 +1,16 @@
-"""How much a DataFrame reads, by the sizes that its sources report. No row is touched for this."""
+"""What a DataFrame reads and how large that is, as its sources report it. No row is touched for this."""
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The files that ``rows`` is read from, sorted, as paths that a reader takes."""
+    return sorted(unquote(uri) for uri in rows.inputFiles())
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything ``rows`` is read from. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

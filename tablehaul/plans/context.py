@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -139,6 +140,7 @@ class JobContext:
         """Run a step, which gives a status and folders, on each listed table. The first failure ends the job."""
         results = [TableResult(number, spec, NOT_RUN) for number, spec in enumerate(self.job.tables, 1)]
         for place, spec in enumerate(self.job.tables):
+            began = time.monotonic()
             try:
                 status, folders = step(spec)
             except Exception as error:
@@ -147,5 +149,5 @@ class JobContext:
                 # A traceback prints the cause, so one that shows a password is left out.
                 raise JobFailed(results[place], results) from (error if message == str(error) else None)
             results[place] = TableResult(place + 1, spec, status, tuple(folders))
-            logger.info("%s: %s %s", self.job.name, spec.name, status)
+            logger.info("%s: %s %s in %.1f s", self.job.name, spec.name, status, time.monotonic() - began)
         return results

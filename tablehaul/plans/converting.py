@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablehaul.errors import SchemaError
 from tablehaul.operators.csv_records import check_records, rejected_records
 from tablehaul.operators.csv_types import infer_schema
 from tablehaul.sources.exports import Export
@@ -26,15 +25,13 @@ def convert_with_inferred_types(records: DataFrame, converted: Folder, rejected:
     """
     export = Export(converted)
     export.refuse_existing()
-    if not (schema := infer_schema(records)):
-        raise SchemaError("no CSV file has a header that names a column")
-
+    schema = infer_schema(records)
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     rejected_records(records, as_text, key=()).write.parquet(rejected.uri)
     # Every value is known to fit, so the cast only turns the empty text of typed columns into null.
     typed = F.when(F.isnull("reason"), F.array(F.col("row").try_cast(_with_distinct_names(schema, taken=_ORIGIN))))
-    rows = check_records(records, as_text, key=()).select(*_ORIGIN, F.inline(typed))
-    export.create(rows, FileFormat(), annotations=_ORIGIN)
+    rows = check_records(records, as_text, key=()).select(*_ORIGIN, F.explode(typed).alias("typed"))
+    export.create(rows.select(*_ORIGIN, "typed.*"), FileFormat(), annotations=_ORIGIN)
     return export
 
 

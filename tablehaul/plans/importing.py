@@ -5,6 +5,7 @@ within the table's tuning. One export whose key is the target's needs none of th
 a scan and a write, with no shuffle.
 """
 
+import logging
 from collections.abc import Sequence
 from itertools import dropwhile, filterfalse
 
@@ -33,7 +34,9 @@ from tablehaul.sources.pacing import Rescan
 from tablehaul.sources.raw_csv import read_records
 from tablehaul.sources.runs import StagedRun, finished_run, local_runs, scan_runs, shared_folder
 from tablehaul.storage.folders import Folder
-from tablehaul.storage.scratch import materialize, set_aside
+from tablehaul.storage.scratch import materialize, set_aside, set_aside_folder
+
+logger = logging.getLogger(__name__)
 
 # Subfolders of a load's work folder.
 NULL_KEYS, CSV_RECORDS, CANDIDATES, UNDO_LOG = "null_keys", "csv_records", "candidates", "undo_log"
@@ -65,6 +68,12 @@ def staged_runs(context: JobContext, spec: TableSpec, any_slices: bool = False)
     return [run]
 
 
+def rows_set_aside(work: Folder) -> list[Folder]:
+    """The Parquet folders in which a load left rows with a null key, damaged records or outdated rows."""
+    folders = [set_aside_folder(work / kind) for kind in (NULL_KEYS, CSV_RECORDS, CANDIDATES)]
+    return [folder for folder in folders if folder.exists()]
+
+
 class TableImport:
     """The import of one listed table. Opening it refuses a target that is missing or keyed otherwise."""
 
@@ -96,15 +105,22 @@ class TableImport:
         A keyed target also gets every newer run again, so that an old run that came late cannot win.
         If its key is not known, it gets the runs one by one for the same reason.
         """
-        runs = staged_runs(self._context, self._spec, any_slices=self._slices is not None)
+        spec = self._spec
+        runs = staged_runs(self._context, spec, any_slices=self._slices is not None)
+        runs = [portion for run in runs for portion in self._portions(run)]
         skip = dropwhile if self.target.upserts else filterfalse
         runs = list(skip(lambda run: progress.get(self._step(run)), runs))
-        one_by_one = self._spec.run_by_run or (self.target.upserts and not self.key)
+        one_by_one = spec.run_by_run or spec.files_per_load or (self.target.upserts and not self.key)
         return [[run] for run in runs] if one_by_one or not runs else [runs]
 
+    def _portions(self, run: StagedRun) -> list[StagedRun]:
+        """A run is only cut up if it is ready, since otherwise rows in different files may compete for a key."""
+        size = self._spec.files_per_load
+        return run.in_portions(size, self._slices) if size and self._is_ready([run]) else [run]
+
     def _step(self, run: StagedRun) -> str:
         """Name a run by the files that are read. The tuning is no part of it and may be lowered between attempts."""
-        files = (run.folder.name, self._slices, run.state and run.state.writes(self._slices))
+        files = (run.folder.name, self._slices, run.state and run.state.writes(self._slices), run.portion)
         return Progress.step(self._spec, files, self._context.route(self._context.job.target))
 
     def load_and_record(self, runs: Sequence[StagedRun], progress: Progress) -> Folder:
@@ -124,6 +140,8 @@ class TableImport:
             rows = rows if spec.keep_newer_by or self._is_ready(runs) else materialize(rows)
             undo_log(rows, self.target.read(), self.key).write.parquet((work / UNDO_LOG).uri)
         self.target.write(rows, self._context.tuning(spec), work.name, self._rescan(runs))
+        for folder in rows_set_aside(work):
+            logger.warning("%s: rows that were not loaded are in %s", spec.name, folder)
         return work
 
     def candidates(self, runs: Sequence[StagedRun], work: Folder) -> DataFrame:
@@ -177,7 +195,8 @@ class TableImport:
         rows = union_all([with_absent(scan) for scan in scans])
         if not self.key:
             return rows
-        rows.where(has_null(self.key)).write.parquet((work / NULL_KEYS).uri)
+        # Parquet's null counts let this skip most files, which is cheaper than storing the good rows too.
+        set_aside(rows.where(has_null(self.key)), F.lit(True), work / NULL_KEYS)
         return rows.where(~has_null(self.key))
 
     def _csv_rows(self, runs: Sequence[StagedRun], work: Folder) -> DataFrame:

@@ -160,6 +160,7 @@ def _table(settings: Settings, needs_id: bool) -> TableSpec:
         keep_newer_by=settings.text("keepNewerBy"),
         undo_log=settings.flag("undoLog", default=False),
         run_by_run=settings.flag("runByRun", default=False),
+        files_per_load=settings.number("filesPerLoad"),
         tuning=WriteTuning(
             settings.choice("outputConsistencyLevel", CONSISTENCY_LEVELS, WriteTuning.consistency),
             settings.number("outputBatchSizeRows", WriteTuning.batch_rows),

@@ -53,14 +53,13 @@ def load_history(table: KeyedTable) -> DataFrame:
     """One row for every load since the table was created or compacted.
 
     Returns ``load_no``, ``label``, the counts that ``EFFECTS`` names and ``target_rows``, the table's size right
-    after the load. The last steps run in one task; they see two rows per load.
+    after the load. The running total has no partitions, but it sees only one row per load.
     """
     loads = small_table(table.folder.spark, table.load_labels().items(), "step int, label string")
     loads = loads.withColumns(dict.fromkeys(EFFECTS, F.lit(0).cast("long")))
     size = F.sum(F.expr("inserted_rows - deleted_rows")).over(Window.orderBy("load_no"))
     return (
         union_all([loads, _load_effects(table)])
-        .repartition(1)
         .groupBy(F.col("step").alias("load_no"))
         .agg(F.max("label").alias("label"), *sums(*EFFECTS))
         .withColumn("target_rows", size)

@@ -39,6 +39,7 @@ class TableSpec:
     keep_newer_by: str | None = None
     undo_log: bool = False
     run_by_run: bool = False
+    files_per_load: int | None = None
     tuning: WriteTuning = field(default_factory=WriteTuning)
 
     @property

@@ -62,7 +62,7 @@ ALL_DOCUMENTS_SQL = "SELECT * FROM documents"
 def csv_multiline_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move long multi-line text through CSV without splitting, trimming or changing a row; return the target."""
     job = open_job(spark, data_dir, "documents_csv")
-    target = empty_target(spark, job, job.table())
+    target = empty_target(spark, job)
     migrate(spark, job)
     return target.read()
 

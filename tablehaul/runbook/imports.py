@@ -22,6 +22,7 @@ from tablehaul.runbook.store import (
     open_job,
     path_map_target,
     read_table,
+    target_table,
     with_header_entries,
 )
 from tablehaul.sources.exports import read_export
@@ -64,7 +65,7 @@ def import_local_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_shared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the CSV export of the track records twice, which equals once, and return the target."""
     job = open_job(spark, data_dir, "tracks_csv")
-    target = empty_target(spark, job, job.table())
+    target = empty_target(spark, job)
     migrate(spark, job)
     import_tables(spark, job)
     return with_header_entries(target.read())
@@ -105,7 +106,7 @@ TARGET_WITH_APPENDED_RUNS_SQL = "SELECT * FROM path_map_target UNION ALL SELECT
 def import_plain_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all staged runs to a copy of the target that has no key, repeats included, and return it."""
     job = open_job(spark, data_dir, "append_path_runs")
-    target = job.target.table(spark, job.table().keyspace, job.table().table)
+    target = target_table(spark, job)
     target.append(read_table(spark, data_dir, "path_map_target"))
     gather_runs(spark, data_dir, "path_map_staged", job)
     import_tables(spark, job)
@@ -164,7 +165,7 @@ QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY creation DESC NULLS LAS
 def import_new_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the path map into a target keyed by ``file_id``; return it with the rows that each key collapsed."""
     job = open_job(spark, data_dir, "paths_by_file_id")
-    target = empty_target(spark, job, job.table())
+    target = empty_target(spark, job)
     (exported,) = export_tables(spark, job)
     import_tables(spark, job)
 

@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 
 from tablehaul.functions.rows import text_bytes
 from tablehaul.plans.exporting import export_tables
+from tablehaul.plans.housekeeping import create_targets
 from tablehaul.plans.job_file import load_job
-from tablehaul.plans.spec import JobSpec, TableSpec
+from tablehaul.plans.spec import JobSpec
 from tablehaul.sources.exports import Export
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.sources.runs import restore_runs
+from tablehaul.sources.tables import Table
 from tablehaul.storage.folders import Folder
 from tablehaul.storage.scratch import scratch_folder
 
@@ -44,10 +46,12 @@ MONTH_SQL = f"coalesce(strftime({UTC_CREATION_SQL}, '%Y-%m'), 'undated')"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where one of the store's tables lies: a Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the store's tables, with its own schema."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -68,17 +72,22 @@ def run_export(spark: SparkSession, data_dir: str, name: str, work: Folder | Non
     return Export(Folder(spark, results[-1].folders[0]))
 
 
-def empty_target(spark: SparkSession, job: JobSpec, spec: TableSpec) -> KeyedTable:
-    """Create a listed table's target with the source's columns and no rows."""
-    schema = job.source.table(spark, spec.keyspace, spec.table).schema
-    return job.target.table(spark, spec.keyspace, spec.table).create(schema, spec.key or spec.source_key)
+def target_table(spark: SparkSession, job: JobSpec, name: str | None = None) -> Table:
+    """Open the target of the named table, or of the only one that the job lists."""
+    spec = job.table(name)
+    return job.target.table(spark, spec.keyspace, spec.table)
+
+
+def empty_target(spark: SparkSession, job: JobSpec) -> KeyedTable:
+    """Create the target of the job's only table, with the source's columns and no rows."""
+    create_targets(spark, job)
+    return target_table(spark, job)
 
 
 def path_map_target(spark: SparkSession, data_dir: str, job: JobSpec) -> KeyedTable:
     """Create the job's target for the path map, starting as what the target cluster holds already."""
-    spec = job.table("path_map")
-    target = job.target.table(spark, spec.keyspace, spec.table)
-    return target.create(PATH_SCHEMA, PATH_KEY, starting_rows=table_path(data_dir, "path_map_target"))
+    starting_rows = table_path(data_dir, "path_map_target")
+    return target_table(spark, job, "path_map").create(PATH_SCHEMA, PATH_KEY, starting_rows)
 
 
 def gather_runs(spark: SparkSession, data_dir: str, archive: str, job: JobSpec) -> None:

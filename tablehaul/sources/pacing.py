@@ -3,11 +3,10 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from tablehaul.input_size import tasks_to_read
+from tablehaul.input_size import input_files, tasks_to_read
 from tablehaul.storage.scratch import materialize
 
 Rescan = Callable[[Sequence[str]], DataFrame]
@@ -46,7 +45,7 @@ def in_waves(rows: DataFrame, writers: int, rescan: Rescan | None = None) -> Ite
     if rescan is None:
         rows = materialize(rows)
         rescan = parquet_rescan(rows)
-    files = sorted(unquote(uri) for uri in rows.inputFiles())
+    files = input_files(rows)
     files_per_wave = writers * math.ceil(len(files) / tasks_to_read(rows))
     for start in range(0, len(files), files_per_wave):
         yield rescan(files[start : start + files_per_wave])

@@ -4,11 +4,13 @@ Shared storage has one folder per table, ``<root>/<keyspace>/<table>``. On a vol
 its own, ``<root>/<id>_<epoch ms>``, and runs that were handed over lie under ``<root>/<id>/``.
 """
 
+from __future__ import annotations
+
 import logging
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Hashable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tablehaul.errors import SchemaError, StorageError
 from tablehaul.frames import union_all
+from tablehaul.input_size import input_files
 from tablehaul.session import side_by_side
 from tablehaul.sources.exports import Export, ExportState
 from tablehaul.sources.formats import PARQUET, SOURCE_FILE, FileFormat
@@ -41,11 +44,12 @@ class Layout:
 
 @dataclass(frozen=True)
 class StagedRun:
-    """A finished export folder. It has no ``state`` if another tool wrote it."""
+    """A finished export folder, or a ``portion`` of its files. It has no ``state`` if another tool wrote it."""
 
     folder: Folder
     run_ms: int = 0
     state: ExportState | None = None
+    portion: tuple[str, ...] = ()
 
     @cached_property
     def layout(self) -> Layout:
@@ -56,6 +60,8 @@ class StagedRun:
 
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
         """Read the run, or only some slices of it, with its own schema."""
+        if self.portion:
+            return self.read_files(self.portion)
         if self.state is not None:
             return Export(self.folder).read(slices).drop(*self.state.annotations)
         if slices is not None:
@@ -66,6 +72,12 @@ class StagedRun:
         """Read some of the run's files. In another tool's folder, subfolder names may stand for columns."""
         return self.layout.read(self.folder.spark, paths, **({} if self.state else {"basePath": self.folder.uri}))
 
+    def in_portions(self, size: int, slices: Collection[str] | None = None) -> list[StagedRun]:
+        """Cut the run, or some slices of it, into portions of at most ``size`` files; always the same ones."""
+        files = input_files(self.read(slices))
+        starts = range(0, len(files), size)
+        return [replace(self, portion=tuple(files[start : start + size])) for start in starts] or [self]
+
     def is_dated_by_path(self) -> bool:
         """Tell whether every data file lies directly in a folder whose name ends in the run's time."""
         is_flat = self.state.data == "" if self.state else not self.folder.count("*=*")

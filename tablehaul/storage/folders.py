@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -70,7 +71,16 @@ class Folder:
 
     def count(self, pattern: str) -> int:
         """The number of names directly in the folder that match a pattern such as ``*.csv``."""
-        return len(self._fs.globStatus((self / pattern)._path) or ())
+        return len(self._matching(pattern))
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name directly in the folder that matches the pattern, if any does."""
+        matches = self._matching(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def _matching(self, pattern: str) -> Sequence:
+        """The matching entries, sorted. They stay in the JVM, so that a full folder costs no more calls."""
+        return self._fs.globStatus((self / pattern)._path) or ()
 
     def _entries(self) -> list:
         return list(self._fs.listStatus(self._path)) if self.exists() else []
@@ -113,7 +123,8 @@ class Journal:
 
     def last_number(self) -> int:
         """The number of the last record, or 0 if there is none."""
-        return self.folder.count("[0-9]*.json")
+        name = self.folder.last("[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def latest(self) -> tuple[int, dict | None]:
         """The number and content of the last record, or ``(0, None)`` if there is none."""

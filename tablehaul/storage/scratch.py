@@ -42,7 +42,7 @@ def measured(summary: DataFrame) -> DataFrame:
 
 
 def set_aside(rows: DataFrame, condition: Column, folder: Folder) -> DataFrame:
-    """Leave the rows that meet the condition in ``<folder>/set_aside=true`` and return the others.
+    """Leave the rows that meet the condition in the ``set_aside_folder`` and return the others.
 
     Both kinds are written in one pass, so a costly test runs only once per row.
     """
@@ -50,6 +50,11 @@ def set_aside(rows: DataFrame, condition: Column, folder: Folder) -> DataFrame:
     return read_set_aside(folder, rows.schema, aside=False)
 
 
+def set_aside_folder(folder: Folder) -> Folder:
+    """Where ``set_aside`` leaves the rows that meet its condition. It exists only if there were any."""
+    return folder / f"{SET_ASIDE}=true"
+
+
 def read_set_aside(folder: Folder, schema: StructType, aside: bool = True) -> DataFrame:
     """Read the rows that ``set_aside`` left in a folder, or else those that it let through."""
     stored = folder.spark.read.schema(StructType(list(schema)).add(SET_ASIDE, "boolean")).parquet(folder.uri)

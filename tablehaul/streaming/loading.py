@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablehaul.functions.rows import has_null
 from tablehaul.operators.merge import OUTDATED, conform, flag_outdated, winners
 from tablehaul.sources.arrow_tasks import drop_nearby_repeats
-from tablehaul.sources.exports import Export
+from tablehaul.sources.exports import SLICE, Export
 from tablehaul.sources.pacing import WriteTuning
 from tablehaul.sources.tables import Table
 from tablehaul.storage.folders import Folder
@@ -36,7 +36,7 @@ def import_continuously(
     schema, resolves_versions = target.schema, target.version == version
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = conform(batch, schema, key)
+        rows = conform(batch.drop(SLICE), schema, key)
         stage_batch(rows.where(has_null(key)), rejected, batch_id)
         rows = winners(rows.where(~has_null(key)), key, newest_by=[version])
         if not resolves_versions:

@@ -13,6 +13,7 @@ from tablehaul.plans.importing import CANDIDATES, CSV_RECORDS, NULL_KEYS
 from tablehaul.plans.migrating import migrate_slice_by_slice
 from tablehaul.sources.exports import Export
 from tablehaul.sources.runs import local_runs, read_runs
+from tablehaul.sources.tables import PlainTable
 from tablehaul.storage.folders import Folder
 from tests.site import at, entry
 from tests.support import files_below, local_path, rows_of
@@ -44,7 +45,7 @@ def test_an_export_that_was_copied_to_another_volume_is_imported_without_the_sou
     assert rows_of(target.read()) == HELD
 
 
-def test_the_newest_run_wins_and_null_keys_are_set_aside(spark, site):
+def test_the_newest_run_wins_and_null_keys_are_set_aside(spark, site, caplog):
     target = site.put_target()
     site.put_run("items/items_10", [(1, "newest", None), (1, "newest", None), (None, "keyless", None)])
     site.put_run("items/items_9", [(1, "older", MAR), (2, "older", MAR)])
@@ -52,6 +53,7 @@ def test_the_newest_run_wins_and_null_keys_are_set_aside(spark, site):
     (result,) = import_tables(spark, site.job(sharedStorage=False))
     assert rows_of(target.read()) == [(1, "newest", None), (2, "older", MAR), (3, "oldest", None)]
     assert rows_of(spark.read.parquet(f"{result.folders[0]}/{NULL_KEYS}").select("name")) == [("keyless",)]
+    assert f"rows that were not loaded are in {result.folders[0]}/{NULL_KEYS}" in caplog.text
 
 
 def test_unfinished_folders_and_other_ids_are_not_imported(site):
@@ -176,6 +178,27 @@ def test_an_older_run_that_arrives_after_a_stop_does_not_win(spark, site):
     assert rows_of(target.read()) == [(1, "newer", None), (2, "older", None)]
 
 
+def test_a_long_import_resumes_at_the_portion_that_failed(spark, site, monkeypatch):
+    folder, rows = str(site.root / "plain"), [(number, "x", None) for number in range(5)]
+    site.frame([]).write.parquet(folder)
+    site.put_source(rows)
+    job = site.job(entry(filesPerLoad=2), maxRowsPerFile=1, target={"path": folder})
+    append, calls = PlainTable.append, []
+
+    def fail_the_second_write(table, *arguments):
+        calls.append(table)
+        if len(calls) == 2:
+            raise OSError("the target is gone")
+        append(table, *arguments)
+
+    monkeypatch.setattr(PlainTable, "append", fail_the_second_write)
+    with pytest.raises(JobFailed):
+        migrate(spark, job)
+    assert rows_of(spark.read.parquet(folder)) == rows[:2]
+    assert len(migrate(spark, job, resume=True)[0].folders) == 2
+    assert rows_of(spark.read.parquet(folder)) == rows
+
+
 def test_resuming_into_another_target_does_not_count_what_the_first_one_got(spark, site):
     site.put_source(HELD)
     site.put_target()

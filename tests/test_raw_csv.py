@@ -141,7 +141,7 @@ def test_conversion_infers_one_schema_over_files_with_different_headers(spark, s
     assert rows_of(reasons) == [("field_count",), ("quoting",)]
 
 
-@pytest.mark.parametrize("store", ["small_store", "awkward_store"])
+@pytest.mark.parametrize("store", ["small_store", "awkward_store", "empty_store"])
 def test_conversion_keeps_every_record_that_matches_its_header(spark, request, store):
     folder = request.getfixturevalue(store)
     records = read_table(spark, folder, "path_map_csv").collect()
@@ -152,6 +152,6 @@ def test_conversion_keeps_every_record_that_matches_its_header(spark, request, s
         for (csv_id, record_no), values in sound.items()
         if record_no != 0 and len(values) == len(sound.get((csv_id, 0), ()))
     }
-    converted = csv_to_inferred_parquet(spark, folder).select("csv_id", "record_no", "file_name").collect()
+    converted = csv_to_inferred_parquet(spark, folder).collect()
     assert len(converted) == len(expected)
     assert {(row.csv_id, row.record_no): row.file_name for row in converted} == expected

@@ -13,7 +13,7 @@ from tablehaul.operators.slicing import in_slices
 from tablehaul.plans.context import JobContext
 from tablehaul.plans.exporting import chosen_rows
 from tablehaul.plans.importing import TableImport, staged_runs
-from tablehaul.plans.reports import load_history
+from tablehaul.plans.reports import load_history, write_manifest
 from tablehaul.runbook.store import open_job, path_map_target
 from tablehaul.sources.runs import local_runs, read_runs
 from tablehaul.storage.scratch import scratch_folder
@@ -101,6 +101,40 @@ def test_filters_over_views_never_depend_on_a_broadcast(spark, small_store, job_
     assert not re.search("Broadcast|Cartesian", plan_of(selection(spark, small_store, job_name)[0]))
 
 
+@pytest.fixture
+def lopsided_store(spark, tmp_path, configure, no_broadcast):
+    """One file system and one file hold a third of the entries each, and partitions count as large early."""
+    entries = spark.range(0, 120_000, 1, 16).selectExpr(
+        "if(id % 3 = 0, '0', string(id)) AS file_system", "if(id % 3 = 1, 1, id) AS file_id", "md5(string(id)) AS name"
+    )
+    others = spark.range(120_000)
+    entries.write.parquet(f"{tmp_path}/path_map.parquet")
+    others.selectExpr("string(id) AS file_system", "'hosted' AS kind", "false AS retired").write.parquet(
+        f"{tmp_path}/file_systems.parquet"
+    )
+    others.selectExpr("id AS file_id", "id < 1 AS is_signed").write.parquet(f"{tmp_path}/file_meta.parquet")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256k")
+    configure("spark.sql.files.minPartitionNum", 16)
+    return str(tmp_path)
+
+
+def largest_task_share(rows):
+    rows_per_task = Counter(rows.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist())
+    return max(rows_per_task.values()) / rows_per_task.total()
+
+
+@pytest.mark.parametrize("job_name", ["unsigned_paths", "paths_of_active_systems"])
+def test_a_filter_that_joins_on_a_hot_key_is_spread_over_the_tasks(spark, lopsided_store, job_name):
+    assert largest_task_share(selection(spark, lopsided_store, job_name)[0]) < 1 / 6
+
+
+def test_a_huge_slice_is_written_by_several_tasks(spark, site, lopsided_store):
+    table = entry("path_map", slices={"column": "file_system", "count": 16})
+    export_tables(spark, site.job(table, source={"path": f"{lopsided_store}/{{table}}.parquet"}))
+    assert write_manifest(site.shared_export("path_map")).agg(F.max("rows")).first()[0] < 120_000 / 6
+
+
 def test_a_small_table_is_broadcast_for_a_lookup(spark, hot_rows):
     assert "BroadcastHashJoin" in plan_of(lookup(hot_rows, spark.range(10).toDF("key"), ["key"], ["id"]))
 

@@ -108,3 +108,17 @@ def test_a_row_that_is_delivered_very_often_reaches_its_state_only_a_few_times(s
     query.awaitTermination()
     assert_same(spark.read.parquet(history.uri), rows.distinct())
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20
+
+
+def test_a_continuous_export_feeds_a_continuous_import(spark, site):
+    session, source, staged = stream_session(spark), site.folder("source"), site.folder("staged")
+    target, months = site.put_target(version="made"), CalendarSlices("made", "month")
+    newer, older = (1, "newer", at("2024-03-01")), (1, "older", at("2024-01-01"))
+    for rows in ([newer], [older, (2, "undated", None)]):
+        site.frame(rows).write.mode("append").parquet(source.uri)
+        new_rows = arriving_rows(session, source.uri, ITEM_SCHEMA)
+        export_continuously(new_rows, None, months, staged, site.folder("exported")).awaitTermination()
+        landed = arriving_rows(session, staged.uri, ITEM_SCHEMA)
+        rejected = Export(site.folder("rejected"))
+        import_continuously(landed, target, ["id"], "made", rejected, site.folder("imported")).awaitTermination()
+    assert rows_of(target.read()) == [newer, (2, "undated", None)]
