@@ -15,6 +15,9 @@ from tablehaul.functions.rows import quote
 from tablehaul.operators.skew import lookup
 from tablehaul.storage.scratch import measured
 
+# The columns that say where a record came from.
+RECORD_ORIGIN = ("csv_id", "record_no", "run_ms")
+
 _VALUE_REASONS = ("bad_number", "bad_time", "bad_value")
 
 

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablehaul.operators.csv_records import check_records, rejected_records
+from tablehaul.operators.csv_records import RECORD_ORIGIN, check_records, rejected_records
 from tablehaul.operators.csv_types import infer_schema
 from tablehaul.sources.exports import Export
 from tablehaul.sources.formats import FileFormat
 from tablehaul.storage.folders import Folder
 
-_ORIGIN = ("csv_id", "record_no", "run_ms")
-
 
 def convert_with_inferred_types(records: DataFrame, converted: Folder, rejected: Folder) -> Export:
     """Write raw CSV records to the new Parquet export ``converted``, in the narrowest types that fit all values.
@@ -29,9 +27,10 @@ def convert_with_inferred_types(records: DataFrame, converted: Folder, rejected:
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     rejected_records(records, as_text, key=()).write.parquet(rejected.uri)
     # Every value is known to fit, so the cast only turns the empty text of typed columns into null.
-    typed = F.when(F.isnull("reason"), F.array(F.col("row").try_cast(_with_distinct_names(schema, taken=_ORIGIN))))
-    rows = check_records(records, as_text, key=()).select(*_ORIGIN, F.explode(typed).alias("typed"))
-    export.create(rows.select(*_ORIGIN, "typed.*"), FileFormat(), annotations=_ORIGIN)
+    typed = F.col("row").try_cast(_with_distinct_names(schema, taken=RECORD_ORIGIN))
+    typed_if_good = F.explode(F.when(F.isnull("reason"), F.array(typed))).alias("typed")
+    rows = check_records(records, as_text, key=()).select(*RECORD_ORIGIN, typed_if_good)
+    export.create(rows.select(*RECORD_ORIGIN, "typed.*"), FileFormat(), annotations=RECORD_ORIGIN)
     return export
 
 

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehaul.errors import TransferError
+from tablehaul.errors import SchemaError, TransferError
 from tablehaul.operators.selection import run_statement, select_rows
 from tablehaul.operators.slicing import in_slices
 from tablehaul.plans.context import DONE, SKIPPED, JobContext, Progress, TableResult
@@ -84,6 +84,8 @@ class TableExport:
         self._slices = None if slices is None else sorted(slices)
         # Also for a finished table, because the filters of later tables may refer to its view.
         self.rows = chosen_rows(context, replace(spec, columns=()))
+        if spec.slicing and SLICE in map(str.lower, self.rows.columns):
+            raise SchemaError(f"{spec.name} cannot be sliced, because it has a column named {SLICE}")
         selection = (spec.view, spec.filter, spec.columns, spec.query, spec.slicing, self._slices)
         destination = (context.route(context.job.source), spec.export_id, context.job.files)
         self._step = Progress.step(spec, selection, destination)

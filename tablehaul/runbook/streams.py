@@ -11,9 +11,10 @@ from tablehaul.sources.exports import SLICE, Export
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.storage.scratch import scratch_folder
 from tablehaul.streaming.arrivals import arriving_rows, stream_session
+from tablehaul.streaming.converting import convert_csv_continuously, typed_rows
 from tablehaul.streaming.loading import append_once, import_continuously
 from tablehaul.streaming.progress import storage_used, track_landed_files
-from tablehaul.streaming.staging import convert_csv_continuously, export_continuously
+from tablehaul.streaming.staging import export_continuously
 
 STAGED_SCHEMA = StructType([StructField("run_ms", LongType()), *PATH_SCHEMA])
 RECORDS_SCHEMA = "csv_id bigint, run_ms bigint, record_no bigint, record_text string"
@@ -78,9 +79,9 @@ def stream_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = scratch_folder(spark, "stream-csv")
     records = _arrivals(spark, data_dir, "path_map_csv", RECORDS_SCHEMA, files_per_batch=None)
-    typed, rejected = Export(work / "typed"), Export(work / "rejected")
-    convert_csv_continuously(records, PATH_SCHEMA, PATH_KEY, typed, rejected, work / "checkpoint").awaitTermination()
-    return typed.read()
+    output = Export(work / "converted")
+    convert_csv_continuously(records, PATH_SCHEMA, PATH_KEY, output, work / "checkpoint").awaitTermination()
+    return typed_rows(output)
 
 
 DISTINCT_DELIVERIES_SQL = "SELECT DISTINCT * FROM path_map_staged"

@@ -32,6 +32,8 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Wide tables give generated methods that are too long for the JVM to compile; those are split instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task that writes good and rejected rows side by side need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 _STEPS_AT_ONCE = 8

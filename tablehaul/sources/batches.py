@@ -5,11 +5,13 @@ batches itself, for a target that has no such options or when the load must be a
 """
 
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.errors import SchemaError
+from tablehaul.frames import union_all
 from tablehaul.functions.rows import quoted
 from tablehaul.sources.arrow_tasks import BatchSink, BatchWriter, ParquetRowGroups
 from tablehaul.sources.keyed_table import KeyedTable
@@ -33,13 +35,13 @@ def write_in_batches(
     ``batch_no`` (from 1 for each writer) and the ``seconds`` that the sink took over its batch.
     """
     writers, receipts = tuning.concurrent_writes, scratch_folder(rows.sparkSession, "receipts")
-    waves = [_parcels(wave, key, row_bytes, writers) for wave in in_waves(rows, writers, rescan)]
-    schema, held_back = waves[0].schema.toNullable(), None
-    for number, wave in enumerate(waves, 1):
-        queue = (wave if held_back is None else wave.unionByName(held_back)).repartitionById(writers, "writer_no")
-        write = BatchWriter(sink, tuning.batch_rows, tuning.batch_bytes, number, is_last_wave=number == len(waves))
+    schema, held_back = _parcels(rows, key, row_bytes, writers).schema.toNullable(), []
+    waves = chain(in_waves(rows, writers, rescan), [None])
+    for number, (wave, next_wave) in enumerate(pairwise(waves), 1):
+        queue = union_all([_parcels(wave, key, row_bytes, writers), *held_back]).repartitionById(writers, "writer_no")
+        write = BatchWriter(sink, tuning.batch_rows, tuning.batch_bytes, number, is_last_wave=next_wave is None)
         outcome = queue.sortWithinPartitions(F.asc_nulls_last("batch_no"), "row_key").mapInArrow(write, schema)
-        held_back = materialize(outcome, receipts / str(number)).where("seconds IS NULL")
+        held_back = [materialize(outcome, receipts / str(number)).where("seconds IS NULL")]
     stored = rows.sparkSession.read.schema(schema).option("recursiveFileLookup", "true").parquet(receipts.uri)
     return stored.where("seconds IS NOT NULL").select("row_key.*", "row_bytes", "writer_no", "batch_no", "seconds")
 

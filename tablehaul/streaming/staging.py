@@ -1,13 +1,9 @@
 """Streams that fill staged folders."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tablehaul.operators.csv_records import check_records
 from tablehaul.operators.selection import select_rows
 from tablehaul.operators.slicing import Slicing
 from tablehaul.sources.exports import SLICE, Export
@@ -36,29 +32,3 @@ def export_continuously(
     """
     rows = select_rows(source, filter_text).withColumn(SLICE, slicing.name_of_row())
     return start(rows.writeStream.format("parquet").partitionBy(SLICE).option("path", folder.uri), checkpoint, every)
-
-
-def convert_csv_continuously(
-    records: DataFrame,
-    schema: StructType,
-    key: Sequence[str],
-    typed: Export,
-    rejected: Export,
-    checkpoint: Folder,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Turn arriving CSV records into typed Parquet, and keep the damaged ones with their text and reason.
-
-    The records of a CSV file must arrive together, because each is judged by its own file's header.
-    """
-    place = ["csv_id", "record_no", "run_ms"]
-
-    def convert(batch: DataFrame, batch_id: int) -> None:
-        checked = check_records(batch, schema, key).persist()
-        try:
-            stage_batch(checked.where("reason IS NULL").select(*place, "`row`.*"), typed, batch_id)
-            stage_batch(checked.where("reason IS NOT NULL").select(*place, "reason", "record_text"), rejected, batch_id)
-        finally:
-            checked.unpersist()
-
-    return start(records.writeStream.foreachBatch(convert), checkpoint, every)

@@ -7,9 +7,10 @@ from tablehaul.operators.slicing import CalendarSlices
 from tablehaul.sources.exports import SLICE, Export
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.streaming.arrivals import arriving_rows, stream_session
+from tablehaul.streaming.converting import convert_csv_continuously, damaged_records, typed_rows
 from tablehaul.streaming.loading import append_once, import_continuously
 from tablehaul.streaming.progress import storage_used, track_landed_files
-from tablehaul.streaming.staging import convert_csv_continuously, export_continuously
+from tablehaul.streaming.staging import export_continuously
 from tests.site import ITEM_SCHEMA, at
 from tests.support import assert_same, rows_of
 
@@ -76,16 +77,16 @@ def test_late_rows_go_to_their_own_month_once(spark, site, deliver):
 def test_each_csv_file_is_converted_once_by_its_own_header(site, deliver):
     # The damaged records are made up for the test.
     files = [["id,name", "1,a", "1,a", "x,b"], ["name,extra,id", '"",,2', '"open,,3']]
-    typed, rejected = Export(site.folder("typed")), Export(site.folder("rejected"))
-    schema = StructType.fromDDL(ITEM_SCHEMA)
+    output, schema = Export(site.folder("converted")), StructType.fromDDL(ITEM_SCHEMA)
     deliver(
         "csv_id bigint, run_ms bigint, record_no bigint, record_text string",
         [[(csv_id, 1, *record) for record in enumerate(lines)] for csv_id, lines in enumerate(files)],
-        lambda records, checkpoint: convert_csv_continuously(records, schema, ["id"], typed, rejected, checkpoint),
+        lambda records, checkpoint: convert_csv_continuously(records, schema, ["id"], output, checkpoint),
     )
-    converted = typed.read().select("csv_id", "record_no", "id", "name")
+    converted = typed_rows(output).select("csv_id", "record_no", "id", "name")
     assert rows_of(converted) == [(0, 1, 1, "a"), (0, 2, 1, "a"), (1, 1, 2, "")]
-    assert rows_of(rejected.read().select("reason", "record_text")) == [("bad_number", "x,b"), ("quoting", '"open,,3')]
+    damaged = damaged_records(output).select("reason", "record_text")
+    assert rows_of(damaged) == [("bad_number", "x,b"), ("quoting", '"open,,3')]
 
 
 def test_no_landed_file_is_counted_twice(site, deliver):
