@@ -29,7 +29,13 @@ class Slicing(Protocol):
         """The name of a row's slice, never null."""
 
     def condition(self, name: str) -> str:
-        """A filter text for the rows of one slice, in a form that sources can push down."""
+        """A filter text for the rows of one slice, in a form that sources can push down. Refuses other names."""
+
+
+def refuse_unknown_slices(slicing: Slicing, names: Collection[str]) -> None:
+    """Fail on a name that the rule never gives, which would otherwise pass for a slice without rows."""
+    for name in names:
+        slicing.condition(name)
 
 
 def in_slices(slicing: Slicing, names: Collection[str]) -> Column:

@@ -7,42 +7,29 @@ a scan and a write, with no shuffle.
 
 import logging
 from collections.abc import Sequence
-from itertools import dropwhile, filterfalse
+from dataclasses import replace
+from itertools import chain, dropwhile, filterfalse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tablehaul.errors import SchemaError, StorageError
-from tablehaul.frames import union_all
-from tablehaul.functions.rows import has_null
-from tablehaul.operators.csv_records import check_records
-from tablehaul.operators.merge import (
-    ABSENT,
-    OUTDATED,
-    absent_columns,
-    conform,
-    fill_from_target,
-    flag_outdated,
-    undo_log,
-    winners,
-)
+from tablehaul.operators.merge import OUTDATED, flag_outdated, undo_log
+from tablehaul.operators.slicing import refuse_unknown_slices
 from tablehaul.plans.context import DONE, SKIPPED, JobContext, Progress, TableResult
+from tablehaul.plans.intake import CSV_RECORDS, NULL_KEYS, Intake
 from tablehaul.plans.spec import JobSpec, TableSpec
-from tablehaul.sources.formats import CSV
-from tablehaul.sources.pacing import Rescan
-from tablehaul.sources.raw_csv import read_records
-from tablehaul.sources.runs import StagedRun, finished_run, local_runs, scan_runs, shared_folder
+from tablehaul.sources.exports import Export
+from tablehaul.sources.pacing import parquet_rescan
+from tablehaul.sources.runs import StagedRun, finished_run, local_runs, shared_folder
 from tablehaul.storage.folders import Folder
 from tablehaul.storage.scratch import materialize, set_aside, set_aside_folder
 
 logger = logging.getLogger(__name__)
 
 # Subfolders of a load's work folder.
-NULL_KEYS, CSV_RECORDS, CANDIDATES, UNDO_LOG = "null_keys", "csv_records", "candidates", "undo_log"
-
-# Of a key's staged rows, the last one by run, CSV file and record wins.
-RUN_TIME, _FILE, _RECORD = _STAGING_ORDER = "_run_ms", "_csv_id", "_record_no"
+CANDIDATES = "candidates"
+UNDO_LOG = "undo_log"
 
 
 def import_tables(
@@ -58,14 +45,29 @@ def import_tables(
     return context.run_in_order(lambda spec: TableImport(context, spec, slices).run(progress))
 
 
-def staged_runs(context: JobContext, spec: TableSpec, any_slices: bool = False) -> list[StagedRun]:
-    """A table's finished exports, oldest first. With ``any_slices``, a shared one may lack some slices."""
-    if not context.job.shared_storage:
-        return local_runs(context.staging, spec.export_id)
+def staged_runs(context: JobContext, spec: TableSpec, slices: Sequence[str] | None = None) -> list[StagedRun]:
+    """A table's finished exports, oldest first, or just the named slices of them.
+
+    On shared storage, slices can be taken while others are still to be exported.
+    """
     folder = shared_folder(context.staging, spec.keyspace, spec.table)
-    if (run := finished_run(folder, any_slices=any_slices)) is None:
+    if not context.job.shared_storage:
+        runs = local_runs(context.staging, spec.export_id)
+    elif slices is not None:
+        runs = [StagedRun(folder, state=Export(folder).state())]
+    elif run := finished_run(folder):
+        runs = [run]
+    else:
         raise StorageError(f"{folder} holds no finished export; if only some slices are staged, name them")
-    return [run]
+    if slices is None:
+        return runs
+
+    if spec.slicing:
+        refuse_unknown_slices(spec.slicing, slices)
+    for run in runs:
+        if run.state is None or run.state.slicing is None:
+            raise StorageError(f"{run.folder} was not exported in slices")
+    return [replace(run, slices=tuple(sorted(slices))) for run in runs]
 
 
 def rows_set_aside(work: Folder) -> list[Folder]:
@@ -80,10 +82,11 @@ class TableImport:
     def __init__(self, context: JobContext, spec: TableSpec, slices: Sequence[str] | None = None):
         self._context = context
         self._spec = spec
-        self._slices = None if slices is None else sorted(slices)
+        self._slices = slices
         self.target = context.target(spec)
         self.schema = self.target.schema
         self.key = self._target_key()
+        self.intake = Intake(self.target, self.schema, self.key, context.job.files.name, spec.newest_by)
 
     def _target_key(self) -> list[str]:
         spec, target = self._spec, self.target
@@ -105,22 +108,29 @@ class TableImport:
         A keyed target also gets every newer run again, so that an old run that came late cannot win.
         If its key is not known, it gets the runs one by one for the same reason.
         """
-        spec = self._spec
-        runs = staged_runs(self._context, spec, any_slices=self._slices is not None)
-        runs = [portion for run in runs for portion in self._portions(run)]
+        runs = staged_runs(self._context, self._spec, self._slices)
+        loads = [load for run in runs for load in self._loads_of(run)]
         skip = dropwhile if self.target.upserts else filterfalse
-        runs = list(skip(lambda run: progress.get(self._step(run)), runs))
-        one_by_one = spec.run_by_run or spec.files_per_load or (self.target.upserts and not self.key)
-        return [[run] for run in runs] if one_by_one or not runs else [runs]
+        loads = list(skip(lambda load: all(progress.get(self._step(run)) for run in load), loads))
+        one_by_one = self._spec.run_by_run or self._spec.files_per_load or (self.target.upserts and not self.key)
+        return loads if one_by_one or len(runs) == 1 or not loads else [list(chain.from_iterable(loads))]
+
+    def _loads_of(self, run: StagedRun) -> list[list[StagedRun]]:
+        """The loads that import one run, once its files are found intact.
 
-    def _portions(self, run: StagedRun) -> list[StagedRun]:
-        """A run is only cut up if it is ready, since otherwise rows in different files may compete for a key."""
-        size = self._spec.files_per_load
-        return run.in_portions(size, self._slices) if size and self._is_ready([run]) else [run]
+        Writes that are ready need no shuffle if they go one after the other, the latest last, and they can be
+        cut further. Otherwise rows in any two files may compete for a key, so the whole run is one load.
+        """
+        if run.state:
+            Export(run.folder).refuse_damaged(run.slices)
+        writes, size = run.by_write(), self._spec.files_per_load
+        if not all(self.intake.is_ready([write]) for write in writes):
+            return [writes]
+        return [[portion] for write in writes for portion in (write.in_portions(size) if size else [write])]
 
     def _step(self, run: StagedRun) -> str:
         """Name a run by the files that are read. The tuning is no part of it and may be lowered between attempts."""
-        files = (run.folder.name, self._slices, run.state and run.state.writes(self._slices), run.portion)
+        files = (run.folder.name, run.slices, run.parts, run.portion)
         return Progress.step(self._spec, files, self._context.route(self._context.job.target))
 
     def load_and_record(self, runs: Sequence[StagedRun], progress: Progress) -> Folder:
@@ -132,80 +142,18 @@ class TableImport:
     def load(self, runs: Sequence[StagedRun]) -> Folder:
         """Write the runs into the target as one load and return its work folder."""
         spec, work = self._spec, self._context.new_work_folder(self._spec, "load")
-        rows = self.candidates(runs, work)
+        logger.info("%s: loading %d of its runs, with the work folder %s", spec.name, len(runs), work)
+        rows, rescan = self.intake.rows(runs, work), self.intake.rescan(runs)
         if spec.keep_newer_by:
             judged = flag_outdated(rows, self.target.read(), self.key, spec.keep_newer_by)
             rows = set_aside(judged, F.col(OUTDATED), work / CANDIDATES).drop(OUTDATED)
+            rescan = parquet_rescan(rows)
         if spec.undo_log:
-            rows = rows if spec.keep_newer_by or self._is_ready(runs) else materialize(rows)
+            if rescan is None:
+                rows = materialize(rows)
+                rescan = parquet_rescan(rows)
             undo_log(rows, self.target.read(), self.key).write.parquet((work / UNDO_LOG).uri)
-        self.target.write(rows, self._context.tuning(spec), work.name, self._rescan(runs))
+        self.target.write(rows, self._context.tuning(spec), work.name, rescan)
         for folder in rows_set_aside(work):
             logger.warning("%s: rows that were not loaded are in %s", spec.name, folder)
         return work
-
-    def candidates(self, runs: Sequence[StagedRun], work: Folder) -> DataFrame:
-        """The rows of the runs that are to be written, one per key. What cannot be loaded goes to ``work``."""
-        if self._is_ready(runs):
-            return conform(runs[0].read(self._slices), self.schema, self.key)
-
-        raw = [run for run in runs if self._is_raw_csv(run)]
-        typed = [run for run in runs if not self._is_raw_csv(run)]
-        parts = [self._csv_rows(raw, work)] if raw else []
-        if typed:
-            parts.append(self._typed_rows(typed, work, beside=self.schema.names if raw else ()))
-        staged = union_all(parts)
-        if not self.key:
-            if self.target.upserts and (partly_absent := absent_columns(staged)):
-                raise SchemaError(f"{self._spec.name} needs a key, or files without {partly_absent} would blank them")
-            return staged.drop(ABSENT, *_STAGING_ORDER)
-
-        order = [name for name in _STAGING_ORDER if name in staged.columns]
-        rows = winners(staged, self.key, newest_by=[*self._spec.newest_by, *order]).drop(*order)
-        if partly_absent := absent_columns(staged):
-            return fill_from_target(rows, self.target.read(), self.key, partly_absent)
-        return rows.drop(ABSENT)
-
-    def _is_ready(self, runs: Sequence[StagedRun]) -> bool:
-        """Tell whether this is one run that can be written as it is: typed, and with no key to check."""
-        run, *others = runs
-        if others or self._is_raw_csv(run):
-            return False
-        return not self.key or (run.state is not None and set(run.state.source_key) == set(self.key))
-
-    def _rescan(self, runs: Sequence[StagedRun]) -> Rescan | None:
-        """Let a throttled write take a ready run file by file, so that it needs no copy of the rows."""
-        if self._spec.keep_newer_by or not self._is_ready(runs):
-            return None
-        return lambda files: conform(runs[0].read_files(files), self.schema, self.key)
-
-    def _is_raw_csv(self, run: StagedRun) -> bool:
-        return run.state is None and (self._context.job.files.name == CSV or run.folder.count("*.csv") > 0)
-
-    def _typed_rows(self, runs: Sequence[StagedRun], work: Folder, beside: Sequence[str]) -> DataFrame:
-        """Rows of runs that have a schema. Each lists the columns it lacks of the other runs' and ``beside``."""
-        schema = StructType([*self.schema, StructField(RUN_TIME, LongType())])
-        scans = [conform(scan, schema, self.key) for scan in scan_runs(runs, RUN_TIME, self._slices)]
-        staged_columns = set(beside).union(*(scan.columns for scan in scans))
-
-        def with_absent(scan: DataFrame) -> DataFrame:
-            lacking = sorted(staged_columns.difference(scan.columns))
-            return scan.withColumn(ABSENT, F.lit(lacking)) if lacking else scan
-
-        rows = union_all([with_absent(scan) for scan in scans])
-        if not self.key:
-            return rows
-        # Parquet's null counts let this skip most files, which is cheaper than storing the good rows too.
-        set_aside(rows.where(has_null(self.key)), F.lit(True), work / NULL_KEYS)
-        return rows.where(~has_null(self.key))
-
-    def _csv_rows(self, runs: Sequence[StagedRun], work: Folder) -> DataFrame:
-        """Rows of raw CSV runs, typed by the target's schema and not by guessing."""
-        if self._slices is not None:
-            raise StorageError(f"{runs[0].folder} was not exported in slices")
-        checked = check_records(read_records(runs), self.schema, self.key)
-        checked = checked.withColumn("record_text", F.expr("if(reason IS NULL, NULL, record_text)"))
-        accepted = set_aside(checked, F.expr("reason IS NOT NULL"), work / CSV_RECORDS)
-        return accepted.selectExpr(
-            "`row`.*", f"absent AS {ABSENT}", f"run_ms AS {RUN_TIME}", f"csv_id AS {_FILE}", f"record_no AS {_RECORD}"
-        )

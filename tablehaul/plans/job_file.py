@@ -13,7 +13,7 @@ from tablehaul.functions.periods import PERIOD_UNITS
 from tablehaul.operators.slicing import CalendarSlices, HashSlices, RangeSlices, Slicing
 from tablehaul.plans.settings import Settings
 from tablehaul.plans.spec import JobSpec, TableSpec, ViewSpec, is_secret
-from tablehaul.sources.formats import FILE_FORMATS, PARQUET, FileFormat
+from tablehaul.sources.formats import COMPRESSIONS, FILE_FORMATS, PARQUET, FileFormat
 from tablehaul.sources.pacing import WriteTuning
 from tablehaul.sources.stores import KEYED_PARQUET, WIDE_COLUMN, Store
 from tablehaul.sources.wide_column import CONNECTION_OPTIONS, CONSISTENCY_LEVELS
@@ -55,7 +55,7 @@ def parse_job(document: Mapping, variables: Mapping[str, str] | None = None) ->
         shared_storage=shared,
         source=_store(settings.section("source")) or cluster,
         target=_store(settings.section("target")) or cluster,
-        files=FileFormat(settings.choice("fileFormat", FILE_FORMATS, PARQUET), settings.number("maxRowsPerFile", 0)),
+        files=_file_format(settings),
         views=tuple(_view(entry) for entry in settings.sections("views")),
         work_root=settings.text("workRoot"),
         session_settings=_bucket_settings(settings, bucket) | settings.options("sessionSettings"),
@@ -110,6 +110,11 @@ def _secrets(document: Mapping) -> list[str]:
     return found
 
 
+def _file_format(settings: Settings) -> FileFormat:
+    name = settings.choice("fileFormat", FILE_FORMATS) or PARQUET
+    return FileFormat(name, settings.number("maxRowsPerFile", 0), settings.choice("compression", COMPRESSIONS[name]))
+
+
 def _staging_root(settings: Settings, shared: bool | None, bucket: str | None) -> str:
     root, prefix = settings.text("stagingRoot"), settings.text("bucketPrefix") or ""
     if root or not shared:

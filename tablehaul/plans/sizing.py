@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.functions.rows import in_sample, raw_bytes
+from tablehaul.session import side_by_side
 from tablehaul.sources.formats import FILE_FORMATS, FileFormat
 from tablehaul.storage.scratch import materialize, scratch_folder
 
@@ -14,6 +15,7 @@ from tablehaul.storage.scratch import materialize, scratch_folder
 _SMALLEST_CLASS_BYTES = 4096
 _CLASS_RATIO = 16.0
 _CLASS = "size_class"
+_HALF = "sample_half"
 
 _STRETCH_ROWS = 256
 _FEWEST_ROWS = 32
@@ -31,8 +33,11 @@ class SizeEstimate:
 
 
 class _Amount(NamedTuple):
+    """How much there is of a size class. An export writes a file for each of the tasks that read it."""
+
     rows: int
     raw_bytes: int
+    tasks: int
 
 
 def estimate_export_size(
@@ -54,28 +59,41 @@ def estimate_export_size(
         wanted = min(max(share * amount.raw_bytes, least_bytes), most_bytes) / amount.raw_bytes
         chance = F.when(F.col(_CLASS) == number, max(wanted, _FEWEST_ROWS / amount.rows)).otherwise(chance)
     stretches = classed.withColumn("_stretch", F.expr(f"monotonically_increasing_id() DIV {_STRETCH_ROWS}"))
-    sample = materialize(stretches.where(in_sample(["_stretch"], chance)).drop("_stretch").hint("rebalance", _CLASS))
+    drawn_rows = stretches.where(in_sample(["_stretch"], chance)).withColumn(_HALF, F.expr("_stretch % 2"))
+    sample = materialize(drawn_rows.drop("_stretch").hint("rebalance", _CLASS))
     drawn = _amounts(sample, size)
-    return [_scaled_trial(sample, FileFormat(name), drawn, whole) for name in FILE_FORMATS]
+    formats = [FileFormat(name) for name in FILE_FORMATS]
+    return side_by_side(rows.sparkSession, lambda files: _scaled_trial(sample, files, drawn, whole), formats)
 
 
 def _amounts(classed: DataFrame, size: Column) -> dict[int, _Amount]:
-    totals = classed.groupBy(_CLASS).agg(F.count("*"), F.sum(size))
+    placed = classed.withColumn("_task", F.spark_partition_id())
+    totals = placed.groupBy(_CLASS).agg(F.count("*"), F.sum(size), F.count_distinct("_task"))
     return {number: _Amount(*amount) for number, *amount in totals.collect()}
 
 
 def _scaled_trial(
     sample: DataFrame, files: FileFormat, drawn: dict[int, _Amount], whole: dict[int, _Amount]
 ) -> SizeEstimate:
-    """Write the sample and scale it class by class. A class that the sample missed counts uncompressed."""
+    """Write the sample and scale it class by class. A class that the sample missed counts uncompressed.
+
+    Part of a file does not grow with its rows: headers, footers, and what compression needs to get going.
+    Writing the sample again in two halves takes that part twice, which shows how much counts once per file.
+    """
     folder = scratch_folder(sample.sparkSession, "trial")
-    files.write(sample, folder, partition_by=[_CLASS])
-    written = {number: (folder / f"{_CLASS}={number}").size() for number in drawn}
-    ratios = {number: written[number] / amount.raw_bytes for number, amount in drawn.items()}
+    files.write(sample.drop(_HALF), folder / "whole", partition_by=[_CLASS])
+    files.write(sample, folder / "halves", partition_by=[_CLASS, _HALF])
+
+    trial_bytes, estimate = 0, sum(amount.raw_bytes for number, amount in whole.items() if number not in drawn)
+    for number, amount in drawn.items():
+        written, in_halves = ((folder / trial / f"{_CLASS}={number}").size() for trial in ("whole", "halves"))
+        fixed = min(max(in_halves - written, 0), written)
+        trial_bytes += written
+        estimate += fixed * whole[number].tasks + (written - fixed) * whole[number].raw_bytes / amount.raw_bytes
     return SizeEstimate(
         file_format=files.name,
         source_rows=sum(amount.rows for amount in whole.values()),
         trial_rows=sum(amount.rows for amount in drawn.values()),
-        trial_bytes=sum(written.values()),
-        estimated_bytes=round(sum(amount.raw_bytes * ratios.get(number, 1) for number, amount in whole.items())),
+        trial_bytes=trial_bytes,
+        estimated_bytes=round(estimate),
     )

@@ -9,7 +9,7 @@
 
 Replacing writes new files first and then one record that names them. Until that record exists the
 previous export stays whole, and files that no record names are never read. Records hold relative
-paths, so the folder can be copied to another cluster as it is.
+paths and sizes, so the folder can be copied to another cluster as it is, and a faulty copy is noticed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import dataclasses
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -34,14 +33,28 @@ _SLICE_FIELD = StructField(SLICE, StringType())
 _FILE_FIELD = StructField(SOURCE_FILE, StructType().add("file_path", "string").add("file_size", "long"))
 
 
+@dataclass(frozen=True)
+class Part:
+    """A folder of data files: its ``path`` below the export, their bytes, and when they were written."""
+
+    path: str
+    size: int
+    version: int
+    attempt: int = 1
+
+    @property
+    def write(self) -> str:
+        """The subfolder of the export that holds the part."""
+        return self.path.partition("/")[0]
+
+
 @dataclass(frozen=True)
 class ExportState:
-    """What an export holds.
+    """What an export holds: either one ``whole`` part, or the finished ``slices`` that the rule ``slicing`` cut.
 
-    ``data`` is the subfolder of an unsliced export. ``slices`` gives, for each finished slice, its
-    ``folder`` and the ``attempt`` that wrote it, and ``slicing`` the rule that cut them.
-    ``source_key`` is the primary key of the rows (never null, never twice), if it is known, and
-    ``annotations`` are columns that describe the rows but are no part of the table.
+    ``source_key`` is the primary key of the rows (never null, never twice in one write), if it is known, and
+    ``annotations`` are columns that describe the rows but are no part of the table. Until the export is
+    ``complete``, ``empty_slices`` tells the slices that have no rows from those that are yet to come.
     """
 
     file_format: str
@@ -49,20 +62,26 @@ class ExportState:
     source_key: Sequence[str] = ()
     annotations: Sequence[str] = ()
     complete: bool = False
-    data: str | None = None
+    whole: Part | None = None
     slicing: str | None = None
-    slices: dict[str, dict] = field(default_factory=dict)
+    slices: dict[str, Part] = field(default_factory=dict)
+    empty_slices: Sequence[str] = ()
+
+    @classmethod
+    def from_record(cls, record: dict) -> ExportState:
+        whole = record["whole"] and Part(**record["whole"])
+        slices = {name: Part(**part) for name, part in record["slices"].items()}
+        return cls(**record | {"whole": whole, "slices": slices})
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
-    def writes(self, slices: Collection[str] | None = None) -> list[tuple[str, str]]:
-        """Which write holds each of the named slices, or the whole. It changes exactly when they are exported again."""
-        if self.slicing is None:
-            return [("", self.data)]
-        chosen = self.slices.keys() if slices is None else self.slices.keys() & set(slices)
-        return [(name, self.slices[name]["folder"]) for name in sorted(chosen)]
+    def parts(self, slices: Collection[str] | None = None) -> list[Part]:
+        """The parts that hold the named slices, or all rows. They change exactly when those are exported again."""
+        if self.whole:
+            return [self.whole]
+        return [self.slices[name] for name in sorted(self.slices) if slices is None or name in slices]
 
 
 class Export:
@@ -80,36 +99,24 @@ class Export:
         """A number that grows whenever the export changes."""
         return self._journal.last_number()
 
-    def _latest(self) -> tuple[int, ExportState | None]:
-        version, content = self._journal.latest()
-        return version, ExportState(**content) if content else None
-
-    def _record(self, version: int, state: ExportState) -> None:
-        self._journal.record(version, asdict(state))
-
-    def refuse_existing(self) -> None:
-        """Fail if anything is at the export's path."""
-        if self.folder.exists():
-            raise StorageError(f"{self.folder} exists already")
-
     def create(
         self, rows: DataFrame, files: FileFormat, source_key: Sequence[str] = (), annotations: Sequence[str] = ()
     ) -> None:
         """Write the rows straight into the folder, which must be new."""
         self.refuse_existing()
-        state = ExportState(files.name, rows.schema.jsonValue(), source_key, annotations, data="")
+        state = ExportState(files.name, rows.schema.jsonValue(), source_key, annotations)
         self._record(1, state)
         files.write(rows, self.folder)
-        self._record(2, dataclasses.replace(state, complete=True))
+        self._record(2, dataclasses.replace(state, complete=True, whole=self._part("", 2)))
 
     def replace(
         self, rows: DataFrame, files: FileFormat, source_key: Sequence[str] = (), annotations: Sequence[str] = ()
     ) -> None:
         """Make the rows the whole export, in place of whatever it held."""
-        version, data = self.version(), unique_name("write")
-        files.write(rows, self.folder / data)
-        state = ExportState(files.name, rows.schema.jsonValue(), source_key, annotations, complete=True, data=data)
-        self._record(version + 1, state)
+        version, write = self.version(), unique_name("write")
+        files.write(rows, self.folder / write)
+        state = ExportState(files.name, rows.schema.jsonValue(), source_key, annotations)
+        self._record(version + 1, dataclasses.replace(state, complete=True, whole=self._part(write, version + 1)))
 
     def write_slices(
         self,
@@ -127,70 +134,92 @@ class Export:
         every earlier slice is dropped. ``complete`` declares that no slice is outstanding afterwards.
         """
         version, before = self._latest()
-        columns = rows.drop(SLICE).schema.jsonValue()
-        state = ExportState(files.name, columns, source_key, complete=complete, slicing=slicing)
-        kept = {}
+        state = ExportState(files.name, rows.drop(SLICE).schema.jsonValue(), slicing=slicing)
         if before and replacing is not None:
             self._refuse_mixing(before, state)
-            kept = {name: place for name, place in before.slices.items() if name not in replacing}
-            state = dataclasses.replace(state, complete=complete or before.complete)
-
-        data = self.folder / unique_name("write")
-        files.write(rows, data, partition_by=[SLICE])
-        written = {
-            name.removeprefix(f"{SLICE}="): {"folder": data.name, "attempt": attempt}
-            for name in data.folders()
-            if not is_hidden(name)
-        }
-        self._record(version + 1, dataclasses.replace(state, slices=kept | written))
-
-    def _refuse_mixing(self, before: ExportState, after: ExportState) -> None:
-        def layout(state: ExportState) -> tuple:
-            return state.file_format, state.slicing, state.schema.simpleString()
-
-        if layout(before) != layout(after):
-            raise SchemaError(f"{self.folder} holds {layout(before)}; slices of {layout(after)} cannot be mixed in")
+            state = before
+
+        write = unique_name("write")
+        files.write(rows, self.folder / write, partition_by=[SLICE])
+        replaced, complete = set(replacing or ()), complete or state.complete
+        slices = {name: part for name, part in state.slices.items() if name not in replaced}
+        for name in (self.folder / write).folders():
+            if not is_hidden(name):
+                slices[name.removeprefix(f"{SLICE}=")] = self._part(f"{write}/{name}", version + 1, attempt)
+        empty = [] if complete else sorted(replaced.union(state.empty_slices).difference(slices))
+        state = dataclasses.replace(state, source_key=source_key, complete=complete, slices=slices, empty_slices=empty)
+        self._record(version + 1, state)
 
     def read(
         self, slices: Collection[str] | None = None, with_slice: bool = False, with_file: bool = False
     ) -> DataFrame:
-        """Read the finished export, or only some slices of it, optionally with each row's slice and file."""
-        state = self.state()
-        if state is None or (slices is None and not state.complete):
-            raise StorageError(f"{self.folder} holds no finished export")
-        spark, files = self.folder.spark, FileFormat(state.file_format)
-        if state.slicing is None:
-            if slices is not None or with_slice:
-                raise StorageError(f"{self.folder} was not exported in slices")
-            return files.read(spark, [self.folder / state.data], state.schema, with_file)
-
-        by_write = defaultdict(list)
-        for name, write in state.writes(slices):
-            by_write[(self.folder / write).uri].append(self.folder / write / f"{SLICE}={name}")
+        """Read the finished export, or some finished slices of it, optionally with each row's slice and file."""
+        state = self._finished_state(slices, needs_slices=with_slice)
+        spark, files, parts = self.folder.spark, FileFormat(state.file_format), state.parts(slices)
         schema = StructType([*state.schema, _SLICE_FIELD]) if with_slice else state.schema
-        if not by_write:
+        if not parts:
             return empty_table(spark, StructType([*schema, _FILE_FIELD]) if with_file else schema)
         if not with_slice:
-            return files.read(spark, list(chain.from_iterable(by_write.values())), schema, with_file)
+            return files.read(spark, [self.folder / part.path for part in parts], schema, with_file)
+
+        by_write = defaultdict(list)
+        for part in parts:
+            by_write[(self.folder / part.write).uri].append(self.folder / part.path)
         return union_all(
             [files.read(spark, folders, schema, with_file, basePath=write) for write, folders in by_write.items()]
         )
 
+    def refuse_existing(self) -> None:
+        """Fail if anything is at the export's path."""
+        if self.folder.exists():
+            raise StorageError(f"{self.folder} exists already")
+
+    def refuse_damaged(self, slices: Collection[str] | None = None) -> None:
+        """Fail if data files were lost, added or cut short since they were written, as by an unfinished copy."""
+        for part in self._finished_state(slices).parts(slices):
+            if (size := (self.folder / part.path).data_size()) != part.size:
+                raise StorageError(f"{self.folder / part.path} holds {size} bytes of data, not the {part.size} written")
+
     def superseded(self) -> list[str]:
         """Paths in the folder that no longer count, for the owner of the storage to remove."""
         state = self.state()
-        if state is None or state.data == "":
+        if state is None or (state.whole and not state.whole.path):
             return []
-        live_slices = {f"{place['folder']}/{SLICE}={name}" for name, place in state.slices.items()}
-        live_writes = {place["folder"] for place in state.slices.values()}
-        names = [
-            name
-            for name in self.folder.files() + self.folder.folders()
-            if not is_hidden(name) and name != state.data and name not in live_writes
-        ]
+        live_writes = {part.write for part in state.parts()}
+        names = [name for name in self.folder.files() + self.folder.folders() if not is_hidden(name)]
+        paths = [name for name in names if name not in live_writes]
         for write in sorted(live_writes):
-            names += sorted({f"{write}/{name}" for name in (self.folder / write).folders()} - live_slices)
-        return [(self.folder / name).uri for name in names]
+            held = {f"{write}/{name}" for name in (self.folder / write).folders()}
+            paths += sorted(held.difference(part.path for part in state.parts()))
+        return [(self.folder / path).uri for path in paths]
+
+    def _latest(self) -> tuple[int, ExportState | None]:
+        version, record = self._journal.latest()
+        return version, ExportState.from_record(record) if record else None
+
+    def _record(self, version: int, state: ExportState) -> None:
+        self._journal.record(version, asdict(state))
+
+    def _part(self, path: str, version: int, attempt: int = 1) -> Part:
+        return Part(path, (self.folder / path).data_size(), version, attempt)
+
+    def _finished_state(self, slices: Collection[str] | None, needs_slices: bool = False) -> ExportState:
+        """The state, provided that the named slices, or else all rows, have been exported."""
+        state = self.state()
+        if state is None or (slices is None and not state.complete):
+            raise StorageError(f"{self.folder} holds no finished export")
+        if state.slicing is None and (slices is not None or needs_slices):
+            raise StorageError(f"{self.folder} was not exported in slices")
+        if not state.complete and (outstanding := set(slices).difference(state.slices, state.empty_slices)):
+            raise StorageError(f"the slices {sorted(outstanding)} have not been exported to {self.folder}")
+        return state
+
+    def _refuse_mixing(self, before: ExportState, after: ExportState) -> None:
+        def layout(state: ExportState) -> tuple:
+            return state.file_format, state.slicing, state.schema.simpleString()
+
+        if layout(before) != layout(after):
+            raise SchemaError(f"{self.folder} holds {layout(before)}; slices of {layout(after)} cannot be mixed in")
 
 
 def read_export(spark: SparkSession, path: str, slices: Collection[str] | None = None) -> DataFrame:

@@ -13,27 +13,31 @@ from tablehaul.storage.folders import Folder
 PARQUET = "parquet"
 CSV = "csv"
 FILE_FORMATS = (PARQUET, CSV)
+COMPRESSIONS = {PARQUET: ("none", "snappy", "gzip", "zstd"), CSV: ("none", "gzip")}
 
 SOURCE_FILE = "_source_file"
 
 # CSV with line breaks in its values is read by one task per file, so such a file must not grow without bound.
-_ROWS_PER_CSV_FILE = 1_000_000
+_ROWS_PER_FILE = {PARQUET: 0, CSV: 1_000_000}
+# Zstandard is as fast as Snappy here and leaves about a third less to store and hand over.
+_COMPRESSION = {PARQUET: "zstd", CSV: "none"}
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A staging format with its file size limit; 0 rows per file leaves the limit to the format."""
+    """A staging format. 0 rows per file, or no compression named, leaves that choice to the format."""
 
     name: str = PARQUET
     max_rows_per_file: int = 0
+    compression: str | None = None
 
     def write(self, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
         """Add the rows to the folder as new files."""
-        if self.name == CSV:
-            writer = csv_codec.encode(rows).write.options(**csv_codec.WRITE_OPTIONS)
-            writer = writer.option("maxRecordsPerFile", self.max_rows_per_file or _ROWS_PER_CSV_FILE)
-        else:
-            writer = rows.write.option("maxRecordsPerFile", self.max_rows_per_file)
+        writer = csv_codec.encode(rows).write.options(**csv_codec.WRITE_OPTIONS) if self.name == CSV else rows.write
+        writer = writer.options(
+            maxRecordsPerFile=self.max_rows_per_file or _ROWS_PER_FILE[self.name],
+            compression=self.compression or _COMPRESSION[self.name],
+        )
         writer.save(folder.uri, format=self.name, mode="append", partitionBy=list(partition_by) or None)
 
     def read(

@@ -1,6 +1,5 @@
 """Limits on the pressure that an import puts on its target."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -46,7 +45,7 @@ def in_waves(rows: DataFrame, writers: int, rescan: Rescan | None = None) -> Ite
         rows = materialize(rows)
         rescan = parquet_rescan(rows)
     files = input_files(rows)
-    files_per_wave = writers * math.ceil(len(files) / tasks_to_read(rows))
+    files_per_wave = writers * max(1, len(files) // tasks_to_read(rows))
     for start in range(0, len(files), files_per_wave):
         yield rescan(files[start : start + files_per_wave])
 

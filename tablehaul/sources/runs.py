@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Hashable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -21,7 +21,7 @@ from tablehaul.errors import SchemaError, StorageError
 from tablehaul.frames import union_all
 from tablehaul.input_size import input_files
 from tablehaul.session import side_by_side
-from tablehaul.sources.exports import Export, ExportState
+from tablehaul.sources.exports import Export, ExportState, Part
 from tablehaul.sources.formats import PARQUET, SOURCE_FILE, FileFormat
 from tablehaul.storage.folders import SUCCESS_MARKER, Folder, is_hidden, unique_name
 
@@ -44,13 +44,33 @@ class Layout:
 
 @dataclass(frozen=True)
 class StagedRun:
-    """A finished export folder, or a ``portion`` of its files. It has no ``state`` if another tool wrote it."""
+    """A finished export folder, or only some ``slices`` of it, or a ``portion`` of their files.
+
+    It has no ``state`` if another tool wrote it.
+    """
 
     folder: Folder
     run_ms: int = 0
     state: ExportState | None = None
+    slices: tuple[str, ...] | None = None
     portion: tuple[str, ...] = ()
 
+    @property
+    def parts(self) -> list[Part]:
+        """The recorded folders of data files that the run covers."""
+        return self.state.parts(self.slices) if self.state else []
+
+    @property
+    def version(self) -> int:
+        """Orders the writes within one folder: the greater, the later."""
+        return max((part.version for part in self.parts), default=0)
+
+    @property
+    def key(self) -> Sequence[str]:
+        """The columns by which the rows are known to be unique, if any. Between writes, a row may change its slice."""
+        is_one_write = self.state is not None and len({part.version for part in self.parts}) <= 1
+        return self.state.source_key if is_one_write else ()
+
     @cached_property
     def layout(self) -> Layout:
         """The layout that was recorded, or else that of the folder's Parquet files."""
@@ -58,29 +78,33 @@ class StagedRun:
             return Layout(FileFormat(PARQUET), self.folder.spark.read.parquet(self.folder.uri).schema)
         return Layout(FileFormat(self.state.file_format), self.state.schema, tuple(self.state.annotations))
 
-    def read(self, slices: Collection[str] | None = None) -> DataFrame:
-        """Read the run, or only some slices of it, with its own schema."""
-        if self.portion:
-            return self.read_files(self.portion)
-        if self.state is not None:
-            return Export(self.folder).read(slices).drop(*self.state.annotations)
-        if slices is not None:
-            raise StorageError(f"{self.folder} was not exported in slices")
-        return self.read_files([self.folder.uri])
+    def read(self) -> DataFrame:
+        """Read the run with its own schema."""
+        if self.portion or self.state is None:
+            return self.read_files(self.portion or [self.folder.uri])
+        return Export(self.folder).read(self.slices).drop(*self.state.annotations)
 
     def read_files(self, paths: Sequence[str]) -> DataFrame:
         """Read some of the run's files. In another tool's folder, subfolder names may stand for columns."""
         return self.layout.read(self.folder.spark, paths, **({} if self.state else {"basePath": self.folder.uri}))
 
-    def in_portions(self, size: int, slices: Collection[str] | None = None) -> list[StagedRun]:
-        """Cut the run, or some slices of it, into portions of at most ``size`` files; always the same ones."""
-        files = input_files(self.read(slices))
+    def by_write(self) -> list[StagedRun]:
+        """Cut the run into the sets of slices that were written together, oldest first."""
+        written = defaultdict(list)
+        for name, part in sorted(self.state.slices.items()) if self.state else ():
+            if self.slices is None or name in self.slices:
+                written[part.version].append(name)
+        return [replace(self, slices=tuple(written[version])) for version in sorted(written)] or [self]
+
+    def in_portions(self, size: int) -> list[StagedRun]:
+        """Cut the run into portions of at most ``size`` files; always the same ones."""
+        files = input_files(self.read())
         starts = range(0, len(files), size)
         return [replace(self, portion=tuple(files[start : start + size])) for start in starts] or [self]
 
     def is_dated_by_path(self) -> bool:
         """Tell whether every data file lies directly in a folder whose name ends in the run's time."""
-        is_flat = self.state.data == "" if self.state else not self.folder.count("*=*")
+        is_flat = [part.path for part in self.parts] == [""] if self.state else not self.folder.count("*=*")
         return is_flat and self.folder.name.endswith(f"_{self.run_ms}")
 
 
@@ -94,12 +118,11 @@ def run_folder(root: Folder, export_id: str, run_ms: int) -> Folder:
     return root / f"{export_id}_{run_ms}"
 
 
-def finished_run(folder: Folder, run_ms: int = 0, any_slices: bool = False) -> StagedRun | None:
-    """The export in a folder, if it is finished. With ``any_slices``, some finished slices will do."""
+def finished_run(folder: Folder, run_ms: int = 0) -> StagedRun | None:
+    """The export in a folder, if it is finished."""
     state = Export(folder).state()
-    if state is None:
-        return StagedRun(folder, run_ms) if (folder / SUCCESS_MARKER).exists() else None
-    return StagedRun(folder, run_ms, state) if state.complete or (any_slices and state.slicing) else None
+    is_finished = state.complete if state else (folder / SUCCESS_MARKER).exists()
+    return StagedRun(folder, run_ms, state) if is_finished else None
 
 
 def local_runs(root: Folder, export_id: str) -> list[StagedRun]:
@@ -138,7 +161,7 @@ def group_runs(runs: Sequence[StagedRun], kind: Callable[[StagedRun], Hashable])
     """Group the runs that one scan can read: those of one ``kind`` whose files tell their run by their path."""
 
     def scan_of(run: StagedRun) -> Hashable:
-        return kind(run) if run.is_dated_by_path() else run.folder.uri
+        return kind(run) if run.is_dated_by_path() else id(run)
 
     groups = defaultdict(list)
     for run, scan in zip(runs, side_by_side(runs[0].folder.spark, scan_of, runs), strict=True):
@@ -154,18 +177,20 @@ def run_time(group: Sequence[StagedRun], file_path: str) -> Column:
     return F.substring_index(folder, "_", -1).cast("long")
 
 
-def scan_runs(runs: Sequence[StagedRun], run_column: str, slices: Collection[str] | None = None) -> list[DataFrame]:
-    """Read each run by its own schema, with its time as ``run_column``.
+def scan_runs(runs: Sequence[StagedRun], run_column: str, version_column: str | None = None) -> list[DataFrame]:
+    """Read each run by its own schema, with its time as ``run_column``; a sliced one also with its version.
 
     Runs of the same layout share a DataFrame, so thousands of run folders are still only a few scans.
     """
-    groups = group_runs(runs, lambda run: run.layout) if slices is None else [[run] for run in runs]
+    groups = group_runs(runs, lambda run: run.layout)
     spark, scans = runs[0].folder.spark, []
     for group in groups:
         if len(group) == 1:
-            rows = group[0].read(slices)
+            rows = group[0].read()
         else:
             rows = group[0].layout.read(spark, [run.folder.uri for run in group], with_file=True)
+        if version_column and group[0].slices:
+            rows = rows.withColumn(version_column, F.lit(group[0].version))
         scans.append(rows.select(run_time(group, f"{SOURCE_FILE}.file_path").alias(run_column), "*").drop(SOURCE_FILE))
     return scans
 

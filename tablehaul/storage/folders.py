@@ -61,6 +61,13 @@ class Folder:
         """The bytes of all files at any depth."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def data_size(self) -> int:
+        """The bytes in the folder without its markers, checksum files and work folders; 0 if it is missing."""
+        if not self.exists():
+            return 0
+        hidden = [self / entry.getPath().getName() for entry in self._matching("[_.]*")]
+        return self.size() - sum(entry.size() for entry in hidden)
+
     def files(self) -> list[str]:
         """The names of the files directly in the folder, sorted."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablehaul.errors import StorageError
+from tablehaul.frames import empty_table
 from tablehaul.input_size import fits_broadcast
 from tablehaul.storage.folders import Folder, unique_name
 
@@ -50,12 +51,12 @@ def set_aside(rows: DataFrame, condition: Column, folder: Folder) -> DataFrame:
     return read_set_aside(folder, rows.schema, aside=False)
 
 
-def set_aside_folder(folder: Folder) -> Folder:
-    """Where ``set_aside`` leaves the rows that meet its condition. It exists only if there were any."""
-    return folder / f"{SET_ASIDE}=true"
+def set_aside_folder(folder: Folder, aside: bool = True) -> Folder:
+    """Where ``set_aside`` leaves the rows that meet its condition, or else the others. It exists if there were any."""
+    return folder / f"{SET_ASIDE}={str(aside).lower()}"
 
 
 def read_set_aside(folder: Folder, schema: StructType, aside: bool = True) -> DataFrame:
     """Read the rows that ``set_aside`` left in a folder, or else those that it let through."""
-    stored = folder.spark.read.schema(StructType(list(schema)).add(SET_ASIDE, "boolean")).parquet(folder.uri)
-    return stored.where(f"{SET_ASIDE} = {aside}").drop(SET_ASIDE)
+    place = set_aside_folder(folder, aside)
+    return folder.spark.read.schema(schema).parquet(place.uri) if place.exists() else empty_table(folder.spark, schema)

@@ -30,7 +30,7 @@ def test_a_shared_export_replaces_its_own_table_only(spark, site):
     site.put_source(ITEMS)
     site.put_source(ITEMS[:1], "other")
     export_tables(spark, site.job(entry(), entry("other")))
-    other, first_write = files_below(site.shared_export("other").folder), site.shared_export().state().data
+    other, first_write = files_below(site.shared_export("other").folder), site.shared_export().state().whole.path
 
     job = site.job(entry(filter="made > '2024-02-01'"))
     export_tables(spark, job)
@@ -157,7 +157,7 @@ def test_a_sliced_export_resumes_after_failing_in_the_middle(spark, site, shared
     site.put_source(ITEMS)
     export_tables(spark, job, resume=True)
     assert rows_of(export.read()) == ITEMS
-    attempts = {name: place["attempt"] for name, place in export.state().slices.items()}
+    attempts = {name: part.attempt for name, part in export.state().slices.items()}
     assert attempts == {"2024-01": 1, "2024-02": 1, "2024-03": 2, "undated": 2}
 
 

@@ -9,7 +9,8 @@ from tablehaul import JobFailed, TransferError, catch_up, export_tables, import_
 from tablehaul.errors import SchemaError
 from tablehaul.plans.compacting import compact_runs
 from tablehaul.plans.context import Progress
-from tablehaul.plans.importing import CANDIDATES, CSV_RECORDS, NULL_KEYS
+from tablehaul.plans.importing import CANDIDATES
+from tablehaul.plans.intake import CSV_RECORDS, NULL_KEYS
 from tablehaul.plans.migrating import migrate_slice_by_slice
 from tablehaul.sources.exports import Export
 from tablehaul.sources.runs import local_runs, read_runs
@@ -20,6 +21,7 @@ from tests.support import files_below, local_path, rows_of
 
 JAN, FEB, MAR = at("2024-01-01"), at("2024-02-01 00:00:00.000001"), at("2024-03-01")
 HELD = [(1, "held", MAR), (2, "held", JAN), (3, "held", None)]
+MONTHLY = {"column": "made", "every": "month"}
 
 
 @pytest.mark.parametrize("shared", [True, False])
@@ -39,12 +41,48 @@ def test_a_move_gives_the_same_target_by_any_route_and_however_often(spark, site
 def test_an_export_that_was_copied_to_another_volume_is_imported_without_the_source(spark, site):
     site.put_source(HELD)
     target = site.put_target()
-    export_tables(spark, site.job(entry(slices={"column": "made", "every": "day"}), fileFormat="csv"))
+    zipped_csv = {"fileFormat": "csv", "compression": "gzip"}
+    export_tables(spark, site.job(entry(slices={"column": "made", "every": "day"}), **zipped_csv))
     shutil.copytree(local_path(site.shared_export().folder), site.root / "elsewhere" / "items")
     import_tables(spark, site.job(sharedStorage=False, stagingRoot=str(site.root / "elsewhere"), source=None))
     assert rows_of(target.read()) == HELD
 
 
+@pytest.mark.parametrize("slices", [None, MONTHLY], ids=["whole", "sliced"])
+def test_a_copy_that_lacks_a_file_is_refused(spark, site, slices):
+    site.put_source(HELD)
+    target, job = site.put_target(), site.job(entry(slices=slices), sharedStorage=False, maxRowsPerFile=1)
+    (exported,) = export_tables(spark, job)
+    next(local_path(*exported.folders).rglob("part-*")).unlink()
+    with pytest.raises(JobFailed, match="bytes of data, not the"):
+        import_tables(spark, job)
+    assert not target.load_labels()
+
+
+def test_a_slice_that_is_misspelt_or_not_yet_exported_does_not_pass_for_an_empty_one(spark, site):
+    site.put_source(HELD)
+    target, job = site.put_target(), site.job(entry(slices=MONTHLY))
+    migrate_slice_by_slice(spark, job, ["2024-02", "2024-01"])
+    import_tables(spark, job, slices=["2024-02"])
+    with pytest.raises(JobFailed, match="have not been exported"):
+        import_tables(spark, job, slices=["2024-03"])
+    with pytest.raises(JobFailed, match="does not name a month"):
+        import_tables(spark, job, slices=["2024-1"])
+    assert rows_of(target.read()) == [HELD[1]]
+
+
+@pytest.mark.parametrize("source_key", ["id", None])
+def test_a_key_that_moved_to_a_slice_that_was_exported_again_is_imported_once(spark, site, source_key):
+    site.put_source(HELD)
+    target, job = site.put_target(), site.job(entry(sourceKey=source_key, slices=MONTHLY))
+    export_tables(spark, job)
+    moved = [(1, "moved", JAN), *HELD[1:]]
+    site.put_source(moved)
+    export_tables(spark, job, slices=["2024-01"])
+    import_tables(spark, job)
+    assert rows_of(target.read()) == moved
+
+
 def test_the_newest_run_wins_and_null_keys_are_set_aside(spark, site, caplog):
     target = site.put_target()
     site.put_run("items/items_10", [(1, "newest", None), (1, "newest", None), (None, "keyless", None)])

@@ -57,7 +57,7 @@ def test_importing_one_export_with_the_targets_key_needs_no_shuffle(spark, small
     path_map_target(spark, small_store, job)
     export_tables(spark, job)
     context, spec = JobContext(spark, job), job.table()
-    rows = TableImport(context, spec).candidates(staged_runs(context, spec), context.new_work_folder(spec, "load"))
+    rows = TableImport(context, spec).intake.rows(staged_runs(context, spec), context.new_work_folder(spec, "load"))
     assert "Exchange" not in plan_of(rows)
 
 
