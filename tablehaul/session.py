@@ -25,7 +25,7 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These only affect speed, so they give way to what the cluster has set.
+# These do not affect results, so they give way to what the cluster has set.
 TUNING_DEFAULTS = {
     # Split a join's partition once it is twice the usual size, not five times.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -34,6 +34,9 @@ TUNING_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A task that writes good and rejected rows side by side need not sort them first.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # A Python worker that falls silent is ended, so that its task is retried and not waited for without end.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "900",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
 }
 
 _STEPS_AT_ONCE = 8

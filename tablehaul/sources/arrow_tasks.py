@@ -6,9 +6,10 @@ It imports nothing else of the library and travels with the tasks, so executors
 import sys
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,57 +65,63 @@ def batch_ends(sizes: np.ndarray, max_rows: int, max_bytes: int) -> list[int]:
 class BatchWriter:
     """Sends one writer's rows of one wave in batches, holding only a batch and an input chunk in memory.
 
-    Rows come and go as ``row_key``, ``row_bytes``, ``writer_no``, ``batch_no``, ``seconds`` and ``row``. A sent
-    row comes back as a receipt, without ``row``. Unless the wave is the last, the final batch may have room
-    left, so it comes back whole, with its number, to open the writer's next wave.
+    Rows come as ``row_key``, ``row_bytes``, ``writer_no``, ``batch_no``, ``seconds`` and ``row``. The ``row``
+    goes to ``sink``, and the rest, filled in, to ``receipts``. Unless the wave is the last, the final batch
+    may have room left, so it is returned unsent, with its number, to open the writer's next wave.
     """
 
     sink: BatchSink
+    receipts: BatchSink
     max_rows: int
     max_bytes: int
     wave: int
     is_last_wave: bool
 
     def __call__(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = (pa.Table.from_batches([chunk]) for chunk in chunks if len(chunk))
-        if (waiting := next(tables, None)) is None:
+        batches = self._batches(chunks)
+        if (first := next(batches, None)) is None:
             return
-        batch_no = waiting["batch_no"][0].as_py() or 1
-        name = f"writer-{waiting['writer_no'][0].as_py():05d}-wave-{self.wave:05d}"
-        with self.sink(name, pa.schema(waiting["row"].type)) as send:
-            more = True
-            while more:
-                if more := (table := next(tables, None)) is not None:
-                    waiting = pa.concat_tables([waiting, table])
-                ends = batch_ends(waiting["row_bytes"].to_numpy(), self.max_rows, self.max_bytes)
-                start = 0
-                for end in ends if self.is_last_wave and not more else ends[:-1]:
-                    yield from self._sent(waiting[start:end], batch_no, send).to_batches()
-                    start, batch_no = end, batch_no + 1
-                waiting = waiting[start:]
-        yield from _with_value(waiting, "batch_no", batch_no).to_batches()
-
-    @staticmethod
-    def _sent(batch: pa.Table, batch_no: int, send: Callable[[pa.Table], None]) -> pa.Table:
-        began = time.perf_counter()
-        send(pa.Table.from_struct_array(batch["row"]))
-        timed = _with_value(batch, "seconds", time.perf_counter() - began)
-        return _with_value(_with_value(timed, "batch_no", batch_no), "row", None)
+        name = f"writer-{first['writer_no'][0].as_py():05d}-wave-{self.wave:05d}"
+        first_no = first["batch_no"][0].as_py() or 1
+        with (
+            self.receipts(name, first.drop_columns("row").schema) as confirm,
+            self.sink(name, pa.schema(first["row"].type)) as send,
+        ):
+            for batch_no, (batch, following) in enumerate(pairwise(chain([first], batches, [None])), first_no):
+                numbered = _with_value(batch, "batch_no", batch_no)
+                if following is None and not self.is_last_wave:
+                    yield from numbered.to_batches()
+                else:
+                    began = time.perf_counter()
+                    send(pa.Table.from_struct_array(batch["row"]))
+                    confirm(_with_value(numbered, "seconds", time.perf_counter() - began).drop_columns("row"))
+
+    def _batches(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Cut the chunks into full batches. The last batch of a chunk waits to be filled up from the next."""
+        waiting = []
+        for chunk in filter(len, chunks):
+            rows = pa.concat_tables([*waiting, pa.Table.from_batches([chunk])])
+            ends = batch_ends(rows["row_bytes"].to_numpy(), self.max_rows, self.max_bytes)
+            batches = [rows[start:end] for start, end in pairwise([0, *ends])]
+            yield from batches[:-1]
+            waiting = batches[-1:]
+        yield from waiting
 
 
 def _with_value(table: pa.Table, name: str, value: object) -> pa.Table:
     field = table.schema.field(name)
-    values = pa.nulls(len(table), field.type) if value is None else pa.repeat(pa.scalar(value, field.type), len(table))
+    values = pa.repeat(pa.scalar(value, field.type), len(table))
     return table.set_column(table.schema.get_field_index(name), field, values)
 
 
-def drop_nearby_repeats(chunks: Iterable[pa.RecordBatch], identity: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Keep, within each chunk, only the first row of each identity. Null equals null."""
-    names = [str(number) for number in range(len(identity))]
-    for chunk in chunks:
-        rows = pa.table([*chunk.select(identity).columns, np.arange(len(chunk))], names=[*names, "place"])
-        firsts = rows.group_by(names, use_threads=False).aggregate([("place", "min")])["place_min"]
-        yield chunk if len(firsts) == len(chunk) else chunk.take(np.sort(firsts.to_numpy()))
+def is_first_in_chunk(identities: pa.Array) -> pa.Array:
+    """For a chunk of structs, tell of each whether no equal one comes before it. Null equals null."""
+    names = [str(number) for number in range(identities.type.num_fields)]
+    places = pa.table([*identities.flatten(), np.arange(len(identities))], names=[*names, "place"])
+    firsts = places.group_by(names, use_threads=False).aggregate([("place", "min")])["place_min"]
+    is_first = np.zeros(len(identities), bool)
+    is_first[firsts.to_numpy()] = True
+    return pa.array(is_first)
 
 
 def list_folders(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

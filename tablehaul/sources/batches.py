@@ -5,6 +5,7 @@ batches itself, for a target that has no such options or when the load must be a
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -35,15 +36,16 @@ def write_in_batches(
     ``batch_no`` (from 1 for each writer) and the ``seconds`` that the sink took over its batch.
     """
     writers, receipts = tuning.concurrent_writes, scratch_folder(rows.sparkSession, "receipts")
+    receipts.create()
+    writer = partial(BatchWriter, sink, ParquetRowGroups(receipts.uri), tuning.batch_rows, tuning.batch_bytes)
     schema, held_back = _parcels(rows, key, row_bytes, writers).schema.toNullable(), []
     waves = chain(in_waves(rows, writers, rescan), [None])
     for number, (wave, next_wave) in enumerate(pairwise(waves), 1):
-        queue = union_all([_parcels(wave, key, row_bytes, writers), *held_back]).repartitionById(writers, "writer_no")
-        write = BatchWriter(sink, tuning.batch_rows, tuning.batch_bytes, number, is_last_wave=next_wave is None)
-        outcome = queue.sortWithinPartitions(F.asc_nulls_last("batch_no"), "row_key").mapInArrow(write, schema)
-        held_back = [materialize(outcome, receipts / str(number)).where("seconds IS NULL")]
-    stored = rows.sparkSession.read.schema(schema).option("recursiveFileLookup", "true").parquet(receipts.uri)
-    return stored.where("seconds IS NOT NULL").select("row_key.*", "row_bytes", "writer_no", "batch_no", "seconds")
+        queues = union_all([_parcels(wave, key, row_bytes, writers), *held_back]).repartitionById(writers, "writer_no")
+        in_order = queues.sortWithinPartitions(F.asc_nulls_last("batch_no"), "row_key")
+        held_back = [materialize(in_order.mapInArrow(writer(number, is_last_wave=next_wave is None), schema))]
+    stored = rows.sparkSession.read.schema(schema).parquet(receipts.uri)
+    return stored.select("row_key.*", "row_bytes", "writer_no", "batch_no", "seconds")
 
 
 def load_in_batches(

@@ -1,14 +1,15 @@
 """Streams that fill target tables."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
-from tablehaul.functions.rows import has_null
+from tablehaul.functions.rows import has_null, quoted
 from tablehaul.operators.merge import OUTDATED, conform, flag_outdated, winners
-from tablehaul.sources.arrow_tasks import drop_nearby_repeats
+from tablehaul.sources.arrow_tasks import is_first_in_chunk
 from tablehaul.sources.exports import SLICE, Export
 from tablehaul.sources.pacing import WriteTuning
 from tablehaul.sources.tables import Table
@@ -57,6 +58,6 @@ def append_once(
     On a stream, ``dropDuplicates`` sends every copy of a row to the one task that holds its state. So
     copies that arrive close together are dropped first, where they are read.
     """
-    thinned = rows.mapInArrow(partial(drop_nearby_repeats, identity=list(identity)), rows.schema)
-    first_deliveries = thinned.dropDuplicates(list(identity))
+    is_first = F.arrow_udf(is_first_in_chunk, BooleanType()).asNondeterministic()
+    first_deliveries = rows.where(is_first(F.struct(*quoted(identity)))).dropDuplicates(list(identity))
     return start(first_deliveries.writeStream.format("parquet").option("path", folder.uri), checkpoint, every)
