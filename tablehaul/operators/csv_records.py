@@ -29,7 +29,7 @@ def headers(records: DataFrame) -> DataFrame:
 
 
 def check_records(records: DataFrame, schema: StructType, key: Sequence[str]) -> DataFrame:
-    """Judge every data record against a table's schema. Fields that the table lacks are ignored.
+    """Check every data record against a table's schema. Fields that the table lacks are ignored.
 
     Adds ``row``, the typed values as a struct; ``absent``, the columns that the header does not name;
     and ``reason``, null for a good record or else the first of no_header, quoting, field_count,
