@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.frames import union_all
-from tablehaul.llm.frames import join_documents, stored, wrapped
+from tablehaul.llm.frames import broadcast_object, join_documents, stored, wrapped
 from tablehaul.llm.window_set import SCAN_TYPE, SPAN_TYPE, WindowSet
 from tablehaul.llm.words import text_function
 
@@ -85,7 +85,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
 def _scan_block(docs: DataFrame, block: DataFrame, window_words: int) -> DataFrame:
     items = block.toArrow()
     windows = WindowSet(items["item_id"].combine_chunks(), items["text"].combine_chunks(), window_words)
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
+    shared = broadcast_object(docs.sparkSession, windows)
     scan = text_function(lambda texts: shared.value.scan(texts), SCAN_TYPE)
     return wrapped(docs).withColumn("found", scan("row.text")).select("key", "row", "found.*")
 

@@ -82,4 +82,4 @@ def as_text(sketch: Column) -> Column:
         buffers = (offsets * 16).astype(np.int32), hashes.astype(">i8").tobytes().hex().encode()
         return pa.StringArray.from_buffers(len(sketches), *map(pa.py_buffer, buffers))
 
-    return F.arrow_udf(digits, "string", F.ArrowUDFType.SCALAR)(sketch)
+    return F.arrow_udf(digits, "string")(sketch)

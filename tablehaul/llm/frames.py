@@ -1,8 +1,10 @@
 """DataFrame steps that the corpus operators share."""
 
+import pickle
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.input_size import fits_broadcast
@@ -35,6 +37,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def document_order(*within: str) -> Column:
+    """A struct that sorts by the ``key`` column, null ids last, and then by these further columns."""
+    return F.struct(F.isnull("key.doc_id").alias("unnumbered"), "key", *within)
+
+
 def wrapped(docs: DataFrame) -> DataFrame:
     """Each document as its ``key`` and the whole ``row``, in which no column can clash with a working column."""
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
@@ -45,6 +52,21 @@ def join_documents(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
     return docs.join(F.broadcast(decisions) if fits_broadcast(decisions) else decisions, "key", how)
 
 
+class _WithItsCode:
+    """Unpickles as the wrapped object. Broadcasts use plain pickle, which would only name the object's class."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package, whose size the caller has bounded, to executors that may lack it."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

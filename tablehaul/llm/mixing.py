@@ -130,7 +130,7 @@ def _size_quotas(lanes: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _lane_quotas(lanes: DataFrame, quotas: DataFrame) -> DataFrame:
     """Hand each size's quota to its lanes in order. A lane's quota may exceed its documents or be negative."""
-    classes = quotas.withColumn("class", F.struct("source", "size"))
+    classes = quotas.withColumn("class", F.struct("source", "size")).drop("count")
     joined = lanes.withColumn("class", F.struct("lane.source", "lane.size")).join(classes, "class")
     before = F.sum("count").over(Window.partitionBy("class").orderBy("lane.number")) - F.col("count")
     return joined.select("lane", "source_size", "target", "passes", (F.col("quota") - before).alias("quota"))

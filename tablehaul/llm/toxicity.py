@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablehaul.frames import small_table, union_all
-from tablehaul.llm.frames import document_key, join_documents, stored, wrapped
+from tablehaul.llm.frames import broadcast_object, document_key, join_documents, stored, wrapped
 from tablehaul.llm.text_cnn import CnnSettings, TextCnn, train
 from tablehaul.llm.words import text_function
 from tablehaul.operators.skew import lookup
@@ -43,7 +43,7 @@ def fit_classifier(
 
 def toxicity_score(docs: DataFrame, model: TextCnn) -> Column:
     """The model's score, from 0 to 1, of each whole ``text``. The model's size is bounded by its sample's."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_object(docs.sparkSession, model)
     return text_function(lambda texts: pa.array(shared.value.score(texts)), "double")(docs["text"])
 
 

@@ -41,7 +41,7 @@ def text_function(kernel: Callable[..., pa.Array], returns: str) -> Callable[...
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in text_portions(columns[0])])
 
-    return F.arrow_udf(apply, returns, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(apply, returns)
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
