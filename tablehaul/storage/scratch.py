@@ -1,7 +1,6 @@
 """Intermediate tables, kept on shared storage so that they outlive any executor."""
 
-import tempfile
-
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,16 +15,15 @@ SET_ASIDE = "set_aside"
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Name a new folder below ``spark.checkpoint.dir``.
 
-    A cluster must set it. Only a local session, whose executors share this machine's disk, falls
-    back to a temporary folder.
+    A cluster must set it. Only a local session, which is a single process, may leave it out; it then uses
+    the folder that Spark keeps for the application and removes at its end. No setting is changed.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.split("[")[0] != "local":
             raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tablehaul-")
-        context.setCheckpointDir(root)
+        root = f"file:{SparkFiles.getRootDirectory()}"
     return Folder(spark, root) / unique_name(f"tablehaul-{purpose}")
 
 
