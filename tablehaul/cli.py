@@ -1,6 +1,7 @@
 """The command line: ``tablehaul <command> [job file] [options]``.
 
-The exit status is 0 on success, 1 if a table failed or a check found a fault, and 2 for a bad job file.
+The exit status is 0 on success, 1 if a table failed, was loaded only in part without leave, or a check found a
+fault, and 2 for a bad job file.
 """
 
 import logging
@@ -17,15 +18,19 @@ from tablehaul.operators.profiling import column_profile
 from tablehaul.operators.selection import preview
 from tablehaul.operators.slice_planning import even_limits
 from tablehaul.plans.checks import check_arrival, check_exports, check_selection, write_differences
-from tablehaul.plans.context import JobContext, JobFailed, TableResult
+from tablehaul.plans.context import WORK_FOLDER, JobContext, JobFailed, TableResult
 from tablehaul.plans.exporting import chosen_rows, export_tables
+from tablehaul.plans.handover import download_exports
 from tablehaul.plans.housekeeping import compact_targets, create_targets, superseded_paths
 from tablehaul.plans.importing import import_tables
 from tablehaul.plans.job_file import DEFAULT_JOB_FILE, load_job
 from tablehaul.plans.migrating import catch_up, migrate, migrate_slice_by_slice, sync, undo_load
 from tablehaul.plans.sizing import estimate_export_size
 from tablehaul.plans.spec import JobSpec
+from tablehaul.plans.tuning import WRITE_TIMEOUT_SECONDS, tune_import
 from tablehaul.sources.file_listing import list_files
+from tablehaul.storage.folders import unique_name
+from tablehaul.storage.scratch import materialize
 
 logger = logging.getLogger("tablehaul")
 
@@ -37,10 +42,12 @@ _OPTIONS = {
     "--resume": {"action": "store_true", "help": "skip what earlier attempts finished"},
     "--slices": {"nargs": "+", "metavar": "SLICE", "help": "only these slices"},
     "--rows": {"type": int, "help": "how many rows to show"},
+    "--batch-seconds": {"type": float, "default": WRITE_TIMEOUT_SECONDS, "help": "how long one write may take"},
     "--count": {"type": int, "default": 16, "help": "how many slices to plan"},
     "--partition-key": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "the columns of a store partition"},
     "--time-column": {"required": True, "metavar": "COLUMN", "help": "the column that dates a row"},
     "work_folder": {"help": "the folder that the import printed"},
+    "volume": {"help": "the root of the volume that the import reads"},
     "copy_root": {"help": "where the staging root was copied to"},
 }
 _PREVIEW_ROWS, _REPORT_ROWS = 10, 200
@@ -158,27 +165,40 @@ def _check_exports(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
 
 @_command("inventory", "--rows")
 def _inventory(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
-    """Show the files and bytes under each folder of the staging root."""
-    folders = inventory(_listing(spark, job)).drop("site").orderBy("prefix")
-    folders.show(args.rows or _REPORT_ROWS, truncate=False)
+    """Report the files and bytes under each folder of the staging root."""
+    _report(inventory(_listing(spark, job)).drop("site"), ["prefix"], job, args)
 
 
 @_command("runs", "--rows")
 def _runs(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
     """Tell finished run folders on the volume from broken ones."""
-    runs = run_status(_listing(spark, job)).drop("site").orderBy("export_id", "run_ms")
-    runs.show(args.rows or _REPORT_ROWS, truncate=False)
+    _report(run_status(_listing(spark, job)).drop("site"), ["export_id", "run_ms"], job, args)
+
+
+@_command("download", "volume", "--rows")
+def _download(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Copy the data files of the shared exports to a volume."""
+    _report(download_exports(spark, job, args.volume), ["spec_no", "copy"], job, args)
 
 
 @_command("check-copy", "copy_root", "--rows")
 def _check_copy(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
     """List the files that a copy of the staging root lacks, adds or has at another size."""
     faults = copy_check(_listing(spark, job, copy=args.copy_root), "staging", "copy")
-    if count := faults.count():
-        faults.orderBy("object_path").show(args.rows or _REPORT_ROWS, truncate=False)
+    # Reports and progress may lie below the staging root too, but they are not handed over.
+    if count := _report(faults.where(~faults.object_path.startswith(f"{WORK_FOLDER}/")), ["object_path"], job, args):
         raise TransferError(f"{count} files differ between the staging root and its copy")
 
 
+@_command("tune-writes", "--table", "--batch-seconds")
+def _tune_writes(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
+    """Import a table with ever lower write settings until the target keeps up."""
+    trials = tune_import(spark, job, job.table(args.table), args.batch_seconds)
+    _print_lines(map(str, trials))
+    if not trials[-1].keeps_up:
+        raise TransferError("the target does not keep up even with one row at a time")
+
+
 @_command("import", "--resume", "--slices")
 def _import(spark: SparkSession, job: JobSpec, args: Namespace) -> None:
     """Load every listed table from its staged files."""
@@ -246,6 +266,15 @@ def _listing(spark: SparkSession, job: JobSpec, **other_sites: str) -> DataFrame
     return list_files(JobContext(spark, job).spark, {"staging": job.staging_root, **other_sites})
 
 
+def _report(rows: DataFrame, order: list[str], job: JobSpec, args: Namespace) -> int:
+    """Store a whole report in the job's work folder, show its first rows and its path, and return its size."""
+    folder = JobContext(rows.sparkSession, job).work / "_reports" / unique_name(args.command)
+    report = materialize(rows, folder)
+    report.orderBy(order).show(args.rows or _REPORT_ROWS, truncate=False)
+    print(f"all {(count := report.count())} rows are in {folder}")
+    return count
+
+
 def _print_lines(lines: Iterable[str]) -> None:
     for line in lines:
         print(line)
@@ -253,6 +282,7 @@ def _print_lines(lines: Iterable[str]) -> None:
 
 def _print_results(results: Sequence[TableResult]) -> None:
     _print_lines("\t".join([result.spec.name, result.status, *result.folders]) for result in results)
+    _print_lines(f"{result.spec.name}\tnot loaded\t{result.shortfall}" for result in results if any(result.shortfall))
 
 
 def _print_check(verdicts: DataFrame) -> None:

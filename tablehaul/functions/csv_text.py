@@ -33,7 +33,12 @@ NUMBER = rf"{INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 BOOLEAN = r"(?i:true|false)"
 DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 LOCAL_TIME = DATE + r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}"
-INSTANT = LOCAL_TIME + "Z"
+INSTANT = LOCAL_TIME + "(?:Z|[+-][0-9]{2}:[0-9]{2})"
+
+# Flags that records may have: their times may end in an offset such as +02:00, and not only in Z; and they come
+# from a scan that can give headers. As a constant of each scan, the second lets Spark skip the others.
+ANY_ZONE = "any_zone"
+MAY_BE_HEADER = "may_be_header"
 
 _SHAPES = (
     (IntegralType, INTEGER),
@@ -73,11 +78,14 @@ def field_text(raw: Column) -> Column:
     return F.when(raw.startswith('"'), unquoted).when(raw != "", raw)
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
+def typed_value(text: Column, data_type: DataType, any_zone: Column | None = None) -> Column:
     """The value that the text stands for in the type, or null if it does not fit."""
     if isinstance(data_type, StringType | BinaryType):
         return text.cast(data_type)
     for family, shape in _SHAPES:
         if isinstance(data_type, family):
-            return F.when(matches(text, shape), text.try_cast(data_type))
+            fits = matches(text, shape)
+            if family is TimestampType:
+                fits &= text.endswith("Z") if any_zone is None else any_zone | text.endswith("Z")
+            return F.when(fits, text.try_cast(data_type))
     return F.lit(None).cast(data_type)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.frames import empty_table
+from tablehaul.operators.skew import lookup
 from tablehaul.storage.scratch import materialize, scratch_folder
 
 
@@ -29,7 +30,7 @@ def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
             return reached.select("node", "depth", "nearest_root")
         reached = spark.read.schema(schema).parquet(levels.uri)
         frontier = (
-            edges.join(reached.where(f"depth = {depth}"), "node")
+            lookup(edges, reached.where(f"depth = {depth}"), ["node"], ["member"], "inner")
             .groupBy(F.col("member").alias("node"))
             .agg(F.min("nearest_root").alias("nearest_root"), (F.min("depth") + 1).alias("depth"))
             .join(reached.select("node"), "node", "left_anti")

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StructType, TimestampNTZType, TimestampType
 
-from tablehaul.functions.csv_text import field_text, is_sound, raw_fields, sound_fields, typed_value
+from tablehaul.functions.csv_text import (
+    ANY_ZONE,
+    MAY_BE_HEADER,
+    field_text,
+    is_sound,
+    raw_fields,
+    sound_fields,
+    typed_value,
+)
 from tablehaul.functions.rows import quote
 from tablehaul.operators.skew import lookup
 from tablehaul.storage.scratch import measured
@@ -24,10 +32,16 @@ _VALUE_REASONS = ("bad_number", "bad_time", "bad_value")
 def headers(records: DataFrame) -> DataFrame:
     """The soundly quoted header records, each with its field ``names``."""
     header = F.col("record_text")
+    records = records.where(MAY_BE_HEADER) if MAY_BE_HEADER in records.columns else records
     sound = records.where("record_no = 0").where(is_sound(header))
     return sound.withColumn("names", F.transform(raw_fields(header), field_text))
 
 
+def zone_flag(records: DataFrame) -> Column:
+    """Whether a record's times may be in any zone. Without the flag they must be in UTC."""
+    return F.col(ANY_ZONE) if ANY_ZONE in records.columns else F.lit(False)
+
+
 def check_records(records: DataFrame, schema: StructType, key: Sequence[str]) -> DataFrame:
     """Check every data record against a table's schema. Fields that the table lacks are ignored.
 
@@ -39,7 +53,8 @@ def check_records(records: DataFrame, schema: StructType, key: Sequence[str]) ->
     the whole list of fields would be shorter, but Spark generates no code for those.
     """
     texts = {f"_text_{n}": field_text(F.expr(f"get(_fields, _places[{n}])")) for n in range(len(schema))}
-    values = {f"_value_{n}": typed_value(F.col(f"_text_{n}"), field.dataType) for n, field in enumerate(schema)}
+    zones = zone_flag(records)
+    values = {f"_value_{n}": typed_value(F.col(f"_text_{n}"), field.dataType, zones) for n, field in enumerate(schema)}
     row = ", ".join(f"_value_{n} AS {quote(name)}" for n, name in enumerate(schema.names))
     return (
         lookup(records.where("record_no <> 0"), _layouts(records, schema), ["csv_id"], spread_by=["record_no"])

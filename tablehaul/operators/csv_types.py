@@ -22,8 +22,8 @@ from pyspark.sql.types import (
 )
 
 from tablehaul.frames import sums
-from tablehaul.functions.csv_text import BOOLEAN, NUMBER, field_text, matches, sound_fields, typed_value
-from tablehaul.operators.csv_records import headers
+from tablehaul.functions.csv_text import ANY_ZONE, BOOLEAN, NUMBER, field_text, matches, sound_fields, typed_value
+from tablehaul.operators.csv_records import headers, zone_flag
 
 
 class _Type(IntFlag):
@@ -61,8 +61,12 @@ def infer_types(records: DataFrame) -> DataFrame:
 
 
 def infer_schema(records: DataFrame) -> StructType:
-    """One schema that fits the records of all runs, with every column that any header names, in header order."""
-    columns = _file_columns(records).groupBy("column_name").agg(_narrowest_type(), F.min("place").alias("place"))
+    """One schema that fits the records of all runs, with every column that any header names, in header order.
+
+    Where a header has a name twice, only the first field counts, as it does when records are typed.
+    """
+    fields = _file_columns(records).where("is_first")
+    columns = fields.groupBy("column_name").agg(_narrowest_type(), F.min("place").alias("place"))
     in_order = sorted(columns.collect(), key=lambda column: (column.place, column.column_name))
     return StructType([StructField(column.column_name, _SPARK_TYPES[column.inferred_type]) for column in in_order])
 
@@ -77,16 +81,17 @@ def _file_columns(records: DataFrame) -> DataFrame:
     """One row per named column of a file, with the ``types`` that fit it. Only summaries meet the headers."""
     values = (
         records.where("record_no <> 0")
-        .select("csv_id", sound_fields(F.col("record_text")).alias("fields"))
-        .select("csv_id", F.size("fields").alias("width"), F.posexplode_outer("fields").alias("place", "raw"))
+        .select("csv_id", zone_flag(records).alias(ANY_ZONE), sound_fields(F.col("record_text")).alias("fields"))
+        .select("csv_id", ANY_ZONE, F.size("fields").alias("width"), F.posexplode_outer("fields").alias("place", "raw"))
         .where(~F.col("raw").isin("", '""'))
         .withColumn("text", field_text(F.col("raw")))
     )
     seen = values.groupBy("csv_id", "width", "place").agg(
         F.count("*").alias("value_count"), F.bit_and(_fitting_types(F.col("text"))).alias("types")
     )
-    columns = headers(records).select(
-        "csv_id", "run_ms", F.size("names").alias("width"), F.posexplode_outer("names").alias("place", "column_name")
+    each_name = F.posexplode_outer("names").alias("place", "column_name")
+    columns = headers(records).select("csv_id", "run_ms", "names", each_name).selectExpr(
+        "* EXCEPT (names)", "size(names) AS width", "array_position(names, column_name) = place + 1 AS is_first"
     )
     return columns.where("column_name <> ''").join(seen, ["csv_id", "width", "place"], "left")
 
@@ -98,7 +103,7 @@ def _fitting_types(text: Column) -> Column:
     return (
         F.when(~looks_numeric, F.when(is_boolean, _Type.BOOLEAN.value).otherwise(0))
         .when(matches(text, _UP_TO_38_DIGITS), _whole_number_types(text))
-        .when(typed_value(text, TimestampType()).isNotNull(), _Type.TIMESTAMP.value)
+        .when(typed_value(text, TimestampType(), F.col(ANY_ZONE)).isNotNull(), _Type.TIMESTAMP.value)
         .when(typed_value(text, DateType()).isNotNull(), (_Type.DATE | _Type.TIMESTAMP).value)
         .when(matches(text, NUMBER), _Type.DOUBLE.value)
         .otherwise(0)

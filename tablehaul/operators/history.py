@@ -8,35 +8,22 @@ from pyspark.sql import functions as F
 from tablehaul.frames import sums, union_all
 from tablehaul.functions.rows import has_null, other_columns, quote, quoted, row_image
 
-# What a step can do to a key, given whether the key was there before it and is there after it.
-EFFECTS = {
-    "written_rows": "is_there",
-    "inserted_rows": "is_there AND NOT was_there",
-    "replaced_rows": "is_there AND was_there",
-    "changed_rows": "is_there AND was_there AND image <> earlier_image",
-    "unchanged_rows": "is_there AND was_there AND image = earlier_image",
-    "deleted_rows": "was_there AND NOT is_there",
-    "surviving_rows": "is_there AND next_step IS NULL",
+_OUTCOMES = {
+    "inserted_rows": "earlier_image IS NULL",
+    "changed_rows": "image <> earlier_image",
+    "unchanged_rows": "image = earlier_image",
 }
 
 
-def step_effects(versions: DataFrame) -> DataFrame:
-    """Compare each version of a row with the one before it, and count the ``EFFECTS`` per step.
+def _step_effects(versions: DataFrame) -> DataFrame:
+    """Compare each version of a row with the one before it, and count the ``written_rows`` and outcomes per step.
 
-    ``versions`` holds ``row_key``, ``step`` (null sorts first), ``is_there`` (false for a deletion) and
-    ``image``, the other columns as one comparable value. A key comes at most once per step, so a window
-    never holds more rows than there are steps. The images are only read and shuffled if the caller keeps
-    a count that compares them.
+    ``versions`` holds ``row_key``, ``step`` (null sorts first) and ``image``, the other columns as one comparable
+    value. A key comes at most once per step, so a window never holds more rows than there are steps.
     """
-    in_order = Window.partitionBy("row_key").orderBy("step")
-    compared = versions.withColumns(
-        {
-            "was_there": F.lag("is_there", default=False).over(in_order),
-            "earlier_image": F.lag("image").over(in_order),
-            "next_step": F.lead("step").over(in_order),
-        }
-    )
-    return compared.groupBy("step").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in EFFECTS.items()))
+    compared = versions.withColumn("earlier_image", F.lag("image").over(Window.partitionBy("row_key").orderBy("step")))
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in _OUTCOMES.items())
+    return compared.groupBy("step").agg(F.count("*").alias("written_rows"), *counts)
 
 
 def change_preview(staged: DataFrame, target: DataFrame, key: Sequence[str], run_column: str = "run_ms") -> DataFrame:
@@ -49,16 +36,14 @@ def change_preview(staged: DataFrame, target: DataFrame, key: Sequence[str], run
     step, row_key = F.col(quote(run_column)).alias("step"), F.struct(*quoted(key)).alias("row_key")
     accepted = staged.where(~has_null(key)).groupBy(row_key, step).agg(F.min(row_image(staged, values)).alias("image"))
     stored = target.select(row_key, row_image(target, values).alias("image"))
-    effects = step_effects(union_all([accepted, stored]).withColumn("is_there", F.lit(True)))
+    effects = _step_effects(union_all([accepted, stored]))
     arrivals = staged.groupBy(step).agg(
         F.count("*").alias("staged_rows"), F.count_if(has_null(key)).alias("rejected_rows")
     )
-
-    outcomes = ("inserted_rows", "changed_rows", "unchanged_rows")
     return (
         union_all([effects.where("step IS NOT NULL"), arrivals])
         .groupBy(F.col("step").alias(run_column))
-        .agg(*sums("staged_rows", "rejected_rows", "written_rows", *outcomes))
+        .agg(*sums("staged_rows", "rejected_rows", "written_rows", *_OUTCOMES))
         .withColumn("repeated_rows", F.expr("staged_rows - rejected_rows - written_rows"))
-        .select(quote(run_column), "staged_rows", "rejected_rows", "repeated_rows", *outcomes)
+        .select(quote(run_column), "staged_rows", "rejected_rows", "repeated_rows", *_OUTCOMES)
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, DateType, IntegralType, StructType, Time
 
 from tablehaul.errors import SchemaError
 from tablehaul.frames import with_schema
+from tablehaul.functions.exact_casts import exact_cast, needs_check
 from tablehaul.functions.periods import epoch_micros
 from tablehaul.functions.rows import comparable, is_comparable, other_columns, quote, quoted, row_hash
 
@@ -19,6 +20,7 @@ INSERT, UPDATE, DELETE, RESTORE = "insert", "update", "delete", "restore"
 
 ABSENT = "_absent"
 OUTDATED = "_outdated"
+UNFIT = "_unfit_columns"
 
 
 def conform(rows: DataFrame, target: StructType, key: Sequence[str]) -> DataFrame:
@@ -30,6 +32,20 @@ def conform(rows: DataFrame, target: StructType, key: Sequence[str]) -> DataFram
     return with_schema(rows, StructType([field for field in target if field.name in rows.columns]))
 
 
+def checked_conversions(staged: StructType, target: StructType) -> dict[str, Column]:
+    """For each staged column whose values may not fit the target's type, the exact value in that type, or null."""
+    types = {name: (staged[name].dataType, target[name].dataType) for name in staged.names if name in target.names}
+    return {name: exact_cast(F.col(quote(name)), *pair) for name, pair in types.items() if needs_check(*pair)}
+
+
+def split_by_fit(rows: DataFrame, conversions: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose values all fit, converted; and the others unchanged, with the names of their ``UNFIT`` columns."""
+    lost = (F.when(F.isnotnull(quote(name)) & value.isNull(), name) for name, value in conversions.items())
+    judged = rows.withColumn(UNFIT, F.array_compact(F.array(*lost)))
+    fitting = judged.where(F.size(UNFIT) == 0).drop(UNFIT).withColumns(dict(conversions))
+    return fitting, judged.where(F.size(UNFIT) > 0)
+
+
 def winners(
     rows: DataFrame, key: Sequence[str], newest_by: Sequence[str] = (), totals: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -47,14 +63,6 @@ def winners(
     return _one_per_key(rows, key, F.min_by(row, F.struct(*age, row_hash(rows, values))), totals)
 
 
-def last_versions(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Like ``winners``, but cheaper, for rows of which no two different ones share the key and the ``order``."""
-    row = F.struct(*quoted(other_columns(rows, key)))
-    return _one_per_key(rows, key, F.max_by(row, F.struct(*quoted(order))), totals)
-
-
 def _one_per_key(rows: DataFrame, key: Sequence[str], best: Column, totals: Mapping[str, Column] | None) -> DataFrame:
     """Aggregate by key and unpack ``best``, a struct of the other columns, so the table keeps its column order."""
     totals = totals or {}

@@ -1,5 +1,6 @@
 """Choosing what to export: filter texts, column lists, statements, and trying filters beforehand."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
@@ -12,6 +13,9 @@ from tablehaul.frames import report_rows
 from tablehaul.functions.rows import quoted
 from tablehaul.input_size import input_bytes
 
+# How the optimizer writes NOT IN over a subquery that may hold nulls.
+_NULL_AWARE_ANTI_JOIN = re.compile(r"Join (LeftAnti|ExistenceJoin).* OR isnull\(\(")
+
 
 def condition(filter_text: str | None) -> Column:
     """The row condition that a filter text states. No text, or only blanks, keeps all rows.
@@ -53,6 +57,16 @@ def filter_refusal(source: DataFrame, filter_text: str | None) -> str | None:
     return None
 
 
+def plan_warning(rows: DataFrame) -> str | None:
+    """Say what in a filter or statement will not scale, and what to write instead. No row is read."""
+    if not _NULL_AWARE_ANTI_JOIN.search(rows._jdf.queryExecution().optimizedPlan().toString()):
+        return None
+    return (
+        "NOT IN (SELECT ...) makes Spark broadcast the whole list, however large; "
+        "write x IS NOT NULL AND NOT EXISTS (SELECT 1 FROM other WHERE other.x = this.x) instead"
+    )
+
+
 def dry_run(source: DataFrame, filter_texts: Sequence[str | None], partition_key: Sequence[str] = ()) -> DataFrame:
     """Count, in one scan, the rows and store partitions that each filter would export.
 

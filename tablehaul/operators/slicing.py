@@ -4,10 +4,12 @@ Date limits are midnight of the session's time zone, which is UTC in a job.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,6 @@ from tablehaul.functions.rows import quote, quoted
 _YEAR = r"(?:[0-9]{4}|\+[1-9][0-9]{4,}|-[0-9]{4,})"
 _PERIOD_NAMES = {"year": _YEAR, "month": _YEAR + "-[0-9]{2}", "day": _YEAR + "-[0-9]{2}-[0-9]{2}"}
 
-# Beyond this, testing a row against every slice's range costs more than skipping the other slices saves.
-_MOST_PUSHED_CONDITIONS = 100
-
 
 class Slicing(Protocol):
     """A slicing rule."""
@@ -31,6 +30,9 @@ class Slicing(Protocol):
     def condition(self, name: str) -> str:
         """A filter text for the rows of one slice, in a form that sources can push down. Refuses other names."""
 
+    def conditions(self, names: Collection[str]) -> list[str]:
+        """As few such filter texts as cover the named slices: neighbours become one range."""
+
 
 def refuse_unknown_slices(slicing: Slicing, names: Collection[str]) -> None:
     """Fail on a name that the rule never gives, which would otherwise pass for a slice without rows."""
@@ -40,10 +42,20 @@ def refuse_unknown_slices(slicing: Slicing, names: Collection[str]) -> None:
 
 def in_slices(slicing: Slicing, names: Collection[str]) -> Column:
     """True for the rows of the named slices."""
-    conditions = [f"({slicing.condition(name)})" for name in names]
-    if len(conditions) > _MOST_PUSHED_CONDITIONS:
-        return slicing.name_of_row().isin(list(names))
-    return F.expr(" OR ".join(conditions) or "false")
+    refuse_unknown_slices(slicing, names)
+    return F.expr(_any_of(slicing.conditions(names) or ["false"]))
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """Nested evenly, so that thousands of conditions do not overflow the parser's stack."""
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})" if half else f"({conditions[0]})"
+
+
+def _stretches(names: Iterable[str], number: Callable[[str], int]) -> list[tuple[str, str]]:
+    """The first and the last of each run of names with consecutive numbers."""
+    runs = groupby(enumerate(sorted(set(names), key=number)), lambda entry: number(entry[1]) - entry[0])
+    return [(run[0][1], run[-1][1]) for run in (list(entries) for _, entries in runs)]
 
 
 @dataclass(frozen=True)
@@ -57,12 +69,19 @@ class CalendarSlices:
         return period_name(F.to_date(quote(self.column)), self.unit)
 
     def condition(self, name: str) -> str:
-        column = quote(self.column)
         if name == UNDATED:
-            return f"{column} IS NULL"
+            return f"{quote(self.column)} IS NULL"
         if not re.fullmatch(_PERIOD_NAMES[self.unit], name):
             raise TransferError(f"{name!r} does not name a {self.unit}")
-        return f"{column} >= DATE '{name}' AND {column} < DATE '{name}' + INTERVAL 1 {self.unit}"
+        return self._between(name, name)
+
+    def conditions(self, names: Collection[str]) -> list[str]:
+        dated = _stretches(set(names) - {UNDATED}, lambda name: np.datetime64(name).astype(np.int64))
+        return [self._between(*stretch) for stretch in dated] + [self.condition(UNDATED)] * (UNDATED in names)
+
+    def _between(self, first: str, last: str) -> str:
+        column = quote(self.column)
+        return f"{column} >= DATE '{first}' AND {column} < DATE '{last}' + INTERVAL 1 {self.unit}"
 
 
 @dataclass(frozen=True)
@@ -86,11 +105,17 @@ class RangeSlices:
     def condition(self, name: str) -> str:
         if name not in self.names:
             raise TransferError(f"{name!r} is none of the slices {self.names}")
-        column, place = quote(self.column), self.names.index(name)
-        if name == self.names[-1]:
-            return f"{column} IS NULL"
-        lower = f"{column} >= '{self.limits[place - 1]}'" if place > 0 else f"{column} IS NOT NULL"
-        return f"{lower} AND {column} < '{self.limits[place]}'" if place < len(self.limits) else lower
+        return f"{quote(self.column)} IS NULL" if name == self.names[-1] else self._between(name, name)
+
+    def conditions(self, names: Collection[str]) -> list[str]:
+        undated = self.names[-1]
+        dated = _stretches(set(names) - {undated}, int)
+        return [self._between(*stretch) for stretch in dated] + [self.condition(undated)] * (undated in names)
+
+    def _between(self, first: str, last: str) -> str:
+        column, start, end = quote(self.column), int(first) - 2, int(last) - 1
+        lower = f"{column} >= '{self.limits[start]}'" if start >= 0 else f"{column} IS NOT NULL"
+        return f"{lower} AND {column} < '{self.limits[end]}'" if end < len(self.limits) else lower
 
 
 @dataclass(frozen=True)
@@ -111,3 +136,6 @@ class HashSlices:
         if name not in map(str, range(self.count)):
             raise TransferError(f"{name!r} is no slice number below {self.count}")
         return f"{self._number} = {name}"
+
+    def conditions(self, names: Collection[str]) -> list[str]:
+        return [f"{self._number} IN ({', '.join(names)})"] if names else []

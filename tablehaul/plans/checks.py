@@ -10,7 +10,7 @@ from tablehaul.frames import labelled, small_table, union_all
 from tablehaul.operators.digests import compare_digests, digests
 from tablehaul.operators.merge import conform, pair_rows
 from tablehaul.operators.reconcile import row_differences
-from tablehaul.operators.selection import dry_run
+from tablehaul.operators.selection import dry_run, filter_refusal, plan_warning
 from tablehaul.plans.context import JobContext
 from tablehaul.plans.exporting import chosen_rows
 from tablehaul.plans.importing import TableImport, staged_runs
@@ -18,11 +18,18 @@ from tablehaul.plans.spec import JobSpec, TableSpec
 
 
 def check_selection(spark: SparkSession, job: JobSpec) -> DataFrame:
-    """For each listed table, count the ``selected_rows``, or give the ``reason`` why its filter is not ``ok``."""
+    """For each listed table, count the ``selected_rows``, or give the ``reason`` why its filter is not ``ok``.
+
+    A ``warning`` names a form that works but does not scale. Such a selection is not run to be counted.
+    """
 
     def check(context: JobContext, spec: TableSpec) -> DataFrame:
-        verdict = dry_run(chosen_rows(context, spec) if spec.query else context.view(spec), [spec.filter])
-        return verdict.selectExpr("selected_rows", "reason", "reason IS NULL AS ok")
+        source = chosen_rows(context, spec) if spec.query else context.view(spec)
+        if not filter_refusal(source, spec.filter) and (warning := plan_warning(chosen_rows(context, spec))):
+            columns = "selected_rows bigint, reason string, ok boolean, warning string"
+            return small_table(context.spark, [(None, None, True, warning)], columns)
+        verdict = dry_run(source, [spec.filter])
+        return verdict.selectExpr("selected_rows", "reason", "reason IS NULL AS ok", "string(NULL) AS warning")
 
     return _check_each_table(spark, job, check)
 
@@ -42,8 +49,8 @@ def check_exports(spark: SparkSession, job: JobSpec) -> DataFrame:
 def check_arrival(spark: SparkSession, job: JobSpec) -> DataFrame:
     """For each listed table, look every selected row up in the target by key.
 
-    Returns the kinds of store, the write ``consistency``, ``source_rows``, ``missing_rows``,
-    ``differing_rows`` and ``ok``. Rows that only the target has are no fault of a move.
+    Returns the kinds of store, ``source_rows``, ``missing_rows``, ``differing_rows`` and ``ok``. Rows that
+    only the target has are no fault of a move.
     """
 
     def check(context: JobContext, spec: TableSpec) -> DataFrame:
@@ -53,9 +60,7 @@ def check_arrival(spark: SparkSession, job: JobSpec) -> DataFrame:
             "count_if(_target IS NOT NULL AND NOT _same) AS differing_rows",
         )
         verdict = counts.withColumn("ok", F.expr("missing_rows + differing_rows = 0"))
-        return labelled(
-            verdict, source_store=job.source.format, target_store=job.target.format, consistency=spec.tuning.consistency
-        )
+        return labelled(verdict, source_store=job.source.format, target_store=job.target.format)
 
     return _check_each_table(spark, job, check)
 

@@ -3,8 +3,9 @@
 import hashlib
 import logging
 import time
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tablehaul.errors import JobFileError, TransferError
 from tablehaul.functions.rows import quote
 from tablehaul.plans.spec import JobSpec, TableSpec, ViewSpec, is_secret
 from tablehaul.session import job_session
+from tablehaul.sources.file_listing import refuse_unshared
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.sources.pacing import WriteTuning
 from tablehaul.sources.stores import KEYED_PARQUET, Store
@@ -20,7 +22,29 @@ from tablehaul.storage.folders import Folder, Journal, unique_name
 
 logger = logging.getLogger(__name__)
 
-DONE, SKIPPED, FAILED, NOT_RUN = "done", "skipped", "failed", "not_run"
+# Where jobs keep their by-products below the staging root, unless they name a work root.
+WORK_FOLDER = "_jobs"
+
+DONE, PARTIAL, SKIPPED, FAILED, NOT_RUN = "done", "partial", "skipped", "failed", "not_run"
+
+
+class Shortfall(NamedTuple):
+    """What an import found staged but did not load."""
+
+    rejected_rows: int = 0
+    skipped_folders: tuple[str, ...] = ()
+    unreadable_files: tuple[str, ...] = ()
+
+    def __str__(self) -> str:
+        return ", ".join(f"{name.replace('_', ' ')}: {value}" for name, value in self._asdict().items() if value)
+
+
+class Outcome(NamedTuple):
+    """What one step did with one table."""
+
+    status: str
+    folders: Sequence[str] = ()
+    shortfall: Shortfall = Shortfall()
 
 
 @dataclass(frozen=True)
@@ -28,18 +52,20 @@ class TableResult:
     """How one listed table fared.
 
     After an export, ``folders`` holds the export's folder. After an import it holds one work folder
-    per load, with the rows that were set aside and the undo log.
+    per load, with the rows that were set aside and the undo log. An import with any ``shortfall``
+    is ``partial``, never ``done``.
     """
 
     spec_no: int
     spec: TableSpec
     status: str
     folders: tuple[str, ...] = ()
+    shortfall: Shortfall = Shortfall()
     error: str | None = None
 
 
 class JobFailed(TransferError):
-    """A table failed, which ended the job. ``results`` covers every listed table."""
+    """A table failed or was loaded only in part, which ended the job. ``results`` covers every listed table."""
 
     def __init__(self, failure: TableResult, results: list[TableResult]):
         super().__init__(f"{failure.spec.name} failed: {failure.error}")
@@ -50,12 +76,10 @@ class Progress:
     """The steps of a job that are finished, kept on storage for a later attempt."""
 
     def __init__(self, folder: Folder, resume: bool):
-        self._journal = Journal(folder)
+        self._journal = Journal(folder, self._after)
         self._version, earlier = self._journal.latest()
-        earlier = earlier if resume and earlier else {"attempt": 0, "steps": {}}
-        self.attempt: int = earlier["attempt"] + 1
-        self._steps: dict[str, dict] = earlier["steps"]
-        self._save()
+        self.attempt: int = earlier["attempt"] + 1 if resume and earlier else 1
+        self._save({}, resumes=resume)
 
     @staticmethod
     def step(spec: TableSpec, *definition: object) -> str:
@@ -64,15 +88,20 @@ class Progress:
 
     def get(self, step: str) -> dict:
         """What was recorded about a step, with the ``attempt`` that recorded it; empty if nothing."""
-        return self._steps.get(step, {})
+        return self._journal.latest()[1]["steps"].get(step, {})
 
     def record(self, *steps: str, **facts: object) -> None:
-        self._steps |= dict.fromkeys(steps, {"attempt": self.attempt, **facts})
-        self._save()
+        self._save(dict.fromkeys(steps, {"attempt": self.attempt, **facts}))
 
-    def _save(self) -> None:
+    def _save(self, steps: dict[str, dict], resumes: bool = True) -> None:
         self._version += 1
-        self._journal.record(self._version, {"attempt": self.attempt, "steps": self._steps})
+        self._journal.record(self._version, {"attempt": self.attempt, "resumes": resumes, "steps": steps})
+
+    @staticmethod
+    def _after(before: dict | None, record: dict) -> dict:
+        steps = before["steps"] if before and record["resumes"] else {}
+        steps.update(record["steps"])
+        return record | {"steps": steps}
 
 
 class JobContext:
@@ -82,7 +111,8 @@ class JobContext:
         self.job = job
         self.spark = job_session(spark, job.session_settings)
         self.staging = Folder(self.spark, job.staging_root)
-        self.work = (Folder(self.spark, job.work_root) if job.work_root else self.staging / "_jobs") / job.name
+        self.work = (Folder(self.spark, job.work_root) if job.work_root else self.staging / WORK_FOLDER) / job.name
+        self.slice_names: dict[str, list[str]] = {}
         self._views: set[str] = set()
 
     def source(self, spec: TableSpec | ViewSpec) -> Table:
@@ -122,7 +152,9 @@ class JobContext:
 
     def progress(self, phase: str, resume: bool) -> Progress:
         """Begin an attempt at the job's export or import, anew or after the earlier attempts."""
-        return Progress(self.work / "_progress" / phase, resume)
+        progress = Progress(self.work / "_progress" / phase, resume)
+        refuse_unshared(self.work)
+        return progress
 
     def route(self, store: Store) -> str:
         """Describe a store and the staging place, so that work done for others is not taken as done.
@@ -136,18 +168,22 @@ class JobContext:
         """Name a new folder for the by-products of one step on one table."""
         return self.work / spec.keyspace / spec.table / unique_name(purpose)
 
-    def run_in_order(self, step: Callable[[TableSpec], tuple[str, list[str]]]) -> list[TableResult]:
-        """Run a step, which gives a status and folders, on each listed table. The first failure ends the job."""
+    def run_in_order(self, step: Callable[[TableSpec], Outcome]) -> list[TableResult]:
+        """Run a step on each listed table. The first failure ends the job, as does a partial load unless allowed."""
         results = [TableResult(number, spec, NOT_RUN) for number, spec in enumerate(self.job.tables, 1)]
         for place, spec in enumerate(self.job.tables):
             began = time.monotonic()
             try:
-                status, folders = step(spec)
+                status, folders, shortfall = step(spec)
             except Exception as error:
                 message = self.job.redact(str(error))
                 results[place] = TableResult(place + 1, spec, FAILED, error=message)
                 # A traceback prints the cause, so one that shows a password is left out.
                 raise JobFailed(results[place], results) from (error if message == str(error) else None)
-            results[place] = TableResult(place + 1, spec, status, tuple(folders))
+            results[place] = TableResult(place + 1, spec, status, tuple(folders), shortfall)
+            if status == PARTIAL and not self.job.allow_partial:
+                message = f"it was loaded only in part ({shortfall}); set allowPartial to accept that"
+                results[place] = replace(results[place], error=message)
+                raise JobFailed(results[place], results)
             logger.info("%s: %s %s in %.1f s", self.job.name, spec.name, status, time.monotonic() - began)
         return results

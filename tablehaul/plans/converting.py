@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -12,25 +12,35 @@ from tablehaul.sources.exports import Export
 from tablehaul.sources.formats import FileFormat
 from tablehaul.storage.folders import Folder
 
+# The entry of a converted column's metadata that holds its name as the header has it.
+HEADER_NAME = "header"
 
-def convert_with_inferred_types(records: DataFrame, converted: Folder, rejected: Folder) -> Export:
+
+def convert_with_inferred_types(
+    records: DataFrame, converted: Folder, rejected: Folder, keep_empty_text: bool = True
+) -> Export:
     """Write raw CSV records to the new Parquet export ``converted``, in the narrowest types that fit all values.
 
     Every column that any header names is kept, and each row is annotated with the record it came from.
     Records that do not match their header go to ``rejected``. Inference is a guess: the text 007 becomes
     the number 7, which ``csv_hazards`` can warn of beforehand. Run it in a job session, so that a date
-    among times means midnight UTC.
+    among times means midnight UTC. Without ``keep_empty_text``, a quoted empty field is null like a bare one.
     """
     export = Export(converted)
     export.refuse_existing()
     schema = infer_schema(records)
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     rejected_records(records, as_text, key=()).write.parquet(rejected.uri)
+    distinct = _with_distinct_names(schema, taken=RECORD_ORIGIN)
     # Every value is known to fit, so the cast only turns the empty text of typed columns into null.
-    typed = F.col("row").try_cast(_with_distinct_names(schema, taken=RECORD_ORIGIN))
-    typed_if_good = F.explode(F.when(F.isnull("reason"), F.array(typed))).alias("typed")
+    typed_if_good = F.explode(F.when(F.isnull("reason"), F.array(F.col("row").try_cast(distinct)))).alias("typed")
     rows = check_records(records, as_text, key=()).select(*RECORD_ORIGIN, typed_if_good)
-    export.create(rows.select(*RECORD_ORIGIN, "typed.*"), FileFormat(), annotations=RECORD_ORIGIN)
+
+    def stored(field: StructField) -> Column:
+        value, may_be_empty = F.col("typed")[field.name], keep_empty_text or field.dataType != StringType()
+        return (value if may_be_empty else F.nullif(value, F.lit(""))).alias(field.name, metadata=field.metadata)
+
+    export.create(rows.select(*RECORD_ORIGIN, *map(stored, distinct)), FileFormat(), annotations=RECORD_ORIGIN)
     return export
 
 
@@ -42,5 +52,6 @@ def _with_distinct_names(schema: StructType, taken: Sequence[str]) -> StructType
         while name.lower() in seen:
             name += "_"
         seen.add(name.lower())
-        fields.append(StructField(name, field.dataType))
+        metadata = None if name == field.name else {HEADER_NAME: field.name}
+        fields.append(StructField(name, field.dataType, metadata=metadata))
     return StructType(fields)

@@ -4,6 +4,7 @@ Unless a filter joins views or several slices are written at once, an export is
 a write, with no shuffle.
 """
 
+import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -12,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.errors import SchemaError, TransferError
-from tablehaul.operators.selection import run_statement, select_rows
+from tablehaul.operators.selection import plan_warning, run_statement, select_rows
 from tablehaul.operators.slicing import in_slices
-from tablehaul.plans.context import DONE, SKIPPED, JobContext, Progress, TableResult
+from tablehaul.plans.context import DONE, SKIPPED, JobContext, Outcome, Progress, TableResult
 from tablehaul.plans.spec import JobSpec, TableSpec
 from tablehaul.sources.exports import SLICE, Export
 from tablehaul.sources.runs import run_folder, shared_folder
 from tablehaul.storage.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 
 def now_ms() -> int:
     """The current time in epoch milliseconds."""
@@ -63,8 +66,7 @@ def stage_whole(
     context: JobContext, spec: TableSpec, rows: DataFrame, export: Export, annotations: Sequence[str] = ()
 ) -> None:
     """Make the rows the whole of an export. ``annotations`` are columns that an import leaves out."""
-    write = export.replace if context.job.shared_storage else export.create
-    write(rows, context.job.files, _source_key(spec, rows), annotations)
+    export.replace(rows, context.job.files, _source_key(spec, rows), annotations)
 
 
 def _source_key(spec: TableSpec, rows: DataFrame) -> Sequence[str]:
@@ -86,26 +88,27 @@ class TableExport:
         self.rows = chosen_rows(context, replace(spec, columns=()))
         if spec.slicing and SLICE in map(str.lower, self.rows.columns):
             raise SchemaError(f"{spec.name} cannot be sliced, because it has a column named {SLICE}")
+        if (spec.filter or spec.query) and (warning := plan_warning(self.rows)):
+            logger.warning("%s: %s", spec.name, warning)
         selection = (spec.view, spec.filter, spec.columns, spec.query, spec.slicing, self._slices)
         destination = (context.route(context.job.source), spec.export_id, context.job.files)
         self._step = Progress.step(spec, selection, destination)
 
-    def run(self, clock: Callable[[], int] = now_ms) -> tuple[str, list[str]]:
+    def run(self, clock: Callable[[], int] = now_ms) -> Outcome:
         """Write whatever earlier attempts left undone; return the status and the export's folder."""
         if (earlier := self._progress.get(self._step)).get("done"):
-            return SKIPPED, [earlier["folder"]]
+            return Outcome(SKIPPED, [earlier["folder"]])
         if self._spec.slicing is None:
             export = open_export(self._context, self._spec, clock)
             stage_whole(self._context, self._spec, select_rows(self.rows, columns=self._spec.columns), export)
         elif self._slices is not None:
             export = open_export(self._context, self._spec, clock)
-            # On a volume, the chosen slices are a finished run of their own.
-            self._write(export, self._slices, replacing=self._slices, complete=not self._context.job.shared_storage)
+            self._write(export, self._slices, adds=True, complete=self._completes(export, self._slices))
         else:
             export = self.begin(clock)
             self._write_remaining(export)
         self._progress.record(self._step, folder=export.folder.uri, done=True)
-        return DONE, [export.folder.uri]
+        return Outcome(DONE, [export.folder.uri])
 
     def begin(self, clock: Callable[[], int] = now_ms) -> Export:
         """Open the sliced export that an earlier attempt began, or else record where this one begins."""
@@ -116,12 +119,23 @@ class TableExport:
         return export
 
     def slice_names(self) -> list[str]:
-        """The slices that have rows. Only the slicing columns are read for this."""
-        return sorted(name for (name,) in self.rows.select(self._spec.slicing.name_of_row()).distinct().collect())
+        """The slices that have rows. Only the slicing columns are read for this, and only once in a job."""
+        known, view = self._context.slice_names, self._spec.view
+        if view not in known:
+            names = self.rows.select(self._spec.slicing.name_of_row()).distinct()
+            known[view] = sorted(name for (name,) in names.collect())
+        return known[view]
 
     def write_pass(self, export: Export, names: Sequence[str], is_last: bool = False) -> None:
         """Write and record some slices. The first pass drops the export that the job replaces."""
-        self._write(export, names, replacing=names if self._finished_slices(export) else None, complete=is_last)
+        self._write(export, names, adds=bool(self._finished_slices(export)), complete=is_last)
+
+    def _completes(self, export: Export, names: Sequence[str]) -> bool:
+        """Tell whether no slice with rows is outstanding after these. On a volume, they are a run of their own."""
+        state = export.state()
+        if not self._context.job.shared_storage or (state and state.complete):
+            return True
+        return set(self.slice_names()) <= {*names, *(state.slices if state else ())}
 
     def _finished_slices(self, export: Export) -> set[str]:
         is_ours = export.version() > self._progress.get(self._step)["replaced_version"]
@@ -130,7 +144,7 @@ class TableExport:
     def _write_remaining(self, export: Export) -> None:
         finished, per_pass = self._finished_slices(export), self._spec.slices_per_pass
         if not finished and not per_pass:
-            self._write(export, names=None, replacing=None, complete=True)
+            self._write(export, names=None, adds=False, complete=True)
             return
         remaining = [name for name in self.slice_names() if name not in finished]
         while per_pass and len(remaining) > per_pass:
@@ -138,15 +152,14 @@ class TableExport:
             remaining = remaining[per_pass:]
         self.write_pass(export, remaining, is_last=True)
 
-    def _write(
-        self, export: Export, names: Sequence[str] | None, replacing: Sequence[str] | None, complete: bool = False
-    ) -> None:
+    def _write(self, export: Export, names: Sequence[str] | None, adds: bool, complete: bool) -> None:
         rows = self._sliced_rows(names)
         export.write_slices(
             rows,
             self._context.job.files,
             slicing=repr(self._spec.slicing),
-            replacing=replacing,
+            names=names,
+            adds=adds,
             complete=complete,
             attempt=self._progress.attempt,
             source_key=_source_key(self._spec, rows),

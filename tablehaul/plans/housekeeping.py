@@ -5,8 +5,6 @@ from pyspark.sql import SparkSession
 from tablehaul.plans.context import JobContext
 from tablehaul.plans.spec import JobSpec, TableSpec
 from tablehaul.session import side_by_side
-from tablehaul.sources.exports import Export
-from tablehaul.sources.runs import shared_folder
 from tablehaul.sources.stores import KEYED_PARQUET
 
 
@@ -28,14 +26,12 @@ def compact_targets(spark: SparkSession, job: JobSpec) -> list[str]:
 
 
 def superseded_paths(spark: SparkSession, job: JobSpec) -> list[str]:
-    """The paths in the job's shared exports and file targets that were replaced or never finished.
+    """The paths in the job's file targets that were replaced or never finished.
 
-    The library deletes nothing. While no job is running, the owner of the storage may remove these.
+    The library leaves them, since a reader may still use them. Their owner may remove them while no job runs.
     """
     context, paths = JobContext(spark, job), []
     for spec in _each_table_once(job):
-        if job.shared_storage:
-            paths += Export(shared_folder(context.staging, spec.keyspace, spec.table)).superseded()
         if job.target and job.target.format == KEYED_PARQUET and (target := context.keyed_target(spec)).exists():
             paths += target.superseded()
     return sorted(paths)

@@ -2,26 +2,30 @@
 
 A load reads one or more runs, sets aside what cannot be loaded, keeps one row per key and writes
 within the table's tuning. One export whose key is the target's needs none of the middle steps and is
-a scan and a write, with no shuffle.
+handed to the target as it is read. Whatever is staged but not loaded makes the import partial.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import chain, dropwhile, filterfalse
+from functools import cached_property
+from itertools import chain, dropwhile, filterfalse, groupby
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.errors import SchemaError, StorageError
+from tablehaul.functions.csv_text import ANY_ZONE
 from tablehaul.operators.merge import OUTDATED, flag_outdated, undo_log
 from tablehaul.operators.slicing import refuse_unknown_slices
-from tablehaul.plans.context import DONE, SKIPPED, JobContext, Progress, TableResult
-from tablehaul.plans.intake import CSV_RECORDS, NULL_KEYS, Intake
+from tablehaul.plans.context import DONE, PARTIAL, SKIPPED, JobContext, Outcome, Progress, Shortfall, TableResult
+from tablehaul.plans.converting import convert_with_inferred_types
+from tablehaul.plans.intake import CSV_RECORDS, Intake, count_rejected, rejected_folders
 from tablehaul.plans.spec import JobSpec, TableSpec
 from tablehaul.sources.exports import Export
-from tablehaul.sources.pacing import parquet_rescan
-from tablehaul.sources.runs import StagedRun, finished_run, local_runs, shared_folder
+from tablehaul.sources.formats import CSV
+from tablehaul.sources.raw_csv import read_records
+from tablehaul.sources.runs import StagedRun, finished_run, shared_folder, survey_runs, unreadable_files, without_files
 from tablehaul.storage.folders import Folder
 from tablehaul.storage.scratch import materialize, set_aside, set_aside_folder
 
@@ -30,6 +34,7 @@ logger = logging.getLogger(__name__)
 # Subfolders of a load's work folder.
 CANDIDATES = "candidates"
 UNDO_LOG = "undo_log"
+INFERRED = "inferred"
 
 
 def import_tables(
@@ -42,26 +47,43 @@ def import_tables(
     """
     context = JobContext(spark, job)
     progress = context.progress("import", resume)
-    return context.run_in_order(lambda spec: TableImport(context, spec, slices).run(progress))
+
+    def import_table(spec: TableSpec) -> Outcome:
+        if spec.infer_types:
+            return _import_inferred(context, spec, progress)
+        return TableImport(context, spec, slices).run(progress)
+
+    return context.run_in_order(import_table)
 
 
 def staged_runs(context: JobContext, spec: TableSpec, slices: Sequence[str] | None = None) -> list[StagedRun]:
-    """A table's finished exports, oldest first, or just the named slices of them.
+    """A table's finished exports, oldest first, or just the named slices of them."""
+    return survey_staging(context, spec, slices)[0]
+
+
+def survey_staging(
+    context: JobContext, spec: TableSpec, slices: Sequence[str] | None = None
+) -> tuple[list[StagedRun], Shortfall]:
+    """The ``staged_runs`` of a table, and the folders and files that have to be left out.
 
     On shared storage, slices can be taken while others are still to be exported.
     """
-    folder = shared_folder(context.staging, spec.keyspace, spec.table)
-    if not context.job.shared_storage:
-        runs = local_runs(context.staging, spec.export_id)
+    job, folder, unfinished, unreadable = context.job, shared_folder(context.staging, spec.keyspace, spec.table), [], []
+    if not job.shared_storage:
+        runs, unfinished = survey_runs(context.staging, spec.export_id, job.admit_unmarked)
     elif slices is not None:
         runs = [StagedRun(folder, state=Export(folder).state())]
-    elif run := finished_run(folder):
+    elif run := finished_run(folder, admit_unmarked=job.admit_unmarked):
         runs = [run]
     else:
         raise StorageError(f"{folder} holds no finished export; if only some slices are staged, name them")
-    if slices is None:
-        return runs
+    if job.skip_unreadable and job.files.name != CSV:
+        runs = without_files(runs, unreadable := unreadable_files(runs))
+    left_out = Shortfall(0, tuple(map(str, unfinished)), tuple(unreadable))
+    return runs if slices is None else _slices_of(runs, spec, slices), left_out
 
+
+def _slices_of(runs: Sequence[StagedRun], spec: TableSpec, slices: Sequence[str]) -> list[StagedRun]:
     if spec.slicing:
         refuse_unknown_slices(spec.slicing, slices)
     for run in runs:
@@ -70,10 +92,42 @@ def staged_runs(context: JobContext, spec: TableSpec, slices: Sequence[str] | No
     return [replace(run, slices=tuple(sorted(slices))) for run in runs]
 
 
-def rows_set_aside(work: Folder) -> list[Folder]:
-    """The Parquet folders in which a load left rows with a null key, damaged records or outdated rows."""
-    folders = [set_aside_folder(work / kind) for kind in (NULL_KEYS, CSV_RECORDS, CANDIDATES)]
-    return [folder for folder in folders if folder.exists()]
+def _outcome(folders: Sequence[str], shortfall: Shortfall) -> Outcome:
+    return Outcome(PARTIAL if any(shortfall) else DONE if folders else SKIPPED, folders, shortfall)
+
+
+def _import_inferred(context: JobContext, spec: TableSpec, progress: Progress) -> Outcome:
+    """Load raw CSV into a new table whose types fit all its records; run by run, into ``<table>_<run time>``."""
+    runs, left_out = survey_staging(context, spec)
+    if typed := [str(run.folder) for run in runs if run.state]:
+        raise SchemaError(f"{typed} have their types on record; import them without inferTypes")
+    folders, rejected = [], 0
+    for name, group in groupby(runs, lambda run: f"{spec.table}_{run.run_ms}" if spec.run_by_run else spec.table):
+        table, load = replace(spec, table=name), list(group)
+        step = Progress.step(table, [run.folder.name for run in load], context.route(context.job.target))
+        if not progress.get(step).get("folder"):
+            work = _load_inferred(context, table, load, progress, step)
+            progress.record(step, folder=work.uri, rejected_rows=count_rejected(work))
+            folders.append(work.uri)
+        rejected += progress.get(step)["rejected_rows"]
+    return _outcome(folders, left_out._replace(rejected_rows=rejected))
+
+
+def _load_inferred(
+    context: JobContext, spec: TableSpec, runs: Sequence[StagedRun], progress: Progress, step: str
+) -> Folder:
+    """Convert the runs, create the table unless an earlier attempt did, and load it. No named column, no table."""
+    work = context.new_work_folder(spec, "load")
+    records = read_records(runs, context.job.max_record_lines).withColumn(ANY_ZONE, F.lit(True))
+    rejects = set_aside_folder(work / CSV_RECORDS)
+    typed = finished_run(convert_with_inferred_types(records, work / INFERRED, rejects, keep_empty_text=False).folder)
+    if schema := typed.read().schema:
+        if not progress.get(step):
+            context.target(spec).create(schema, spec.key)
+            progress.record(step)
+        table = TableImport(context, spec)
+        table.target.write(table.intake.rows([typed], work), context.tuning(spec), work.name)
+    return work
 
 
 class TableImport:
@@ -86,7 +140,8 @@ class TableImport:
         self.target = context.target(spec)
         self.schema = self.target.schema
         self.key = self._target_key()
-        self.intake = Intake(self.target, self.schema, self.key, context.job.files.name, spec.newest_by)
+        job = context.job
+        self.intake = Intake(self.target, self.schema, self.key, job.files.name, spec.newest_by, job.max_record_lines)
 
     def _target_key(self) -> list[str]:
         spec, target = self._spec, self.target
@@ -97,10 +152,20 @@ class TableImport:
             raise SchemaError(f"newestBy, keepNewerBy and undoLog need a key for {spec.name}")
         return key
 
-    def run(self, progress: Progress) -> tuple[str, list[str]]:
-        """Do the loads that are outstanding; return the status and their work folders."""
+    @cached_property
+    def _staged(self) -> tuple[list[StagedRun], Shortfall]:
+        return survey_staging(self._context, self._spec, self._slices)
+
+    @cached_property
+    def _loads(self) -> list[list[StagedRun]]:
+        return [load for run in self._staged[0] for load in self._loads_of(run)]
+
+    def run(self, progress: Progress) -> Outcome:
+        """Do the loads that are outstanding. Rows that an earlier attempt rejected still make the import partial."""
         folders = [self.load_and_record(runs, progress).uri for runs in self.outstanding_loads(progress)]
-        return DONE if folders else SKIPPED, folders
+        records = (progress.get(self._step(run)) for load in self._loads for run in load)
+        rejected = sum({record["folder"]: record["rejected_rows"] for record in records}.values())
+        return _outcome(folders, self._staged[1]._replace(rejected_rows=rejected))
 
     def outstanding_loads(self, progress: Progress) -> list[list[StagedRun]]:
         """The runs that no attempt has recorded, grouped into loads.
@@ -108,10 +173,8 @@ class TableImport:
         A keyed target also gets every newer run again, so that an old run that came late cannot win.
         If its key is not known, it gets the runs one by one for the same reason.
         """
-        runs = staged_runs(self._context, self._spec, self._slices)
-        loads = [load for run in runs for load in self._loads_of(run)]
-        skip = dropwhile if self.target.upserts else filterfalse
-        loads = list(skip(lambda load: all(progress.get(self._step(run)) for run in load), loads))
+        runs, skip = self._staged[0], dropwhile if self.target.upserts else filterfalse
+        loads = list(skip(lambda load: all(progress.get(self._step(run)) for run in load), self._loads))
         one_by_one = self._spec.run_by_run or self._spec.files_per_load or (self.target.upserts and not self.key)
         return loads if one_by_one or len(runs) == 1 or not loads else [list(chain.from_iterable(loads))]
 
@@ -136,7 +199,7 @@ class TableImport:
     def load_and_record(self, runs: Sequence[StagedRun], progress: Progress) -> Folder:
         """Load the runs, and only then record that they are loaded."""
         steps, work = [self._step(run) for run in runs], self.load(runs)
-        progress.record(*steps, folder=work.uri)
+        progress.record(*steps, folder=work.uri, rejected_rows=count_rejected(work))
         return work
 
     def load(self, runs: Sequence[StagedRun]) -> Folder:
@@ -146,14 +209,11 @@ class TableImport:
         rows, rescan = self.intake.rows(runs, work), self.intake.rescan(runs)
         if spec.keep_newer_by:
             judged = flag_outdated(rows, self.target.read(), self.key, spec.keep_newer_by)
-            rows = set_aside(judged, F.col(OUTDATED), work / CANDIDATES).drop(OUTDATED)
-            rescan = parquet_rescan(rows)
+            rows, rescan = set_aside(judged, F.col(OUTDATED), work / CANDIDATES).drop(OUTDATED), None
         if spec.undo_log:
-            if rescan is None:
-                rows = materialize(rows)
-                rescan = parquet_rescan(rows)
+            rows = rows if rescan or spec.keep_newer_by else materialize(rows)
             undo_log(rows, self.target.read(), self.key).write.parquet((work / UNDO_LOG).uri)
         self.target.write(rows, self._context.tuning(spec), work.name, rescan)
-        for folder in rows_set_aside(work):
+        for folder in rejected_folders(work):
             logger.warning("%s: rows that were not loaded are in %s", spec.name, folder)
         return work

@@ -9,20 +9,30 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tablehaul.errors import SchemaError
 from tablehaul.frames import union_all
+from tablehaul.functions.csv_text import ANY_ZONE, MAY_BE_HEADER
 from tablehaul.functions.rows import has_null
 from tablehaul.operators.csv_records import check_records
-from tablehaul.operators.merge import ABSENT, absent_columns, conform, fill_from_target, winners
+from tablehaul.operators.merge import (
+    ABSENT,
+    absent_columns,
+    checked_conversions,
+    conform,
+    fill_from_target,
+    split_by_fit,
+    winners,
+)
 from tablehaul.sources.formats import CSV
 from tablehaul.sources.pacing import Rescan
-from tablehaul.sources.raw_csv import read_records
+from tablehaul.sources.raw_csv import MAX_RECORD_LINES, read_records
 from tablehaul.sources.runs import StagedRun, scan_runs
 from tablehaul.sources.tables import Table
 from tablehaul.storage.folders import Folder
-from tablehaul.storage.scratch import set_aside
+from tablehaul.storage.scratch import set_aside, set_aside_folder
 
 # Subfolders of a load's work folder, for what cannot be loaded.
 NULL_KEYS = "null_keys"
 CSV_RECORDS = "csv_records"
+UNFIT_VALUES = "unfit_values"
 
 # Of a key's staged rows, the last one wins: by run, then by write of its slice, or by CSV file and record.
 RUN_TIME = "_run_ms"
@@ -32,6 +42,18 @@ _RECORD = "_record_no"
 _STAGING_ORDER = (RUN_TIME, _WRITE, _FILE, _RECORD)
 
 
+def rejected_folders(work: Folder) -> list[Folder]:
+    """The Parquet folders in which a load left rows with a null key, damaged records or rows with unfit values."""
+    kinds = [NULL_KEYS, CSV_RECORDS, *(f"{UNFIT_VALUES}/{name}" for name in (work / UNFIT_VALUES).folders())]
+    return [folder for kind in kinds if (folder := set_aside_folder(work / kind)).exists()]
+
+
+def count_rejected(work: Folder) -> int:
+    """The number of rows and records that a load set aside because they could not be loaded."""
+    paths = [folder.uri for folder in rejected_folders(work)]
+    return work.spark.read.schema("no_column int").parquet(*paths).count() if paths else 0
+
+
 @dataclass(frozen=True)
 class Intake:
     """What one target takes from staged runs.
@@ -45,11 +67,12 @@ class Intake:
     key: Sequence[str]
     file_format: str
     newest_by: Sequence[str] = ()
+    max_record_lines: int = MAX_RECORD_LINES
 
     def is_ready(self, runs: Sequence[StagedRun]) -> bool:
-        """Tell whether this is one run that can be written as it is: typed, and with no key to check."""
+        """Tell whether this is one run that can be written as it is: typed, with no value or key to check."""
         run, *others = runs
-        if others or self._is_raw_csv(run):
+        if others or self._is_raw_csv(run) or checked_conversions(run.layout.schema, self.schema):
             return False
         return not self.key or set(run.key) == set(self.key)
 
@@ -93,7 +116,10 @@ class Intake:
     def _typed_rows(self, runs: Sequence[StagedRun], work: Folder, beside: Sequence[str]) -> DataFrame:
         """Rows of runs that have a schema. Each lists the columns it lacks of the other runs' and ``beside``."""
         schema = StructType([*self.schema, StructField(RUN_TIME, LongType()), StructField(_WRITE, IntegerType())])
-        scans = [conform(scan, schema, self.key) for scan in scan_runs(runs, RUN_TIME, _WRITE)]
+        scans = [
+            conform(self._fitting(scan, work / UNFIT_VALUES / f"layout-{number}"), schema, self.key)
+            for number, scan in enumerate(scan_runs(runs, RUN_TIME, _WRITE), 1)
+        ]
         staged_columns = set(beside).union(*(scan.columns for scan in scans))
 
         def with_absent(scan: DataFrame) -> DataFrame:
@@ -107,9 +133,18 @@ class Intake:
         set_aside(rows.where(has_null(self.key)), F.lit(True), work / NULL_KEYS)
         return rows.where(~has_null(self.key))
 
+    def _fitting(self, rows: DataFrame, rejects: Folder) -> DataFrame:
+        """Convert the columns that have other types in the target, and set aside the rows that would lose by it."""
+        if not (conversions := checked_conversions(rows.schema, self.schema)):
+            return rows
+        fitting, unfit = split_by_fit(rows, conversions)
+        set_aside(unfit, F.lit(True), rejects)
+        return fitting
+
     def _csv_rows(self, runs: Sequence[StagedRun], work: Folder) -> DataFrame:
         """Rows of raw CSV runs, typed by the target's schema and not by guessing."""
-        checked = check_records(read_records(runs), self.schema, self.key)
+        checked = check_records(read_records(runs, self.max_record_lines), self.schema, self.key)
+        checked = checked.drop(ANY_ZONE, MAY_BE_HEADER)
         checked = checked.withColumn("record_text", F.expr("if(reason IS NULL, NULL, record_text)"))
         accepted = set_aside(checked, F.expr("reason IS NOT NULL"), work / CSV_RECORDS)
         return accepted.selectExpr(

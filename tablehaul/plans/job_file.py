@@ -48,9 +48,10 @@ def parse_job(document: Mapping, variables: Mapping[str, str] | None = None) ->
     shared = settings.flag("sharedStorage", required=True)
     cluster = _store(settings.part(*CONNECTION_OPTIONS))
     bucket = settings.text("bucketName")
+    per_task = settings.choice("concurrentWritesPer", ("job", "task")) == "task"
     job = JobSpec(
         name=settings.name("name", required=True),
-        tables=tuple(_table(entry, needs_id=shared is False) for entry in settings.sections("tables", required=True)),
+        tables=tuple(_table(entry, shared is False, per_task) for entry in settings.sections("tables", required=True)),
         staging_root=_staging_root(settings, shared, bucket),
         shared_storage=shared,
         source=_store(settings.section("source")) or cluster,
@@ -58,6 +59,10 @@ def parse_job(document: Mapping, variables: Mapping[str, str] | None = None) ->
         files=_file_format(settings),
         views=tuple(_view(entry) for entry in settings.sections("views")),
         work_root=settings.text("workRoot"),
+        allow_partial=settings.flag("allowPartial", default=False),
+        admit_unmarked=settings.flag("admitUnmarked", default=False),
+        skip_unreadable=settings.flag("skipUnreadable", default=False),
+        max_record_lines=settings.number("maxRecordLines", JobSpec.max_record_lines),
         session_settings=_bucket_settings(settings, bucket) | settings.options("sessionSettings"),
         secrets=tuple(_secrets(document)),
     )
@@ -134,12 +139,10 @@ def _store(settings: Settings | None) -> Store | None:
     if settings is None:
         return None
     connection = {option: value for name, option in CONNECTION_OPTIONS.items() if (value := settings.text(name))}
-    store = Store(
-        format=settings.text("format") or (WIDE_COLUMN if connection else PARQUET),
-        path=settings.text("path"),
-        options=connection | settings.options("options"),
-        throttled=settings.flag("throttled", default=True),
-    )
+    kind, path = settings.text("format") or (WIDE_COLUMN if connection else PARQUET), settings.text("path")
+    # Plain files need no protection, and write batches would make poor row groups of them.
+    throttled = settings.flag("throttled", default=kind in (WIDE_COLUMN, KEYED_PARQUET) or not path)
+    store = Store(kind, path, connection | settings.options("options"), throttled)
     if store.format == WIDE_COLUMN and not store.throttled:
         settings.refuse("a running cluster is always throttled")
     if store.format in (PARQUET, KEYED_PARQUET) and not store.path:
@@ -147,7 +150,7 @@ def _store(settings: Settings | None) -> Store | None:
     return store
 
 
-def _table(settings: Settings, needs_id: bool) -> TableSpec:
+def _table(settings: Settings, needs_id: bool, per_task: bool) -> TableSpec:
     slices = settings.section("slices")
     spec = TableSpec(
         keyspace=settings.name("keyspace", required=True),
@@ -166,11 +169,13 @@ def _table(settings: Settings, needs_id: bool) -> TableSpec:
         undo_log=settings.flag("undoLog", default=False),
         run_by_run=settings.flag("runByRun", default=False),
         files_per_load=settings.number("filesPerLoad"),
+        infer_types=settings.flag("inferTypes", default=False),
         tuning=WriteTuning(
             settings.choice("outputConsistencyLevel", CONSISTENCY_LEVELS, WriteTuning.consistency),
             settings.number("outputBatchSizeRows", WriteTuning.batch_rows),
             settings.number("outputBatchSizeBytes", WriteTuning.batch_bytes),
             settings.number("outputConcurrentWrites", WriteTuning.concurrent_writes),
+            per_task,
         ),
     )
     if spec.query and (spec.filter or spec.columns):

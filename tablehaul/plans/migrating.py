@@ -10,8 +10,9 @@ from tablehaul.operators.catch_up import MARK, latest_marks, rows_after_marks
 from tablehaul.operators.digests import differing_partitions, same_rows
 from tablehaul.operators.merge import change_set, conform
 from tablehaul.plans.context import JobContext, TableResult
-from tablehaul.plans.exporting import TableExport, chosen_rows, open_export, stage_whole
+from tablehaul.plans.exporting import TableExport, chosen_rows, stage_whole
 from tablehaul.plans.importing import UNDO_LOG, TableImport
+from tablehaul.plans.intake import count_rejected
 from tablehaul.plans.spec import JobSpec, TableSpec
 from tablehaul.sources.exports import Export
 from tablehaul.sources.runs import finished_run
@@ -54,7 +55,8 @@ class _Migration:
 def catch_up(spark: SparkSession, job: JobSpec, spec: TableSpec, partition_key: Sequence[str], time_column: str) -> str:
     """Move only the rows that are later than the latest one the target holds in their store partition.
 
-    Returns the folder of their export, in which each row is annotated with the ``MARK`` that chose it.
+    Returns the work folder in which they were staged, each annotated with the ``MARK`` that chose it. The
+    table's own export stays as it is.
     """
     if not partition_key:
         raise TransferError(f"a catch-up needs the partition key of {spec.name}")
@@ -65,9 +67,11 @@ def catch_up(spark: SparkSession, job: JobSpec, spec: TableSpec, partition_key:
 
     source = chosen_rows(context, spec)
     new_rows = rows_after_marks(source, marks, partition_key, time_column, spread_by=table.key or [time_column])
-    export = open_export(context, spec)
+    export = Export(context.new_work_folder(spec, "catch-up"))
     stage_whole(context, spec, new_rows.select(*quoted(source.columns), MARK), export, annotations=[MARK])
-    table.load([finished_run(export.folder)])
+    work = table.load([finished_run(export.folder)])
+    if (rejected := count_rejected(work)) and not job.allow_partial:
+        raise TransferError(f"{rejected} rows of {spec.name} were not loaded; they are in {work}")
     return export.folder.uri
 
 

@@ -3,20 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.frames import labelled, small_table, sums, union_all
-from tablehaul.functions.rows import other_columns, quoted, row_image
-from tablehaul.operators.history import EFFECTS, step_effects
-from tablehaul.operators.merge import last_versions
-from tablehaul.plans.context import TableResult
+from tablehaul.functions.rows import has_null, quoted
+from tablehaul.plans.context import DONE, PARTIAL, JobContext, TableResult
+from tablehaul.plans.intake import RUN_TIME, rejected_folders
 from tablehaul.plans.spec import JobSpec
 from tablehaul.session import side_by_side
 from tablehaul.sources.exports import SLICE, Export, read_export
 from tablehaul.sources.formats import SOURCE_FILE
-from tablehaul.sources.keyed_table import DELETED, LOAD_NO, KeyedTable
-from tablehaul.storage.folders import Folder, unique_name
+from tablehaul.sources.keyed_table import FIRST_LOAD_NO, LOAD_EFFECTS, LOAD_NO, KeyedTable
+from tablehaul.sources.runs import read_runs, survey_runs, without_files
+from tablehaul.storage.folders import SUCCESS_MARKER, Folder, unique_name
 from tablehaul.storage.scratch import materialize
 
 
@@ -49,42 +49,55 @@ def import_report(spark: SparkSession, job: JobSpec, results: Sequence[TableResu
     return union_all(side_by_side(spark, report, results))
 
 
+def salvage_report(spark: SparkSession, job: JobSpec, result: TableResult) -> DataFrame:
+    """Per Parquet run that an import into a keyed target found on the volume: what arrived of it.
+
+    Returns ``run_ms``, whether it is ``marked``, its ``unreadable_files``, ``read_rows``, the ``rejected_rows`` among
+    them, the ``surviving_keys`` for which it is the newest run, and its ``status``.
+    """
+    context, spec = JobContext(spark, job), result.spec
+    unreadable, key = result.shortfall.unreadable_files, context.target(spec).key
+    runs = survey_runs(context.staging, spec.export_id, job.admit_unmarked)[0]
+    found = [
+        (run.run_ms, (run.folder / SUCCESS_MARKER).exists(), sum(map(run.holds, unreadable)), 0, 0, 0) for run in runs
+    ]
+    counts = ["unreadable_files", "read_rows", "rejected_rows", "surviving_keys"]
+    tallies = [small_table(spark, found, f"run_ms long, marked boolean, {_longs(counts)}")]
+    if readable := without_files(runs, unreadable):
+        staged = read_runs(readable)
+        newest = staged.where(~has_null(key)).groupBy(quoted(key)).agg(F.max("run_ms").alias("run_ms"))
+        tallies += [staged.selectExpr("run_ms", "1L AS read_rows"), newest.selectExpr("run_ms", "1L AS surviving_keys")]
+    if rejects := [folder.uri for work in result.folders for folder in rejected_folders(Folder(spark, work))]:
+        set_aside = spark.read.schema(f"{RUN_TIME} long").parquet(*rejects)
+        tallies.append(set_aside.selectExpr(f"{RUN_TIME} AS run_ms", "1L AS rejected_rows"))
+    totals = union_all(tallies).groupBy("run_ms").agg(F.bool_and("marked").alias("marked"), *sums(*counts))
+    return totals.withColumn("status", F.expr(f"if(unreadable_files + rejected_rows > 0, '{PARTIAL}', '{DONE}')"))
+
+
 def load_history(table: KeyedTable) -> DataFrame:
-    """One row for every load since the table was created or compacted.
+    """One row for every load since the table was created or compacted, as counted while it was merged.
 
-    Returns ``load_no``, ``label``, the counts that ``EFFECTS`` names and ``target_rows``, the table's size right
-    after the load. The running total has no partitions, but it sees only one row per load.
+    Returns ``load_no``, ``label``, the ``LOAD_EFFECTS`` and ``target_rows``, the table's size right after the load.
     """
-    loads = small_table(table.folder.spark, table.load_labels().items(), "step int, label string")
-    loads = loads.withColumns(dict.fromkeys(EFFECTS, F.lit(0).cast("long")))
-    size = F.sum(F.expr("inserted_rows - deleted_rows")).over(Window.orderBy("load_no"))
-    return (
-        union_all([loads, _load_effects(table)])
-        .groupBy(F.col("step").alias("load_no"))
-        .agg(F.max("label").alias("label"), *sums(*EFFECTS))
-        .withColumn("target_rows", size)
-        .where("load_no > 0")
-    )
+    counts = [*LOAD_EFFECTS, "target_rows"]
+    loads = [[load[name] for name in ("load_no", "label", *counts)] for load in table.state().loads]
+    return small_table(table.folder.spark, loads, f"load_no int, label string, {_longs(counts)}")
+
+
+def _longs(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
 
 
-def _load_effects(table: KeyedTable) -> DataFrame:
-    state, versions = table.state(), table.versions()
-    step = F.col(LOAD_NO).alias("step")
-    if state.base is None and len(state.loads) == 1:
-        # The only load of a table that began empty has nothing to be compared with.
-        counts = [F.count("*").alias(name) for name in ("written_rows", "inserted_rows", "surviving_rows")]
-        return versions.where(f"NOT {DELETED}").groupBy(step).agg(*counts)
-    row_key = F.struct(*quoted(state.key)).alias("row_key")
-    image = row_image(versions, other_columns(versions, [*state.key, LOAD_NO, DELETED])).alias("image")
-    return step_effects(versions.select(row_key, step, F.expr(f"NOT {DELETED} AS is_there"), image))
+def with_surviving_rows(history: DataFrame, table: KeyedTable) -> DataFrame:
+    """Add to a ``load_history`` the ``surviving_rows``: those of the table that each load was the last to write."""
+    counts = table.read(with_loads=True).groupBy(LOAD_NO).count().toDF("load_no", "surviving_rows")
+    return history.join(counts, "load_no", "left").fillna({"surviving_rows": 0})
 
 
 def row_origins(table: KeyedTable) -> DataFrame:
     """The current rows with their ``origin``: 'kept' from the start, or 'inserted' or 'replaced' by a load."""
-    state = table.state()
-    latest = last_versions(table.versions(), state.key, state.order, totals={"_first_load": F.min(LOAD_NO)})
-    origin = f"CASE WHEN {LOAD_NO} = 0 THEN 'kept' WHEN _first_load = 0 THEN 'replaced' ELSE 'inserted' END"
-    return latest.where(f"NOT {DELETED}").selectExpr(*quoted(state.schema.names), f"{origin} AS origin")
+    origin = f"CASE WHEN {LOAD_NO} = 0 THEN 'kept' WHEN {FIRST_LOAD_NO} = 0 THEN 'replaced' ELSE 'inserted' END"
+    return table.read(with_loads=True).selectExpr(*quoted(table.schema.names), f"{origin} AS origin")
 
 
 def write_manifest(export: Export) -> DataFrame:

@@ -8,6 +8,7 @@ from tablehaul.errors import TransferError
 from tablehaul.operators.slicing import Slicing
 from tablehaul.sources.formats import FileFormat
 from tablehaul.sources.pacing import WriteTuning
+from tablehaul.sources.raw_csv import MAX_RECORD_LINES
 from tablehaul.sources.stores import Store
 
 _SECRET_NAME = re.compile(r"password|secret|token|(access|account).?key", re.IGNORECASE)
@@ -40,6 +41,7 @@ class TableSpec:
     undo_log: bool = False
     run_by_run: bool = False
     files_per_load: int | None = None
+    infer_types: bool = False
     tuning: WriteTuning = field(default_factory=WriteTuning)
 
     @property
@@ -70,6 +72,10 @@ class JobSpec:
     files: FileFormat = field(default_factory=FileFormat)
     views: tuple[ViewSpec, ...] = ()
     work_root: str | None = None
+    allow_partial: bool = False
+    admit_unmarked: bool = False
+    skip_unreadable: bool = False
+    max_record_lines: int = MAX_RECORD_LINES
     session_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
     secrets: tuple[str, ...] = field(default=(), repr=False)
 

@@ -1,91 +1,99 @@
 """Finding a write tuning that the target keeps up with, by trial imports."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablehaul.errors import TransferError
+from tablehaul.plans.context import JobContext
+from tablehaul.plans.importing import TableImport, staged_runs
+from tablehaul.plans.spec import JobSpec, TableSpec
 from tablehaul.sources.pacing import WriteTuning
 
+# How long a wide-column store waits for a write unless it is told otherwise.
+WRITE_TIMEOUT_SECONDS = 2.0
 
-@dataclass(frozen=True)
-class TargetCapacity:
-    """What the target's operators allow: the size of one batch, the bytes in flight and the time per write."""
-
-    batch_rows: int
-    batch_bytes: int
-    bytes_in_flight: int
-    batch_seconds: float
+TrialImport = Callable[[WriteTuning], DataFrame | None]
 
 
 @dataclass(frozen=True)
 class Trial:
-    """One trial import, as its receipts show it.
+    """One trial import: the ``seconds`` it took, the ``error`` that ended it if any, and what its receipts show.
 
-    ``peak_batch_bytes`` leaves out batches of a single row, which no tuning can make smaller.
-    ``peak_bytes_in_flight`` supposes that all writers send their largest batch at the same moment.
-    ``slow_batches`` took the target longer than it allows, and ``exceeded`` names the broken limits.
+    A connector cuts its own batches and gives no receipts; it reports a slow batch by failing.
     """
 
     tuning: WriteTuning
-    written_rows: int
-    batches: int
-    peak_batch_rows: int
-    peak_batch_bytes: int
-    peak_bytes_in_flight: int
-    slow_batches: int
-    exceeded: tuple[str, ...] = ()
+    seconds: float
+    keeps_up: bool
+    error: str | None = None
+    written_rows: int | None = None
+    batches: int | None = None
+    peak_batch_rows: int | None = None
+    peak_batch_bytes: int | None = None
+    slowest_batch_seconds: float | None = None
+
+
+def tune_import(
+    spark: SparkSession, job: JobSpec, spec: TableSpec, batch_seconds: float = WRITE_TIMEOUT_SECONDS
+) -> list[Trial]:
+    """Run ``tune_writes`` with a table's staged rows on the job's own target, which must replace rows by key."""
+    context = JobContext(spark, job)
+    table, runs = TableImport(context, spec), staged_runs(context, spec)
+    if not table.target.upserts or spec.keep_newer_by or spec.undo_log:
+        raise TransferError(f"trials write {spec.name} again and again; that needs a plain upsert into a keyed target")
+    rows, rescan = table.intake.rows(runs, context.new_work_folder(spec, "trials")), table.intake.rescan(runs)
+    trials = tune_writes(lambda tuning: table.target.write(rows, tuning, "trial", rescan), spec.tuning, batch_seconds)
+    return [replace(trial, error=trial.error and job.redact(trial.error)) for trial in trials]
 
 
-def tune_writes(
-    trial_import: Callable[[WriteTuning], DataFrame], capacity: TargetCapacity, start: WriteTuning | None = None
-) -> list[Trial]:
-    """Repeat an import, which returns the receipts of ``write_in_batches``, with ever lower settings.
+def tune_writes(trial_import: TrialImport, start: WriteTuning, batch_seconds: float) -> list[Trial]:
+    """Repeat an import until no write fails and no batch takes longer than ``batch_seconds``.
 
-    Settings drop straight to a known limit, or else by half or more, so few trials are needed. The last
-    trial is the first that kept up, or one that no lower setting could improve.
+    After each trial that does not keep up, rows and bytes per batch fall to half of what was really sent, and the
+    concurrent writes to half. The last trial is the first that kept up, or one with a single row and writer.
     """
-    tuning, trials = start or WriteTuning(), []
-    while not trials or tuning != trials[-1].tuning:
-        trials.append(_measure(trial_import(tuning), tuning, capacity))
-        tuning = _lowered(trials[-1], capacity)
+    trials = [_measured(trial_import, start, batch_seconds)]
+    while not (last := trials[-1]).keeps_up and last.tuning.batch_rows * last.tuning.concurrent_writes > 1:
+        lowered = replace(
+            last.tuning,
+            batch_rows=_half(last.tuning.batch_rows, last.peak_batch_rows),
+            batch_bytes=_half(last.tuning.batch_bytes, last.peak_batch_bytes),
+            concurrent_writes=_half(last.tuning.concurrent_writes),
+        )
+        trials.append(_measured(trial_import, lowered, batch_seconds))
     return trials
 
 
-def _measure(receipts: DataFrame, tuning: WriteTuning, capacity: TargetCapacity) -> Trial:
+def _half(limit: int, reached: int | None = None) -> int:
+    return max(1, min(limit, reached or limit) // 2)
+
+
+def _measured(trial_import: TrialImport, tuning: WriteTuning, batch_seconds: float) -> Trial:
+    began = time.monotonic()
+    try:
+        receipts = trial_import(tuning)
+    except AnalysisException:
+        raise
+    except (PySparkException, Py4JJavaError) as error:
+        cause = [line for line in str(error).splitlines() if line and not line[0].isspace()]
+        return Trial(tuning, time.monotonic() - began, keeps_up=False, error=cause[-1] if cause else repr(error))
+    seconds = time.monotonic() - began
+    if receipts is None:
+        return Trial(tuning, seconds, keeps_up=True)
     batches = receipts.groupBy("writer_no", "batch_no").agg(
         F.expr("count(*) AS row_count"), F.expr("sum(row_bytes) AS bytes"), F.expr("max(seconds) AS seconds")
     )
-    measures = {
-        "written_rows": ("sum", "sum(row_count)"),
-        "batches": ("sum", "count(*)"),
-        "peak_batch_rows": ("max", "max(row_count)"),
-        "peak_batch_bytes": ("max", "max(if(row_count > 1, bytes, 0))"),
-        "peak_bytes_in_flight": ("sum", "max(bytes)"),
-        "slow_batches": ("sum", f"count_if(seconds > {capacity.batch_seconds})"),
-    }
-    writers = batches.groupBy("writer_no").agg(*(F.expr(f"{each} AS {name}") for name, (_, each) in measures.items()))
-    totals = writers.selectExpr(*(f"coalesce({total}({name}), 0) AS {name}" for name, (total, _) in measures.items()))
-    trial = Trial(tuning, **totals.first().asDict())
-    limits = {
-        "batch_rows": trial.peak_batch_rows > capacity.batch_rows,
-        "batch_bytes": trial.peak_batch_bytes > capacity.batch_bytes,
-        "bytes_in_flight": trial.peak_bytes_in_flight > capacity.bytes_in_flight,
-        "batch_seconds": trial.slow_batches > 0,
-    }
-    return replace(trial, exceeded=tuple(name for name, broken in limits.items() if broken))
-
-
-def _lowered(trial: Trial, capacity: TargetCapacity) -> WriteTuning:
-    tuning = trial.tuning
-    if not trial.exceeded:
-        return tuning
-    rows, size = min(tuning.batch_rows, capacity.batch_rows), min(tuning.batch_bytes, capacity.batch_bytes)
-    writers = tuning.concurrent_writes
-    if "batch_seconds" in trial.exceeded:
-        rows, size = min(rows, trial.peak_batch_rows // 2), min(size, trial.peak_batch_bytes // 2)
-        writers //= 2
-    elif "bytes_in_flight" in trial.exceeded:
-        writers = min(writers // 2, capacity.bytes_in_flight // size)
-    return WriteTuning(tuning.consistency, max(1, rows), max(1, size), max(1, writers))
+    figures = batches.selectExpr(
+        "coalesce(sum(row_count), 0) AS written_rows",
+        "count(*) AS batches",
+        "max(row_count) AS peak_batch_rows",
+        "max(bytes) AS peak_batch_bytes",
+        "coalesce(max(seconds), 0) AS slowest_batch_seconds",
+    ).first()
+    return Trial(tuning, seconds, figures.slowest_batch_seconds <= batch_seconds, **figures.asDict())

@@ -1,11 +1,15 @@
 """CSV as a staging format: moving text through it intact, and making sense of raw exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from tablehaul.frames import labelled, report_rows, small_table, union_all
+from tablehaul.functions.rows import quote
 from tablehaul.operators.csv_records import rejected_records
 from tablehaul.operators.csv_types import infer_types
 from tablehaul.operators.profiling import csv_hazards
-from tablehaul.plans.converting import convert_with_inferred_types
+from tablehaul.plans.converting import HEADER_NAME, convert_with_inferred_types
 from tablehaul.plans.importing import import_tables
 from tablehaul.plans.migrating import migrate
 from tablehaul.runbook.store import (
@@ -19,6 +23,8 @@ from tablehaul.runbook.store import (
     read_table,
 )
 from tablehaul.session import job_session
+from tablehaul.sources.runs import local_runs
+from tablehaul.storage.folders import Folder
 from tablehaul.storage.scratch import materialize, scratch_folder
 
 SPLIT_RECORDS_SQL = r"""
@@ -145,6 +151,71 @@ def csv_to_inferred_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert_with_inferred_types(records, work / "converted", work / "rejected").read()
 
 
+STORED_TYPES_SQL = rf"""
+WITH split AS ({SPLIT_RECORDS_SQL}), accepted AS (
+    SELECT h.run_ms, h.fields AS names, r.fields
+    FROM split h LEFT JOIN split r ON r.csv_id = h.csv_id AND r.record_no <> 0 AND len(r.fields) = len(h.fields)
+    WHERE h.record_no = 0
+), cells AS (
+    SELECT run_ms, column_name, fields IS NOT NULL AS is_row,
+           nullif(fields[list_position(names, column_name)], '') AS cell
+    FROM accepted JOIN (SELECT DISTINCT run_ms, unnest(names) AS column_name FROM accepted) USING (run_ms)
+    WHERE column_name <> ''
+), typed AS (
+    SELECT *, if(regexp_full_match(cell, '-?0*\d{{1,38}}'), TRY_CAST(cell AS HUGEINT), NULL) AS whole,
+           if(regexp_full_match(cell, '-?\d+(\.\d+)?([eE][+-]?\d+)?'), TRY_CAST(cell AS DOUBLE), NULL) AS number,
+           if(regexp_full_match(cell, '\d{{4}}-\d\d-\d\d|' || {TIME_SHAPE_SQL}[:-2] || '(Z|[+-]\d\d:\d\d)'),
+              TRY_CAST(cell AS TIMESTAMPTZ), NULL) AS instant
+    FROM cells
+)
+SELECT run_ms, column_name,
+       CASE count(cell)
+            WHEN 0 THEN 'string'
+            WHEN count(TRY_CAST(whole AS INT)) THEN 'int'
+            WHEN count(TRY_CAST(whole AS BIGINT)) THEN 'bigint'
+            WHEN count(whole) THEN 'decimal'
+            WHEN count(number) THEN 'double'
+            WHEN count(instant) THEN if(max(length(cell)) = 10, 'date', 'timestamp')
+            WHEN count_if(lower(cell) IN ('true', 'false')) THEN 'boolean'
+            ELSE 'string' END AS stored_type,
+       count(*) FILTER (is_row) AS row_count, row_count - count(cell) AS null_count,
+       CASE WHEN stored_type IN ('int', 'bigint', 'decimal') THEN count(DISTINCT whole)
+            WHEN stored_type IN ('date', 'timestamp') THEN count(DISTINCT instant)
+            WHEN stored_type = 'double' THEN count(DISTINCT number)
+            WHEN stored_type = 'boolean' THEN count(DISTINCT lower(cell))
+            ELSE count(DISTINCT cell) END AS distinct_count
+FROM typed GROUP BY run_ms, column_name
+"""
+
+
+def import_inferred_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import each raw CSV run into a new table with inferred types, and measure every column as it was stored."""
+    job = open_job(spark, data_dir, "inferred_path_runs")
+    gather_runs(spark, data_dir, "path_map_csv", job)
+    import_tables(spark, job)
+
+    counts = "row_count long, null_count long, distinct_count long"
+    spec = job.table()
+    reports = [small_table(spark, [], f"run_ms long, column_name string, stored_type string, {counts}")]
+    for run in local_runs(Folder(spark, job.staging_root), spec.export_id):
+        if (table := job.target.table(spark, spec.keyspace, f"{spec.table}_{run.run_ms}")).exists():
+            reports.append(labelled(_stored_columns(table.read()), run_ms=run.run_ms))
+    return union_all(reports)
+
+
+def _stored_columns(rows: DataFrame) -> DataFrame:
+    def measures(field: StructField) -> Column:
+        return F.struct(
+            F.lit(field.metadata.get(HEADER_NAME, field.name)).alias("column_name"),
+            F.lit(field.dataType.simpleString().partition("(")[0]).alias("stored_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(quote(field.name))).alias("null_count"),
+            F.count_distinct(quote(field.name)).alias("distinct_count"),
+        )
+
+    return report_rows(rows, [measures(field) for field in rows.schema])
+
+
 CSV_HAZARDS_SQL = r"""
 WITH meta AS (
     -- The row of nulls keeps all twelve groups when the table is empty.

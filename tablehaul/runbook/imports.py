@@ -174,6 +174,35 @@ def import_new_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().join(copies, "file_id").select(*PATH_SCHEMA.names, "source_rows")
 
 
+RETYPED_COLUMNS = {
+    "build_code": "bigint",
+    "built_local": "timestamp",
+    "storage_cost": "decimal(30,18)",
+    "risk": "double",
+    "downloads": "smallint",
+}
+
+RETYPED_FILE_META_SQL = """
+SELECT * REPLACE (
+    build_code::BIGINT AS build_code, built_local AT TIME ZONE 'UTC' AS built_local,
+    storage_cost::DECIMAL(30, 18) AS storage_cost, risk::DOUBLE AS risk, downloads::SMALLINT AS downloads)
+FROM file_meta
+WHERE (build_code IS NULL OR regexp_full_match(build_code, '-?[0-9]+') AND TRY_CAST(build_code AS BIGINT) IS NOT NULL)
+  AND (downloads BETWEEN -32768 AND 32767) IS NOT FALSE
+  AND (abs(storage_cost) < 1000000000000) IS NOT FALSE
+"""
+
+
+def import_changed_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the scan results into a target with other types, setting aside the rows that do not fit; return it."""
+    job = open_job(spark, data_dir, "retyped_file_meta")
+    retyped = {name: F.lit(None).cast(data_type) for name, data_type in RETYPED_COLUMNS.items()}
+    schema = read_table(spark, data_dir, "file_meta").withColumns(retyped).schema
+    target = target_table(spark, job).create(schema, ["file_id"])
+    migrate(spark, job)
+    return target.read()
+
+
 CHANGES_PER_RUN_SQL = f"""
 WITH versions AS (
     SELECT DISTINCT run_ms, {KEY_SQL}, struct_pack({VALUES_SQL}) AS entry FROM path_map_staged WHERE {HAS_KEY_SQL}

@@ -3,14 +3,19 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablehaul.frames import union_all
 from tablehaul.operators.catch_up import MARK
 from tablehaul.operators.merge import ACTION
 from tablehaul.plans.checks import check_arrival
+from tablehaul.plans.exporting import export_tables
+from tablehaul.plans.handover import download_exports
 from tablehaul.plans.housekeeping import compact_targets, create_targets
+from tablehaul.plans.importing import import_tables
 from tablehaul.plans.job_file import load_job
 from tablehaul.plans.migrating import catch_up, migrate, migrate_slice_by_slice, sync
-from tablehaul.plans.reports import load_history, row_origins
+from tablehaul.plans.reports import import_report, load_history, row_origins
 from tablehaul.runbook.store import (
     IS_RECENT_SQL,
     JOBS,
@@ -21,6 +26,7 @@ from tablehaul.runbook.store import (
     path_map_target,
 )
 from tablehaul.sources.exports import read_export
+from tablehaul.storage.scratch import scratch_folder
 
 PAIRED_PATHS_SQL = f"""
 SELECT {KEY_SQL}, s.entry AS ours, t.entry AS theirs
@@ -72,18 +78,47 @@ def migrate_in_date_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_history(target).selectExpr("load_no AS slice_no", *counts)
 
 
-def migrate_live_store(spark: SparkSession, data_dir: str, clusters: Mapping[str, str] | None = None) -> DataFrame:
-    """Move the two large tables, each at its own consistency level, and check that every row arrived.
+DOWNLOADED_ROWS_SQL = f"""
+SELECT 1 AS spec_no, 'path_map' AS table_name, count(*) AS copied_rows,
+       count(*) FILTER (theirs IS NULL) AS inserted_rows,
+       count(theirs) FILTER (ours IS DISTINCT FROM theirs) AS changed_rows,
+       (SELECT count(*) FROM path_map_target) + count(*) FILTER (theirs IS NULL) AS target_rows
+FROM ({PAIRED_PATHS_SQL}) WHERE ours.{IS_RECENT_SQL}
+UNION ALL
+SELECT 2, 'track_records', count(*), count(*), 0, count(*) FROM track_records
+"""
+
 
-    With ``clusters``, the variables of ``jobs/large_tables_live.yaml``, the move is between two running
-    clusters. Without, it is a rehearsal of the same job from ``data_dir`` into keyed Parquet tables; the
-    report names the kinds of store that were really used.
+def migrate_by_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace two exports in the bucket, download their data files to the target's volume, and import the copies."""
+    work = scratch_folder(spark, "download")
+    earlier, sending, receiving = (
+        open_job(spark, data_dir, name, work) for name in ("large_tables", "bucket_move", "downloaded_move")
+    )
+    path_map_target(spark, data_dir, sending)
+    create_targets(spark, sending)
+    export_tables(spark, earlier)
+    export_tables(spark, sending)
+    copies = download_exports(spark, sending, receiving.staging_root)
+    loads = import_report(spark, receiving, import_tables(spark, receiving))
+
+    files = copies.groupBy("spec_no").agg(F.count("*").alias("copied_files"), F.sum("bytes").alias("copied_bytes"))
+    found = [
+        spark.read.parquet(f"{receiving.staging_root}/{spec.export_id}").selectExpr(
+            f"{number} AS spec_no", "count(*) AS copied_rows"
+        )
+        for number, spec in enumerate(receiving.tables, 1)
+    ]
+    counts = ["copied_files", "copied_bytes", "copied_rows", "inserted_rows", "changed_rows", "target_rows"]
+    return loads.join(files, "spec_no").join(union_all(found), "spec_no").select("spec_no", "table_name", *counts)
+
+
+def migrate_between_clusters(spark: SparkSession, clusters: Mapping[str, str]) -> DataFrame:
+    """Move the two large tables between running clusters, each at its own consistency level, and check their arrival.
+
+    ``clusters`` holds the variables of ``jobs/large_tables_live.yaml``.
     """
-    if clusters:
-        job = load_job(JOBS / "large_tables_live.yaml", clusters)
-    else:
-        job = open_job(spark, data_dir, "large_tables")
-        create_targets(spark, job)
+    job = load_job(JOBS / "large_tables_live.yaml", clusters)
     migrate(spark, job)
     return check_arrival(spark, job)
 

@@ -7,7 +7,7 @@ from tablehaul.operators.slicing import CalendarSlices
 from tablehaul.runbook.csv_staging import CHECKED_RECORDS_SQL
 from tablehaul.runbook.imports import LATEST_STAGED_SQL
 from tablehaul.runbook.store import IS_RECENT_SQL, KEY_SQL, MONTH_SQL, PATH_KEY, PATH_SCHEMA, VALUES_SQL, table_path
-from tablehaul.sources.exports import SLICE, Export
+from tablehaul.sources.exports import SLICE
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.storage.scratch import scratch_folder
 from tablehaul.streaming.arrivals import arriving_rows, stream_session
@@ -24,14 +24,8 @@ LISTING_SCHEMA = "object_path string, site string, size_bytes bigint, modified_a
 FILES_PER_BATCH = 8000
 
 
-def _arrivals(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    schema: StructType | str,
-    files_per_batch: int | None = FILES_PER_BATCH,
-) -> DataFrame:
-    return arriving_rows(stream_session(spark), table_path(data_dir, table), schema, files_per_batch)
+def _arrivals(spark: SparkSession, data_dir: str, table: str, schema: StructType | str) -> DataFrame:
+    return arriving_rows(stream_session(spark), table_path(data_dir, table), schema, FILES_PER_BATCH)
 
 
 TARGET_WITH_LOADED_RUNS_SQL = f"""
@@ -49,7 +43,7 @@ def stream_import(spark: SparkSession, data_dir: str) -> DataFrame:
     starting_rows = table_path(data_dir, "path_map_target")
     target = KeyedTable(work / "target").create(schema, PATH_KEY, starting_rows, version="loaded_run_ms")
     staged = _arrivals(spark, data_dir, "path_map_staged", STAGED_SCHEMA).withColumnRenamed("run_ms", "loaded_run_ms")
-    rejected = Export(work / "null_keys")
+    rejected = work / "null_keys"
     import_continuously(staged, target, PATH_KEY, "loaded_run_ms", rejected, work / "checkpoint").awaitTermination()
     return target.read()
 
@@ -73,14 +67,10 @@ SELECT csv_id, record_no, run_ms, {KEY_SQL}, {VALUES_SQL} FROM ({CHECKED_RECORDS
 
 
 def stream_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert raw CSV exports to typed Parquet as they land, setting damaged records aside.
-
-    A batch takes everything that has landed, so that the records of a CSV file stay together.
-    """
-    work = scratch_folder(spark, "stream-csv")
-    records = _arrivals(spark, data_dir, "path_map_csv", RECORDS_SCHEMA, files_per_batch=None)
-    output = Export(work / "converted")
-    convert_csv_continuously(records, PATH_SCHEMA, PATH_KEY, output, work / "checkpoint").awaitTermination()
+    """Convert raw CSV exports to typed Parquet as they land, setting damaged records aside."""
+    work, landing = scratch_folder(spark, "stream-csv"), table_path(data_dir, "path_map_csv")
+    records, output = _arrivals(spark, data_dir, "path_map_csv", RECORDS_SCHEMA), work / "converted"
+    convert_csv_continuously(records, landing, PATH_SCHEMA, PATH_KEY, output, work / "checkpoint").awaitTermination()
     return typed_rows(output)
 
 

@@ -5,26 +5,19 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tablehaul.frames import small_table
+from tablehaul.input_size import tasks_to_read
 from tablehaul.operators.write_load import batch_needs
-from tablehaul.plans.tuning import TargetCapacity, tune_writes
-from tablehaul.runbook.store import TRACK_KEY, read_table, track_bytes
-from tablehaul.sources.batches import load_in_batches
+from tablehaul.plans.exporting import export_tables
+from tablehaul.plans.tuning import tune_import
+from tablehaul.runbook.store import TRACK_KEY, empty_target, open_job, read_table, track_bytes
+from tablehaul.session import job_session
 from tablehaul.sources.keyed_table import KeyedTable
-from tablehaul.sources.pacing import WriteTuning, parquet_rescan
+from tablehaul.sources.pacing import WriteTuning
 from tablehaul.storage.scratch import scratch_folder
 
 MODERATE = WriteTuning("QUORUM", batch_rows=500, batch_bytes=1048576, concurrent_writes=5)
 GENTLE = WriteTuning("ONE", batch_rows=500, batch_bytes=524288, concurrent_writes=5)
 
-SMALL_TARGET = TargetCapacity(batch_rows=500, batch_bytes=524288, bytes_in_flight=4 << 20, batch_seconds=10.0)
-
-
-def _import_tracks(tracks: DataFrame, tuning: WriteTuning) -> DataFrame:
-    """Load the track records into a new, empty target and return the receipts."""
-    target = KeyedTable(scratch_folder(tracks.sparkSession, "track-records")).create(tracks.schema, TRACK_KEY)
-    return load_in_batches(target, tracks, track_bytes(), tuning, parquet_rescan(tracks))
-
-
 TUNINGS_SQL = "unnest([2000, 500, 500]) AS batch_rows, unnest([10485760, 1048576, 524288]) AS batch_bytes"
 
 BATCH_NEEDS_SQL = f"""
@@ -54,16 +47,23 @@ def write_load_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_bounded_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the track records with the gentle tuning, and return the writer and batch that took each."""
-    return _import_tracks(read_table(spark, data_dir, "track_records"), GENTLE).drop("seconds")
+    session = job_session(spark)
+    tracks = read_table(session, data_dir, "track_records")
+    target = KeyedTable(scratch_folder(session, "track-records")).create(tracks.schema, TRACK_KEY)
+    # Dealing the rows by their whole key gives all writers even shares, however the source's files are cut.
+    even = tracks.repartition(max(tasks_to_read(tracks), GENTLE.concurrent_writes), *TRACK_KEY)
+    return target.write(even, GENTLE, row_bytes=track_bytes()).drop("seconds")
 
 
 def tune_write_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lower the default tuning over trial imports until a small target keeps up; return one row per trial."""
-    tracks = read_table(spark, data_dir, "track_records")
-    trials = tune_writes(lambda tuning: _import_tracks(tracks, tuning), SMALL_TARGET)
+    """Import the track records until no write fails or times out, halving the tuning each time; report each trial."""
+    job = open_job(spark, data_dir, "tracks_trial")
+    empty_target(spark, job)
+    export_tables(spark, job)
+    trials = tune_import(spark, job, job.table())
     columns = """trial_no int,
-        tuning struct<consistency string, batch_rows int, batch_bytes int, concurrent_writes int>,
-        written_rows bigint, batches bigint, peak_batch_rows bigint, peak_batch_bytes bigint,
-        peak_bytes_in_flight bigint, slow_batches bigint, exceeded array<string>"""
+        tuning struct<consistency string, batch_rows int, batch_bytes int, concurrent_writes int, per_task boolean>,
+        seconds double, keeps_up boolean, error string, written_rows bigint, batches bigint,
+        peak_batch_rows bigint, peak_batch_bytes bigint, slowest_batch_seconds double"""
     report = small_table(spark, [(number, *astuple(trial)) for number, trial in enumerate(trials, 1)], columns)
-    return report.selectExpr("trial_no", "tuning.*", "* EXCEPT (trial_no, tuning)", "size(exceeded) = 0 AS keeps_up")
+    return report.selectExpr("trial_no", "tuning.*", "* EXCEPT (trial_no, tuning)").drop("consistency", "per_task")

@@ -57,10 +57,12 @@ def job_session(spark: SparkSession, settings: Mapping[str, str] | None = None)
     return session
 
 
-def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, step: Callable[[Item], Result], items: Sequence[Item], at_once: int = _STEPS_AT_ONCE
+) -> list[Result]:
     """Run a step on each item, several at a time, so that one step's last tasks do not leave the cluster idle."""
     if len(items) < 2:
         return [step(item) for item in items]
-    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [future.result() for future in running]

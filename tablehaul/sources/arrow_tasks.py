@@ -1,4 +1,4 @@
-"""The little Python that runs inside tasks: cutting write batches, thinning out repeats, listing folders.
+"""The little Python that runs inside tasks: cutting batches, following quotes, listing and copying files.
 
 It imports nothing else of the library and travels with the tasks, so executors need no copy of it.
 """
@@ -28,7 +28,7 @@ A retried task opens the same name again and sends the same batches.
 _ARROW_SCHEMES = {"s3a": "s3", "abfss": "abfs"}
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a Hadoop URI."""
     scheme, rest = uri.split(":", 1)
     if scheme == "file":
@@ -44,7 +44,7 @@ class ParquetRowGroups:
 
     @contextmanager
     def __call__(self, name: str, schema: pa.Schema) -> Iterator[Callable[[pa.Table], None]]:
-        files, folder = _file_system(self.folder)
+        files, folder = file_system(self.folder)
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         with pq.ParquetWriter(draft, schema, filesystem=files, store_schema=False) as writer:
             yield lambda batch: writer.write_table(batch, row_group_size=len(batch))
@@ -63,25 +63,25 @@ def batch_ends(sizes: np.ndarray, max_rows: int, max_bytes: int) -> list[int]:
 
 @dataclass(frozen=True)
 class BatchWriter:
-    """Sends one writer's rows of one wave in batches, holding only a batch and an input chunk in memory.
+    """Sends one writer's rows of one split in batches, holding only a batch and an input chunk in memory.
 
-    Rows come as ``row_key``, ``row_bytes``, ``writer_no``, ``batch_no``, ``seconds`` and ``row``. The ``row``
-    goes to ``sink``, and the rest, filled in, to ``receipts``. Unless the wave is the last, the final batch
-    may have room left, so it is returned unsent, with its number, to open the writer's next wave.
+    Rows come as ``receipt``, ``row``, ``row_bytes``, ``writer_no``, ``batch_no`` and ``seconds``. The ``row``
+    goes to ``sink``, and the rest, filled in, to ``receipts``. Unless this is the writer's last turn, the final
+    batch may have room left, so it is returned unsent, with its number, to open the next turn.
     """
 
     sink: BatchSink
     receipts: BatchSink
     max_rows: int
     max_bytes: int
-    wave: int
-    is_last_wave: bool
+    turn: str
+    is_last_turn: bool
 
     def __call__(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = self._batches(chunks)
         if (first := next(batches, None)) is None:
             return
-        name = f"writer-{first['writer_no'][0].as_py():05d}-wave-{self.wave:05d}"
+        name = f"writer-{first['writer_no'][0].as_py():05d}-{self.turn}"
         first_no = first["batch_no"][0].as_py() or 1
         with (
             self.receipts(name, first.drop_columns("row").schema) as confirm,
@@ -89,7 +89,7 @@ class BatchWriter:
         ):
             for batch_no, (batch, following) in enumerate(pairwise(chain([first], batches, [None])), first_no):
                 numbered = _with_value(batch, "batch_no", batch_no)
-                if following is None and not self.is_last_wave:
+                if following is None and not self.is_last_turn:
                     yield from numbered.to_batches()
                 else:
                     began = time.perf_counter()
@@ -124,11 +124,59 @@ def is_first_in_chunk(identities: pa.Array) -> pa.Array:
     return pa.array(is_first)
 
 
+# A line's place in its block and, supposing that the block began outside or inside quotes: whether the line ends
+# inside quotes, and the place where its record began, null if that was before the block.
+QUOTE_STATES = "place long, open_if_out boolean, start_if_out long, open_if_in boolean, start_if_in long"
+
+
+def follow_quotes(chunks: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Give the ``QUOTE_STATES`` of CSV lines, from their block and whether they open, continue or close quotes."""
+    block = None
+    for chunk in chunks:
+        blocks, *flags = map(np.asarray, chunk)
+        parts, bounds = [], [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1), len(blocks)]
+        for start, end in pairwise(bounds):
+            if blocks[start] != block:
+                block, lines_before, carried = blocks[start], 0, [(False, -1), (True, -1)]
+            places, lines = lines_before + np.arange(end - start), [flag[start:end] for flag in flags]
+            states = [_quote_state(places, *lines, *before) for before in carried]
+            parts.append((places, *chain.from_iterable(states)))
+            lines_before, carried = places[-1] + 1, [(is_open[-1], starts[-1]) for is_open, starts in states]
+        columns = [pa.array(column, mask=column < 0) for column in map(np.concatenate, zip(*parts, strict=True))]
+        yield pa.StructArray.from_arrays(columns, [field.split()[0] for field in QUOTE_STATES.split(",")])
+
+
+def _quote_state(
+    places: np.ndarray, opens: np.ndarray, continues: np.ndarray, closes: np.ndarray, was_open: bool, start: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A line that ends alike from both states settles the state; any other flips it if it opens quotes.
+
+    A line that can neither continue nor close a quoted field starts a record in any case.
+    """
+    settles, openings = opens == (continues | opens & ~closes), np.cumsum(opens)
+    is_open = (openings - np.maximum.accumulate(np.where(settles, openings - opens, -int(was_open)))) % 2 == 1
+    starts = ~np.append(was_open, is_open[:-1]) | ~(continues | closes)
+    return is_open, np.maximum.accumulate(np.where(starts, places, start))
+
+
+def copy_files(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each row's ``source`` file of so many ``bytes`` to ``copy``, and pass the rows on."""
+    for chunk in chunks:
+        for file in chunk.to_pylist():
+            (sources, source), (copies, copy) = file_system(file["source"]), file_system(file["copy"])
+            draft = f"{copy.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+            fs.copy_files(source, draft, source_filesystem=sources, destination_filesystem=copies)
+            if copies.get_file_info(draft).size != file["bytes"]:
+                raise OSError(f"{file['source']} changed while it was being copied")
+            copies.move(draft, copy)
+        yield chunk
+
+
 def list_folders(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows of ``site``, ``root`` and ``object_path``, give a row for everything directly in that folder."""
     for chunk in chunks:
         for place in chunk.to_pylist():
-            files, root = _file_system(place["root"])
+            files, root = file_system(place["root"])
             folder = fs.FileSelector(f"{root}/{place['object_path']}", allow_not_found=True)
             entries = [
                 {

@@ -1,7 +1,7 @@
 """Writing in exactly bounded batches, with a receipt for every row.
 
-A data source gets the batch limits as options and applies them its own way. Here the library cuts the
-batches itself, for a target that has no such options or when the load must be accounted for.
+A connector gets the batch limits as options and applies them its own way. For every throttled Parquet target the
+library cuts the batches itself.
 """
 
 from collections.abc import Sequence
@@ -11,61 +11,58 @@ from itertools import chain, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.errors import SchemaError
-from tablehaul.frames import union_all
-from tablehaul.functions.rows import quoted
+from tablehaul.functions.rows import quoted, raw_bytes
 from tablehaul.sources.arrow_tasks import BatchSink, BatchWriter, ParquetRowGroups
-from tablehaul.sources.keyed_table import KeyedTable
-from tablehaul.sources.pacing import Rescan, WriteTuning, in_waves
+from tablehaul.sources.pacing import Rescan, Writer, WriteTuning, write_paced
+from tablehaul.storage.folders import unique_name
 from tablehaul.storage.scratch import materialize, scratch_folder
 
+# What a row weighs in a batch besides its values.
+ROW_OVERHEAD = 64
+
 
 def write_in_batches(
     rows: DataFrame,
-    key: Sequence[str],
-    row_bytes: Column,
     tuning: WriteTuning,
     sink: BatchSink,
+    key: Sequence[str] = (),
+    row_bytes: Column | None = None,
     rescan: Rescan | None = None,
 ) -> DataFrame:
-    """Hand rows, each key once, to ``sink`` from at most ``concurrent_writes`` writers at a time.
+    """Hand the rows to ``sink`` from as many writers at a time as the tuning allows.
 
-    Every batch keeps both limits, unless it is one oversize row, and no two consecutive batches of a
-    writer would fit into one. Writers are chosen by a hash of the whole key, so a wide store partition
-    does not land on one of them. Returns, per row, its key, ``row_bytes``, ``writer_no`` (from 0),
-    ``batch_no`` (from 1 for each writer) and the ``seconds`` that the sink took over its batch.
+    Every batch keeps both limits, unless it is one oversize row, and no two consecutive batches of a writer would
+    fit into one. A row weighs ``row_bytes``, by default its uncompressed values plus ``ROW_OVERHEAD``. Returns, per
+    row, its ``key``, ``row_bytes``, ``writer_no`` (from 0), ``batch_no`` (from 1 for each writer) and the
+    ``seconds`` that the sink took over its batch.
     """
-    writers, receipts = tuning.concurrent_writes, scratch_folder(rows.sparkSession, "receipts")
+    receipts, load = scratch_folder(rows.sparkSession, "receipts"), unique_name("load")
     receipts.create()
-    writer = partial(BatchWriter, sink, ParquetRowGroups(receipts.uri), tuning.batch_rows, tuning.batch_bytes)
-    schema, held_back = _parcels(rows, key, row_bytes, writers).schema.toNullable(), []
-    waves = chain(in_waves(rows, writers, rescan), [None])
-    for number, (wave, next_wave) in enumerate(pairwise(waves), 1):
-        queues = union_all([_parcels(wave, key, row_bytes, writers), *held_back]).repartitionById(writers, "writer_no")
-        in_order = queues.sortWithinPartitions(F.asc_nulls_last("batch_no"), "row_key")
-        held_back = [materialize(in_order.mapInArrow(writer(number, is_last_wave=next_wave is None), schema))]
-    stored = rows.sparkSession.read.schema(schema).parquet(receipts.uri)
-    return stored.select("row_key.*", "row_bytes", "writer_no", "batch_no", "seconds")
+    task = partial(BatchWriter, sink, ParquetRowGroups(receipts.uri), tuning.batch_rows, tuning.batch_bytes)
+    size = (raw_bytes(rows.schema) + ROW_OVERHEAD if row_bytes is None else row_bytes).cast("long").alias("row_bytes")
+    contents = [F.struct(*quoted(key), size).alias("receipt"), F.struct("*").alias("row")]
 
+    def parcels(split: DataFrame, number: int) -> DataFrame:
+        """Wrap each row in what a ``BatchWriter`` needs to know of it."""
+        writer_no = "spark_partition_id()" if tuning.per_task else number
+        blanks = "bigint(NULL) AS batch_no", "double(NULL) AS seconds"
+        return split.select(contents).selectExpr("*", "receipt.row_bytes", f"{writer_no} AS writer_no", *blanks)
 
-def load_in_batches(
-    table: KeyedTable, rows: DataFrame, row_bytes: Column, tuning: WriteTuning, rescan: Rescan | None = None
-) -> DataFrame:
-    """Upsert rows with just the table's columns, each batch as one Parquet row group, and return the receipts."""
-    if rows.schema.simpleString() != table.schema.simpleString():
-        raise SchemaError(f"{table.folder} takes {table.schema.simpleString()}, not {rows.schema.simpleString()}")
-    with table.new_load() as folder:
-        folder.create()
-        return write_in_batches(rows, table.key, row_bytes, tuning, ParquetRowGroups(folder.uri), rescan)
+    schema = parcels(rows, 0).schema.toNullable()
 
+    def write(writer: Writer) -> None:
+        held_back = None
+        for turn, (split, following) in enumerate(pairwise(chain(writer.splits, [None])), 1):
+            queue = parcels(split, writer.number)
+            if held_back is not None:
+                queue = held_back.union(queue).coalesce(1).sortWithinPartitions(F.asc_nulls_last("batch_no"))
+            unsent = queue.mapInArrow(task(f"{turn:05d}-{load}", is_last_turn=following is None), schema)
+            if following is None:
+                unsent.write.mode("append").format("noop").save()
+            else:
+                held_back = materialize(unsent)
 
-def _parcels(rows: DataFrame, key: Sequence[str], row_bytes: Column, writers: int) -> DataFrame:
-    """Wrap each row in what a ``BatchWriter`` needs to know of it."""
-    return rows.select(
-        F.struct(*quoted(key)).alias("row_key"),
-        row_bytes.cast("long").alias("row_bytes"),
-        F.pmod(F.xxhash64(*quoted(key)), F.lit(writers)).cast("int").alias("writer_no"),
-        F.expr("bigint(NULL) AS batch_no"),
-        F.expr("double(NULL) AS seconds"),
-        F.struct("*").alias("row"),
+    write_paced(rows, tuning, write, rescan)
+    return rows.sparkSession.read.schema(schema).parquet(receipts.uri).select(
+        "receipt.*", "writer_no", "batch_no", "seconds"
     )

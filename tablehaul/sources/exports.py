@@ -1,21 +1,21 @@
-"""One staged export of one table.
+"""One staged export of one table: a plain folder that any reader can open.
 
 ::
 
-    <export>/_journal/00000002.json            format, column types and the folders that count
-    <export>/part-….parquet                    an export that is written once, or
-    <export>/write-…/part-….parquet            one that can be replaced, or
-    <export>/write-…/export_slice=2023-08/…    one whose slices can be replaced singly
+    <export>/part-….parquet                  a whole export, or
+    <export>/export_slice=2023-08/part-…     one whose slices can be replaced singly
+    <export>/_journal/00000002.json          one record for each write: format, column types and sizes
 
-Replacing writes new files first and then one record that names them. Until that record exists the
-previous export stays whole, and files that no record names are never read. Records hold relative
-paths and sizes, so the folder can be copied to another cluster as it is, and a faulty copy is noticed.
+Records hold relative paths, so the folder can be copied to another cluster as it is, and a faulty copy is noticed.
+
+Replacing writes the new files and then removes the old ones, so a failed write leaves the earlier export whole.
+The library only ever removes files that it wrote itself in the same run. If files of an earlier run or of another
+tool are in the way, nothing is written and the error names them, so no reader ever gets old rows unawares.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablehaul.errors import SchemaError, StorageError
-from tablehaul.frames import empty_table, union_all
+from tablehaul.frames import empty_table
 from tablehaul.sources.formats import SOURCE_FILE, FileFormat
-from tablehaul.storage.folders import Folder, Journal, is_hidden, unique_name
+from tablehaul.storage.folders import Folder, Journal, is_hidden
+from tablehaul.storage.own_files import OWN_FILES
 
 SLICE = "export_slice"
 
@@ -42,11 +43,6 @@ class Part:
     version: int
     attempt: int = 1
 
-    @property
-    def write(self) -> str:
-        """The subfolder of the export that holds the part."""
-        return self.path.partition("/")[0]
-
 
 @dataclass(frozen=True)
 class ExportState:
@@ -68,10 +64,19 @@ class ExportState:
     empty_slices: Sequence[str] = ()
 
     @classmethod
-    def from_record(cls, record: dict) -> ExportState:
-        whole = record["whole"] and Part(**record["whole"])
-        slices = {name: Part(**part) for name, part in record["slices"].items()}
-        return cls(**record | {"whole": whole, "slices": slices})
+    def after(cls, before: ExportState | None, record: dict) -> ExportState:
+        """The state that a record leads to. One that ``adds`` leaves the slices that it does not name as they were."""
+        written = record["written"]
+        slices = {name: Part(**part) for name, part in written["slices"].items()}
+        state = cls(**written | {"whole": written["whole"] and Part(**written["whole"]), "slices": slices})
+        if not record["adds"]:
+            return state
+        return dataclasses.replace(
+            state,
+            complete=state.complete or before.complete,
+            slices={name: part for name, part in before.slices.items() if name not in state.empty_slices} | slices,
+            empty_slices=sorted({*before.empty_slices, *state.empty_slices}.difference(slices)),
+        )
 
     @property
     def schema(self) -> StructType:
@@ -89,85 +94,70 @@ class Export:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._journal = Journal(folder / "_journal")
+        self._journal = Journal(folder / "_journal", ExportState.after)
 
     def state(self) -> ExportState | None:
         """What the export holds now, or None if nothing was recorded in this folder."""
-        return self._latest()[1]
+        return self._journal.latest()[1]
 
     def version(self) -> int:
         """A number that grows whenever the export changes."""
-        return self._journal.last_number()
+        return self._journal.latest()[0]
 
     def create(
         self, rows: DataFrame, files: FileFormat, source_key: Sequence[str] = (), annotations: Sequence[str] = ()
     ) -> None:
-        """Write the rows straight into the folder, which must be new."""
+        """Write the rows into the folder, which must be new."""
         self.refuse_existing()
-        state = ExportState(files.name, rows.schema.jsonValue(), source_key, annotations)
-        self._record(1, state)
-        files.write(rows, self.folder)
-        self._record(2, dataclasses.replace(state, complete=True, whole=self._part("", 2)))
+        self.replace(rows, files, source_key, annotations)
 
     def replace(
         self, rows: DataFrame, files: FileFormat, source_key: Sequence[str] = (), annotations: Sequence[str] = ()
     ) -> None:
-        """Make the rows the whole export, in place of whatever it held."""
-        version, write = self.version(), unique_name("write")
-        files.write(rows, self.folder / write)
+        """Make the rows the whole export, in place of whatever this run wrote there before."""
         state = ExportState(files.name, rows.schema.jsonValue(), source_key, annotations)
-        self._record(version + 1, dataclasses.replace(state, complete=True, whole=self._part(write, version + 1)))
+        version = self._overwrite(rows, files, state, [self.folder])
+        self._record(version, dataclasses.replace(state, complete=True, whole=self._part("", version)))
 
     def write_slices(
         self,
         rows: DataFrame,
         files: FileFormat,
         slicing: str,
-        replacing: Collection[str] | None = None,
+        names: Collection[str] | None = None,
+        adds: bool = False,
         complete: bool = False,
         attempt: int = 1,
         source_key: Sequence[str] = (),
     ) -> None:
         """Write rows that name their slice in the column ``SLICE``, one folder per slice.
 
-        The slices in ``replacing`` are replaced, also by nothing, and all others stay. Without it,
-        every earlier slice is dropped. ``complete`` declares that no slice is outstanding afterwards.
+        The rows are those of the slices ``names``, or of all. If the write ``adds``, it replaces just these, also
+        by nothing; otherwise every earlier slice goes. ``complete`` declares that none is outstanding afterwards.
         """
-        version, before = self._latest()
-        state = ExportState(files.name, rows.drop(SLICE).schema.jsonValue(), slicing=slicing)
-        if before and replacing is not None:
+        state = ExportState(files.name, rows.drop(SLICE).schema.jsonValue(), source_key, slicing=slicing)
+        if adds := adds and (before := self.state()) is not None:
             self._refuse_mixing(before, state)
-            state = before
-
-        write = unique_name("write")
-        files.write(rows, self.folder / write, partition_by=[SLICE])
-        replaced, complete = set(replacing or ()), complete or state.complete
-        slices = {name: part for name, part in state.slices.items() if name not in replaced}
-        for name in (self.folder / write).folders():
-            if not is_hidden(name):
-                slices[name.removeprefix(f"{SLICE}=")] = self._part(f"{write}/{name}", version + 1, attempt)
-        empty = [] if complete else sorted(replaced.union(state.empty_slices).difference(slices))
-        state = dataclasses.replace(state, source_key=source_key, complete=complete, slices=slices, empty_slices=empty)
-        self._record(version + 1, state)
+        replaced = [self.folder / f"{SLICE}={name}" for name in names] if adds else [self.folder]
+        version = self._overwrite(rows, files, state, replaced)
+
+        paths = [folder.name for folder in replaced if folder.exists()] if adds else self.folder.folders()
+        parts = [self._part(path, version, attempt) for path in paths if not is_hidden(path)]
+        slices = {part.path.removeprefix(f"{SLICE}="): part for part in parts if part.size}
+        empty = sorted(set(names or ()).difference(slices))
+        self._record(version, dataclasses.replace(state, complete=complete, slices=slices, empty_slices=empty), adds)
 
     def read(
         self, slices: Collection[str] | None = None, with_slice: bool = False, with_file: bool = False
     ) -> DataFrame:
         """Read the finished export, or some finished slices of it, optionally with each row's slice and file."""
         state = self._finished_state(slices, needs_slices=with_slice)
-        spark, files, parts = self.folder.spark, FileFormat(state.file_format), state.parts(slices)
+        spark, folders = self.folder.spark, [self.folder / part.path for part in state.parts(slices)]
         schema = StructType([*state.schema, _SLICE_FIELD]) if with_slice else state.schema
-        if not parts:
+        if not folders:
             return empty_table(spark, StructType([*schema, _FILE_FIELD]) if with_file else schema)
-        if not with_slice:
-            return files.read(spark, [self.folder / part.path for part in parts], schema, with_file)
-
-        by_write = defaultdict(list)
-        for part in parts:
-            by_write[(self.folder / part.write).uri].append(self.folder / part.path)
-        return union_all(
-            [files.read(spark, folders, schema, with_file, basePath=write) for write, folders in by_write.items()]
-        )
+        options = {"basePath": self.folder.uri} if with_slice else {}
+        return FileFormat(state.file_format).read(spark, folders, schema, with_file, **options)
 
     def refuse_existing(self) -> None:
         """Fail if anything is at the export's path."""
@@ -180,25 +170,20 @@ class Export:
             if (size := (self.folder / part.path).data_size()) != part.size:
                 raise StorageError(f"{self.folder / part.path} holds {size} bytes of data, not the {part.size} written")
 
-    def superseded(self) -> list[str]:
-        """Paths in the folder that no longer count, for the owner of the storage to remove."""
-        state = self.state()
-        if state is None or (state.whole and not state.whole.path):
-            return []
-        live_writes = {part.write for part in state.parts()}
-        names = [name for name in self.folder.files() + self.folder.folders() if not is_hidden(name)]
-        paths = [name for name in names if name not in live_writes]
-        for write in sorted(live_writes):
-            held = {f"{write}/{name}" for name in (self.folder / write).folders()}
-            paths += sorted(held.difference(part.path for part in state.parts()))
-        return [(self.folder / path).uri for path in paths]
-
-    def _latest(self) -> tuple[int, ExportState | None]:
-        version, record = self._journal.latest()
-        return version, ExportState.from_record(record) if record else None
-
-    def _record(self, version: int, state: ExportState) -> None:
-        self._journal.record(version, asdict(state))
+    def _overwrite(self, rows: DataFrame, files: FileFormat, state: ExportState, replaced: Sequence[Folder]) -> int:
+        """Write the rows in place of the data in some folders, and return the version to record them under."""
+        old_files = [file for folder in replaced for file in OWN_FILES.only_own(folder)]
+        if not (version := self.version()):
+            # From now on, Spark's success marker alone does not make the folder a finished export.
+            self._record(version := 1, state)
+        files.write(rows, self.folder, partition_by=[SLICE] if state.slicing else ())
+        OWN_FILES.remove(old_files)
+        for folder in replaced:
+            OWN_FILES.claim(folder)
+        return version + 1
+
+    def _record(self, version: int, written: ExportState, adds: bool = False) -> None:
+        self._journal.record(version, {"adds": adds, "written": asdict(written)})
 
     def _part(self, path: str, version: int, attempt: int = 1) -> Part:
         return Part(path, (self.folder / path).data_size(), version, attempt)

@@ -5,10 +5,11 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablehaul.errors import StorageError
 from tablehaul.frames import small_table, union_all
 from tablehaul.sources.arrow_tasks import list_folders
 from tablehaul.storage.folders import Folder
-from tablehaul.storage.scratch import materialize, scratch_folder
+from tablehaul.storage.scratch import is_one_process, materialize, scratch_folder
 
 _ENTRY_SCHEMA = (
     "site string, root string, object_path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
@@ -29,3 +30,14 @@ def list_files(spark: SparkSession, sites: Mapping[str, str]) -> DataFrame:
         folders = levels[-1].where("is_folder")
         if folders.isEmpty():
             return union_all(levels).where("NOT is_folder").select("object_path", "site", "size_bytes", "modified_at")
+
+
+def refuse_unshared(folder: Folder) -> None:
+    """On a cluster, fail if a task finds nothing in a ``file:`` folder that is known to hold something."""
+    spark = folder.spark
+    if is_one_process(spark) or not folder.uri.startswith("file:"):
+        return
+    tasks = spark.sparkContext.defaultParallelism
+    probes = small_table(spark, [(str(task), folder.uri, "", True, None, None) for task in range(tasks)], _ENTRY_SCHEMA)
+    if probes.repartition(tasks).mapInArrow(list_folders, _ENTRY_SCHEMA).select("site").distinct().count() < tasks:
+        raise StorageError(f"not every executor sees {folder}; mount the volume everywhere, or name a shared workRoot")

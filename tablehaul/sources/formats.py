@@ -1,5 +1,6 @@
 """The two staging formats. Both give back exactly the rows that were written."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ class FileFormat:
             maxRecordsPerFile=self.max_rows_per_file or _ROWS_PER_FILE[self.name],
             compression=self.compression or _COMPRESSION[self.name],
         )
+        # A work folder of its own keeps this write from committing what the tasks of a dead one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         writer.save(folder.uri, format=self.name, mode="append", partitionBy=list(partition_by) or None)
 
     def read(

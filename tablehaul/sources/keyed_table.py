@@ -1,58 +1,74 @@
 """A Parquet table with a primary key, for targets that are files.
 
-Rewriting a large table for every slice, run or micro-batch would make each import cost as much as
-the whole table. So an import only adds a folder with its own rows, a *load*, and reading lets the
-latest load win for each key. ``compact`` folds the loads into plain Parquet files at cut-over.
+The rows lie in buckets by a hash of their key. A write, a *load*, merges its rows with just the buckets that they
+fall into, writes those anew, and then records where they are. So reading is a plain scan, other buckets keep their
+files, and a load that dies never counts. ``compact`` gives plain Parquet files at cut-over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablehaul.errors import SchemaError, StorageError, TransferError
-from tablehaul.frames import empty_table, with_schema
-from tablehaul.functions.rows import quoted
-from tablehaul.operators.merge import ACTION, DELETE, fill_from_target, last_versions
-from tablehaul.sources.pacing import Rescan, WriteTuning, paced
-from tablehaul.sources.tables import PlainTable
+from tablehaul.frames import empty_table
+from tablehaul.functions.rows import comparable, has_null, other_columns, quote, quoted
+from tablehaul.operators.merge import ACTION, DELETE, conform, winners
+from tablehaul.sources.arrow_tasks import ParquetRowGroups
+from tablehaul.sources.batches import write_in_batches
+from tablehaul.sources.pacing import Rescan, WriteTuning
 from tablehaul.storage.folders import Folder, Journal, unique_name
 
-LOAD_NO = "_load_no"
-DELETED = "_deleted"
+# With each row are stored the load that wrote it and the one that first wrote its key; 0 for starting rows.
+LOAD_NO, FIRST_LOAD_NO = "_load_no", "_first_load_no"
 
-_LOAD_FOLDER = "table_load"
+_BUCKET = "key_bucket"
+
+# What a load can do to a key.
+LOAD_EFFECTS = {
+    "written_rows": "_writes",
+    "inserted_rows": "_writes AND _old IS NULL",
+    "replaced_rows": "_writes AND _old IS NOT NULL",
+    "changed_rows": "_writes AND _old IS NOT NULL AND NOT _same",
+    "unchanged_rows": "_writes AND _old IS NOT NULL AND _same",
+    "deleted_rows": "_deletes AND _old IS NOT NULL",
+}
 
 
 @dataclass(frozen=True)
 class TableState:
     """What a keyed table consists of.
 
-    ``base`` is the path of the starting rows. Each of the ``loads`` has a ``number``, a ``folder`` and a
-    ``label``. ``version`` is a column whose greatest value wins over the order of the loads.
+    Its rows are in ``base``, the path of the starting rows, until a load has dealt them into ``buckets``, which
+    names the folder that holds each. ``version`` is a column whose greatest value wins over the order of loads.
+    ``loads`` has, for each one, its ``load_no``, ``label``, ``LOAD_EFFECTS`` and the ``target_rows`` it left.
     """
 
     columns: dict
     key: list[str]
+    bucket_count: int
     version: str | None = None
     base: str | None = None
-    base_has_versions: bool = False
-    loads: list[dict] = field(default_factory=list)
+    buckets: dict[int, str] = field(default_factory=dict)
+    loads: tuple[dict, ...] = ()
+
+    @classmethod
+    def after(cls, before: TableState | None, record: dict) -> TableState:
+        """The state that a record leads to: one defines the table anew, or tells of one load."""
+        if "table" in record:
+            return cls(**record["table"])
+        kept = {bucket: before.buckets[bucket] for bucket in before.buckets.keys() - record["merged"]}
+        buckets = kept | dict.fromkeys(record["written"], record["folder"])
+        return replace(before, base=None, buckets=buckets, loads=(*before.loads, record["load"]))
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
-    @property
-    def order(self) -> list[str]:
-        """The columns by which the last of a key's stored rows is the current one."""
-        return [self.version, LOAD_NO] if self.version else [LOAD_NO]
-
 
 class KeyedTable:
     """A keyed table in a folder. A DataFrame read from it stays valid, and the same, after later loads."""
@@ -62,31 +78,36 @@ class KeyedTable:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._spark = folder.spark
-        self._journal = Journal(folder / "_journal")
+        self._journal = Journal(folder / "_journal", TableState.after)
 
     def create(
-        self, schema: StructType, key: Sequence[str], starting_rows: str | None = None, version: str | None = None
+        self,
+        schema: StructType,
+        key: Sequence[str],
+        starting_rows: str | None = None,
+        version: str | None = None,
+        buckets: int | None = None,
     ) -> KeyedTable:
         """Make the table, empty or starting as existing Parquet files that hold each key once.
 
-        Those files are neither copied nor changed. Columns that they lack start as null. With a
-        ``version`` column, a written row only replaces one whose version is null or not greater.
+        Those files are never changed. Columns that they lack start as null. With a ``version`` column, a written
+        row only replaces one whose version is null or not greater. By default there are as many ``buckets`` as
+        shuffle partitions, so that each task of a merge writes one file.
         """
         if not key or set(key) - set(schema.names):
             raise SchemaError(f"the key {list(key)} must be one or more of the columns {schema.names}")
         if version and (version in key or version not in schema.names):
             raise SchemaError(f"the version {version} must be a column outside the key")
-        state = TableState(schema.toNullable().jsonValue(), list(key), version)
-        if starting_rows is not None:
-            if not (base := Folder(self._spark, starting_rows)).exists():
-                raise StorageError(f"there are no starting rows at {base}")
-            has_versions = bool(version) and version in self._spark.read.parquet(base.uri).columns
-            state = replace(state, base=base.uri, base_has_versions=has_versions)
-        self._journal.record(1, asdict(state))
+        base = starting_rows and Folder(self._spark, starting_rows)
+        if base and not base.exists():
+            raise StorageError(f"there are no starting rows at {base}")
+        count = buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        state = TableState(schema.toNullable().jsonValue(), list(key), count, version, base and base.uri)
+        self._journal.record(1, {"table": asdict(state)})
         return self
 
     def exists(self) -> bool:
-        return self._journal.last_number() > 0
+        return self._journal.latest()[0] > 0
 
     def state(self) -> TableState:
         return self._latest()[1]
@@ -105,93 +126,136 @@ class KeyedTable:
 
     def load_labels(self) -> dict[int, str]:
         """The label of each load since the last compaction, by load number, oldest first."""
-        return {load["number"]: load["label"] for load in self.state().loads}
-
-    def read(self) -> DataFrame:
-        """The current rows. Starting rows without versions only need testing against the loaded keys."""
-        state = self.state()
-        if not state.loads:
-            return self._base(state)
-        rivals = self._versions(state) if state.base_has_versions else self._loads(state)
-        is_contested = state.base_has_versions or len(state.loads) > 1
-        latest = last_versions(rivals, state.key, state.order) if is_contested else rivals
-        rows = latest.where(f"NOT {DELETED}").select(quoted(state.schema.names))
-        if state.base is None or state.base_has_versions:
-            return rows
-        return rows.unionByName(self._base(state).join(rivals.select(quoted(state.key)), state.key, "left_anti"))
-
-    def versions(self) -> DataFrame:
-        """Every stored version of every row, with ``LOAD_NO`` (0 for starting rows) and ``DELETED``."""
-        return self._versions(self.state())
+        return {load["load_no"]: load["label"] for load in self.state().loads}
+
+    def read(self, with_loads: bool = False) -> DataFrame:
+        """The current rows, optionally with ``LOAD_NO`` and ``FIRST_LOAD_NO``."""
+        rows = self._stored(self.state())
+        return rows if with_loads else rows.drop(LOAD_NO, FIRST_LOAD_NO)
 
     def write(
-        self, rows: DataFrame, tuning: WriteTuning | None = None, label: str = "", rescan: Rescan | None = None
-    ) -> None:
-        """Add or replace rows, each key once. Columns that ``rows`` lacks keep their stored values."""
-        state = self.state()
-        if set(state.schema.names) - set(rows.columns):
-            rows, rescan = fill_from_target(rows, self.read(), state.key), None
-        self._load(paced(rows, tuning, rescan), state.schema, tuning, label)
+        self,
+        rows: DataFrame,
+        tuning: WriteTuning | None = None,
+        label: str = "",
+        rescan: Rescan | None = None,
+        row_bytes: Column | None = None,
+    ) -> DataFrame | None:
+        """Add or replace rows. Columns that ``rows`` lacks keep their stored values.
+
+        Of several rows with one key, the same one wins on every run; a null in a key fails the load. With a
+        ``tuning``, the rows arrive in bounded batches before they are merged, and their receipts are returned.
+        """
+        number, state = self._latest()
+        receipts = None
+        if tuning:
+            received = self.folder / unique_name(f"received-{number}")
+            received.create()
+            receipts = write_in_batches(rows, tuning, ParquetRowGroups(received.uri), state.key, row_bytes, rescan)
+            rows = rows.sparkSession.read.schema(rows.schema).parquet(received.uri)
+        self._journal.record(number + 1, self._merge(rows, state, number, label))
+        return receipts
 
     def apply(self, changes: DataFrame, tuning: WriteTuning | None = None, label: str = "") -> None:
         """Apply whole rows with an ``ACTION`` in one step: deletions remove their key, the rest is written."""
-        state = self.state()
-        if state.version:
-            raise TransferError(f"{self.folder} only moves forward by {state.version}; it takes no change sets")
-        rows = changes.withColumn(DELETED, F.col(ACTION) == DELETE)
-        self._load(paced(rows, tuning), state.schema.add(DELETED, "boolean"), tuning, label)
-
-    @contextmanager
-    def new_load(self, label: str = "") -> Iterator[Folder]:
-        """Yield a folder for Parquet files of whole rows, each key once. They count when the block ends."""
-        number, state = self._latest()
-        folder = self.folder / unique_name(f"{_LOAD_FOLDER}={number}")
-        yield folder
-        load = {"number": number, "folder": folder.name, "label": label}
-        self._journal.record(number + 1, asdict(replace(state, loads=[*state.loads, load])))
+        if version := self.version:
+            raise TransferError(f"{self.folder} only moves forward by {version}; it takes no change sets")
+        self.write(changes, tuning, label)
 
     def compact(self) -> Folder:
         """Write the current rows as one plain Parquet folder, which the table then starts from."""
         number, state = self._latest()
         folder = self.folder / unique_name("base")
         self.read().write.parquet(folder.uri)
-        compacted = replace(state, base=folder.uri, base_has_versions=bool(state.version), loads=[])
-        self._journal.record(number + 1, asdict(compacted))
+        self._journal.record(number + 1, {"table": asdict(replace(state, base=folder.uri, buckets={}, loads=()))})
         return folder
 
     def superseded(self) -> list[str]:
         """Paths in the folder that no longer count, for the owner of the storage to remove."""
-        state = self.state()
-        live = {state.base, self._journal.folder.uri, *((self.folder / load["folder"]).uri for load in state.loads)}
-        return [uri for name in self.folder.folders() if (uri := (self.folder / name).uri) not in live]
+        state, paths = self.state(), []
+        live = {state.base, self._journal.folder.uri, *self._bucket_paths(state)}
+        for folder in (self.folder / name for name in self.folder.folders()):
+            parts = folder.folders() if folder.name in state.buckets.values() else [""]
+            paths += [(folder / part).uri for part in parts]
+        return [path for path in paths if path not in live]
 
     def _latest(self) -> tuple[int, TableState]:
-        number, content = self._journal.latest()
-        if content is None:
+        number, state = self._journal.latest()
+        if state is None:
             raise StorageError(f"there is no table at {self.folder}")
-        return number, TableState(**content)
-
-    def _base(self, state: TableState) -> DataFrame:
-        if state.base is None:
-            return empty_table(self._spark, state.schema)
-        return self._spark.read.schema(state.schema).parquet(state.base)
-
-    def _loads(self, state: TableState) -> DataFrame:
-        schema = state.schema.add(DELETED, "boolean").add(_LOAD_FOLDER, "string")
-        reader = self._spark.read.schema(schema).option("basePath", self.folder.uri)
-        rows = reader.parquet(*[(self.folder / load["folder"]).uri for load in state.loads])
-        return rows.selectExpr(
-            *quoted(state.schema.names),
-            f"int(substring_index({_LOAD_FOLDER}, '-', 1)) AS {LOAD_NO}",
-            f"{DELETED} IS TRUE AS {DELETED}",
+        return number, state
+
+    def _bucket_paths(self, state: TableState, buckets: Collection[int] | None = None) -> list[str]:
+        chosen = state.buckets.keys() if buckets is None else state.buckets.keys() & buckets
+        return [f"{self.folder}/{state.buckets[bucket]}/{_BUCKET}={bucket}" for bucket in sorted(chosen)]
+
+    def _stored(self, state: TableState, buckets: Collection[int] | None = None) -> DataFrame:
+        schema = state.schema.add(LOAD_NO, "integer").add(FIRST_LOAD_NO, "integer")
+        if state.base:
+            base = self._spark.read.schema(state.schema).parquet(state.base)
+            return base.selectExpr(*quoted(state.schema.names), f"0 AS {LOAD_NO}", f"0 AS {FIRST_LOAD_NO}")
+        paths = self._bucket_paths(state, buckets)
+        return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
+
+    def _merge(self, rows: DataFrame, state: TableState, number: int, label: str) -> dict:
+        """Write the buckets that the rows fall into anew, and return the record that makes them count."""
+        rows = conform(rows, state.schema.add(ACTION, "string"), state.key)
+        # The hash that a shuffle by the key uses too.
+        bucket = F.expr(f"pmod(hash({', '.join(quoted(state.key))}), {state.bucket_count}) AS {_BUCKET}")
+        merged = {found for (found,) in rows.select(bucket).distinct().collect()} if state.buckets else set()
+
+        counts = Observation()
+        tallies = LOAD_EFFECTS | {"old_rows": "_old IS NOT NULL"}
+        pairs = _paired(winners(rows, state.key), self._stored(state, merged), state).observe(
+            counts,
+            F.count_if(F.expr("_new IS NOT NULL") & has_null(state.key)).alias("null_keys"),
+            *(F.expr(f"count_if({test}) AS {name}") for name, test in tallies.items()),
         )
-
-    def _versions(self, state: TableState) -> DataFrame:
-        base = self._base(state).selectExpr("*", f"0 AS {LOAD_NO}", f"false AS {DELETED}")
-        return base.unionByName(self._loads(state)) if state.loads else base
-
-    def _load(self, waves: Iterable[DataFrame], schema: StructType, tuning: WriteTuning | None, label: str) -> None:
-        with self.new_load(label) as folder:
-            files = PlainTable(self._spark, "parquet", {"path": folder.uri})
-            for wave in waves:
-                files.append(with_schema(wave, schema), tuning)
+        folder = self.folder / unique_name(f"load-{number}")
+        _resolved(pairs, state, number).select("*", bucket).write.partitionBy(_BUCKET).parquet(folder.uri)
+
+        effects = dict.fromkeys([*tallies, "null_keys"], 0) | counts.get
+        written = {int(name.removeprefix(f"{_BUCKET}=")) for name in folder.folders() if name.startswith(_BUCKET)}
+        if null_keys := effects.pop("null_keys"):
+            raise TransferError(f"{null_keys} rows have a null in the key {state.key}; nothing was loaded")
+        if written & state.buckets.keys() - merged:
+            raise TransferError("the rows changed while they were being read; nothing was loaded")
+        old_rows = effects.pop("old_rows")
+        size = (state.loads[-1]["target_rows"] if state.loads else old_rows) + effects["inserted_rows"]
+        load = {"load_no": number, "label": label, **effects, "target_rows": size - effects["deleted_rows"]}
+        return {"folder": folder.name, "merged": sorted(merged), "written": sorted(written), "load": load}
+
+
+def _paired(rows: DataFrame, stored: DataFrame, state: TableState) -> DataFrame:
+    """Each key with its ``_new`` and ``_old`` values, and whether the load ``_writes`` or ``_deletes`` it."""
+    given = other_columns(rows, [*state.key, ACTION])
+    deletes = f"{ACTION} <=> '{DELETE}'" if ACTION in rows.columns else "false"
+    new = rows.select(*quoted(state.key), F.struct(*quoted(given), F.expr(f"{deletes} AS _deletes")).alias("_new"))
+    old = stored.select(*quoted(state.key), F.struct(*quoted(other_columns(stored, state.key))).alias("_old"))
+
+    writes = "_new._deletes IS FALSE"
+    if state.version in given:
+        version = quote(state.version)
+        writes += f" AND (_old.{version} IS NULL OR (_new.{version} >= _old.{version}) IS TRUE)"
+    values = StructType([state.schema[name] for name in given])
+    images = [comparable(F.struct(*(f"{side}.{name}" for name in quoted(given))), values) for side in ("_new", "_old")]
+    return new.join(old, state.key, "full").withColumns(
+        {"_writes": F.expr(writes), "_deletes": F.expr("_new._deletes IS TRUE"), "_same": images[0] == images[1]}
+    )
+
+
+def _resolved(pairs: DataFrame, state: TableState, number: int) -> DataFrame:
+    """The rows that the buckets hold after the load."""
+    given = pairs.schema["_new"].dataType.names
+
+    def value(name: str) -> str:
+        column = quote(name)
+        if name in state.key:
+            return column
+        return f"if(_writes, _new.{column}, _old.{column}) AS {column}" if name in given else f"_old.{column}"
+
+    return pairs.where("NOT _deletes").selectExpr(
+        *map(value, state.schema.names),
+        f"if(_writes, {number}, _old.{LOAD_NO}) AS {LOAD_NO}",
+        f"coalesce(_old.{FIRST_LOAD_NO}, {number}) AS {FIRST_LOAD_NO}",
+    )

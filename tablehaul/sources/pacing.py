@@ -1,59 +1,80 @@
 """Limits on the pressure that an import puts on its target."""
 
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tablehaul.input_size import input_files, tasks_to_read
+from tablehaul.session import side_by_side
 from tablehaul.storage.scratch import materialize
 
 Rescan = Callable[[Sequence[str]], DataFrame]
-"""For rows that come straight from files: reads the rows of just some of those files."""
+"""For rows that come straight from files: reads the rows of just some of those files, with all their columns."""
 
 
 @dataclass(frozen=True)
 class WriteTuning:
     """The write settings of one table.
 
-    ``concurrent_writes`` bounds the writes in flight over the whole job, not per task, so adding
-    executors never adds pressure.
+    ``concurrent_writes`` bounds the writes in flight over the whole job, so adding executors never adds
+    pressure. With ``per_task`` it bounds those of each task instead, and the whole cluster writes at once.
     """
 
     consistency: str = "QUORUM"
     batch_rows: int = 2000
     batch_bytes: int = 10485760
     concurrent_writes: int = 50
+    per_task: bool = False
 
 
-def parquet_rescan(rows: DataFrame) -> Rescan:
-    """The ``Rescan`` for rows that are read from Parquet files just as they lie there."""
-    return lambda files: rows.sparkSession.read.schema(rows.schema).parquet(*files)
+class Writer(NamedTuple):
+    """One of a load's writers: its number from 0, the writes each of its tasks may have in flight, and its rows."""
 
+    number: int
+    concurrent_writes: int
+    splits: Iterator[DataFrame]
 
-def in_waves(rows: DataFrame, writers: int, rescan: Rescan | None = None) -> Iterator[DataFrame]:
-    """Cut the rows into consecutive parts that ``writers`` tasks of ordinary size can write.
 
-    If a large table were squeezed into a few tasks, a lost executor would redo a large share of it, and
-    the joins and aggregates before the write would be squeezed too. So a wave is a share of the files
-    that the rows lie in. Rows without a ``rescan`` are first worked out and stored by the whole cluster.
+def write_paced(
+    rows: DataFrame, tuning: WriteTuning, write: Callable[[Writer], None], rescan: Rescan | None = None
+) -> None:
+    """Run as many independent writers as the tuning allows. Each takes the next split when it is ready for one.
+
+    A split is a few of the files that the rows lie in, and is written by one task, so a lost executor redoes
+    little and no writer waits for another. Rows without a ``rescan`` are first worked out and stored by the whole
+    cluster, whatever their size, so that the joins before the write are not squeezed into a few tasks.
     """
-    if tasks_to_read(rows) <= writers:
-        yield rows
+    if tuning.per_task:
+        write(Writer(0, tuning.concurrent_writes, iter([rows])))
         return
     if rescan is None:
         rows = materialize(rows)
-        rescan = parquet_rescan(rows)
+        rescan = _stored_files(rows)
     files = input_files(rows)
-    files_per_wave = writers * max(1, len(files) // tasks_to_read(rows))
-    for start in range(0, len(files), files_per_wave):
-        yield rescan(files[start : start + files_per_wave])
+    count = min(len(files), max(tasks_to_read(rows), tuning.concurrent_writes))
+    splits, writers = [files[start::count] for start in range(count)], min(count, tuning.concurrent_writes)
+    waiting = deque(splits[writers:])
 
+    def splits_of(number: int) -> Iterator[Sequence[str]]:
+        yield splits[number]
+        with suppress(IndexError):
+            while True:
+                yield waiting.popleft()
 
-def paced(rows: DataFrame, tuning: WriteTuning | None, rescan: Rescan | None = None) -> Iterator[DataFrame]:
-    """The parts to write one after the other, each in no more tasks than the tuning allows; without one, all rows."""
-    if tuning is None:
-        yield rows
-        return
-    for wave in in_waves(rows, tuning.concurrent_writes, rescan):
-        yield wave.coalesce(tuning.concurrent_writes)
+    def run(number: int) -> None:
+        parts = (rescan(split).coalesce(1) for split in splits_of(number))
+        try:
+            write(Writer(number, tuning.concurrent_writes // writers, parts))
+        except BaseException:
+            waiting.clear()
+            raise
+
+    side_by_side(rows.sparkSession, run, range(writers), at_once=writers)
+
+
+def _stored_files(stored: DataFrame) -> Rescan:
+    return lambda files: stored.sparkSession.read.schema(stored.schema).parquet(*files)

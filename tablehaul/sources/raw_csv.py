@@ -2,44 +2,51 @@
 
 A record has ``csv_id`` (its file), ``record_no`` (its place there, 0 for the header), ``run_ms`` and
 ``record_text``. A run folder holds CSV text files, or CSV files that were archived by record as Parquet.
+Times in text files may be in ``ANY_ZONE``; those in an archive are in UTC.
 
-Whether a line break ends a record depends on every quote before it, which is why Spark reads a
-multi-line CSV file in a single task. Here files are read in blocks like any text. Each block works out
-what it does to the state "inside quotes", and the states are chained over the few blocks of a file.
-That takes only a few flags of the lines that hold a quote; their text is not shuffled for it.
+Whether a line break ends a record depends on every quote before it, which is why Spark reads a multi-line CSV
+file in a single task. Here files are read in blocks like any text. A first scan notes what each block does to the
+state "inside quotes", and the states are chained over the few blocks of a file. After that, a record of one line
+is parsed where it is read, and only the lines of longer ones are shuffled. No text is stored.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablehaul.frames import union_all
-from tablehaul.functions.csv_text import FIELD, QUOTED_TEXT, matches
+from tablehaul.functions.csv_text import ANY_ZONE, FIELD, MAY_BE_HEADER, QUOTED_TEXT, matches
+from tablehaul.operators.skew import lookup
+from tablehaul.sources.arrow_tasks import QUOTE_STATES, follow_quotes
 from tablehaul.sources.runs import StagedRun, group_runs, run_time
 from tablehaul.storage.scratch import materialize
 
 ARCHIVE_SCHEMA = "csv_id bigint, record_no bigint, record_text string"
 
+# Two stray quotes far apart look like one huge field. A record may have no more lines than this.
+MAX_RECORD_LINES = 50_000
+
 # A line that begins a record and ends inside quotes; one that goes on inside them; one that ends the record.
 _OPENS = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
 _CONTINUES = rf'{QUOTED_TEXT}(?:",{_OPENS})?'
 _CLOSES = rf'{QUOTED_TEXT}"(?:,{FIELD})*+\r?'
 
+_FILE = ["csv_id", "csv_file"]
 _BLOCK = ["csv_file", "block"]
-_LINE = ["csv_file", "line_no"]
 
 
-def read_records(runs: Sequence[StagedRun]) -> DataFrame:
+def read_records(runs: Sequence[StagedRun], max_lines: int = MAX_RECORD_LINES) -> DataFrame:
     """The records of all CSV files of one or more runs."""
     spark, scans = runs[0].folder.spark, []
     for group in group_runs(runs, _is_archived):
-        paths = [run.folder.uri for run in group]
-        if _is_archived(group[0]):
-            records = spark.read.schema(ARCHIVE_SCHEMA).parquet(*paths)
-            scans.append(records.withColumn("run_ms", run_time(group, "_metadata.file_path")))
+        paths, is_archive = [run.folder.uri for run in group], _is_archived(group[0])
+        if is_archive:
+            records = spark.read.schema(ARCHIVE_SCHEMA).parquet(*paths).withColumn(MAY_BE_HEADER, F.lit(True))
         else:
-            scans.append(read_text_records(spark, paths).withColumn("run_ms", run_time(group, "csv_file")))
+            records = read_text_records(spark, paths, max_lines)
+        file_path = "_metadata.file_path" if is_archive else "csv_file"
+        scans.append(records.withColumns({"run_ms": run_time(group, file_path), ANY_ZONE: F.lit(not is_archive)}))
     return union_all(scans)
 
 
@@ -47,99 +54,84 @@ def _is_archived(run: StagedRun) -> bool:
     return run.folder.count("*.parquet") > 0
 
 
-def read_text_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_text_records(spark: SparkSession, paths: Sequence[str], max_lines: int = MAX_RECORD_LINES) -> DataFrame:
     """Split CSV text files into records, which also name their ``csv_file``.
 
-    ``record_no`` is the line on which a record starts, counted from 0. A quote that is never closed
-    does not swallow the lines after it: each of them stays a record of its own.
+    Within a folder, ``csv_id`` ascends with the file names. ``record_no`` is the line on which a record starts,
+    counted from 0. A quote that is not closed within ``max_lines`` does not swallow the lines after it: each of
+    them stays a record of its own.
     """
-    lines = _numbered_lines(spark, paths)
-    pieces = materialize(_multi_line_records(lines))
-    whole = lines.join(pieces, _LINE, "left_anti").selectExpr("csv_file", "line_no AS record_no", "text")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    joined = lines.join(pieces, _LINE).groupBy("csv_file", "record_no").agg(F.array_join(in_order, "\n").alias("text"))
-    return materialize(
-        whole.unionByName(joined).select(
-            F.xxhash64(F.substring_index("csv_file", "/", -2)).alias("csv_id"),
-            "csv_file",
-            "record_no",
-            F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text"),
-        )
+    lines = _lines(spark, paths)
+    folder = F.xxhash64(F.regexp_replace("csv_file", "[^/]*$", ""))
+    number = F.shiftright(folder, 1) + F.dense_rank().over(Window.partitionBy(folder).orderBy("csv_file"))
+    blocks = materialize(_blocks(lines).withColumn("csv_id", number))
+    placed = lookup(lines, blocks.drop("header", "spans_lines"), _BLOCK, ["place"], "inner").selectExpr(
+        *_FILE,
+        "text",
+        "closes",
+        "lines_before + place AS line_no",
+        "coalesce(lines_before + if(entered_inside, start_if_in, start_if_out), start_before) AS record_no",
+        "if(entered_inside, open_if_in, open_if_out) AS stays_open",
+    )
+    # The first scan kept the headers, so whoever wants only those reads no file again.
+    headers = blocks.where("header IS NOT NULL").selectExpr(*_FILE, "0L AS record_no", "header AS text")
+    parts = [(headers, True), (placed.where("record_no <> 0 AND record_no = line_no AND NOT stays_open"), False)]
+    spans_lines, in_header = blocks.selectExpr("bool_or(spans_lines)", "bool_or(block = 0 AND header IS NULL)").first()
+    if spans_lines:
+        parts.append((_joined(placed.where("record_no < line_no OR stays_open"), max_lines), in_header))
+    scans = [part.select(*_FILE, "record_no", "text", F.lit(flag).alias(MAY_BE_HEADER)) for part, flag in parts]
+    return union_all(scans).select(
+        *_FILE,
+        "record_no",
+        F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text"),
+        MAY_BE_HEADER,
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``csv_file``, ``block``, ``line_no`` and ``text`` of every line. Storing them fixes the order of reading."""
-    lines = materialize(
-        spark.read.text(list(paths), lineSep="\n").selectExpr(
-            "_metadata.file_path AS csv_file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS read_order",
-            "value AS text",
-        )
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line's file, block and ``text``, whether it ``closes`` a quoted field, and its ``QUOTE_STATES``."""
+    text = F.col("value")
+    has_quote = text.contains('"')
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("csv_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        text.alias("text"),
+        (has_quote & matches(text, _OPENS)).alias("opens"),
+        (~has_quote | matches(text, _CONTINUES)).alias("continues"),
+        (has_quote & matches(text, _CLOSES)).alias("closes"),
     )
-    blocks = lines.groupBy(_BLOCK).agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
-    lines_before = F.sum("lines").over(Window.partitionBy("csv_file").orderBy("block")) - F.col("lines")
-    shifts = materialize(blocks.select(*_BLOCK, (lines_before - F.col("first_read")).alias("shift")))
-    return lines.join(shifts, _BLOCK).selectExpr(*_BLOCK, "read_order + shift AS line_no", "text")
-
-
-def _multi_line_records(lines: DataFrame) -> DataFrame:
-    """``csv_file``, ``record_no`` and ``line_no`` of every line that is part of a record of several lines."""
-    text = F.col("text")
-    quoting = lines.where(text.contains('"')).select(
-        *_BLOCK,
-        "line_no",
-        matches(text, _OPENS).alias("opens"),
-        matches(text, _CONTINUES).alias("continues"),
-        matches(text, _CLOSES).alias("closes"),
+    # Its result depends on the lines before, so no filter may be moved below it.
+    follow = F.arrow_udf(follow_quotes, QUOTE_STATES).asNondeterministic()
+    states = follow(F.xxhash64(*_BLOCK), "opens", "continues", "closes")
+    return lines.withColumn("states", states).select(*_BLOCK, "text", "closes", "states.*")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: the ``lines_before`` it, whether it is ``entered_inside`` quotes, and where that record began."""
+    blocks = lines.groupBy(_BLOCK).agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("bool_or(open_if_out) AS spans_lines"),
+        F.expr("get(collect_list(if(block = 0 AND place = 0 AND NOT open_if_out, text, NULL)), 0) AS header"),
+        *(F.expr(f"max_by(open_if_{entry}, place) AS open_if_{entry}") for entry in ("out", "in")),
+        *(F.expr(f"max(start_if_{entry}) AS start_if_{entry}") for entry in ("out", "in")),
     )
-    # A line that can neither continue nor close a quoted field starts a record in any case.
-    quoting = quoting.withColumn("settles", F.expr("opens = (continues OR (opens AND NOT closes))"))
-    in_block = Window.partitionBy(_BLOCK).orderBy("line_no")
-    quoting = materialize(_follow_quotes(quoting, in_block))
-
-    last_start = F.coalesce(F.max(F.expr("if(starts, line_no, NULL)")).over(in_block), "start_before")
+    # A block that ends alike from both states settles the state; any other flips it if it ends open from outside.
+    earlier = Window.partitionBy("csv_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    last_settled = F.coalesce(F.max(F.expr("if(open_if_out = open_if_in, openings, NULL)")).over(earlier), F.lit(0))
+    last_start = F.max(F.expr("lines_before + if(entered_inside, start_if_in, start_if_out)")).over(earlier)
     return (
-        quoting.join(_block_entries(quoting), _BLOCK)
-        .withColumn("starts", F.expr(_starts_record("entered_inside")))
-        .withColumn("record_no", last_start)
-        .where("closes AND NOT starts")
-        .selectExpr("csv_file", "record_no", "explode(sequence(record_no, line_no)) AS line_no")
+        blocks.withColumn("lines_before", F.coalesce(F.sum("line_count").over(earlier), F.lit(0)))
+        .withColumn("openings", F.count_if("open_if_out").over(earlier))
+        .withColumn("entered_inside", (F.col("openings") - last_settled) % 2 == 1)
+        .select(*_BLOCK, "header", "spans_lines", "lines_before", "entered_inside", last_start.alias("start_before"))
     )
 
 
-def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add the state before each step (a line or a block), given that the first one begins outside quotes.
-
-    A step that ``settles`` ends inside quotes exactly if it ``opens``; any other flips the state if it
-    ``opens``. So ``inside`` is the parity of the openings since the last settling step, and ``settled``
-    says whether there was one, in which case the state at the very beginning no longer matters.
-    """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    counted = steps.withColumn("openings", F.count_if("opens").over(earlier))
-    mark = F.max(F.when(F.col("settles"), F.col("openings"))).over(earlier)
-    return counted.withColumn("mark", mark).selectExpr(
-        "*", "(openings - coalesce(mark, 0)) % 2 = 1 AS inside", "mark IS NOT NULL AS settled"
-    )
-
-
-def _starts_record(entered_inside: str) -> str:
-    """SQL text for whether a line starts a record, given whether its block was entered inside quotes."""
-    return f"(NOT (continues OR closes) OR inside = ({entered_inside} AND NOT settled))"
-
-
-def _block_entries(quoting: DataFrame) -> DataFrame:
-    """Per block: whether it is ``entered_inside`` quotes, and ``start_before``, the line on which that record began."""
-    blocks = quoting.groupBy(_BLOCK).agg(
-        F.expr("(count_if(opens) - coalesce(max(openings) FILTER (WHERE settles), 0)) % 2 = 1 AS opens"),
-        F.expr("bool_or(settles) AS settles"),
-        F.expr(f"max(line_no) FILTER (WHERE {_starts_record('true')}) AS last_start_from_inside"),
-        F.expr(f"max(line_no) FILTER (WHERE {_starts_record('false')}) AS last_start_from_outside"),
-    )
-    in_file = Window.partitionBy("csv_file").orderBy("block")
-    last_start = F.expr("if(inside, last_start_from_inside, last_start_from_outside)")
-    start_before = F.max(last_start).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    return _follow_quotes(blocks, in_file).select(
-        *_BLOCK, F.col("inside").alias("entered_inside"), start_before.alias("start_before")
+def _joined(pieces: DataFrame, max_lines: int) -> DataFrame:
+    """Join the lines of each record. They are gathered ``max_lines`` at a time, so no task gets a whole span."""
+    chunks = pieces.groupBy(*_FILE, "record_no", F.expr(f"(line_no - record_no) DIV {max_lines} AS chunk")).agg(
+        F.expr("sort_array(collect_list(struct(line_no AS record_no, text))) AS lines"),
+        F.expr("bool_or(closes AND record_no < line_no AND NOT stays_open) AS is_closed"),
     )
+    whole = r"array(struct(record_no, array_join(lines.text, '\n') AS text))"
+    return chunks.selectExpr(*_FILE, f"inline(if(chunk = 0 AND is_closed, {whole}, lines))")

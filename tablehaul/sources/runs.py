@@ -9,10 +9,12 @@ from __future__ import annotations
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Collection, Hashable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +25,7 @@ from tablehaul.input_size import input_files
 from tablehaul.session import side_by_side
 from tablehaul.sources.exports import Export, ExportState, Part
 from tablehaul.sources.formats import PARQUET, SOURCE_FILE, FileFormat
-from tablehaul.storage.folders import SUCCESS_MARKER, Folder, is_hidden, unique_name
+from tablehaul.storage.folders import SUCCESS_MARKER, Folder, is_hidden, local_form, unique_name
 
 logger = logging.getLogger(__name__)
 
@@ -75,9 +77,13 @@ class StagedRun:
     def layout(self) -> Layout:
         """The layout that was recorded, or else that of the folder's Parquet files."""
         if self.state is None:
-            return Layout(FileFormat(PARQUET), self.folder.spark.read.parquet(self.folder.uri).schema)
+            reader = self.folder.spark.read.option("basePath", self.folder.uri)
+            return Layout(FileFormat(PARQUET), reader.parquet(*self.portion or [self.folder.uri]).schema)
         return Layout(FileFormat(self.state.file_format), self.state.schema, tuple(self.state.annotations))
 
+    def holds(self, file: str) -> bool:
+        return file.startswith(f"{self.folder}/")
+
     def read(self) -> DataFrame:
         """Read the run with its own schema."""
         if self.portion or self.state is None:
@@ -105,7 +111,7 @@ class StagedRun:
     def is_dated_by_path(self) -> bool:
         """Tell whether every data file lies directly in a folder whose name ends in the run's time."""
         is_flat = [part.path for part in self.parts] == [""] if self.state else not self.folder.count("*=*")
-        return is_flat and self.folder.name.endswith(f"_{self.run_ms}")
+        return is_flat and not self.portion and self.folder.name.endswith(f"_{self.run_ms}")
 
 
 def shared_folder(root: Folder, keyspace: str, table: str) -> Folder:
@@ -118,15 +124,22 @@ def run_folder(root: Folder, export_id: str, run_ms: int) -> Folder:
     return root / f"{export_id}_{run_ms}"
 
 
-def finished_run(folder: Folder, run_ms: int = 0) -> StagedRun | None:
-    """The export in a folder, if it is finished."""
-    state = Export(folder).state()
-    is_finished = state.complete if state else (folder / SUCCESS_MARKER).exists()
+def finished_run(folder: Folder, run_ms: int = 0, admit_unmarked: bool = False) -> StagedRun | None:
+    """The export in a folder, if its record or marker says that it is finished, or if unmarked data is admitted."""
+    if state := Export(folder).state():
+        is_finished = state.complete
+    else:
+        is_finished = (folder / SUCCESS_MARKER).exists() or (admit_unmarked and folder.count("[^_.]*") > 0)
     return StagedRun(folder, run_ms, state) if is_finished else None
 
 
 def local_runs(root: Folder, export_id: str) -> list[StagedRun]:
-    """The finished runs of an id on a volume, oldest first. Unfinished folders are logged and left out.
+    """The finished runs of an id on a volume, oldest first."""
+    return survey_runs(root, export_id)[0]
+
+
+def survey_runs(root: Folder, export_id: str, admit_unmarked: bool = False) -> tuple[list[StagedRun], list[Folder]]:
+    """The finished runs of an id on a volume, oldest first, and the folders that are left out as unfinished.
 
     Files that lie directly in ``<root>/<id>``, and folders there without a time, count as oldest.
     """
@@ -146,15 +159,50 @@ def local_runs(root: Folder, export_id: str) -> list[StagedRun]:
                 found.append((int(match[1]) if match else 0, gathered / name))
 
     # A run that was copied to <root>/<id>/ and still lies where it was written counts once.
-    runs = {}
+    runs, unfinished = {}, []
     for run_ms, folder in sorted(found, key=lambda entry: (entry[0], entry[1].name)):
-        if run := finished_run(folder, run_ms):
+        if run := finished_run(folder, run_ms, admit_unmarked):
             runs.setdefault(folder.name, run)
         else:
             logger.warning("%s is not a finished export and is left out", folder)
+            unfinished.append(folder)
     if found and not runs:
         raise StorageError(f"no export of the id {export_id} in {root} is finished")
-    return list(runs.values())
+    return list(runs.values()), [folder for folder in unfinished if folder.name not in runs]
+
+
+def unreadable_files(runs: Sequence[StagedRun]) -> list[str]:
+    """The files of other tools' Parquet runs that cannot be opened. Runs with a record are checked against that.
+
+    One scan, which reads no column, finds the files that give rows. Only the few others are tried one by one,
+    to tell the empty from the damaged.
+    """
+    if not (folders := [run.folder.uri for run in runs if run.state is None and not run.folder.count("*.csv")]):
+        return []
+    spark = runs[0].folder.spark
+    forgiving = spark.read.option("ignoreCorruptFiles", True)
+    scan = forgiving.schema("no_column int").parquet(*folders, recursiveFileLookup=True)
+    with_rows = {local_form(unquote(path)) for (path,) in scan.select("_metadata.file_path").distinct().collect()}
+    doubtful = [file for file in map(local_form, input_files(scan)) if file not in with_rows]
+    return [file for file in doubtful if not _has_footer(spark, file)]
+
+
+def without_files(runs: Sequence[StagedRun], files: Collection[str]) -> list[StagedRun]:
+    """Cut the runs down to their other files. A run that has none is left out."""
+    remaining = []
+    for run in runs:
+        if not any(map(run.holds, files)):
+            remaining.append(run)
+        elif portion := tuple(sorted({file.uri for file in run.folder.data_files()}.difference(files))):
+            remaining.append(replace(run, portion=portion))
+    return remaining
+
+
+def _has_footer(spark: SparkSession, file: str) -> bool:
+    try:
+        return bool(spark.read.option("ignoreCorruptFiles", True).parquet(file).schema)
+    except AnalysisException:
+        return False
 
 
 def group_runs(runs: Sequence[StagedRun], kind: Callable[[StagedRun], Hashable]) -> list[list[StagedRun]]:

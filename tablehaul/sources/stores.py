@@ -19,8 +19,8 @@ class Store:
     """A wide-column cluster, a folder of keyed Parquet tables, or any other Spark data source.
 
     ``{keyspace}`` and ``{table}`` in the path and in option values stand for a table's names. Options
-    may hold passwords and are never printed. A file store that needs no protection can be declared
-    not ``throttled``; it is then written at the cluster's full speed.
+    may hold passwords and are never printed. A store that is not ``throttled`` is written at the
+    cluster's full speed.
     """
 
     format: str

@@ -1,14 +1,18 @@
 """Tables that are reached through a Spark data source."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablehaul.frames import with_schema
-from tablehaul.sources.pacing import Rescan, WriteTuning, paced
+from tablehaul.frames import empty_table, with_schema
+from tablehaul.sources.arrow_tasks import ParquetRowGroups
+from tablehaul.sources.batches import write_in_batches
+from tablehaul.sources.pacing import Rescan, Writer, WriteTuning, write_paced
+from tablehaul.storage.folders import Folder
 
 
 class Table(Protocol):
@@ -29,13 +33,19 @@ class Table(Protocol):
     def version(self) -> str | None:
         """The column by which the table itself keeps a newer row from being replaced by an older one, if any."""
 
+    def create(self, schema: StructType, key: Sequence[str]) -> object:
+        """Make the table, without rows. Fails if it exists."""
+
     def read(self) -> DataFrame:
         """All rows."""
 
     def write(
         self, rows: DataFrame, tuning: WriteTuning | None = None, label: str = "", rescan: Rescan | None = None
-    ) -> None:
-        """Add rows that have some or all of the table's columns, at full speed or within ``tuning``."""
+    ) -> DataFrame | None:
+        """Add rows that have some or all of the table's columns, at full speed or within ``tuning``.
+
+        Returns the receipts of ``write_in_batches`` if the library cut the batches itself.
+        """
 
 
 class PlainTable:
@@ -59,19 +69,37 @@ class PlainTable:
 
     def write(
         self, rows: DataFrame, tuning: WriteTuning | None = None, label: str = "", rescan: Rescan | None = None
-    ) -> None:
-        for wave in paced(rows, tuning, rescan):
-            self.append(with_schema(wave, self.schema), tuning)
+    ) -> DataFrame | None:
+        rows = with_schema(rows, self.schema)
+        whole_rows = rescan and (lambda files: with_schema(rescan(files), self.schema))
+        if tuning is None:
+            return self.append(rows)
+        if self._format == "parquet":
+            row_groups = ParquetRowGroups(Folder(self._spark, self._options["path"]).uri)
+            return write_in_batches(rows, tuning, row_groups, rescan=whole_rows)
+        return self._append_paced(rows, tuning, whole_rows)
+
+    def exists(self) -> bool:
+        """For a table of files, whether its folder is there."""
+        return Folder(self._spark, self._options["path"]).exists()
+
+    def create(self, schema: StructType, key: Sequence[str] = ()) -> None:
+        """Make the table, without rows. Fails if it exists."""
+        empty_table(self._spark, schema).write.format(self._format).options(**self._options).save()
 
     def append(self, rows: DataFrame, tuning: WriteTuning | None = None) -> None:
         """Hand the rows to the data source as they are, in one write."""
         options = self._options | (self._tuning_options(tuning) if tuning else {})
         rows.write.format(self._format).options(**options).mode("append").save()
 
+    def _append_paced(self, rows: DataFrame, tuning: WriteTuning, rescan: Rescan | None) -> None:
+        def write(writer: Writer) -> None:
+            for split in writer.splits:
+                self.append(split, replace(tuning, concurrent_writes=writer.concurrent_writes))
+
+        # Two of Spark's file writes to one folder at the same time would clear each other's work files.
+        write_paced(rows, replace(tuning, concurrent_writes=1) if "path" in self._options else tuning, write, rescan)
+
     def _tuning_options(self, tuning: WriteTuning) -> dict[str, object]:
-        """Say the batch limits in the format's own words. A Parquet batch is a row group."""
-        if self._format == "parquet":
-            return {"parquet.block.row.count.limit": tuning.batch_rows, "parquet.block.size": tuning.batch_bytes}
-        if self._format == "jdbc":
-            return {"batchsize": tuning.batch_rows}
-        return {}
+        """Say the batch limits in the format's own words."""
+        return {"batchsize": tuning.batch_rows} if self._format == "jdbc" else {}

@@ -1,11 +1,10 @@
 """Tables of a running wide-column cluster. The connector's jar is supplied when the job is submitted."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablehaul.sources.pacing import Rescan, WriteTuning, paced
+from tablehaul.sources.pacing import Rescan, WriteTuning
 from tablehaul.sources.tables import PlainTable
 
 # The connector's data source name and option names, and the options that hold unless a job says otherwise.
@@ -44,11 +43,7 @@ class WideColumnTable(PlainTable):
     def write(
         self, rows: DataFrame, tuning: WriteTuning | None = None, label: str = "", rescan: Rescan | None = None
     ) -> None:
-        tuning = tuning or WriteTuning()
-        for wave in paced(rows, tuning, rescan):
-            # The connector's limit holds for each task, so the tasks share out the job's limit.
-            per_task = tuning.concurrent_writes // max(1, wave.rdd.getNumPartitions())
-            self.append(wave, replace(tuning, concurrent_writes=per_task))
+        self._append_paced(rows, tuning or WriteTuning(), rescan)
 
     def _tuning_options(self, tuning: WriteTuning) -> dict[str, object]:
-        return {TUNING_OPTIONS[name]: value for name, value in asdict(tuning).items()}
+        return {option: getattr(tuning, name) for name, option in TUNING_OPTIONS.items()}

@@ -1,5 +1,5 @@
 """Shared storage: folders, the records that say what is finished in them, and scratch space.
 
-Nothing here deletes or overwrites. Data goes to a new folder and counts once a record names it, so a
-job that dies at any point leaves the previous state readable.
+Data counts once a record names it, so a job that dies at any point leaves nothing half done that counts.
+Nothing is deleted but files that the same run wrote.
 """

@@ -5,8 +5,9 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from typing import Generic, TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -14,17 +15,34 @@ from tablehaul.errors import StorageError
 
 SUCCESS_MARKER = "_SUCCESS"
 
+State = TypeVar("State")
+
 
 def unique_name(prefix: str) -> str:
     """A folder name that no other attempt will choose."""
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def local_form(uri: str) -> str:
+    """Write a URI without a host as a ``Folder`` does. Spark gives both ``file:/a`` and ``file:///a``."""
+    return uri.replace(":///", ":/", 1)
+
+
 def is_hidden(name: str) -> bool:
     """Tell markers, checksum files and work folders from data."""
     return name.startswith(("_", "."))
 
 
+@dataclass(frozen=True)
+class DataFile:
+    """A file as it was when it was listed."""
+
+    uri: str
+    size: int
+    modified_ms: int
+    place: Folder = field(compare=False)
+
+
 class Folder:
     """A path such as ``file:/…``, ``hdfs://…`` or ``s3a://…``, reached with a session's credentials."""
 
@@ -80,10 +98,22 @@ class Folder:
         """The number of names directly in the folder that match a pattern such as ``*.csv``."""
         return len(self._matching(pattern))
 
-    def last(self, pattern: str) -> str | None:
-        """The greatest name directly in the folder that matches the pattern, if any does."""
-        matches = self._matching(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def data_files(self) -> list[DataFile]:
+        """The files at any depth that a reader of the folder would take."""
+        found = []
+        for entry in self._entries():
+            if is_hidden((place := self / entry.getPath().getName()).name):
+                continue
+            if entry.isFile():
+                found.append(DataFile(place.uri, entry.getLen(), entry.getModificationTime(), place))
+            else:
+                found += place.data_files()
+        return found
+
+    def delete_file(self) -> None:
+        """Delete this one file. Only ``OwnFiles`` may ask for it."""
+        if not self.is_file() or not self._fs.delete(self._path, False):
+            raise StorageError(f"cannot delete the file {self}")
 
     def _matching(self, pattern: str) -> Sequence:
         """The matching entries, sorted. They stay in the JVM, so that a full folder costs no more calls."""
@@ -122,22 +152,25 @@ class Folder:
         draft.rename(self / name)
 
 
-@dataclass(frozen=True)
-class Journal:
-    """The state of an export, a table or a job, as JSON files numbered from 1, of which the last counts."""
+class Journal(Generic[State]):
+    """The history of an export, a table or a job: one small JSON file for each step, numbered from 1.
 
-    folder: Folder
+    ``after`` gives the state that a record leads to from the one before. Each record is read only once.
+    """
 
-    def last_number(self) -> int:
-        """The number of the last record, or 0 if there is none."""
-        name = self.folder.last("[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+    def __init__(self, folder: Folder, after: Callable[[State | None, dict], State]):
+        self.folder = folder
+        self._after = after
+        self._latest: tuple[int, State | None] = 0, None
 
-    def latest(self) -> tuple[int, dict | None]:
-        """The number and content of the last record, or ``(0, None)`` if there is none."""
-        number = self.last_number()
-        return number, self.folder.read_json(f"{number:08d}.json") if number else None
+    def latest(self) -> tuple[int, State | None]:
+        """The number of the last record and the state after it, or ``(0, None)`` if there is none."""
+        number, state = self._latest
+        while (self.folder / (name := f"{number + 1:08d}.json")).exists():
+            number, state = number + 1, self._after(state, self.folder.read_json(name))
+        self._latest = number, state
+        return self._latest
 
-    def record(self, number: int, state: dict) -> None:
+    def record(self, number: int, step: dict) -> None:
         """Add a record. This fails if another writer has taken the number in the meantime."""
-        self.folder.create_json(f"{number:08d}.json", state)
+        self.folder.create_json(f"{number:08d}.json", step)

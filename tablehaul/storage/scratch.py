@@ -12,16 +12,20 @@ from tablehaul.storage.folders import Folder, unique_name
 SET_ASIDE = "set_aside"
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Tell a local session from a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Name a new folder below ``spark.checkpoint.dir``.
 
     A cluster must set it. Only a local session, which is a single process, may leave it out; it then uses
     the folder that Spark keeps for the application and removes at its end. No setting is changed.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_one_process(spark):
             raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"file:{SparkFiles.getRootDirectory()}"
     return Folder(spark, root) / unique_name(f"tablehaul-{purpose}")

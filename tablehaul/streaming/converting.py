@@ -3,58 +3,49 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablehaul.errors import StorageError
 from tablehaul.operators.csv_records import RECORD_ORIGIN, check_records
-from tablehaul.sources.exports import SLICE, Export
-from tablehaul.sources.formats import FileFormat
 from tablehaul.storage.folders import Folder
 from tablehaul.streaming.arrivals import start
-
-_TYPED, _DAMAGED = "typed", "damaged"
+from tablehaul.streaming.staging import stage_batch, staged_batches
 
 
 def convert_csv_continuously(
     records: DataFrame,
+    landing: str,
     schema: StructType,
     key: Sequence[str],
-    output: Export,
+    output: Folder,
     checkpoint: Folder,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Type arriving CSV records by ``schema``, and keep the damaged ones with their text and reason.
+    """Type the CSV records that arrive at ``landing`` by ``schema``, and keep the damaged ones with text and reason.
 
-    Each batch is parsed once and written in one pass as two slices of ``output``, which a repeat of the
-    batch replaces. The records of a CSV file must arrive together, because each is judged by its own
-    file's header.
+    Each batch is parsed once and stored in one pass. A record is judged by its own file's header. If a batch cuts
+    a CSV file in two, the header is looked up among all that has landed, so batches may be of any size.
     """
 
     def convert(batch: DataFrame, batch_id: int) -> None:
-        typed, damaged = f"{_TYPED}-{batch_id}", f"{_DAMAGED}-{batch_id}"
+        cut_files = batch.groupBy("csv_id").agg(F.expr("bool_or(record_no = 0) AS whole")).where("NOT whole")
+        if not cut_files.isEmpty():
+            landed_headers = batch.sparkSession.read.schema(batch.schema).parquet(landing).where("record_no = 0")
+            batch = batch.unionByName(landed_headers.join(cut_files, "csv_id", "left_semi"))
         rows = check_records(batch, schema, key).selectExpr(
-            *RECORD_ORIGIN,
-            "`row`.*",
-            "if(reason IS NULL, NULL, struct(reason, record_text)) AS _damage",
-            f"if(reason IS NULL, '{typed}', '{damaged}') AS {SLICE}",
+            *RECORD_ORIGIN, "`row`.*", "if(reason IS NULL, NULL, struct(reason, record_text)) AS _damage"
         )
-        output.write_slices(rows, FileFormat(), "micro-batches", replacing=[typed, damaged], complete=True)
+        stage_batch(rows, output, batch_id)
 
     return start(records.writeStream.foreachBatch(convert), checkpoint, every)
 
 
-def typed_rows(output: Export) -> DataFrame:
+def typed_rows(output: Folder) -> DataFrame:
     """The rows that were converted so far, each with the ``csv_id``, ``record_no`` and ``run_ms`` it came from."""
-    return _slices_of_kind(output, _TYPED).drop("_damage")
+    return staged_batches(output).where("_damage IS NULL").drop("_damage")
 
 
-def damaged_records(output: Export) -> DataFrame:
+def damaged_records(output: Folder) -> DataFrame:
     """The records that were set aside so far, each with its ``reason`` and ``record_text``."""
-    return _slices_of_kind(output, _DAMAGED).select(*RECORD_ORIGIN, "_damage.*")
-
-
-def _slices_of_kind(output: Export, kind: str) -> DataFrame:
-    if (state := output.state()) is None:
-        raise StorageError(f"no batch has been converted into {output.folder}")
-    return output.read([name for name in state.slices if name.startswith(kind)])
+    return staged_batches(output).where("_damage IS NOT NULL").select(*RECORD_ORIGIN, "_damage.*")

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType
 from tablehaul.functions.rows import has_null, quoted
 from tablehaul.operators.merge import OUTDATED, conform, flag_outdated, winners
 from tablehaul.sources.arrow_tasks import is_first_in_chunk
-from tablehaul.sources.exports import SLICE, Export
+from tablehaul.sources.exports import SLICE
 from tablehaul.sources.pacing import WriteTuning
 from tablehaul.sources.tables import Table
 from tablehaul.storage.folders import Folder
@@ -23,7 +23,7 @@ def import_continuously(
     target: Table,
     key: Sequence[str],
     version: str,
-    rejected: Export,
+    rejected: Folder,
     checkpoint: Folder,
     tuning: WriteTuning | None = None,
     every: str | None = None,
@@ -31,8 +31,8 @@ def import_continuously(
     """Upsert arriving rows so that, for each key, the row with the greatest ``version`` ends up in the target.
 
     The target stores that column too and is the only state, so neither the order of arrival nor a repeated
-    batch changes the result. A target that was created with this ``version`` lets the greatest win by itself,
-    and a batch then costs only its own rows. Any other target is read, to compare late rows with what is there.
+    batch changes the result. A target that was created with this ``version`` lets the greatest win by itself.
+    Any other target is read first, to compare late rows with what is there. Rows with a null key go to ``rejected``.
     """
     schema, resolves_versions = target.schema, target.version == version
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablehaul.functions.periods import utc_date
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.storage.folders import SUCCESS_MARKER, Folder
+from tablehaul.storage.scratch import materialize
 from tablehaul.streaming.arrivals import start
 
 
@@ -27,7 +28,7 @@ def track_landed_files(
         totals.create(daily.schema, ["site", "day"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        totals.write(changed.hint("rebalance"), label=f"batch-{batch_id}")
+        totals.write(materialize(changed), label=f"batch-{batch_id}")
 
     return start(daily.writeStream.outputMode("update").foreachBatch(store), checkpoint, every)
 

@@ -1,21 +1,31 @@
 """Streams that fill staged folders."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablehaul.errors import StorageError
 from tablehaul.operators.selection import select_rows
 from tablehaul.operators.slicing import Slicing
-from tablehaul.sources.exports import SLICE, Export
+from tablehaul.sources.exports import SLICE
 from tablehaul.sources.formats import FileFormat
-from tablehaul.storage.folders import Folder
+from tablehaul.storage.folders import Folder, unique_name
 from tablehaul.streaming.arrivals import start
 
+_BATCH = "micro_batch"
 
-def stage_batch(rows: DataFrame, export: Export, batch_id: int) -> None:
-    """Make a micro-batch one slice of an export. A batch that is run again replaces its own slice."""
-    name = str(batch_id)
-    export.write_slices(rows.withColumn(SLICE, F.lit(name)), FileFormat(), "micro-batches", [name], complete=True)
+
+def stage_batch(rows: DataFrame, folder: Folder, batch_id: int) -> None:
+    """Store a micro-batch as a subfolder that appears whole or not at all. A batch that is run again is skipped."""
+    if not (finished := folder / f"{_BATCH}={batch_id}").exists():
+        FileFormat().write(rows, draft := folder / unique_name("_draft"))
+        draft.rename(finished)
+
+
+def staged_batches(folder: Folder) -> DataFrame:
+    """The rows of all batches that ``stage_batch`` has stored in a folder."""
+    if not folder.count(f"{_BATCH}=*"):
+        raise StorageError(f"no batch has been stored in {folder}")
+    return folder.spark.read.parquet(folder.uri).drop(_BATCH)
 
 
 def export_continuously(
@@ -29,6 +39,7 @@ def export_continuously(
     """Add each passing row to the Parquet folder of its slice, however late it comes.
 
     Spark's file sink logs the files of every finished batch, so reading ``folder`` gives each row once.
+    Rebalancing gives each slice full-sized files in each batch, and still spreads a huge slice over many tasks.
     """
-    rows = select_rows(source, filter_text).withColumn(SLICE, slicing.name_of_row())
+    rows = select_rows(source, filter_text).withColumn(SLICE, slicing.name_of_row()).hint("rebalance", SLICE)
     return start(rows.writeStream.format("parquet").partitionBy(SLICE).option("path", folder.uri), checkpoint, every)

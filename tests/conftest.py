@@ -45,18 +45,25 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture(scope="session")
-def small_store() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_stores() -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return folder
 
 
 @pytest.fixture(scope="session")
-def medium_store() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_store(sample_stores: str) -> str:
+    return f"{sample_stores}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_store() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def medium_store(sample_stores: str) -> str:
+    return f"{sample_stores}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_store(sample_stores: str) -> str:
+    return f"{sample_stores}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,10 @@
-"""Bounded writes: the batches that are cut, the waves they go in, and the search for a tuning."""
+"""Bounded writes: the batches that are cut, the writers that send them, and the search for a tuning."""
 
+import threading
 import time
 from collections import defaultdict
 from contextlib import contextmanager
+from dataclasses import astuple
 from itertools import pairwise
 
 import numpy as np
@@ -13,11 +15,13 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tablehaul.plans.tuning import TargetCapacity, tune_writes
+from tablehaul.plans.tuning import tune_writes
+from tablehaul.runbook import write_tuning
+from tablehaul.runbook.store import read_table, with_header_entries
 from tablehaul.sources.arrow_tasks import ParquetRowGroups, batch_ends
-from tablehaul.sources.batches import load_in_batches, write_in_batches
+from tablehaul.sources.batches import write_in_batches
 from tablehaul.sources.keyed_table import KeyedTable
-from tablehaul.sources.pacing import WriteTuning, in_waves
+from tablehaul.sources.pacing import WriteTuning, write_paced
 from tablehaul.storage.scratch import materialize
 from tests.support import assert_same, local_path
 
@@ -55,12 +59,12 @@ def test_batch_ends_equal_filling_row_by_row(sizes, max_rows, max_bytes):
     assert batch_ends(np.array(sizes), max_rows, max_bytes) == np.cumsum([len(batch) for batch in batches]).tolist()
 
 
-@pytest.mark.parametrize("task_bytes", ["128m", "4k"], ids=["one wave", "several waves"])
+@pytest.mark.parametrize("task_bytes", ["128m", "4k"], ids=["one split each", "several splits each"])
 def test_stored_row_groups_are_the_reported_batches(site, uneven_rows, configure, task_bytes):
     configure("spark.sql.files.maxPartitionBytes", task_bytes)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
     table = KeyedTable(site.folder("target")).create(uneven_rows.schema, ["id"])
-    receipts = load_in_batches(table, uneven_rows, F.octet_length("text"), TUNING)
+    receipts = table.write(uneven_rows, TUNING, row_bytes=F.octet_length("text"))
     configure("spark.sql.files.maxPartitionBytes", "128m")
 
     assert_same(table.read(), uneven_rows)
@@ -83,7 +87,7 @@ def test_no_more_writers_are_open_at_once_than_allowed(uneven_rows, configure, t
         yield lambda batch: time.sleep(0.005)
         (tmp_path / name).write_text(f"{opened} {time.time()}")
 
-    write_in_batches(uneven_rows, ["id"], F.octet_length("text"), TUNING, timed_connection)
+    write_in_batches(uneven_rows, TUNING, timed_connection)
     spans = [tuple(map(float, path.read_text().split())) for path in tmp_path.iterdir()]
     assert len(spans) > TUNING.concurrent_writes
     assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= TUNING.concurrent_writes
@@ -103,46 +107,69 @@ def test_a_writer_that_dies_halfway_is_retried_without_losing_or_doubling_rows(s
 
             yield send_and_die
 
-    receipts = write_in_batches(uneven_rows, ["id"], F.octet_length("text"), TUNING, dies_on_its_first_attempt)
+    receipts = write_in_batches(uneven_rows, TUNING, dies_on_its_first_attempt, ["id"])
     assert len(list(tmp_path.glob(".draft-*"))) == TUNING.concurrent_writes
     assert_same(spark.read.parquet(str(tmp_path)), uneven_rows)
     assert_same(receipts.select("id"), uneven_rows.select("id"))
 
 
-def test_waves_hold_every_row_once(uneven_rows, configure):
-    assert len(list(in_waves(uneven_rows, writers=2))) == 1
+def test_a_slow_writer_holds_up_no_other_and_every_row_is_written_once(uneven_rows, configure):
     configure("spark.sql.files.maxPartitionBytes", "4k")
-    waves = [[row.id for row in wave.collect()] for wave in in_waves(uneven_rows, writers=2)]
-    assert len(waves) == 5
-    assert sorted(sum(waves, [])) == list(range(3000))
+    written, other_is_done = defaultdict(list), threading.Event()
+
+    def write(writer):
+        for split in writer.splits:
+            written[writer.number].append([row.id for row in split.collect()])
+            assert writer.number or other_is_done.wait(120)
+        other_is_done.set()
+
+    write_paced(uneven_rows, WriteTuning(concurrent_writes=2), write)
+    assert len(written[0]) == 1 < len(written[1])
+    assert sorted(sum(written[0] + written[1], [])) == list(range(3000))
+
+
+@pytest.mark.parametrize("task_bytes", ["128m", "2k"])
+def test_a_partitioned_source_keeps_its_partition_column_at_any_size(
+    spark, site, small_store, configure, monkeypatch, task_bytes
+):
+    tracks = read_table(spark, small_store, "track_records")
+    tracks.write.partitionBy("effect").parquet(f"{site.root}/track_records.parquet")
+    monkeypatch.setattr(write_tuning, "scratch_folder", lambda session, purpose: site.folder("target"))
+    configure("spark.sql.files.maxPartitionBytes", task_bytes)
+    receipts = write_tuning.import_bounded_writes(spark, str(site.root))
+    configure("spark.sql.files.maxPartitionBytes", "128m")
+    source, stored = read_table(spark, str(site.root), "track_records"), KeyedTable(site.folder("target")).read()
+    assert_same(with_header_entries(stored), with_header_entries(source))
+    assert receipts.where("effect IS NOT NULL").count() == source.count()
 
 
 def test_tuning_shrinks_batches_until_a_slow_target_answers_in_time(spark):
-    rows = spark.range(120)
-
     @contextmanager
     def slow_above_twenty_rows(name, schema):
         yield lambda batch: time.sleep(0.6 if len(batch) > 20 else 0)
 
     trials = tune_writes(
-        lambda tuning: write_in_batches(rows, ["id"], F.lit(8), tuning, slow_above_twenty_rows),
-        TargetCapacity(batch_rows=1000, batch_bytes=1 << 20, bytes_in_flight=1 << 20, batch_seconds=0.5),
-        start=WriteTuning(concurrent_writes=2),
+        lambda tuning: write_in_batches(spark.range(0, 120, 1, 2), tuning, slow_above_twenty_rows),
+        WriteTuning(concurrent_writes=2),
+        batch_seconds=0.5,
     )
-    assert [trial.exceeded for trial in trials] == [("batch_seconds",), ("batch_seconds",), ()]
+    assert [trial.keeps_up for trial in trials] == [False, False, True]
     assert 10 < trials[-1].tuning.batch_rows <= 20
     assert {trial.written_rows for trial in trials} == {120}
 
 
-def test_tuning_ends_when_nothing_can_be_lowered(spark):
+@pytest.mark.parametrize(("most_rows", "last"), [(2, (2, 1000, 2, True)), (0, (1, 500, 1, False))])
+def test_failed_writes_lower_all_three_settings_until_nothing_can_be_lowered(spark, most_rows, last):
     @contextmanager
-    def discard(name, schema):
-        yield lambda batch: None
-
-    trials = tune_writes(
-        lambda tuning: write_in_batches(spark.range(4), ["id"], F.lit(100), tuning, discard),
-        TargetCapacity(batch_rows=1, batch_bytes=10, bytes_in_flight=10, batch_seconds=60),
-        start=WriteTuning(concurrent_writes=2),
-    )
-    assert trials[-1].tuning.concurrent_writes == 1
-    assert trials[-1].exceeded == ("bytes_in_flight",)
+    def overloaded(name, schema):
+        def send(batch):
+            if len(batch) > most_rows:
+                raise TimeoutError("the write timed out")
+
+        yield send
+
+    start = WriteTuning(batch_rows=8, batch_bytes=4000, concurrent_writes=8)
+    trials = tune_writes(lambda tuning: write_in_batches(spark.range(0, 16, 1, 1), tuning, overloaded), start, 60)
+    found = [(*astuple(trial.tuning)[1:4], trial.keeps_up) for trial in trials]
+    assert found[:2] == [(8, 4000, 8, False), (4, 2000, 4, False)] and found[-1] == last
+    assert "the write timed out" in trials[0].error

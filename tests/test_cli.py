@@ -28,6 +28,8 @@ def test_a_whole_move(spark, site, command):
     assert "two" in command("preview")[1]
     assert [command(name)[0] for name in ("dry-run", "create-targets", "export", "check-exports")] == [0, 0, 0, 0]
     assert "shop/items/" in command("inventory")[1]
+    shown = command("inventory", "--rows", "1")[1]
+    assert "shop/items/" not in shown and spark.read.parquet(shown.split()[-1]).where("prefix = 'shop/items/'").count()
 
     status, report = command("import")
     assert status == 0 and report.startswith("shop.items\tdone\t")
@@ -40,7 +42,7 @@ def test_a_whole_move(spark, site, command):
     assert command("check-exports")[0] == 1
     assert command("sync", "--table", "items")[0] == 0
     assert rows_of(spark.read.parquet(command("compact")[1].strip())) == ITEMS[:1]
-    assert "table_load=1-" in command("superseded")[1]
+    assert "/load-1-" in command("superseded")[1]
 
 
 def test_planning_a_move_and_making_it_in_slices(spark, site, command):
@@ -69,6 +71,18 @@ def test_checking_the_hand_over_between_volumes(site, command):
     assert status == 1 and "|size" in report
 
 
+def test_a_download_is_imported_and_a_partial_load_fails_unless_allowed(site, command):
+    site.put_source([*ITEMS, (None, "keyless", None)])
+    target, volume = site.put_target(), str(site.root / "volume")
+    assert [command("export")[0], command("download", volume)[0]] == [0, 0]
+    receiving = {"sharedStorage": False, "stagingRoot": volume, "admitUnmarked": True, "tables": [entry()]}
+    status, report = command("import", **receiving)
+    assert status == 1 and "partial" in report and "rejected rows: 1" in report
+    assert command("import", **receiving, allowPartial=True)[0] == 0
+    assert command("tune-writes", **receiving)[0] == 0
+    assert rows_of(target.read()) == ITEMS
+
+
 def test_a_failed_table_gives_a_failure_status_and_no_password(site, command, caplog):
     site.put_source(ITEMS)
     tables = [entry(filter="raise_error('login with ${SECRET} refused') IS NULL"), entry("other")]

@@ -2,11 +2,11 @@
 
 import pytest
 
-from tablehaul import JobFailed, StorageError, export_tables
-from tablehaul.plans.housekeeping import superseded_paths
+from tablehaul import JobFailed, StorageError, check_selection, export_tables
 from tablehaul.plans.reports import write_manifest
 from tablehaul.sources.exports import SLICE, Export
 from tablehaul.storage.folders import Folder
+from tablehaul.storage.own_files import OwnFiles
 from tests.site import at, entry
 from tests.support import files_below, local_path, rows_of
 
@@ -30,13 +30,39 @@ def test_a_shared_export_replaces_its_own_table_only(spark, site):
     site.put_source(ITEMS)
     site.put_source(ITEMS[:1], "other")
     export_tables(spark, site.job(entry(), entry("other")))
-    other, first_write = files_below(site.shared_export("other").folder), site.shared_export().state().whole.path
+    other = files_below(site.shared_export("other").folder)
 
-    job = site.job(entry(filter="made > '2024-02-01'"))
-    export_tables(spark, job)
-    assert ids(site.shared_export().read()) == [3]
+    export_tables(spark, site.job(entry(filter="made > '2024-02-01'")))
+    assert ids(site.shared_export().read()) == ids(spark.read.parquet(site.shared_export().folder.uri)) == [3]
     assert files_below(site.shared_export("other").folder) == other
-    assert superseded_paths(spark, job) == [f"{site.shared_export().folder}/{first_write}"]
+
+
+def test_whole_and_sliced_exports_replace_each_other_for_any_reader(spark, site):
+    site.put_source(ITEMS)
+    for table, expected in [(entry(), 4), (entry(slices=MONTHLY, filter="id < 3"), 2), (entry(filter="false"), 0)]:
+        export_tables(spark, site.job(table))
+        assert spark.read.parquet(site.shared_export().folder.uri).count() == expected
+
+
+@pytest.mark.parametrize("writer", ["another tool", "an earlier run"])
+def test_files_that_this_run_did_not_write_are_neither_removed_nor_written_over(spark, site, monkeypatch, writer):
+    site.put_source(ITEMS)
+    if writer == "another tool":
+        site.put_run("shop/items", ITEMS[:1])
+    else:
+        export_tables(spark, site.job())
+        monkeypatch.setattr("tablehaul.sources.exports.OWN_FILES", OwnFiles())
+    before = files_below(site.shared_export().folder)
+    with pytest.raises(JobFailed, match="clear that folder"):
+        export_tables(spark, site.job())
+    assert files_below(site.shared_export().folder) == before
+
+
+def test_what_the_tasks_of_a_dead_write_left_behind_never_counts(spark, site):
+    site.put_source(ITEMS)
+    site.put_run("shop/items/_temporary/0/task_202401010000000000_0000_m_000000", ITEMS)
+    export_tables(spark, site.job())
+    assert rows_of(spark.read.parquet(site.shared_export().folder.uri)) == ITEMS
 
 
 def test_a_failed_replacement_leaves_the_earlier_export_whole(spark, site):
@@ -108,6 +134,15 @@ def test_bad_selections_write_nothing(spark, site, settings, problem):
     assert site.shared_export().state() is None
 
 
+def test_not_in_over_a_subquery_is_named_before_any_work(spark, site, caplog):
+    site.put_source(ITEMS)
+    job = site.job(entry(filter="id NOT IN (SELECT id + 2 FROM items)"))
+    assert "NOT EXISTS" in check_selection(spark, job).first().warning
+    assert check_selection(spark, site.job(entry(filter="id NOT IN (1, 2)"))).first().warning is None
+    export_tables(spark, job)
+    assert "NOT EXISTS" in caplog.text and ids(site.shared_export().read()) == [1, 2]
+
+
 def test_a_filter_can_look_at_the_target(spark, site):
     site.put_source(ITEMS)
     site.put_target(ITEMS[:2])
@@ -128,8 +163,9 @@ def test_rerunning_slices_replaces_them_even_by_nothing_and_touches_no_other(spa
     site.put_source([(5, "new", at("2024-02-29")), (6, "not asked for", at("2024-01-02"))])
     export_tables(spark, job, slices=["2024-02", "2024-03"])
     assert rows_of(export.read(with_slice=True).select("id", SLICE)) == [(1, "2024-01"), (4, "undated"), (5, "2024-02")]
-    assert before.items() <= files_below(export.folder).items()
-    assert [path.rsplit("=", 1)[1] for path in export.superseded()] == ["2024-02", "2024-03"]
+    assert sorted(map(int, ids(spark.read.load(export.folder.uri, file_format, header=True)))) == [1, 4, 5]
+    gone = dict(before.items() - files_below(export.folder).items())
+    assert {path.parent.name for path in gone if "part-" in path.name} == {f"{SLICE}=2024-02", f"{SLICE}=2024-03"}
 
 
 def test_slices_of_another_shape_are_not_mixed_in(spark, site):

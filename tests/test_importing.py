@@ -1,17 +1,23 @@
 """The import job and the moves built on it. Damaged CSV text is made up for the tests."""
 
 import shutil
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from tablehaul import JobFailed, TransferError, catch_up, export_tables, import_tables, migrate, sync, undo_load
 from tablehaul.errors import SchemaError
+from tablehaul.operators.merge import UNFIT
+from tablehaul.plans.checks import check_exports
 from tablehaul.plans.compacting import compact_runs
 from tablehaul.plans.context import Progress
+from tablehaul.plans.handover import download_exports
+from tablehaul.plans.housekeeping import create_targets
 from tablehaul.plans.importing import CANDIDATES
-from tablehaul.plans.intake import CSV_RECORDS, NULL_KEYS
+from tablehaul.plans.intake import CSV_RECORDS, NULL_KEYS, rejected_folders
 from tablehaul.plans.migrating import migrate_slice_by_slice
+from tablehaul.runbook.store import open_job, target_table
 from tablehaul.sources.exports import Export
 from tablehaul.sources.runs import local_runs, read_runs
 from tablehaul.sources.tables import PlainTable
@@ -88,7 +94,8 @@ def test_the_newest_run_wins_and_null_keys_are_set_aside(spark, site, caplog):
     site.put_run("items/items_10", [(1, "newest", None), (1, "newest", None), (None, "keyless", None)])
     site.put_run("items/items_9", [(1, "older", MAR), (2, "older", MAR)])
     site.put_run("items/copied_by_hand", [(2, "oldest", None), (3, "oldest", None)])
-    (result,) = import_tables(spark, site.job(sharedStorage=False))
+    (result,) = import_tables(spark, site.job(sharedStorage=False, allowPartial=True))
+    assert (result.status, result.shortfall.rejected_rows) == ("partial", 1)
     assert rows_of(target.read()) == [(1, "newest", None), (2, "older", MAR), (3, "oldest", None)]
     assert rows_of(spark.read.parquet(f"{result.folders[0]}/{NULL_KEYS}").select("name")) == [("keyless",)]
     assert f"rows that were not loaded are in {result.folders[0]}/{NULL_KEYS}" in caplog.text
@@ -124,7 +131,7 @@ def test_raw_csv_files_are_typed_by_the_target_and_bad_records_are_kept(spark, s
         'id,name,extra\n1,007,x\n4,"never closed,x\n5,"two\nlines, \\"quoted\\"",x\n',
         'name,id\n"",6\nshort\nx,seven\n',
     )
-    (result,) = import_tables(spark, site.job(fileFormat="csv"))
+    (result,) = import_tables(spark, site.job(fileFormat="csv", allowPartial=True))
     assert rows_of(target.read()) == [(1, "007", MAR), *HELD[1:], (5, 'two\nlines, "quoted"', None), (6, "", None)]
     rejected = spark.read.parquet(f"{result.folders[0]}/{CSV_RECORDS}/set_aside=true").select("reason", "record_text")
     assert rows_of(rejected) == [("bad_number", "x,seven"), ("field_count", "short"), ("quoting", '4,"never closed,x')]
@@ -160,19 +167,36 @@ def test_a_missing_target_or_export_is_refused(spark, site):
         import_tables(spark, site.job(sharedStorage=False))
 
 
-def test_each_table_is_written_within_its_own_tuning(spark, site):
+def test_each_table_is_written_within_its_own_tuning(spark, site, configure):
+    configure("spark.sql.files.minPartitionNum", 6)
     for table in ("gentle", "default"):
         spark.range(0, 900, 1, 6).write.parquet(str(site.root / "source" / table))
         site.put_target(table=table, schema="id bigint")
     gentle = entry("gentle", sourceKey="id", outputBatchSizeRows=100, outputConcurrentWrites=2)
     migrate(spark, site.job(gentle, entry("default", sourceKey="id")))
 
-    def files_and_largest_batch(table):
-        files = [pq.read_metadata(path) for path in (site.root / "target" / table).rglob("*.parquet")]
-        return len(files), max(file.row_group(n).num_rows for file in files for n in range(file.num_row_groups))
+    def batches_by_writer(table):
+        files = [pq.read_metadata(path) for path in (site.root / "target" / table).rglob("writer-*")]
+        return [[file.row_group(n).num_rows for n in range(file.num_row_groups)] for file in files]
 
-    assert files_and_largest_batch("gentle") == (2, 100)
-    assert files_and_largest_batch("default") >= (2, 150)
+    assert batches_by_writer("gentle") == [[100, 100, 100, 100, 50]] * 2
+    assert batches_by_writer("default") == [[150]] * 6
+
+
+def test_every_batch_of_the_track_records_keeps_both_limits(spark, large_store):
+    job = open_job(spark, large_store, "tracks_csv")
+    create_targets(spark, job)
+    export_tables(spark, job)
+    import_tables(spark, job)
+    target, sizes = target_table(spark, job), []
+    for file in map(pq.ParquetFile, local_path(target.folder).rglob("writer-*")):
+        for number in range(file.num_row_groups):
+            rows = file.read_row_group(number).to_pylist()
+            texts = sum(len(value.encode()) for row in rows for value in row.values() if isinstance(value, str))
+            sizes.append((len(rows), texts + 64 * len(rows)))
+    assert sum(rows for rows, _ in sizes) == target.read().count()
+    assert all(rows == 1 or (rows <= 500 and size <= 524288) for rows, size in sizes)
+    assert max(size for _, size in sizes) > 524288
 
 
 @pytest.mark.parametrize("target_format", ["parquet", "orc"])
@@ -275,7 +299,7 @@ def test_another_tools_partitioned_folder_keeps_its_partition_column(spark, site
     configure("spark.sql.files.maxPartitionBytes", "1k")
     for run_by_run in (False, True):
         table = entry(runByRun=run_by_run, outputConcurrentWrites=1)
-        import_tables(spark, site.job(table, sharedStorage=False, target={"path": folder}))
+        import_tables(spark, site.job(table, sharedStorage=False, target={"path": folder, "throttled": True}))
     assert rows_of(spark.read.parquet(folder)) == sorted(HELD * 4)
 
 
@@ -304,6 +328,7 @@ def test_a_move_slice_by_slice_equals_one_move(spark, site):
     migrate_slice_by_slice(spark, job, job.table().slicing.names)
     assert rows_of(target.read()) == HELD
     assert [site.shared_export().read([name]).first().id for name in ("1", "2", "3")] == [2, 1, 3]
+    assert check_exports(spark, job).first().ok
 
 
 def test_importing_compacted_runs_equals_importing_the_runs(spark, site):
@@ -321,9 +346,11 @@ def test_a_second_catch_up_moves_no_dated_row(spark, site):
     site.put_source([(1, "a", JAN), (2, "a", MAR), (3, "a", None), (4, "b", JAN), (5, "c", None)])
     site.put_target([(9, "a", FEB)])
     job = site.job()
+    export_tables(spark, job)
     for expected in ([2, 4, 5], [5]):
         moved = catch_up(spark, job, job.table(), ["name"], "made")
         assert [row[0] for row in rows_of(Export(Folder(spark, moved)).read())] == expected
+    assert site.shared_export().read().count() == 5
 
 
 def test_sync_handles_maps_and_finds_nothing_the_second_time(spark, site):
@@ -340,3 +367,97 @@ def test_a_filtered_table_is_not_synced(spark, site):
     job = site.job(entry(filter="id > 1"))
     with pytest.raises(TransferError, match="would delete the rest"):
         sync(spark, job, job.table())
+
+
+@pytest.mark.parametrize("throttled", [True, False])
+def test_a_false_source_key_leaves_no_key_twice(spark, site, throttled):
+    site.put_source([(1, "b", None), (1, "a", None), (2, "a", None), (2, "a", None)])
+    job = site.job(entry(sourceKey="id"), target={**site.document()["target"], "throttled": throttled})
+    create_targets(spark, job)
+    for _ in range(2):
+        migrate(spark, job)
+        assert rows_of(site.target().read()) == [(1, "a", None), (2, "a", None)]
+
+
+def test_a_partial_import_fails_unless_allowed_and_stays_partial_when_resumed(spark, site):
+    target = site.put_target()
+    site.put_run("items/items_1", [HELD[0], (None, "keyless", None)])
+    site.put_run("items/items_2", HELD[1:])
+    (site.root / "staging/items/items_2/_SUCCESS").unlink()
+    for resume in (False, True):
+        with pytest.raises(JobFailed, match="only in part") as failure:
+            import_tables(spark, site.job(sharedStorage=False), resume=resume)
+        (result,) = failure.value.results
+        assert (result.status, result.shortfall) == ("partial", (1, (f"{site.staging}/items/items_2",), ()))
+
+    (result,) = import_tables(spark, site.job(sharedStorage=False, admitUnmarked=True, allowPartial=True))
+    assert result.shortfall == (1, (), ()) and rows_of(target.read()) == HELD
+
+
+def test_unreadable_files_are_named_and_left_alone_and_empty_ones_are_not_among_them(spark, site):
+    target, folder = site.put_target(), site.root / "staging" / "items"
+    site.put_run("items/with a blank_1", HELD)
+    site.put_run("items/items_2", [])
+    (folder / "items_3").mkdir()
+    broken = [folder / "items_3" / "part-0.parquet", folder / "with a blank_1" / "a-cut-short.parquet"]
+    broken[0].write_bytes(b"")
+    broken[1].write_bytes(next(broken[1].parent.glob("part-*")).read_bytes()[:-9])
+    before, lenient = files_below(folder), {"sharedStorage": False, "admitUnmarked": True, "allowPartial": True}
+    with pytest.raises(JobFailed):
+        import_tables(spark, site.job(**lenient))
+
+    (result,) = import_tables(spark, site.job(**lenient, skipUnreadable=True))
+    assert (result.status, list(map(local_path, result.shortfall.unreadable_files))) == ("partial", broken)
+    assert rows_of(target.read()) == HELD and files_below(folder) == before
+
+
+def test_csv_written_in_any_zone_loads_in_full(spark, site):
+    rows, target = [(1, "winter", JAN), (2, "summer", at("2024-07-01 23:30"))], site.put_target()
+    site.frame(rows).write.options(header=True, timeZone="Europe/Berlin").csv((site.staging / "shop/items").uri)
+    assert import_tables(spark, site.job(fileFormat="csv"))[0].status == "done"
+    assert rows_of(target.read()) == rows
+
+
+def test_values_are_converted_exactly_or_their_row_is_set_aside_unchanged(spark, site):
+    good = ("007", 32767, Decimal("1.50"), 0.5, "1.250e1", 2**53)
+    unfit = {
+        "id": [" 1", "", "9" * 19],
+        "small": [32768],
+        "price": [Decimal("1.55"), Decimal(100)],
+        "ratio": [0.1, 1e300],
+        "amount": ["1.25", "1e-9"],
+        "large": [2**53 + 1, 2**63 - 1],
+    }
+    bad = [(*good[:at], value, *good[at + 1 :], [name]) for at, name in enumerate(unfit) for value in unfit[name]]
+    staged = "id string, small int, price decimal(5,2), ratio double, amount string, large bigint"
+    site.put_run("shop/items", [good, ("-1", *[None] * 5), *(row[:-1] for row in bad)], staged)
+    narrower = "id bigint, small smallint, price decimal(3,1), ratio float, amount decimal(4,1), large double"
+    target = site.put_target(schema=narrower)
+    (result,) = import_tables(spark, site.job(allowPartial=True))
+    assert rows_of(target.read()) == [(-1, *[None] * 5), (7, 32767, Decimal("1.5"), 0.5, Decimal("12.5"), 2.0**53)]
+    rejected = spark.read.parquet(*map(str, rejected_folders(Folder(spark, result.folders[0]))))
+    assert set(map(str, rejected.select(*unfit, UNFIT).collect())) == set(
+        map(str, site.frame(bad, f"{staged}, {UNFIT} array<string>").collect())
+    )
+
+
+def test_a_job_file_can_ask_for_inferred_types(spark, site):
+    site.put_csv_run("shop/items", 'id,made,note\n007,2024-01-01,""\n8,2024-03-01T02:00:00.000+02:00,"a\nb"\nshort\n')
+    job = site.job(entry(inferTypes=True, key="id"), fileFormat="csv", allowPartial=True)
+    assert import_tables(spark, job)[0].shortfall.rejected_rows == 1
+    assert site.target().read().dtypes == [("id", "int"), ("made", "timestamp"), ("note", "string")]
+    assert rows_of(site.target().read()) == [(7, JAN, None), (8, MAR, "a\nb")]
+    assert import_tables(spark, job, resume=True)[0].folders == ()
+
+
+def test_a_download_copies_the_data_files_alone_and_never_into_a_filled_folder(spark, site):
+    site.put_source(HELD)
+    job, volume = site.job(entry(slices=MONTHLY)), site.root / "volume"
+    export_tables(spark, job)
+    copies = download_exports(spark, job, str(volume)).collect()
+    assert {local_path(file.copy): local_path(file.source).read_bytes() for file in copies} == {
+        path: path.read_bytes() for path in files_below(volume)
+    }
+    assert rows_of(spark.read.parquet(str(volume / "items"))) == HELD
+    with pytest.raises(TransferError, match="holds data files already"):
+        download_exports(spark, job, str(volume))

@@ -3,12 +3,14 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tablehaul import SchemaError, StorageError, TransferError
 from tablehaul.operators.merge import ACTION
-from tablehaul.plans.reports import load_history
+from tablehaul.plans.reports import load_history, with_surviving_rows
+from tablehaul.storage.folders import Journal
 from tests.site import ITEM_SCHEMA
-from tests.support import files_below, rows_of
+from tests.support import files_below, local_path, plan_of, rows_of
 
 
 def test_random_upserts_and_deletes_give_what_a_dictionary_gives(spark, site):
@@ -40,20 +42,42 @@ def test_random_upserts_and_deletes_give_what_a_dictionary_gives(spark, site):
     assert files_below(site.root / "starting_rows") == starting_files
 
 
+def test_reading_is_a_scan_and_a_load_rewrites_only_its_own_buckets(site, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = site.put_target([(key, "held", None) for key in range(100)])
+    table.write(site.frame([(0, "first", None)]))
+    for key in range(1, 4):
+        before = set(table.read().inputFiles())
+        table.write(site.frame([(key, "later", None)]))
+        assert len(before - set(table.read().inputFiles())) == 1 < len(before)
+    assert "Exchange" not in plan_of(table.read()) and table.read().count() == 100
+    sizes = [path.stat().st_size for path in sorted(local_path(table.folder).glob("_journal/0*.json"))]
+    assert sizes[-1] == sizes[-3]
+
+
 def test_a_load_that_fails_never_counts(site):
     table = site.put_target([(1, "held", None)])
-    with pytest.raises(OSError), table.new_load() as folder:
-        site.frame([(1, "half written", None)]).write.parquet(folder.uri)
-        raise OSError("stopped")
+    with pytest.raises(PySparkException, match="stopped"):
+        table.write(site.frame([(1, "half written", None)]).selectExpr("id", "string(raise_error('stopped')) AS name"))
+    with pytest.raises(TransferError, match="null in the key"):
+        table.write(site.frame([(1, "half written", None), (None, "keyless", None)]))
+    leftovers = table.superseded()
     table.write(site.frame([(2, "later", None)]))
     assert rows_of(table.read()) == [(1, "held", None), (2, "later", None)]
-    assert table.superseded() == [folder.uri]
+    assert table.superseded() == leftovers != []
 
 
-def test_of_two_simultaneous_loads_the_slower_fails(site):
-    table = site.put_target()
-    with pytest.raises(StorageError, match="another job"), table.new_load():
+def test_of_two_simultaneous_loads_the_slower_fails(site, monkeypatch):
+    table, record = site.put_target(), Journal.record
+
+    def be_overtaken(journal, number, step):
+        monkeypatch.undo()
         site.target().write(site.frame([(1, "faster", None)]))
+        record(journal, number, step)
+
+    monkeypatch.setattr(Journal, "record", be_overtaken)
+    with pytest.raises(StorageError, match="another job"):
+        table.write(site.frame([(1, "slower", None)]))
     assert rows_of(table.read()) == [(1, "faster", None)]
 
 
@@ -92,8 +116,8 @@ def test_the_history_of_a_table_that_began_empty_lists_empty_loads_too(site):
     table = site.target().create(site.frame([]).schema, ["id"])
     counts = ["label", "inserted_rows", "replaced_rows", "surviving_rows", "target_rows"]
     table.write(site.frame([(1, "a", None), (2, "a", None)]), label="first")
-    assert rows_of(load_history(table).select(counts)) == [("first", 2, 0, 2, 2)]
+    assert rows_of(with_surviving_rows(load_history(table), table).select(counts)) == [("first", 2, 0, 2, 2)]
     table.write(site.frame([]), label="nothing")
     table.write(site.frame([(2, "b", None)]), label="third")
     expected = [("first", 2, 0, 1, 2), ("nothing", 0, 0, 0, 2), ("third", 0, 1, 1, 2)]
-    assert rows_of(load_history(table).select(counts)) == expected
+    assert rows_of(with_surviving_rows(load_history(table), table).select(counts)) == expected

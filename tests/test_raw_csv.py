@@ -8,14 +8,14 @@ from pyspark.sql.types import StructType
 
 from tablehaul.frames import small_table
 from tablehaul.functions.csv_text import field_text, is_sound, raw_fields
-from tablehaul.operators.csv_records import check_records
-from tablehaul.plans.converting import convert_with_inferred_types
+from tablehaul.operators.csv_records import check_records, headers
+from tablehaul.plans.converting import HEADER_NAME, convert_with_inferred_types
 from tablehaul.runbook.csv_staging import csv_to_inferred_parquet
 from tablehaul.runbook.store import read_table
 from tablehaul.session import job_session
 from tablehaul.sources.raw_csv import read_text_records
 from tests.site import at
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 UNCLOSED, BROKEN = "unclosed", "broken"
 
@@ -82,9 +82,11 @@ def test_files_split_into_the_same_records_whatever_the_blocks(spark, configure,
     pieces = ["a,b", "plain", "", 'a,"open', 'close",b', '"', '","', 'a,"",b', 'x"y', '\\"', 'a,"end\\', '"a"b']
     files = {f"part-{number}.csv": make.choices(pieces, k=300) for number in range(2)}
     files["long.csv"] = ["head", '"start', *["inside one long field"] * 20, 'end"', "tail", '"never closed', "a", "b"]
+    files["tall.csv"] = ['"a header', 'of two lines",b', "1,2"]
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
 
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     configure("spark.sql.files.openCostInBytes", 0)
     configure("spark.sql.files.minPartitionNum", max(1, 4000 // block_bytes))
     found = {name: {} for name in files}
@@ -93,6 +95,31 @@ def test_files_split_into_the_same_records_whatever_the_blocks(spark, configure,
     assert found == {name: read_file(lines) for name, lines in files.items()}
 
 
+def test_two_stray_quotes_a_million_lines_apart_lose_no_line_and_gather_none(spark, configure, tmp_path):
+    (tmp_path / "part.csv").write_text('id,name\n0,"stray\n' + "1,good\n" * 1_000_000 + '2,stray"\n3,"two\nlines"\n')
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    found = dict(read_text_records(spark, [str(tmp_path)]).groupBy("record_text").count().collect())
+    assert found == {"id,name": 1, '0,"stray': 1, "1,good": 1_000_000, '2,stray"': 1, '3,"two\nlines"': 1}
+
+
+def test_single_line_records_are_not_shuffled_and_headers_cost_no_scan(spark, tmp_path):
+    (tmp_path / "part.csv").write_text('id,name\n1,"one line"\n')
+    assert "hashpartitioning" not in plan_of(read_text_records(spark, [str(tmp_path)]))
+    (tmp_path / "more.csv").write_text('id,name\n1,"two\nlines"\n')
+    assert "FileScan text" not in plan_of(headers(read_text_records(spark, [str(tmp_path)])))
+
+
+def test_another_tools_damaged_files_split_as_a_plain_reading_does(spark, small_store, tmp_path):
+    files = {f"{row.csv_id}.csv": row.file_text for row in read_table(spark, small_store, "path_map_files").collect()}
+    found = {name: {} for name in files}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    for record in read_text_records(spark, [str(tmp_path)]).collect():
+        found[record.csv_file.rsplit("/", 1)[1]][record.record_no] = record.record_text.replace("\r\n", "\n")
+    for name, text in files.items():
+        assert found[name] == (read_file(text.replace("\r\n", "\n").removesuffix("\n").split("\n")) if text else {})
+
+
 def test_carriage_returns_end_lines_only_outside_quotes(spark, tmp_path):
     (tmp_path / "part.csv").write_bytes(b'id,name\r\n1,"two\r\nlines"\r\n2,""\r\n')
     records = read_text_records(spark, [str(tmp_path)]).orderBy("record_no")
@@ -129,9 +156,10 @@ def test_conversion_infers_one_schema_over_files_with_different_headers(spark, s
     converted = convert_with_inferred_types(records, site.folder("typed"), site.folder("rejected")).read()
 
     table = converted.drop("csv_id", "record_no", "run_ms")
-    assert table.schema == StructType.fromDDL(
-        "Code string, code_ bigint, when timestamp, flag boolean, run_ms_ double, huge decimal(38,0)"
+    assert table.schema.simpleString() == (
+        "struct<Code:string,code_:bigint,when:timestamp,flag:boolean,run_ms_:double,huge:decimal(38,0)>"
     )
+    assert [field.metadata[HEADER_NAME] for field in table.schema if field.metadata] == ["code", "run_ms"]
     assert rows_of(table) == [
         ("", 2**31, at("2024-02-29 01:02:03.456"), None, None, None),
         (None, 7, at("2024-02-29"), True, 1.0, 10**38 - 1),

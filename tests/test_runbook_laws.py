@@ -110,8 +110,8 @@ def test_bounded_import_hands_every_row_over_once(spark, store):
 
 def test_tuning_stops_at_the_first_trial_that_keeps_up(spark, awkward_store):
     *failed, last = write_tuning.tune_write_rate(spark, awkward_store).orderBy("trial_no").collect()
-    assert failed and not any(trial.keeps_up for trial in failed)
-    assert last.keeps_up and last.peak_bytes_in_flight <= write_tuning.SMALL_TARGET.bytes_in_flight
+    assert not any(trial.keeps_up for trial in failed)
+    assert last.keeps_up and 0 < last.slowest_batch_seconds <= last.seconds
     assert [(last.written_rows,)] == ask(awkward_store, "SELECT count(*) FROM track_records")
 
 
@@ -131,13 +131,12 @@ def test_size_estimates_of_tiny_tables_come_from_all_their_rows(spark, awkward_s
     assert {row.estimated_bytes for row in planning.staging_size_estimate(spark, empty_store).collect()} == {0}
 
 
-def test_rehearsed_live_move_delivers_every_row_and_names_its_stores(spark, awkward_store):
-    expected = """
-        SELECT 1 AS spec_no, 'path_map' AS table_name, 'parquet' AS source_store, 'keyed-parquet' AS target_store,
-               'QUORUM' AS consistency, count(*) AS source_rows, true AS ok FROM path_map
-        UNION ALL SELECT 2, 'track_records', 'parquet', 'keyed-parquet', 'ONE', count(*), true FROM track_records"""
-    report = migrations.migrate_live_store(spark, awkward_store)
-    assert_matches_sql(report.drop("missing_rows", "differing_rows"), expected, awkward_store)
+@pytest.mark.parametrize("store", ["small_store", "awkward_store", "empty_store"])
+def test_a_move_by_download_delivers_just_the_latest_exports(spark, request, store):
+    folder = request.getfixturevalue(store)
+    report = migrations.migrate_by_download(spark, folder)
+    assert_matches_sql(report.drop("copied_files", "copied_bytes"), migrations.DOWNLOADED_ROWS_SQL, folder)
+    assert all(0 < row.copied_files < row.copied_bytes for row in report.collect())
 
 
 def test_written_runs_are_listed_as_finished(spark, awkward_store):

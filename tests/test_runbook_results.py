@@ -22,6 +22,7 @@ EXPECTED = {
     csv_staging.csv_loss_audit: csv_staging.CSV_HAZARDS_SQL,
     csv_staging.csv_multiline_text: csv_staging.ALL_DOCUMENTS_SQL,
     csv_staging.csv_rejected_records: csv_staging.REJECTED_RECORDS_SQL,
+    csv_staging.import_inferred_csv: csv_staging.STORED_TYPES_SQL,
     csv_staging.import_local_csv: csv_staging.TARGET_WITH_CSV_RUNS_SQL,
     exports.check_staged_exports: exports.INTACT_EXPORTS_SQL,
     exports.export_chosen_columns: exports.LARGE_FILE_NAMES_SQL,
@@ -43,6 +44,7 @@ EXPECTED = {
     filters.query_largest_files: filters.LARGEST_FILES_SQL,
     filters.query_union_all: filters.RECENT_PATHS_OF_BOTH_SIDES_SQL,
     imports.import_change_preview: imports.CHANGES_PER_RUN_SQL,
+    imports.import_changed_types: imports.RETYPED_FILE_META_SQL,
     imports.import_chosen_columns: imports.TARGET_WITH_TWO_COLUMNS_SQL,
     imports.import_keep_newer: imports.TARGET_WITH_NEWER_ROWS_KEPT_SQL,
     imports.import_listed_tables: imports.WHOLE_STORE_IMPORT_SQL,
@@ -89,6 +91,7 @@ EXPECTED = {
 # Steps in which having no rows takes a path of its own.
 SENSITIVE_TO_EMPTY = [
     csv_staging.csv_loss_audit,
+    csv_staging.import_inferred_csv,
     csv_staging.import_local_csv,
     exports.export_group_closure,
     exports.export_shared_csv,

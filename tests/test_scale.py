@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from tablehaul import StorageError, export_tables, import_tables
 from tablehaul.operators.merge import winners
 from tablehaul.operators.skew import lookup
-from tablehaul.operators.slicing import in_slices
+from tablehaul.operators.slicing import CalendarSlices, in_slices
 from tablehaul.plans.context import JobContext
 from tablehaul.plans.exporting import chosen_rows
 from tablehaul.plans.importing import TableImport, staged_runs
 from tablehaul.plans.reports import load_history, write_manifest
 from tablehaul.runbook.store import open_job, path_map_target
+from tablehaul.sources.file_listing import refuse_unshared
 from tablehaul.sources.runs import local_runs, read_runs
 from tablehaul.storage.scratch import scratch_folder
 from tests.site import entry
@@ -62,7 +64,9 @@ def test_importing_one_export_with_the_targets_key_needs_no_shuffle(spark, small
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_a_throttled_import_goes_in_waves_without_copying_the_export(spark, site, configure, monkeypatch, file_format):
+def test_a_throttled_import_goes_split_by_split_without_copying_the_export(
+    spark, site, configure, monkeypatch, file_format
+):
     rows = spark.range(0, 6000, 1, 6).selectExpr("id", "md5(string(id)) AS name")
     rows.write.parquet(str(site.root / "source" / "items"))
     target = site.put_target(schema="id bigint, name string")
@@ -74,8 +78,8 @@ def test_a_throttled_import_goes_in_waves_without_copying_the_export(spark, site
     monkeypatch.delattr("tablehaul.sources.pacing.materialize")
     import_tables(spark, job)
     assert_same(target.read(), rows)
-    files_per_wave = Counter(path.name.split("-", 2)[2] for path in local_path(target.folder).rglob("part-*"))
-    assert len(files_per_wave) == 3 and max(files_per_wave.values()) <= 2
+    splits_per_writer = Counter(path.name.split("-")[1] for path in local_path(target.folder).rglob("writer-*"))
+    assert len(splits_per_writer) == 2 < splits_per_writer.total()
 
 
 def test_runs_of_one_layout_share_a_scan(site):
@@ -87,10 +91,22 @@ def test_runs_of_one_layout_share_a_scan(site):
     assert rows.where("run_ms = coalesce(id, other)").count() == rows.count() == 13
 
 
-def test_counting_new_and_known_keys_reads_no_other_column(site):
+def test_counting_new_and_known_keys_reads_no_file(site):
     table = site.put_target([(1, "held", None)])
     table.write(site.frame([(1, "new", None)]))
-    assert "name#" not in plan_of(load_history(table).select("inserted_rows", "replaced_rows", "target_rows"))
+    assert "FileScan" not in plan_of(load_history(table))
+
+
+def test_the_monthly_totals_scan_the_path_map_once(spark, small_store):
+    assert plan_of(selection(spark, small_store, "monthly_totals")[0]).count("/path_map.parquet") == 1
+
+
+def test_any_number_of_date_slices_is_pushed_down_as_few_ranges(spark, small_store):
+    rows, days = selection(spark, small_store, "all_paths")[0], CalendarSlices("creation", "day")
+    names = [str(date(2022, 1, 1) + timedelta(number)) for number in range(500) if number != 200] + ["undated"]
+    chosen = rows.where(in_slices(days, names))
+    assert plan_of(chosen).count("GreaterThanOrEqual(creation,") == 2
+    assert_same(chosen, rows.where(days.name_of_row().isin(names)))
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -178,3 +194,18 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "test")
+
+
+def test_a_local_session_without_a_shared_folder_keeps_its_settings(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, name, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.delattr(type(spark.sparkContext), "setCheckpointDir")
+    assert local_path(scratch_folder(spark, "test")).parent.is_dir()
+
+
+def test_a_volume_that_the_executors_do_not_see_is_refused(spark, site, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    site.folder("mounted").touch("record")
+    refuse_unshared(site.folder("mounted"))
+    with pytest.raises(StorageError, match="not every executor"):
+        refuse_unshared(site.folder("elsewhere"))

@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tablehaul.operators.slicing import CalendarSlices
-from tablehaul.sources.exports import SLICE, Export
+from tablehaul.sources.exports import SLICE
 from tablehaul.sources.keyed_table import KeyedTable
 from tablehaul.streaming.arrivals import arriving_rows, stream_session
 from tablehaul.streaming.converting import convert_csv_continuously, damaged_records, typed_rows
 from tablehaul.streaming.loading import append_once, import_continuously
 from tablehaul.streaming.progress import storage_used, track_landed_files
-from tablehaul.streaming.staging import export_continuously
+from tablehaul.streaming.staging import export_continuously, staged_batches
 from tests.site import ITEM_SCHEMA, at
 from tests.support import assert_same, rows_of
 
@@ -37,7 +37,7 @@ def deliver(spark, site, configure):
 @pytest.mark.parametrize("version", [None, "run"], ids=["compared with the target", "resolved by the target"])
 def test_a_late_row_of_an_older_run_never_wins(site, deliver, version):
     target = site.put_target([(1, "held", None), (9, "held", None)], schema=VERSIONED, version=version)
-    rejected = Export(site.folder("rejected"))
+    rejected = site.folder("rejected")
     deliveries = [
         [(1, "b", 2), (1, "a", 1), (None, "keyless", 1)],
         [(1, "a", 1), (2, "a", 1), (3, "a", 1)],
@@ -49,7 +49,7 @@ def test_a_late_row_of_an_older_run_never_wins(site, deliver, version):
         lambda rows, checkpoint: import_continuously(rows, target, ["id"], "run", rejected, checkpoint),
     )
     assert rows_of(target.read()) == [(1, "b", 2), (2, None, 3), (3, "a", 1), (9, "held", None)]
-    assert rows_of(rejected.read()) == [(None, "keyless", 1)]
+    assert rows_of(staged_batches(rejected)) == [(None, "keyless", 1)]
 
 
 def test_repeats_are_recognized_after_a_restart(spark, site, deliver):
@@ -74,15 +74,27 @@ def test_late_rows_go_to_their_own_month_once(spark, site, deliver):
     assert rows_of(placed) == [(1, "2024-03"), (4, "2024-01")]
 
 
-def test_each_csv_file_is_converted_once_by_its_own_header(site, deliver):
+def test_a_batch_of_many_files_adds_one_file_to_each_month(spark, site):
+    made = "make_timestamp(2024, id % 12 + 1, 9, 0, 0, 0) AS made"
+    rows = spark.range(0, 1600, 1, 16).selectExpr("id", "'a' AS name", made)
+    rows.write.parquet(landing := site.folder("landing").uri)
+    arrivals, months = arriving_rows(stream_session(spark), landing, ITEM_SCHEMA), CalendarSlices("made", "month")
+    export_continuously(arrivals, None, months, site.folder("staged"), site.folder("checkpoint")).awaitTermination()
+    assert len(list((site.root / "staged").rglob("part-*"))) == 12
+
+
+def test_each_csv_file_is_converted_once_by_its_own_header_wherever_batches_cut_it(site, deliver):
     # The damaged records are made up for the test.
     files = [["id,name", "1,a", "1,a", "x,b"], ["name,extra,id", '"",,2', '"open,,3']]
-    output, schema = Export(site.folder("converted")), StructType.fromDDL(ITEM_SCHEMA)
+    output, schema = site.folder("converted"), StructType.fromDDL(ITEM_SCHEMA)
+    landed = [(csv_id, 1, *record) for csv_id, lines in enumerate(files) for record in enumerate(lines)]
+    landing = site.folder("landing").uri
     deliver(
         "csv_id bigint, run_ms bigint, record_no bigint, record_text string",
-        [[(csv_id, 1, *record) for record in enumerate(lines)] for csv_id, lines in enumerate(files)],
-        lambda records, checkpoint: convert_csv_continuously(records, schema, ["id"], output, checkpoint),
+        [landed[:2], landed[2:5], landed[5:]],
+        lambda records, checkpoint: convert_csv_continuously(records, landing, schema, ["id"], output, checkpoint),
     )
+    assert output.count("micro_batch=*") == 3
     converted = typed_rows(output).select("csv_id", "record_no", "id", "name")
     assert rows_of(converted) == [(0, 1, 1, "a"), (0, 2, 1, "a"), (1, 1, 2, "")]
     damaged = damaged_records(output).select("reason", "record_text")
@@ -120,6 +132,6 @@ def test_a_continuous_export_feeds_a_continuous_import(spark, site):
         new_rows = arriving_rows(session, source.uri, ITEM_SCHEMA)
         export_continuously(new_rows, None, months, staged, site.folder("exported")).awaitTermination()
         landed = arriving_rows(session, staged.uri, ITEM_SCHEMA)
-        rejected = Export(site.folder("rejected"))
+        rejected = site.folder("rejected")
         import_continuously(landed, target, ["id"], "made", rejected, site.folder("imported")).awaitTermination()
     assert rows_of(target.read()) == [newer, (2, "undated", None)]

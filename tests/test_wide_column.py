@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from tablehaul import JobFailed, import_tables, migrate
+from tablehaul.sources.tables import PlainTable
 from tablehaul.sources.wide_column import CONNECTOR_FORMAT
 from tests.site import entry
 
@@ -55,11 +56,15 @@ def calls(spark, tmp_path, monkeypatch):
             assert not overwrite
             return Connection(self.options)
 
-    new_session = SparkSession.newSession
+    new_session, append = SparkSession.newSession, PlainTable.append
 
     def activate(session):
         spark._jvm.SparkSession.setActiveSession(session._jsparkSession)
 
+    def append_when_active(table, rows, tuning):
+        activate(rows.sparkSession)
+        append(table, rows, tuning)
+
     def session_with_stand_in(parent):
         # Unlike a connector's jar, a Python data source is only found for writing in the active session.
         activate(session := new_session(parent))
@@ -67,6 +72,7 @@ def calls(spark, tmp_path, monkeypatch):
         return session
 
     monkeypatch.setattr(SparkSession, "newSession", session_with_stand_in)
+    monkeypatch.setattr(PlainTable, "append", append_when_active)
 
     def calls_of(kind):
         noted = [json.loads(path.read_text()) for path in sorted(notes.iterdir())]
@@ -108,6 +114,13 @@ def test_tasks_share_the_limit_and_runs_go_in_order_if_the_key_is_unknown(spark,
     assert writes == [("older", "1")] * 3 + [("newer", "3")]
 
 
+def test_a_job_file_may_count_concurrent_writes_per_task(spark, site, calls, configure):
+    configure("spark.sql.files.minPartitionNum", 4)
+    spark.range(0, 30, 1, 4).selectExpr("id", "'x' AS name").write.parquet((site.staging / "shop/items").uri)
+    import_tables(spark, site.job(entry(outputConcurrentWrites=2), concurrentWritesPer="task", target=NEW))
+    assert [write["output.concurrent.writes"] for write in calls("write")] == ["2"] * 4
+
+
 def test_csv_that_lacks_a_column_is_refused_if_the_key_is_unknown(spark, site, calls):
     site.put_csv_run("items/items_1", "id\n1\n")
     with pytest.raises(JobFailed, match="needs a key"):
