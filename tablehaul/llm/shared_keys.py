@@ -22,11 +22,11 @@ from tablehaul.llm.frames import shuffle_partitions
 _SAMPLE_SHARE = 1 / 128
 _HOT_IN_SAMPLE = 12
 _MAX_HOT_KEYS = 1 << 18
+_FEWEST_KEYS_PER_TASK = 1 << 14
 _KEYS_PER_CELL = 1 << 19
 _KEYS_PER_DEAL = 1 << 20
-_CELLS_PER_PARTITION = 8
 
-_DEALT = "cell long, a array<long>, b array<long>, c array<long>"
+_DEALT = "cell int, a array<long>, b array<long>, c array<long>"
 
 
 class Keys(NamedTuple):
@@ -63,7 +63,6 @@ def shared_keys(
     """
     hot_keys, estimate = _survey(rows, keys_of)
     hot = rows.sparkSession.sparkContext.broadcast(pd.Index(hot_keys))
-    cells = max(math.ceil(estimate / _KEYS_PER_CELL), _CELLS_PER_PARTITION * shuffle_partitions(rows))
 
     def by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
@@ -83,7 +82,7 @@ def shared_keys(
             lists = to_lists(places[order], offsets), to_lists(labels[order], offsets)
             yield pa.record_batch([ids[order][offsets[:-1]], *lists], ["id", "places", "labels"])
 
-    regrouped = _shuffle(_shuffle(rows, by_key, cells), by_id, cells)
+    regrouped = _shuffle(_shuffle(rows, by_key, estimate), by_id, estimate)
     return regrouped.mapInArrow(listed, "id long, places array<long>, labels array<long>")
 
 
@@ -114,8 +113,14 @@ def _holders(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, hot_keys: pd
     return Holders(keys[order[offsets[:-1]]], hot[shared], ids[order], places[order], offsets)
 
 
-def _shuffle(rows: DataFrame, produce: Callable[..., Iterator[tuple[np.ndarray, ...]]], cells: int) -> DataFrame:
-    """Send the entries that ``produce`` makes, each a route and three numbers, to the cell of their route."""
+def _shuffle(rows: DataFrame, produce: Callable[..., Iterator[tuple[np.ndarray, ...]]], estimate: float) -> DataFrame:
+    """Send the entries that ``produce`` makes, each a route and three numbers, to the cell of their route.
+
+    Every task gets as many cells, and no more than memory requires: the fewer cells, the longer the arrays.
+    """
+    useful = max(math.ceil(estimate / _FEWEST_KEYS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(useful, shuffle_partitions(rows))
+    cells = tasks * max(math.ceil(estimate / tasks / _KEYS_PER_CELL), 1)
 
     def deal(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         routes, *columns = zip(*parts, strict=True)
@@ -123,7 +128,7 @@ def _shuffle(rows: DataFrame, produce: Callable[..., Iterator[tuple[np.ndarray,
         order = np.argsort(cell, kind="stable")
         offsets = run_offsets(changes(cell[order]))
         lists = [to_lists(np.concatenate(column)[order], offsets) for column in columns]
-        return pa.record_batch([cell[order[offsets[:-1]]].astype(np.int64), *lists], ["cell", "a", "b", "c"])
+        return pa.record_batch([cell[order[offsets[:-1]]].astype(np.int32), *lists], ["cell", "a", "b", "c"])
 
     def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, count = [], 0
@@ -136,7 +141,7 @@ def _shuffle(rows: DataFrame, produce: Callable[..., Iterator[tuple[np.ndarray,
         if count:
             yield deal(waiting)
 
-    return rows.mapInArrow(dealt, _DEALT).repartition("cell").sortWithinPartitions("cell")
+    return rows.mapInArrow(dealt, _DEALT).repartitionById(tasks, "cell").sortWithinPartitions("cell")
 
 
 def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
