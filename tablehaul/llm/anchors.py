@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tablehaul.llm.arrays import changes, from_lists, list_numbers, mix, offsets_of, ranges, run_offsets
+from tablehaul.llm.arrays import changes, from_lists, list_numbers, mix, offsets_of, ranges, run_offsets, to_binaries
 from tablehaul.llm.shared_keys import Holders, Keys
 from tablehaul.llm.words import hash_byte_windows, text_bytes, text_portions
 
@@ -30,13 +30,8 @@ def fragments(batch: pa.RecordBatch, width: int) -> Iterator[Keys]:
         anchors, span = hash_byte_windows(data, anchor_bytes), 1
         while step := min(span, width - anchor_bytes + 1 - span):
             anchors, span = np.minimum(anchors[:-step], anchors[step:]), span + step
-        ends = np.maximum(offsets[1:] - width + 1, offsets[:-1])
-        marks, edges = changes(anchors), np.concatenate([offsets, ends])
-        marks[edges[edges < len(marks)]] = True
-        bounds = run_offsets(marks)
-        starts, text = bounds[:-1], np.searchsorted(offsets, bounds[:-1], "right") - 1
-        places, inside = (starts - offsets[text]) << _COUNT_BITS | np.diff(bounds), starts < ends[text]
-        yield Keys(anchors[starts[inside]], text[inside] + part.start, places[inside])
+        starts, windows, text = _stretches(changes(anchors), offsets, width)
+        yield Keys(anchors[starts], text + part.start, (starts - offsets[text]) << _COUNT_BITS | windows)
 
 
 def homes(holders: Holders, crowd_windows: int) -> np.ndarray:
@@ -63,7 +58,31 @@ def runs(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
         starts, home, text = starts[bounds[:-1]], home[bounds[:-1]], text[bounds[:-1]]
         # Texts under one id get each other's places as well. Further runs of a text's own bytes do no harm.
         lengths = np.maximum(np.minimum(ends, np.diff(offsets)[text]) - starts, 0)
-        buffers = offsets_of(lengths).astype(np.int32), data[ranges(offsets[text] + starts, lengths)]
-        cut = pa.Array.from_buffers(pa.binary(), len(lengths), [None, *map(pa.py_buffer, buffers)])
+        cut = to_binaries(data[ranges(offsets[text] + starts, lengths)], offsets_of(lengths))
         columns = {"key": batch["key"][part].take(text), "start": starts, "home": home, "bytes": cut}
         yield pa.record_batch(columns).filter(pa.array(lengths >= width))
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray, width: int, longest: int) -> tuple[np.ndarray, ...]:
+    """Start, length and run of overlapping pieces that hold each window of the runs once.
+
+    The content decides where to cut, so runs that share a passage at different places share most of its pieces.
+    """
+    stride = longest - width + 1
+    hashes = hash_byte_windows(data, min(width, 8))[: len(data) - width + 1]
+    starts, windows, run = _stretches(hashes < 2**63 // stride, offsets, width)
+    counts = -(-windows // stride)
+    skipped = stride * ranges(0, counts)
+    lengths = np.minimum(np.repeat(windows, counts) - skipped, stride) + width - 1
+    return np.repeat(starts, counts) + skipped, lengths, np.repeat(run, counts)
+
+
+def _stretches(marks: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Cut each text's windows before the marked ones: the first window, the number of windows, and the text."""
+    ends = np.maximum(offsets[1:] - width + 1, offsets[:-1])
+    edges = np.concatenate([offsets, ends])
+    marks[edges[edges < len(marks)]] = True
+    bounds = run_offsets(marks)
+    text = np.searchsorted(offsets, bounds[:-1], "right") - 1
+    inside = bounds[:-1] < ends[text]
+    return bounds[:-1][inside], np.diff(bounds)[inside], text[inside]

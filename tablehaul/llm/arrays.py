@@ -94,6 +94,12 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def to_binaries(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.BinaryArray:
+    """Build a binary column from lists of bytes."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a column of lists of numbers."""
     return np.asarray(pc.list_flatten(column)), offsets_of(np.asarray(pc.list_value_length(column).fill_null(0)))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.arrays import as_sets, from_lists, to_lists
+from tablehaul.llm.arrays import as_sets, from_lists, to_binaries, to_lists
 from tablehaul.llm.words import hash_byte_windows, text_bytes, text_function
 from tablehaul.operators.skew import lookup
 
@@ -79,7 +79,6 @@ def as_text(sketch: Column) -> Column:
 
     def digits(sketches: pa.Array) -> pa.Array:
         hashes, offsets = from_lists(sketches)
-        buffers = (offsets * 16).astype(np.int32), hashes.astype(">i8").tobytes().hex().encode()
-        return pa.StringArray.from_buffers(len(sketches), *map(pa.py_buffer, buffers))
+        return to_binaries(hashes.astype(">i8").tobytes().hex().encode(), offsets * 16).cast(pa.string())
 
     return F.arrow_udf(digits, "string")(sketch)

@@ -30,6 +30,7 @@ from tablehaul.llm.arrays import (
     portions,
     ranges,
     run_offsets,
+    to_binaries,
     to_lists,
     to_structs,
     whole_groups,
@@ -43,6 +44,8 @@ from tablehaul.operators.skew import lookup
 MIN_BYTES = 50
 CROWD_WINDOWS = 1 << 13
 
+# A piece of the longest length that can be sorted must still hold many windows.
+_WIDEST_WINDOW = 200
 _COLLECTION_BYTES = 1 << 18
 _CUT = "struct<n_bytes: long, spans: array<struct<start: long, end: long>>, kept: binary>"
 
@@ -63,8 +66,8 @@ def drop_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd_windo
 
 
 def _cut(docs: DataFrame, width: int, crowd_windows: int) -> DataFrame:
-    if not 0 < width <= MAX_LENGTH:
-        raise ValueError(f"min_bytes must be from 1 to {MAX_LENGTH}")
+    if not 0 < width <= _WIDEST_WINDOW:
+        raise ValueError(f"min_bytes must be from 1 to {_WIDEST_WINDOW}")
     runs = stored(_runs(docs, width, crowd_windows), "runs")
     # Equal runs are sorted once, for the first document that has them. Later documents lose them whole.
     figures = F.min("key.doc_id").alias("first_id"), F.first("bytes").alias("bytes")
@@ -111,24 +114,33 @@ def _sorted_repeats(runs: DataFrame, width: int) -> DataFrame:
 
 
 def _search_collection(runs: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """Sort the runs as overlapping pieces of about two windows, which keeps the number of columns small."""
+    """Sort the runs as short overlapping pieces, which keeps the columns few. Like runs, equal pieces count once."""
     data, offsets = text_bytes(runs["bytes"])
-    stride = min(width + width // 4, MAX_LENGTH - width + 1)
-    counts = -(-(np.diff(offsets) - width + 1) // stride)
-    run = np.repeat(np.arange(len(runs)), counts)
-    starts = offsets[run] + stride * ranges(0, counts)
-    lengths = np.minimum(stride + width - 1, offsets[run + 1] - starts)
-    origins = ranges(starts, lengths).astype(np.int32)
-
-    blocks = [(block["start"].copy(), block["lcp"] >= width) for block in sorted_suffixes(data[origins], offsets_of(lengths))]
+    starts, lengths, run = anchors.pieces(data, offsets, width, min(2 * width + width // 4, MAX_LENGTH))
+    encoded = to_binaries(data[ranges(starts, lengths)], offsets_of(lengths)).dictionary_encode()
+    piece, ids = np.asarray(encoded.indices), np.asarray(runs["first_id"])[run]
+    first_ids = np.full(len(encoded.dictionary), ids.max())
+    np.minimum.at(first_ids, piece, ids)
+
+    symbols, piece_offsets = text_bytes(encoded.dictionary)
+    later = _later_windows(symbols, piece_offsets, first_ids, width)
+    later_offsets, is_copy = np.searchsorted(later, piece_offsets), ids > first_ids[piece]
+    counts = np.diff(later_offsets)[piece] * ~is_copy
+    windows = later[ranges(later_offsets[piece], counts)] + np.repeat(starts - piece_offsets[piece], counts)
+    first, end, run = _union(
+        np.append(windows, starts[is_copy]), np.append(windows + width, (starts + lengths)[is_copy]), offsets
+    )
+    return pa.record_batch({"run": runs["run"].take(run), "from": first - offsets[run], "to": end - offsets[run]})
+
+
+def _later_windows(symbols: np.ndarray, offsets: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
+    """Where, in ascending order, a window starts that a string with a smaller id has too."""
+    blocks = [(block["start"].copy(), block["lcp"] >= width) for block in sorted_suffixes(symbols, offsets)]
     suffixes, continues = map(np.concatenate, zip(*blocks, strict=True))
     repeated = continues | np.roll(continues, -1)
-    windows, groups = origins[suffixes[repeated]], run_offsets(~continues[repeated])
-    ids = np.asarray(runs["first_id"])[np.searchsorted(offsets, windows, "right") - 1]
-    later = np.sort(windows[ids > np.repeat(np.minimum.reduceat(ids, groups[:-1]), np.diff(groups))])
-
-    first, end, run = _union(later, later + width, offsets)
-    return pa.record_batch({"run": runs["run"].take(run), "from": first - offsets[run], "to": end - offsets[run]})
+    windows, groups = suffixes[repeated].astype(np.int64), run_offsets(~continues[repeated])
+    ids = ids[np.searchsorted(offsets, windows, "right") - 1]
+    return np.sort(windows[ids > np.repeat(np.minimum.reduceat(ids, groups[:-1]), np.diff(groups))])
 
 
 def _crowded_repeats(runs: DataFrame, width: int) -> DataFrame:
@@ -142,8 +154,10 @@ def _crowded_repeats(runs: DataFrame, width: int) -> DataFrame:
 
 
 def _union(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join spans, sorted by start, that touch or overlap within one text. Returns starts, ends and texts."""
-    text, reach = np.searchsorted(offsets, starts, "right") - 1, np.maximum.accumulate(ends)
+    """Join spans that touch or overlap within one text. Returns starts, ends and texts, in order."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    text = np.searchsorted(offsets, starts, "right") - 1
     bounds = run_offsets(changes(text) | (starts > np.roll(reach, 1)))
     return starts[bounds[:-1]], reach[bounds[1:] - 1], text[bounds[:-1]]
 
@@ -151,14 +165,13 @@ def _union(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[n
 def _without_spans(texts: pa.Array, edges: pa.Array) -> pa.StructArray:
     """Cut from each text the spans whose starts and ends alternate in ``edges``."""
     (data, offsets), (places, place_offsets) = text_bytes(texts), from_lists(edges)
-    spans = (places + offsets[list_numbers(place_offsets)]).reshape(-1, 2)
-    starts, ends, text = _union(*spans[np.argsort(spans[:, 0])].T, offsets)
+    places = places + offsets[list_numbers(place_offsets)]
+    starts, ends, text = _union(places[::2], places[1::2], offsets)
     stays = np.ones(len(data), bool)
     stays[ranges(starts, ends - starts)] = False
     span_offsets = np.searchsorted(starts, offsets)
-    buffers = (offsets - offsets_of(ends - starts)[span_offsets]).astype(np.int32), data[stays]
     return to_structs(
         n_bytes=np.diff(offsets),
         spans=to_lists(to_structs(start=starts - offsets[text], end=ends - offsets[text]), span_offsets),
-        kept=pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)]),
+        kept=to_binaries(data[stays], offsets - offsets_of(ends - starts)[span_offsets]),
     )
