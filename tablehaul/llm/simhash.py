@@ -1,4 +1,9 @@
-"""SimHash fingerprints of lines (Charikar 2002), and the test that two lines are near copies."""
+"""SimHash fingerprints of lines (Charikar 2002), and the test that two lines are near copies.
+
+Each bit is the majority vote of a line's distinct words. In a short line one changed word would turn too many
+votes for any block of bits to survive. So the projections are sparse: each block is voted on by a half of the
+vocabulary of its own, and a changed word leaves about a quarter of the blocks untouched, however short the line.
+"""
 
 from dataclasses import dataclass
 
@@ -13,7 +18,9 @@ from tablehaul.llm.words import BY_PUNCTUATION, Words, split_words
 BLOCK_BITS = 32
 
 _FEATURE_BITS = 40
-_LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+_LOWEST_BIT_OF_EACH_BYTE = 0x01010101
+# With fewer voters, a few common words would give very many lines the same block. Then all words vote.
+_FEWEST_VOTERS = 4
 
 
 def normalised_words(lines: pa.Array) -> Words:
@@ -36,8 +43,8 @@ class LineSimHash:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.blocks < 2 or self.blocks % 2:
-            raise ValueError("blocks must be even and at least 2")
+        if self.blocks not in range(2, 65, 2):
+            raise ValueError("blocks must be an even number from 2 to 64")
 
     def sign(self, lines: pa.Array) -> tuple[np.ndarray, ...]:
         """For the lines that have words: their numbers, word counts, a hash of the word order, and fingerprints."""
@@ -47,8 +54,14 @@ class LineSimHash:
         offsets = offsets_of(counts)
         wordings = reduce_lists(np.add, mix(hashes + ranges(0, counts).view(np.uint64) * GOLDEN), offsets)
         features, offsets = _features(hashes, offsets)
-        parts = [_majority(mix(features + seed), offsets) for seed in seeds(self.blocks * BLOCK_BITS // 64, self.seed)]
-        return numbers, counts, wordings.view(np.int64), np.stack(parts, axis=1)
+        halves, blocks = mix(features), []
+        for number, multiplier in enumerate(seeds(self.blocks, self.seed) | 1):
+            votes = (halves >> number & 1).astype(bool)
+            votes |= np.repeat(np.add.reduceat(votes, offsets[:-1]) < _FEWEST_VOTERS, np.diff(offsets))
+            voters = np.flatnonzero(votes)
+            ballots = (features[voters] * multiplier >> BLOCK_BITS).astype(np.uint32)
+            blocks.append(_majority(ballots, np.searchsorted(voters, offsets)))
+        return numbers, counts, wordings.view(np.int64), np.stack(blocks, axis=1).view(np.uint64)
 
     def max_bits(self, left_counts: np.ndarray, right_counts: np.ndarray) -> np.ndarray:
         """The bits in which the fingerprints may differ, or -1 if the word counts rule a link out."""
@@ -62,7 +75,8 @@ class LineSimHash:
         allowed, common = self._max_edits(ones.counts(), others.counts()), np.minimum(ones.counts(), others.counts())
         # Replacing word for word is one way to edit; only where it is too costly must the best way be found.
         differs = one_hashes[ranges(ones.offsets[:-1], common)] != other_hashes[ranges(others.offsets[:-1], common)]
-        edits = reduce_lists(np.add, differs.astype(np.int64), offsets_of(common)) + abs(ones.counts() - others.counts())
+        edits = reduce_lists(np.add, differs.astype(np.int64), offsets_of(common))
+        edits += abs(ones.counts() - others.counts())
         for pair in np.flatnonzero(edits > allowed):
             one = one_hashes[ones.offsets[pair] : ones.offsets[pair + 1]]
             other = other_hashes[others.offsets[pair] : others.offsets[pair + 1]]
@@ -74,22 +88,22 @@ class LineSimHash:
 
 
 def _features(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's distinct words, so that common words do not make all long lines alike.
-
-    Where their number is even one counts twice, so that no vote is tied.
-    """
+    """Each line's distinct words. Counting repeats would let common words make all long lines alike."""
     tagged = np.sort(list_numbers(offsets).view(np.uint64) << _FEATURE_BITS | hashes >> (64 - _FEATURE_BITS))
-    tagged = tagged[changes(tagged)]
-    counts = np.bincount((tagged >> _FEATURE_BITS).view(np.int64))
-    doubled = offsets_of(counts)[:-1][counts % 2 == 0]
-    return np.insert(tagged, doubled, tagged[doubled]) & ((1 << _FEATURE_BITS) - 1), offsets_of(counts | 1)
+    distinct = np.flatnonzero(changes(tagged))
+    return tagged[distinct] & ((1 << _FEATURE_BITS) - 1), np.searchsorted(distinct, offsets)
 
 
-def _majority(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each list, the bits that most of its hashes have. Eight are counted at once, in the bytes of one number."""
+def _majority(ballots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each list, the bits that most of its ballots have; the first ballot settles ties.
+
+    Four bits are counted at once, in the bytes of one number, which hold up to 255 votes.
+    """
     counts = np.diff(offsets)
     rounds = -(-counts // 255)
     starts = np.repeat(offsets[:-1], rounds) + 255 * ranges(0, rounds)
-    sums = np.stack([np.add.reduceat(hashes >> bit & _LOWEST_BIT_OF_EACH_BYTE, starts) for bit in range(8)], axis=1)
-    votes = np.add.reduceat(sums.view(np.uint8), offsets_of(rounds)[:-1], dtype=np.int32)
-    return np.packbits(votes > counts[:, None] // 2).view(np.uint64)
+    sums = [np.add.reduceat(ballots >> bit & _LOWEST_BIT_OF_EACH_BYTE, starts, dtype=np.uint32) for bit in range(8)]
+    by_bit = np.stack([part.view(np.uint8) for part in sums], axis=1).reshape(-1, BLOCK_BITS)
+    lead = 2 * np.add.reduceat(by_bit, offsets_of(rounds)[:-1], dtype=np.int32) - counts[:, None]
+    won, tied = (np.packbits(bits, bitorder="little").view(np.uint32) for bits in (lead > 0, lead == 0))
+    return won | tied & ballots[offsets[:-1]]
