@@ -2,15 +2,18 @@
 
 import pickle
 import string
+from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehaul.input_size import fits_broadcast
+from tablehaul.input_size import fits_broadcast, input_bytes
+from tablehaul.operators.skew import lookup
 from tablehaul.storage.scratch import scratch_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MODEL_BROADCAST_BYTES = 16 << 20
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -52,6 +55,17 @@ def join_documents(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
     return docs.join(F.broadcast(decisions) if fits_broadcast(decisions) else decisions, "key", how)
 
 
+def lookup_in_model(rows: DataFrame, model: DataFrame, on: str, spread_by: Sequence[str], how: str) -> DataFrame:
+    """Join every word or character of a corpus to a stored model with one row per key.
+
+    Shuffling so many rows costs far more than the session's broadcast limit supposes, so the model is broadcast
+    up to a larger size of its own. Beyond that, the join is a salted shuffle.
+    """
+    if input_bytes(model) <= _MODEL_BROADCAST_BYTES:
+        return rows.join(F.broadcast(model), on, how)
+    return lookup(rows, model, [on], spread_by, how)
+
+
 class _WithItsCode:
     """Unpickles as the wrapped object. Broadcasts use plain pickle, which would only name the object's class."""
 

@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablehaul.frames import small_table
-from tablehaul.llm.frames import document_key, join_documents, lower_ascii, rolling, stored
+from tablehaul.llm.frames import document_key, join_documents, lookup_in_model, lower_ascii, rolling, stored
 from tablehaul.llm.license_notices import NAMES, NOTICES
-from tablehaul.operators.skew import lookup
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -53,7 +52,7 @@ def scan_licenses(
     # Each text's summary rides on its first run, so that the corpus is read and split only once.
     opens_text = F.coalesce("word", F.lit(0)) == 0
     runs = runs.withColumns({"summary": F.when(opens_text, F.col("summary")), "hash": F.xxhash64("run")})
-    joined = lookup(runs, _index(notices, voting), ["hash"], ["key", "word"])
+    joined = lookup_in_model(runs, _index(notices, voting), "hash", ["key", "word"], "left")
     found = stored(joined.where(opens_text | F.col("places").isNotNull()).drop("hash"), "license-votes")
 
     votes = found.select("key", "word", "run", F.inline("places")).where(F.col("run") == F.col("notice_run"))
@@ -89,7 +88,7 @@ def _index(notices: DataFrame, voting: Voting) -> DataFrame:
         F.posexplode(rolling(F.col("words"), voting.run_words)).alias("notice_word", "notice_run"),
     )
     places = F.collect_list(F.struct("notice", "notice_word", "notice_run")).alias("places")
-    return stored(runs.groupBy(F.xxhash64("notice_run").alias("hash")).agg(places).hint("rebalance"), "license-index")
+    return stored(runs.groupBy(F.xxhash64("notice_run").alias("hash")).agg(places), "license-index")
 
 
 def _verified_spans(votes: DataFrame, voting: Voting) -> DataFrame:
