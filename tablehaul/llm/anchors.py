@@ -53,7 +53,8 @@ def runs(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
         (data, offsets), (places, place_offsets) = text_bytes(batch["text"][part]), from_lists(batch["places"][part])
         home, text = from_lists(batch["labels"][part])[0], list_numbers(place_offsets)
         starts, windows = np.divmod(places, 1 << _COUNT_BITS)
-        bounds = run_offsets(changes(text) | changes(home) | (home == CROWDED) | (starts != np.roll(starts + windows, 1)))
+        after_gap = starts != np.roll(starts + windows, 1)
+        bounds = run_offsets(changes(text) | changes(home) | (home == CROWDED) | after_gap)
         ends = (starts + windows)[bounds[1:] - 1] + width - 1
         starts, home, text = starts[bounds[:-1]], home[bounds[:-1]], text[bounds[:-1]]
         # Texts under one id get each other's places as well. Further runs of a text's own bytes do no harm.

@@ -3,9 +3,10 @@
 This is the construction of Bauer, Cox and Rosone (2013), with the common prefixes of Cox et al. (2016). Pass ``j``
 inserts every string's suffix of length ``j``. It reads the previous pass's file once, from front to back, writes the
 next one, and notes on the way where the suffixes of the following pass belong. Besides the strings, memory holds
-one block of the file and a few numbers per string. The files are a task's private spill, gone when it ends.
+one block of the file and a few numbers per string. The two files have no names and end with the call.
 """
 
+import io
 import tempfile
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
@@ -24,24 +25,27 @@ _NO_BOUND = 0xFF
 
 
 class _Changes(NamedTuple):
-    """What a pass does, by ascending row of its new file: set the common prefix, and insert a string's suffix (or -1)."""
+    """A pass's work by ascending row of its new file: the common prefix to set, and the string to insert or -1."""
 
     rows: np.ndarray
     lcps: np.ndarray
     strings: np.ndarray
 
 
-def sorted_suffixes(data: np.ndarray, offsets: np.ndarray, block_entries: int = 1 << 16) -> Iterator[np.ndarray]:
+def sorted_suffixes(
+    data: np.ndarray, offsets: np.ndarray, folder: str | None, block_entries: int = 1 << 16
+) -> Iterator[np.ndarray]:
     """Yield, in blocks, the ``ENTRY`` of each suffix of each string. Equal suffixes are in the order of their strings.
 
-    The empty suffixes come first. No common prefix runs past the end of a string.
+    The empty suffixes come first. No common prefix runs past the end of a string. The files lie in ``folder``, or
+    in memory if there is none.
     """
     lengths, count = np.diff(offsets), len(offsets) - 1
     if lengths.max(initial=0) > MAX_LENGTH:
         raise ValueError(f"strings may have at most {MAX_LENGTH} bytes")
     symbols = np.append(np.minimum(data, STRING_START - 1), np.uint8(STRING_START))
     changes, size = _Changes(np.arange(count), np.zeros(count, np.uint8), np.arange(count)), 0
-    with tempfile.TemporaryFile() as old, tempfile.TemporaryFile() as new:
+    with _work_file(folder) as old, _work_file(folder) as new:
         for column in range(lengths.max(initial=0) + 1):
             strings = changes.strings[changes.strings >= 0]
             entries, starts = np.zeros(len(strings), ENTRY), offsets[strings + 1] - column
@@ -59,6 +63,10 @@ def sorted_suffixes(data: np.ndarray, offsets: np.ndarray, block_entries: int =
             yield np.frombuffer(old.read(min(block_entries, size - start) * ENTRY.itemsize), ENTRY)
 
 
+def _work_file(folder: str | None) -> BinaryIO:
+    return tempfile.TemporaryFile(dir=folder) if folder else io.BytesIO()
+
+
 def _merged(
     old: BinaryIO, changes: _Changes, entries: np.ndarray, size: int, block_entries: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

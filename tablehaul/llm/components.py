@@ -28,11 +28,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
         if _settled(pointers):
             return pointers
         onward = pointers.groupBy("id").agg(F.min("group")).toDF("group", "onward")
-        pointers = lookup(pointers, onward, ["group"], ["id"]).select("id", F.coalesce("onward", "group").alias("group"))
+        moved = lookup(pointers, onward, ["group"], ["id"])
+        pointers = moved.select("id", F.coalesce("onward", "group").alias("group"))
 
 
 def first_of_groups(groups: DataFrame, members: DataFrame, order: str) -> DataFrame:
-    """For each ``id`` in a group of several, the smallest value, ``first``, that the group has in ``members[order]``."""
+    """For each ``id`` in a group of several, its group's smallest value of ``members[order]``, as ``first``."""
     linked = groups.union(groups.select("group", "group").distinct())
     firsts = linked.join(members.select("id", order), "id").groupBy("group").agg(F.min(order).alias("first"))
     return lookup(linked, firsts, ["group"], ["id"], "inner").select("id", "first")

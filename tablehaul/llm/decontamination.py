@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.frames import union_all
-from tablehaul.llm.frames import broadcast_object, join_documents, stored, wrapped
+from tablehaul.llm.frames import broadcast_object, join_documents, stored, unwrapped, wrapped
 from tablehaul.llm.window_set import SCAN_TYPE, SPAN_TYPE, WindowSet
 from tablehaul.llm.words import text_function
 
@@ -51,8 +51,7 @@ def cut_contaminated_spans(
     ends = F.array_append(F.col("spans.first_byte"), F.length(data).cast("long"))
     pieces = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
     text = F.when(data.isNotNull(), F.array_join(pieces, ""))
-    scanned = _scan(docs, benchmark, window_words, block_bytes)
-    return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return unwrapped(_scan(docs, benchmark, window_words, block_bytes), text)
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:

@@ -67,7 +67,7 @@ def merge_sketches(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def containment_in_corpus(sketches: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Per doc_id, estimate the share of its shingles that a ``corpus`` from ``merge_sketches`` has; null if it has none."""
+    """Per doc_id, the share of its sketch that a ``corpus`` from ``merge_sketches`` has; null if it is empty."""
     hashes = sketches.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct()
     known = corpus.select("hash", F.lit(True).alias("known")).distinct()
     share = F.try_divide(F.count("known"), F.count("hash"))

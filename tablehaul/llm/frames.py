@@ -50,6 +50,11 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def unwrapped(rows: DataFrame, text: Column) -> DataFrame:
+    """The ``wrapped`` documents with their own columns again, and a new text."""
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 def join_documents(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join rows to a stored table by ``key``. The texts stay where they are if that table is small enough."""
     return docs.join(F.broadcast(decisions) if fits_broadcast(decisions) else decisions, "key", how)

@@ -20,6 +20,7 @@ from tablehaul.llm.frames import document_key, join_documents, lookup_in_model,
 from tablehaul.llm.license_notices import NAMES, NOTICES
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_MENTIONS = "array<struct<word: long, label: string>>"
 
 
 @dataclass(frozen=True)
@@ -70,11 +71,11 @@ def _words(text: str) -> Column:
 
 def _mentions(names: Mapping[str, str]) -> Column:
     """Where the names stand in ``words``. Only texts that have a name's first word are searched for the rest."""
-    words, mentions = F.col("words"), [F.array().cast("array<struct<word: long, label: string>>")]
+    words, mentions = F.col("words"), [F.array().cast(_MENTIONS)]
 
     def places(name: list[str], label: str) -> Column:
         starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: F.slice(words, at, len(name)) == F.lit(name))
-        found = F.transform(starts, lambda at: F.struct((at - 1).cast("long").alias("word"), F.lit(label).alias("label")))
+        found = F.transform(starts, lambda at: F.struct(at - 1, F.lit(label))).cast(_MENTIONS)
         return F.when(F.array_contains(words, name[0]), found).otherwise(F.array())
 
     return F.sort_array(F.concat(*mentions, *(places(name.split(), label) for name, label in names.items())))
@@ -108,7 +109,7 @@ def _verified_spans(votes: DataFrame, voting: Voting) -> DataFrame:
     new_words = F.when(opens, width).otherwise(F.least(step, notice_step, F.lit(width)))
     strongest = Window.partitionBy("key", "notice", "band", "word").orderBy(F.desc("votes"), "diagonal")
     spans = (
-        bands.select("key", "notice", "band", "diagonal", F.size("words").alias("votes"), F.explode("words").alias("word"))
+        bands.select("*", F.size("words").alias("votes"), F.explode("words").alias("word"))
         .withColumns({"notice_word": F.col("word") - F.col("diagonal"), "choice": F.row_number().over(strongest)})
         .where("choice = 1")
         .withColumns({"opens": opens, "new_words": new_words})

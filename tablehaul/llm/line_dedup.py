@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablehaul.llm.arrays import from_lists, list_numbers, offsets_of, ranges, reduce_lists, to_lists, to_structs
 from tablehaul.llm.components import first_of_groups
-from tablehaul.llm.frames import document_key, document_order, join_documents, stored, wrapped
+from tablehaul.llm.frames import document_key, document_order, join_documents, stored, unwrapped, wrapped
 from tablehaul.llm.linking import Likeness, link_groups
 from tablehaul.llm.shared_keys import Keys, shared_keys
 from tablehaul.llm.simhash import BLOCK_BITS, LineSimHash
@@ -44,7 +44,7 @@ def dedup_lines(docs: DataFrame, method: LineSimHash = LineSimHash()) -> DataFra
 def drop_repeated_lines(docs: DataFrame, method: LineSimHash = LineSimHash()) -> DataFrame:
     """The rows of ``docs`` with the remaining ``text``. A document that loses all its lines with words goes."""
     rows = _trimmed(docs, method).where("kept IS NOT NULL OR size(trimmed.removed_lines) = 0")
-    return rows.select(F.col("row").withField("text", F.col("trimmed.text")).alias("row")).select("row.*")
+    return unwrapped(rows, F.col("trimmed.text"))
 
 
 def _distinct_lines(docs: DataFrame, method: LineSimHash) -> DataFrame:
@@ -84,6 +84,7 @@ def _candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _trimmed(docs: DataFrame, method: LineSimHash) -> DataFrame:
     kept = stored(find_kept_lines(docs, method).groupBy("key").agg(F.collect_list("line").alias("kept")), "kept-lines")
+    # The mark keeps Spark from running the function a second time for a filter on its result.
     trimmed = text_function(_keep_lines, _TRIMMED).asNondeterministic()("row.text", "kept")
     return join_documents(wrapped(docs), kept, "left").withColumn("trimmed", trimmed)
 
@@ -101,7 +102,8 @@ def _chosen_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
 def _keep_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
     (lines, offsets), (kept, kept_offsets) = _split_lines(texts), from_lists(numbers)
     data, byte_offsets = text_bytes(lines)
-    goes = reduce_lists(np.maximum, np.frombuffer(data.tobytes().translate(BY_PUNCTUATION), np.uint8), byte_offsets) > BLANK
+    in_word = np.frombuffer(data.tobytes().translate(BY_PUNCTUATION), np.uint8) != BLANK
+    goes = reduce_lists(np.logical_or, in_word, byte_offsets)
     goes[offsets[list_numbers(kept_offsets)] + kept] = False
     removed = np.flatnonzero(goes)
     removed_offsets = np.searchsorted(removed, offsets)

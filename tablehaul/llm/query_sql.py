@@ -41,7 +41,8 @@ WITH texts AS (
 widths AS (SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0),
 windows AS (
     SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS first, unnest(
-        list_transform(range(1, len(words) - width + 2), lambda place: array_to_string(words[place:place + width - 1], ' '))
+        list_transform(range(1, len(words) - width + 2),
+                       lambda place: array_to_string(words[place:place + width - 1], ' '))
     ) AS wording
     FROM texts JOIN widths ON NOT is_item OR width = least(len(words), 10)
 ),

@@ -36,10 +36,11 @@ from tablehaul.llm.arrays import (
     whole_groups,
 )
 from tablehaul.llm.collection_bwt import MAX_LENGTH, sorted_suffixes
-from tablehaul.llm.frames import document_key, join_documents, stored, wrapped
+from tablehaul.llm.frames import document_key, join_documents, stored, unwrapped, wrapped
 from tablehaul.llm.shared_keys import shared_keys
 from tablehaul.llm.words import text_bytes, text_function
 from tablehaul.operators.skew import lookup
+from tablehaul.storage.scratch import scratch_folder
 
 MIN_BYTES = 50
 CROWD_WINDOWS = 1 << 13
@@ -62,7 +63,7 @@ def find_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd_windo
 def drop_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd_windows: int = CROWD_WINDOWS) -> DataFrame:
     """All rows of ``docs`` with the remaining ``text``. What is left of a character that was cut becomes U+FFFD."""
     text = F.when(F.col("row.text").isNotNull(), F.make_valid_utf8(F.col("cut.kept").cast("string")))
-    return _cut(docs, min_bytes, crowd_windows).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return unwrapped(_cut(docs, min_bytes, crowd_windows), text)
 
 
 def _cut(docs: DataFrame, width: int, crowd_windows: int) -> DataFrame:
@@ -102,18 +103,21 @@ def _runs(docs: DataFrame, width: int, crowd_windows: int) -> DataFrame:
 
 def _sorted_repeats(runs: DataFrame, width: int) -> DataFrame:
     """The stretches (run, from, to) whose windows a run of an earlier document has, found in collections of homes."""
+    # The files of the passes go to the shared folder if it is mounted. An object store is too slow for so many.
+    (scratch := scratch_folder(runs.sparkSession, "suffixes")).create()
+    folder = scratch.uri.removeprefix("file:") if scratch.uri.startswith("file:") else None
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "home"):
             bounds = run_offsets(changes(np.asarray(batch["home"])))
             for homes in portions(np.diff(text_bytes(batch["bytes"])[1][bounds]), _COLLECTION_BYTES):
-                yield _search_collection(batch[bounds[homes.start] : bounds[homes.stop]], width)
+                yield _search_collection(batch[bounds[homes.start] : bounds[homes.stop]], width, folder)
 
     dealt = runs.select("home", "run", "first_id", "bytes").repartition("home").sortWithinPartitions("home")
     return dealt.mapInArrow(search, "run long, from long, to long")
 
 
-def _search_collection(runs: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _search_collection(runs: pa.RecordBatch, width: int, folder: str | None) -> pa.RecordBatch:
     """Sort the runs as short overlapping pieces, which keeps the columns few. Like runs, equal pieces count once."""
     data, offsets = text_bytes(runs["bytes"])
     starts, lengths, run = anchors.pieces(data, offsets, width, min(2 * width + width // 4, MAX_LENGTH))
@@ -123,7 +127,7 @@ def _search_collection(runs: pa.RecordBatch, width: int) -> pa.RecordBatch:
     np.minimum.at(first_ids, piece, ids)
 
     symbols, piece_offsets = text_bytes(encoded.dictionary)
-    later = _later_windows(symbols, piece_offsets, first_ids, width)
+    later = _later_windows(sorted_suffixes(symbols, piece_offsets, folder), piece_offsets, first_ids, width)
     later_offsets, is_copy = np.searchsorted(later, piece_offsets), ids > first_ids[piece]
     counts = np.diff(later_offsets)[piece] * ~is_copy
     windows = later[ranges(later_offsets[piece], counts)] + np.repeat(starts - piece_offsets[piece], counts)
@@ -133,9 +137,9 @@ def _search_collection(runs: pa.RecordBatch, width: int) -> pa.RecordBatch:
     return pa.record_batch({"run": runs["run"].take(run), "from": first - offsets[run], "to": end - offsets[run]})
 
 
-def _later_windows(symbols: np.ndarray, offsets: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
+def _later_windows(entries: Iterable[np.ndarray], offsets: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
     """Where, in ascending order, a window starts that a string with a smaller id has too."""
-    blocks = [(block["start"].copy(), block["lcp"] >= width) for block in sorted_suffixes(symbols, offsets)]
+    blocks = [(block["start"].copy(), block["lcp"] >= width) for block in entries]
     suffixes, continues = map(np.concatenate, zip(*blocks, strict=True))
     repeated = continues | np.roll(continues, -1)
     windows, groups = suffixes[repeated].astype(np.int64), run_offsets(~continues[repeated])

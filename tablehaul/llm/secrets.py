@@ -45,7 +45,11 @@ MORE_KINDS = (
     Kind("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Kind("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 1, 32),
     Kind("url_password", r"://[^\s/:@]{1,64}:([^\s/@]{1,256})(?=@)", 1, 6),
-    Kind("random", r"(?<![A-Za-z0-9])(?=[A-Za-z0-9]{24})(?=[A-Za-z]*\d)(?=[a-z\d]*[A-Z])(?=[A-Z\d]*[a-z])[A-Za-z\d]+", weak=True),
+    Kind(
+        "random",
+        r"(?<![A-Za-z\d])(?=[A-Za-z\d]{24})(?=[A-Za-z]*\d)(?=[a-z\d]*[A-Z])(?=[A-Z\d]*[a-z])[A-Za-z\d]+",
+        weak=True,
+    ),
 )
 
 # What people write where a real value should go.

@@ -34,7 +34,7 @@ class CnnSettings:
     seed: int = 0
 
 
-def _hash_words(texts: pa.Array, settings: CnnSettings) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, settings: CnnSettings) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit hashes of each word and of its stems, one line per word, and the offsets of the texts."""
     words = split_words(pc.utf8_lower(texts), BY_PUNCTUATION)
     stems = (
@@ -62,7 +62,7 @@ class TextCnn:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
-        hashes, offsets = _hash_words(texts, self.settings)
+        hashes, offsets = hash_words(texts, self.settings)
         rows, offsets = self.padded(self.rows_of(hashes), offsets)
         strongest = np.maximum.reduceat(self.convolve(self.embed(rows), offsets), offsets[:-1], axis=1)
         return self.classify(np.maximum(strongest.T + self.filter_bias, 0))
@@ -100,7 +100,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> TextCnn
     random = np.random.default_rng(settings.seed)
     if len(np.unique(labels)) < 2:
         return _initial_network(np.empty(0, np.uint32), np.empty(0), settings, random)
-    hashed = [_hash_words(texts[part], settings) for part in text_portions(texts)]
+    hashed = [hash_words(texts[part], settings) for part in text_portions(texts)]
     model = _initial_network(*_evidence(hashed, labels, settings), settings, random)
     rows = np.concatenate([model.rows_of(hashes) for hashes, _ in hashed])
     counts = np.concatenate([np.diff(offsets) for _, offsets in hashed])

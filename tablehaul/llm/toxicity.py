@@ -48,7 +48,7 @@ def toxicity_score(docs: DataFrame, model: TextCnn) -> Column:
 
 
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame, min_examples: int = 20) -> DataFrame:
-    """For each ``lang``, the ``threshold`` with the best F1 over all labelled ``scores``; of equals, the nearest to 0.5.
+    """For each ``lang``, the ``threshold`` with the best F1 on all labelled ``scores``; of equals, that next to 0.5.
 
     A null language is one of its own. Languages with fewer than ``min_examples`` of either label get no row.
     """

@@ -48,7 +48,8 @@ class WindowSet:
             depth[first + table.width] -= 1
             text, window = np.divmod(np.unique(text * len(table.hashes) + window), len(table.hashes))
             holders = table.item_offsets[window + 1] - table.item_offsets[window]
-            found.append(np.repeat(text, holders) * item_count + table.items[ranges(table.item_offsets[window], holders)])
+            items = table.items[ranges(table.item_offsets[window], holders)]
+            found.append(np.repeat(text, holders) * item_count + items)
         text, item = np.divmod(np.unique(np.concatenate(found)), item_count)
         return to_structs(
             n_words=words.counts(),
