@@ -57,12 +57,12 @@ def scan_licenses(
     found = stored(joined.where(opens_text | F.col("places").isNotNull()).drop("hash"), "license-votes")
 
     votes = found.select("key", "word", "run", F.inline("places")).where(F.col("run") == F.col("notice_run"))
-    spans = _verified_spans(votes.drop("run", "notice_run").distinct(), voting)
+    # One shuffle by document serves all later steps.
+    spans = _verified_spans(votes.drop("run", "notice_run").distinct().repartition("key"), voting)
     span = F.struct("first_word", "end_word", "label", "score")
-    listed = spans.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    listed = _best_of_overlapping(spans).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     summaries = join_documents(found.where(opens_text).select("key", "summary.*"), listed, "left")
-    best = F.coalesce(_best_of_overlapping(F.col("spans")), F.array())
-    return summaries.select("key.doc_id", "n_words", "mentions", best.alias("notices"))
+    return summaries.select("key.doc_id", "n_words", "mentions", F.coalesce("spans", F.array()).alias("notices"))
 
 
 def _words(text: str) -> Column:
@@ -126,13 +126,9 @@ def _verified_spans(votes: DataFrame, voting: Voting) -> DataFrame:
     return scored.where(F.col("score") >= voting.min_score)
 
 
-def _best_of_overlapping(spans: Column) -> Column:
-    """Drop each span that overlaps one with a higher score or, at the same score, a longer one."""
-
-    def merit(span: Column) -> Column:
-        return F.array(span.score, span.end_word - span.first_word)
-
-    def beats(other: Column, span: Column) -> Column:
-        return (other.first_word < span.end_word) & (span.first_word < other.end_word) & (merit(other) > merit(span))
-
-    return F.filter(spans, lambda span: ~F.exists(spans, lambda other: beats(other, span)))
+def _best_of_overlapping(spans: DataFrame) -> DataFrame:
+    """Drop each span that shares a word with one of a higher score or, at the same score, with a longer one."""
+    merit = F.struct("score", F.col("end_word") - F.col("first_word"))
+    words = spans.withColumn("word", F.explode(F.sequence("first_word", F.col("end_word") - 1)))
+    ranked = words.withColumn("is_best", merit == F.max(merit).over(Window.partitionBy("key", "word")))
+    return ranked.groupBy(spans.columns).agg(F.bool_and("is_best").alias("is_best")).where("is_best")

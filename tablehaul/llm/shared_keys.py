@@ -61,7 +61,7 @@ def shared_keys(
     All holders of a key get the same label, by default the key itself. No shared key is missed. A key that very
     many rows hold is reported even if they all have one id.
     """
-    hot_keys, estimate = _survey(rows, keys_of)
+    hot_keys, estimate = _sample_keys(rows, keys_of)
     hot = rows.sparkSession.sparkContext.broadcast(pd.Index(hot_keys))
 
     def by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -86,7 +86,7 @@ def shared_keys(
     return regrouped.mapInArrow(listed, "id long, places array<long>, labels array<long>")
 
 
-def _survey(rows: DataFrame, keys_of: KeyMaker) -> tuple[np.ndarray, float]:
+def _sample_keys(rows: DataFrame, keys_of: KeyMaker) -> tuple[np.ndarray, float]:
     """From a sample, the frequent keys and the number of all keys. An error here costs time, never keys."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,3 +66,9 @@ def test_odd_rows_and_notices_of_ones_own(spark):
     assert sorted((row.doc_id or 0, len(row.notices)) for row in scanned.collect()) == [(0, 0), (1, 1), (1, 1), (2, 0)]
     assert scan_licenses(docs, own.limit(0), names={}).count() == 4
     assert scan_licenses(documents(spark, [])).count() == 0
+
+
+def test_a_text_of_very_many_notices(spark):
+    found = scan_licenses(documents(spark, ["Released under the MIT License. " * 10_000])).first()
+    assert len(found.mentions) == len(found.notices) == 10_000
+    assert {notice.score for notice in found.notices} == {1.0}
