@@ -37,6 +37,13 @@ def headers(records: DataFrame) -> DataFrame:
     return sound.withColumn("names", F.transform(raw_fields(header), field_text))
 
 
+def dated_by_header(records: DataFrame) -> DataFrame:
+    """Give all records of a file the ``run_ms`` of its header, so that the file stays in one run."""
+    runs = measured(records.where("record_no = 0").selectExpr("csv_id", "run_ms AS _file_run"))
+    dated = lookup(records, runs, ["csv_id"], spread_by=["record_no"])
+    return dated.withColumn("run_ms", F.coalesce("_file_run", "run_ms")).drop("_file_run")
+
+
 def zone_flag(records: DataFrame) -> Column:
     """Whether a record's times may be in any zone. Without the flag they must be in UTC."""
     return F.col(ANY_ZONE) if ANY_ZONE in records.columns else F.lit(False)

@@ -25,7 +25,7 @@ from tablehaul.plans.spec import JobSpec, TableSpec
 from tablehaul.sources.exports import Export
 from tablehaul.sources.formats import CSV
 from tablehaul.sources.raw_csv import read_records
-from tablehaul.sources.runs import StagedRun, finished_run, shared_folder, survey_runs, unreadable_files, without_files
+from tablehaul.sources.runs import StagedRun, finished_run, shared_folder, find_runs, unreadable_files, without_files
 from tablehaul.storage.folders import Folder
 from tablehaul.storage.scratch import materialize, set_aside, set_aside_folder
 
@@ -58,10 +58,10 @@ def import_tables(
 
 def staged_runs(context: JobContext, spec: TableSpec, slices: Sequence[str] | None = None) -> list[StagedRun]:
     """A table's finished exports, oldest first, or just the named slices of them."""
-    return survey_staging(context, spec, slices)[0]
+    return inspect_staging(context, spec, slices)[0]
 
 
-def survey_staging(
+def inspect_staging(
     context: JobContext, spec: TableSpec, slices: Sequence[str] | None = None
 ) -> tuple[list[StagedRun], Shortfall]:
     """The ``staged_runs`` of a table, and the folders and files that have to be left out.
@@ -70,7 +70,7 @@ def survey_staging(
     """
     job, folder, unfinished, unreadable = context.job, shared_folder(context.staging, spec.keyspace, spec.table), [], []
     if not job.shared_storage:
-        runs, unfinished = survey_runs(context.staging, spec.export_id, job.admit_unmarked)
+        runs, unfinished = find_runs(context.staging, spec.export_id, job.admit_unmarked)
     elif slices is not None:
         runs = [StagedRun(folder, state=Export(folder).state())]
     elif run := finished_run(folder, admit_unmarked=job.admit_unmarked):
@@ -98,7 +98,7 @@ def _outcome(folders: Sequence[str], shortfall: Shortfall) -> Outcome:
 
 def _import_inferred(context: JobContext, spec: TableSpec, progress: Progress) -> Outcome:
     """Load raw CSV into a new table whose types fit all its records; run by run, into ``<table>_<run time>``."""
-    runs, left_out = survey_staging(context, spec)
+    runs, left_out = inspect_staging(context, spec)
     if typed := [str(run.folder) for run in runs if run.state]:
         raise SchemaError(f"{typed} have their types on record; import them without inferTypes")
     folders, rejected = [], 0
@@ -154,7 +154,7 @@ class TableImport:
 
     @cached_property
     def _staged(self) -> tuple[list[StagedRun], Shortfall]:
-        return survey_staging(self._context, self._spec, self._slices)
+        return inspect_staging(self._context, self._spec, self._slices)
 
     @cached_property
     def _loads(self) -> list[list[StagedRun]]:

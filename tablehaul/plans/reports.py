@@ -15,7 +15,7 @@ from tablehaul.session import side_by_side
 from tablehaul.sources.exports import SLICE, Export, read_export
 from tablehaul.sources.formats import SOURCE_FILE
 from tablehaul.sources.keyed_table import FIRST_LOAD_NO, LOAD_EFFECTS, LOAD_NO, KeyedTable
-from tablehaul.sources.runs import read_runs, survey_runs, without_files
+from tablehaul.sources.runs import read_runs, find_runs, without_files
 from tablehaul.storage.folders import SUCCESS_MARKER, Folder, unique_name
 from tablehaul.storage.scratch import materialize
 
@@ -57,7 +57,7 @@ def salvage_report(spark: SparkSession, job: JobSpec, result: TableResult) -> Da
     """
     context, spec = JobContext(spark, job), result.spec
     unreadable, key = result.shortfall.unreadable_files, context.target(spec).key
-    runs = survey_runs(context.staging, spec.export_id, job.admit_unmarked)[0]
+    runs = find_runs(context.staging, spec.export_id, job.admit_unmarked)[0]
     found = [
         (run.run_ms, (run.folder / SUCCESS_MARKER).exists(), sum(map(run.holds, unreadable)), 0, 0, 0) for run in runs
     ]

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField
 
 from tablehaul.frames import labelled, report_rows, small_table, union_all
 from tablehaul.functions.rows import quote
-from tablehaul.operators.csv_records import rejected_records
+from tablehaul.operators.csv_records import dated_by_header, rejected_records
 from tablehaul.operators.csv_types import infer_types
 from tablehaul.operators.profiling import csv_hazards
 from tablehaul.plans.converting import HEADER_NAME, convert_with_inferred_types
@@ -23,7 +23,7 @@ from tablehaul.runbook.store import (
     read_table,
 )
 from tablehaul.session import job_session
-from tablehaul.sources.runs import local_runs
+from tablehaul.sources.runs import local_runs, restore_runs
 from tablehaul.storage.folders import Folder
 from tablehaul.storage.scratch import materialize, scratch_folder
 
@@ -191,13 +191,13 @@ FROM typed GROUP BY run_ms, column_name
 def import_inferred_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import each raw CSV run into a new table with inferred types, and measure every column as it was stored."""
     job = open_job(spark, data_dir, "inferred_path_runs")
-    gather_runs(spark, data_dir, "path_map_csv", job)
+    spec, volume = job.table(), Folder(spark, job.staging_root)
+    restore_runs(dated_by_header(read_table(spark, data_dir, "path_map_csv")), volume, spec.export_id)
     import_tables(spark, job)
 
     counts = "row_count long, null_count long, distinct_count long"
-    spec = job.table()
     reports = [small_table(spark, [], f"run_ms long, column_name string, stored_type string, {counts}")]
-    for run in local_runs(Folder(spark, job.staging_root), spec.export_id):
+    for run in local_runs(volume, spec.export_id):
         if (table := job.target.table(spark, spec.keyspace, f"{spec.table}_{run.run_ms}")).exists():
             reports.append(labelled(_stored_columns(table.read()), run_ms=run.run_ms))
     return union_all(reports)

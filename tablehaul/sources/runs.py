@@ -135,10 +135,10 @@ def finished_run(folder: Folder, run_ms: int = 0, admit_unmarked: bool = False)
 
 def local_runs(root: Folder, export_id: str) -> list[StagedRun]:
     """The finished runs of an id on a volume, oldest first."""
-    return survey_runs(root, export_id)[0]
+    return find_runs(root, export_id)[0]
 
 
-def survey_runs(root: Folder, export_id: str, admit_unmarked: bool = False) -> tuple[list[StagedRun], list[Folder]]:
+def find_runs(root: Folder, export_id: str, admit_unmarked: bool = False) -> tuple[list[StagedRun], list[Folder]]:
     """The finished runs of an id on a volume, oldest first, and the folders that are left out as unfinished.
 
     Files that lie directly in ``<root>/<id>``, and folders there without a time, count as oldest.
