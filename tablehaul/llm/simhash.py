@@ -11,14 +11,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablehaul.llm.arrays import GOLDEN, changes, list_numbers, mix, offsets_of, ranges, reduce_lists, seeds
+from tablehaul.llm.arrays import GOLDEN, changes, list_numbers, mix, offsets_of, portions, ranges, reduce_lists, seeds
 from tablehaul.llm.edit_distance import edit_distance
 from tablehaul.llm.words import BY_PUNCTUATION, Words, split_words
 
 BLOCK_BITS = 32
 
 _FEATURE_BITS = 40
-_LOWEST_BIT_OF_EACH_BYTE = 0x01010101
+# Four bits can count so many votes.
+_PANEL = 15
+_WORDS_AT_ONCE = 1 << 13
 # With fewer voters, a few common words would give very many lines the same block. Then all words vote.
 _FEWEST_VOTERS = 4
 
@@ -43,8 +45,8 @@ class LineSimHash:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.blocks not in range(2, 65, 2):
-            raise ValueError("blocks must be an even number from 2 to 64")
+        if self.blocks not in range(2, 33, 2):
+            raise ValueError("blocks must be an even number from 2 to 32")
 
     def sign(self, lines: pa.Array) -> tuple[np.ndarray, ...]:
         """For the lines that have words: their numbers, word counts, a hash of the word order, and fingerprints."""
@@ -54,14 +56,12 @@ class LineSimHash:
         offsets = offsets_of(counts)
         wordings = reduce_lists(np.add, mix(hashes + ranges(0, counts).view(np.uint64) * GOLDEN), offsets)
         features, offsets = _features(hashes, offsets)
-        halves, blocks = mix(features), []
-        for number, multiplier in enumerate(seeds(self.blocks, self.seed) | 1):
-            votes = (halves >> number & 1).astype(bool)
-            votes |= np.repeat(np.add.reduceat(votes, offsets[:-1]) < _FEWEST_VOTERS, np.diff(offsets))
-            voters = np.flatnonzero(votes)
-            ballots = (features[voters] * multiplier >> BLOCK_BITS).astype(np.uint32)
-            blocks.append(_majority(ballots, np.searchsorted(voters, offsets)))
-        return numbers, counts, wordings.view(np.int64), np.stack(blocks, axis=1).view(np.uint64)
+        multipliers = seeds(self.blocks, self.seed).astype(np.uint32) | 1
+        sizes, fingerprints = np.diff(offsets), np.empty((len(numbers), self.blocks // 2), np.uint64)
+        for part in portions(sizes + _PANEL, _WORDS_AT_ONCE):
+            voting = features[offsets[part.start] : offsets[part.stop]]
+            fingerprints[part] = _fingerprints(voting, sizes[part], multipliers)
+        return numbers, counts, wordings.view(np.int64), fingerprints
 
     def max_bits(self, left_counts: np.ndarray, right_counts: np.ndarray) -> np.ndarray:
         """The bits in which the fingerprints may differ, or -1 if the word counts rule a link out."""
@@ -94,16 +94,41 @@ def _features(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return tagged[distinct] & ((1 << _FEATURE_BITS) - 1), np.searchsorted(distinct, offsets)
 
 
-def _majority(ballots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each list, the bits that most of its ballots have; the first ballot settles ties.
+def _fingerprints(features: np.ndarray, sizes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """For each line, one block for each multiplier, two to a 64-bit word.
 
-    Four bits are counted at once, in the bytes of one number, which hold up to 255 votes.
+    Words sit in panels of 15, and arrays go by seat, block and panel. An empty seat casts a blank ballot.
     """
-    counts = np.diff(offsets)
-    rounds = -(-counts // 255)
-    starts = np.repeat(offsets[:-1], rounds) + 255 * ranges(0, rounds)
-    sums = [np.add.reduceat(ballots >> bit & _LOWEST_BIT_OF_EACH_BYTE, starts, dtype=np.uint32) for bit in range(8)]
-    by_bit = np.stack([part.view(np.uint8) for part in sums], axis=1).reshape(-1, BLOCK_BITS)
-    lead = 2 * np.add.reduceat(by_bit, offsets_of(rounds)[:-1], dtype=np.int32) - counts[:, None]
-    won, tied = (np.packbits(bits, bitorder="little").view(np.uint32) for bits in (lead > 0, lead == 0))
-    return won | tied & ballots[offsets[:-1]]
+    panels = offsets_of(-(-sizes // _PANEL))
+    seats = np.zeros(panels[-1] * _PANEL, np.uint64)
+    seats[ranges(panels[:-1] * _PANEL, sizes)] = mix(features)
+    words, halves = np.ascontiguousarray(seats.view(np.uint32).reshape(-1, 1, _PANEL, 2).T)
+
+    votes = halves >> np.arange(len(multipliers), dtype=np.uint32)[:, None]
+    votes &= 1
+    voters = np.add.reduceat(votes.sum(axis=0, dtype=np.uint32), panels[:-1], axis=1, dtype=np.uint32)
+    too_few = voters < _FEWEST_VOTERS
+    votes |= np.repeat(too_few.astype(np.uint32), np.diff(panels), axis=1)
+    ballots = words * multipliers[:, None]
+    ballots *= votes
+    return _majority(ballots, panels[:-1], np.where(too_few, sizes, voters).T)
+
+
+def _majority(ballots: np.ndarray, first_panels: np.ndarray, voters: np.ndarray) -> np.ndarray:
+    """For each line and block, the bits that most voters have on their ballot; a hash of the top one breaks ties.
+
+    Many bits are counted at once, in lanes of one number: four bits wide within a panel, wider across panels.
+    """
+    lane = np.min_scalar_type(2 * voters.max() + 1)
+    top = np.maximum.reduceat(ballots.max(axis=0), first_panels, axis=1)
+    casting_votes = np.ascontiguousarray(top.T * GOLDEN.astype(np.uint32)).view(np.uint8)
+    needed = np.repeat(voters.astype(lane), BLOCK_BITS // 8, axis=1)
+    bits, picked = np.zeros(needed.shape, np.uint8), np.empty_like(ballots)
+    for low_bit in range(4):
+        np.right_shift(ballots, low_bit, out=picked)
+        picked &= 0x11111111
+        nibbles = np.ascontiguousarray(picked.sum(axis=0, dtype=np.uint32).T).view(np.uint8)
+        for bit, counts in ((low_bit, nibbles & 15), (low_bit + 4, nibbles >> 4)):
+            totals = np.add.reduceat(counts.astype(lane).view(np.uint64), first_panels).view(lane)
+            bits |= (2 * totals + (casting_votes >> bit & 1) > needed).view(np.uint8) << bit
+    return bits.view(np.uint64)

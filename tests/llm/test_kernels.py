@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablehaul.llm import anchors
-from tablehaul.llm.arrays import mix, portions, seeds, whole_groups
+from tablehaul.llm.arrays import GOLDEN, mix, portions, seeds, whole_groups
 from tablehaul.llm.collection_bwt import STRING_START, sorted_suffixes
 from tablehaul.llm.edit_distance import edit_distance
 from tablehaul.llm.knapsack import fill_budget
@@ -108,11 +108,11 @@ def test_each_block_is_the_majority_of_its_half_of_the_distinct_words():
     lines = [writer.text(size) for size in (1, 2, 7, 8, 9, 30, 510, 560, 2000)]
     found = LineSimHash(blocks=4).sign(pa.array(lines))[3].view(np.uint32)
     for line, blocks in zip(lines, found):
-        words = np.unique(normalised_words(pa.array([line])).hashes() >> 24)
+        words = mix(np.unique(normalised_words(pa.array([line])).hashes() >> 24))
         for number, multiplier in enumerate(seeds(4) | 1):
-            half = words[mix(words) >> number & 1 == 1]
-            ballots = ((half if len(half) >= 4 else words) * multiplier >> 32).tolist()
-            ballots += ballots[: 1 - len(ballots) % 2]
+            half = words[words >> (32 + number) & 1 == 1]
+            ballots = ((half if len(half) >= 4 else words) * multiplier).astype(np.uint32).tolist()
+            ballots += [max(ballots) * int(GOLDEN)] * (1 - len(ballots) % 2)
             won = [bit for bit in range(32) if 2 * sum(ballot >> bit & 1 for ballot in ballots) > len(ballots)]
             assert blocks[number] == sum(1 << bit for bit in won)
 
