@@ -7,29 +7,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablehaul.input_size import input_bytes
 from tablehaul.llm.arrays import whole_groups
 from tablehaul.llm.frames import stored
 from tablehaul.operators.skew import lookup
 
 _POINTERS = "id long, group long"
 _LINKS_AT_ONCE = 1 << 20
+_MOST_TASKS = 1 << 20
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """From links, two columns of ids, each ``id`` that can reach a smaller one, with the smallest as its ``group``.
+def connected_groups(links: DataFrame, task_bytes: int = 8 << 20) -> DataFrame:
+    """From stored links, two columns of ids, each ``id`` that can reach a smaller one; the smallest is its ``group``.
 
     Each pass lets every task replace the links that it holds by stars, and then moves every pointer one step on,
     so paths shrink by a constant factor. Pointers are dealt by where they start: a huge group stays spread out.
+    The more links a task sees, the more it contracts, so those of the first pass read ``task_bytes`` each.
     """
-    pointers = links.toDF("id", "group").mapInArrow(_as_stars, _POINTERS)
-    while True:
-        dealt = pointers.repartition("id").sortWithinPartitions("id")
-        pointers = stored(dealt.mapInArrow(lambda batches: _as_stars(whole_groups(batches, "id")), _POINTERS), "groups")
-        if _settled(pointers):
-            return pointers
+    tasks = min(input_bytes(links) // task_bytes + 1, _MOST_TASKS)
+    pointers = stored(links.toDF("id", "group").coalesce(tasks).mapInArrow(_as_stars, _POINTERS), "groups")
+    while not _settled(pointers):
         onward = pointers.groupBy("id").agg(F.min("group")).toDF("group", "onward")
-        moved = lookup(pointers, onward, ["group"], ["id"])
-        pointers = moved.select("id", F.coalesce("onward", "group").alias("group"))
+        moved = lookup(pointers, onward, ["group"], ["id"]).select("id", F.coalesce("onward", "group").alias("group"))
+        dealt = moved.repartition("id").sortWithinPartitions("id")
+        pointers = stored(dealt.mapInArrow(lambda batches: _as_stars(whole_groups(batches, "id")), _POINTERS), "groups")
+    return pointers
 
 
 def first_of_groups(groups: DataFrame, members: DataFrame, order: str) -> DataFrame:
