@@ -38,19 +38,49 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 @dataclass(frozen=True)
 class ParquetRowGroups:
-    """A ``BatchSink`` that stores each batch as one row group, and each connection as one file in ``folder``."""
+    """A ``BatchSink`` that stores each batch as one row group, and each connection as one file in ``folder``.
+
+    With ``spark_schema``, a schema as JSON, Spark reads the files in these types without being told.
+    """
 
     folder: str
+    spark_schema: str | None = None
 
     @contextmanager
     def __call__(self, name: str, schema: pa.Schema) -> Iterator[Callable[[pa.Table], None]]:
         files, folder = file_system(self.folder)
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         with pq.ParquetWriter(draft, schema, filesystem=files, store_schema=False) as writer:
-            yield lambda batch: writer.write_table(batch, row_group_size=len(batch))
+            if self.spark_schema:
+                writer.add_key_value_metadata({"org.apache.spark.sql.parquet.row.metadata": self.spark_schema})
+
+            def send(batch: pa.Table) -> None:
+                columns = [_writable(column.combine_chunks()) for column in batch]
+                writer.write_table(pa.table(columns, schema=schema), row_group_size=len(batch))
+
+            yield send
         files.move(draft, f"{folder}/{name}.parquet")
 
 
+def _writable(values: pa.Array) -> pa.Array:
+    """Spark leaves nulls in the two required parts of a null variant, which Arrow's Parquet writer refuses."""
+    kind = values.type
+    if "binary not null" not in str(kind):
+        return values
+    if pa.types.is_struct(kind):
+        parts = [(field, values.field(place)) for place, field in enumerate(kind)]
+        filled = [part.fill_null(b"") if _is_required_binary(field) else _writable(part) for field, part in parts]
+        return pa.StructArray.from_arrays(filled, fields=list(kind), mask=values.is_null())
+    offsets, mask = pa.array(values.offsets.to_numpy()), values.is_null()
+    if pa.types.is_map(kind):
+        return pa.MapArray.from_arrays(offsets, values.keys, _writable(values.items), kind, mask=mask)
+    return pa.ListArray.from_arrays(offsets, _writable(values.values), kind, mask=mask)
+
+
+def _is_required_binary(field: pa.Field) -> bool:
+    return not field.nullable and pa.types.is_binary(field.type)
+
+
 def batch_ends(sizes: np.ndarray, max_rows: int, max_bytes: int) -> list[int]:
     """Fill batches greedily and return where each ends. A row above the byte limit is a batch by itself."""
     totals = np.concatenate(([0], np.cumsum(sizes)))

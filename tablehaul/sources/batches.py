@@ -4,14 +4,17 @@ A connector gets the batch limits as options and applies them its own way. For e
 library cuts the batches itself.
 """
 
+import json
+import re
 from collections.abc import Sequence
 from functools import partial
 from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tablehaul.functions.rows import quoted, raw_bytes
+from tablehaul.functions.rows import quote, raw_bytes
 from tablehaul.sources.arrow_tasks import BatchSink, BatchWriter, ParquetRowGroups
 from tablehaul.sources.pacing import Rescan, Writer, WriteTuning, write_paced
 from tablehaul.storage.folders import unique_name
@@ -20,6 +23,8 @@ from tablehaul.storage.scratch import materialize, scratch_folder
 # What a row weighs in a batch besides its values.
 ROW_OVERHEAD = 64
 
+_YEAR_MONTH_INTERVAL = re.compile(r'(?<=[Tt]ype":")interval (year|month)[^"]*')
+
 
 def write_in_batches(
     rows: DataFrame,
@@ -40,7 +45,8 @@ def write_in_batches(
     receipts.create()
     task = partial(BatchWriter, sink, ParquetRowGroups(receipts.uri), tuning.batch_rows, tuning.batch_bytes)
     size = (raw_bytes(rows.schema) + ROW_OVERHEAD if row_bytes is None else row_bytes).cast("long").alias("row_bytes")
-    contents = [F.struct(*quoted(key), size).alias("receipt"), F.struct("*").alias("row")]
+    values = {field.name: _for_arrow(field) for field in rows.schema}
+    contents = [F.struct(*map(values.get, key), size).alias("receipt"), F.struct(*values.values()).alias("row")]
 
     def parcels(split: DataFrame, number: int) -> DataFrame:
         """Wrap each row in what a ``BatchWriter`` needs to know of it."""
@@ -66,3 +72,14 @@ def write_in_batches(
     return rows.sparkSession.read.schema(schema).parquet(receipts.uri).select(
         "receipt.*", "writer_no", "batch_no", "seconds"
     )
+
+
+def _for_arrow(field: StructField) -> Column | str:
+    """PySpark cannot hand year-month intervals to Arrow. They go as months, which is also how Parquet stores them."""
+    layout = StructType([field]).toNullable().json()
+    if not _YEAR_MONTH_INTERVAL.search(layout):
+        return quote(field.name)
+    value = F.col(quote(field.name))
+    for step in ("interval month", "integer"):
+        value = value.cast(StructType.fromJson(json.loads(_YEAR_MONTH_INTERVAL.sub(step, layout)))[0].dataType)
+    return value.alias(field.name)

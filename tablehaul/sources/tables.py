@@ -75,7 +75,7 @@ class PlainTable:
         if tuning is None:
             return self.append(rows)
         if self._format == "parquet":
-            row_groups = ParquetRowGroups(Folder(self._spark, self._options["path"]).uri)
+            row_groups = ParquetRowGroups(Folder(self._spark, self._options["path"]).uri, self.schema.json())
             return write_in_batches(rows, tuning, row_groups, rescan=whole_rows)
         return self._append_paced(rows, tuning, whole_rows)
 

@@ -99,6 +99,6 @@ def test_sample_tables_survive_csv(spark, site, small_store, table):
 
 def test_csv_files_are_standard_csv_with_a_header(site):
     round_trip(site, site.frame([(1, 'say "hi",\nthen go', None)]))
-    (path,) = local_path(site.folder("export")).glob("write-*/*.csv")
+    (path,) = local_path(site.folder("export")).glob("*.csv")
     with path.open(newline="") as lines:
         assert list(csv.reader(lines)) == [["id", "name", "made"], ["1", 'say "hi",\nthen go', "\\N"]]

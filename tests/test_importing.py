@@ -450,6 +450,12 @@ def test_a_job_file_can_ask_for_inferred_types(spark, site):
     assert import_tables(spark, job, resume=True)[0].folders == ()
 
 
+def test_a_run_without_any_sound_header_gets_no_table_and_all_its_records_are_set_aside(spark, site):
+    site.put_csv_run("shop/items", 'id,"name\n1,a\n')
+    (result,) = import_tables(spark, site.job(entry(inferTypes=True, key="id"), fileFormat="csv", allowPartial=True))
+    assert result.shortfall.rejected_rows == 1 and not site.target().exists()
+
+
 def test_a_download_copies_the_data_files_alone_and_never_into_a_filled_folder(spark, site):
     site.put_source(HELD)
     job, volume = site.job(entry(slices=MONTHLY)), site.root / "volume"

@@ -8,6 +8,8 @@ from tablehaul.operators.profiling import column_profile
 from tablehaul.plans.checks import write_differences
 from tablehaul.plans.housekeeping import compact_targets, create_targets
 from tablehaul.plans.reports import load_history, row_origins
+from tablehaul.sources.pacing import WriteTuning
+from tablehaul.sources.tables import PlainTable
 from tests.site import Site, entry
 from tests.support import rows_of
 
@@ -65,6 +67,16 @@ def test_every_step_of_a_move(spark, site, columns):
     assert dict(distinct_counts.collect()) == dict.fromkeys(rows.columns, 4)
 
 
+def test_a_throttled_plain_table_gets_files_in_its_own_types(spark, site):
+    deeper = "array(term) AS terms", "map(1, array(free, NULL)) AS gaps"
+    rows = spark.range(0, 4, 1, 1).selectExpr(*TABLES["bytes for a key and nested values"], *deeper)
+    table = PlainTable(spark, "parquet", {"path": site.folder("plain").uri})
+    table.create(rows.schema)
+    table.write(rows, WriteTuning(batch_rows=3))
+    written = spark.read.parquet(*map(str, (site.root / "plain").glob("writer-*")))
+    assert written.dtypes == rows.dtypes and same_rows(written, rows)
+
+
 def test_a_column_with_the_name_of_the_slice_folders_is_not_silently_replaced(spark, site):
     site.put_source([(1, "kept")], schema="id bigint, Export_Slice string")
     with pytest.raises(JobFailed, match="cannot be sliced"):
