@@ -4,7 +4,9 @@ A word's vector is the sum of the rows that the word and its stems hash to. The
 harmless words do not collide with telling ones; only rows that training has met are stored, the rest are zero.
 """
 
+import io
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -60,6 +62,16 @@ class TextCnn:
     output: np.ndarray
     output_bias: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The weights, as an archive of numpy arrays."""
+        np.savez(archive := io.BytesIO(), **{name: value for name, value in vars(self).items() if name != "settings"})
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes, settings: CnnSettings) -> Self:
+        weights = dict(np.load(io.BytesIO(archive)))
+        return cls(settings, pd.Index(weights.pop("stored_rows")), **weights)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         hashes, offsets = hash_words(texts, self.settings)

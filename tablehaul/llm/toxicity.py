@@ -5,6 +5,8 @@ or with an unknown id are ignored, and a document labelled both ways counts as t
 alone; null and empty texts get that of a text without words. Without examples of both kinds nothing is rejected.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,27 +20,36 @@ from tablehaul.operators.skew import lookup
 
 DEFAULT_THRESHOLD = 0.5
 
+_SAMPLE = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "toxic": pa.int32()})
 _THRESHOLD_STEPS = 100
 
 
-def fit_classifier(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample_documents: int = 20_000,
-    sample_bytes: int = 24 << 20,
-    settings: CnnSettings = CnnSettings(),
-) -> TextCnn:
-    """Train on a seeded sample of whole labelled documents. Each label may fill half of either bound."""
+def training_sample(
+    docs: DataFrame, labels: DataFrame, sample_documents: int = 20_000, sample_bytes: int = 24 << 20, seed: int = 0
+) -> DataFrame:
+    """A seeded sample of whole labelled documents: doc_id, text, toxic. Each label may fill half of either bound."""
     sizes = docs.groupBy("doc_id").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes"))
     labelled = sizes.join(_one_label_each(labels), "doc_id").where(F.col("bytes") <= sample_bytes // 2)
-    order = F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id"
+    order = F.xxhash64("doc_id", F.lit(seed)), "doc_id"
     drawn = [labelled.where(F.col("toxic") == label).orderBy(*order).limit(sample_documents // 2) for label in (0, 1)]
     filled = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(*order))
     chosen = union_all(drawn).withColumn("filled", filled).where(F.col("filled") <= sample_bytes // 2)
     ids = small_table(docs.sparkSession, chosen.select("doc_id", "toxic").collect(), "doc_id long, toxic int")
-    sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return train(sample["text"].combine_chunks(), np.asarray(sample["toxic"]), settings)
+    return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+
+
+def fit_classifier(docs: DataFrame, labels: DataFrame, settings: CnnSettings = CnnSettings(), **bounds: int) -> TextCnn:
+    """Train on the ``training_sample`` with these bounds. That happens in a task, so only the weights come back."""
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE)
+        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        model = train(rows["text"].combine_chunks(), np.asarray(rows["toxic"]), settings)
+        yield pa.record_batch({"weights": [model.to_bytes()]})
+
+    sample = training_sample(docs, labels, seed=settings.seed, **bounds)
+    fitted = sample.repartition(1).mapInArrow(fit, "weights binary").first()
+    return TextCnn.from_bytes(fitted.weights, settings) if fitted else train(pa.array([]), np.empty(0), settings)
 
 
 def toxicity_score(docs: DataFrame, model: TextCnn) -> Column:

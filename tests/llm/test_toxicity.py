@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablehaul.frames import small_table
-from tablehaul.llm import toxicity
 from tablehaul.llm.queries import read_table, toxicity_report
 from tablehaul.llm.text_cnn import CnnSettings, gradients, hash_words, train
-from tablehaul.llm.toxicity import calibrate_thresholds, drop_toxic, fit_classifier, judge_toxicity
+from tablehaul.llm.toxicity import calibrate_thresholds, drop_toxic, judge_toxicity, training_sample
 from tests.llm.corpora import ODD_TEXTS, Writer, assert_columns_passed_through, documents, with_clashing_columns
 
 
@@ -82,12 +81,11 @@ def test_odd_rows_are_judged_and_other_columns_pass_through(spark, without_broad
     assert sorted(row.doc_id for row in kept.collect()) == [*range(0, 120, 2), 200, 201, 201, 202]
 
 
-def test_the_sample_keeps_both_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda texts, labels, settings: (texts.to_pylist(), labels.tolist()))
+def test_the_sample_keeps_both_bounds(spark):
     docs = documents(spark, ["123456789"] * 100)
     labels = docs.select("doc_id", (F.col("doc_id") < 30).cast("int").alias("toxic"))
-    assert sorted(fit_classifier(docs, labels, sample_documents=10)[1]) == [0] * 5 + [1] * 5
-    assert len(fit_classifier(docs, labels, sample_bytes=60)[0]) == 6
+    assert sorted(row.toxic for row in training_sample(docs, labels, 10).collect()) == [0] * 5 + [1] * 5
+    assert training_sample(docs, labels, sample_bytes=60).count() == 6
 
 
 def test_empty_tables(spark):
