@@ -27,9 +27,7 @@ def fragments(batch: pa.RecordBatch, width: int) -> Iterator[Keys]:
     anchor_bytes = max(width // 2 - 1, min(width, 8))
     for part in text_portions(batch["text"]):
         data, offsets = text_bytes(batch["text"][part])
-        anchors, span = hash_byte_windows(data, anchor_bytes), 1
-        while step := min(span, width - anchor_bytes + 1 - span):
-            anchors, span = np.minimum(anchors[:-step], anchors[step:]), span + step
+        anchors = _anchors(data, width, anchor_bytes)
         starts, windows, text = _stretches(changes(anchors), offsets, width)
         yield Keys(anchors[starts], text + part.start, (starts - offsets[text]) << _COUNT_BITS | windows)
 
@@ -78,6 +76,27 @@ def pieces(data: np.ndarray, offsets: np.ndarray, width: int, longest: int) -> t
     return np.repeat(starts, counts) + skipped, lengths, np.repeat(run, counts)
 
 
+def may_repeat(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
+    """Mark the strings of a collection that share an anchor with one of another id. The others need no sorting.
+
+    Here the number of anchors costs no shuffle, so they can be longer and rule more out.
+    """
+    anchors = _anchors(data, width, width - width // 8)
+    starts, _, string = _stretches(changes(anchors), offsets, width)
+    order = np.argsort(anchors[starts])
+    string, bounds = string[order], run_offsets(changes(anchors[starts[order]]))
+    is_shared = np.minimum.reduceat(ids[string], bounds[:-1]) < np.maximum.reduceat(ids[string], bounds[:-1])
+    return np.bincount(string[np.repeat(is_shared, np.diff(bounds))], minlength=len(ids)) > 0
+
+
+def _anchors(data: np.ndarray, width: int, anchor_bytes: int) -> np.ndarray:
+    """For each window, the least hash of ``anchor_bytes`` in it. Each step about doubles the span looked at."""
+    anchors, span = hash_byte_windows(data, anchor_bytes), 1
+    while step := min(span, width - anchor_bytes + 1 - span):
+        anchors, span = np.minimum(anchors[:-step], anchors[step:]), span + step
+    return anchors
+
+
 def _stretches(marks: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Cut each text's windows before the marked ones: the first window, the number of windows, and the text."""
     ends = np.maximum(offsets[1:] - width + 1, offsets[:-1])

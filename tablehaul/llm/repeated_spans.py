@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ CROWD_WINDOWS = 1 << 13
 
 # A piece of the longest length that can be sorted must still hold many windows.
 _WIDEST_WINDOW = 200
-_COLLECTION_BYTES = 1 << 18
+_COLLECTION_BYTES = 1 << 20
 _CUT = "struct<n_bytes: long, spans: array<struct<start: long, end: long>>, kept: binary>"
 
 
@@ -126,7 +127,8 @@ def _search_collection(runs: pa.RecordBatch, width: int, folder: str | None) ->
     first_ids = np.full(len(encoded.dictionary), ids.max())
     np.minimum.at(first_ids, piece, ids)
 
-    symbols, piece_offsets = text_bytes(encoded.dictionary)
+    needed = anchors.may_repeat(*text_bytes(encoded.dictionary), first_ids, width)
+    symbols, piece_offsets = text_bytes(pc.if_else(needed, encoded.dictionary, None))
     later = _later_windows(sorted_suffixes(symbols, piece_offsets, folder), piece_offsets, first_ids, width)
     later_offsets, is_copy = np.searchsorted(later, piece_offsets), ids > first_ids[piece]
     counts = np.diff(later_offsets)[piece] * ~is_copy
