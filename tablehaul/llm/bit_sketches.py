@@ -41,11 +41,13 @@ class Sketches:
 def close_pairs(tiles: pa.RecordBatch, max_bits: BitLimit, partners: int | None) -> Iterator[pa.RecordBatch]:
     """The pairs (a, b) of different groups that meet on a tile and whose sketches are close.
 
-    ``tiles`` holds whole tiles, sorted by tile and side, with id, group, size and sketch. With ``partners``, each
-    member names only so many of its closest, and ``more`` tells that it had others.
+    ``tiles`` holds whole tiles, sorted by tile and side, whose ``members`` have id, group, size and sketch. With
+    ``partners``, each member names only so many of its closest, and ``more`` tells that it had others.
     """
-    tile, side, ids, group, size = (np.asarray(tiles[name]) for name in ("tile", "side", "id", "group", "size"))
-    sketches, offsets = Sketches(tiles["sketch"]), run_offsets(changes(tile))
+    members, block = tiles["members"].flatten(), np.asarray(tiles["members"].value_parent_indices())
+    tile, side = (np.asarray(tiles[name])[block] for name in ("tile", "side"))
+    ids, group, size = (np.asarray(members.field(name)) for name in ("id", "group", "size"))
+    sketches, offsets = Sketches(members.field("sketch")), run_offsets(changes(tile))
     number = list_numbers(offsets)
     first_opposite = offsets[:-1] + np.bincount(number[side == LEFT], minlength=len(offsets) - 1)
     first = np.where(side == LEFT, first_opposite[number], np.arange(len(ids)) + 1)

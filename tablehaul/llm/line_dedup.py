@@ -31,7 +31,7 @@ _TRIMMED = "struct<text: string, n_lines: long, removed_lines: array<long>>"
 def find_kept_lines(docs: DataFrame, method: LineSimHash = LineSimHash()) -> DataFrame:
     """One row for each group of lines: the ``key`` of the document and the ``line``, from 0, where it stays."""
     lines = stored(_distinct_lines(docs, method), "lines")
-    groups = link_groups(_candidates(docs, lines), Likeness(method.max_bits, method.verify))
+    groups = link_groups(_candidates(docs, lines), Likeness(1, method.max_bits, method.verify))
     placed = lines.join(first_of_groups(groups, lines, "earliest"), "id", "left")
     return placed.where("first IS NULL OR first = earliest").select("earliest.key", "earliest.line")
 
@@ -74,7 +74,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[Keys]:
 def _candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that share a block with another, each with its text, cut from the document that has it first."""
     shared = shared_keys(lines.select("id", "sketch"), _blocks).join(lines, "id")
-    item = F.struct("earliest.line", "id", "size", "sketch", F.col("labels").alias("buckets"))
+    item = F.struct("earliest.line", "id", "size", "sketch", "labels")
     wanted = stored(shared.groupBy("earliest.key").agg(F.collect_list(item).alias("items")), "candidate-lines")
     joined = join_documents(docs.select(document_key().alias("key"), "text"), wanted, "inner")
     texts = text_function(_chosen_lines, "array<string>")("text", "items.line").alias("text")

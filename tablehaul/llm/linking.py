@@ -2,10 +2,11 @@
 
 The groups are exactly those that verifying every pair of every bucket would give:
 
-1. Each member is verified against its bucket's first. That is linear, and joins a crowd of near copies.
-2. Only buckets that still hold several groups are looked at again. They are cut into tiles of bounded size, on
-   which sketches are compared; the members of a bucket's largest group never meet each other. Each member's
-   closest partners are verified first, since a few links usually settle a bucket, and then all that remain.
+1. Each member is verified against its bucket's leader, the smallest id. That is linear, and joins a crowd of near
+   copies. All buckets of one leader make up a circle, so items that meet in many tables are handled only once.
+2. Only circles that still hold several groups are looked at again. They are cut into tiles of bounded size, on
+   which sketches are compared; the members of a circle's largest group never meet each other. Each member's
+   closest partners are verified first, since a few links usually settle a circle, and then all that remain.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.llm.arrays import whole_groups
@@ -23,30 +24,29 @@ from tablehaul.llm.frames import stored
 from tablehaul.llm.words import text_function
 from tablehaul.operators.skew import lookup
 
-_CLOSEST_PARTNERS = 4
-
 
 @dataclass(frozen=True)
 class Likeness:
     """When two items are linked.
 
-    ``max_bits`` gives, from their sizes, the most bits in which their sketches may differ (negative: no link).
-    ``verify`` has the last word, on two Arrow arrays of texts.
+    They must meet in a table, whose key is ``labels_per_key`` (one or two) of their labels. ``max_bits`` gives, from
+    their sizes, the most bits in which their sketches may differ (negative: no link). ``verify`` has the last word,
+    on two Arrow arrays of texts.
     """
 
+    labels_per_key: int
     max_bits: BitLimit
     verify: Callable[[pa.Array, pa.Array], np.ndarray]
 
 
-def link_groups(items: DataFrame, likeness: Likeness, tile_side: int = 512) -> DataFrame:
-    """Group a stored table of id, buckets, size, sketch and text. The result is that of ``connected_groups``."""
-    members = stored(_members(items), "buckets")
-    stars = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    tried = _verified(stored(_screened(stars, items, likeness), "candidates"), items, likeness)
+def link_groups(items: DataFrame, likeness: Likeness, tile_side: int = 512, closest: int = 8) -> DataFrame:
+    """Group a stored table of id, labels, size, sketch and text. The result is that of ``connected_groups``."""
+    circles = stored(_circles(items, likeness), "circles")
+    tried = _verified(stored(_screened(circles.toDF("a", "b"), items, likeness), "candidates"), items, likeness)
     groups = connected_groups(tried.where("linked").select("a", "b"))
 
-    for partners in (_CLOSEST_PARTNERS, None):
-        tiles = _tiles(members.where("members > 2"), groups, items, tile_side)
+    for partners in (closest, None):
+        tiles = _tiles(circles, groups, items, tile_side)
         proposed = stored(_proposals(tiles, likeness, partners), "candidates")
         count, more = proposed.agg(F.count("*"), F.bool_or("more")).first()
         if count:
@@ -58,13 +58,17 @@ def link_groups(items: DataFrame, likeness: Likeness, tile_side: int = 512) -> D
     return groups
 
 
-def _members(items: DataFrame) -> DataFrame:
-    """Each bucket's ids, with its leader and number of members. Of buckets with the same members, one is enough."""
-    entries = items.select("id", F.explode("buckets").alias("bucket"))
-    figures = F.min("id").alias("leader"), F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("roll")
-    buckets = entries.groupBy("bucket").agg(*figures).where("members > 1")
-    distinct = buckets.groupBy("leader", "members", "roll").agg(F.min("bucket").alias("bucket")).drop("roll")
-    return lookup(entries, distinct, ["bucket"], ["id"], "inner")
+def _circles(items: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``leader`` of buckets, once with every other ``id`` that is in any of them."""
+
+    def with_earlier(label: Column, place: Column) -> Column:
+        return F.transform(F.slice("labels", 1, place), lambda earlier: F.xxhash64(earlier, label))
+
+    keys = F.flatten(F.transform("labels", with_earlier)) if likeness.labels_per_key == 2 else F.col("labels")
+    entries = items.select("id", F.explode(keys).alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+    members = lookup(entries, buckets.where("leader < last"), ["bucket"], ["id"], "inner")
+    return members.where("id != leader").select("leader", "id").distinct()
 
 
 def _with_both_sides(pairs: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
@@ -86,21 +90,23 @@ def _screened(pairs: DataFrame, items: DataFrame, likeness: Likeness) -> DataFra
 
 def _verified(pairs: DataFrame, items: DataFrame, likeness: Likeness) -> DataFrame:
     verify = text_function(lambda left, right: pa.array(likeness.verify(left, right)), "boolean")
-    texts = _with_both_sides(pairs.select("a", "b"), items, "text")
+    texts = _with_both_sides(pairs.select("a", "b"), items, "labels", "text")
+    texts = texts.where(F.size(F.array_intersect("left.labels", "right.labels")) >= likeness.labels_per_key)
     return stored(texts.select("a", "b", verify("left.text", "right.text").alias("linked")), "links")
 
 
-def _tiles(members: DataFrame, groups: DataFrame, items: DataFrame, tile_side: int) -> DataFrame:
-    """Lay the members of unsettled buckets on tiles.
+def _tiles(circles: DataFrame, groups: DataFrame, items: DataFrame, tile_side: int) -> DataFrame:
+    """Lay the unsettled circles on tiles: one row for each ``tile`` and ``side``, with its block of ``members``.
 
-    A bucket is cut into blocks of about ``tile_side``: first the minor ones, then those of its largest group.
-    There is a tile for each minor block with itself and with every later block.
+    A circle is cut into blocks of about ``tile_side``: first the minor ones, then those of its largest group.
+    There is a tile for each minor block with itself and with every later block. Leaders have met everyone already.
     """
-    placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("group"))
+    followers = circles.join(groups, "id", "left")
+    placed = stored(followers.select("leader", "id", F.coalesce("group", "id").alias("group")), "circles")
     plans = (
-        placed.groupBy("bucket", "group")
+        placed.groupBy("leader", "group")
         .count()
-        .groupBy("bucket")
+        .groupBy("leader")
         .agg(
             F.max_by("group", F.struct("count", "group")).alias("largest"),
             F.ceil(F.max("count") / tile_side).alias("major_blocks"),
@@ -108,15 +114,17 @@ def _tiles(members: DataFrame, groups: DataFrame, items: DataFrame, tile_side: i
         )
         .where("minor_blocks > 0")
     )
-    unsettled = lookup(placed, plans, ["bucket"], ["id"], "inner").join(items.select("id", "size", "sketch"), "id")
+    unsettled = lookup(placed, plans, ["leader"], ["id"], "inner").join(items.select("id", "size", "sketch"), "id")
 
     major, minor_blocks, draw = F.col("group") == F.col("largest"), F.col("minor_blocks"), F.xxhash64("id")
     block = F.when(major, minor_blocks + F.pmod(draw, "major_blocks")).otherwise(F.pmod(draw, minor_blocks))
     met = F.when(major, minor_blocks).otherwise(minor_blocks + F.col("major_blocks"))
-    meetings = unsettled.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
-    tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
+    members = F.collect_list(F.struct("id", "group", "size", "sketch")).alias("members")
+    blocks = unsettled.groupBy("leader", block.alias("block"), met.alias("met")).agg(members)
+    meetings = blocks.select("*", F.explode(F.sequence(F.lit(0), F.col("met") - 1)).alias("other"))
+    tile = F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other"))
     side = F.when(F.expr("block < other"), LEFT).when(F.expr("block = other"), BOTH).otherwise(RIGHT)
-    return meetings.select(tile.alias("tile"), side.alias("side"), "id", "group", "size", "sketch")
+    return meetings.select(tile.alias("tile"), side.alias("side"), "members")
 
 
 def _proposals(tiles: DataFrame, likeness: Likeness, partners: int | None) -> DataFrame:

@@ -18,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.llm.arrays import (
@@ -120,7 +120,7 @@ def find_near_duplicates(docs: DataFrame, method: TensoredMinHash = TensoredMinH
     sets = signed.where("size > 0").groupBy("digest", "size").agg(earliest, F.first("half_keys").alias("half_keys"))
     sets = stored(sets.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
 
-    groups = link_groups(_candidates(docs, sets, method), Likeness(method.max_difference, method.verify))
+    groups = link_groups(_candidates(docs, sets, method), Likeness(2, method.max_difference, method.verify))
     firsts = sets.join(first_of_groups(groups, sets, "earliest"), "id", "left")
     placed = lookup(signed, firsts.select("digest", "earliest", "first"), ["digest"], ["key"])
     first = F.coalesce("first.key", "earliest.key", "key")
@@ -146,19 +146,9 @@ def _candidates(docs: DataFrame, sets: DataFrame, method: TensoredMinHash) -> Da
     wanted = stored(shared.join(sets, "id").select("earliest.key", "id", "size", "labels"), "candidate-sets")
     texts = join_documents(docs.select(document_key().alias("key"), "text"), wanted, "inner").dropDuplicates(["key"])
     sketch = text_function(method.parity_sketches, "array<long>")("text").alias("sketch")
-    items = stored(texts.select("id", "size", "labels", "text", sketch), "candidate-texts")
-    return items.withColumn("buckets", _table_keys(F.col("labels")))
+    return stored(texts.select("id", "size", "labels", "text", sketch), "candidate-texts")
 
 
 def _half_keys(batch: pa.RecordBatch) -> Iterator[Keys]:
     keys, offsets = from_lists(batch["half_keys"])
     yield Keys(keys, list_numbers(offsets), ranges(0, np.diff(offsets)))
-
-
-def _table_keys(halves: Column) -> Column:
-    """One key for each two of a document's half keys."""
-
-    def with_earlier(half: Column, place: Column) -> Column:
-        return F.transform(F.slice(halves, 1, place), lambda earlier: F.xxhash64(earlier, half))
-
-    return F.flatten(F.transform(halves, with_earlier))

@@ -44,7 +44,8 @@ def test_groups_of_a_long_path_a_star_and_scattered_links(spark, without_broadca
         *((draw.randrange(2000, 2300), draw.randrange(2000, 2300)) for _ in range(150)),
         (7000, 7000),
     ]
-    found = connected_groups(small_table(spark, draw.sample(links * 2, 2 * len(links)), "a long, b long"))
+    table = small_table(spark, draw.sample(links * 2, 2 * len(links)), "a long, b long")
+    found = connected_groups(table.repartition(7), task_bytes=100)
     assert sorted(map(tuple, found.collect())) == pointers({node for link in links for node in link}, links)
 
 
@@ -54,13 +55,15 @@ def test_groups_equal_those_of_verifying_every_pair_of_every_bucket(spark, tile_
     draw = random.Random(2)
     rows = [(number, draw.sample(range(4), 2), 1, [0], str(draw.randrange(250))) for number in range(120)]
     likeness = Likeness(
+        1,
         lambda left, right: np.zeros(len(left), int),
         lambda left, right: abs(np.asarray(left.cast("int64")) - np.asarray(right.cast("int64"))) <= 2,
     )
-    items = small_table(spark, rows, "id long, buckets array<long>, size long, sketch array<long>, text string")
+    items = small_table(spark, rows, "id long, labels array<long>, size long, sketch array<long>, text string")
     links = [
         (one[0], other[0])
         for one, other in combinations(rows, 2)
         if set(one[1]) & set(other[1]) and abs(int(one[4]) - int(other[4])) <= 2
     ]
-    assert sorted(map(tuple, link_groups(items, likeness, tile_side).collect())) == pointers(range(120), links)
+    groups = link_groups(items, likeness, tile_side, closest=2)
+    assert sorted(map(tuple, groups.collect())) == pointers(range(120), links)
