@@ -76,17 +76,20 @@ def pieces(data: np.ndarray, offsets: np.ndarray, width: int, longest: int) -> t
     return np.repeat(starts, counts) + skipped, lengths, np.repeat(run, counts)
 
 
-def may_repeat(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
-    """Mark the strings of a collection that share an anchor with one of another id. The others need no sorting.
+def may_repeat(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of the part of each string that shares anchors with one of another id. Only that needs sorting.
 
-    Here the number of anchors costs no shuffle, so they can be longer and rule more out.
+    Within a collection the number of anchors costs no shuffle, so they can be longer and rule more out.
     """
     anchors = _anchors(data, width, width - width // 8)
-    starts, _, string = _stretches(changes(anchors), offsets, width)
+    starts, windows, string = _stretches(changes(anchors), offsets, width)
     order = np.argsort(anchors[starts])
-    string, bounds = string[order], run_offsets(changes(anchors[starts[order]]))
-    is_shared = np.minimum.reduceat(ids[string], bounds[:-1]) < np.maximum.reduceat(ids[string], bounds[:-1])
-    return np.bincount(string[np.repeat(is_shared, np.diff(bounds))], minlength=len(ids)) > 0
+    holders, bounds = ids[string[order]], run_offsets(changes(anchors[starts[order]]))
+    is_shared = np.minimum.reduceat(holders, bounds[:-1]) < np.maximum.reduceat(holders, bounds[:-1])
+    shared, firsts, ends = order[np.repeat(is_shared, np.diff(bounds))], offsets[1:].copy(), offsets[:-1].copy()
+    np.minimum.at(firsts, string[shared], starts[shared])
+    np.maximum.at(ends, string[shared], starts[shared] + windows[shared] + width - 1)
+    return firsts, np.maximum(ends - firsts, 0)
 
 
 def _anchors(data: np.ndarray, width: int, anchor_bytes: int) -> np.ndarray:

@@ -121,15 +121,17 @@ def _sorted_repeats(runs: DataFrame, width: int) -> DataFrame:
 def _search_collection(runs: pa.RecordBatch, width: int, folder: str | None) -> pa.RecordBatch:
     """Sort the runs as short overlapping pieces, which keeps the columns few. Like runs, equal pieces count once."""
     data, offsets = text_bytes(runs["bytes"])
-    starts, lengths, run = anchors.pieces(data, offsets, width, min(2 * width + width // 4, MAX_LENGTH))
+    starts, lengths, run = anchors.pieces(data, offsets, width, min(width * 8 // 5, MAX_LENGTH))
     encoded = to_binaries(data[ranges(starts, lengths)], offsets_of(lengths)).dictionary_encode()
     piece, ids = np.asarray(encoded.indices), np.asarray(runs["first_id"])[run]
     first_ids = np.full(len(encoded.dictionary), ids.max())
     np.minimum.at(first_ids, piece, ids)
 
-    needed = anchors.may_repeat(*text_bytes(encoded.dictionary), first_ids, width)
-    symbols, piece_offsets = text_bytes(pc.if_else(needed, encoded.dictionary, None))
-    later = _later_windows(sorted_suffixes(symbols, piece_offsets, folder), piece_offsets, first_ids, width)
+    symbols, piece_offsets = text_bytes(encoded.dictionary)
+    part_starts, part_lengths = anchors.may_repeat(symbols, piece_offsets, first_ids, width)
+    origins, part_offsets = ranges(part_starts, part_lengths), offsets_of(part_lengths)
+    entries = sorted_suffixes(symbols[origins], part_offsets, folder)
+    later = origins[_later_windows(entries, part_offsets, first_ids, width)]
     later_offsets, is_copy = np.searchsorted(later, piece_offsets), ids > first_ids[piece]
     counts = np.diff(later_offsets)[piece] * ~is_copy
     windows = later[ranges(later_offsets[piece], counts)] + np.repeat(starts - piece_offsets[piece], counts)
@@ -156,7 +158,9 @@ def _crowded_repeats(runs: DataFrame, width: int) -> DataFrame:
     windows = runs.select("*", starts).select("run", "first_id", "from", window)
     owners = windows.groupBy("window").agg(F.min("first_id").alias("owner"), F.max("first_id").alias("latest"))
     matched = lookup(windows, owners.where("owner < latest"), ["window"], ["run"], "inner")
-    return matched.where("first_id > owner").select("run", "from", (F.col("from") + width).alias("to"))
+    # Windows that start less than their width apart overlap, so each such group is one stretch.
+    near = matched.where("first_id > owner").groupBy("run", F.floor(F.col("from") / width).alias("near"))
+    return near.agg(F.min("from").alias("from"), (F.max("from") + width).alias("to")).drop("near")
 
 
 def _union(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
