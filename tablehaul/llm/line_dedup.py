@@ -1,8 +1,9 @@
 """Remove lines that repeat across the corpus, exactly or nearly.
 
 Lines end at line feeds. Those that are equal once normalised are folded into one before anything is joined. The
-rest are joined on blocks of their SimHash, verified by edit similarity (see ``LineSimHash``), and grouped by their
-links. Of each group only the first occurrence stays, in order of doc_id (nulls last) and line.
+rest are joined on their rarest phrases, which misses no similar pair (see ``line_similarity``), verified by edit
+similarity, and grouped by their links. Of each group only the first occurrence stays, in order of doc_id (nulls
+last) and line.
 
 Lines without words, such as blank lines and rules, always stay. A null text stays null. Repeated rows are one
 document, and each of them gets its result.
@@ -11,78 +12,97 @@ document, and each of them gets its result.
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.arrays import from_lists, list_numbers, offsets_of, ranges, reduce_lists, to_lists, to_structs
+from tablehaul.llm.arrays import from_lists, list_numbers, mix, offsets_of, reduce_lists, to_lists, to_structs
 from tablehaul.llm.components import first_of_groups
 from tablehaul.llm.frames import document_key, document_order, join_documents, stored, unwrapped, wrapped
+from tablehaul.llm.line_similarity import SPARE, LineSimilarity, word_sketches, wordings
 from tablehaul.llm.linking import Likeness, link_groups
-from tablehaul.llm.shared_keys import Keys, shared_keys
-from tablehaul.llm.simhash import BLOCK_BITS, LineSimHash
-from tablehaul.llm.words import BLANK, BY_PUNCTUATION, text_bytes, text_function, text_portions
+from tablehaul.llm.shared_keys import Holders, shared_keys
+from tablehaul.llm.words import BLANK, BY_PUNCTUATION, split_words, text_bytes, text_function, text_portions
 
-_OCCURRENCE = "key struct<doc_id: long, text_hash: long>, line int, size long, wording long, sketch array<long>"
+_SAMPLE_SHARE = 1 / 64
+_MAX_RANKED_WORDS = 1 << 17
+
+_OCCURRENCE = "key struct<doc_id: long, text_hash: long>, line int, size long, needed long, text string"
 _TRIMMED = "struct<text: string, n_lines: long, removed_lines: array<long>>"
 
 
-def find_kept_lines(docs: DataFrame, method: LineSimHash = LineSimHash()) -> DataFrame:
+def find_kept_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
     """One row for each group of lines: the ``key`` of the document and the ``line``, from 0, where it stays."""
     lines = stored(_distinct_lines(docs, method), "lines")
-    groups = link_groups(_candidates(docs, lines), Likeness(1, method.max_bits, method.verify))
+    groups = link_groups(_candidates(lines, method), Likeness(1, method.max_bits, method.verify))
     placed = lines.join(first_of_groups(groups, lines, "earliest"), "id", "left")
     return placed.where("first IS NULL OR first = earliest").select("earliest.key", "earliest.line")
 
 
-def dedup_lines(docs: DataFrame, method: LineSimHash = LineSimHash()) -> DataFrame:
+def dedup_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
     """One row per row of ``docs``: doc_id, the remaining ``text``, n_lines before, and the ``removed_lines``."""
     return _trimmed(docs.select("doc_id", "text"), method).select("row.doc_id", "trimmed.*")
 
 
-def drop_repeated_lines(docs: DataFrame, method: LineSimHash = LineSimHash()) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
     """The rows of ``docs`` with the remaining ``text``. A document that loses all its lines with words goes."""
     rows = _trimmed(docs, method).where("kept IS NOT NULL OR size(trimmed.removed_lines) = 0")
     return unwrapped(rows, F.col("trimmed.text"))
 
 
-def _distinct_lines(docs: DataFrame, method: LineSimHash) -> DataFrame:
-    """Each different normalised line: an id, its size in words, its fingerprint and its earliest occurrence."""
+def _distinct_lines(docs: DataFrame, method: LineSimilarity) -> DataFrame:
+    """Each different normalised line: an id, its text, size in words, ``needed`` shared keys and first occurrence."""
 
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["text"]):
                 lines, offsets = _split_lines(batch["text"][part])
-                numbers, sizes, wordings, bits = method.sign(lines)
+                numbers, sizes, normalised = wordings(lines)
                 text = list_numbers(offsets)[numbers]
-                sketches = to_lists(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
-                columns = batch["key"][part].take(text), (numbers - offsets[text]).astype(np.int32), sizes, wordings
-                yield pa.record_batch([*columns, sketches], ["key", "line", "size", "wording", "sketch"])
+                place = batch["key"][part].take(text), (numbers - offsets[text]).astype(np.int32)
+                columns = [*place, sizes, method.fewest_shared(sizes), normalised]
+                yield pa.record_batch(columns, ["key", "line", "size", "needed", "text"])
 
     found = docs.select(document_key().alias("key"), "text").mapInArrow(occurrences, _OCCURRENCE)
-    lines = found.groupBy("wording", "size", "sketch").agg(F.min(document_order("line")).alias("earliest"))
-    return lines.select(F.monotonically_increasing_id().alias("id"), "size", "sketch", "earliest")
+    lines = found.groupBy("text", "size", "needed").agg(F.min(document_order("line")).alias("earliest"))
+    return lines.select(F.monotonically_increasing_id().alias("id"), "text", "size", "needed", "earliest")
+
+
+def _word_counts(lines: DataFrame) -> pd.Series:
+    """From a sample, the counts of the most frequent words, by hash. An error here costs time, never links."""
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_portions(batch["text"]):
+                hashes = split_words(batch["text"][part], BY_PUNCTUATION).hashes().view(np.int64)
+                yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "count"])
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[Keys]:
-    words, offsets = from_lists(batch["sketch"])
-    numbers = ranges(0, 2 * np.diff(offsets))
-    yield Keys(numbers << BLOCK_BITS | words.view(np.uint32), list_numbers(2 * offsets), np.zeros_like(numbers))
+    sample = lines.select("text").sample(_SAMPLE_SHARE, seed=1).mapInArrow(count, "word long, count long")
+    counts = sample.groupBy("word").agg(F.sum("count").alias("count"))
+    top = counts.orderBy(F.desc("count"), "word").limit(_MAX_RANKED_WORDS).toArrow()
+    return pd.Series(np.asarray(top["count"], np.int64), np.asarray(top["word"], np.int64))
 
 
-def _candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines that share a block with another, each with its text, cut from the document that has it first."""
-    shared = shared_keys(lines.select("id", "sketch"), _blocks).join(lines, "id")
-    item = F.struct("earliest.line", "id", "size", "sketch", "labels")
-    wanted = stored(shared.groupBy("earliest.key").agg(F.collect_list(item).alias("items")), "candidate-lines")
-    joined = join_documents(docs.select(document_key().alias("key"), "text"), wanted, "inner")
-    texts = text_function(_chosen_lines, "array<string>")("text", "items.line").alias("text")
-    cut = joined.select("key", "items", texts).dropDuplicates(["key"])
-    return stored(cut.select(F.inline(F.arrays_zip("items", "text"))).select("items.*", "text"), "candidate-texts")
+def _by_holders(holders: Holders) -> np.ndarray:
+    """One label for all keys that the same lines hold, so that near copies meet once and not on every phrase."""
+    together = reduce_lists(np.add, mix(holders.ids.view(np.uint64) + 1), holders.offsets)
+    return np.where(holders.hot, holders.keys, together.view(np.int64))
 
 
-def _trimmed(docs: DataFrame, method: LineSimHash) -> DataFrame:
+def _candidates(lines: DataFrame, method: LineSimilarity) -> DataFrame:
+    """The lines that share enough of their rarest phrases with others, each with its labels and sketch."""
+    counts = lines.sparkSession.sparkContext.broadcast(_word_counts(lines))
+    held = shared_keys(lines.select("id", "text"), lambda batch: method.keys(batch["text"], counts.value), _by_holders)
+    labels = F.array_distinct(F.filter("labels", lambda _, number: F.col("places")[number] != SPARE))
+    found = held.select("id", F.size("labels").alias("shared"), labels.alias("labels")).where("size(labels) > 0")
+    enough = lines.join(stored(found, "candidate-lines"), "id").where("shared >= needed")
+    sketch = text_function(word_sketches, "array<long>")("text").alias("sketch")
+    return stored(enough.select("id", "size", sketch, "labels", "text"), "candidate-texts")
+
+
+def _trimmed(docs: DataFrame, method: LineSimilarity) -> DataFrame:
     kept = stored(find_kept_lines(docs, method).groupBy("key").agg(F.collect_list("line").alias("kept")), "kept-lines")
     # The mark keeps Spark from running the function a second time for a filter on its result.
     trimmed = text_function(_keep_lines, _TRIMMED).asNondeterministic()("row.text", "kept")
@@ -94,11 +114,6 @@ def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lines.flatten(), offsets_of(np.asarray(pc.list_value_length(lines).fill_null(0)))
 
 
-def _chosen_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-    (lines, offsets), (chosen, chosen_offsets) = _split_lines(texts), from_lists(numbers)
-    return to_lists(lines.take(offsets[list_numbers(chosen_offsets)] + chosen), chosen_offsets)
-
-
 def _keep_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
     (lines, offsets), (kept, kept_offsets) = _split_lines(texts), from_lists(numbers)
     data, byte_offsets = text_bytes(lines)

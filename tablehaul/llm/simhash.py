@@ -1,4 +1,4 @@
-"""SimHash fingerprints of lines (Charikar 2002), and the test that two lines are near copies.
+"""SimHash fingerprints of lines (Charikar 2002). They estimate likeness; ``line_similarity`` decides it.
 
 Each bit is the majority vote of a line's distinct words. In a short line one changed word would turn too many
 votes for any block of bits to survive. So the projections are sparse: each block is voted on by a half of the
@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tablehaul.llm.arrays import GOLDEN, changes, list_numbers, mix, offsets_of, portions, ranges, reduce_lists, seeds
-from tablehaul.llm.edit_distance import edit_distance
 from tablehaul.llm.words import BY_PUNCTUATION, Words, split_words
 
 BLOCK_BITS = 32
@@ -32,16 +31,13 @@ def normalised_words(lines: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class LineSimHash:
-    """When two lines are linked: their fingerprints share a block, are close, and their words are similar.
+    """Fingerprints of so many ``blocks`` of bits.
 
-    By the pigeonhole principle, fingerprints that differ in fewer bits than there are ``blocks`` always share one;
-    those further apart often do. Close is at most ``max_bit_share`` of the bits differing. ``min_similarity``
-    bounds one less the edit distance in words over the longer line's words.
+    By the pigeonhole principle, fingerprints that differ in fewer bits than there are ``blocks`` always share one.
+    Near copies with several changed words are further apart, and often share none.
     """
 
     blocks: int = 16
-    max_bit_share: float = 0.3
-    min_similarity: float = 0.8
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -63,29 +59,6 @@ class LineSimHash:
             fingerprints[part] = _fingerprints(voting, sizes[part], multipliers)
         return numbers, counts, wordings.view(np.int64), fingerprints
 
-    def max_bits(self, left_counts: np.ndarray, right_counts: np.ndarray) -> np.ndarray:
-        """The bits in which the fingerprints may differ, or -1 if the word counts rule a link out."""
-        possible = np.abs(left_counts - right_counts) <= self._max_edits(left_counts, right_counts)
-        return np.where(possible, int(self.blocks * BLOCK_BITS * self.max_bit_share), -1)
-
-    def verify(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """Tell for each pair of lines whether their edit similarity is high enough."""
-        ones, others = normalised_words(left), normalised_words(right)
-        one_hashes, other_hashes = ones.hashes(), others.hashes()
-        allowed, common = self._max_edits(ones.counts(), others.counts()), np.minimum(ones.counts(), others.counts())
-        # Replacing word for word is one way to edit; only where it is too costly must the best way be found.
-        differs = one_hashes[ranges(ones.offsets[:-1], common)] != other_hashes[ranges(others.offsets[:-1], common)]
-        edits = reduce_lists(np.add, differs.astype(np.int64), offsets_of(common))
-        edits += abs(ones.counts() - others.counts())
-        for pair in np.flatnonzero(edits > allowed):
-            one = one_hashes[ones.offsets[pair] : ones.offsets[pair + 1]]
-            other = other_hashes[others.offsets[pair] : others.offsets[pair + 1]]
-            edits[pair] = edit_distance(one.tolist(), other.tolist())
-        return edits <= allowed
-
-    def _max_edits(self, left_counts: np.ndarray, right_counts: np.ndarray) -> np.ndarray:
-        return np.floor(np.maximum(left_counts, right_counts) * (1 - self.min_similarity) + 1e-9)
-
 
 def _features(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each line's distinct words. Counting repeats would let common words make all long lines alike."""

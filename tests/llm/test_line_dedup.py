@@ -3,11 +3,14 @@
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tablehaul.llm.bit_sketches import Sketches
 from tablehaul.llm.line_dedup import dedup_lines, drop_repeated_lines
-from tablehaul.llm.simhash import LineSimHash
+from tablehaul.llm.line_similarity import SPARE, LineSimilarity, word_sketches, wordings
+from tablehaul.llm.simhash import LineSimHash, normalised_words
 from tests.llm.corpora import (
     ODD_TEXTS,
     Writer,
@@ -36,13 +39,10 @@ def test_the_first_line_of_each_group_of_all_pairs_stays(spark, without_broadcas
 
     lines = {(n, place): line for n, text in enumerate(texts) for place, line in enumerate((text or "").split("\n"))}
     words = {place: plain_words(line.lower()) for place, line in lines.items() if plain_words(line)}
-    blocks = dict(zip(words, blocks_of([lines[place] for place in words])))
     links = [
         (one, other)
         for one, other in combinations(words, 2)
-        if (blocks[one] == blocks[other]).any()
-        and np.bitwise_count(blocks[one] ^ blocks[other]).sum() <= 0.3 * 512
-        and 5 * table_edit_distance(words[one], words[other]) <= max(len(words[one]), len(words[other]))
+        if 5 * table_edit_distance(words[one], words[other]) <= max(len(words[one]), len(words[other]))
     ]
     removed = {place for place, first in smallest_reachable(words, links).items() if place != first}
     assert len(removed) > len(words) - len({tuple(line) for line in words.values()}) + 50
@@ -54,6 +54,41 @@ def test_the_first_line_of_each_group_of_all_pairs_stays(spark, without_broadcas
         assert found[n]["text"] == remaining
 
 
+def test_every_copy_at_the_least_similarity_goes_and_none_below_it(spark):
+    writer, texts, expected = Writer(), [], []
+    for size in (5, 10, 20, 50, 200) * 10:
+        for changes, removed in ((size // 5, [1]), (size // 5 + 1, [])):
+            words, places = writer.text(size).split(), writer.random.sample(range(size), changes)
+            edited = [f"new{place}" if place in places else word for place, word in enumerate(words)]
+            texts.append(" ".join(words) + "\n" + " ".join(edited))
+            expected.append(removed)
+    found = by_id(dedup_lines(documents(spark, [*texts, "la la la la one\nla la la la two"])))
+    assert [found[n]["removed_lines"] for n in sorted(found)] == [*expected, [1]]
+
+
+@pytest.mark.parametrize("percent", [30, 50, 60, 70, 80, 90])
+@pytest.mark.parametrize("vocabulary", [4, 3000])
+def test_similar_lines_always_share_a_key_and_have_close_sketches(percent, vocabulary):
+    writer, method, lines = Writer(vocabulary=vocabulary), LineSimilarity(percent / 100), []
+    while len(lines) < 1000:
+        words = writer.text(writer.random.randint(1, 30)).split()
+        edited = list(words)
+        for _ in range(len(words) * (100 - percent) // 100 + writer.random.randint(0, 2)):
+            place, (gone, new) = writer.random.randint(0, len(edited)), writer.random.choice([(0, 1), (1, 0), (1, 1)])
+            edited[place : place + gone] = writer.text(new).split()
+        if 0 < 100 * table_edit_distance(words, edited) <= (100 - percent) * max(len(words), len(edited)):
+            lines += [" ".join(words), " ".join(edited)]
+    _, sizes, texts = wordings(pa.array(lines))
+    counts = pd.Series(normalised_words(texts).hashes().view(np.int64)).value_counts()
+    held = {(row, key): place for keys in method.keys(texts, counts) for key, row, place in zip(*keys)}
+    joined = {pair for pair, place in held.items() if place != SPARE}
+    assert {row for row, key in joined if (row ^ 1, key) in joined} == set(range(len(lines)))
+    shared = np.bincount([row for row, key in held if (row ^ 1, key) in held], minlength=len(lines))
+    assert (shared >= method.fewest_shared(sizes)).all()
+    ones = np.arange(0, len(lines), 2)
+    assert (Sketches(word_sketches(texts)).distances(ones, ones + 1) <= method.max_bits(sizes[::2], sizes[1::2])).all()
+
+
 @pytest.mark.parametrize("words", [10, 50])
 def test_nearly_all_lines_with_one_changed_word_share_a_block_and_unrelated_ones_none(words):
     writer = Writer()
