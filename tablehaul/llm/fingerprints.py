@@ -4,7 +4,9 @@ A sketch keeps every shingle hash in the lowest ``fraction`` of the hash range.
 documents or in none, so that sketches merge by union, and a paragraph can be found in a book: a sketch of fixed
 size would hold too little of the book for that. Shingles are runs of UTF-8 bytes, which suits any script.
 
-Each row is sketched by itself. A null text, and one shorter than a shingle, has the empty sketch.
+Each row is sketched by itself. A null text, and one shorter than a shingle, has the empty sketch. So has, by
+chance, a share of (1 - fraction) ** n of the texts with n distinct shingles: by default 1% of those of 50 bytes.
+Two empty sketches thus say nothing about their texts, and comparisons must be told whether those are the same.
 """
 
 from collections.abc import Sequence
@@ -19,7 +21,7 @@ from tablehaul.llm.words import hash_byte_windows, text_bytes, text_function
 from tablehaul.operators.skew import lookup
 
 SHINGLE_BYTES = 16
-FRACTION = 1 / 32
+FRACTION = 1 / 8
 
 
 def scaled_sketch(text: Column | str, fraction: float = FRACTION, shingle_bytes: int = SHINGLE_BYTES) -> Column:
@@ -44,16 +46,16 @@ def fingerprint_documents(docs: DataFrame, fraction: float = FRACTION, shingle_b
     return sketches.withColumn("shingles", F.size("sketch") / fraction)
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """Estimate the share of ``part``'s shingles that ``whole`` has. The empty sketch gives 1 with itself, else 0."""
+def containment(part: Column, whole: Column, same_text: Column) -> Column:
+    """Estimate the share of ``part``'s shingles that ``whole`` has. An empty part gives 1 if ``same_text``, else 0."""
     shared = F.size(F.array_intersect(part, whole))
-    return F.coalesce(F.try_divide(shared, F.size(part)), (F.size(whole) == 0).cast("double"))
+    return F.coalesce(F.try_divide(shared, F.size(part)), same_text.cast("double"), F.lit(0.0))
 
 
-def resemblance(left: Column, right: Column) -> Column:
-    """Estimate the Jaccard similarity of the shingle sets. Two empty sketches give 1."""
+def resemblance(left: Column, right: Column, same_text: Column) -> Column:
+    """Estimate the Jaccard similarity of the shingle sets. Two empty sketches give 1 if ``same_text``, else 0."""
     shared, either = F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+    return F.coalesce(F.try_divide(shared, either), same_text.cast("double"), F.lit(0.0))
 
 
 def merged(left: Column, right: Column) -> Column:

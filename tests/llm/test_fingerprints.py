@@ -39,13 +39,27 @@ def test_estimates_hold_between_very_unequal_documents(spark):
     pairs = [(page, f"{book} {page}"), (f"{page} {other}", f"{page} {book}"), (page, book), (page, page)]
     table = small_table(spark, [*pairs, ("", None), ("", page), (page, "")], "a string, b string")
     left, right = scaled_sketch("a"), scaled_sketch("b")
-    found = table.select(containment(left, right), resemblance(left, right)).collect()
+    same = F.expr("coalesce(a, '') = coalesce(b, '')")
+    found = table.select(containment(left, right, same), resemblance(left, right, same)).collect()
     for (contained, alike), (one, two) in zip(found, [map(shingles, pair) for pair in pairs]):
         assert contained == pytest.approx(len(one & two) / len(one), abs=0.08)
         assert alike == pytest.approx(len(one & two) / len(one | two), abs=0.01)
     assert list(map(tuple, found[len(pairs) :])) == [(1, 1), (0, 0), (0, 0)]
 
 
+def test_empty_sketches_are_alike_only_if_their_texts_are_the_same(spark):
+    table = small_table(spark, [("yes", "no"), ("yes", ""), ("yes", None), ("yes", "yes")], "a string, b string")
+    compared = scaled_sketch("a"), scaled_sketch("b"), F.expr("a = b")
+    found = table.select(containment(*compared), resemblance(*compared)).collect()
+    assert list(map(tuple, found)) == [(0, 0), (0, 0), (0, 0), (1, 1)]
+
+
+def test_few_short_texts_have_the_empty_sketch(spark):
+    writer = Writer()
+    sketches = fingerprint_documents(documents(spark, [writer.text(30)[:50] for _ in range(500)]))
+    assert sketches.where("size(sketch) = 0").count() < 15
+
+
 def test_sketches_merge(spark, without_broadcast):
     one, two, three = (Writer(seed).text(500) for seed in range(3))
     corpus = merge_sketches(fingerprint_documents(documents(spark, [(1, one), (1, one), (None, two)])))
