@@ -47,6 +47,7 @@ def write_paced(
     A split is a few of the files that the rows lie in, and is written by one task, so a lost executor redoes
     little and no writer waits for another. Rows without a ``rescan`` are first worked out and stored by the whole
     cluster, whatever their size, so that the joins before the write are not squeezed into a few tasks.
+    Large files that are too few to give every writer one are first stored as smaller ones.
     """
     if tuning.per_task:
         write(Writer(0, tuning.concurrent_writes, iter([rows])))
@@ -54,8 +55,12 @@ def write_paced(
     if rescan is None:
         rows = materialize(rows)
         rescan = _stored_files(rows)
-    files = input_files(rows)
-    count = min(len(files), max(tasks_to_read(rows), tuning.concurrent_writes))
+    files, tasks = input_files(rows), tasks_to_read(rows)
+    wanted = max(tasks, tuning.concurrent_writes)
+    if len(files) < min(tasks, tuning.concurrent_writes):
+        rows = materialize(rows.repartition(wanted))
+        files, rescan = input_files(rows), _stored_files(rows)
+    count = min(len(files), wanted)
     splits, writers = [files[start::count] for start in range(count)], min(count, tuning.concurrent_writes)
     waiting = deque(splits[writers:])
 

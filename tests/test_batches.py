@@ -128,6 +128,16 @@ def test_a_slow_writer_holds_up_no_other_and_every_row_is_written_once(uneven_ro
     assert sorted(sum(written[0] + written[1], [])) == list(range(3000))
 
 
+def test_one_large_file_is_shared_by_all_writers(spark, uneven_rows, configure, tmp_path):
+    rows, sink = materialize(uneven_rows.coalesce(1)), ParquetRowGroups(f"file:{tmp_path}")
+    configure("spark.sql.files.maxPartitionBytes", "8k")
+    receipts = write_in_batches(rows, TUNING, sink, ["id"], rescan=lambda files: spark.read.parquet(*files))
+    configure("spark.sql.files.maxPartitionBytes", "128m")
+    assert receipts.select("writer_no").distinct().count() == TUNING.concurrent_writes
+    assert_lawful_batches(receipts, TUNING)
+    assert_same(spark.read.parquet(str(tmp_path)), uneven_rows)
+
+
 @pytest.mark.parametrize("task_bytes", ["128m", "2k"])
 def test_a_partitioned_source_keeps_its_partition_column_at_any_size(
     spark, site, small_store, configure, monkeypatch, task_bytes
