@@ -18,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.arrays import from_lists, list_numbers, mix, offsets_of, reduce_lists, to_lists, to_structs
+from tablehaul.llm.arrays import from_lists, list_numbers, offsets_of, reduce_lists, to_lists, to_structs
 from tablehaul.llm.components import first_of_groups
 from tablehaul.llm.frames import document_key, document_order, join_documents, stored, unwrapped, wrapped
-from tablehaul.llm.line_similarity import SPARE, LineSimilarity, word_sketches, wordings
+from tablehaul.llm.line_similarity import LineSimilarity, word_sketches, wordings
 from tablehaul.llm.linking import Likeness, link_groups
-from tablehaul.llm.shared_keys import Holders, shared_keys
+from tablehaul.llm.shared_keys import key_buckets
 from tablehaul.llm.words import BLANK, BY_PUNCTUATION, split_words, text_bytes, text_function, text_portions
 
 _SAMPLE_SHARE = 1 / 64
@@ -85,19 +85,11 @@ def _word_counts(lines: DataFrame) -> pd.Series:
     return pd.Series(np.asarray(top["count"], np.int64), np.asarray(top["word"], np.int64))
 
 
-def _by_holders(holders: Holders) -> np.ndarray:
-    """One label for all keys that the same lines hold, so that near copies meet once and not on every phrase."""
-    together = reduce_lists(np.add, mix(holders.ids.view(np.uint64) + 1), holders.offsets)
-    return np.where(holders.hot, holders.keys, together.view(np.int64))
-
-
 def _candidates(lines: DataFrame, method: LineSimilarity) -> DataFrame:
     """The lines that share enough of their rarest phrases with others, each with its labels and sketch."""
     counts = lines.sparkSession.sparkContext.broadcast(_word_counts(lines))
-    held = shared_keys(lines.select("id", "text"), lambda batch: method.keys(batch["text"], counts.value), _by_holders)
-    labels = F.array_distinct(F.filter("labels", lambda _, number: F.col("places")[number] != SPARE))
-    found = held.select("id", F.size("labels").alias("shared"), labels.alias("labels")).where("size(labels) > 0")
-    enough = lines.join(stored(found, "candidate-lines"), "id").where("shared >= needed")
+    found = key_buckets(lines.select("id", "needed", "text"), lambda batch: method.keys(batch["text"], counts.value))
+    enough = lines.join(stored(found, "candidate-lines"), "id")
     sketch = text_function(word_sketches, "array<long>")("text").alias("sketch")
     return stored(enough.select("id", "size", sketch, "labels", "text"), "candidate-texts")
 

@@ -1,12 +1,14 @@
 """When two lines are near copies, and keys on which all such pairs meet (prefix filtering; Chaudhuri et al. 2006).
 
-Each word makes a *phrase* with its two neighbours. An edit spoils at most three phrases, so a line of n words has at
-most 0.6 n phrases that a line of similarity 0.8 lacks. A longer partner is allowed more edits, but they are
+Each word makes a *phrase* with three neighbours. An edit spoils at most four phrases, so a line of n words has at
+most 0.8 n phrases that a line of similarity 0.8 lacks. A longer partner is allowed more edits, but they are
 insertions, which spoil one phrase fewer, and the bound stands. If all lines rank phrases in the same order, the first
-phrase that two near copies have in common is thus among the first 0.6 n + 1 of both. Those are a line's keys.
+phrase that two near copies have in common is thus among the first 0.8 n + 1 of both. Those are a line's keys.
 
-Any order finds every pair. Putting phrases of rare words first keeps unrelated lines from meeting. A few spare keys
-tell chance meetings apart: a line that is alone with more keys than edits can spoil has no near copy.
+Any order finds every pair; here, phrases of rare words come first. Each spare key beyond those is one more that near
+copies must have in common. So a line may leave out as many keys as it has spare ones, and leaves out those that
+turn out most frequent: lines that merely share a stock phrase never meet. Phrases are as long as the bound allows,
+because in a large corpus most lines share many shorter ones by chance.
 """
 
 from collections.abc import Iterator
@@ -34,15 +36,17 @@ from tablehaul.llm.shared_keys import Keys
 from tablehaul.llm.simhash import normalised_words
 from tablehaul.llm.words import BLANK, BY_WHITESPACE, Words, hash_word_windows, split_words
 
-# The place of a spare key, which is counted but not joined on. The others have place 0.
+# The place of a spare key. The others have place 0.
 SPARE = 1
 
 # Phrases are sorted as 64-bit numbers: the line within its portion, how common the words are, and a hash.
 _LINE_BITS, _RANK_BITS, _HASH_BITS = 10, 7, 47
-_TOP_WORD_RANK = 42
+_TOP_WORD_RANK = 31
+_RANK_SLOT_BITS = 20
 _PORTION_BYTES = 1 << 19
 _SKETCH_BITS_PER_WORD = 8
-_SPARE_KEYS = 3
+_FEWEST_SPARE_KEYS = 31
+_WORDS_PER_SPARE_KEY = 8
 
 
 def wordings(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -72,7 +76,19 @@ def word_sketches(lines: pa.Array) -> pa.Array:
 
 def _repeats(ordered: np.ndarray) -> np.ndarray:
     """For each of the sorted values, how many equal ones come before it."""
-    return ranges(0, np.diff(run_offsets(changes(ordered)))).view(np.uint64)
+    repeats, again = np.zeros(len(ordered), np.uint64), np.flatnonzero(~changes(ordered))
+    repeats[again] = ranges(1, np.diff(run_offsets(changes(ordered[again]))))
+    return repeats
+
+
+def _spare_keys(counts: np.ndarray) -> np.ndarray:
+    """The longer a line, the more stock phrases it holds, and the more keys it must be able to leave out."""
+    return np.maximum(counts // _WORDS_PER_SPARE_KEY, _FEWEST_SPARE_KEYS)
+
+
+def _rank_slots(hashes: np.ndarray) -> np.ndarray:
+    """Where the ranks of these words are kept. Words that share a slot share a rank, which only affects the order."""
+    return hashes.view(np.int64) & ((1 << _RANK_SLOT_BITS) - 1)
 
 
 @dataclass(frozen=True)
@@ -89,18 +105,21 @@ class LineSimilarity:
 
     def keys(self, lines: pa.Array, word_counts: pd.Series) -> Iterator[Keys]:
         """Each line's rarest phrases. Linked lines share one if both are given the same ``word_counts``, by hash."""
-        ranks = np.minimum(np.log2(np.append(word_counts.to_numpy(), 0) + 1), _TOP_WORD_RANK).astype(np.uint64)
+        ranks = np.zeros(1 << _RANK_SLOT_BITS, np.uint8)
+        known = np.minimum(np.log2(word_counts.to_numpy() + 1), _TOP_WORD_RANK).astype(np.uint8)
+        np.maximum.at(ranks, _rank_slots(word_counts.index.to_numpy(np.int64)), known)
         sizes = np.asarray(pc.binary_length(lines)) + (_PORTION_BYTES >> _LINE_BITS)
         for part in portions(sizes, _PORTION_BYTES):
             words = split_words(lines[part], BY_WHITESPACE)
             counts = self._key_counts(words.counts())
-            keys = self._ranked_phrases(words, word_counts.index, ranks)[ranges(words.offsets[:-1], counts)]
+            keys = self._ranked_phrases(words, ranks)[ranges(words.offsets[:-1], counts)]
             spare = ranges(-self._spoilt(words.counts()), counts) > 0
             yield Keys(keys, np.repeat(np.arange(part.start, part.stop), counts), np.where(spare, SPARE, 0))
 
     def fewest_shared(self, counts: np.ndarray) -> np.ndarray:
         """How many of its keys a line of so many words has in common with any near copy, at the least."""
-        return np.clip(self._key_counts(counts) - self._spoilt(counts), 1, None)
+        shortest_partner = counts - self._edit_share(counts)
+        return np.clip(self._key_counts(counts) - self._spoilt(counts), 1, 1 + _spare_keys(shortest_partner))
 
     def max_bits(self, left_counts: np.ndarray, right_counts: np.ndarray) -> np.ndarray:
         """The bits in which the ``word_sketches`` of linked lines can differ, or -1 if the counts rule a link out."""
@@ -124,8 +143,8 @@ class LineSimilarity:
 
     @property
     def _phrase_words(self) -> int:
-        """Three, or fewer if the allowed edits could spoil all phrases of that length."""
-        return next((width for width in (3, 2) if width * (1 - self.min_similarity) < 1 - 1e-6), 1)
+        """Four, or fewer if the allowed edits could spoil all phrases of that length."""
+        return next((width for width in (4, 3, 2) if width * (1 - self.min_similarity) < 1 - 1e-6), 1)
 
     def _max_edits(self, left_counts: np.ndarray, right_counts: np.ndarray) -> np.ndarray:
         return self._edit_share(np.maximum(left_counts, right_counts))
@@ -138,18 +157,20 @@ class LineSimilarity:
 
     def _key_counts(self, counts: np.ndarray) -> np.ndarray:
         """More than the phrases that can be spoilt; none if even the longest partner is allowed no edit."""
-        needed = np.minimum(self._spoilt(counts) + 1 + _SPARE_KEYS, counts)
+        needed = np.minimum(self._spoilt(counts) + 1 + _spare_keys(counts), counts)
         return np.where(self._edit_share(counts / self.min_similarity) > 0, needed, 0)
 
-    def _ranked_phrases(self, words: Words, known: pd.Index, ranks: np.ndarray) -> np.ndarray:
+    def _ranked_phrases(self, words: Words, ranks: np.ndarray) -> np.ndarray:
         """One phrase for each word, line by line and the rarest first. A line's ends count as a very common word."""
         width, hashes, line = self._phrase_words, words.hashes(), list_numbers(words.offsets)
-        seats, count = np.arange(len(hashes)) + line + 1, len(hashes) + len(words.offsets)
-        padded, padded_ranks = np.zeros(count, np.uint64), np.full(count, _TOP_WORD_RANK, np.uint64)
-        padded[seats], padded_ranks[seats] = hashes, ranks[known.get_indexer(hashes.view(np.int64))]
+        gap = width // 2
+        seats, count = np.arange(gap, len(hashes) + gap) + gap * line, len(hashes) + gap * len(words.offsets)
+        padded, padded_ranks = np.zeros(count, np.uint64), np.full(count, _TOP_WORD_RANK, np.uint8)
+        padded[seats], padded_ranks[seats] = hashes, ranks[_rank_slots(hashes)]
         phrases = mix(hash_word_windows(padded, width)) >> (64 - _HASH_BITS)
-        phrases |= sum(padded_ranks[skipped:][: len(phrases)] for skipped in range(width)) << _HASH_BITS
+        commonness = sum(padded_ranks[skipped:][: len(phrases)] for skipped in range(width))
+        phrases |= commonness.astype(np.uint64) << _HASH_BITS
         tags = line.view(np.uint64) << (_RANK_BITS + _HASH_BITS)
-        ranked = np.sort(tags | phrases[seats - width // 2])
+        ranked = np.sort(tags | phrases[seats - gap])
         # The repeats of a phrase within a line are numbered, so that each counts as a key of its own.
         return (ranked ^ tags) + _repeats(ranked)

@@ -6,8 +6,9 @@ hash and sends one row per cell. Frequent keys are known beforehand and spread o
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.arrays import changes, from_lists, mix, run_offsets, to_lists, whole_groups
+from tablehaul.llm.arrays import (
+    changes,
+    from_lists,
+    list_numbers,
+    mix,
+    ranges,
+    reduce_lists,
+    run_offsets,
+    to_binaries,
+    to_lists,
+    whole_groups,
+)
 from tablehaul.llm.frames import shuffle_partitions
+from tablehaul.llm.words import eight_bytes, text_bytes
 
 _SAMPLE_SHARE = 1 / 128
 _HOT_IN_SAMPLE = 12
@@ -26,7 +39,16 @@ _FEWEST_KEYS_PER_TASK = 1 << 14
 _KEYS_PER_CELL = 1 << 19
 _KEYS_PER_DEAL = 1 << 20
 
-_DEALT = "cell int, a array<long>, b array<long>, c array<long>"
+# A packed key, from its highest bit: whether it is frequent, 31 bits that tell it from the others of its cell, and
+# the end of its row's id. The rest of the id is sent once for many keys.
+_PACKED_BYTES = 6
+_CHECK_BITS, _ID_BITS = 32, 16
+_HOT_CHECK = 1 << (_CHECK_BITS - 1)
+_ID_END = (1 << _ID_BITS) - 1
+_SIEVE_BITS = 23
+# Above its hash, a bucket's label has the logarithm of its size, so that labels sort from rare to frequent.
+_LABEL_HASH_BITS = 55
+_PACKED = "cell int, first_id long, keys binary"
 
 
 class Keys(NamedTuple):
@@ -51,6 +73,7 @@ class Holders(NamedTuple):
 
 
 KeyMaker = Callable[[pa.RecordBatch], Iterable[Keys]]
+Producer = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray, ...]]]
 
 
 def shared_keys(
@@ -86,6 +109,104 @@ def shared_keys(
     return regrouped.mapInArrow(listed, "id long, places array<long>, labels array<long>")
 
 
+def key_buckets(rows: DataFrame, keys_of: KeyMaker) -> DataFrame:
+    """Give ids the ``labels`` of buckets, so that two rows meet if they have the keys in common that both ``needed``.
+
+    Such rows meet on the rarest of those keys. So each row stays out of the buckets of its ``needed`` - 1 most
+    frequent keys, and one that shares no more than these is left out altogether.
+
+    Where ids mostly follow one another, this shuffles under half the bytes that ``shared_keys`` does. In return,
+    different keys are now and then taken for equal, so the members of a bucket are only candidates.
+    """
+    hot_keys, estimate = _sample_keys(rows, keys_of)
+    hot = rows.sparkSession.sparkContext.broadcast(pd.Index(hot_keys))
+    tasks, cells = _layout(rows, estimate)
+
+    def by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first_id, runs in groupby(_id_runs(batches), itemgetter(0)):
+            parts = (_packed(run, keys, hot.value, cells) for _, run in runs for keys in keys_of(run))
+            for routes, packed in _deals(parts):
+                order, offsets, numbers = _by_cell(routes)
+                data = packed[order].astype("<u8", copy=False).view(f"V{_PACKED_BYTES},V2")["f0"].tobytes()
+                columns = [numbers, np.full(len(numbers), first_id), to_binaries(data, offsets * _PACKED_BYTES)]
+                yield pa.record_batch(columns, ["cell", "first_id", "keys"])
+
+    def by_id(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for cell in _cell_rows(batches):
+            ids, labels = _labelled(*_unpacked(cell))
+            yield ids, ids, labels
+
+    def needs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            yield np.asarray(batch["id"]), np.asarray(batch["id"]), -np.asarray(batch["needed"], np.int64)
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_rarest_labels(*cell) for cell in _cells(batches))
+
+    keyed = _gathered(rows.mapInArrow(by_key, _PACKED), tasks)
+    entries = _dealt(keyed, by_id, cells, "ab").union(_dealt(rows.select("id", "needed"), needs, cells, "ab"))
+    return _gathered(entries, tasks).mapInArrow(listed, "id long, labels array<long>")
+
+
+def _id_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The runs of rows whose ids differ only in the end that is packed, each after the first id of that range."""
+    for batch in batches:
+        first_ids = np.asarray(batch["id"]) & ~_ID_END
+        for start, end in pairwise(run_offsets(changes(first_ids)).tolist()):
+            yield first_ids[start], batch[start:end]
+
+
+def _packed(batch: pa.RecordBatch, held: Keys, hot_keys: pd.Index, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell and the packed form of each key. A frequent key goes by its number, to a cell that depends on the id."""
+    ids, hashes = np.asarray(batch["id"]).view(np.uint64), mix(held.keys.view(np.uint64))
+    checks, numbers = hashes & (_HOT_CHECK - 1), hot_keys.get_indexer(held.keys.view(np.int64))
+    hot = np.flatnonzero(numbers >= 0)
+    checks[hot], hashes[hot] = _HOT_CHECK + numbers[hot], mix(hashes[hot] + ids[held.rows[hot]])
+    cell = ((hashes >> 32) * cells >> 32).astype(np.min_scalar_type(cells))
+    return cell, checks << _ID_BITS | (ids & _ID_END)[held.rows]
+
+
+def _unpacked(cell: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A cell's keys in order, with their ids. Most keys that come only once are sieved out beforehand."""
+    data, offsets = text_bytes(cell["keys"])
+    packed = eight_bytes(data)[::_PACKED_BYTES]
+    checks, coarse = (packed >> _ID_BITS).astype(np.uint32), _CHECK_BITS - _SIEVE_BITS
+    ordered, sieve = np.sort(checks), np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[ordered[~changes(ordered) | (ordered >= _HOT_CHECK)] >> coarse] = True
+    kept = np.flatnonzero(sieve[checks >> coarse])
+    first_ids = np.asarray(cell["first_id"])[list_numbers(np.searchsorted(kept, offsets // _PACKED_BYTES))]
+    order = np.argsort(checks := checks[kept])
+    return checks[order], (first_ids | packed[kept].view(np.int64) & _ID_END)[order]
+
+
+def _labelled(checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The id and a label for each of the sorted keys that is shared.
+
+    Keys that the same rows hold get one label, so that near copies meet once and not on every key.
+    """
+    offsets = run_offsets(changes(checks))
+    sizes, numbers = np.diff(offsets), checks[offsets[:-1]].astype(np.int64) - _HOT_CHECK
+    members = reduce_lists(np.add, mix(ids.view(np.uint64) + 1), offsets) >> (64 - _LABEL_HASH_BITS)
+    labels = (4 * np.log2(sizes)).astype(np.int64) << _LABEL_HASH_BITS | members.view(np.int64)
+    labels[numbers >= 0] = np.iinfo(np.int64).max - numbers[numbers >= 0]
+    shared = (numbers >= 0) | (sizes > 1)
+    return ids[np.repeat(shared, sizes)], np.repeat(labels[shared], sizes[shared])
+
+
+def _rarest_labels(ids: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    """The labels that each id keeps. Beside its labels, it has one entry with its ``needed`` keys, negated."""
+    numbers, distinct = pd.factorize(ids)
+    counts, needs = np.bincount(numbers), labels < 0
+    counts[numbers[needs]] += labels[needs]
+    order = np.flatnonzero((counts[numbers] > 0) & ~needs)
+    order = order[np.argsort(labels[order])]
+    order = order[np.argsort(numbers[order].astype(np.min_scalar_type(len(distinct))), kind="stable")]
+    order = order[ranges(np.flatnonzero(changes(numbers[order])), counts[counts > 0])]
+    order = order[changes(numbers[order]) | changes(labels[order])]
+    kept = to_lists(labels[order], run_offsets(changes(numbers[order])))
+    return pa.record_batch([distinct[counts > 0], kept], ["id", "labels"])
+
+
 def _sample_keys(rows: DataFrame, keys_of: KeyMaker) -> tuple[np.ndarray, float]:
     """From a sample, the frequent keys and the number of all keys. An error here costs time, never keys."""
 
@@ -113,39 +234,66 @@ def _holders(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, hot_keys: pd
     return Holders(keys[order[offsets[:-1]]], hot[shared], ids[order], places[order], offsets)
 
 
-def _shuffle(rows: DataFrame, produce: Callable[..., Iterator[tuple[np.ndarray, ...]]], estimate: float) -> DataFrame:
-    """Send the entries that ``produce`` makes, each a route and three numbers, to the cell of their route.
+def _layout(rows: DataFrame, estimate: float) -> tuple[int, int]:
+    """The numbers of tasks and of cells for so many keys.
 
     Every task gets as many cells, and no more than memory requires: the fewer cells, the longer the arrays.
     """
     useful = max(math.ceil(estimate / _FEWEST_KEYS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     tasks = min(useful, shuffle_partitions(rows))
-    cells = tasks * max(math.ceil(estimate / tasks / _KEYS_PER_CELL), 1)
-
-    def deal(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        routes, *columns = zip(*parts, strict=True)
-        cell = (mix(np.concatenate(routes).view(np.uint64)) % cells).astype(np.min_scalar_type(cells))
-        order = np.argsort(cell, kind="stable")
-        offsets = run_offsets(changes(cell[order]))
-        lists = [to_lists(np.concatenate(column)[order], offsets) for column in columns]
-        return pa.record_batch([cell[order[offsets[:-1]]].astype(np.int32), *lists], ["cell", "a", "b", "c"])
-
-    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, count = [], 0
-        for part in produce(batches):
-            waiting.append(part)
-            count += len(part[0])
-            if count >= _KEYS_PER_DEAL:
-                yield deal(waiting)
-                waiting, count = [], 0
-        if count:
-            yield deal(waiting)
-
-    return rows.mapInArrow(dealt, _DEALT).repartitionById(tasks, "cell").sortWithinPartitions("cell")
+    return tasks, tasks * max(math.ceil(estimate / tasks / _KEYS_PER_CELL), 1)
 
 
-def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The three columns of each cell that ``_shuffle`` brought to this task."""
+def _deals(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """Put the columns of small parts together until they are worth dealing."""
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part)
+        count += len(part[0])
+        if count >= _KEYS_PER_DEAL:
+            yield [np.concatenate(column) for column in zip(*waiting, strict=True)]
+            waiting, count = [], 0
+    if count:
+        yield [np.concatenate(column) for column in zip(*waiting, strict=True)]
+
+
+def _by_cell(cell: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that groups entries by their cell, the offsets of those groups, and each group's cell."""
+    order = np.argsort(cell, kind="stable")
+    offsets = run_offsets(changes(cell[order]))
+    return order, offsets, cell[order[offsets[:-1]]].astype(np.int32)
+
+
+def _shuffle(rows: DataFrame, produce: Producer, estimate: float) -> DataFrame:
+    """Send the entries that ``produce`` makes, each a route and three numbers, to the cell of their route."""
+    tasks, cells = _layout(rows, estimate)
+    return _gathered(_dealt(rows, produce, cells, "abc"), tasks)
+
+
+def _dealt(rows: DataFrame, produce: Producer, cells: int, names: Sequence[str]) -> DataFrame:
+    """Rows of a ``cell`` and some of its entries, as one array for each of the ``names``."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for routes, *columns in _deals(produce(batches)):
+            order, offsets, numbers = _by_cell((mix(routes.view(np.uint64)) % cells).astype(np.min_scalar_type(cells)))
+            lists = [to_lists(column[order], offsets) for column in columns]
+            yield pa.record_batch([numbers, *lists], ["cell", *names])
+
+    return rows.mapInArrow(deal, ", ".join(["cell int", *(f"{name} array<long>" for name in names)]))
+
+
+def _gathered(dealt: DataFrame, tasks: int) -> DataFrame:
+    return dealt.repartitionById(tasks, "cell").sortWithinPartitions("cell")
+
+
+def _cell_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each cell that came to this task."""
     for batch in whole_groups(batches, "cell"):
         for start, end in pairwise(run_offsets(changes(np.asarray(batch["cell"]))).tolist()):
-            yield [from_lists(column[start:end])[0] for column in batch.columns[1:]]
+            yield batch[start:end]
+
+
+def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The three columns of each cell that ``_shuffle`` brought to this task."""
+    for cell in _cell_rows(batches):
+        yield [from_lists(column)[0] for column in cell.columns[1:]]

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tablehaul.llm.bit_sketches import Sketches
-from tablehaul.llm.line_dedup import dedup_lines, drop_repeated_lines
+from tablehaul.llm.frames import stored
+from tablehaul.llm.line_dedup import _candidates, _distinct_lines, dedup_lines, drop_repeated_lines
 from tablehaul.llm.line_similarity import SPARE, LineSimilarity, word_sketches, wordings
 from tablehaul.llm.simhash import LineSimHash, normalised_words
 from tests.llm.corpora import (
@@ -124,3 +125,27 @@ def test_odd_rows_and_a_very_long_line(spark):
 
 def test_no_documents(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_lines_that_only_share_stock_phrases_are_no_candidates(spark):
+    writer, method = Writer(), LineSimilarity()
+    stock = [writer.text(6) for _ in range(40)]
+
+    def line(phrases: int) -> str:
+        return " ".join(f"{writer.text(25)} {phrase} {writer.text(25)}" for phrase in stock[:phrases])
+
+    lines = [line(phrases) for phrases in [1] * 200 + [40] * 5]
+    copy = writer.edited(lines[0], 3)
+    distinct = stored(_distinct_lines(documents(spark, [*lines, copy]), method), "lines")
+    assert {row.text for row in _candidates(distinct, method).collect()} == {lines[0], copy}
+
+
+@pytest.mark.parametrize("size", [40, 160, 255, 1000, 5000])
+@pytest.mark.parametrize("in_place_of_each_fifth", [[], ["new"]])
+def test_long_lines_at_the_least_similarity_share_the_keys_that_both_need(size, in_place_of_each_fifth):
+    words, method = Writer().text(size).split(), LineSimilarity()
+    edited = [new for place, word in enumerate(words) for new in (in_place_of_each_fifth if place % 5 == 2 else [word])]
+    _, sizes, texts = wordings(pa.array([" ".join(words), " ".join(edited)]))
+    counts = pd.Series(normalised_words(texts).hashes().view(np.int64)).value_counts() ** 8
+    ((keys, rows, _),) = method.keys(texts, counts)
+    assert len(np.intersect1d(keys[rows == 0], keys[rows == 1])) >= method.fewest_shared(sizes).max()

@@ -1,7 +1,7 @@
 """Shared keys, connected groups and bucket linking, against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -11,7 +11,7 @@ from tablehaul.frames import small_table
 from tablehaul.llm.arrays import from_lists, list_numbers, ranges
 from tablehaul.llm.components import connected_groups
 from tablehaul.llm.linking import Likeness, link_groups
-from tablehaul.llm.shared_keys import Keys, shared_keys
+from tablehaul.llm.shared_keys import Keys, key_buckets, shared_keys
 from tests.llm.corpora import smallest_reachable
 
 
@@ -36,6 +36,24 @@ def test_shared_keys_are_exact_and_a_hot_key_is_spread_over_cells(spark):
     assert max(max(row.labels) for row in group_sizes.collect()) < 4500 / 3
 
 
+def test_rows_meet_on_their_rarest_common_key_and_on_a_hot_one_only_if_they_must(spark):
+    pairs = [((number - 3000) * 1001, 2, [number // 2, -1, 10_000 + number]) for number in range(6000)]
+    lonely = [(2**40 + number, 2, [-1, 20_000 + number]) for number in range(100)]
+    needy = [(2**50 + number, 1, [-1, 30_000 + number]) for number in range(100)]
+
+    def keys_of(batch):
+        keys, offsets = from_lists(batch["keys"])
+        yield Keys(keys, list_numbers(offsets), ranges(0, np.diff(offsets)))
+
+    table = small_table(spark, pairs + lonely + needy, "id long, needed long, keys array<long>")
+    buckets = defaultdict(set)
+    for row in key_buckets(table, keys_of).collect():
+        for label in row.labels:
+            buckets[label].add(row.id)
+    expected = [*(pairs[start : start + 2] for start in range(0, len(pairs), 2)), needy]
+    assert sorted(map(sorted, buckets.values())) == [[row[0] for row in members] for members in expected]
+
+
 def test_groups_of_a_long_path_a_star_and_scattered_links(spark, without_broadcast):
     draw = random.Random(1)
     links = [
