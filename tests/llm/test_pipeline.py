@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablehaul.frames import small_table
+from tablehaul.llm import line_dedup
 from tablehaul.llm.frames import stored
 from tablehaul.llm.queries import read_table
 from tests.llm.corpora import Writer, assert_columns_passed_through, by_id, documents, with_clashing_columns
@@ -64,3 +65,18 @@ def test_no_documents_give_no_documents(spark, folder, stage):
     docs = read_table(spark, folder, "documents").limit(0)
     result = dict(corpus_pipeline.STAGES)[stage](spark, stored(docs, "nothing"), folder)
     assert result.dtypes == docs.dtypes and result.count() == 0
+
+
+def test_a_phrase_in_every_document_sends_no_line_to_be_compared(spark, folder, monkeypatch):
+    writer, link_groups, compared = Writer(vocabulary=60), line_dedup.link_groups, []
+    stock = Writer(seed=1).text(8)
+    texts = [f"{writer.text(150)} {stock} {writer.text(150)}" for _ in range(200)]
+
+    def counting(items, likeness):
+        compared.append(items.count())
+        return link_groups(items, likeness)
+
+    monkeypatch.setattr(line_dedup, "link_groups", counting)
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, texts), folder)
+    assert sorted(row.text for row in kept.collect()) == sorted(texts)
+    assert compared == [0]
