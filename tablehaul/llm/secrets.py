@@ -24,6 +24,7 @@ class Kind:
 
     Matches are leftmost and do not overlap; those whose secret is shorter than ``min_length`` are dropped.
     A ``weak`` pattern says too little by itself, so its matches are reported only if they turn out live.
+    The reported span is that of the secret, or with ``spans_match`` that of the whole match.
     """
 
     name: str
@@ -31,10 +32,17 @@ class Kind:
     group: int = 0
     min_length: int = 1
     weak: bool = False
+    spans_match: bool = False
 
 
 BASE_KINDS = (
-    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Kind(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+        spans_match=True,
+    ),
     Kind("access", r"AKIA[A-Z0-9]{12,}"),
     Kind("hex", r"[0-9a-f]{32,}"),
 )
@@ -67,7 +75,7 @@ def find_candidates(docs: DataFrame, owner: str, repository: str, kinds: Sequenc
     found = [F.regexp_extract_all("text", F.lit(kind.pattern), 0).alias(f"found_{n}") for n, kind in enumerate(kinds)]
     texts = docs.select(*place, "text", *found)
     by_kind = F.array(*(_matches(kind, F.col(f"found_{number}")) for number, kind in enumerate(kinds)))
-    value = F.col("match.value")
+    value, spans_match = F.col("match.value"), F.lit([kind.spans_match for kind in kinds])[F.col("kind")]
     varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DISTINCT_CHARACTERS
     matches = (
         texts.select("key", "owner", "repository", F.posexplode(by_kind).alias("kind", "matches"))
@@ -76,15 +84,16 @@ def find_candidates(docs: DataFrame, owner: str, repository: str, kinds: Sequenc
             *("key", "owner", "repository", "kind", "number"),
             (F.length("match.gap") + F.length("match.whole")).alias("step"),
             F.length(value).alias("length"),
+            F.length(F.when(spans_match, F.col("match.whole")).otherwise(value)).alias("width"),
             F.unhex(F.sha2(value, 256)).alias("value_hash"),
             (varied & ~value.rlike(_PLACEHOLDER)).alias("plausible"),
         )
         .distinct()
     )
     end = F.sum("step").over(Window.partitionBy("key", "owner", "repository", "kind").orderBy("number"))
-    placed = matches.withColumns({"start": end - F.col("length"), "end": end})
+    placed = matches.withColumns({"start": end - F.col("width"), "end": end})
     long_enough = F.col("length") >= F.lit([kind.min_length for kind in kinds])[F.col("kind")]
-    return placed.where(long_enough).drop("number", "step", "length")
+    return placed.where(long_enough).drop("number", "step", "length", "width")
 
 
 def count_ownership(candidates: DataFrame) -> DataFrame:

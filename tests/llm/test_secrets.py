@@ -17,7 +17,7 @@ PLAIN_KINDS = (
 
 def plain_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), order, f"{name}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{name}:{match.start()}:{match.end()}")
         for order, (name, pattern, group, least) in enumerate(PLAIN_KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -41,6 +41,13 @@ def test_spans_equal_those_of_plain_patterns(spark, tmp_path):
             assert row[f"n_{name}"] == sum(span.startswith(name) for span in spans)
 
 
+def test_an_assignment_is_marked_whole_but_judged_by_its_value(spark):
+    rows = [(0, "é token = 'q8Zr3kLp'", "en", "one"), (1, "secret:q8Zr3kLp, password = q8Zr3kL", "en", "another")]
+    found = by_id(scan_secrets(documents(spark, rows)))
+    spans = [[(one["kind"], one["start"], one["end"], one["owners"]) for one in found[n]["secrets"]] for n in (0, 1)]
+    assert spans == [[("assign", 2, 19, 2)], [("assign", 0, 15, 2)]]
+
+
 def test_ownership_tells_examples_from_live_credentials(spark, without_broadcast):
     rows = [
         *((n, "token = q8Zr3kLp and Zq8r3kLpW2x9Tn4Vb7Ym1Hc5", "en", f"owner{n % 5}") for n in range(30)),
