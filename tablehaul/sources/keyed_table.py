@@ -8,6 +8,7 @@ files, and a load that dies never counts. ``compact`` gives plain Parquet files
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -20,14 +21,13 @@ from tablehaul.functions.rows import comparable, has_null, other_columns, quote,
 from tablehaul.operators.merge import ACTION, DELETE, conform, winners
 from tablehaul.sources.arrow_tasks import ParquetRowGroups
 from tablehaul.sources.batches import write_in_batches
+from tablehaul.sources.bucketed import BUCKET, bucketed_rows, can_bucket, write_bucketed
 from tablehaul.sources.pacing import Rescan, WriteTuning
 from tablehaul.storage.folders import Folder, Journal, unique_name
 
 # With each row are stored the load that wrote it and the one that first wrote its key; 0 for starting rows.
 LOAD_NO, FIRST_LOAD_NO = "_load_no", "_first_load_no"
 
-_BUCKET = "key_bucket"
-
 # What a load can do to a key.
 LOAD_EFFECTS = {
     "written_rows": "_writes",
@@ -46,6 +46,7 @@ class TableState:
     Its rows are in ``base``, the path of the starting rows, until a load has dealt them into ``buckets``, which
     names the folder that holds each. ``version`` is a column whose greatest value wins over the order of loads.
     ``loads`` has, for each one, its ``load_no``, ``label``, ``LOAD_EFFECTS`` and the ``target_rows`` it left.
+    The buckets of a ``clustered`` table are Spark's own, so a merge shuffles only the new rows.
     """
 
     columns: dict
@@ -55,6 +56,7 @@ class TableState:
     base: str | None = None
     buckets: dict[int, str] = field(default_factory=dict)
     loads: tuple[dict, ...] = ()
+    clustered: bool = False
 
     @classmethod
     def after(cls, before: TableState | None, record: dict) -> TableState:
@@ -69,6 +71,10 @@ class TableState:
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
+    @property
+    def stored_schema(self) -> StructType:
+        return self.schema.add(LOAD_NO, "integer").add(FIRST_LOAD_NO, "integer")
+
 
 class KeyedTable:
     """A keyed table in a folder. A DataFrame read from it stays valid, and the same, after later loads."""
@@ -103,7 +109,7 @@ class KeyedTable:
             raise StorageError(f"there are no starting rows at {base}")
         count = buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         state = TableState(schema.toNullable().jsonValue(), list(key), count, version, base and base.uri)
-        self._journal.record(1, {"table": asdict(state)})
+        self._journal.record(1, {"table": asdict(replace(state, clustered=can_bucket(schema, key)))})
         return self
 
     def exists(self) -> bool:
@@ -173,7 +179,7 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """Paths in the folder that no longer count, for the owner of the storage to remove."""
         state, paths = self.state(), []
-        live = {state.base, self._journal.folder.uri, *self._bucket_paths(state)}
+        live = {state.base, self._journal.folder.uri, *self._bucket_paths(state).values()}
         for folder in (self.folder / name for name in self.folder.folders()):
             parts = folder.folders() if folder.name in state.buckets.values() else [""]
             paths += [(folder / part).uri for part in parts]
@@ -185,37 +191,42 @@ class KeyedTable:
             raise StorageError(f"there is no table at {self.folder}")
         return number, state
 
-    def _bucket_paths(self, state: TableState, buckets: Collection[int] | None = None) -> list[str]:
+    def _bucket_paths(self, state: TableState, buckets: Collection[int] | None = None) -> dict[int, str]:
         chosen = state.buckets.keys() if buckets is None else state.buckets.keys() & buckets
-        return [f"{self.folder}/{state.buckets[bucket]}/{_BUCKET}={bucket}" for bucket in sorted(chosen)]
+        return {bucket: f"{self.folder}/{state.buckets[bucket]}/{BUCKET}={bucket}" for bucket in sorted(chosen)}
 
     def _stored(self, state: TableState, buckets: Collection[int] | None = None) -> DataFrame:
-        schema = state.schema.add(LOAD_NO, "integer").add(FIRST_LOAD_NO, "integer")
         if state.base:
             base = self._spark.read.schema(state.schema).parquet(state.base)
             return base.selectExpr(*quoted(state.schema.names), f"0 AS {LOAD_NO}", f"0 AS {FIRST_LOAD_NO}")
-        paths = self._bucket_paths(state, buckets)
+        schema, paths = state.stored_schema, self._bucket_paths(state, buckets).values()
         return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
 
+    def _stored_for_join(self, state: TableState, buckets: Collection[int]) -> AbstractContextManager[DataFrame]:
+        if state.clustered and (paths := self._bucket_paths(state, buckets)):
+            return bucketed_rows(self.folder, paths, state.stored_schema, state.key, state.bucket_count)
+        return nullcontext(self._stored(state, buckets))
+
     def _merge(self, rows: DataFrame, state: TableState, number: int, label: str) -> dict:
         """Write the buckets that the rows fall into anew, and return the record that makes them count."""
         rows = conform(rows, state.schema.add(ACTION, "string"), state.key)
         # The hash that a shuffle by the key uses too.
-        bucket = F.expr(f"pmod(hash({', '.join(quoted(state.key))}), {state.bucket_count}) AS {_BUCKET}")
+        bucket = F.expr(f"pmod(hash({', '.join(quoted(state.key))}), {state.bucket_count}) AS {BUCKET}")
         merged = {found for (found,) in rows.select(bucket).distinct().collect()} if state.buckets else set()
 
         counts = Observation()
         tallies = LOAD_EFFECTS | {"old_rows": "_old IS NOT NULL"}
-        pairs = _paired(winners(rows, state.key), self._stored(state, merged), state).observe(
-            counts,
-            F.count_if(F.expr("_new IS NOT NULL") & has_null(state.key)).alias("null_keys"),
-            *(F.expr(f"count_if({test}) AS {name}") for name, test in tallies.items()),
-        )
         folder = self.folder / unique_name(f"load-{number}")
-        _resolved(pairs, state, number).select("*", bucket).write.partitionBy(_BUCKET).parquet(folder.uri)
+        with self._stored_for_join(state, merged) as stored:
+            pairs = _paired(winners(rows, state.key), stored, state).observe(
+                counts,
+                F.count_if(F.expr("_new IS NOT NULL") & has_null(state.key)).alias("null_keys"),
+                *(F.expr(f"count_if({test}) AS {name}") for name, test in tallies.items()),
+            )
+            _write_buckets(_resolved(pairs, state, number).select("*", bucket), folder, state)
 
         effects = dict.fromkeys([*tallies, "null_keys"], 0) | counts.get
-        written = {int(name.removeprefix(f"{_BUCKET}=")) for name in folder.folders() if name.startswith(_BUCKET)}
+        written = {int(name.removeprefix(f"{BUCKET}=")) for name in folder.folders() if name.startswith(BUCKET)}
         if null_keys := effects.pop("null_keys"):
             raise TransferError(f"{null_keys} rows have a null in the key {state.key}; nothing was loaded")
         if written & state.buckets.keys() - merged:
@@ -226,6 +237,14 @@ class KeyedTable:
         return {"folder": folder.name, "merged": sorted(merged), "written": sorted(written), "load": load}
 
 
+def _write_buckets(rows: DataFrame, folder: Folder, state: TableState) -> None:
+    writer = rows.write.partitionBy(BUCKET).option("compression", "zstd")
+    if state.clustered:
+        write_bucketed(writer, folder, state.key, state.bucket_count)
+    else:
+        writer.parquet(folder.uri)
+
+
 def _paired(rows: DataFrame, stored: DataFrame, state: TableState) -> DataFrame:
     """Each key with its ``_new`` and ``_old`` values, and whether the load ``_writes`` or ``_deletes`` it."""
     given = other_columns(rows, [*state.key, ACTION])

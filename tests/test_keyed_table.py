@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from tablehaul import SchemaError, StorageError, TransferError
 from tablehaul.operators.merge import ACTION
 from tablehaul.plans.reports import load_history, with_surviving_rows
+from tablehaul.sources import keyed_table
 from tablehaul.storage.folders import Journal
 from tests.site import ITEM_SCHEMA
 from tests.support import files_below, local_path, plan_of, rows_of
@@ -121,3 +122,29 @@ def test_the_history_of_a_table_that_began_empty_lists_empty_loads_too(site):
     table.write(site.frame([(2, "b", None)]), label="third")
     expected = [("first", 2, 0, 1, 2), ("nothing", 0, 0, 0, 2), ("third", 0, 1, 1, 2)]
     assert rows_of(with_surviving_rows(load_history(table), table).select(counts)) == expected
+
+
+def test_a_load_shuffles_its_own_rows_and_not_the_stored_ones(spark, site, monkeypatch):
+    table = site.target("it's 100% odd").create(site.frame([]).schema, ["id"])
+    table.write(site.frame([(key, "held", None) for key in range(100)]))
+    resolved, plans, tables = keyed_table._resolved, [], spark.catalog.listTables()
+
+    def watched(pairs, *rest):
+        plans.append(plan_of(pairs))
+        return resolved(pairs, *rest)
+
+    monkeypatch.setattr(keyed_table, "_resolved", watched)
+    table.write(site.frame([(key, "later", None) for key in range(80, 120)]))
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+    expected = [(key, "held" if key < 80 else "later", None) for key in range(120)]
+    assert rows_of(table.read()) == sorted(expected, key=repr)
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_table_whose_buckets_are_plain_files_still_takes_loads(site):
+    state = {"columns": site.frame([]).schema.jsonValue(), "key": ["id"], "bucket_count": 2}
+    Journal(site.target().folder / "_journal", keyed_table.TableState.after).record(1, {"table": state})
+    table = site.target()
+    table.write(site.frame([(1, "held", None), (2, "held", None)]))
+    table.write(site.frame([(2, "later", None)]))
+    assert rows_of(table.read()) == [(1, "held", None), (2, "later", None)]
