@@ -24,7 +24,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def tasks_to_read(rows: DataFrame) -> int:
     """How many tasks of ordinary size the input of ``rows`` would fill."""
-    return math.ceil(input_bytes(rows) / _settings(rows).filesMaxPartitionBytes())
+    return math.ceil(input_bytes(rows) / task_bytes(rows))
+
+
+def task_bytes(rows: DataFrame) -> int:
+    """How many bytes of files the session gives to a task of ordinary size."""
+    return _settings(rows).filesMaxPartitionBytes()
 
 
 def _settings(rows: DataFrame):

@@ -1,5 +1,6 @@
 """The two staging formats. Both give back exactly the rows that were written."""
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablehaul.functions import csv_codec
+from tablehaul.functions.rows import raw_bytes
+from tablehaul.input_size import task_bytes
 from tablehaul.storage.folders import Folder
 
 PARQUET = "parquet"
@@ -19,7 +22,9 @@ COMPRESSIONS = {PARQUET: ("none", "snappy", "gzip", "zstd"), CSV: ("none", "gzip
 SOURCE_FILE = "_source_file"
 
 # CSV with line breaks in its values is read by one task per file, so such a file must not grow without bound.
-_ROWS_PER_FILE = {PARQUET: 0, CSV: 1_000_000}
+_MAX_CSV_ROWS_PER_FILE = 1_000_000
+_CSV_FILES_PER_TASK = 2
+_SAMPLE_SHARE = 0.02
 # Zstandard is as fast as Snappy here and leaves about a third less to store and hand over.
 _COMPRESSION = {PARQUET: "zstd", CSV: "none"}
 
@@ -34,9 +39,12 @@ class FileFormat:
 
     def write(self, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
         """Add the rows to the folder as new files."""
+        per_file = self.max_rows_per_file
+        if self.name == CSV and not per_file:
+            rows, per_file = _in_bounded_files(rows)
         writer = csv_codec.encode(rows).write.options(**csv_codec.WRITE_OPTIONS) if self.name == CSV else rows.write
         writer = writer.options(
-            maxRecordsPerFile=self.max_rows_per_file or _ROWS_PER_FILE[self.name],
+            maxRecordsPerFile=per_file,
             compression=self.compression or _COMPRESSION[self.name],
         )
         # A work folder of its own keeps this write from committing what the tasks of a dead one left behind.
@@ -61,3 +69,22 @@ class FileFormat:
         if with_file:
             rows = rows.withColumn(SOURCE_FILE, F.struct("_metadata.file_path", "_metadata.file_size"))
         return csv_codec.decode(rows, schema) if self.name == CSV else rows
+
+
+def _in_bounded_files(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows to write as CSV, and how many go into a file so that a task reads it with ease.
+
+    Spark cuts files by rows and not by bytes. So if wide rows lie together and would overfill a file, all rows are
+    first dealt evenly. The sample affects the sizes of files, never which rows are written.
+    """
+    sample, limit = csv_codec.encode(rows.sample(_SAMPLE_SHARE, seed=0)), task_bytes(rows)
+    sizes = sample.select(F.monotonically_increasing_id().alias("place"), raw_bytes(sample.schema).alias("bytes"))
+    try:
+        mean, total = sizes.persist().agg(F.avg("bytes"), F.sum("bytes") / _SAMPLE_SHARE).first()
+        per_file = min(math.ceil(limit / _CSV_FILES_PER_TASK / (mean or 1)), _MAX_CSV_ROWS_PER_FILE)
+        files = sizes.groupBy(F.floor(F.col("place") / (per_file * _SAMPLE_SHARE))).agg(F.sum("bytes").alias("bytes"))
+        if (total or 0) > limit and not files.where(F.col("bytes") > limit * _SAMPLE_SHARE).isEmpty():
+            return rows.repartition(math.ceil(total / limit * _CSV_FILES_PER_TASK)), _MAX_CSV_ROWS_PER_FILE
+        return rows, per_file
+    finally:
+        sizes.unpersist()

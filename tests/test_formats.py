@@ -102,3 +102,22 @@ def test_csv_files_are_standard_csv_with_a_header(site):
     (path,) = local_path(site.folder("export")).glob("*.csv")
     with path.open(newline="") as lines:
         assert list(csv.reader(lines)) == [["id", "name", "made"], ["1", 'say "hi",\nthen go', "\\N"]]
+
+
+@pytest.mark.parametrize("count", [2000, 8000])
+def test_no_csv_file_outgrows_a_task_however_many_wide_rows_there_are(spark, site, configure, count):
+    configure("spark.sql.files.maxPartitionBytes", 1 << 20)
+    rows = spark.range(count, numPartitions=1).select("id", F.lit("a\n" * 500).alias("text"))
+    folder = site.folder("csv")
+    FileFormat("csv").write(rows, folder)
+    assert 1 << 18 < max(file.size for file in folder.data_files()) <= 1 << 20
+    assert_same(FileFormat("csv").read(spark, [folder], rows.schema), rows)
+
+
+def test_wide_rows_that_lie_together_are_spread_over_csv_files(spark, site, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1 << 20)
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "repeat('a', if(id < 1000, 5000, 1)) AS text")
+    folder = site.folder("csv")
+    FileFormat("csv").write(rows, folder)
+    assert max(file.size for file in folder.data_files()) <= 1 << 20
+    assert_same(FileFormat("csv").read(spark, [folder], rows.schema), rows)
