@@ -5,11 +5,13 @@ returns documents with the same columns. Extra columns pass through whatever the
 documents. Null and empty texts are not toxic, not copies and not contaminated, so they reach the mix, with size 0.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.llm.decontamination import drop_contaminated
-from tablehaul.llm.frames import stored
+from tablehaul.llm.frames import stored, stored_briefly
 from tablehaul.llm.line_dedup import drop_repeated_lines
 from tablehaul.llm.minhash import drop_near_duplicates
 from tablehaul.llm.mixing import mix_sources
@@ -53,8 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back for the next."""
+    """Apply the stages to the folder's ``documents``. Each result is kept as Parquet until the next is written."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as previous:
+        for name, stage in earlier:
+            with previous.pop_all():
+                docs = previous.enter_context(stored_briefly(stage(spark, docs, sf_dir), name))
+        return stored(last_stage(spark, docs, sf_dir), last_name)

@@ -39,7 +39,7 @@ class Sketches:
 
 
 def close_pairs(tiles: pa.RecordBatch, max_bits: BitLimit, partners: int | None) -> Iterator[pa.RecordBatch]:
-    """The pairs (a, b) of different groups that meet on a tile and whose sketches are close.
+    """The pairs (a, b) of different groups that meet on a tile and whose sketches are close, with the larger size.
 
     ``tiles`` holds whole tiles, sorted by tile and side, whose ``members`` have id, group, size and sketch. With
     ``partners``, each member names only so many of its closest, and ``more`` tells that it had others.
@@ -64,4 +64,5 @@ def close_pairs(tiles: pa.RecordBatch, max_bits: BitLimit, partners: int | None)
         named = ranges(0, found) < allowed
         one, other = ids[left[close[named]]], ids[right[close[named]]]
         more = np.repeat(found > allowed, found)[named]
-        yield pa.record_batch({"a": np.minimum(one, other), "b": np.maximum(one, other), "more": more})
+        larger = np.maximum(size[left[close[named]]], size[right[close[named]]])
+        yield pa.record_batch({"a": np.minimum(one, other), "b": np.maximum(one, other), "size": larger, "more": more})

@@ -2,7 +2,8 @@
 
 import pickle
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tablehaul.input_size import fits_broadcast, input_bytes
 from tablehaul.operators.skew import lookup
+from tablehaul.storage.folders import Folder
+from tablehaul.storage.own_files import OwnFiles
 from tablehaul.storage.scratch import scratch_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MODEL_BROADCAST_BYTES = 16 << 20
+_SIEVE_SLOTS = 1 << 19
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -22,8 +26,25 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts their lineage and tells later joins their true size. Nothing can need the shuffle files behind a
     written table again, so Spark is asked to drop them at once.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but the files written here go when the block ends. Store what is made of them before that."""
+    folder, own = scratch_folder(rows.sparkSession, purpose), OwnFiles()
+    table = _written(rows, folder)
+    own.claim(folder)
+    files = own.only_own(folder)
+    try:
+        yield table
+    finally:
+        own.remove(files)
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark, purpose), spark.conf.get(_DROP_SHUFFLE_FILES)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         rows.write.parquet(folder.uri, compression="zstd")
@@ -60,6 +81,16 @@ def join_documents(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
     return docs.join(F.broadcast(decisions) if fits_broadcast(decisions) else decisions, "key", how)
 
 
+def sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``wanted``, and perhaps others, without a shuffle. An exact join must follow.
+
+    The sieve is a broadcast bitmap of bounded size. The fuller it is, the more rows pass; a wanted one always does.
+    """
+    slot, bit = F.pmod(F.xxhash64(F.shiftright("id", 6)), _SIEVE_SLOTS), F.expr("shiftleft(1L, int(id & 63))")
+    sieve = F.broadcast(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.join(sieve, (slot == F.col("_slot")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def lookup_in_model(rows: DataFrame, model: DataFrame, on: str, spread_by: Sequence[str], how: str) -> DataFrame:
     """Join every word or character of a corpus to a stored model with one row per key.
 

@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from tablehaul.llm.arrays import from_lists, list_numbers, offsets_of, reduce_lists, to_lists, to_structs
 from tablehaul.llm.components import first_of_groups
-from tablehaul.llm.frames import document_key, document_order, join_documents, stored, unwrapped, wrapped
+from tablehaul.llm.frames import (
+    document_key,
+    document_order,
+    join_documents,
+    sieved,
+    stored,
+    stored_briefly,
+    unwrapped,
+    wrapped,
+)
 from tablehaul.llm.line_similarity import LineSimilarity, word_sketches, wordings
 from tablehaul.llm.linking import Likeness, link_groups
 from tablehaul.llm.shared_keys import key_buckets
@@ -35,10 +44,7 @@ _TRIMMED = "struct<text: string, n_lines: long, removed_lines: array<long>>"
 
 def find_kept_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
     """One row for each group of lines: the ``key`` of the document and the ``line``, from 0, where it stays."""
-    lines = stored(_distinct_lines(docs, method), "lines")
-    groups = link_groups(_candidates(lines, method), Likeness(1, method.max_bits, method.verify))
-    placed = lines.join(first_of_groups(groups, lines, "earliest"), "id", "left")
-    return placed.where("first IS NULL OR first = earliest").select("earliest.key", "earliest.line")
+    return _kept_by_document(docs, method).select("key", F.explode("kept").alias("line"))
 
 
 def dedup_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -52,6 +58,15 @@ def drop_repeated_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity
     return unwrapped(rows, F.col("trimmed.text"))
 
 
+def _kept_by_document(docs: DataFrame, method: LineSimilarity) -> DataFrame:
+    """Each ``key`` with the numbers of its ``kept`` lines. The table of all lines is gone before documents move."""
+    with stored_briefly(_distinct_lines(docs, method), "lines") as lines:
+        groups = link_groups(_candidates(lines, method), Likeness(1, method.max_bits, method.verify))
+        placed = lines.join(first_of_groups(groups, lines, "earliest"), "id", "left")
+        kept = placed.where("first IS NULL OR first = earliest").select("earliest.key", "earliest.line")
+        return stored(kept.groupBy("key").agg(F.collect_list("line").alias("kept")), "kept-lines")
+
+
 def _distinct_lines(docs: DataFrame, method: LineSimilarity) -> DataFrame:
     """Each different normalised line: an id, its text, size in words, ``needed`` shared keys and first occurrence."""
 
@@ -89,13 +104,14 @@ def _candidates(lines: DataFrame, method: LineSimilarity) -> DataFrame:
     """The lines that share enough of their rarest phrases with others, each with its labels and sketch."""
     counts = lines.sparkSession.sparkContext.broadcast(_word_counts(lines))
     found = key_buckets(lines.select("id", "needed", "text"), lambda batch: method.keys(batch["text"], counts.value))
-    enough = lines.join(stored(found, "candidate-lines"), "id")
+    found = stored(found, "candidate-lines")
+    enough = sieved(lines, found).join(found, "id")
     sketch = text_function(word_sketches, "array<long>")("text").alias("sketch")
     return stored(enough.select("id", "size", sketch, "labels", "text"), "candidate-texts")
 
 
 def _trimmed(docs: DataFrame, method: LineSimilarity) -> DataFrame:
-    kept = stored(find_kept_lines(docs, method).groupBy("key").agg(F.collect_list("line").alias("kept")), "kept-lines")
+    kept = _kept_by_document(docs, method)
     # The mark keeps Spark from running the function a second time for a filter on its result.
     trimmed = text_function(_keep_lines, _TRIMMED).asNondeterministic()("row.text", "kept")
     return join_documents(wrapped(docs), kept, "left").withColumn("trimmed", trimmed)

@@ -7,10 +7,15 @@ The groups are exactly those that verifying every pair of every bucket would giv
 2. Only circles that still hold several groups are looked at again. They are cut into tiles of bounded size, on
    which sketches are compared; the members of a circle's largest group never meet each other. Each member's
    closest partners are verified first, since a few links usually settle a circle, and then all that remain.
+
+Tiles and pairs carry copies of sketches and texts, and their number can grow with the square of the items. So they
+are shuffled in turns of a size in proportion to the items, and one turn's files are dropped before the next begins.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +25,16 @@ from pyspark.sql import functions as F
 from tablehaul.llm.arrays import whole_groups
 from tablehaul.llm.bit_sketches import BOTH, LEFT, RIGHT, BitLimit, Sketches, close_pairs
 from tablehaul.llm.components import connected_groups
-from tablehaul.llm.frames import stored
+from tablehaul.llm.frames import sieved, stored
 from tablehaul.llm.words import text_function
 from tablehaul.operators.skew import lookup
 
+# A row's load is its item's size and this much for its ids.
+_ROW_LOAD = 16
+_LEAST_ROOM = 1 << 22
+# So many sketches take about the room of one text.
+_SKETCHES_PER_TEXT = 4
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -41,16 +52,17 @@ class Likeness:
 
 def link_groups(items: DataFrame, likeness: Likeness, tile_side: int = 512, closest: int = 8) -> DataFrame:
     """Group a stored table of id, labels, size, sketch and text. The result is that of ``connected_groups``."""
+    room = max(_load(items), _LEAST_ROOM)
     circles = stored(_circles(items, likeness), "circles")
-    tried = _verified(stored(_screened(circles.toDF("a", "b"), items, likeness), "candidates"), items, likeness)
+    tried = _verified(_screened(circles.toDF("a", "b", "size"), items, likeness, room), items, likeness, room)
     groups = connected_groups(tried.where("linked").select("a", "b"))
 
     for partners in (closest, None):
-        tiles = _tiles(circles, groups, items, tile_side)
-        proposed = stored(_proposals(tiles, likeness, partners), "candidates")
+        proposed = _proposals(_seats(circles, groups, tile_side), items, likeness, partners, room)
         count, more = proposed.agg(F.count("*"), F.bool_or("more")).first()
         if count:
-            checked = _verified(proposed.join(tried, ["a", "b"], "left_anti"), items, likeness)
+            untried = proposed.drop("more").join(tried, ["a", "b"], "left_anti").distinct()
+            checked = _verified(stored(untried, "candidates"), items, likeness, room)
             tried, links = tried.union(checked), checked.where("linked").select("a", "b")
             groups = groups if links.isEmpty() else connected_groups(groups.union(links))
         if not more:
@@ -58,17 +70,32 @@ def link_groups(items: DataFrame, likeness: Likeness, tile_side: int = 512, clos
     return groups
 
 
+def _load(rows: DataFrame, copies: Column | int = 1) -> int:
+    """How much there is to shuffle if each row takes so many copies of an item of its ``size`` along."""
+    return rows.agg(F.sum((F.col("size") + _ROW_LOAD) * copies)).first()[0] or 0
+
+
+def _in_turns(share: Callable[[int, int], DataFrame], load: int, room: int, purpose: str) -> DataFrame:
+    """Store ``share(turn, turns)`` for one turn after the other, with enough turns that each fits the room."""
+    turns = max(math.ceil(load / room), 1)
+    return reduce(DataFrame.unionByName, [stored(share(turn, turns), purpose) for turn in range(turns)])
+
+
+def _pairs_of_turn(pairs: DataFrame, turn: int, turns: int) -> DataFrame:
+    return pairs.where(F.pmod(F.xxhash64("a", "b"), turns) == turn).select("a", "b")
+
+
 def _circles(items: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``leader`` of buckets, once with every other ``id`` that is in any of them."""
+    """Each ``leader`` of buckets, once with every other ``id`` that is in any of them, and the size of that."""
 
     def with_earlier(label: Column, place: Column) -> Column:
         return F.transform(F.slice("labels", 1, place), lambda earlier: F.xxhash64(earlier, label))
 
     keys = F.flatten(F.transform("labels", with_earlier)) if likeness.labels_per_key == 2 else F.col("labels")
-    entries = items.select("id", F.explode(keys).alias("bucket"))
+    entries = items.select("id", "size", F.explode(keys).alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     members = lookup(entries, buckets.where("leader < last"), ["bucket"], ["id"], "inner")
-    return members.where("id != leader").select("leader", "id").distinct()
+    return members.where("id != leader").select("leader", "id", "size").distinct()
 
 
 def _with_both_sides(pairs: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
@@ -77,32 +104,43 @@ def _with_both_sides(pairs: DataFrame, items: DataFrame, *columns: str) -> DataF
     return lookup(pairs, left, ["a"], ["b"], "inner").join(left.toDF("b", "right"), "b")
 
 
-def _screened(pairs: DataFrame, items: DataFrame, likeness: Likeness) -> DataFrame:
+def _screened(pairs: DataFrame, items: DataFrame, likeness: Likeness, room: int) -> DataFrame:
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right, rows = batch["left"], batch["right"], np.arange(len(batch))
             sketches = Sketches(pa.concat_arrays([left.field("sketch"), right.field("sketch")]))
-            limits = likeness.max_bits(np.asarray(left.field("size")), np.asarray(right.field("size")))
-            yield batch.select(["a", "b"]).filter(pa.array(sketches.distances(rows, rows + len(batch)) <= limits))
+            sizes = np.asarray(left.field("size")), np.asarray(right.field("size"))
+            close = sketches.distances(rows, rows + len(batch)) <= likeness.max_bits(*sizes)
+            yield batch.select(["a", "b"]).append_column("size", pa.array(np.maximum(*sizes))).filter(pa.array(close))
 
-    return _with_both_sides(pairs, items, "size", "sketch").mapInArrow(screen, "a long, b long")
+    def share(turn: int, turns: int) -> DataFrame:
+        sketches = _with_both_sides(_pairs_of_turn(pairs, turn, turns), items, "size", "sketch")
+        return sketches.mapInArrow(screen, "a long, b long, size long")
 
+    return _in_turns(share, _load(pairs), room * _SKETCHES_PER_TEXT, "candidates")
 
-def _verified(pairs: DataFrame, items: DataFrame, likeness: Likeness) -> DataFrame:
+
+def _verified(pairs: DataFrame, items: DataFrame, likeness: Likeness, room: int) -> DataFrame:
     verify = text_function(lambda left, right: pa.array(likeness.verify(left, right)), "boolean")
-    texts = _with_both_sides(pairs.select("a", "b"), items, "labels", "text")
-    texts = texts.where(F.size(F.array_intersect("left.labels", "right.labels")) >= likeness.labels_per_key)
-    return stored(texts.select("a", "b", verify("left.text", "right.text").alias("linked")), "links")
 
+    def share(turn: int, turns: int) -> DataFrame:
+        due = _pairs_of_turn(pairs, turn, turns)
+        wanted = sieved(items, due.select(F.explode(F.array("a", "b")).alias("id")))
+        texts = _with_both_sides(due, wanted, "labels", "text")
+        texts = texts.where(F.size(F.array_intersect("left.labels", "right.labels")) >= likeness.labels_per_key)
+        return texts.select("a", "b", verify("left.text", "right.text").alias("linked"))
+
+    return _in_turns(share, _load(pairs), room, "links")
 
-def _tiles(circles: DataFrame, groups: DataFrame, items: DataFrame, tile_side: int) -> DataFrame:
-    """Lay the unsettled circles on tiles: one row for each ``tile`` and ``side``, with its block of ``members``.
+
+def _seats(circles: DataFrame, groups: DataFrame, tile_side: int) -> DataFrame:
+    """The followers in unsettled circles, each with its ``block``. That meets the first ``met`` blocks of its circle.
 
     A circle is cut into blocks of about ``tile_side``: first the minor ones, then those of its largest group.
     There is a tile for each minor block with itself and with every later block. Leaders have met everyone already.
     """
     followers = circles.join(groups, "id", "left")
-    placed = stored(followers.select("leader", "id", F.coalesce("group", "id").alias("group")), "circles")
+    placed = stored(followers.select("leader", "id", "size", F.coalesce("group", "id").alias("group")), "circles")
     plans = (
         placed.groupBy("leader", "group")
         .count()
@@ -114,24 +152,37 @@ def _tiles(circles: DataFrame, groups: DataFrame, items: DataFrame, tile_side: i
         )
         .where("minor_blocks > 0")
     )
-    unsettled = lookup(placed, plans, ["leader"], ["id"], "inner").join(items.select("id", "size", "sketch"), "id")
+    unsettled = lookup(placed, plans, ["leader"], ["id"], "inner")
 
     major, minor_blocks, draw = F.col("group") == F.col("largest"), F.col("minor_blocks"), F.xxhash64("id")
     block = F.when(major, minor_blocks + F.pmod(draw, "major_blocks")).otherwise(F.pmod(draw, minor_blocks))
     met = F.when(major, minor_blocks).otherwise(minor_blocks + F.col("major_blocks"))
+    return stored(unsettled.select("leader", "id", "size", "group", block.alias("block"), met.alias("met")), "circles")
+
+
+def _tiles(seats: DataFrame, items: DataFrame, turn: int, turns: int) -> DataFrame:
+    """The tiles of one turn: a row for each ``tile`` and ``side``, with its block of ``members``.
+
+    A tile's turn follows from its leader and the sum of its two blocks, so both sides come in the same one.
+    """
+    first = F.pmod(turn - F.pmod(F.xxhash64("leader"), turns) - F.col("block"), turns)
+    due = seats.withColumn("first", first).where("first < met").join(items.select("id", "sketch"), "id")
     members = F.collect_list(F.struct("id", "group", "size", "sketch")).alias("members")
-    blocks = unsettled.groupBy("leader", block.alias("block"), met.alias("met")).agg(members)
-    meetings = blocks.select("*", F.explode(F.sequence(F.lit(0), F.col("met") - 1)).alias("other"))
+    blocks = due.groupBy("leader", "block", "first", "met").agg(members)
+    meetings = blocks.select("*", F.explode(F.sequence("first", F.col("met") - 1, F.lit(turns))).alias("other"))
     tile = F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other"))
     side = F.when(F.expr("block < other"), LEFT).when(F.expr("block = other"), BOTH).otherwise(RIGHT)
     return meetings.select(tile.alias("tile"), side.alias("side"), "members")
 
 
-def _proposals(tiles: DataFrame, likeness: Likeness, partners: int | None) -> DataFrame:
+def _proposals(seats: DataFrame, items: DataFrame, likeness: Likeness, partners: int | None, room: int) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             yield from close_pairs(batch, likeness.max_bits, partners)
 
-    dealt = tiles.repartition("tile").sortWithinPartitions("tile", "side")
-    pairs = dealt.mapInArrow(compare, "a long, b long, more boolean")
-    return pairs.groupBy("a", "b").agg(F.bool_or("more").alias("more"))
+    def share(turn: int, turns: int) -> DataFrame:
+        dealt = _tiles(seats, items, turn, turns).repartition("tile").sortWithinPartitions("tile", "side")
+        pairs = dealt.mapInArrow(compare, "a long, b long, size long, more boolean")
+        return pairs.groupBy("a", "b", "size").agg(F.bool_or("more").alias("more"))
+
+    return _in_turns(share, _load(seats, F.col("met")), room * _SKETCHES_PER_TEXT, "candidates")

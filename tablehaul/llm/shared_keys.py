@@ -6,7 +6,7 @@ hash and sends one row per cell. Frequent keys are known beforehand and spread o
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -30,7 +30,7 @@ from tablehaul.llm.arrays import (
     whole_groups,
 )
 from tablehaul.llm.frames import shuffle_partitions
-from tablehaul.llm.words import eight_bytes, text_bytes
+from tablehaul.llm.words import text_bytes
 
 _SAMPLE_SHARE = 1 / 128
 _HOT_IN_SAMPLE = 12
@@ -39,16 +39,18 @@ _FEWEST_KEYS_PER_TASK = 1 << 14
 _KEYS_PER_CELL = 1 << 19
 _KEYS_PER_DEAL = 1 << 20
 
-# A packed key, from its highest bit: whether it is frequent, 31 bits that tell it from the others of its cell, and
-# the end of its row's id. The rest of the id is sent once for many keys.
-_PACKED_BYTES = 6
+# A key is sent as a check: one bit for whether it is frequent, and 31 that tell it from the others of its cell. With it
+# goes the step from the id before, whose high bytes, nearly all zero, are kept apart so that they compress away. The
+# rest of the id is sent once for many keys.
 _CHECK_BITS, _ID_BITS = 32, 16
 _HOT_CHECK = 1 << (_CHECK_BITS - 1)
 _ID_END = (1 << _ID_BITS) - 1
 _SIEVE_BITS = 23
-# Above its hash, a bucket's label has the logarithm of its size, so that labels sort from rare to frequent.
-_LABEL_HASH_BITS = 55
-_PACKED = "cell int, first_id long, keys binary"
+_PACKED = "cell int, first_id long, checks binary, low_steps binary, high_steps binary"
+# Above its hash, a bucket's label has the logarithm of its size, so that labels sort from rare to frequent. On its way
+# back to a row it shares 64 bits with the end of that row's id, its seat; the rest of the id names the cell.
+_SEAT_BITS, _LABEL_BITS, _LABEL_HASH_BITS = 13, 51, 43
+_LAST_LABEL = (1 << _LABEL_BITS) - 1
 
 
 class Keys(NamedTuple):
@@ -125,27 +127,44 @@ def key_buckets(rows: DataFrame, keys_of: KeyMaker) -> DataFrame:
     def by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first_id, runs in groupby(_id_runs(batches), itemgetter(0)):
             parts = (_packed(run, keys, hot.value, cells) for _, run in runs for keys in keys_of(run))
-            for routes, packed in _deals(parts):
+            for routes, checks, ends in _deals(parts):
                 order, offsets, numbers = _by_cell(routes)
-                data = packed[order].astype("<u8", copy=False).view(f"V{_PACKED_BYTES},V2")["f0"].tobytes()
-                columns = [numbers, np.full(len(numbers), first_id), to_binaries(data, offsets * _PACKED_BYTES)]
-                yield pa.record_batch(columns, ["cell", "first_id", "keys"])
+                steps = np.diff(ends := ends[order], prepend=ends[:1])
+                steps[offsets[:-1]] = ends[offsets[:-1]]
+                fields = checks[order], steps.astype(np.uint8), (steps >> 8).astype(np.uint8)
+                columns = [numbers, np.full(len(numbers), first_id), *(_as_bytes(field, offsets) for field in fields)]
+                yield pa.record_batch(columns, ["cell", "first_id", "checks", "low_steps", "high_steps"])
 
     def by_id(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        for cell in _cell_rows(batches):
-            ids, labels = _labelled(*_unpacked(cell))
-            yield ids, ids, labels
+        return (_labelled(*_unpacked(cell)) for cell in _cell_rows(batches))
 
     def needs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        for batch in batches:
-            yield np.asarray(batch["id"]), np.asarray(batch["id"]), -np.asarray(batch["needed"], np.int64)
+        return ((np.asarray(batch["id"]), np.asarray(batch["needed"], np.int64)) for batch in batches)
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_rarest_labels(*cell) for cell in _cells(batches))
+        return map(_rarest_labels, _cell_rows(batches))
 
     keyed = _gathered(rows.mapInArrow(by_key, _PACKED), tasks)
-    entries = _dealt(keyed, by_id, cells, "ab").union(_dealt(rows.select("id", "needed"), needs, cells, "ab"))
-    return _gathered(entries, tasks).mapInArrow(listed, "id long, labels array<long>")
+    entries = _seated(keyed, by_id).union(_seated(rows.select("id", "needed"), needs))
+    gathered = entries.repartition(tasks, "cell").sortWithinPartitions("cell")
+    return gathered.mapInArrow(listed, "id long, labels array<long>")
+
+
+def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    return to_binaries(values, offsets * values.itemsize)
+
+
+def _seated(rows: DataFrame, produce: Producer) -> DataFrame:
+    """Rows of a ``cell`` of neighbouring ids and some of its ``entries``, from the ids and labels of ``produce``."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, labels in _deals(produce(batches)):
+            routes, cells = pd.factorize(ids >> _SEAT_BITS)
+            order, offsets, _ = _by_cell(routes.astype(np.min_scalar_type(len(cells))))
+            entries = ids.view(np.uint64) << _LABEL_BITS | labels.view(np.uint64)
+            yield pa.record_batch([cells, _as_bytes(entries[order], offsets)], ["cell", "entries"])
+
+    return rows.mapInArrow(deal, "cell long, entries binary")
 
 
 def _id_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -156,27 +175,28 @@ def _id_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
             yield first_ids[start], batch[start:end]
 
 
-def _packed(batch: pa.RecordBatch, held: Keys, hot_keys: pd.Index, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell and the packed form of each key. A frequent key goes by its number, to a cell that depends on the id."""
+def _packed(batch: pa.RecordBatch, held: Keys, hot_keys: pd.Index, cells: int) -> tuple[np.ndarray, ...]:
+    """Each key's cell, check and end of id. A frequent key goes by its number, to a cell that depends on the id."""
     ids, hashes = np.asarray(batch["id"]).view(np.uint64), mix(held.keys.view(np.uint64))
     checks, numbers = hashes & (_HOT_CHECK - 1), hot_keys.get_indexer(held.keys.view(np.int64))
     hot = np.flatnonzero(numbers >= 0)
     checks[hot], hashes[hot] = _HOT_CHECK + numbers[hot], mix(hashes[hot] + ids[held.rows[hot]])
     cell = ((hashes >> 32) * cells >> 32).astype(np.min_scalar_type(cells))
-    return cell, checks << _ID_BITS | (ids & _ID_END)[held.rows]
+    return cell, checks.astype(np.uint32), ids.astype(np.uint16)[held.rows]
 
 
 def _unpacked(cell: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """A cell's keys in order, with their ids. Most keys that come only once are sieved out beforehand."""
-    data, offsets = text_bytes(cell["keys"])
-    packed = eight_bytes(data)[::_PACKED_BYTES]
-    checks, coarse = (packed >> _ID_BITS).astype(np.uint32), _CHECK_BITS - _SIEVE_BITS
+    (low_steps, offsets), (high_steps, _) = text_bytes(cell["low_steps"]), text_bytes(cell["high_steps"])
+    checks, coarse = text_bytes(cell["checks"])[0].view(np.uint32), _CHECK_BITS - _SIEVE_BITS
     ordered, sieve = np.sort(checks), np.zeros(1 << _SIEVE_BITS, bool)
     sieve[ordered[~changes(ordered) | (ordered >= _HOT_CHECK)] >> coarse] = True
     kept = np.flatnonzero(sieve[checks >> coarse])
-    first_ids = np.asarray(cell["first_id"])[list_numbers(np.searchsorted(kept, offsets // _PACKED_BYTES))]
+    row, walked = list_numbers(np.searchsorted(kept, offsets)), np.zeros(len(checks) + 1, np.uint16)
+    np.cumsum(high_steps.astype(np.uint16) << 8 | low_steps, dtype=np.uint16, out=walked[1:])
+    ids = np.asarray(cell["first_id"])[row] | (walked[kept + 1] - walked[offsets[row]])
     order = np.argsort(checks := checks[kept])
-    return checks[order], (first_ids | packed[kept].view(np.int64) & _ID_END)[order]
+    return checks[order], ids[order]
 
 
 def _labelled(checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,23 +208,22 @@ def _labelled(checks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     sizes, numbers = np.diff(offsets), checks[offsets[:-1]].astype(np.int64) - _HOT_CHECK
     members = reduce_lists(np.add, mix(ids.view(np.uint64) + 1), offsets) >> (64 - _LABEL_HASH_BITS)
     labels = (4 * np.log2(sizes)).astype(np.int64) << _LABEL_HASH_BITS | members.view(np.int64)
-    labels[numbers >= 0] = np.iinfo(np.int64).max - numbers[numbers >= 0]
+    labels[numbers >= 0] = _LAST_LABEL - numbers[numbers >= 0]
     shared = (numbers >= 0) | (sizes > 1)
     return ids[np.repeat(shared, sizes)], np.repeat(labels[shared], sizes[shared])
 
 
-def _rarest_labels(ids: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
-    """The labels that each id keeps. Beside its labels, it has one entry with its ``needed`` keys, negated."""
-    numbers, distinct = pd.factorize(ids)
-    counts, needs = np.bincount(numbers), labels < 0
-    counts[numbers[needs]] += labels[needs]
-    order = np.flatnonzero((counts[numbers] > 0) & ~needs)
-    order = order[np.argsort(labels[order])]
-    order = order[np.argsort(numbers[order].astype(np.min_scalar_type(len(distinct))), kind="stable")]
-    order = order[ranges(np.flatnonzero(changes(numbers[order])), counts[counts > 0])]
-    order = order[changes(numbers[order]) | changes(labels[order])]
-    kept = to_lists(labels[order], run_offsets(changes(numbers[order])))
-    return pa.record_batch([distinct[counts > 0], kept], ["id", "labels"])
+def _rarest_labels(cell: pa.RecordBatch) -> pa.RecordBatch:
+    """The labels that each id keeps. Beside them it has one entry with its ``needed`` keys, which sorts first."""
+    entries = np.sort(text_bytes(cell["entries"])[0].view(np.uint64))
+    seats, labels = (entries >> _LABEL_BITS).view(np.int64), (entries & _LAST_LABEL).view(np.int64)
+    offsets = run_offsets(changes(seats))
+    counts = np.diff(offsets) - labels[offsets[:-1]]
+    starts = offsets[:-1][counts > 0]
+    kept = ranges(starts + 1, counts[counts > 0])
+    kept = kept[changes(entries[kept])]
+    ids = cell["cell"][0].as_py() << _SEAT_BITS | seats[starts]
+    return pa.record_batch([ids, to_lists(labels[kept], run_offsets(changes(seats[kept])))], ["id", "labels"])
 
 
 def _sample_keys(rows: DataFrame, keys_of: KeyMaker) -> tuple[np.ndarray, float]:
@@ -267,19 +286,14 @@ def _by_cell(cell: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _shuffle(rows: DataFrame, produce: Producer, estimate: float) -> DataFrame:
     """Send the entries that ``produce`` makes, each a route and three numbers, to the cell of their route."""
     tasks, cells = _layout(rows, estimate)
-    return _gathered(_dealt(rows, produce, cells, "abc"), tasks)
-
-
-def _dealt(rows: DataFrame, produce: Producer, cells: int, names: Sequence[str]) -> DataFrame:
-    """Rows of a ``cell`` and some of its entries, as one array for each of the ``names``."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for routes, *columns in _deals(produce(batches)):
             order, offsets, numbers = _by_cell((mix(routes.view(np.uint64)) % cells).astype(np.min_scalar_type(cells)))
             lists = [to_lists(column[order], offsets) for column in columns]
-            yield pa.record_batch([numbers, *lists], ["cell", *names])
+            yield pa.record_batch([numbers, *lists], ["cell", "a", "b", "c"])
 
-    return rows.mapInArrow(deal, ", ".join(["cell int", *(f"{name} array<long>" for name in names)]))
+    return _gathered(rows.mapInArrow(deal, "cell int, a array<long>, b array<long>, c array<long>"), tasks)
 
 
 def _gathered(dealt: DataFrame, tasks: int) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import pytest
 
+from tablehaul.llm import frames
+from tablehaul.storage.folders import Folder
+
 
 @pytest.fixture
 def without_broadcast(configure) -> None:
@@ -9,3 +12,16 @@ def without_broadcast(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.shuffle.partitions", 3)
+
+
+@pytest.fixture
+def scratch_folders(monkeypatch) -> dict[str, Folder]:
+    """The latest folder that an operator was given for each purpose."""
+    folders, scratch_folder = {}, frames.scratch_folder
+
+    def noting(spark, purpose):
+        folders[purpose] = scratch_folder(spark, purpose)
+        return folders[purpose]
+
+    monkeypatch.setattr(frames, "scratch_folder", noting)
+    return folders

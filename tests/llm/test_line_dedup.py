@@ -149,3 +149,9 @@ def test_long_lines_at_the_least_similarity_share_the_keys_that_both_need(size,
     counts = pd.Series(normalised_words(texts).hashes().view(np.int64)).value_counts() ** 8
     ((keys, rows, _),) = method.keys(texts, counts)
     assert len(np.intersect1d(keys[rows == 0], keys[rows == 1])) >= method.fewest_shared(sizes).max()
+
+
+def test_the_table_of_all_lines_is_gone_before_the_result_is_read(spark, scratch_folders):
+    result = dedup_lines(documents(spark, ["first line\nsecond line", "First line!\nthird line"]))
+    assert scratch_folders["lines"].data_files() == []
+    assert rows_of(result.select("doc_id", "text")) == [(0, "first line\nsecond line"), (1, "third line")]

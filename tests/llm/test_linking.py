@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tablehaul.frames import small_table
+from tablehaul.llm import frames, linking
 from tablehaul.llm.arrays import from_lists, list_numbers, ranges
 from tablehaul.llm.components import connected_groups
 from tablehaul.llm.linking import Likeness, link_groups
@@ -85,3 +86,51 @@ def test_groups_equal_those_of_verifying_every_pair_of_every_bucket(spark, tile_
     ]
     groups = link_groups(items, likeness, tile_side, closest=2)
     assert sorted(map(tuple, groups.collect())) == pointers(range(120), links)
+
+
+@pytest.fixture
+def tiled_members(monkeypatch) -> list[int]:
+    """How many members each shuffle of tiles carries."""
+    counts, tiles = [], linking._tiles
+
+    def counting(*arguments):
+        laid = tiles(*arguments)
+        counts.append(laid.selectExpr("sum(size(members))").first()[0] or 0)
+        return laid
+
+    monkeypatch.setattr(linking, "_tiles", counting)
+    return counts
+
+
+def assert_neighbours_grouped(spark, buckets: list[list[int]], size: int, **settings: int) -> None:
+    """Link the numbers of a bucket that differ by two at most. A number's sketch has that many bits set."""
+    members = [(label, value) for label, values in enumerate(buckets) for value in values]
+    rows = [
+        (number, [label], size, np.packbits(np.arange(256) < value).view(np.int64).tolist(), str(value))
+        for number, (label, value) in enumerate(members)
+    ]
+    likeness = Likeness(
+        1,
+        lambda left, right: np.full(len(left), 2),
+        lambda left, right: abs(np.asarray(left.cast("int64")) - np.asarray(right.cast("int64"))) <= 2,
+    )
+    items = small_table(spark, rows, "id long, labels array<long>, size long, sketch array<long>, text string")
+    links = [
+        (one, other)
+        for one, other in combinations(range(len(members)), 2)
+        if members[one][0] == members[other][0] and abs(members[one][1] - members[other][1]) <= 2
+    ]
+    assert sorted(map(tuple, link_groups(items, likeness, **settings).collect())) == pointers(range(len(rows)), links)
+
+
+def test_a_crowded_bucket_is_shuffled_in_turns_of_bounded_size(spark, tiled_members):
+    values = random.Random(3).choices(range(200), k=120)
+    assert_neighbours_grouped(spark, [values], size=1 << 20, tile_side=8)
+    assert max(tiled_members) < 5 * len(values)
+    assert sum(tiled_members) > 10 * len(values)
+
+
+def test_a_sieve_passes_every_wanted_id_and_few_others(spark):
+    ids = [start + step for start in (-(2**63), -100, 2**33, 2**63 - 200) for step in range(200)]
+    rows, wanted = (small_table(spark, [(number,) for number in some], "id long") for some in (ids, ids[::7]))
+    assert sorted(row.id for row in frames.sieved(rows, wanted).collect()) == ids[::7]

@@ -80,3 +80,18 @@ def test_a_phrase_in_every_document_sends_no_line_to_be_compared(spark, folder,
     kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, texts), folder)
     assert sorted(row.text for row in kept.collect()) == sorted(texts)
     assert compared == [0]
+
+
+def test_a_run_keeps_a_stage_result_only_until_the_next_is_written(spark, folder, scratch_folders, monkeypatch):
+    def on_disk() -> list[str]:
+        return [name for name, place in scratch_folders.items() if place.data_files()]
+
+    def unchanged(spark, docs, sf_dir):
+        seen.append(on_disk())
+        return docs
+
+    seen = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, unchanged) for name in ("one", "two", "three")])
+    result = corpus_pipeline.run(spark, folder)
+    assert [*seen, on_disk()] == [[], ["one"], ["two"], ["three"]]
+    assert result.count() == read_table(spark, folder, "documents").count() > 0
