@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablehaul.llm.arrays import from_lists, list_numbers, offsets_of, reduce_lists, to_lists, to_structs
@@ -30,21 +30,25 @@ from tablehaul.llm.frames import (
     unwrapped,
     wrapped,
 )
-from tablehaul.llm.line_similarity import LineSimilarity, word_sketches, wordings
+from tablehaul.llm.line_similarity import LineSimilarity, word_sketches, wording_words, wordings
 from tablehaul.llm.linking import Likeness, link_groups
-from tablehaul.llm.shared_keys import key_buckets
-from tablehaul.llm.words import BLANK, BY_PUNCTUATION, split_words, text_bytes, text_function, text_portions
+from tablehaul.llm.shared_keys import Sample, key_buckets
+from tablehaul.llm.words import BLANK, BY_PUNCTUATION, text_bytes, text_function, text_portions
 
 _SAMPLE_SHARE = 1 / 64
 _MAX_RANKED_WORDS = 1 << 17
 
-_OCCURRENCE = "key struct<doc_id: long, text_hash: long>, line int, size long, needed long, text string"
+_OCCURRENCE = "doc_id long, text_hash long, line int, size long, needed long, text string"
+# Kept lines are noted in pages: a number with a bit for each of so many lines, and the first line above those.
+_PAGE_LINES = 32
 _TRIMMED = "struct<text: string, n_lines: long, removed_lines: array<long>>"
 
 
 def find_kept_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
     """One row for each group of lines: the ``key`` of the document and the ``line``, from 0, where it stays."""
-    return _kept_by_document(docs, method).select("key", F.explode("kept").alias("line"))
+    pages = _kept_by_document(docs, method).select("key", F.explode("kept").alias("page"))
+    bits = pages.withColumn("bit", F.explode(F.lit(list(range(_PAGE_LINES))))).where("getbit(page, bit) = 1")
+    return bits.select("key", (F.shiftright("page", _PAGE_LINES).cast("int") + F.col("bit")).alias("line"))
 
 
 def dedup_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -59,55 +63,70 @@ def drop_repeated_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity
 
 
 def _kept_by_document(docs: DataFrame, method: LineSimilarity) -> DataFrame:
-    """Each ``key`` with the numbers of its ``kept`` lines. The table of all lines is gone before documents move."""
+    """Each ``key`` with the pages of its ``kept`` lines. The table of all lines is gone before documents move."""
     with stored_briefly(_distinct_lines(docs, method), "lines") as lines:
-        groups = link_groups(_candidates(lines, method), Likeness(1, method.max_bits, method.verify))
-        placed = lines.join(first_of_groups(groups, lines, "earliest"), "id", "left")
-        kept = placed.where("first IS NULL OR first = earliest").select("earliest.key", "earliest.line")
-        return stored(kept.groupBy("key").agg(F.collect_list("line").alias("kept")), "kept-lines")
+        candidates = _candidates(lines, method)
+        groups = link_groups(candidates, Likeness(1, method.max_bits, method.verify))
+        later = candidates.join(first_of_groups(groups, candidates, "earliest"), "id").where("first != earliest")
+        places = lines.select("earliest").union(later.select("earliest")).select("earliest.key.*", "earliest.line")
+        # A document's lines are scattered, so nothing can be combined before the shuffle.
+        by_page = places.repartition("text_hash", "doc_id").groupBy(
+            "text_hash", "doc_id", F.expr(f"shiftleft(bigint(line - line % {_PAGE_LINES}), {_PAGE_LINES}) AS start")
+        )
+        # The later lines of a group come twice, which clears their bits again.
+        pages = by_page.agg(F.expr(f"bit_xor(shiftleft(1L, line % {_PAGE_LINES})) AS bits")).where("bits != 0")
+        kept = pages.groupBy("text_hash", "doc_id").agg(F.expr("collect_list(start | bits) AS kept"))
+        return stored(kept.select(F.struct("doc_id", "text_hash").alias("key"), "kept"), "kept-lines")
 
 
 def _distinct_lines(docs: DataFrame, method: LineSimilarity) -> DataFrame:
     """Each different normalised line: an id, its text, size in words, ``needed`` shared keys and first occurrence."""
 
-    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"]):
-                lines, offsets = _split_lines(batch["text"][part])
-                numbers, sizes, normalised = wordings(lines)
-                text = list_numbers(offsets)[numbers]
-                place = batch["key"][part].take(text), (numbers - offsets[text]).astype(np.int32)
-                columns = [*place, sizes, method.fewest_shared(sizes), normalised]
-                yield pa.record_batch(columns, ["key", "line", "size", "needed", "text"])
-
-    found = docs.select(document_key().alias("key"), "text").mapInArrow(occurrences, _OCCURRENCE)
-    lines = found.groupBy("text", "size", "needed").agg(F.min(document_order("line")).alias("earliest"))
+    def occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:
+        lines, offsets = _split_lines(batch["text"])
+        numbers, sizes, normalised = wordings(lines)
+        text = list_numbers(offsets)[numbers]
+        place = batch["doc_id"].take(text), batch["text_hash"].take(text), (numbers - offsets[text]).astype(np.int32)
+        columns = [*place, sizes, method.fewest_shared(sizes), normalised]
+        return pa.record_batch(columns, ["doc_id", "text_hash", "line", "size", "needed", "text"])
+
+    def first_of_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            batch = batch.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+            lines = pa.concat_batches([occurrences(batch[part]) for part in text_portions(batch["text"])])
+            yield lines.take(np.unique(lines["text"].dictionary_encode().indices, return_index=True)[1])
+
+    keyed = docs.select(document_key().alias("key"), "text").select("key.*", "text")
+    found = keyed.mapInArrow(first_of_each_batch, _OCCURRENCE).withColumn("hash", F.xxhash64("text"))
+    copies = Window.partitionBy("hash", "text").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "line")
+    firsts = found.repartition("hash").withColumn("before", F.lag("line").over(copies)).where("before IS NULL")
+    lines = firsts.withColumn("key", F.struct("doc_id", "text_hash")).withColumn("earliest", document_order("line"))
     return lines.select(F.monotonically_increasing_id().alias("id"), "text", "size", "needed", "earliest")
 
 
-def _word_counts(lines: DataFrame) -> pd.Series:
+def _word_counts(sample: DataFrame) -> pd.Series:
     """From a sample, the counts of the most frequent words, by hash. An error here costs time, never links."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"]):
-                hashes = split_words(batch["text"][part], BY_PUNCTUATION).hashes().view(np.int64)
-                yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "count"])
+        for batch in filter(len, batches):
+            parts = [wording_words(batch["text"][part]).hashes() for part in text_portions(batch["text"])]
+            hashes = np.concatenate(parts).view(np.int64)
+            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "count"])
 
-    sample = lines.select("text").sample(_SAMPLE_SHARE, seed=1).mapInArrow(count, "word long, count long")
-    counts = sample.groupBy("word").agg(F.sum("count").alias("count"))
+    counts = sample.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     top = counts.orderBy(F.desc("count"), "word").limit(_MAX_RANKED_WORDS).toArrow()
     return pd.Series(np.asarray(top["count"], np.int64), np.asarray(top["word"], np.int64))
 
 
 def _candidates(lines: DataFrame, method: LineSimilarity) -> DataFrame:
     """The lines that share enough of their rarest phrases with others, each with its labels and sketch."""
-    counts = lines.sparkSession.sparkContext.broadcast(_word_counts(lines))
-    found = key_buckets(lines.select("id", "needed", "text"), lambda batch: method.keys(batch["text"], counts.value))
-    found = stored(found, "candidate-lines")
+    drawn = stored(lines.select("text").sample(_SAMPLE_SHARE, seed=1).hint("rebalance"), "sample-lines")
+    counts = lines.sparkSession.sparkContext.broadcast(_word_counts(drawn))
+    rows, sample = lines.select("id", "needed", "text"), Sample(drawn, _SAMPLE_SHARE)
+    found = stored(key_buckets(rows, lambda batch: method.keys(batch["text"], counts.value), sample), "candidate-lines")
     enough = sieved(lines, found).join(found, "id")
     sketch = text_function(word_sketches, "array<long>")("text").alias("sketch")
-    return stored(enough.select("id", "size", sketch, "labels", "text"), "candidate-texts")
+    return stored(enough.select("id", "size", sketch, "labels", "text", "earliest"), "candidate-texts")
 
 
 def _trimmed(docs: DataFrame, method: LineSimilarity) -> DataFrame:
@@ -122,12 +141,14 @@ def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lines.flatten(), offsets_of(np.asarray(pc.list_value_length(lines).fill_null(0)))
 
 
-def _keep_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-    (lines, offsets), (kept, kept_offsets) = _split_lines(texts), from_lists(numbers)
-    data, byte_offsets = text_bytes(lines)
+def _keep_lines(texts: pa.Array, kept: pa.Array) -> pa.Array:
+    (lines, offsets), (pages, page_offsets) = _split_lines(texts), from_lists(kept)
+    page, bit = np.nonzero(pages[:, None] >> np.arange(_PAGE_LINES) & 1)
+    goes = np.ones(len(lines), bool)
+    goes[(offsets[list_numbers(page_offsets)] + (pages >> _PAGE_LINES))[page] + bit] = False
+    data, byte_offsets = text_bytes(lines.filter(goes))
     in_word = np.frombuffer(data.tobytes().translate(BY_PUNCTUATION), np.uint8) != BLANK
-    goes = reduce_lists(np.logical_or, in_word, byte_offsets)
-    goes[offsets[list_numbers(kept_offsets)] + kept] = False
+    goes[np.flatnonzero(goes)] = reduce_lists(np.logical_or, in_word, byte_offsets)
     removed = np.flatnonzero(goes)
     removed_offsets = np.searchsorted(removed, offsets)
     remaining = pc.binary_join(to_lists(lines.filter(~goes), offsets - removed_offsets), pa.scalar("\n", lines.type))

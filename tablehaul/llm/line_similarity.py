@@ -33,8 +33,7 @@ from tablehaul.llm.arrays import (
 )
 from tablehaul.llm.edit_distance import edit_distance
 from tablehaul.llm.shared_keys import Keys
-from tablehaul.llm.simhash import normalised_words
-from tablehaul.llm.words import BLANK, BY_WHITESPACE, Words, hash_word_windows, split_words
+from tablehaul.llm.words import BLANK, BY_PUNCTUATION, Words, hash_word_windows, text_bytes
 
 # The place of a spare key. The others have place 0.
 SPARE = 1
@@ -51,12 +50,28 @@ _WORDS_PER_SPARE_KEY = 8
 
 def wordings(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For the lines that have words: their numbers, word counts, and normalised words with one blank between."""
-    words = normalised_words(lines)
-    numbers = np.flatnonzero(words.counts())
-    kept = words.data != BLANK
-    kept[np.delete(words.starts, words.offsets[numbers]) - 1] = True
-    lengths = reduce_lists(np.add, words.lengths + 1, words.offsets)[numbers] - 1
-    return numbers, words.counts()[numbers], to_binaries(words.data[kept], offsets_of(lengths)).cast(pa.string())
+    raw, byte_offsets = _with_last_blanks(pc.utf8_lower(lines))
+    data = np.frombuffer(raw.tobytes().translate(BY_PUNCTUATION), np.uint8)
+    kept = data != BLANK
+    ends = np.flatnonzero(kept[:-1] > kept[1:]) + 1
+    offsets = np.searchsorted(ends, byte_offsets)
+    numbers = np.flatnonzero(np.diff(offsets))
+    kept[1:] |= kept[:-1]
+    kept[ends[offsets[numbers + 1] - 1]] = False
+    lengths = np.diff(byte_offsets - np.searchsorted(np.flatnonzero(~kept), byte_offsets))[numbers]
+    return numbers, np.diff(offsets)[numbers], to_binaries(data[kept], offsets_of(lengths)).view(pa.string())
+
+
+def wording_words(lines: pa.Array) -> Words:
+    """The words of ``wordings``. Each ends at a single blank, so they are found faster than those of any text."""
+    data, byte_offsets = _with_last_blanks(lines)
+    ends = np.flatnonzero(data == BLANK)
+    starts = np.concatenate([[0], ends + 1])[:-1]
+    return Words(data, starts, ends - starts, np.searchsorted(starts, byte_offsets), byte_offsets)
+
+
+def _with_last_blanks(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return text_bytes(pc.binary_join_element_wise(lines, pa.scalar("", lines.type), pa.scalar(" ", lines.type)))
 
 
 def word_sketches(lines: pa.Array) -> pa.Array:
@@ -64,7 +79,7 @@ def word_sketches(lines: pa.Array) -> pa.Array:
 
     Replacing a word changes at most two bits; inserting or deleting one changes one.
     """
-    words = split_words(lines, BY_WHITESPACE)
+    words = wording_words(lines)
     widths = 1 << np.ceil(np.log2(np.maximum(words.counts() * _SKETCH_BITS_PER_WORD / 64, 1))).astype(np.int64)
     offsets, line = offsets_of(widths), list_numbers(words.offsets)
     tagged = np.sort(line.view(np.uint64) << 32 | words.hashes() >> 32)
@@ -110,11 +125,12 @@ class LineSimilarity:
         np.maximum.at(ranks, _rank_slots(word_counts.index.to_numpy(np.int64)), known)
         sizes = np.asarray(pc.binary_length(lines)) + (_PORTION_BYTES >> _LINE_BITS)
         for part in portions(sizes, _PORTION_BYTES):
-            words = split_words(lines[part], BY_WHITESPACE)
+            words = wording_words(lines[part])
             counts = self._key_counts(words.counts())
             keys = self._ranked_phrases(words, ranks)[ranges(words.offsets[:-1], counts)]
-            spare = ranges(-self._spoilt(words.counts()), counts) > 0
-            yield Keys(keys, np.repeat(np.arange(part.start, part.stop), counts), np.where(spare, SPARE, 0))
+            first = np.minimum(self._spoilt(words.counts()) + 1, counts)
+            places = np.tile(np.int8([0, SPARE]), len(counts)).repeat(np.column_stack([first, counts - first]).ravel())
+            yield Keys(keys, np.repeat(np.arange(part.start, part.stop), counts), places)
 
     def fewest_shared(self, counts: np.ndarray) -> np.ndarray:
         """How many of its keys a line of so many words has in common with any near copy, at the least."""
@@ -128,13 +144,21 @@ class LineSimilarity:
 
     def verify(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """Tell for each pair of lines whether their edit similarity is high enough."""
-        ones, others = split_words(left, BY_WHITESPACE), split_words(right, BY_WHITESPACE)
+        ones, others = wording_words(left), wording_words(right)
         one_hashes, other_hashes = ones.hashes(), others.hashes()
         allowed, common = self._max_edits(ones.counts(), others.counts()), np.minimum(ones.counts(), others.counts())
-        # Replacing word for word is one way to edit; only where it is too costly must the best way be found.
-        differs = one_hashes[ranges(ones.offsets[:-1], common)] != other_hashes[ranges(others.offsets[:-1], common)]
-        edits = reduce_lists(np.add, differs.astype(np.int64), offsets_of(common))
-        edits += abs(ones.counts() - others.counts())
+        # One way to edit is to replace word for word, from both ends up to the best place for a single gap.
+        # Only where that is too costly must the best way be found.
+        before, after = (
+            (one_hashes[ranges(one, common)] != other_hashes[ranges(other, common)]).astype(np.int64)
+            for one, other in (
+                (ones.offsets[:-1], others.offsets[:-1]),
+                (ones.offsets[1:] - common, others.offsets[1:] - common),
+            )
+        )
+        offsets, extra = offsets_of(common), offsets_of(before - after)
+        best = reduce_lists(np.minimum, extra[1:] - np.repeat(extra[offsets[:-1]], common), offsets)
+        edits = reduce_lists(np.add, after, offsets) + np.minimum(best, 0) + abs(ones.counts() - others.counts())
         for pair in np.flatnonzero(edits > allowed):
             one = one_hashes[ones.offsets[pair] : ones.offsets[pair + 1]]
             other = other_hashes[others.offsets[pair] : others.offsets[pair + 1]]

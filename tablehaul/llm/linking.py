@@ -67,6 +67,7 @@ def link_groups(items: DataFrame, likeness: Likeness, tile_side: int = 512, clos
             groups = groups if links.isEmpty() else connected_groups(groups.union(links))
         if not more:
             break
+        circles = _circles_with(circles, proposed.where("more").select(F.col("a").alias("id")))
     return groups
 
 
@@ -98,6 +99,12 @@ def _circles(items: DataFrame, likeness: Likeness) -> DataFrame:
     return members.where("id != leader").select("leader", "id", "size").distinct()
 
 
+def _circles_with(circles: DataFrame, followers: DataFrame) -> DataFrame:
+    """The whole circles in which any ``id`` of ``followers`` is."""
+    leaders = stored(circles.join(followers, "id", "left_semi").select("leader").distinct(), "circles")
+    return lookup(circles, leaders, ["leader"], ["id"], "left_semi")
+
+
 def _with_both_sides(pairs: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
     """Add the structs ``left`` and ``right``. Leaders, which may have very many partners, stand in ``a``."""
     left = items.select(F.col("id").alias("a"), F.struct(*columns).alias("left"))

@@ -38,6 +38,8 @@ _MAX_HOT_KEYS = 1 << 18
 _FEWEST_KEYS_PER_TASK = 1 << 14
 _KEYS_PER_CELL = 1 << 19
 _KEYS_PER_DEAL = 1 << 20
+# A task that reads only two numbers of each row does the share of so many others.
+_NARROW_TASKS_AS_ONE = 16
 
 # A key is sent as a check: one bit for whether it is frequent, and 31 that tell it from the others of its cell. With it
 # goes the step from the id before, whose high bytes, nearly all zero, are kept apart so that they compress away. The
@@ -46,6 +48,7 @@ _CHECK_BITS, _ID_BITS = 32, 16
 _HOT_CHECK = 1 << (_CHECK_BITS - 1)
 _ID_END = (1 << _ID_BITS) - 1
 _SIEVE_BITS = 23
+_HOT_SIEVE_BITS = 18
 _PACKED = "cell int, first_id long, checks binary, low_steps binary, high_steps binary"
 # Above its hash, a bucket's label has the logarithm of its size, so that labels sort from rare to frequent. On its way
 # back to a row it shares 64 bits with the end of that row's id, its seat; the rest of the id names the cell.
@@ -74,6 +77,13 @@ class Holders(NamedTuple):
     offsets: np.ndarray
 
 
+class Sample(NamedTuple):
+    """Rows that were drawn at random, and their share of all."""
+
+    rows: DataFrame
+    share: float
+
+
 KeyMaker = Callable[[pa.RecordBatch], Iterable[Keys]]
 Producer = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray, ...]]]
 
@@ -86,7 +96,7 @@ def shared_keys(
     All holders of a key get the same label, by default the key itself. No shared key is missed. A key that very
     many rows hold is reported even if they all have one id.
     """
-    hot_keys, estimate = _sample_keys(rows, keys_of)
+    hot_keys, estimate = _sample_keys(Sample(rows, 1), keys_of)
     hot = rows.sparkSession.sparkContext.broadcast(pd.Index(hot_keys))
 
     def by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -111,7 +121,7 @@ def shared_keys(
     return regrouped.mapInArrow(listed, "id long, places array<long>, labels array<long>")
 
 
-def key_buckets(rows: DataFrame, keys_of: KeyMaker) -> DataFrame:
+def key_buckets(rows: DataFrame, keys_of: KeyMaker, sample: Sample | None = None) -> DataFrame:
     """Give ids the ``labels`` of buckets, so that two rows meet if they have the keys in common that both ``needed``.
 
     Such rows meet on the rarest of those keys. So each row stays out of the buckets of its ``needed`` - 1 most
@@ -119,14 +129,17 @@ def key_buckets(rows: DataFrame, keys_of: KeyMaker) -> DataFrame:
 
     Where ids mostly follow one another, this shuffles under half the bytes that ``shared_keys`` does. In return,
     different keys are now and then taken for equal, so the members of a bucket are only candidates.
+    A ``sample`` that is already stored saves one reading of the rows.
     """
-    hot_keys, estimate = _sample_keys(rows, keys_of)
+    hot_keys, estimate = _sample_keys(sample or Sample(rows, 1), keys_of)
     hot = rows.sparkSession.sparkContext.broadcast(pd.Index(hot_keys))
     tasks, cells = _layout(rows, estimate)
 
     def by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maybe_hot = np.zeros(1 << _HOT_SIEVE_BITS, bool)
+        maybe_hot[hot.value.to_numpy() & (len(maybe_hot) - 1)] = True
         for first_id, runs in groupby(_id_runs(batches), itemgetter(0)):
-            parts = (_packed(run, keys, hot.value, cells) for _, run in runs for keys in keys_of(run))
+            parts = (_packed(run, keys, hot.value, maybe_hot, cells) for _, run in runs for keys in keys_of(run))
             for routes, checks, ends in _deals(parts):
                 order, offsets, numbers = _by_cell(routes)
                 steps = np.diff(ends := ends[order], prepend=ends[:1])
@@ -145,8 +158,8 @@ def key_buckets(rows: DataFrame, keys_of: KeyMaker) -> DataFrame:
         return map(_rarest_labels, _cell_rows(batches))
 
     keyed = _gathered(rows.mapInArrow(by_key, _PACKED), tasks)
-    entries = _seated(keyed, by_id).union(_seated(rows.select("id", "needed"), needs))
-    gathered = entries.repartition(tasks, "cell").sortWithinPartitions("cell")
+    narrow = rows.select("id", "needed").coalesce(math.ceil(tasks / _NARROW_TASKS_AS_ONE))
+    gathered = _seated(keyed, by_id).union(_seated(narrow, needs)).repartition("cell").sortWithinPartitions("cell")
     return gathered.mapInArrow(listed, "id long, labels array<long>")
 
 
@@ -175,14 +188,18 @@ def _id_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
             yield first_ids[start], batch[start:end]
 
 
-def _packed(batch: pa.RecordBatch, held: Keys, hot_keys: pd.Index, cells: int) -> tuple[np.ndarray, ...]:
+def _packed(
+    batch: pa.RecordBatch, held: Keys, hot_keys: pd.Index, maybe_hot: np.ndarray, cells: int
+) -> tuple[np.ndarray, ...]:
     """Each key's cell, check and end of id. A frequent key goes by its number, to a cell that depends on the id."""
     ids, hashes = np.asarray(batch["id"]).view(np.uint64), mix(held.keys.view(np.uint64))
-    checks, numbers = hashes & (_HOT_CHECK - 1), hot_keys.get_indexer(held.keys.view(np.int64))
-    hot = np.flatnonzero(numbers >= 0)
-    checks[hot], hashes[hot] = _HOT_CHECK + numbers[hot], mix(hashes[hot] + ids[held.rows[hot]])
+    checks, keys = hashes.astype(np.uint32) & (_HOT_CHECK - 1), held.keys.view(np.int64)
+    hot = np.flatnonzero(maybe_hot.take(keys & (len(maybe_hot) - 1)))
+    numbers = hot_keys.get_indexer(keys[hot])
+    hot = hot[numbers >= 0]
+    checks[hot], hashes[hot] = _HOT_CHECK + numbers[numbers >= 0], mix(hashes[hot] + ids[held.rows[hot]])
     cell = ((hashes >> 32) * cells >> 32).astype(np.min_scalar_type(cells))
-    return cell, checks.astype(np.uint32), ids.astype(np.uint16)[held.rows]
+    return cell, checks, ids.astype(np.uint16)[held.rows]
 
 
 def _unpacked(cell: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -226,7 +243,7 @@ def _rarest_labels(cell: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([ids, to_lists(labels[kept], run_offsets(changes(seats[kept])))], ["id", "labels"])
 
 
-def _sample_keys(rows: DataFrame, keys_of: KeyMaker) -> tuple[np.ndarray, float]:
+def _sample_keys(given: Sample, keys_of: KeyMaker) -> tuple[np.ndarray, float]:
     """From a sample, the frequent keys and the number of all keys. An error here costs time, never keys."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +253,7 @@ def _sample_keys(rows: DataFrame, keys_of: KeyMaker) -> tuple[np.ndarray, float]
                 yield pa.record_batch({"key": held.to_numpy(), "count": np.ones(len(held), np.int64)})
                 yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "count": [len(keys)]})
 
-    sample = rows.sample(_SAMPLE_SHARE, seed=0).mapInArrow(count, "key long, count long")
+    sample = given.rows.sample(_SAMPLE_SHARE / given.share, seed=0).mapInArrow(count, "key long, count long")
     counts = sample.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= _HOT_IN_SAMPLE)
     top = counts.orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS).toArrow()
     return np.asarray(top["key"].drop_null(), np.int64), max(top["count"].to_pylist(), default=0) / _SAMPLE_SHARE

@@ -7,9 +7,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tablehaul.llm import line_similarity
 from tablehaul.llm.bit_sketches import Sketches
 from tablehaul.llm.frames import stored
-from tablehaul.llm.line_dedup import _candidates, _distinct_lines, dedup_lines, drop_repeated_lines
+from tablehaul.llm.line_dedup import _candidates, _distinct_lines, dedup_lines, drop_repeated_lines, find_kept_lines
 from tablehaul.llm.line_similarity import SPARE, LineSimilarity, word_sketches, wordings
 from tablehaul.llm.simhash import LineSimHash, normalised_words
 from tests.llm.corpora import (
@@ -155,3 +156,33 @@ def test_the_table_of_all_lines_is_gone_before_the_result_is_read(spark, scratch
     result = dedup_lines(documents(spark, ["first line\nsecond line", "First line!\nthird line"]))
     assert scratch_folders["lines"].data_files() == []
     assert rows_of(result.select("doc_id", "text")) == [(0, "first line\nsecond line"), (1, "third line")]
+
+
+def test_copies_with_one_gap_are_verified_without_searching_all_edits(monkeypatch):
+    monkeypatch.setattr(line_similarity, "edit_distance", lambda *_: pytest.fail("all edits were searched"))
+    writer = Writer()
+    words = writer.text(40).split()
+    copies = [writer.edited(" ".join(words[:gap] + words[gap + 3 :]), 5) for gap in range(38)]
+    assert LineSimilarity().verify(pa.array([" ".join(words)] * len(copies)), pa.array(copies)).all()
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_verified_pairs_are_those_within_the_edit_distance(percent):
+    writer = Writer(vocabulary=2)
+    ones, others = ([writer.text(writer.random.randint(1, 12)).split() for _ in range(3000)] for _ in range(2))
+    expected = [
+        100 * table_edit_distance(one, other) <= (100 - percent) * max(len(one), len(other))
+        for one, other in zip(ones, others)
+    ]
+    left, right = (pa.array(map(" ".join, lines)) for lines in (ones, others))
+    assert LineSimilarity(percent / 100).verify(left, right).tolist() == expected
+
+
+def test_the_kept_lines_of_long_documents_that_come_out_of_order(spark):
+    writer = Writer()
+    lines = [writer.text(10) for _ in range(100)]
+    edited = [writer.edited(line, 1) for line in lines[30:70]]
+    rows = [(None, "\n".join(lines)), (7, "\n".join(lines[:99])), (3, "\n".join(edited))]
+    kept = find_kept_lines(documents(spark, rows, partitions=1)).select("key.doc_id", "line")
+    expected = [(None, 99), *((3, line) for line in range(40)), *((7, line) for line in [*range(30), *range(70, 99)])]
+    assert rows_of(kept) == sorted(expected, key=repr)

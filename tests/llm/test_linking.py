@@ -134,3 +134,10 @@ def test_a_sieve_passes_every_wanted_id_and_few_others(spark):
     ids = [start + step for start in (-(2**63), -100, 2**33, 2**63 - 200) for step in range(200)]
     rows, wanted = (small_table(spark, [(number,) for number in some], "id long") for some in (ids, ids[::7]))
     assert sorted(row.id for row in frames.sieved(rows, wanted).collect()) == ids[::7]
+
+
+def test_only_buckets_with_unnamed_partners_are_compared_twice(spark, tiled_members):
+    apart, crowded = list(range(0, 250, 5)), [0, *[100] * 6, 102, 104, *[200] * 7]
+    assert_neighbours_grouped(spark, [apart, crowded], size=1, closest=2)
+    # The followers of a bucket's largest group lie on one tile, the others on two.
+    assert tiled_members == [(1 + 2 * 48) + (1 + 2 * 14), 8 + 2 * 7]
